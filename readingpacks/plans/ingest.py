@@ -10,13 +10,28 @@ from readingpacks.operators import participation
 from readingpacks.operators.geography import Registers
 from readingpacks.operators.merging import with_outcome
 from readingpacks.scale.lineage import checkpoint
-from readingpacks.sources import delimited, exports, listing, registers
+from readingpacks.sources import delimited, deliveries, exports, listing, registers
 from readingpacks.sources.catalog import Catalog, Database, Folders
+from readingpacks.sources.filesystem import Location
 from readingpacks.sources.quarantine import rejected
 from readingpacks.sources.schemas import REPORT_FIELDS
 from readingpacks.sources.store import Table
 
 
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    sizes = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items())
+    return reduce(DataFrame.union, sizes)
+
+
+def import_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a folder of delivered files as the raw tables that the other loading jobs read, and count their rows."""
+    database = Database(spark, output_dir)
+    tables = dict(deliveries.raw_tables(Location(spark, data_dir)))
+    if not tables:
+        raise FileNotFoundError(f"no deliveries in {data_dir}")
+    return _row_counts({name: database.table(name).replace(rows).read() for name, rows in tables.items()})
+
+
 def ingest_contributions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Load the JSON exports as the table ``contributions``, one row per form; bad payloads go to its quarantine."""
     forms = exports.read_forms(Catalog(spark, data_dir).spread("export_records"))
@@ -77,9 +92,7 @@ def prepare_database(spark: SparkSession, data_dir: Folders, output_dir: str | N
     tables["ranks"] = database.table("ranks").replace(ranks).read()
     tables["map_layer"] = database.store_and_export("map_layer", loaded.map_layer())
     tables["ledger"] = database.table("ledger").create_if_missing().read()
-
-    sizes = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items())
-    return reduce(DataFrame.union, sizes)
+    return _row_counts(tables)
 
 
 def scrape_meeting_listing(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:

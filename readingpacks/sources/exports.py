@@ -62,20 +62,19 @@ def read_forms(records: DataFrame, need_reference: bool = False) -> DataFrame:
     parsed = typed.withColumn("lists", F.when(F.isnull("typed.mistyped"), F.col("typed.lists")).otherwise(lenient))
 
     forms, mark = F.get("lists", 0), F.get(F.get("lists", 1), 0)
-    is_one_value = (mark["id"] == _END) & (F.col("is_list") | (F.size(forms) == 1))
-    unreadable = ~F.coalesce(is_one_value, F.lit(False)) | F.exists(forms, F.isnull)
+    is_one_value = mark["id"].eqNullSafe(_END) & (F.col("is_list") | (F.size(forms) == 1))
     documents = parsed.select(
         "exported_at",
         "record_no",
         "file_name",
-        F.when(unreadable, F.col("payload")).alias("payload"),
+        F.when(~is_one_value | F.exists(forms, F.isnull), F.col("payload")).alias("payload"),
         is_one_value.alias("is_one_value"),
         F.posexplode_outer(F.when(is_one_value, forms)).alias("place", "form"),
-    )
+    ).where(F.isnotnull("place") | ~F.col("is_one_value"))
 
     form = F.col("form")
     reason = (
-        F.when(~F.coalesce("is_one_value", F.lit(False)), "not one JSON value")
+        F.when(~F.col("is_one_value"), "not one JSON value")
         .when(form.isNull(), "not an object")
         .when(F.lit(need_reference) & form["reference"].isNull(), "no reference")
     )

@@ -128,13 +128,16 @@ class Table:
         return self._merge(self._conform(rows)) if self._merge else rows
 
     def _write(self, rows: DataFrame, full: bool, batch_id: int | None) -> "Table":
-        if not self.versions.has_batch(batch_id):
-            with self.versions.writing(full, batch_id) as folder:
-                if REJECTION in rows.columns:
-                    screened = self._conform(rows, REJECTION).withColumn("quarantined", F.col(REJECTION).isNotNull())
-                    screened.write.partitionBy("quarantined").parquet(folder)
-                else:
-                    self._conform(rows).write.parquet(f"{folder}/{_ROWS}")
+        if self.versions.has_batch(batch_id):
+            # The rows are stored already, but the stream's state only advances if they are computed.
+            rows.write.format("noop").mode("append").save()
+            return self
+        with self.versions.writing(full, batch_id) as folder:
+            if REJECTION in rows.columns:
+                screened = self._conform(rows, REJECTION).withColumn("quarantined", F.col(REJECTION).isNotNull())
+                screened.write.partitionBy("quarantined").parquet(folder)
+            else:
+                self._conform(rows).write.parquet(f"{folder}/{_ROWS}")
         return self
 
 

@@ -2,19 +2,28 @@
 
 import gzip
 import math
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
+from operator import itemgetter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from readingpacks.sources.catalog import Database
+from readingpacks.sources.filesystem import Location
 from readingpacks.sources.schemas import INPUTS
 from readingpacks.sources.shelf import Shelf
+from readingpacks.statements import statement
 
 LONG_QUESTION = "Que faudrait-il changer en premier lieu ?"
 
@@ -114,3 +123,58 @@ def documents(spark: SparkSession, output_dir: str | Path) -> dict[str, str]:
 def files_under(folder: str | Path) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stated(folder: str, name: str) -> list[dict]:
+    """The rows of one of the library's SQL statements."""
+    return run_sql(folder, statement(name)).to_pylist()
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict:
+    """Rows by the value of one key, or by the tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*keys)(row)].append(row)
+    return groups
+
+
+def seats(**postcodes_by_surname: Iterable[str]) -> dict[str, list]:
+    """Made-up registers with one district per surname. Its representative's key is the surname and ``,A``."""
+    tables = {"recipients": [], "district_communes": [], "postal_communes": []}
+    for number, (surname, postcodes) in enumerate(postcodes_by_surname.items(), 1):
+        tables["recipients"].append(("01", f"{number:02d}", surname, "A", "F"))
+        tables["district_communes"].append({"dept": "1", "commune": str(number), "district": str(number)})
+        tables["postal_communes"] += [(f"01{number:03d}", surname.upper(), code, 5.0, 46.0) for code in postcodes]
+    return tables
+
+
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+@contextmanager
+def stopping_at(marker: str, occurrence: int = 1) -> Iterator[None]:
+    """Expect the block to be killed just before it marks a write as finished, at a path containing ``marker``."""
+    touch, matches = Location.touch, count(1)
+
+    def fail_or_touch(location: Location) -> None:
+        if marker in location.path and next(matches) == occurrence:
+            raise Stopped(location.path)
+        touch(location)
+
+    with mock.patch.object(Location, "touch", fail_or_touch), pytest.raises((Stopped, StreamingQueryException)) as stop:
+        yield
+    assert marker in str(stop.value)
