@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from readingpacks.functions.forms import given_responses
 from readingpacks.operators.corpus import current, current_with_theme
 from readingpacks.operators.geography import DISTRICT, Registers
-from readingpacks.scale.joins import Salting, counted_lookup, lookup
+from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import top_rows
 
@@ -41,10 +41,10 @@ def tag_totals(annotations: DataFrame) -> DataFrame:
 
 def top_tags(annotations: DataFrame, contributions: DataFrame, registers: Registers, n: int = 3) -> DataFrame:
     """The ``n`` tags that most contributions carry, per district and theme."""
-    carried = checkpoint(annotations.select("reference", "tag").dropna().distinct())
+    carried = measure(annotations.select("reference", "tag").dropna().distinct())
     per_district = (
-        Salting(carried, ["reference"])
-        .join(carried, current_with_theme(contributions, "postcode"), spread_by="tag")
+        Salting(carried.rows, ["reference"], at_most=carried.n_rows)
+        .join(carried.rows, current_with_theme(contributions, "postcode"), spread_by="tag")
         .join(registers.district_links, "postcode")
         .groupBy(*DISTRICT, "theme", "tag")
         .agg(F.count("*").alias("n_contributions"))
@@ -126,12 +126,12 @@ def annotator_reliability(annotations: DataFrame, iterations: int = 10) -> DataF
         .where("is_shared")
     )
     is_crowded = F.col("n_votes") > MAX_VOTES_PER_WINDOW
-    crowded_answers, n_crowded = counted_lookup(answers.where(is_crowded).select(*ANSWER))
+    crowded_answers = measure(answers.where(is_crowded).select(*ANSWER))
 
     # An annotator who gave several tags counts once towards an answer's total: with the first of them.
     by_answer, ballot = Window.partitionBy(*ANSWER), [*ANSWER, "annotator"]
     ordinary = (
-        votes.join(crowded_answers, ANSWER, "left_anti")
+        votes.join(crowded_answers.for_join(), ANSWER, "left_anti")
         .withColumn("is_shared", F.min("annotator").over(by_answer) < F.max("annotator").over(by_answer))
         .where("is_shared")
         .select(*VOTE, (F.col("tag") == F.min("tag").over(Window.partitionBy(*ballot))).alias("is_first"))
@@ -139,8 +139,8 @@ def annotator_reliability(annotations: DataFrame, iterations: int = 10) -> DataF
         .persist()
     )
     crowded = None
-    if n_crowded:
-        many = votes.join(crowded_answers, ANSWER)
+    if crowded_answers.n_rows:
+        many = votes.join(crowded_answers.for_join(), ANSWER)
         firsts = many.groupBy(*ballot).agg(F.min("tag").alias("tag"), F.lit(True).alias("is_first"))
         crowded = checkpoint(many.join(firsts, VOTE, "left"))
 

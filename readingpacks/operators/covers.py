@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from readingpacks.functions.names import counted, honorific, ordinal
 from readingpacks.operators.geography import DISTRICT, Registers, mailing_list
 from readingpacks.operators.participation import district_authors, with_ranks
+from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import lookup
 
 
 def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, registers: Registers) -> DataFrame:
-    """Per recipient: form of address, local authors, the district's ranks and the local meetings."""
-    links = lookup(registers.paths().groupBy("target_id", "postcode").agg(F.sum("n_paths").alias("n_paths")))
+    """Per recipient: name and form of address, local authors, the district's ranks and the local meetings."""
+    links, districts = together(
+        contributions.sparkSession,
+        lambda: lookup(registers.paths().groupBy("target_id", "postcode").agg(F.sum("n_paths").alias("n_paths"))),
+        lambda: district_authors(contributions, registers),
+    )
     online = (
         contributions.join(links, "postcode")
         .groupBy("target_id")
@@ -25,7 +30,7 @@ def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, register
     )
     figures = (
         mailing_list(registers.recipients)
-        .join(with_ranks(district_authors(contributions, registers)).drop("n_authors"), DISTRICT, "left")
+        .join(with_ranks(districts).drop("n_authors"), DISTRICT, "left")
         .join(online, "target_id", "left")
         .join(meetings, "target_id", "left")
         .fillna(0, ["n_authors", "n_joined_rows", "n_reports", "n_meetings"])
@@ -36,6 +41,8 @@ def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, register
     )
     return figures.select(
         "target_id",
+        "first_name",
+        "last_name",
         honorific(F.col("sex")).alias("honorific"),
         "n_authors",
         "n_joined_rows",

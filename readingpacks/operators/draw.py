@@ -1,192 +1,211 @@
 """The draw: filling every target's quota in every theme, nearest contributions first.
 
-Each tier is one set-based pass for all targets, and moves only public numbers and postcodes. A *vacancy* is a target
-and theme with ``n_wanted`` places still open after ``n_filled`` were filled by earlier tiers.
+Its state is one row per *chapter*, that is per target and theme. A tier is one set-based pass that makes a
+shortlist for every open chapter, and moves only public numbers and postcodes. A shortlist as long as the quota always
+suffices, since each entry that the target holds already is also one place less to fill.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readingpacks.functions.codes import department_of, enclosing_areas, is_out_of_area
+from readingpacks.functions.codes import department_of, each_theme, enclosing_areas, is_out_of_area
 from readingpacks.functions.forms import is_shorter_than
 from readingpacks.operators.corpus import current_with_theme
-from readingpacks.operators.geography import Registers
-from readingpacks.operators.ledger import deficits, holdings_of
+from readingpacks.operators.geography import Registers, mailing_list
+from readingpacks.operators.ledger import holdings_of
 from readingpacks.rules import DEFAULT_RULES, DrawRules
-from readingpacks.scale.joins import lookup
-from readingpacks.scale.lineage import checkpoint, checkpoint_counted, no_rows
+from readingpacks.scale.joins import Measured, measure
+from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import top_rows
-from readingpacks.scale.sampling import deal, distinct_positions, lot, shuffled
+from readingpacks.scale.sampling import distinct_positions, lot, queue_positions, shuffled
 
 CHAPTER = ["target_id", "theme"]
 
-_HELD = "target_id string, theme string, reference string, entry_no bigint"
-_PICKS = "target_id string, theme string, slot int, reference string, tier int"
-
-# From the open vacancies and the picks so far, a tier makes one row per vacancy, ``reference`` and ``pick_no``.
-_Tier = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Allocation:
     """The outcome of a draw.
 
     Attributes:
-        held: what the targets held before it.
-        vacancies: the places that were open before it.
-        picks: ``target_id``, ``theme``, ``slot``, ``reference`` and ``tier`` of each place that it filled.
+        chapters: per target and theme, the target's own columns; ``n_held`` and the first of those ``held`` before
+            the draw; the new ``picks``, each a ``reference`` and ``tier``; and the places still open, ``n_wanted``.
+        eligible: true for the chapters that took part in the draw.
+        has_picks: whether the draw filled any place.
     """
 
-    held: DataFrame
-    vacancies: DataFrame
-    picks: DataFrame
+    chapters: DataFrame
+    eligible: Column
+    has_picks: bool
+
+    def picks(self) -> DataFrame:
+        """One row per place that the draw filled, numbered by ``slot``."""
+        return self._slots(F.col("picks"))
 
     def places(self) -> DataFrame:
         """One row per place that was open; ``reference`` and ``tier`` are null if it still is."""
-        slots = F.explode(F.sequence(F.lit(1), F.col("n_wanted").cast("int"))).alias("slot")
-        filled = self.vacancies.select(*CHAPTER, slots).join(self.picks, [*CHAPTER, "slot"], "left")
-        return filled.withColumn("is_local", F.col("tier").eqNullSafe(1))
+        with_open_places = F.concat("picks", F.array_repeat(F.lit(None), F.col("n_wanted")))
+        return self._slots(with_open_places).withColumn("is_local", F.col("tier").eqNullSafe(1))
+
+    def contents(self) -> DataFrame:
+        """The ``reference`` at each ``place`` of each chapter, earlier draws first."""
+        in_order = F.concat("held", "picks.reference")
+        return self.chapters.select(*CHAPTER, F.posexplode(in_order).alias("place", "reference"))
+
+    def totals(self, quota: int) -> DataFrame:
+        """Per target: what it kept, its picks of the first tier and of later ones, and if eligible, ``pack_ready``."""
+        n_picks, n_local = F.size("picks"), F.size(F.filter("picks.tier", lambda tier: tier == 1))
+        return self.chapters.groupBy("target_id").agg(
+            F.sum("n_held").alias("n_kept"),
+            F.sum(n_local).alias("n_local"),
+            F.sum(n_picks - n_local).alias("n_fallback"),
+            F.bool_and(F.when(self.eligible, F.col("n_held") + n_picks == quota)).alias("pack_ready"),
+        )
 
+    def _slots(self, picks: Column) -> DataFrame:
+        exploded = self.chapters.select(*CHAPTER, F.posexplode(picks).alias("place", "pick"))
+        return exploded.select(*CHAPTER, (F.col("place") + 1).alias("slot"), "pick.*")
+
+
+@dataclass(frozen=True)
+class _Tier:
+    """Which chapters may use a tier, and how it finds the (``place``, ``reference``) rows of their shortlists."""
 
-def local_picks(pool: DataFrame, links: DataFrame, n: int, seed: int) -> DataFrame:
-    """For each target and theme, up to ``n`` random contributions of ``pool`` among those that ``links`` gives it.
+    is_for: Column
+    shortlists: Callable[[DataFrame, Measured], DataFrame]
 
-    The two are joined on their common columns. A lot depends on the target, so districts that share a city read
-    different contributions. ``place`` numbers the picks.
+    def is_open(self) -> Column:
+        return self.is_for & (F.col("n_wanted") > 0)
+
+
+def lowest_lots(candidates: DataFrame, n: int, seed: int) -> DataFrame:
+    """Up to ``n`` random candidates per chapter, numbered by ``place``.
+
+    A lot depends on the target, so districts that share a city read different contributions.
     """
-    candidates = pool.join(links, [name for name in links.columns if name in pool.columns])
     order = [lot(seed, "local", "target_id", "reference"), "reference"]
     return top_rows(candidates.select(*CHAPTER, "reference"), CHAPTER, order, n, "place")
 
 
+def recipient_queue(contributions: DataFrame, registers: Registers) -> DataFrame:
+    """Each recipient's ``list_no``, and whether their postcodes have no author at all (``is_silent``)."""
+    active = contributions.dropna(subset=["author_id"]).join(registers.recipient_links, "postcode")
+    heard = active.select("target_id", F.lit(True).alias("is_heard")).distinct()
+    listed = mailing_list(registers.recipients).join(heard, "target_id", "left")
+    return listed.select("target_id", "list_no", F.isnull("is_heard").alias("is_silent"))
+
+
+def _as_lists(rows: DataFrame, name: str) -> DataFrame:
+    """Shortlists as one array per chapter. None of them is longer than the quota."""
+    return rows.groupBy(*CHAPTER).agg(F.sort_array(F.collect_list(F.struct("place", "reference")))["reference"].alias(name))
+
+
 class Draw:
-    """Draws from one corpus, continuing from ``ledger`` if one is given.
+    """Draws from one corpus, continuing from a ``ledger`` where one is given.
 
     Attributes:
         index: ``reference``, ``load_no``, ``theme``, ``postcode`` and ``fits`` of the current contributions that
             have a theme. Building it is the draw's only pass over the text.
     """
 
-    def __init__(
-        self, contributions: DataFrame, ledger: DataFrame | None = None, rules: DrawRules = DEFAULT_RULES
-    ) -> None:
-        self._spark = contributions.sparkSession
-        self._contributions = contributions
-        self._ledger = ledger
-        self._rules = rules
+    def __init__(self, contributions: DataFrame, rules: DrawRules = DEFAULT_RULES) -> None:
+        self._quota, self._seed = rules.quota, rules.seed
         fits = is_shorter_than(rules.max_chars).alias("fits")
         self.index = checkpoint(current_with_theme(contributions, "postcode", fits))
         self._pool = self.index.where("fits").select("reference", "theme", "postcode")
 
-    def for_recipients(self, listed: DataFrame, registers: Registers) -> Allocation:
-        """Draw for the recipients in ``listed``, which has their ``target_id`` and ``list_no``.
+    def for_recipients(self, queue: Measured, registers: Registers, ledger: DataFrame | None = None) -> Allocation:
+        """Draw for some or all rows of :func:`recipient_queue`.
 
-        Tier 1 is their own postcodes, whoever else reads them. Tier 2, for those whose postcodes have no authors
-        at all, is contributions from outside the mainland, and tier 3 is any contribution. These two hand out only
-        what nobody holds, in list order.
+        Tier 1 is their own postcodes, whoever else reads them. Tier 2, for the silent ones, is contributions from
+        outside the mainland, and tier 3 is any contribution. These two hand out only what nobody holds, in list order.
         """
-        queue = checkpoint(listed.select("target_id", "list_no"))
-        held = self._held(queue)
-        links = registers.recipient_links
-
-        def own_district(vacancies: DataFrame, _: DataFrame) -> DataFrame:
-            return self._nearby(self._pool, links, vacancies, held)
 
-        def out_of_area(vacancies: DataFrame, picks: DataFrame) -> DataFrame:
-            active = self._contributions.dropna(subset=["author_id"]).select("postcode").distinct()
-            silent = vacancies.join(active.join(links, "postcode"), "target_id", "left_anti")
-            return self._exclusive(self._pool.where(is_out_of_area(F.col("postcode"))), silent, queue, picks, "abroad")
+        def exclusive(pool: DataFrame, purpose: str) -> Callable[[DataFrame, Measured], DataFrame]:
+            def shortlists(waiting: DataFrame, chapters: Measured) -> DataFrame:
+                picked = chapters.rows.select(F.explode("picks.reference").alias("reference"))
+                free = pool.select("reference", "theme").join(chapters.for_join(picked), "reference", "left_anti")
+                if ledger is not None:
+                    free = free.join(ledger.select("reference").distinct(), "reference", "left_anti")
+                deck = shuffled(measure(free), ["theme"], lot(self._seed, purpose, "reference"), queue.n_rows * self._quota)
+                turns = queue_positions(waiting.select(*CHAPTER, "list_no", "n_wanted"), ["theme"], ["list_no"])
+                return turns.join(deck, ["theme", "position"]).withColumnRenamed("position", "place")
 
-        def anywhere(vacancies: DataFrame, picks: DataFrame) -> DataFrame:
-            return self._exclusive(self._pool, vacancies, queue, picks, "anywhere")
+            return shortlists
 
-        return self._fill(queue, held, [own_district, out_of_area, anywhere])
+        tiers = [
+            _Tier(F.lit(True), self._among(self._pool.join(registers.recipient_links, "postcode"))),
+            _Tier(F.col("is_silent"), exclusive(self._pool.where(is_out_of_area(F.col("postcode"))), "abroad")),
+            _Tier(F.lit(True), exclusive(self._pool, "anywhere")),
+        ]
+        return self._fill(self._chapters(queue, ledger), tiers)
 
-    def for_areas(self, areas: DataFrame) -> Allocation:
-        """Draw for the departments and postcodes whose codes are the ``target_id`` of ``areas``.
+    def for_areas(self, areas: Measured, ledger: DataFrame | None = None, eligible: Column | None = None) -> Allocation:
+        """Draw for the departments and postcodes in ``areas``, or for the ``eligible`` ones among them.
 
         Tier 1 is the postcodes that start with the code, and tier 2 the rest of its department. Areas draw
         independently of each other, and there is no national fallback.
         """
-        codes = checkpoint(areas.select("target_id"))
-        held = self._held(codes)
-
-        def own_area(vacancies: DataFrame, _: DataFrame) -> DataFrame:
-            by_area = self._pool.withColumn("target_id", F.explode(enclosing_areas(F.col("postcode"))))
-            return self._nearby(by_area, codes, vacancies, held)
-
-        return self._fill(codes, held, [own_area, lambda vacancies, _: self._from_department(vacancies, held)])
-
-    def _held(self, targets: DataFrame) -> DataFrame:
-        if self._ledger is None:
-            return no_rows(self._spark, _HELD)
-        return checkpoint(holdings_of(targets, self._ledger, self.index).select(*CHAPTER, "reference", "entry_no"))
-
-    def _fill(self, targets: DataFrame, held: DataFrame, tiers: Sequence[_Tier]) -> Allocation:
-        """Run each tier for everyone before the next, and stop as soon as no place is open."""
-        wanted = deficits(targets, held, self._rules.quota).select(
-            *CHAPTER, F.col("deficit").alias("n_wanted"), F.lit(0).alias("n_filled")
+        code, eligible = F.col("target_id"), F.lit(True) if eligible is None else eligible
+        by_area = self._pool.withColumn("target_id", F.explode(enclosing_areas(F.col("postcode"))))
+        tiers = [
+            _Tier(eligible, self._among(by_area)),
+            _Tier(eligible & (department_of(code) != code), self._from_department),
+        ]
+        return self._fill(self._chapters(areas, ledger), tiers)
+
+    def _chapters(self, targets: Measured, ledger: DataFrame | None) -> DataFrame:
+        """The state before the first tier."""
+        chapters = targets.rows.select("*", each_theme())
+        n_held, held = F.lit(0).cast("long"), F.array().cast("array<string>")
+        if ledger is not None:
+            earlier = checkpoint(holdings_of(targets, ledger, self.index.select("reference", "theme")))
+            firsts = _as_lists(top_rows(earlier, CHAPTER, ["entry_no"], self._quota, "place"), "held")
+            chapters = chapters.join(earlier.groupBy(*CHAPTER).count(), CHAPTER, "left").join(firsts, CHAPTER, "left")
+            n_held, held = F.coalesce("count", n_held), F.coalesce("held", held)
+        return chapters.select(
+            *targets.rows.columns,
+            "theme",
+            n_held.alias("n_held"),
+            held.alias("held"),
+            F.array().cast("array<struct<reference: string, tier: int>>").alias("picks"),
+            F.greatest(self._quota - n_held, F.lit(0)).cast("int").alias("n_wanted"),
         )
-        picks, history = no_rows(self._spark, _PICKS), []
-        for tier, choose in enumerate(tiers, 1):
-            vacancies, n_vacancies = checkpoint_counted(wanted.where(F.col("n_wanted") > 0))
-            history.append(vacancies)
-            if not n_vacancies:
-                break
-            slot = (F.col("n_filled") + F.col("pick_no")).cast("int").alias("slot")
-            chosen = checkpoint(choose(vacancies, picks).select(*CHAPTER, slot, "reference", F.lit(tier).alias("tier")))
-            picks = picks.union(chosen)
-            n_chosen = F.coalesce("count", F.lit(0))
-            wanted = vacancies.join(chosen.groupBy(*CHAPTER).count(), CHAPTER, "left").select(
-                *CHAPTER, (F.col("n_wanted") - n_chosen).alias("n_wanted"), (F.col("n_filled") + n_chosen).alias("n_filled")
-            )
-        return Allocation(held, history[0], picks)
-
-    def _nearby(self, pool: DataFrame, links: DataFrame, vacancies: DataFrame, held: DataFrame) -> DataFrame:
-        open_links = lookup(vacancies.select(*CHAPTER).join(links, "target_id"))
-        shortlist = local_picks(pool, open_links, self._rules.quota, self._rules.seed)
-        return _first_not_held(shortlist.join(vacancies, CHAPTER), held)
-
-    def _from_department(self, vacancies: DataFrame, held: DataFrame) -> DataFrame:
+
+    def _fill(self, start: DataFrame, tiers: Sequence[_Tier]) -> Allocation:
+        """Run each tier for everyone before the next, skipping those for which no chapter waits."""
+        figures = {f"needs_{number}": F.bool_or(tier.is_open()) for number, tier in enumerate(tiers, 1)}
+        figures["has_picks"] = F.bool_or(F.size("picks") > 0)
+        fresh = F.array_except(F.coalesce("shortlist", F.array()), F.concat("held", "picks.reference"))
+        chapters = measure(start, **figures)
+        for number, tier in enumerate(tiers, 1):
+            if chapters.figures[f"needs_{number}"]:
+                shortlists = _as_lists(tier.shortlists(chapters.rows.where(tier.is_open()), chapters), "shortlist")
+                offered = chapters.rows.join(shortlists, CHAPTER, "left").withColumn("taken", F.slice(fresh, 1, "n_wanted"))
+                picks = F.expr(f"picks || transform(taken, reference -> struct(reference, {number} AS tier))")
+                filled = offered.withColumns({"picks": picks, "n_wanted": F.col("n_wanted") - F.size("taken")})
+                chapters = measure(filled.drop("shortlist", "taken"), **figures)
+        return Allocation(chapters.rows, tiers[0].is_for, bool(chapters.figures["has_picks"]))
+
+    def _among(self, candidates: DataFrame) -> Callable[[DataFrame, Measured], DataFrame]:
+        def shortlists(waiting: DataFrame, chapters: Measured) -> DataFrame:
+            wanted = candidates.join(chapters.for_join(waiting.select(*CHAPTER)), CHAPTER)
+            return lowest_lots(wanted, self._quota, self._seed)
+
+        return shortlists
+
+    def _from_department(self, waiting: DataFrame, chapters: Measured) -> DataFrame:
         """Each area names random positions in its department's list, so the two are never joined in full."""
         group = ["department", "theme"]
-        short = vacancies.withColumn("department", department_of(F.col("target_id")))
-        short = short.where(F.col("department") != F.col("target_id"))
-        supply = checkpoint(
-            self._pool.withColumn("department", department_of(F.col("postcode"))).join(
-                lookup(short.select(*group).distinct()), group
-            )
-        )
-        seed = self._rules.seed
-        positions = distinct_positions(F.col("count"), F.lit(self._rules.quota), lot(seed, "positions", *CHAPTER))
-        shortlist = (
-            short.join(supply.groupBy(*group).count(), group)
+        short = waiting.select(*CHAPTER, department_of(F.col("target_id")).alias("department"))
+        by_department = self._pool.select("reference", "theme", department_of(F.col("postcode")).alias("department"))
+        supply = measure(by_department.join(chapters.for_join(short), group, "left_semi"))
+        positions = distinct_positions(F.col("count"), F.lit(self._quota), lot(self._seed, "positions", *CHAPTER))
+        return (
+            short.join(supply.rows.groupBy(*group).count(), group)
             .withColumn("position", F.explode(positions))
-            .join(shuffled(supply, group, lot(seed, "department", "reference")), [*group, "position"])
-            .where(~F.col("postcode").startswith(F.col("target_id")))
+            .join(shuffled(supply, group, lot(self._seed, "department", "reference")), [*group, "position"])
+            .withColumn("place", lot(self._seed, "order", "target_id", "reference"))
         )
-        return _first_not_held(shortlist.withColumn("place", lot(seed, "order", "target_id", "reference")), held)
-
-    def _exclusive(
-        self, pool: DataFrame, vacancies: DataFrame, queue: DataFrame, picks: DataFrame, purpose: str
-    ) -> DataFrame:
-        taken = picks.select("reference")
-        if self._ledger is not None:
-            taken = taken.union(self._ledger.select("reference").distinct())
-        free = checkpoint(pool.select("reference", "theme").join(taken, "reference", "left_anti"))
-        demands = checkpoint(vacancies.join(queue, "target_id"))
-        return deal(free, demands, ["theme"], ["list_no"], lot(self._rules.seed, purpose, "reference"))
-
-
-def _first_not_held(shortlist: DataFrame, held: DataFrame) -> DataFrame:
-    """Fill vacancies from shortlists in the order of ``place``.
-
-    A shortlist as long as the quota always suffices: each entry that the target holds already is also one place
-    less to fill. So the ledger is compared with shortlists, not with all candidates.
-    """
-    pick_no = F.row_number().over(Window.partitionBy(*CHAPTER).orderBy("place", "reference"))
-    fresh = shortlist.join(held, ["target_id", "reference"], "left_anti")
-    return fresh.withColumn("pick_no", pick_no).where(F.col("pick_no") <= F.col("n_wanted"))

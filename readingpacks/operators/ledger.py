@@ -16,7 +16,7 @@ from readingpacks.functions.names import is_person
 from readingpacks.operators.corpus import current, current_with_theme, drawable, themed_references
 from readingpacks.operators.geography import Registers, recipient_keys
 from readingpacks.rules import DEFAULT_RULES, LOCAL_SHARE_GOAL, THEMES, DrawRules
-from readingpacks.scale.joins import Salting, lookup
+from readingpacks.scale.joins import Measured, Salting, measure
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import number_rows, top_rows
 
@@ -36,11 +36,10 @@ def holdings(ledger: DataFrame, known: DataFrame, by_reference: Salting | None =
     return by_reference.join(_first_entries(ledger), known, spread_by="entry_no")
 
 
-def holdings_of(targets: DataFrame, ledger: DataFrame, known: DataFrame) -> DataFrame:
+def holdings_of(targets: Measured, ledger: DataFrame, known: DataFrame) -> DataFrame:
     """:func:`holdings` of some recipients or areas. Their number bounds a reference's readers, so no key is hot."""
-    return _first_entries(ledger.join(lookup(targets.select("target_id")), "target_id", "left_semi")).join(
-        known, "reference"
-    )
+    theirs = ledger.join(targets.for_join(), "target_id", "left_semi")
+    return _first_entries(theirs).join(known, "reference")
 
 
 def pack_sizes(targets: DataFrame, held: DataFrame, quota: int) -> DataFrame:
@@ -134,13 +133,13 @@ def audit(ledger: DataFrame, contributions: DataFrame, rules: DrawRules = DEFAUL
 
 def local_shares(ledger: DataFrame, contributions: DataFrame, registers: Registers) -> DataFrame:
     """How much of what each recipient holds comes from their own postcodes."""
-    recipients = recipient_keys(registers.recipients)
+    recipients = measure(recipient_keys(registers.recipients))
     held = holdings_of(recipients, ledger, current_with_theme(contributions, "postcode")).join(
         registers.recipient_links.withColumn("is_local", F.lit(True)), ["target_id", "postcode"], "left"
     )
     n_held, n_local = F.count("reference"), F.count("is_local")
     return (
-        held.unionByName(recipients, allowMissingColumns=True)
+        held.unionByName(recipients.rows, allowMissingColumns=True)
         .groupBy("target_id")
         .agg(
             n_held.alias("n_held"),

@@ -58,8 +58,8 @@ def _safe(column: str) -> Column:
     return escape_markup(clean(F.col(column), latin1_only=False))
 
 
-def recipient_cover_text(covers: DataFrame, listed: DataFrame, template: PackTemplate) -> DataFrame:
-    """The ``addressee`` and ``facts`` of each recipient, from their cover figures and the mailing list."""
+def recipient_cover_text(covers: DataFrame, template: PackTemplate) -> DataFrame:
+    """The ``addressee`` and ``facts`` of each recipient, from their cover figures."""
     facts = F.concat_ws(
         "\n",
         F.when(F.col("n_authors") > 0, fill(template.authors, n_authors=F.col("n_authors"))),
@@ -72,7 +72,7 @@ def recipient_cover_text(covers: DataFrame, listed: DataFrame, template: PackTem
     addressee = fill(
         template.recipient, honorific=F.col("honorific"), first_name=_safe("first_name"), last_name=_safe("last_name")
     )
-    return covers.join(listed, "target_id").select("target_id", addressee.alias("addressee"), facts.alias("facts"))
+    return covers.select("target_id", addressee.alias("addressee"), facts.alias("facts"))
 
 
 def area_cover_text(labelled_areas: DataFrame, template: PackTemplate) -> DataFrame:
@@ -88,13 +88,13 @@ def area_cover_text(labelled_areas: DataFrame, template: PackTemplate) -> DataFr
 def pack_sections(blocks: DataFrame, hours: DataFrame, cover_text: DataFrame, template: PackTemplate) -> DataFrame:
     """The ``text`` of every pack as rows, to be written in the order of ``chapter`` and ``place``.
 
-    ``blocks`` has ``target_id``, ``theme``, ``entry_no`` and ``block``; ``hours`` has one row per pack. A target that
+    ``blocks`` has ``target_id``, ``theme``, ``place`` and ``block``; ``hours`` has one row per pack. A target that
     ``cover_text`` does not know is addressed by its key.
     """
 
-    def section(rows: DataFrame, chapter: Column, text: Column, place: str | None = None) -> DataFrame:
-        order = F.col(place) if place else F.lit(None).cast("long")
-        return rows.select("target_id", chapter.alias("chapter"), order.alias("place"), text.alias("text"))
+    def section(rows: DataFrame, chapter: Column, text: Column) -> DataFrame:
+        place = F.col("place") if "place" in rows.columns else F.lit(None)
+        return rows.select("target_id", chapter.alias("chapter"), place.alias("place"), text.alias("text"))
 
     theme = F.col("theme")
     opening = fill(template.opening, addressee=F.coalesce("addressee", _safe("target_id")), facts=F.col("facts"))
@@ -103,6 +103,6 @@ def pack_sections(blocks: DataFrame, hours: DataFrame, cover_text: DataFrame, te
     return (
         section(hours.join(cover_text, "target_id", "left"), F.lit(_OPENING), opening)
         .union(section(hours.select("target_id", each_theme()), theme, heading))
-        .union(section(blocks, theme, F.col("block"), place="entry_no"))
+        .union(section(blocks, theme, F.col("block")))
         .union(section(hours, F.lit(_CLOSING), closing))
     )

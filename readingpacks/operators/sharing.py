@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from readingpacks.functions.codes import each_theme
 from readingpacks.functions.forms import reading_minutes
 from readingpacks.operators.corpus import drawable, word_count
-from readingpacks.operators.draw import CHAPTER, local_picks
+from readingpacks.operators.draw import CHAPTER, lowest_lots
 from readingpacks.operators.geography import Registers, mailing_list, postcode_groups, recipient_keys
 from readingpacks.operators.ledger import unassigned
 from readingpacks.rules import DEFAULT_RULES, LOCAL_SHARE_GOAL, DrawRules
+from readingpacks.scale.concurrency import together
 from readingpacks.scale.flow import largest_transport
-from readingpacks.scale.joins import lookup
-from readingpacks.scale.lineage import checkpoint
+from readingpacks.scale.joins import lookup, measure
+from readingpacks.scale.lineage import checkpoint, checkpoint_counted
 from readingpacks.scale.ranking import number_rows, top_rows, total_before
-from readingpacks.scale.sampling import deal, distinct_positions, lot, lot_band, shuffled
+from readingpacks.scale.sampling import distinct_positions, lot, lot_band, queue_positions, shuffled
 from readingpacks.scale.tasks import per_group
 
 _BAND_BITS_PER_POSTCODE = 8
@@ -46,8 +47,8 @@ def mostly_local(
     """
     max_local = int(rules.quota * local_share + 0.5)
     links = registers.recipient_links
-    pool = checkpoint(_with_origin(drawable(contributions, "postcode", rules=rules), registers))
-    local = local_picks(pool.where("is_linked"), links, max_local, rules.seed)
+    pool, n_rows = checkpoint_counted(_with_origin(drawable(contributions, "postcode", rules=rules), registers))
+    local = lowest_lots(pool.where("is_linked").join(links, "postcode"), max_local, rules.seed)
 
     origin = ["is_linked", "postcode"]
     stretches = pool.groupBy("theme", *origin).count().withColumn("start", total_before("count", ["theme"], origin))
@@ -74,8 +75,9 @@ def mostly_local(
         .withColumn("drawn", F.explode(drawn))
         .select(*CHAPTER, n_local.alias("n_local"), (F.col("drawn") + F.coalesce(skipped, F.lit(0))).alias("position"))
     )
-    band = F.struct(*origin, lot_band(lot(rules.seed, "line", "reference"), _BAND_BITS_PER_POSTCODE))
-    line = number_rows(pool, ["theme"], band, ["reference"], "position")
+    lots = lot(rules.seed, "line", "reference")
+    band = F.struct(*origin, lot_band(lots, n_rows, _BAND_BITS_PER_POSTCODE))
+    line = number_rows(pool, ["theme"], band, [lots, "reference"], "position")
     by_lot = Window.partitionBy(*CHAPTER).orderBy(lot(rules.seed, "order", "target_id", "reference"), "reference")
     others = wishes.join(line, ["theme", "position"]).withColumn("place", F.col("n_local") + F.row_number().over(by_lot))
 
@@ -90,18 +92,24 @@ def exclusive_packs(
     contributions: DataFrame, ledger: DataFrame, recipients: DataFrame, rules: DrawRules = DEFAULT_RULES
 ) -> DataFrame:
     """A further pack per recipient, dealt in list order from what nobody has been given."""
-    pool = checkpoint(unassigned(ledger, contributions, rules).select("reference", "theme"))
-    demands = checkpoint(
-        mailing_list(recipients).select("target_id", "list_no", each_theme(), F.lit(rules.quota).alias("n_wanted"))
+    pool, queue = together(
+        contributions.sparkSession,
+        lambda: measure(unassigned(ledger, contributions, rules).select("reference", "theme")),
+        lambda: measure(mailing_list(recipients).select("target_id", "list_no")),
+    )
+    deck = shuffled(pool, ["theme"], lot(rules.seed, "exclusive", "reference"), queue.n_rows * rules.quota)
+    n_dealt = F.col("position") - 1
+    return (
+        deck.withColumn("list_no", F.floor(n_dealt / rules.quota).cast("int") + 1)
+        .join(queue.for_join(), "list_no")
+        .select(*CHAPTER, (n_dealt % rules.quota + 1).cast("int").alias("slot"), "list_no", "reference")
     )
-    dealt = deal(pool, demands, ["theme"], ["list_no"], lot(rules.seed, "exclusive", "reference"))
-    return dealt.select(*CHAPTER, F.col("pick_no").alias("slot"), "list_no", "reference")
 
 
 def whole_corpus_plan(contributions: DataFrame, registers: Registers, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """One reader for every drawable contribution: its postcode's recipients in turn, or else all of them in turn."""
     origin = ["is_linked", "postcode"]
-    pool = checkpoint(_with_origin(drawable(contributions, "postcode", word_count(), rules=rules), registers))
+    pool = measure(_with_origin(drawable(contributions, "postcode", word_count(), rules=rules), registers))
     everyone = recipient_keys(registers.recipients).select("target_id", F.lit(""), F.lit(False))
     circle = Window.partitionBy(*origin)
     # The turns start with another reader in each postcode, so that remainders do not pile up with the same few.
@@ -143,11 +151,15 @@ def disjoint_local(contributions: DataFrame, registers: Registers, rules: DrawRu
     found are then dealt out as actual contributions.
     """
     links = registers.recipient_links
-    pool = checkpoint(drawable(contributions, "postcode", rules=rules).join(links, "postcode", "left_semi"))
+    pool, clusters = together(
+        contributions.sparkSession,
+        lambda: measure(drawable(contributions, "postcode", rules=rules).join(links, "postcode", "left_semi")),
+        lambda: postcode_groups(links, "target_id"),
+    )
     networks = (
-        pool.groupBy("theme", "postcode")
+        pool.rows.groupBy("theme", "postcode")
         .count()
-        .join(postcode_groups(links, "target_id"), "postcode")
+        .join(clusters, "postcode")
         .join(links, "postcode")
         .select("theme", "component", "postcode", "count", "target_id")
     )
@@ -160,10 +172,11 @@ def disjoint_local(contributions: DataFrame, registers: Registers, rules: DrawRu
             "theme string, postcode string, target_id string, n_wanted bigint",
         )
     )
-    dealt = deal(pool, amounts, ["theme", "postcode"], ["target_id"], lot(rules.seed, "disjoint", "reference"))
+    deck = ["theme", "postcode"]
     totals = lookup(amounts.groupBy("theme").agg(F.sum("n_wanted").alias("theme_total")))
     return (
-        pool.join(dealt.select("reference", "target_id"), "reference", "left")
+        shuffled(pool, deck, lot(rules.seed, "disjoint", "reference"))
+        .join(queue_positions(amounts, deck, ["target_id"]), [*deck, "position"], "left")
         .join(totals, "theme")
         .select("reference", "theme", "target_id", "theme_total")
     )

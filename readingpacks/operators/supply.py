@@ -8,16 +8,21 @@ from readingpacks.operators.corpus import drawable
 from readingpacks.operators.geography import DISTRICT, Registers, areas, recipient_keys
 from readingpacks.operators.ledger import holdings_of
 from readingpacks.rules import DEFAULT_RULES, THEMES, DrawRules
-from readingpacks.scale.joins import lookup
-from readingpacks.scale.lineage import checkpoint, checkpoint_measured
+from readingpacks.scale.concurrency import together
+from readingpacks.scale.joins import lookup, measure
+from readingpacks.scale.lineage import checkpoint, checkpoint_observed
 
 
 def recipient_supply(
     contributions: DataFrame, ledger: DataFrame, registers: Registers, rules: DrawRules = DEFAULT_RULES
 ) -> DataFrame:
     """Per recipient and theme: the local contributions, those local to nobody else, and those not yet held."""
-    pool = checkpoint(drawable(contributions, "postcode", rules=rules))
-    recipients, links = recipient_keys(registers.recipients), registers.recipient_links
+    pool, recipients, links = together(
+        contributions.sparkSession,
+        lambda: checkpoint(drawable(contributions, "postcode", rules=rules)),
+        lambda: measure(recipient_keys(registers.recipients)),
+        lambda: registers.recipient_links,
+    )
     is_unshared = F.count("*").over(Window.partitionBy("postcode")) == 1
     local = (
         pool.groupBy("postcode", "theme")
@@ -28,7 +33,7 @@ def recipient_supply(
     held = holdings_of(recipients, ledger, pool).join(links, ["target_id", "postcode"], "left_semi")
     return (
         local.unionByName(held.select("target_id", "theme", F.lit(1).alias("held")), allowMissingColumns=True)
-        .unionByName(recipients.select("target_id", each_theme()), allowMissingColumns=True)
+        .unionByName(recipients.rows.select("target_id", each_theme()), allowMissingColumns=True)
         .fillna(0)
         .groupBy("target_id", "theme")
         .agg(
@@ -99,7 +104,7 @@ def neighbour_reach(contributions: DataFrame, registers: Registers, rules: DrawR
     reach, radius = links.withColumn("hops", F.lit(0)), 0
     while True:
         is_open_rim = (F.col("hops") == radius) & (F.array_min("supplies") < rules.quota)
-        reach, seen = checkpoint_measured(
+        reach, seen = checkpoint_observed(
             reach.join(stock, "postcode", "left")
             .select(*DISTRICT, "postcode", "hops", supplies.alias("supplies"))
             .withColumn("is_open_rim", is_open_rim),

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from readingpacks.operators import corpus, sharing, supply
-from readingpacks.operators.draw import Draw
-from readingpacks.operators.geography import areas, mailing_list
+from readingpacks.operators.draw import Draw, recipient_queue
+from readingpacks.operators.geography import areas
 from readingpacks.rules import DEFAULT_RULES, DrawRules
+from readingpacks.scale.concurrency import together
+from readingpacks.scale.joins import measure
 from readingpacks.sources.catalog import Catalog, Folders
 
 
@@ -17,15 +19,20 @@ def drawable_contributions(spark: SparkSession, data_dir: Folders, rules: DrawRu
 def allocate_by_district(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Draw every representative's pack from scratch: own district first, then from abroad, then from anywhere."""
     catalog = Catalog(spark, data_dir)
-    draw = Draw(catalog["contributions"], rules=rules)
-    return draw.for_recipients(mailing_list(catalog["recipients"]), catalog.registers()).places()
+    contributions, registers = catalog["contributions"], catalog.registers()
+    draw, queue = together(
+        spark, lambda: Draw(contributions, rules), lambda: measure(recipient_queue(contributions, registers))
+    )
+    return draw.for_recipients(queue, registers).places()
 
 
 def allocate_by_area(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Draw every department's and postcode's pack from scratch, falling back on the surrounding department."""
     catalog = Catalog(spark, data_dir)
-    allocation = Draw(catalog["contributions"], rules=rules).for_areas(areas(catalog["postal_communes"]))
-    return allocation.picks.select("target_id", "theme", "slot", "tier", "reference")
+    draw, targets = together(
+        spark, lambda: Draw(catalog["contributions"], rules), lambda: measure(areas(catalog["postal_communes"]))
+    )
+    return draw.for_areas(targets).picks().select("target_id", "theme", "slot", "tier", "reference")
 
 
 def allocate_mostly_local(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:

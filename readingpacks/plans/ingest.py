@@ -1,6 +1,6 @@
 """Loading delivered files into stored tables, and merging later deliveries into them."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from readingpacks.functions.forms import FORM_FIELDS, response_count
 from readingpacks.operators import participation
 from readingpacks.operators.geography import Registers
 from readingpacks.operators.merging import with_outcome
+from readingpacks.scale.concurrency import together
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.sources import delimited, deliveries, exports, listing, registers
 from readingpacks.sources.catalog import Catalog, Database, Folders
@@ -84,14 +85,17 @@ def prepare_database(spark: SparkSession, data_dir: Folders, output_dir: str | N
         "annotations": load_annotations,
         "contributions": ingest_contributions,
     }
-    tables = {name: load(spark, data_dir, database.location.path) for name, load in loaders.items()}
+    loads = (partial(load, spark, data_dir, database.location.path) for load in loaders.values())
+    tables = dict(zip(loaders, together(spark, *loads)))
 
     loaded = Registers(tables["recipients"], tables["district_communes"], tables["postal_communes"])
-    ranks = participation.district_ranks(tables["contributions"], loaded)
-    tables["crosswalk"] = database.table("crosswalk").replace(loaded.crosswalk()).read()
-    tables["ranks"] = database.table("ranks").replace(ranks).read()
-    tables["map_layer"] = database.store_and_export("map_layer", loaded.map_layer())
-    tables["ledger"] = database.table("ledger").create_if_missing().read()
+    tables["crosswalk"], tables["ranks"], tables["map_layer"], tables["ledger"] = together(
+        spark,
+        lambda: database.table("crosswalk").replace(loaded.crosswalk()).read(),
+        lambda: database.table("ranks").replace(participation.district_ranks(tables["contributions"], loaded)).read(),
+        lambda: database.store_and_export("map_layer", loaded.map_layer()),
+        lambda: database.table("ledger").create_if_missing().read(),
+    )
     return _row_counts(tables)
 
 

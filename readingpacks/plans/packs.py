@@ -1,10 +1,10 @@
 """Recording draws in the ledger and writing the reading packs.
 
-Draws are recorded before anything is written, and documents are built from the ledger as it was stored. So
+Draws are recorded before any document is written, and a pack counts as finished only after its document is. So
 wherever a run stops, starting it again with the same ``output_dir`` keeps the selection and does only what is left.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +14,13 @@ from readingpacks.functions.forms import reading_minutes
 from readingpacks.operators import geography, ledger, rendering
 from readingpacks.operators.corpus import current_with_theme, word_count
 from readingpacks.operators.covers import recipient_covers
-from readingpacks.operators.draw import Allocation, Draw
+from readingpacks.operators.draw import Allocation, Draw, recipient_queue
 from readingpacks.rules import DEFAULT_RULES, DrawRules
-from readingpacks.scale.joins import Salting, lookup
-from readingpacks.scale.lineage import checkpoint, checkpoint_counted
+from readingpacks.scale.concurrency import together
+from readingpacks.scale.joins import Measured, Salting, lookup, measure
+from readingpacks.scale.lineage import checkpoint
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.shelf import Shelf
-from readingpacks.sources.store import Table
 from readingpacks.templates import DEFAULT_TEMPLATE, PackTemplate
 
 
@@ -29,7 +29,7 @@ def _whole_hours(minutes: Column) -> Column:
 
 
 def _status() -> Column:
-    return F.when(F.col("pack_ready"), "complete").otherwise("off_quota")
+    return F.when(F.col("pack_ready"), "complete").when(~F.col("pack_ready"), "off_quota").alias("status")
 
 
 class PackRun:
@@ -43,102 +43,102 @@ class PackRun:
         rules: DrawRules = DEFAULT_RULES,
         template: PackTemplate = DEFAULT_TEMPLATE,
     ) -> None:
+        database = Database(spark, output_dir)
         self.catalog = Catalog(spark, data_dir)
         self.contributions = self.catalog["contributions"]
-        self._database = Database(spark, output_dir)
-        self.shelf = Shelf(self._database)
-        self._rules = rules
-        self._template = template
-
-    def _ledger(self) -> Table:
-        """The output's ledger, which starts as a copy of the input's."""
-        return self._database.table("ledger").create_if_missing(lambda: self.catalog["ledger"])
-
-    def start_draw(self) -> Draw:
-        return Draw(self.contributions, self._ledger().read(), self._rules)
+        self.shelf = Shelf(database)
+        self._ledger = database.table("ledger")
+        self._spark, self._rules, self._template = spark, rules, template
+
+    def start_draw(
+        self, targets: Callable[[], DataFrame], only: Collection[str] | None = None
+    ) -> tuple[Draw, Measured, DataFrame]:
+        """Index the corpus, list the targets and read the output's ledger, which starts as a copy of the input's."""
+        is_chosen = F.lit(True) if only is None else F.col("target_id").isin(list(only))
+        draw, chosen, earlier = together(
+            self._spark,
+            lambda: Draw(self.contributions, self._rules),
+            lambda: measure(targets().where(is_chosen)),
+            lambda: self._ledger.create_if_missing(lambda: self.catalog["ledger"]).read(),
+        )
+        return draw, chosen, earlier
 
     def record(self, *allocations: Allocation) -> None:
         """Append all picks to the ledger in one write, or nothing if there are none."""
-        picks = reduce(DataFrame.union, (allocation.picks for allocation in allocations))
-        if not picks.isEmpty():
-            stored = self._ledger()
-            stored.append(ledger.new_entries(stored.read(), picks))
-
-    def recorded_for(self, targets: DataFrame, draw: Draw) -> tuple[DataFrame, DataFrame]:
-        """What ``targets`` hold by the stored ledger, and the sizes of their packs."""
-        known = draw.index.select("reference", "theme", "load_no")
-        held = checkpoint(ledger.holdings_of(targets, self._ledger().read(), known))
-        return held, ledger.pack_sizes(targets, held, self._rules.quota)
-
-    def recorded_for_all(self, *measures: Column) -> tuple[DataFrame, DataFrame]:
+        if picks := [allocation.picks() for allocation in allocations if allocation.has_picks]:
+            self._ledger.append(ledger.new_entries(self._ledger.read(), reduce(DataFrame.union, picks)))
+
+    def recorded(self, *measures: Column) -> tuple[DataFrame, DataFrame]:
         """What every target of the input's ledger holds, with ``measures`` of it, and the sizes of their packs."""
         entries = self.catalog["ledger"]
-        held = checkpoint(ledger.holdings(entries, current_with_theme(self.contributions, *measures)))
-        return held, ledger.pack_sizes(entries, held, self._rules.quota)
+        held = ledger.holdings(entries, current_with_theme(self.contributions, *measures))
+        contents = checkpoint(held.withColumnRenamed("entry_no", "place"))
+        return contents, checkpoint(ledger.pack_sizes(entries, contents, self._rules.quota))
 
     def recipient_cover_text(self, registers: geography.Registers) -> DataFrame:
+        """The cover of each representative."""
         covers = recipient_covers(self.contributions, self.catalog["meeting_docs"], registers)
-        return rendering.recipient_cover_text(covers, geography.mailing_list(registers.recipients), self._template)
+        return rendering.recipient_cover_text(covers, self._template)
 
-    def area_covers(self) -> DataFrame:
-        return geography.area_covers(self.catalog["postal_communes"], self.catalog["departments"])
+    def labelled_areas(self) -> DataFrame:
+        """Every area with its ``label``, which is null if the registers have no name for it."""
+        postal_communes = self.catalog["postal_communes"]
+        return geography.label_areas(geography.areas(postal_communes), postal_communes, self.catalog["departments"])
 
     def all_cover_text(self) -> DataFrame:
-        of_areas = rendering.area_cover_text(self.area_covers(), self._template)
-        return self.recipient_cover_text(self.catalog.registers()).union(of_areas)
+        """The covers of representatives and areas."""
+        of_areas = rendering.area_cover_text(self.labelled_areas(), self._template)
+        return lookup(self.recipient_cover_text(self.catalog.registers()).union(of_areas))
 
-    def write(self, ready: DataFrame, held: DataFrame, cover_text: DataFrame) -> None:
+    def write(self, ready: DataFrame, contents: DataFrame, cover_text: DataFrame) -> None:
         """Write the packs of the ``ready`` targets that are not finished yet.
 
-        Text is fetched last and only for these packs, and a contribution is rendered once however many hold it.
+        ``contents`` gives the ``load_no`` at each ``place`` of each chapter. Text is fetched last and only for these
+        packs, and a contribution is rendered once however many of them hold it.
         """
-        pending, n_packs = checkpoint_counted(self.shelf.pending(ready.select("target_id")))
-        if not n_packs:
+        pending = self.shelf.pending(ready.select("target_id"))
+        entries = measure(contents.join(pending, "target_id").select("target_id", "theme", "place", "load_no"))
+        if not entries.n_rows:
             return
-        entries = held.join(pending, "target_id", "left_semi").select("target_id", "theme", "entry_no", "load_no")
-        needed = self.contributions.join(lookup(entries.select("load_no").distinct()), "load_no", "left_semi")
+        n_packs = entries.n_rows // self._rules.pack_size
+        needed = self.contributions.join(entries.for_join(entries.rows.select("load_no").distinct()), "load_no")
         rendered = checkpoint(
             rendering.render_blocks(needed.hint("rebalance"), self._template.block).select(
                 "load_no", reading_minutes(F.col("weighted_words")).alias("minutes"), "block"
             )
         )
-        blocks = Salting(entries, ["load_no"]).join(entries, rendered, spread_by="entry_no")
-        hours = checkpoint(blocks.groupBy("target_id").agg(_whole_hours(F.sum("minutes"))))
-        self.shelf.put(rendering.pack_sections(blocks, hours, cover_text, self._template), hours, n_packs)
-
-    def report(self, statuses: DataFrame, allocation: Allocation, fallback_name: str) -> DataFrame:
-        """Per target: what it kept, what it drew nearby and further off, its ``status`` and its pack's hours."""
-        tier = F.col("tier")
-        drawn = allocation.picks.groupBy("target_id").agg(
-            F.count_if(tier == 1).alias("n_local"), F.count_if(tier > 1).alias(fallback_name)
+        by_load = Salting(entries.rows, ["load_no"], at_most=n_packs)
+        blocks = by_load.join(entries.rows, rendered, spread_by="target_id")
+        hours = measure(blocks.groupBy("target_id").agg(_whole_hours(F.sum("minutes"))))
+        self.shelf.put(rendering.pack_sections(blocks, hours.rows, cover_text, self._template), hours)
+
+    def finish_draw(self, draw: Draw, allocation: Allocation, cover_text: DataFrame) -> DataFrame:
+        """Record a draw, write its complete packs, and report each target's counts, ``status`` and hours."""
+        self.record(allocation)
+        totals = allocation.totals(self._rules.quota)
+        contents = allocation.contents().join(draw.index.select("reference", "load_no"), "reference")
+        self.write(totals.where("pack_ready"), contents, cover_text)
+        hours = F.when(F.col("pack_ready"), F.col("reading_hours")).alias("reading_hours")
+        return totals.join(self.shelf.finished(), "target_id", "left").select(
+            "target_id", "n_kept", "n_local", "n_fallback", _status(), hours
         )
-        return (
-            statuses.join(drawn, "target_id", "left")
-            .fillna(0, ["n_local", fallback_name])
-            .join(self.shelf.finished(), "target_id", "left")
-            .select(
-                "target_id",
-                (F.col("n_held") - F.col("n_local") - F.col(fallback_name)).alias("n_kept"),
-                "n_local",
-                fallback_name,
-                "status",
-                F.when(F.col("status") == "complete", F.col("reading_hours")).alias("reading_hours"),
-            )
-        )
-
-
-def _chosen(targets: DataFrame, only: Collection[str] | None) -> DataFrame:
-    return checkpoint(targets if only is None else targets.where(F.col("target_id").isin(list(only))))
 
 
 def top_up_ledger(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None, rules: DrawRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Keep all recorded draws, fill what recipients and areas still lack, and append that to the stored ``ledger``."""
+    """Keep all recorded draws, fill what recipients and areas still lack, and append that to the stored ``ledger``.
+
+    Recipients have the first pick: their fallback tiers do not see what areas draw in the same run.
+    """
     run = PackRun(spark, data_dir, output_dir, rules)
-    draw, registers = run.start_draw(), run.catalog.registers()
-    for_recipients = draw.for_recipients(geography.mailing_list(registers.recipients), registers)
-    for_areas = draw.for_areas(geography.areas(registers.postal_communes))
+    registers = run.catalog.registers()
+    draw, queue, earlier = run.start_draw(lambda: recipient_queue(run.contributions, registers))
+    for_recipients, for_areas = together(
+        spark,
+        lambda: draw.for_recipients(queue, registers, earlier),
+        lambda: draw.for_areas(measure(geography.areas(registers.postal_communes)), earlier),
+    )
     run.record(for_recipients, for_areas)
     return for_recipients.places().union(for_areas.places())
 
@@ -156,13 +156,14 @@ def recipient_packs(
     A pack is written if each theme has exactly the quota. Otherwise its draws stay recorded and it is ``off_quota``.
     """
     run = PackRun(spark, data_dir, output_dir, rules, template)
-    draw, registers = run.start_draw(), run.catalog.registers()
-    listed = _chosen(geography.mailing_list(registers.recipients).select("target_id", "list_no"), only)
-    allocation = draw.for_recipients(listed, registers)
-    run.record(allocation)
-    held, sizes = run.recorded_for(listed, draw)
-    run.write(sizes.where("pack_ready"), held, run.recipient_cover_text(registers))
-    return run.report(sizes.withColumn("status", _status()), allocation, "n_fallback")
+    registers = run.catalog.registers()
+
+    def drawn() -> tuple[Draw, Allocation]:
+        draw, queue, earlier = run.start_draw(lambda: recipient_queue(run.contributions, registers), only)
+        return draw, draw.for_recipients(queue, registers, earlier)
+
+    (draw, allocation), cover_text = together(spark, drawn, lambda: lookup(run.recipient_cover_text(registers)))
+    return run.finish_draw(draw, allocation, cover_text)
 
 
 def area_packs(
@@ -178,15 +179,10 @@ def area_packs(
     An area that the registers have no name for is ``unknown``, and gets neither draws nor a pack.
     """
     run = PackRun(spark, data_dir, output_dir, rules, template)
-    draw, covers = run.start_draw(), _chosen(run.area_covers().select("target_id", "kind", "label"), only)
-    allocation = draw.for_areas(covers.dropna(subset=["label"]))
-    run.record(allocation)
-    held, sizes = run.recorded_for(covers, draw)
-    statuses = sizes.join(covers, "target_id").withColumn(
-        "status", F.when(F.isnull("label"), "unknown").otherwise(_status())
-    )
-    run.write(statuses.where(F.col("status") == "complete"), held, rendering.area_cover_text(covers, template))
-    return run.report(statuses, allocation, "n_department")
+    draw, areas, earlier = run.start_draw(run.labelled_areas, only)
+    allocation = draw.for_areas(areas, earlier, eligible=F.isnotnull("label"))
+    report = run.finish_draw(draw, allocation, areas.for_join(rendering.area_cover_text(areas.rows, template)))
+    return report.fillna({"status": "unknown"}).withColumnRenamed("n_fallback", "n_department")
 
 
 def assemble_packs(
@@ -198,17 +194,17 @@ def assemble_packs(
 ) -> DataFrame:
     """Write the pack of every complete target from the draws in the ledger, and list all targets' contents."""
     run = PackRun(spark, data_dir, output_dir, rules, template)
-    held, sizes = run.recorded_for_all(word_count())
-    run.write(sizes.where("pack_ready"), held, run.all_cover_text())
+    (contents, sizes), cover_text = together(spark, lambda: run.recorded(word_count()), run.all_cover_text)
+    run.write(sizes.where("pack_ready"), contents, cover_text)
 
-    in_order = F.sort_array(F.collect_list(F.struct("theme", "entry_no", "reference")))["reference"]
-    contents = held.groupBy("target_id").agg(
+    in_order = F.sort_array(F.collect_list(F.struct("theme", "place", "reference")))["reference"]
+    listed = contents.groupBy("target_id").agg(
         in_order.alias("contents"), F.sum(reading_minutes(F.col("weighted_words"))).alias("minutes")
     )
     minutes = F.coalesce("minutes", F.lit(0))
-    return sizes.join(contents, "target_id", "left").select(
+    return sizes.join(listed, "target_id", "left").select(
         "target_id",
-        _status().alias("status"),
+        _status(),
         F.coalesce("contents", F.array()).alias("contents"),
         minutes.alias("reading_minutes"),
         _whole_hours(minutes),
@@ -222,11 +218,11 @@ def resume_packs(
     rules: DrawRules = DEFAULT_RULES,
     template: PackTemplate = DEFAULT_TEMPLATE,
 ) -> DataFrame:
-    """Finish a stopped run of :func:`assemble_packs`, and tell which packs were ``skipped`` and which ``written``."""
+    """Finish a stopped run of ``assemble_packs``, and tell which packs were ``skipped`` and which ``written``."""
     run = PackRun(spark, data_dir, output_dir, rules, template)
     finished_before = run.shelf.finished()
-    held, sizes = run.recorded_for_all()
-    run.write(sizes.where("pack_ready"), held, run.all_cover_text())
+    (contents, sizes), cover_text = together(spark, run.recorded, run.all_cover_text)
+    run.write(sizes.where("pack_ready"), contents, cover_text)
     outcome = F.when(F.isnotnull("folder"), "skipped").when(F.col("pack_ready"), "written").otherwise("off_quota")
     return sizes.join(finished_before, "target_id", "left").select(
         "target_id", outcome.alias("outcome"), F.col("n_held").alias("n_contributions")

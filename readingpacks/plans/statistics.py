@@ -33,7 +33,8 @@ def attribute_contributions(spark: SparkSession, data_dir: Folders) -> DataFrame
 def recipient_covers(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compute each representative's cover page: form of address, local participation, ranks and meetings."""
     catalog = Catalog(spark, data_dir)
-    return covers.recipient_covers(catalog["contributions"], catalog["meeting_docs"], catalog.registers())
+    figures = covers.recipient_covers(catalog["contributions"], catalog["meeting_docs"], catalog.registers())
+    return figures.drop("first_name", "last_name")
 
 
 def recipient_meeting_reports(spark: SparkSession, data_dir: Folders) -> DataFrame:

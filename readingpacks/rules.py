@@ -29,6 +29,11 @@ class DrawRules:
     seed: int = 42
     max_chars: int = 50_000
 
+    @property
+    def pack_size(self) -> int:
+        """The contributions in a complete pack."""
+        return self.quota * len(THEMES)
+
     def __post_init__(self) -> None:
         if self.quota < 1:
             raise ValueError(f"quota must be at least 1, got {self.quota}")

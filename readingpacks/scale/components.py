@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readingpacks.scale.lineage import checkpoint, checkpoint_counted, checkpoint_measured
+from readingpacks.scale.lineage import checkpoint, checkpoint_counted, checkpoint_observed
 from readingpacks.scale.tasks import per_partition
 
 EDGES_PER_TASK = 500_000
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = None
     for step in count():
         merged = per_partition(edges, lambda tuples, step=step: _leaders(tuples, step), "node string, leader string")
-        merged, seen = checkpoint_measured(
+        merged, seen = checkpoint_observed(
             merged.withColumn("task", F.spark_partition_id()), first=F.min("task"), last=F.max("task")
         )
         names = merged.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(step))).alias("component"))

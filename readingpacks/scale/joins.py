@@ -1,12 +1,13 @@
 """Joins that hold up under skew: measured broadcasts and salting of hot keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from readingpacks.scale.lineage import checkpoint_measured
+from readingpacks.scale.lineage import checkpoint_observed
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 20_000
@@ -15,22 +16,38 @@ MAX_SALTS = 4096
 _BYTES_PER_FIELD = 16
 
 
-def counted_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`lookup`, together with the number of rows."""
-    varying = [field.name for field in rows.schema if not isinstance(field.dataType, (NumericType, BooleanType))]
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
-    stored, size = checkpoint_measured(rows, n_rows=F.count("*"), text_bytes=F.sum(F.octet_length(text)))
-    n_bytes = size["n_rows"] * len(rows.columns) * _BYTES_PER_FIELD + (size["text_bytes"] or 0)
-    return (F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored.hint("merge")), size["n_rows"]
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed ``rows`` whose size is known, with any further ``figures`` that were taken on the way."""
 
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+    figures: dict
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: compute it once, measure it, and broadcast it only if it is small.
+    def for_join(self, part: DataFrame | None = None) -> DataFrame:
+        """The rows, or a ``part`` derived from them that is no larger, marked for a broadcast only if they are small.
 
-    Above ``MAX_BROADCAST_BYTES`` both sides are shuffled, and adaptive execution splits oversized partitions.
-    This is the only place where the library asks for a broadcast.
-    """
-    return counted_lookup(rows)[0]
+        Above ``MAX_BROADCAST_BYTES`` both sides are shuffled, and adaptive execution splits oversized partitions.
+        This is the only place where the library asks for a broadcast.
+        """
+        side = self.rows if part is None else part
+        return F.broadcast(side) if self.n_bytes <= MAX_BROADCAST_BYTES else side.hint("merge")
+
+
+def measure(rows: DataFrame, **aggregates: Column) -> Measured:
+    """Compute ``rows`` once and size them up in the same pass."""
+    schema = rows.schema
+    varying = (field.name for field in schema if not isinstance(field.dataType, (NumericType, BooleanType)))
+    text = F.concat_ws("", *(F.expr(f"string(`{name}`)") for name in varying))
+    row_bytes = F.octet_length(text).cast("long") + len(schema) * _BYTES_PER_FIELD
+    stored, figures = checkpoint_observed(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes), **aggregates)
+    return Measured(stored, figures.pop("n_rows"), figures.pop("n_bytes") or 0, figures)
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join: compute it once, and broadcast it if it proves small."""
+    return measure(rows).for_join()
 
 
 class Salting:
@@ -38,17 +55,21 @@ class Salting:
 
     The rows of a hot key are spread over as many salts as its count calls for, and its few partners on the
     other side are repeated once per salt. Other keys are left alone, and without hot keys the join is plain.
+    ``at_most`` may give a known bound on the rows of one key; a low one makes the count unnecessary.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> None:
         self._keys = list(keys)
-        hot = rows.select(*keys).dropna().groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
-        n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-        self._hot, self._n_hot = counted_lookup(hot.select(*keys, n_salts.alias("_n_salts")))
+        self._hot = None
+        if at_most is None or at_most > ROWS_PER_SALT:
+            counts = rows.select(*keys).dropna().groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
+            n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+            hot = measure(counts.select(*keys, n_salts.alias("_n_salts")))
+            self._hot = hot.for_join() if hot.n_rows else None
 
     def join(self, many: DataFrame, few: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner or left join on the keys. ``spread_by`` is a column of ``many`` that varies within a key."""
-        if not self._n_hot:
+        if self._hot is None:
             return many.join(few, self._keys, how)
         n_salts = F.coalesce("_n_salts", F.lit(1))
         many = many.join(self._hot, self._keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))

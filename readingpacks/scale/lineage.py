@@ -28,9 +28,9 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/readingpacks-{uuid.uuid4().hex}"
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = StructType.fromDDL(schema)
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
 
@@ -40,7 +40,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and take aggregates of them in the same pass.
 
     A retried task may be measured twice, so the figures may steer a job but must not end up in its result.
@@ -51,8 +51,8 @@ def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and tell how many there are, as in :func:`checkpoint_measured`."""
-    stored, measures = checkpoint_measured(rows, n_rows=F.count("*"))
+    """Checkpoint ``rows`` and tell how many there are, as in :func:`checkpoint_observed`."""
+    stored, measures = checkpoint_observed(rows, n_rows=F.count("*"))
     return stored, measures["n_rows"]
 
 

@@ -41,20 +41,19 @@ def total_before(amount: str, by: Sequence[str], order: Order) -> Column:
 
 
 def number_rows(
-    rows: DataFrame, by: Sequence[str], band: Column, order: Order, name: str, needed: DataFrame | None = None
+    rows: DataFrame, by: Sequence[str], band: Column, order: Order, name: str, n_needed: int | None = None
 ) -> DataFrame:
     """Number the rows of each group from 1, by ``band`` and then by ``order``.
 
     Each band of a group is sorted by a task of its own, and the sizes of the bands before it give its offset.
     ``rows`` is read twice, and neither ``by`` nor ``band`` may be null.
 
-    ``needed`` may give, per group, the highest number that is of use (``n_needed``). Bands beyond it are then
-    not shuffled at all, and groups that it does not list are left out.
+    If only the first ``n_needed`` rows of a group are of use, the bands after them are left out before the shuffle.
     """
     keys = [*by, "_band"]
     banded = rows.withColumn("_band", band)
     offsets = banded.groupBy(*keys).count().select(*keys, total_before("count", by, ["_band"]).alias("_offset"))
-    if needed is not None:
-        offsets = lookup(offsets.join(needed, list(by)).where(F.col("_offset") < F.col("n_needed")).drop("n_needed"))
+    if n_needed is not None:
+        offsets = lookup(offsets.where(F.col("_offset") < n_needed))
     number = F.col("_offset") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return banded.join(offsets, keys).withColumn(name, number).drop("_band", "_offset")

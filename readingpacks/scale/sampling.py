@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readingpacks.scale.joins import Measured
 from readingpacks.scale.ranking import Order, number_rows, total_before
 
-BAND_BITS = 12
+ROWS_PER_BAND = 50_000
+MAX_BAND_BITS = 14
 
 
 def lot(seed: int, purpose: str, *keys: Column | str) -> Column:
@@ -15,14 +17,18 @@ def lot(seed: int, purpose: str, *keys: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}/{seed}"), *keys)
 
 
-def lot_band(lots: Column, bits: int = BAND_BITS) -> Column:
-    """Cuts the range of lots into ``2 ** bits`` equal bands, in order."""
+def lot_band(lots: Column, n_rows: int, max_bits: int = MAX_BAND_BITS) -> Column:
+    """Cuts the range of lots, in order, into enough equal bands to spread ``n_rows`` over tasks."""
+    bits = min((n_rows // ROWS_PER_BAND).bit_length() + 1, max_bits)
     return F.shiftright(lots, 64 - bits)
 
 
-def shuffled(items: DataFrame, by: Sequence[str], lots: Column, needed: DataFrame | None = None) -> DataFrame:
+def shuffled(items: Measured, by: Sequence[str], lots: Column, n_needed: int | None = None) -> DataFrame:
     """Give each group's items a ``position`` from 1 in the order of their lots; see :func:`number_rows`."""
-    return number_rows(items, by, lot_band(lots), [lots, *items.columns], "position", needed)
+    order = [lots, *items.rows.columns]
+    if items.n_rows <= ROWS_PER_BAND:
+        return items.rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return number_rows(items.rows, by, lot_band(lots, items.n_rows), order, "position", n_needed)
 
 
 def distinct_positions(size: Column, n: Column, lots: Column) -> Column:
@@ -41,17 +47,15 @@ def distinct_positions(size: Column, n: Column, lots: Column) -> Column:
     return F.when(n > 0, F.aggregate(F.sequence(size - n + 1, size), nothing, add_one)).otherwise(nothing)
 
 
-def deal(items: DataFrame, demands: DataFrame, by: Sequence[str], queue: Order, lots: Column) -> DataFrame:
-    """Deal each group's items, like a shuffled deck, to the takers who queue for that group.
+def queue_positions(demands: DataFrame, by: Sequence[str], queue: Order) -> DataFrame:
+    """One row per ``position`` in its group's deck that a taker gets, if each takes a positive ``n_wanted`` in turn.
 
-    ``demands`` has one row per taker and group, with a positive ``n_wanted``. A running total turns the queue into
-    disjoint ranges of positions, so all takers are served by one join. If the deck runs out, the last go short.
-    The result pairs items with demands, and ``pick_no`` counts each taker's items from 1.
+    Joining this to a :func:`shuffled` deck serves all takers at once, and no item goes to two of them. If the deck
+    runs out, those at the end of the queue go short.
     """
-    places = (
+    served = F.col("_served")
+    return (
         demands.withColumn("_served", total_before("n_wanted", by, queue))
-        .withColumn("pick_no", F.explode(F.sequence(F.lit(1), F.col("n_wanted").cast("int"))))
-        .withColumn("position", F.col("_served") + F.col("pick_no"))
+        .withColumn("position", F.explode(F.sequence(served + 1, served + F.col("n_wanted"))))
+        .drop("_served")
     )
-    deck = shuffled(items, by, lots, needed=demands.groupBy(*by).agg(F.sum("n_wanted").alias("n_needed")))
-    return deck.join(places, [*by, "position"]).drop("position", "_served")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.functions.names import folder_name
+from readingpacks.scale.joins import Measured
 from readingpacks.scale.lineage import stage_by
 from readingpacks.sources.catalog import Database
 from readingpacks.sources.store import Versions
@@ -32,29 +33,27 @@ class Shelf:
         """The rows of ``targets`` that have no finished pack."""
         return targets.join(self.finished(), "target_id", "left_anti")
 
-    def put(self, sections: DataFrame, hours: DataFrame, n_packs: int) -> None:
+    def put(self, sections: DataFrame, hours: Measured) -> None:
         """Write the documents made of ``sections`` and record them with their ``reading_hours``.
 
         Many packs are written in instalments, so that a stop costs only the one under way.
         """
-        n_instalments = ceil(n_packs / PACKS_PER_INSTALMENT)
+        names = hours.rows.select("target_id", folder_name(F.col("target_id")).alias("pack"))
+        sections = sections.join(hours.for_join(names), "target_id")
+        n_instalments = ceil(hours.n_rows / PACKS_PER_INSTALMENT)
         if n_instalments <= 1:
-            self._put_instalment(sections, hours)
+            self._put_instalment(sections, hours.rows)
             return
         instalment = F.pmod(F.xxhash64("target_id"), F.lit(n_instalments))
         staged = stage_by(sections.withColumn("instalment", instalment), "instalment")
         for number in range(n_instalments):
-            self._put_instalment(staged.where(F.col("instalment") == number), hours.where(instalment == number))
+            self._put_instalment(staged.where(F.col("instalment") == number), hours.rows.where(instalment == number))
 
     def _put_instalment(self, sections: DataFrame, hours: DataFrame) -> None:
-        name = folder_name(F.col("target_id"))
         with self._instalments.writing(full=False) as folder:
-            in_order = (
-                sections.join(hours.select("target_id", name.alias("pack")), "target_id")
-                .repartition("target_id")
-                .sortWithinPartitions("pack", "chapter", "place")
-            )
+            in_order = sections.repartition("target_id").sortWithinPartitions("pack", "chapter", "place")
             in_order.select("text", "pack").write.option("maxRecordsPerFile", 0).partitionBy("pack").text(
                 folder, compression="gzip"
             )
-        self._finished.append(hours.withColumn("folder", F.concat(F.lit(f"{folder}/pack="), name)))
+        folders = F.concat(F.lit(f"{folder}/pack="), folder_name(F.col("target_id")))
+        self._finished.append(hours.withColumn("folder", folders))

@@ -67,7 +67,7 @@ class Table:
     def __init__(self, location: Location, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         self.versions = Versions(location)
         self._spark = location.spark
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
         self._merge = merge
 
     def exists(self) -> bool:
@@ -110,7 +110,7 @@ class Table:
             self.replace(self.read())
         return self
 
-    def _scan(self, folders: list[Location], section: str, schema: StructType | str) -> DataFrame:
+    def _scan(self, folders: list[Location], section: str, schema: str) -> DataFrame:
         sections = (folder / section for folder in folders)
         paths = [found.path for found in sections if found.exists()]
         return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
@@ -119,10 +119,10 @@ class Table:
         """The table's columns in order. Only those that tell a row's origin may be missing, and are then null."""
         absent = ORIGIN_COLUMNS.difference(rows.columns)
         columns = (
-            (F.lit(None) if field.name in absent else F.col(field.name)).cast(field.dataType).alias(field.name)
-            for field in self._schema
+            f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in StructType.fromDDL(self._schema)
         )
-        return rows.select(*columns, *also)
+        return rows.selectExpr(*columns, *also)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(self._conform(rows)) if self._merge else rows

@@ -11,13 +11,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from readingpacks.scale import joins
+from readingpacks.scale import joins, sampling
 from readingpacks.scale.components import connected_components
 from readingpacks.scale.flow import largest_transport
-from readingpacks.scale.joins import Salting, lookup
+from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import shared_folder
 from readingpacks.scale.ranking import number_rows, top_rows
-from readingpacks.scale.sampling import deal, distinct_positions, lot
+from readingpacks.scale.sampling import distinct_positions, lot, queue_positions, shuffled
 from tests.support import grouped, records, settings, tuples
 
 
@@ -97,15 +97,24 @@ def test_positions_when_there_is_no_choice(spark, size, n, expected):
     assert sorted(spark.range(1).select(distinct_positions(F.lit(size), F.lit(n), F.lit(1))).first()[0]) == expected
 
 
+def test_a_shuffle_is_the_same_with_and_without_bands(spark, monkeypatch):
+    items, lots = measure(skewed_rows(spark, 600)), lot(1, "test", "id")
+    whole = tuples(shuffled(items, ["key"], lots), "position", "key", "id")
+    monkeypatch.setattr(sampling, "ROWS_PER_BAND", 5)
+    assert tuples(shuffled(items, ["key"], lots), "position", "key", "id") == whole
+    start = set(tuples(shuffled(items, ["key"], lots, n_needed=3), "position", "key", "id"))
+    assert {row for row in whole if row[0] <= 3} <= start < set(whole)
+
+
 def test_dealing_serves_the_queue_until_the_deck_is_empty(spark):
     items = spark.range(40).withColumn("deck", F.col("id") % 4)
     demands = spark.createDataFrame(
         [(0, "a", 4), (0, "b", 4), (0, "c", 4), (0, "d", 4), (1, "a", 1), (7, "a", 1)],
         "deck long, taker string, n_wanted long",
     )
-    dealt = records(deal(items, demands, ["deck"], ["taker"], lot(1, "test", "id")))
-    hands = {key: sorted(row["pick_no"] for row in hand) for key, hand in grouped(dealt, "deck", "taker").items()}
-    assert hands == {(0, "a"): [1, 2, 3, 4], (0, "b"): [1, 2, 3, 4], (0, "c"): [1, 2], (1, "a"): [1]}
+    deck = shuffled(measure(items), ["deck"], lot(1, "test", "id"))
+    dealt = records(queue_positions(demands, ["deck"], ["taker"]).join(deck, ["deck", "position"]))
+    assert Counter((row["deck"], row["taker"]) for row in dealt) == {(0, "a"): 4, (0, "b"): 4, (0, "c"): 2, (1, "a"): 1}
     assert len({row["id"] for row in dealt}) == len(dealt)
 
 
