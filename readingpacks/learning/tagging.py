@@ -14,6 +14,8 @@ from readingpacks.scale.lineage import checkpoint
 
 # A log-likelihood ratio of 3 is reached by chance about once in 140 times.
 MIN_LOG_LIKELIHOOD_RATIO = 3.0
+# With enough examples any difference is significant, so a word must also be this much likelier under its tag.
+MIN_RATE_RATIO = 1.5
 SMOOTHING = 3.0
 
 _UNITS_PER_NAT = 1_000_000
@@ -46,7 +48,7 @@ def train(examples: DataFrame) -> DataFrame:
     outside = overall - inside
     significance = _surprise(inside, overall * share) + _surprise(outside, overall * (1 - share))
     rate_ratio = (inside / share + SMOOTHING) / (F.try_divide(outside, 1 - share) + SMOOTHING)
-    cues = compared.where((inside > overall * share) & (significance >= MIN_LOG_LIKELIHOOD_RATIO))
+    cues = compared.where((rate_ratio >= MIN_RATE_RATIO) & (significance >= MIN_LOG_LIKELIHOOD_RATIO))
     return cues.select("question_id", "word", "tag", _weight(F.log(rate_ratio))).union(
         choices.select("question_id", F.lit(_ALWAYS), "tag", _weight(F.log("n_answers")))
     )

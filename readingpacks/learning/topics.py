@@ -10,11 +10,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readingpacks.functions.text import distinct_words
-from readingpacks.scale.joins import lookup
+from readingpacks.scale.joins import Measured, lookup, measure
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import top_rows
 from readingpacks.scale.tasks import per_group, per_row
@@ -74,8 +74,8 @@ def word_bags(answers: DataFrame) -> DataFrame:
     return checkpoint(answers.select("reference", "response_no", "theme", words))
 
 
-def learn(bags: DataFrame, seed: int) -> DataFrame:
-    """The ``topic`` and ``weight`` of each telling ``word`` of each ``theme``, ready to be joined to the corpus."""
+def learn(bags: DataFrame, seed: int) -> Measured:
+    """The ``topic``, ``weight`` and ``rank`` within the topic of each telling ``word`` of each ``theme``."""
     usage = bags.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
     commonest = checkpoint(top_rows(usage, ["theme"], [F.desc("count"), "word"], VOCABULARY_SIZE, "word_no"))
     vocabularies = defaultdict(list)
@@ -88,16 +88,16 @@ def learn(bags: DataFrame, seed: int) -> DataFrame:
     loadings = per_row(
         totals, lambda theme, counts: _factorise(theme, counts, seed), "theme string, word_no int, topic int, weight int"
     )
-    return lookup(loadings.join(commonest, ["theme", "word_no"]).select("theme", "word", "topic", "weight"))
+    rank = F.row_number().over(Window.partitionBy("theme", "topic").orderBy(F.desc("weight"), "word")).alias("rank")
+    return measure(loadings.join(commonest, ["theme", "word_no"]).select("theme", "word", "topic", "weight", rank))
 
 
-def assign(model: DataFrame, bags: DataFrame) -> DataFrame:
+def assign(model: Measured, bags: DataFrame) -> DataFrame:
     """Each answer's ``topic``, its ``evidence`` for it, and as bits of ``keywords`` which leading words it has.
 
     An answer without a telling word has no evidence and goes to the first topic.
     """
-    ranked = top_rows(model, ["theme", "topic"], [F.desc("weight"), "word"], VOCABULARY_SIZE, "rank")
-    mentions = bags.withColumn("word", F.explode_outer("words")).join(ranked, ["theme", "word"], "left")
+    mentions = bags.withColumn("word", F.explode_outer("words")).join(model.for_join(), ["theme", "word"], "left")
     bit = F.when(F.col("rank") <= N_TOPIC_WORDS, F.expr("shiftleft(1, rank)"))
     candidates = (
         F.struct(
@@ -112,11 +112,11 @@ def assign(model: DataFrame, bags: DataFrame) -> DataFrame:
     return chosen.select(*answer, (-F.col("best.precedence")).alias("topic"), "best.evidence", "best.keywords")
 
 
-def describe(model: DataFrame, assigned: DataFrame) -> DataFrame:
+def describe(model: Measured, assigned: DataFrame) -> DataFrame:
     """Add ``topic_words``: those of a topic's leading words that do occur in its answers, the weightiest first."""
     topic = ["theme", "topic"]
     assigned = checkpoint(assigned)
-    leading = top_rows(model, topic, [F.desc("weight"), "word"], N_TOPIC_WORDS, "rank")
+    leading = model.rows.where(F.col("rank") <= N_TOPIC_WORDS)
     lists = lookup(
         assigned.groupBy(*topic)
         .agg(F.bit_or("keywords").alias("keywords"))

@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 from readingpacks.functions.names import counted, honorific, ordinal
 from readingpacks.operators.geography import DISTRICT, Registers, mailing_list
-from readingpacks.operators.participation import district_authors, with_ranks
+from readingpacks.operators.participation import authors, cohorts, distinct_members, with_ranks
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import lookup
+from readingpacks.scale.lineage import checkpoint
 
 
 def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, registers: Registers) -> DataFrame:
     """Per recipient: name and form of address, local authors, the district's ranks and the local meetings."""
-    links, districts = together(
+    links, district_links = together(
         contributions.sparkSession,
         lambda: lookup(registers.paths().groupBy("target_id", "postcode").agg(F.sum("n_paths").alias("n_paths"))),
-        lambda: district_authors(contributions, registers),
-    )
-    online = (
-        contributions.join(links, "postcode")
-        .groupBy("target_id")
-        .agg(F.count_distinct("author_id").alias("n_authors"), F.sum("n_paths").alias("n_joined_rows"))
+        lambda: registers.district_links,
     )
+    local_authors = checkpoint(cohorts(authors(contributions), links))
+    ranks = with_ranks(distinct_members(local_authors, district_links, DISTRICT))
+    joined_rows = contributions.join(links, "postcode").groupBy("target_id").agg(F.sum("n_paths").alias("n_joined_rows"))
     meeting = F.concat("meeting_date", "postcode", "town")
     meetings = (
         meeting_docs.join(links, "postcode")
@@ -30,8 +29,9 @@ def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, register
     )
     figures = (
         mailing_list(registers.recipients)
-        .join(with_ranks(districts).drop("n_authors"), DISTRICT, "left")
-        .join(online, "target_id", "left")
+        .join(ranks.select(*DISTRICT, "rank_national", "rank_dept"), DISTRICT, "left")
+        .join(distinct_members(local_authors, links, ["target_id"]), "target_id", "left")
+        .join(joined_rows, "target_id", "left")
         .join(meetings, "target_id", "left")
         .fillna(0, ["n_authors", "n_joined_rows", "n_reports", "n_meetings"])
     )

@@ -7,7 +7,7 @@ very many readers.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import department_of, has_theme, is_out_of_area, reported_department, theme_of
@@ -171,45 +171,50 @@ def coverage(ledger: DataFrame, contributions: DataFrame) -> DataFrame:
     )
 
 
+def _tile_pairs(readers: DataFrame) -> DataFrame:
+    """Cut each reference's ``n_readers`` into tiles of bounded size, and count how often each two tiles meet."""
+    n_tiles = F.ceil(F.col("n_readers") / READERS_PER_TILE)
+    tiles = readers.groupBy(
+        "reference", F.pmod(F.xxhash64("target_id"), n_tiles).alias("tile"), n_tiles.alias("n_tiles")
+    ).agg(F.sort_array(F.collect_list(F.struct("target_id", "n_held"))).alias("readers"))
+    partners = tiles.select("reference", "tile", "readers").toDF("reference", "other_tile", "other_readers")
+    # Adaptive execution would size the partitions by these rows and not by what they expand to.
+    n_partitions = int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        tiles.withColumn("other_tile", F.explode(F.sequence("tile", F.col("n_tiles") - 1)))
+        .join(partners, ["reference", "other_tile"])
+        .repartition(n_partitions, "readers", "other_readers")
+        .groupBy("readers", "other_readers", (F.col("tile") == F.col("other_tile")).alias("is_same_tile"))
+        .count()
+    )
+
+
 def overlaps(ledger: DataFrame, contributions: DataFrame) -> DataFrame:
     """Every two targets that share a contribution, with the size and Jaccard index of what they share.
 
-    The pairs are the result here, so a contribution with m readers cannot cost less than m(m-1)/2 rows. To keep
-    that work even, readers are cut into tiles of bounded size and the pairs of tiles are dealt out to tasks.
-    Contributions with the same readers, such as a pack handed to many, are expanded only once.
+    The pairs are the result here, so a contribution with m readers cannot cost less than m(m-1)/2 rows. That work
+    is dealt out to tasks in tiles, and contributions with the same readers, such as a pack handed to many, are
+    expanded only once.
     """
     by_reference = Salting(ledger, ["reference"])
-    held = checkpoint(holdings(ledger, themed_references(contributions), by_reference))
-    sizes = held.groupBy("target_id").agg(F.count("*").alias("n_held"))
-    shared = held.groupBy("reference").count().where(F.col("count") > 1)
-    readers = Salting(held, ["target_id"]).join(by_reference.join(held, shared, "entry_no"), sizes, "entry_no")
-
-    tile = F.pmod(F.xxhash64("target_id"), F.ceil(F.col("count") / READERS_PER_TILE))
-    tiles = readers.groupBy("reference", tile.alias("tile")).agg(
-        F.sort_array(F.collect_list(F.struct("target_id", "n_held"))).alias("readers")
-    )
-    tile_pairs = (
-        tiles.join(tiles.toDF("reference", "other_tile", "other_readers"), "reference")
-        .where(F.col("tile") <= F.col("other_tile"))
-        .withColumn("is_diagonal", F.col("tile") == F.col("other_tile"))
-        # A fixed number of partitions: adaptive execution would size them by these rows, not by what they expand to.
-        .repartition(int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions")), "readers", "other_readers")
-        .groupBy("readers", "other_readers", "is_diagonal")
-        .count()
-    )
-    one, other = F.col("one"), F.col("other")
-    pairs = (
-        tile_pairs.withColumn("one", F.explode("readers"))
+    held = measure(holdings(ledger, themed_references(contributions), by_reference))
+    sizes = held.rows.groupBy("target_id").agg(F.count("*").alias("n_held"))
+    shared = held.rows.groupBy("reference").agg(F.count("*").alias("n_readers")).where(F.col("n_readers") > 1)
+    by_target = Salting(held.rows, ["target_id"], at_most=held.n_rows)
+    readers = by_target.join(by_reference.join(held.rows, shared, spread_by="entry_no"), sizes, spread_by="entry_no")
+
+    one, other = F.col("one.target_id"), F.col("other.target_id")
+    return (
+        _tile_pairs(readers)
+        .withColumn("one", F.explode("readers"))
         .withColumn("other", F.explode("other_readers"))
-        .where(~F.col("is_diagonal") | (one["target_id"] < other["target_id"]))
+        .where(~F.col("is_same_tile") | (one < other))
+        .groupBy(
+            F.least(one, other).alias("target_a"),
+            F.greatest(one, other).alias("target_b"),
+            (F.col("one.n_held") + F.col("other.n_held")).alias("n_both"),
+        )
+        .agg(F.sum("count").alias("n_shared"))
+        .withColumn("overlap", F.col("n_shared") / (F.col("n_both") - F.col("n_shared")))
+        .drop("n_both")
     )
-    return _overlap_of_pairs(pairs, one, other)
-
-
-def _overlap_of_pairs(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
-    totals = pairs.groupBy(
-        F.least(one["target_id"], other["target_id"]).alias("target_a"),
-        F.greatest(one["target_id"], other["target_id"]).alias("target_b"),
-        (one["n_held"] + other["n_held"]).alias("n_both"),
-    ).agg(F.sum("count").alias("n_shared"))
-    return totals.withColumn("overlap", F.col("n_shared") / (F.col("n_both") - F.col("n_shared"))).drop("n_both")

@@ -4,6 +4,8 @@ A postcode may touch several districts. Its contributions then count in full for
 districts do not add up to the national ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,25 +18,53 @@ from readingpacks.rules import THEMES
 from readingpacks.scale.joins import lookup
 from readingpacks.scale.lineage import checkpoint
 
+_MEMBER_COLUMNS = ["author_id", "contribution_id"]
+_COHORT = ["is_author", "cohort", "n_members"]
+
+
+def members(contributions: DataFrame) -> DataFrame:
+    """Two rows per contribution: its author (``is_author``) and its id, each as a ``member`` that may be null."""
+    others = [name for name in contributions.columns if name not in _MEMBER_COLUMNS]
+    both = contributions.unpivot(others, _MEMBER_COLUMNS, "is_author", "member")
+    return both.withColumn("is_author", F.col("is_author") == "author_id")
+
+
+def authors(contributions: DataFrame) -> DataFrame:
+    """Just the authors among :func:`members`."""
+    return contributions.select("postcode", F.lit(True).alias("is_author"), F.col("author_id").alias("member"))
+
+
+def cohorts(mentions: DataFrame, links: DataFrame, *details: str) -> DataFrame:
+    """Merge the members that occur under the same set of linked postcodes into a ``cohort`` of ``n_members``.
 
-def district_members(contributions: DataFrame, registers: Registers, *carried: str) -> DataFrame:
-    """Two rows per contribution and district: its author and its id, each as a ``member`` that may be null."""
-    members = F.array(
-        F.struct(F.lit(True).alias("is_author"), F.col("author_id").alias("member")),
-        F.struct(F.lit(False).alias("is_author"), F.col("contribution_id").alias("member")),
+    A cohort is in a district wholly or not at all, so distinct counts per district stay exact. But it is cohorts
+    that are repeated for each of a city's districts, and not its millions of rows. There is one row per cohort,
+    ``postcode`` and value of ``details``, and the postal register bounds the size of a set.
+    """
+    return (
+        mentions.join(links, "postcode", "left_semi")
+        .groupBy("is_author", "member")
+        .agg(F.sort_array(F.collect_set(F.struct("postcode", *details))).alias("places"))
+        .groupBy("is_author", "places")
+        .agg(F.count("member").alias("n_members"), F.sha2(F.to_json("places"), 256).alias("cohort"))
+        .select(*_COHORT, F.inline("places"))
     )
-    return contributions.join(registers.district_links, "postcode").select(*DISTRICT, F.inline(members), *carried)
 
 
 def member_counts(suffix: str = "", among: Column | None = None) -> list[Column]:
-    """The aggregates ``n_authors`` and ``n_contributions`` over distinct :func:`district_members`."""
-    counts = F.isnotnull("member") if among is None else F.isnotnull("member") & among
+    """The aggregates ``n_authors`` and ``n_contributions``, over rows that stand for ``n_members`` distinct members."""
+    counts = F.lit(True) if among is None else among
     return [
-        F.count_if(counts & F.col("is_author")).alias(f"n_authors{suffix}"),
-        F.count_if(counts & ~F.col("is_author")).alias(f"n_contributions{suffix}"),
+        F.sum(F.when(counts & is_kind, F.col("n_members")).otherwise(0)).alias(f"{name}{suffix}")
+        for name, is_kind in (("n_authors", F.col("is_author")), ("n_contributions", ~F.col("is_author")))
     ]
 
 
+def distinct_members(cohort_rows: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`member_counts` of :func:`cohorts`, for each group that ``links`` ties to one of their postcodes."""
+    return cohort_rows.join(links, "postcode").select(*by, *_COHORT).distinct().groupBy(*by).agg(*member_counts())
+
+
 def with_ranks(districts: DataFrame) -> DataFrame:
     """Rank districts by ``n_authors``. There is one row per seat, so the national window is small."""
     most_first = F.desc("n_authors")
@@ -48,22 +78,18 @@ def with_ranks(districts: DataFrame) -> DataFrame:
 
 def district_ranks(contributions: DataFrame, registers: Registers) -> DataFrame:
     """Distinct authors and contributions of each district that has any, and its ranks."""
-    return with_ranks(district_members(contributions, registers).distinct().groupBy(*DISTRICT).agg(*member_counts()))
-
-
-def district_authors(contributions: DataFrame, registers: Registers) -> DataFrame:
-    """Just the ``n_authors`` of :func:`district_ranks`, at less than half the cost."""
-    attributed = contributions.join(registers.district_links, "postcode")
-    return attributed.groupBy(*DISTRICT).agg(F.count_distinct("author_id").alias("n_authors"))
+    links = registers.district_links
+    return with_ranks(distinct_members(cohorts(members(contributions), links), links, DISTRICT))
 
 
 def ranks_before_and_after(stored: DataFrame, added: DataFrame, registers: Registers) -> tuple[DataFrame, DataFrame]:
     """:func:`district_ranks` without and with the ``added`` contributions, from a single pass over both."""
-    columns = ["postcode", "author_id", "contribution_id"]
+    columns, links = ["postcode", *_MEMBER_COLUMNS], registers.district_links
     both = stored.select(*columns, F.lit(True).alias("is_stored")).union(added.select(*columns, F.lit(False)))
     counts = checkpoint(
-        district_members(both, registers, "is_stored")
-        .groupBy(*DISTRICT, "is_author", "member")
+        cohorts(members(both), links, "is_stored")
+        .join(links, "postcode")
+        .groupBy(*DISTRICT, *_COHORT)
         .agg(F.bool_or("is_stored").alias("is_stored"))
         .groupBy(*DISTRICT)
         .agg(*member_counts(), *member_counts("_before", F.col("is_stored")), F.bool_or("is_stored").alias("was_ranked"))
@@ -109,8 +135,9 @@ def rollup(contributions: DataFrame) -> DataFrame:
 
 def spread(contributions: DataFrame, registers: Registers) -> DataFrame:
     """How unevenly districts took part, per department and, where ``dept`` is null, nationally."""
-    districts = registers.crosswalk().select(*DISTRICT).distinct()
-    counted = districts.join(district_authors(contributions, registers), DISTRICT, "left").fillna(0)
+    links = registers.district_links
+    active = distinct_members(cohorts(authors(contributions), links), links, DISTRICT)
+    counted = registers.crosswalk().select(*DISTRICT).distinct().join(active, DISTRICT, "left").fillna(0)
     n_authors = F.col("n_authors")
     return counted.rollup("dept").agg(
         F.count("*").alias("n_districts"),
@@ -217,12 +244,12 @@ def yes_no_tallies(contributions: DataFrame, registers: Registers) -> DataFrame:
 def zone_participation(postal_communes: DataFrame, contributions: DataFrame) -> DataFrame:
     """Each postcode's zone, and the distinct authors of that zone."""
     zones = checkpoint(postal_zones(postal_communes))
-    authors = (
+    per_zone = (
         contributions.join(lookup(zones.select("postcode", "zone_id")), "postcode")
         .groupBy("zone_id")
         .agg(F.count_distinct("author_id").alias("zone_authors"))
     )
-    return zones.join(authors, "zone_id", "left").fillna(0).select(*zones.columns, "zone_authors")
+    return zones.join(per_zone, "zone_id", "left").fillna(0).select(*zones.columns, "zone_authors")
 
 
 def representativeness_weights(contributions: DataFrame, registers: Registers, iterations: int = 20) -> DataFrame:

@@ -8,6 +8,7 @@ from readingpacks.functions.forms import FORM_FIELDS
 from readingpacks.functions.text import lost_characters, or_empty, replace_each
 from readingpacks.operators.corpus import current
 from readingpacks.operators.geography import Registers
+from readingpacks.scale.joins import measure
 
 
 def reloaded_contributions(contributions: DataFrame) -> DataFrame:
@@ -16,19 +17,17 @@ def reloaded_contributions(contributions: DataFrame) -> DataFrame:
     Versions are compared by a SHA-256 digest, so their text is never shuffled.
     """
     content = F.struct(*FORM_FIELDS, "responses.question_id", "responses.question", "responses.answer")
-    digests = contributions.where(F.col("reference").isNotNull()).select(
-        "reference", "load_no", "contribution_id", "postcode", F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
-    )
-    loads = (
+    loads = measure(
         contributions.groupBy("reference")
         .agg(F.count("*").alias("n_rows"), F.min("load_no").alias("first_load"), F.max("load_no").alias("last_load"))
         .where(F.col("n_rows") > 1)
     )
     variants = (
-        digests.drop("load_no")
+        loads.prefilter(contributions, "reference")
+        .select("reference", "contribution_id", "postcode", F.unhex(F.sha2(F.to_json(content), 256)))
         .distinct()
-        .join(loads, "reference")
-        .groupBy(*loads.columns)
+        .join(loads.for_join(), "reference")
+        .groupBy(*loads.rows.columns)
         .agg(
             F.count("*").alias("n_contents"),
             F.count_distinct("contribution_id").alias("n_ids"),

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readingpacks.operators import ledger
+from readingpacks.operators import changes, ledger
 from readingpacks.operators.corpus import themed_references
-from readingpacks.operators.geography import areas, recipient_keys
+from readingpacks.operators.geography import Registers, areas, recipient_keys
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.sources.catalog import Catalog, Folders
+from readingpacks.sources.exports import read_forms
+from readingpacks.sources.registers import read_district_communes, read_postal_communes, read_recipients
 
 
 def quota_deficits(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
@@ -55,3 +57,18 @@ def pack_overlap(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find readers who were given the same contributions, as happens where districts share a city."""
     catalog = Catalog(spark, data_dir)
     return ledger.overlaps(catalog["ledger"], catalog["contributions"])
+
+
+def outdated_packs(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Find the readers whose contributions were edited in the new exports, so that their packs can be reissued."""
+    catalog = Catalog(spark, data_dir)
+    exported = read_forms(catalog.spread("export_records"))
+    return changes.outdated_selections(catalog["contributions"], exported, catalog["ledger"])
+
+
+def register_update_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Show, before the downloaded registers replace those in use, whose local contributions and draws they change."""
+    catalog = Catalog(spark, data_dir)
+    files = catalog["registry_files"]
+    downloaded = Registers(read_recipients(files), read_district_communes(files), read_postal_communes(files))
+    return changes.register_changes(catalog["contributions"], catalog["ledger"], catalog.registers(), downloaded)

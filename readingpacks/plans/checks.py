@@ -10,7 +10,7 @@ from readingpacks.sources.quarantine import accepted
 
 def contribution_versions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find contributions that were loaded more than once, and tell plain repeats from edits and id conflicts."""
-    return quality.reloaded_contributions(Catalog(spark, data_dir).spread("contributions"))
+    return quality.reloaded_contributions(Catalog(spark, data_dir)["contributions"])
 
 
 def postcode_quality(spark: SparkSession, data_dir: Folders) -> DataFrame:

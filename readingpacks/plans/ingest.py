@@ -34,7 +34,10 @@ def import_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def ingest_contributions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Load the JSON exports as the table ``contributions``, one row per form; bad payloads go to its quarantine."""
+    """Load the JSON exports as the table ``contributions``, one row per form; bad payloads go to its quarantine.
+
+    Export files that hold many top-level values are cut into ``export_records`` by ``import_deliveries``.
+    """
     forms = exports.read_forms(Catalog(spark, data_dir).spread("export_records"))
     stored = Database(spark, output_dir).table("contributions").replace(forms)
     return stored.read().select("record_no", "document_no", *FORM_FIELDS, "responses")

@@ -12,7 +12,7 @@ from readingpacks.learning.evaluation import accuracy_report, is_held_out
 from readingpacks.operators import corpus, sharing
 from readingpacks.operators.annotations import ANSWER, consensus
 from readingpacks.rules import DEFAULT_RULES, DrawRules
-from readingpacks.scale.joins import lookup
+from readingpacks.scale.joins import measure
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.store import Versions
@@ -33,7 +33,7 @@ def predict_answer_tags(spark: SparkSession, data_dir: Folders, output_dir: str
     contributions, held_out = catalog["contributions"], is_held_out(F.col("reference"))
     labels = checkpoint(consensus(catalog["annotations"]).select(*ANSWER, "tag"))
     lessons = labels.where(~held_out)
-    annotated = contributions.join(lookup(lessons.select("reference").distinct()), "reference", "left_semi")
+    annotated = measure(lessons.select("reference").distinct()).prefilter(contributions, "reference")
     examples = corpus.given_answers(corpus.current(annotated, "responses")).join(lessons, ANSWER)
     model = database.table("tag_model").replace(tagging.train(examples)).read()
 

@@ -1,5 +1,5 @@
 -- uses: ingest_contributions
-SELECT reference, record_no, contribution_id, title, published_at, author_id, postcode,
+SELECT reference, record_no, contribution_id, title, published_at, author_id, postcode, responses,
        coalesce(len(responses), 0)::INTEGER AS n_responses,
        count(*) OVER (PARTITION BY reference) AS n_versions
 FROM ingest_contributions JOIN export_records USING (record_no)

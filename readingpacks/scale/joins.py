@@ -25,6 +25,11 @@ class Measured:
     n_bytes: int
     figures: dict
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can be given a copy."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
     def for_join(self, part: DataFrame | None = None) -> DataFrame:
         """The rows, or a ``part`` derived from them that is no larger, marked for a broadcast only if they are small.
 
@@ -32,7 +37,11 @@ class Measured:
         This is the only place where the library asks for a broadcast.
         """
         side = self.rows if part is None else part
-        return F.broadcast(side) if self.n_bytes <= MAX_BROADCAST_BYTES else side.hint("merge")
+        return F.broadcast(side) if self.is_small else side.hint("merge")
+
+    def prefilter(self, large: DataFrame, key: str) -> DataFrame:
+        """Spare later steps the rows of ``large`` whose ``key`` is not here, unless that would take a shuffle."""
+        return large.join(self.for_join(), key, "left_semi") if self.is_small else large
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> Measured:

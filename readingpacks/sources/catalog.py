@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from readingpacks.functions.forms import FORM_FIELDS
 from readingpacks.operators.geography import Registers
 from readingpacks.operators.merging import newest_contributions, newest_reports
-from readingpacks.scale.lineage import fresh_folder
+from readingpacks.scale.lineage import fresh_folder, no_rows
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.schemas import INPUTS, STORED
 from readingpacks.sources.store import CsvExport, Table
 
 Folders = str | PathLike | Sequence[str | PathLike]
 
-MIN_BYTES_PER_CORE = 8 << 20
+# Spark does not cut a scan into pieces smaller than this.
+MIN_BYTES_PER_CORE = 4 << 20
 MAX_BYTES_PER_BATCH = 256 << 30
 
+_EMPTY_AT_FIRST = ("meeting_docs",)
 _MERGE_RULES = {"contributions": newest_contributions, "meeting_docs": newest_reports}
 
 
@@ -86,6 +88,8 @@ class Catalog:
             plain = database.location / f"{name}.parquet"
             if plain.exists():
                 return self.spark.read.schema(INPUTS[name]).parquet(plain.path), [plain]
+        if name in _EMPTY_AT_FIRST:
+            return no_rows(self.spark, INPUTS[name]), []
         raise self._missing(name)
 
     def _missing(self, name: str) -> FileNotFoundError:

@@ -1,56 +1,88 @@
 """Turning a folder of delivered files into the raw tables that the loading jobs read.
 
 The folder may hold ``registers/``, ``authors/``, ``annotations/``, ``listings/`` and ``exports/``. A file's time of
-last change stands for the time at which it was exported or fetched.
+last change stands for the time at which it was exported or fetched. Each file is read by one task and may have up
+to 2 GB, except for exports named ``*.jsonl``: they have one value per line, and are split among tasks.
 """
 
 from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readingpacks.scale.joins import lookup
-from readingpacks.scale.ranking import number_rows
-from readingpacks.scale.tasks import per_row
+from readingpacks.scale.ranking import total_before
+from readingpacks.scale.tasks import per_partition, per_row
 from readingpacks.sources.exports import top_level_values
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.schemas import INPUTS
 
-# Spark reads whole files of up to 2 GB, which cannot hold more values than this.
-_RECORDS_PER_FILE = 1 << 31
+_LINES_SUFFIX = ".jsonl"
 
 
 def _files(folder: Location) -> DataFrame:
-    """Every file below ``folder``, with a ``file_no`` that follows their age. Numbering them reads no content."""
+    """Every file below ``folder`` with its ``file_no`` and the ``bytes_before`` it, oldest first.
+
+    The window orders the listing, which Spark holds in one place anyway, and touches no content.
+    """
     files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    listed = files.select("path", "modificationTime")
-    numbers = number_rows(listed, [], F.col("modificationTime"), ["path"], "file_no").select("path", "file_no")
-    return files.join(lookup(numbers), "path").select(
-        "file_no", F.substring_index("path", "/", -1).alias("file_name"), "modificationTime", "path", "content"
+    by_age = ["modificationTime", "path"]
+    listing = files.select(
+        "path",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.row_number().over(Window.orderBy(*by_age)).cast("long").alias("file_no"),
+        total_before("length", [], by_age).alias("bytes_before"),
     )
+    return files.withColumn("uri", F.col("_metadata.file_path")).join(lookup(listing), "path")
 
 
-def _export_records(file_no: int, file_name: str, exported_at: datetime, content: bytes) -> Iterator[tuple]:
+def _values_of_file(bytes_before: int, file_name: str, exported_at: datetime, content: bytes) -> Iterator[tuple]:
     values = top_level_values(content.decode("utf-8-sig", errors="replace"))
-    for record_no, payload in enumerate(values, (file_no - 1) * _RECORDS_PER_FILE + 1):
+    for record_no, payload in enumerate(values, bytes_before + 1):
         yield record_no, file_name, exported_at, payload
 
 
+def _numbered_lines(lines: Iterator[tuple]) -> Iterator[tuple]:
+    for (uri, block_start), block in groupby(lines, itemgetter(0, 1)):
+        for number, (_, _, line) in enumerate(block, block_start + 1):
+            yield uri, number, line
+
+
+def _export_records(folder: Location) -> DataFrame:
+    """Each file or block numbers its values on from the bytes before it: unique and in order, without a shuffle."""
+    files, origin = _files(folder), ["file_name", "modificationTime"]
+    whole = files.where(~F.col("path").endswith(_LINES_SUFFIX)).select("bytes_before", *origin, "content")
+    lines = (
+        folder.spark.read.text(folder.path, pathGlobFilter=f"*{_LINES_SUFFIX}", recursiveFileLookup=True)
+        .where(F.col("value") != "")
+        .select("_metadata.file_path", "_metadata.file_block_start", "value")
+    )
+    of_lines = (
+        per_partition(lines, _numbered_lines, "uri string, number bigint, payload string")
+        .join(lookup(files.select("uri", "bytes_before", *origin)), "uri")
+        .select(F.col("bytes_before") + F.col("number"), *origin, "payload")
+    )
+    return per_row(whole, _values_of_file, INPUTS["export_records"]).union(of_lines)
+
+
 def raw_tables(deliveries: Location) -> Iterator[tuple[str, DataFrame]]:
     """The name and rows of each raw table for which ``deliveries`` has files."""
     if (registers := deliveries / "registers").exists():
         yield "registry_files", _files(registers)
     if kinds := [kind for kind in ("authors", "annotations") if (deliveries / kind).exists()]:
+        first_id = F.col("file_no") * len(kinds)
         of_kinds = (
-            _files(deliveries / kind).withColumns({"kind": F.lit(kind), "file_id": F.col("file_no") * len(kinds) + place})
+            _files(deliveries / kind).withColumns({"kind": F.lit(kind), "file_id": first_id + place})
             for place, kind in enumerate(kinds)
         )
         yield "csv_files", reduce(DataFrame.union, of_kinds)
     if (listings := deliveries / "listings").exists():
         html = F.make_valid_utf8(F.col("content").cast("string"))
-        pages = _files(listings).select("file_no", "path", "modificationTime", html)
+        pages = _files(listings).select("file_no", "uri", "modificationTime", html)
         yield "listing_pages", pages.toDF("page_id", "url", "fetched_at", "html")
     if (exports := deliveries / "exports").exists():
-        yield "export_records", per_row(_files(exports).drop("path"), _export_records, INPUTS["export_records"])
+        yield "export_records", _export_records(exports)

@@ -76,6 +76,10 @@ class _Page(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._open[-1].children.append(_Element("#comment", {}))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do; the base class fails on kinds that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
 
 def _reports(html: str) -> Iterator[tuple]:
     for row in _Page(html).root.of_class(ROW_CLASS):

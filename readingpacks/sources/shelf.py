@@ -22,7 +22,7 @@ class Shelf:
     """
 
     def __init__(self, database: Database) -> None:
-        self._instalments = Versions(database.location / "packs")
+        self.instalments = Versions(database.location / "packs")
         self._finished = database.table("finished_packs")
 
     def finished(self) -> DataFrame:
@@ -50,7 +50,7 @@ class Shelf:
             self._put_instalment(staged.where(F.col("instalment") == number), hours.rows.where(instalment == number))
 
     def _put_instalment(self, sections: DataFrame, hours: DataFrame) -> None:
-        with self._instalments.writing(full=False) as folder:
+        with self.instalments.writing(full=False) as folder:
             in_order = sections.repartition("target_id").sortWithinPartitions("pack", "chapter", "place")
             in_order.select("text", "pack").write.option("maxRecordsPerFile", 0).partitionBy("pack").text(
                 folder, compression="gzip"

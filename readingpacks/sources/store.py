@@ -18,6 +18,7 @@ from readingpacks.sources.quarantine import REJECTION, rejected
 from readingpacks.sources.schemas import ORIGIN_COLUMNS, STORED
 
 MIN_PARTS_TO_COMPACT = 8
+MAX_PARTS = 256
 
 _FULL, _PART, _MARKER = "full", "part", ".done"
 _ROWS, _QUARANTINE = "quarantined=false", "quarantined=true"
@@ -106,7 +107,8 @@ class Table:
         """
         self.append(self._merged(rows), batch_id)
         base, *parts = self.versions.current()
-        if len(parts) >= MIN_PARTS_TO_COMPACT and sum(part.n_bytes() for part in parts) >= base.n_bytes():
+        is_outweighed = len(parts) >= MIN_PARTS_TO_COMPACT and sum(part.n_bytes() for part in parts) >= base.n_bytes()
+        if is_outweighed or len(parts) > MAX_PARTS:
             self.replace(self.read())
         return self
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from readingpacks.functions.codes import has_theme, theme_of
 from readingpacks.functions.dates import published_time, start_of_period
 from readingpacks.operators.geography import DISTRICT
-from readingpacks.operators.participation import district_members, member_counts, theme_bit, with_ranks
-from readingpacks.scale.joins import Salting
+from readingpacks.operators.participation import member_counts, members, theme_bit, with_ranks
+from readingpacks.scale.joins import Measured, Salting, lookup, measure
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.streaming.runner import catch_up, in_batches, sightings
 
@@ -25,13 +25,14 @@ def stream_district_ranks(spark: SparkSession, data_dir: Folders, output_dir: st
     catalog, database = Catalog(spark, data_dir), Database(spark, output_dir)
     ranks = database.table("live_ranks")
 
-    def store(members: DataFrame, batch_id: int) -> None:
-        gained = members.groupBy(*DISTRICT).agg(*member_counts(among=F.col("is_new")))
+    def store(seen: DataFrame, batch_id: int) -> None:
+        counts = member_counts(among=F.col("is_new") & F.isnotnull("member"))
+        gained = seen.withColumn("n_members", F.lit(1)).groupBy(*DISTRICT).agg(*counts)
         totals = gained.union(ranks.read().select(*gained.columns)).groupBy(*DISTRICT).sum().toDF(*gained.columns)
         ranks.replace(with_ranks(totals), batch_id)
 
-    arriving = district_members(catalog.stream("contributions"), catalog.registers())
-    catch_up(database, live_ranks=in_batches(sightings(arriving, arriving.columns), store))
+    arriving = members(catalog.stream("contributions")).join(catalog.registers().district_links, "postcode")
+    catch_up(database, live_ranks=in_batches(sightings(arriving, [*DISTRICT, "is_author", "member"]), store))
     return ranks.read()
 
 
@@ -68,13 +69,15 @@ def stream_hourly_submissions(spark: SparkSession, data_dir: Folders, output_dir
     return hours.read()
 
 
-def _merge_visits(visits: DataFrame) -> DataFrame:
-    return visits.groupBy(*_PERIOD, "reference").agg(
-        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.max("batch_id").alias("batch_id")
+def _visits(rows: DataFrame) -> DataFrame:
+    """The first and last time of each author and contribution within each clock period."""
+    period = start_of_period(F.col("time"), SESSION_GAP_MINUTES).alias("period")
+    return rows.groupBy("author_id", period, "reference").agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
 
 
-def sessions(visits: DataFrame) -> DataFrame:
+def sessions(visits: Measured) -> DataFrame:
     """Join each author's visits into sessions.
 
     A clock period is no longer than the gap that ends a session, so no session ends inside one. Only the periods
@@ -84,14 +87,14 @@ def sessions(visits: DataFrame) -> DataFrame:
     pause = F.col("opening") - F.lag("closing").over(in_order)
     starts_session = pause > F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
     periods = (
-        visits.groupBy(*_PERIOD)
+        visits.rows.groupBy(*_PERIOD)
         .agg(F.min("first_time").alias("opening"), F.max("last_time").alias("closing"))
         .withColumn("starts_session", starts_session)
         .select(*_PERIOD, F.count_if("starts_session").over(in_order).alias("session_no"))
     )
     return (
-        Salting(visits, _PERIOD)
-        .join(visits, periods, spread_by="reference")
+        Salting(visits.rows, _PERIOD, at_most=visits.n_rows)
+        .join(visits.rows, periods, spread_by="reference")
         .groupBy("author_id", "session_no")
         .agg(
             F.min("first_time").alias("session_start"),
@@ -118,13 +121,13 @@ def stream_author_sessions(spark: SparkSession, data_dir: Folders, output_dir: s
     history, table = database.table("author_visits"), database.table("author_sessions", _latest_sessions)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        time = F.col("time")
-        period = start_of_period(time, SESSION_GAP_MINUTES)
-        new = rows.withColumns({"period": period, "first_time": time, "last_time": time, "batch_id": F.lit(batch_id)})
-        visits = history.append(_merge_visits(new), batch_id).read()
-        touched = visits.where(F.col("batch_id") == batch_id).select("author_id").distinct()
-        theirs = Salting(visits, ["author_id"]).join(visits, touched, spread_by="reference")
-        table.upsert(sessions(theirs).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        earlier = history.read().where(F.col("batch_id") < batch_id)
+        visits = measure(_visits(rows).withColumn("batch_id", F.lit(batch_id)))
+        history.append(visits.rows, batch_id)
+        if batch_id > 0:
+            theirs = earlier.join(lookup(visits.rows.select("author_id").distinct()), "author_id", "left_semi")
+            visits = measure(theirs.unionByName(visits.rows))
+        table.upsert(sessions(visits).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     timed = Catalog(spark, data_dir).stream("contributions").select(
         "author_id", "reference", published_time(F.col("published_at")).alias("time")

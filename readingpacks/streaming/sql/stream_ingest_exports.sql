@@ -1,2 +1,2 @@
 -- uses: newest_exports
-SELECT * EXCLUDE (contribution_id) FROM newest_exports
+SELECT * EXCLUDE (contribution_id, responses) FROM newest_exports

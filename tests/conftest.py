@@ -13,10 +13,17 @@ from readingpacks.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny plans run once each, so the JVM's optimising compiler would only take cores away.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

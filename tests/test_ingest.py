@@ -7,11 +7,11 @@ from datetime import UTC, datetime
 
 import pytest
 
-from readingpacks.plans import checks, ingest, places, statistics
+from readingpacks.plans import assignments, checks, ingest, places, statistics
 from readingpacks.sources.catalog import Catalog, Database
 from readingpacks.sources.exports import top_level_values
 from readingpacks.sources.schemas import INPUTS, REPORT_FIELDS
-from tests.support import form, loaded, read_table, records, stopping_at, tuples, write_tables
+from tests.support import entries, form, loaded, read_table, records, seats, settings, stopping_at, tuples, write_tables
 
 
 def day(number):
@@ -208,6 +208,7 @@ def test_report_links_are_scraped_from_untidy_pages(spark, tmp_path):
             f"<p>Liste<br></span><script>'{listing_row(link)}'</script><!-- {listing_row(link)} -->",
             listing_row(link, row_class="ligne-titre"),
             listing_row(link, town=""),
+            "<![odd]><![ ]><?x?><!x>",
             f'<div class="ligne"><b class="cellule-uppercase">X</b><b class="cellule">{link}</b></div>',
             listing_row('<A HREF=" /a?x=1&amp;y\n"><b>1 < 2</b></A><a name="n">x</a><a href><img>x</a>', "Caf&eacute;"),
             listing_row("<p><a href=/b>unclosed", "<b>two</b> nodes"),
@@ -284,6 +285,7 @@ def test_delivered_files_become_raw_tables(spark, sample, tmp_path):
     files = {
         "exports/b.json": b'{"reference": "1-1", "title": "first"}\n{"cut\n{\n "reference": "1-2"\n}',
         "exports/a.json": b'[{"reference": "1-1", "title": "later"}]',
+        "exports/sub folder/c.jsonl": b"".join(b'{"reference": "2-1", "title": "%d"}\n\n' % n for n in range(50)),
         "authors/forms.csv.gz": AUTHOR_FILES[0],
         "annotations/tags.csv": ANNOTATION_FILE,
         "listings/page.html": listing_row('<a href="/a">é</a>').encode(),
@@ -295,9 +297,33 @@ def test_delivered_files_become_raw_tables(spark, sample, tmp_path):
         os.utime(path, (1e9 + age, 1e9 + age))
 
     raw = tmp_path / "raw"
-    counts = dict(tuples(ingest.import_deliveries(spark, tmp_path / "delivered", raw)))
-    assert counts == {"registry_files": 3, "csv_files": 2, "listing_pages": 1, "export_records": 4}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        counts = dict(tuples(ingest.import_deliveries(spark, tmp_path / "delivered", raw)))
+    assert counts == {"registry_files": 3, "csv_files": 2, "listing_pages": 1, "export_records": 54}
     forms = tuples(ingest.ingest_contributions(spark, raw), "record_no", "reference", "title")
-    assert [row[1:] for row in forms] == [("1-1", "first"), ("1-2", None), ("1-1", "later")]
-    assert tuples(ingest.scrape_meeting_listing(spark, raw), "url", "doc") == [("/a", "é")]
+    lines = [("2-1", str(number)) for number in range(50)]
+    assert [row[1:] for row in forms] == [("1-1", "first"), ("1-2", None), ("1-1", "later"), *lines]
+    assert tuples(ingest.merge_meeting_docs(spark, raw), "url", "doc") == [("/a", "é")]
     assert ingest.extract_authors(spark, raw).count() == 2
+
+
+def test_new_registers_are_compared_with_those_in_use(spark, tmp_path):
+    postcodes = {"01100": "01001", "01300": "01001", "01400": "01002", "01200": "01003"}
+    features = [{"properties": {"code_postal": code, "code_commune_insee": town}} for code, town in postcodes.items()]
+    people = [f"01\t\t0{number}\t\t{name}\tA" for number, name in enumerate(("Moved", "Same", "New"), 1)]
+    data = write_tables(
+        tmp_path,
+        registry_files=[
+            ("districts.csv", b"header\n1,,1,,1,,\n1,,2,,2,,\n1,,3,,3,,\n"),
+            ("postcodes.geojson", json.dumps({"features": features}).encode()),
+            ("recipients.tsv", "\n".join(["preamble", "header", *people]).encode()),
+        ],
+        contributions=loaded([form("1-1", "01100"), form("1-2", "01200"), form("1-2", "01200"), form("2-3", "01200")]),
+        ledger=entries([("Moved,A", "1-1"), ("Moved,A", "1-2"), ("Moved,A", "1-2"), ("Same,A", "2-3")]),
+        **seats(Moved=["01100", "01200"], Same=["01400"], Gone=[]),
+    )
+    assert tuples(assignments.register_update_impact(spark, data)) == [
+        ("Gone,A", "left", 0, 0, 0, 0, 0),
+        ("Moved,A", "redrawn", 1, 1, 0, 2, 1),
+        ("New,A", "joined", 1, 0, 2, 0, 0),
+    ]
