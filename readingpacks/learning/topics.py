@@ -24,6 +24,7 @@ N_TOPIC_WORDS = 10
 VOCABULARY_SIZE = 512
 
 _FACTORISATION_STEPS = 200
+_MIN_SHARE_OF_TOP_LOADING = 0.2
 _MATRICES_PER_TASK = 256
 _MATRIX = "theme string, counts binary"
 
@@ -63,7 +64,8 @@ def _factorise(theme: str, counts: bytes, seed: int) -> Iterator[tuple]:
     for _ in range(_FACTORISATION_STEPS):
         loadings *= 0.5 + 0.5 * (excess @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
     strongest_first = loadings[:, np.argsort(-np.linalg.norm(loadings, axis=0))]
-    for word_no, word in enumerate(strongest_first, 1):
+    telling = strongest_first * (strongest_first >= strongest_first.max(0) * _MIN_SHARE_OF_TOP_LOADING)
+    for word_no, word in enumerate(telling, 1):
         if weight := int(word.max() * 1000):
             yield theme, word_no, int(word.argmax()) + 1, weight
 
@@ -130,7 +132,7 @@ def describe(model: Measured, assigned: DataFrame) -> DataFrame:
     )
 
 
-def main_topics(assigned: DataFrame) -> DataFrame:
-    """Per ``reference``, the ``topic`` of its most telling answer, if it has any."""
-    most_telling = F.max_by("topic", F.struct("evidence", -F.col("response_no")))
-    return assigned.where(F.col("evidence") > 0).groupBy("reference").agg(most_telling.alias("topic"))
+def topics_raised(assigned: DataFrame) -> DataFrame:
+    """Per ``reference``, the ``topics`` of those of its answers that have a telling word."""
+    telling = assigned.where(F.col("evidence") > 0)
+    return telling.groupBy("reference").agg(F.sort_array(F.collect_list("topic")).alias("topics"))

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,25 +183,41 @@ def disjoint_local(contributions: DataFrame, registers: Registers, rules: DrawRu
     )
 
 
+def _most_varied(shortlist: Iterator[tuple], quota: int) -> Iterator[tuple]:
+    """Fill one chapter greedily: most new topics first, then whatever leaves the topics most evenly represented."""
+    candidates = sorted({row[2:4]: row for row in shortlist}.values())
+    n_topics = max(max(topics, default=0) for *_, topics in candidates) + 1
+    mentions = np.array([np.bincount(np.array(topics, int), minlength=n_topics) for *_, topics in candidates])
+    in_pack, is_taken = np.zeros(n_topics), np.zeros(len(candidates), bool)
+    for slot in range(1, min(quota, len(candidates)) + 1):
+        with_each = in_pack + mentions
+        concentration = (with_each**2).sum(1) / np.maximum(with_each.sum(1), 1) ** 2
+        best = np.lexsort((concentration, -(with_each > 0).sum(1), ~mentions.any(1), is_taken))[0]
+        in_pack, is_taken[best] = with_each[best], True
+        target_id, theme, _, reference, topics = candidates[best]
+        yield target_id, theme, slot, reference, sorted(set(topics))
+
+
 def varied_packs(concerns: DataFrame, registers: Registers, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
-    """Local packs that go through a district's concerns in turn, the most widespread first.
+    """Local packs that take in every topic raised in the district, and give each about the same room.
 
-    ``concerns`` gives ``reference``, ``theme``, ``postcode`` and ``topic`` of the drawable contributions. Every topic
-    voiced in a district is in its pack before any is there twice. Contributions without a topic come last.
+    ``concerns`` has ``reference``, ``theme`` and ``postcode`` of the drawable contributions, and in ``topics`` a
+    positive number for each of their answers. A quota's worth of random candidates per topic lets any topic fill
+    any number of places, and bounds what a task has to choose from. Contributions without a topic come last.
     """
-    links = registers.recipient_links
-    topic = [*CHAPTER, "topic"]
-    labelled = checkpoint(concerns.fillna(0, ["topic"]))
-    sizes = (
-        labelled.groupBy("postcode", "theme", "topic")
-        .count()
-        .join(links, "postcode")
-        .groupBy(*topic)
-        .agg(F.sum("count").alias("n_in_district"))
+    topics = F.coalesce("topics", F.array())
+    listed_under = F.when(F.size(topics) > 0, F.array_distinct(topics)).otherwise(F.array(F.lit(0)))
+    candidates = concerns.join(registers.recipient_links, "postcode").select(
+        *CHAPTER,
+        lot(rules.seed, "varied", "target_id", "reference").alias("lot"),
+        "reference",
+        topics.alias("topics"),
+        F.explode(listed_under).alias("topic"),
     )
-    by_lot = [lot(rules.seed, "varied", "target_id", "reference"), "reference"]
-    shortlist = top_rows(labelled.join(links, "postcode").drop("postcode"), topic, by_lot, rules.quota, "turn")
-    in_turn = [F.col("topic") == 0, "turn", F.desc("n_in_district"), "topic"]
-    return top_rows(shortlist.join(sizes, topic), CHAPTER, in_turn, rules.quota, "slot").select(
-        *CHAPTER, "slot", "reference", F.nullif("topic", F.lit(0)).alias("topic"), "n_in_district"
+    quota = rules.quota
+    return per_group(
+        top_rows(candidates, [*CHAPTER, "topic"], ["lot", "reference"], quota, "place").drop("topic", "place"),
+        CHAPTER,
+        lambda shortlist: _most_varied(shortlist, quota),
+        "target_id string, theme string, slot int, reference string, topics array<int>",
     )

@@ -82,12 +82,12 @@ def answer_topics(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEF
 def varied_pack_selection(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Choose each representative's local contributions so that they cover the topics raised in the district evenly.
 
-    ``n_in_district`` tells how many local contributions share a pick's topic, since rare topics are overrepresented.
+    ``topics`` lists what a pick speaks of, numbered as by ``answer_topics``. Rare topics are overrepresented on purpose.
     """
     catalog = Catalog(spark, data_dir)
     contributions = catalog["contributions"]
     bags = topics.word_bags(corpus.free_text_answers(contributions))
     concerns = corpus.drawable(contributions, "postcode", rules=rules).join(
-        topics.main_topics(topics.assign(topics.learn(bags, rules.seed), bags)), "reference", "left"
+        topics.topics_raised(topics.assign(topics.learn(bags, rules.seed), bags)), "reference", "left"
     )
     return sharing.varied_packs(concerns, catalog.registers(), rules)

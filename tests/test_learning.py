@@ -147,20 +147,22 @@ def test_topics_cope_with_few_and_odd_words(spark, awkward, as_if_large):
     assert checked_topics(spark, awkward)
 
 
-def test_a_varied_pack_takes_topics_in_turn(spark, tmp_path):
-    topics = [3] * 20 + [1] * 2 + [2, None, None]
+def test_a_varied_pack_covers_every_topic_and_then_evens_them_out(spark, tmp_path):
+    raised = [[3]] * 200 + [[1, 2], [1], [2], [4], None]
     concerns = spark.createDataFrame(
-        [(f"1-{number}", "1", "01100", topic) for number, topic in enumerate(topics)] + [("1-far", "1", "02100", 4)],
-        "reference string, theme string, postcode string, topic int",
+        [(f"1-{number}", "1", "01100", topics) for number, topics in enumerate(raised)]
+        + [("1-far", "1", "02100", [5]), ("2-1", "2", "01100", None), ("2-2", "2", "01100", [1, 1])],
+        "reference string, theme string, postcode string, topics array<int>",
     )
     registers = Catalog(spark, write_tables(tmp_path, **seats(Bourg=["01100"]))).registers()
-    pack = tuples(sharing.varied_packs(concerns, registers, DrawRules(quota=24)), "slot", "topic", "reference")
-    assert [topic for _, topic, _ in pack] == [3, 1, 2, 3, 1, *[3] * 18, None]
-    assert len({reference for *_, reference in pack}) == 24
+    pack = tuples(sharing.varied_packs(concerns, registers, DrawRules(quota=7)), "theme", "slot", "topics", "reference")
+    in_order = [topics for _, _, topics, _ in pack]
+    assert sorted(in_order[:3]) == [[1, 2], [3], [4]] and sorted(in_order[3:6]) == [[1], [2], [3]]
+    assert in_order[6:] == [[3], [1], []] and len({reference for *_, reference in pack}) == 9
 
 
 def test_varied_packs_span_more_tags_than_blind_ones(spark, large_sample):
-    tag_of = {reference: tag for (reference, _), tag in majority_tags(large_sample).items()}
+    tag_of = {reference: tag for (reference, _), tag in sorted(majority_tags(large_sample).items(), reverse=True)}
 
     def share_of_like_pairs(picks):
         tagged = [row for row in records(picks) if row["reference"] in tag_of]
