@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, action="append", help="folder of input tables; may be repeated")
-        command.add_argument("--result", help="new folder to write the result to as Parquet, instead of showing its start")
+        command.add_argument("--result", help="new folder for the result as Parquet; otherwise its start is shown")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if "output_dir" in parameters:
             command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job stores")

@@ -1,4 +1,4 @@
-"""Judging a classifier on contributions that it has not learned from."""
+"""Testing a classifier on contributions that it has not learned from."""
 
 from collections.abc import Sequence
 

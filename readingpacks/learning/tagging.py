@@ -57,9 +57,10 @@ def train(examples: DataFrame) -> DataFrame:
 def predict(model: DataFrame, answers: DataFrame) -> DataFrame:
     """The ``predicted_tag`` and its ``confidence`` for each answer to a question that the model knows."""
     answer = ["reference", "response_no", "question_id"]
-    mentions = answers.select(*answer, F.explode(F.array_append(distinct_words(F.col("answer")), _ALWAYS)).alias("word"))
+    words = F.array_append(distinct_words(F.col("answer")), _ALWAYS)
     ranked = (
-        mentions.join(lookup(model), ["question_id", "word"])
+        answers.select(*answer, F.explode(words).alias("word"))
+        .join(lookup(model), ["question_id", "word"])
         .groupBy(*answer, "tag")
         .agg((-F.sum("weight")).alias("cost"))
         .groupBy(*answer)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from readingpacks.functions.text import distinct_words
 from readingpacks.scale.joins import Measured, lookup, measure
-from readingpacks.scale.lineage import checkpoint
+from readingpacks.scale.lineage import checkpoint, staged
 from readingpacks.scale.ranking import top_rows
 from readingpacks.scale.tasks import per_group, per_row
 
@@ -73,22 +73,25 @@ def _factorise(theme: str, counts: bytes, seed: int) -> Iterator[tuple]:
 def word_bags(answers: DataFrame) -> DataFrame:
     """The ``words`` of each answer, stored for the three passes."""
     words = distinct_words(F.col("answer")).alias("words")
-    return checkpoint(answers.select("reference", "response_no", "theme", words))
+    return staged(answers.select("reference", "response_no", "theme", words))
 
 
 def learn(bags: DataFrame, seed: int) -> Measured:
     """The ``topic``, ``weight`` and ``rank`` within the topic of each telling ``word`` of each ``theme``."""
     usage = bags.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
     commonest = checkpoint(top_rows(usage, ["theme"], [F.desc("count"), "word"], VOCABULARY_SIZE, "word_no"))
+    # At most VOCABULARY_SIZE rows per theme, whatever the size of the corpus.
     vocabularies = defaultdict(list)
     for row in sorted(commonest.collect(), key=lambda row: row.word_no):
         vocabularies[row.theme].append(row.word)
 
     matrices = bags.select("theme", "words").mapInArrow(lambda batches: _count_meetings(batches, vocabularies), _MATRIX)
     bundled = matrices.withColumn("bundle", F.floor(F.spark_partition_id() / _MATRICES_PER_TASK))
-    totals = per_group(per_group(bundled, ["theme", "bundle"], _add_matrices, _MATRIX), ["theme"], _add_matrices, _MATRIX)
+    subtotals = per_group(bundled, ["theme", "bundle"], _add_matrices, _MATRIX)
     loadings = per_row(
-        totals, lambda theme, counts: _factorise(theme, counts, seed), "theme string, word_no int, topic int, weight int"
+        per_group(subtotals, ["theme"], _add_matrices, _MATRIX),
+        lambda theme, counts: _factorise(theme, counts, seed),
+        "theme string, word_no int, topic int, weight int",
     )
     rank = F.row_number().over(Window.partitionBy("theme", "topic").orderBy(F.desc("weight"), "word")).alias("rank")
     return measure(loadings.join(commonest, ["theme", "word_no"]).select("theme", "word", "topic", "weight", rank))

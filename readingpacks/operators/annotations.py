@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from readingpacks.functions.forms import given_responses
 from readingpacks.operators.corpus import current, current_with_theme
 from readingpacks.operators.geography import DISTRICT, Registers
+from readingpacks.scale.concurrency import shuffle_partitions
 from readingpacks.scale.joins import Salting, lookup, measure
-from readingpacks.scale.lineage import checkpoint
+from readingpacks.scale.lineage import checkpoint, staged
 from readingpacks.scale.ranking import top_rows
 
 ANSWER = ["reference", "question_id"]
@@ -15,6 +16,7 @@ VOTE = [*ANSWER, "tag", "annotator"]
 
 # An answer with more votes than this is summed across tasks instead of within one.
 MAX_VOTES_PER_WINDOW = 10_000
+VOTES_PER_TASK = 20_000
 
 
 def _votes(annotations: DataFrame) -> DataFrame:
@@ -103,50 +105,54 @@ def _support_in_place(weighted: DataFrame) -> DataFrame:
 
 def _support_across_tasks(weighted: DataFrame) -> DataFrame:
     """The same by aggregates that are joined back, for answers whose votes are spread over many tasks."""
-    tags = checkpoint(
+    tags = staged(
         weighted.groupBy(*ANSWER, "tag").agg(
             F.sum("reliability").alias("for_tag"),
             F.sum(F.when(F.col("is_first"), F.col("reliability"))).alias("firsts"),
         )
     )
-    answers = lookup(tags.groupBy(*ANSWER).agg(F.sum("firsts").alias("in_all")))
-    support = lookup(tags.join(answers, ANSWER).select(*ANSWER, "tag", (F.col("for_tag") / F.col("in_all")).alias("support")))
+    answers = tags.groupBy(*ANSWER).agg(F.sum("firsts").alias("in_all"))
+    support = lookup(tags.join(answers, ANSWER).withColumn("support", F.col("for_tag") / F.col("in_all")))
     return weighted.join(support, [*ANSWER, "tag"]).select("annotator", "support")
 
 
-def annotator_reliability(annotations: DataFrame, iterations: int = 10) -> DataFrame:
-    """Each annotator's mean agreement with the others, who in turn count by their own reliability.
+def _contested_votes(annotations: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The votes on answers with several annotators: ordinary answers laid out by answer, and crowded ones if any.
 
-    Votes are shuffled by answer once. An iteration then moves only one number per annotator.
+    An annotator who gave several tags counts once towards an answer's total, with the vote that ``is_first``.
     """
-    votes = checkpoint(_votes(annotations))
-    answers = (
-        votes.groupBy(*ANSWER)
-        .agg(F.count("*").alias("n_votes"), (F.min("annotator") < F.max("annotator")).alias("is_shared"))
-        .where("is_shared")
+    votes = measure(_votes(annotations))
+    crowded_answers = measure(
+        votes.rows.groupBy(*ANSWER)
+        .agg(((F.count("*") > MAX_VOTES_PER_WINDOW) & (F.min("annotator") < F.max("annotator"))).alias("is_crowded"))
+        .where("is_crowded")
     )
-    is_crowded = F.col("n_votes") > MAX_VOTES_PER_WINDOW
-    crowded_answers = measure(answers.where(is_crowded).select(*ANSWER))
-
-    # An annotator who gave several tags counts once towards an answer's total: with the first of them.
     by_answer, ballot = Window.partitionBy(*ANSWER), [*ANSWER, "annotator"]
     ordinary = (
-        votes.join(crowded_answers.for_join(), ANSWER, "left_anti")
-        .withColumn("is_shared", F.min("annotator").over(by_answer) < F.max("annotator").over(by_answer))
-        .where("is_shared")
+        votes.rows.join(crowded_answers.for_join(), ANSWER, "left_anti")
+        .repartition(min(votes.n_rows // VOTES_PER_TASK + 1, shuffle_partitions(annotations.sparkSession)), *ANSWER)
+        .withColumn("is_contested", F.min("annotator").over(by_answer) < F.max("annotator").over(by_answer))
+        .where("is_contested")
         .select(*VOTE, (F.col("tag") == F.min("tag").over(Window.partitionBy(*ballot))).alias("is_first"))
         .sortWithinPartitions(*ANSWER, "tag")
-        .persist()
     )
-    crowded = None
-    if crowded_answers.n_rows:
-        many = votes.join(crowded_answers.for_join(), ANSWER)
-        firsts = many.groupBy(*ballot).agg(F.min("tag").alias("tag"), F.lit(True).alias("is_first"))
-        crowded = checkpoint(many.join(firsts, VOTE, "left"))
+    if not crowded_answers.n_rows:
+        return ordinary, None
+    crowded = votes.rows.join(crowded_answers.for_join(), ANSWER, "left_semi")
+    firsts = crowded.groupBy(*ballot).agg(F.min("tag").alias("tag"), F.lit(True).alias("is_first"))
+    return ordinary, checkpoint(crowded.join(firsts, VOTE, "left"))
+
+
+def annotator_reliability(annotations: DataFrame, iterations: int = 10) -> DataFrame:
+    """Each annotator's mean agreement with the others, who in turn count by their own reliability.
+
+    Votes are shuffled by answer once. An iteration then moves only one number per annotator.
+    """
+    ordinary, crowded = _contested_votes(annotations)
 
     def improved(scores: DataFrame | None) -> DataFrame:
-        def weighted(part: DataFrame) -> DataFrame:
-            return part.withColumn("reliability", F.lit(1.0)) if scores is None else part.join(scores, "annotator")
+        def weighted(votes: DataFrame) -> DataFrame:
+            return votes.withColumn("reliability", F.lit(1.0)) if scores is None else votes.join(scores, "annotator")
 
         support = _support_in_place(weighted(ordinary))
         if crowded is not None:
@@ -155,6 +161,7 @@ def annotator_reliability(annotations: DataFrame, iterations: int = 10) -> DataF
             F.count("*").alias("n_votes"), F.least(F.avg("support"), F.lit(1.0)).alias("reliability")
         )
 
+    ordinary.persist()
     try:
         scores = improved(None)
         for _ in range(iterations - 1):

@@ -29,7 +29,8 @@ def current_with_theme(contributions: DataFrame, *columns: Column | str) -> Data
 def themed_references(contributions: DataFrame) -> DataFrame:
     """``reference`` and ``theme`` of the contributions that have one, for jobs to which the version is immaterial."""
     reference = F.col("reference")
-    return contributions.where(has_theme(reference)).select(reference).distinct().withColumn("theme", theme_of(reference))
+    known = contributions.where(has_theme(reference)).select(reference).distinct()
+    return known.withColumn("theme", theme_of(reference))
 
 
 def drawable(contributions: DataFrame, *columns: Column | str, rules: DrawRules = DEFAULT_RULES) -> DataFrame:

@@ -20,7 +20,7 @@ def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, register
     )
     local_authors = checkpoint(cohorts(authors(contributions), links))
     ranks = with_ranks(distinct_members(local_authors, district_links, DISTRICT))
-    joined_rows = contributions.join(links, "postcode").groupBy("target_id").agg(F.sum("n_paths").alias("n_joined_rows"))
+    paths = contributions.join(links, "postcode").groupBy("target_id").agg(F.sum("n_paths").alias("n_joined_rows"))
     meeting = F.concat("meeting_date", "postcode", "town")
     meetings = (
         meeting_docs.join(links, "postcode")
@@ -31,7 +31,7 @@ def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, register
         mailing_list(registers.recipients)
         .join(ranks.select(*DISTRICT, "rank_national", "rank_dept"), DISTRICT, "left")
         .join(distinct_members(local_authors, links, ["target_id"]), "target_id", "left")
-        .join(joined_rows, "target_id", "left")
+        .join(paths, "target_id", "left")
         .join(meetings, "target_id", "left")
         .fillna(0, ["n_authors", "n_joined_rows", "n_reports", "n_meetings"])
     )

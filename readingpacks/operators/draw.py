@@ -7,6 +7,7 @@ suffices, since each entry that the target holds already is also one place less
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,10 @@ class Allocation:
 
 @dataclass(frozen=True)
 class _Tier:
-    """Which chapters may use a tier, and how it finds the (``place``, ``reference``) rows of their shortlists."""
+    """Which chapters may use a tier, and how it makes their shortlists.
+
+    ``shortlists`` gets the waiting chapters and all chapters, and returns rows with a ``place`` and a ``reference``.
+    """
 
     is_for: Column
     shortlists: Callable[[DataFrame, Measured], DataFrame]
@@ -99,7 +103,20 @@ def recipient_queue(contributions: DataFrame, registers: Registers) -> DataFrame
 
 def _as_lists(rows: DataFrame, name: str) -> DataFrame:
     """Shortlists as one array per chapter. None of them is longer than the quota."""
-    return rows.groupBy(*CHAPTER).agg(F.sort_array(F.collect_list(F.struct("place", "reference")))["reference"].alias(name))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "reference")))
+    return rows.groupBy(*CHAPTER).agg(in_order["reference"].alias(name))
+
+
+def _take(chapters: DataFrame, shortlists: DataFrame, tier: int) -> DataFrame:
+    """Fill each chapter's open places from the start of its shortlist, passing over what it has already."""
+    fresh = F.array_except(F.coalesce("shortlist", F.array()), F.concat("held", "picks.reference"))
+    new_picks = F.transform("taken", lambda taken: F.struct(taken.alias("reference"), F.lit(tier).alias("tier")))
+    return (
+        chapters.join(_as_lists(shortlists, "shortlist"), CHAPTER, "left")
+        .withColumn("taken", F.slice(fresh, 1, "n_wanted"))
+        .withColumns({"picks": F.concat("picks", new_picks), "n_wanted": F.col("n_wanted") - F.size("taken")})
+        .drop("shortlist", "taken")
+    )
 
 
 class Draw:
@@ -122,23 +139,14 @@ class Draw:
         Tier 1 is their own postcodes, whoever else reads them. Tier 2, for the silent ones, is contributions from
         outside the mainland, and tier 3 is any contribution. These two hand out only what nobody holds, in list order.
         """
-
-        def exclusive(pool: DataFrame, purpose: str) -> Callable[[DataFrame, Measured], DataFrame]:
-            def shortlists(waiting: DataFrame, chapters: Measured) -> DataFrame:
-                picked = chapters.rows.select(F.explode("picks.reference").alias("reference"))
-                free = pool.select("reference", "theme").join(chapters.for_join(picked), "reference", "left_anti")
-                if ledger is not None:
-                    free = free.join(ledger.select("reference").distinct(), "reference", "left_anti")
-                deck = shuffled(measure(free), ["theme"], lot(self._seed, purpose, "reference"), queue.n_rows * self._quota)
-                turns = queue_positions(waiting.select(*CHAPTER, "list_no", "n_wanted"), ["theme"], ["list_no"])
-                return turns.join(deck, ["theme", "position"]).withColumnRenamed("position", "place")
-
-            return shortlists
-
+        local = self._pool.join(registers.recipient_links, "postcode")
+        free = self._pool
+        if ledger is not None:
+            free = free.join(ledger.select("reference").distinct(), "reference", "left_anti")
         tiers = [
-            _Tier(F.lit(True), self._among(self._pool.join(registers.recipient_links, "postcode"))),
-            _Tier(F.col("is_silent"), exclusive(self._pool.where(is_out_of_area(F.col("postcode"))), "abroad")),
-            _Tier(F.lit(True), exclusive(self._pool, "anywhere")),
+            _Tier(F.lit(True), partial(self._among, local)),
+            _Tier(F.col("is_silent"), partial(self._dealt, free.where(is_out_of_area(F.col("postcode"))), "abroad")),
+            _Tier(F.lit(True), partial(self._dealt, free, "anywhere")),
         ]
         return self._fill(self._chapters(queue, ledger), tiers)
 
@@ -151,7 +159,7 @@ class Draw:
         code, eligible = F.col("target_id"), F.lit(True) if eligible is None else eligible
         by_area = self._pool.withColumn("target_id", F.explode(enclosing_areas(F.col("postcode"))))
         tiers = [
-            _Tier(eligible, self._among(by_area)),
+            _Tier(eligible, partial(self._among, by_area)),
             _Tier(eligible & (department_of(code) != code), self._from_department),
         ]
         return self._fill(self._chapters(areas, ledger), tiers)
@@ -178,23 +186,25 @@ class Draw:
         """Run each tier for everyone before the next, skipping those for which no chapter waits."""
         figures = {f"needs_{number}": F.bool_or(tier.is_open()) for number, tier in enumerate(tiers, 1)}
         figures["has_picks"] = F.bool_or(F.size("picks") > 0)
-        fresh = F.array_except(F.coalesce("shortlist", F.array()), F.concat("held", "picks.reference"))
         chapters = measure(start, **figures)
         for number, tier in enumerate(tiers, 1):
             if chapters.figures[f"needs_{number}"]:
-                shortlists = _as_lists(tier.shortlists(chapters.rows.where(tier.is_open()), chapters), "shortlist")
-                offered = chapters.rows.join(shortlists, CHAPTER, "left").withColumn("taken", F.slice(fresh, 1, "n_wanted"))
-                picks = F.expr(f"picks || transform(taken, reference -> struct(reference, {number} AS tier))")
-                filled = offered.withColumns({"picks": picks, "n_wanted": F.col("n_wanted") - F.size("taken")})
-                chapters = measure(filled.drop("shortlist", "taken"), **figures)
+                shortlists = tier.shortlists(chapters.rows.where(tier.is_open()), chapters)
+                chapters = measure(_take(chapters.rows, shortlists, number), **figures)
         return Allocation(chapters.rows, tiers[0].is_for, bool(chapters.figures["has_picks"]))
 
-    def _among(self, candidates: DataFrame) -> Callable[[DataFrame, Measured], DataFrame]:
-        def shortlists(waiting: DataFrame, chapters: Measured) -> DataFrame:
-            wanted = candidates.join(chapters.for_join(waiting.select(*CHAPTER)), CHAPTER)
-            return lowest_lots(wanted, self._quota, self._seed)
-
-        return shortlists
+    def _among(self, candidates: DataFrame, waiting: DataFrame, chapters: Measured) -> DataFrame:
+        """Each chapter draws among its own candidates, regardless of the others."""
+        wanted = candidates.join(chapters.for_join(waiting.select(*CHAPTER)), CHAPTER)
+        return lowest_lots(wanted, self._quota, self._seed)
+
+    def _dealt(self, pool: DataFrame, purpose: str, waiting: DataFrame, chapters: Measured) -> DataFrame:
+        """What no earlier tier picked is shuffled and dealt in list order, so no contribution goes to two chapters."""
+        picked = chapters.for_join(chapters.rows.select(F.explode("picks.reference").alias("reference")))
+        left = measure(pool.select("reference", "theme").join(picked, "reference", "left_anti"))
+        deck = shuffled(left, ["theme"], lot(self._seed, purpose, "reference"), chapters.n_rows * self._quota)
+        turns = queue_positions(waiting.select(*CHAPTER, "list_no", "n_wanted"), ["theme"], ["list_no"])
+        return turns.join(deck, ["theme", "position"]).withColumnRenamed("position", "place")
 
     def _from_department(self, waiting: DataFrame, chapters: Measured) -> DataFrame:
         """Each area names random positions in its department's list, so the two are never joined in full."""

@@ -1,6 +1,6 @@
 """From postcodes through communes and electoral districts to representatives, and the areas that get a pack."""
 
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from readingpacks.functions.codes import (
 from readingpacks.functions.names import EMAIL_DOMAIN, email_address, is_person, names_in_key, pack_key, target_kind
 from readingpacks.functions.text import break_list, or_empty
 from readingpacks.scale.components import connected_components
-from readingpacks.scale.joins import lookup
+from readingpacks.scale.joins import Measured, measure
 from readingpacks.scale.ranking import first_row
 from readingpacks.sources.schemas import RECIPIENT_FIELDS
 
@@ -56,6 +56,7 @@ class Registers:
         self.recipients = _with_pack_key(recipients)
         self.district_communes = pad_codes(district_communes)
         self.postal_communes = fold_boroughs(postal_communes)
+        self._links: dict[tuple[str, ...], Measured] = {}
 
     def crosswalk(self, email_domain: str = EMAIL_DOMAIN) -> DataFrame:
         """One row per way from a representative through a commune to a postcode, repeats included."""
@@ -69,15 +70,21 @@ class Registers:
         joined = self.recipients.join(communes, DISTRICT).join(postcodes, "postal_commune")
         return joined.withColumn("n_paths", F.col("n_cantons") * F.col("n_points"))
 
-    @cached_property
+    def links(self, *keys: str) -> Measured:
+        """The distinct ``keys`` and ``postcode`` of the crosswalk. They are computed once."""
+        if keys not in self._links:
+            self._links[keys] = measure(self.paths().select(*keys, "postcode").distinct())
+        return self._links[keys]
+
+    @property
     def recipient_links(self) -> DataFrame:
         """The distinct (``target_id``, ``postcode``), ready to be joined to a large table."""
-        return lookup(self.paths().select("target_id", "postcode").distinct())
+        return self.links("target_id").for_join()
 
-    @cached_property
+    @property
     def district_links(self) -> DataFrame:
         """The distinct (``dept``, ``district``, ``postcode``), ready to be joined to a large table."""
-        return lookup(self.paths().select(*DISTRICT, "postcode").distinct())
+        return self.links(*DISTRICT).for_join()
 
     def map_layer(self) -> DataFrame:
         """One point per representative: the mean location over every pair of a path and a point of its postcode."""

@@ -16,6 +16,7 @@ from readingpacks.functions.names import is_person
 from readingpacks.operators.corpus import current, current_with_theme, drawable, themed_references
 from readingpacks.operators.geography import Registers, recipient_keys
 from readingpacks.rules import DEFAULT_RULES, LOCAL_SHARE_GOAL, THEMES, DrawRules
+from readingpacks.scale.concurrency import shuffle_partitions
 from readingpacks.scale.joins import Measured, Salting, measure
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import number_rows, top_rows
@@ -115,18 +116,14 @@ def audit(ledger: DataFrame, contributions: DataFrame, rules: DrawRules = DEFAUL
     firsts = Salting(ledger, ["reference"]).join(
         _first_entries(ledger.where(reference.isNotNull())), known, spread_by="entry_no", how="left"
     )
-    judged = checkpoint(firsts.select("entry_no", target, theme_of(reference).alias("theme"), fault.alias("fault")))
-    sound = top_rows(judged.where(F.isnull("fault")), ["target_id", "theme"], ["entry_no"], rules.quota, "place")
+    checked = checkpoint(firsts.select("entry_no", target, theme_of(reference).alias("theme"), fault.alias("fault")))
+    sound = top_rows(checked.where(F.isnull("fault")), ["target_id", "theme"], ["entry_no"], rules.quota, "place")
 
     # The verdicts go back to the rows by entry number, the one key that cannot be hot.
-    problem = (
-        F.when(reference.isNull(), "no_reference")
-        .when(F.isnull("verdict"), "repeat")
-        .otherwise(F.col("verdict"))
-    )
+    problem = F.when(reference.isNull(), "no_reference").otherwise(F.coalesce("verdict", F.lit("repeat")))
     return (
         ledger.join(sound.select("entry_no"), "entry_no", "left_anti")
-        .join(judged.select("entry_no", F.coalesce("fault", F.lit("over_quota")).alias("verdict")), "entry_no", "left")
+        .join(checked.select("entry_no", F.coalesce("fault", F.lit("over_quota")).alias("verdict")), "entry_no", "left")
         .select("entry_no", target, reference, problem.alias("problem"))
     )
 
@@ -179,7 +176,7 @@ def _tile_pairs(readers: DataFrame) -> DataFrame:
     ).agg(F.sort_array(F.collect_list(F.struct("target_id", "n_held"))).alias("readers"))
     partners = tiles.select("reference", "tile", "readers").toDF("reference", "other_tile", "other_readers")
     # Adaptive execution would size the partitions by these rows and not by what they expand to.
-    n_partitions = int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(readers.sparkSession)
     return (
         tiles.withColumn("other_tile", F.explode(F.sequence("tile", F.col("n_tiles") - 1)))
         .join(partners, ["reference", "other_tile"])

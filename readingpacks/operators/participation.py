@@ -92,10 +92,10 @@ def ranks_before_and_after(stored: DataFrame, added: DataFrame, registers: Regis
         .groupBy(*DISTRICT, *_COHORT)
         .agg(F.bool_or("is_stored").alias("is_stored"))
         .groupBy(*DISTRICT)
-        .agg(*member_counts(), *member_counts("_before", F.col("is_stored")), F.bool_or("is_stored").alias("was_ranked"))
+        .agg(*member_counts(), *member_counts("_before", F.col("is_stored")), F.bool_or("is_stored").alias("had_rank"))
     )
     after = counts.select(*DISTRICT, "n_authors", "n_contributions")
-    before = counts.where("was_ranked").select(*DISTRICT, "n_authors_before", "n_contributions_before")
+    before = counts.where("had_rank").select(*DISTRICT, "n_authors_before", "n_contributions_before")
     return with_ranks(before.toDF(*after.columns)), with_ranks(after)
 
 

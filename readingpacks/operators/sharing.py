@@ -17,7 +17,7 @@ from readingpacks.rules import DEFAULT_RULES, LOCAL_SHARE_GOAL, DrawRules
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.flow import largest_transport
 from readingpacks.scale.joins import lookup, measure
-from readingpacks.scale.lineage import checkpoint, checkpoint_counted
+from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import number_rows, top_rows, total_before
 from readingpacks.scale.sampling import distinct_positions, lot, lot_band, queue_positions, shuffled
 from readingpacks.scale.tasks import per_group
@@ -48,11 +48,12 @@ def mostly_local(
     """
     max_local = int(rules.quota * local_share + 0.5)
     links = registers.recipient_links
-    pool, n_rows = checkpoint_counted(_with_origin(drawable(contributions, "postcode", rules=rules), registers))
-    local = lowest_lots(pool.where("is_linked").join(links, "postcode"), max_local, rules.seed)
+    pool = measure(_with_origin(drawable(contributions, "postcode", rules=rules), registers))
+    local = lowest_lots(pool.rows.where("is_linked").join(links, "postcode"), max_local, rules.seed)
 
     origin = ["is_linked", "postcode"]
-    stretches = pool.groupBy("theme", *origin).count().withColumn("start", total_before("count", ["theme"], origin))
+    sizes = pool.rows.groupBy("theme", *origin).count()
+    stretches = sizes.withColumn("start", total_before("count", ["theme"], origin))
     cuts = (
         stretches.where("is_linked")
         .join(links, "postcode")
@@ -71,16 +72,17 @@ def mostly_local(
     wishes = (
         recipient_keys(registers.recipients)
         .select("target_id", each_theme())
-        .join(stretches.groupBy("theme").agg(F.sum("count").alias("n_all")), "theme")
+        .join(sizes.groupBy("theme").agg(F.sum("count").alias("n_all")), "theme")
         .join(cuts, CHAPTER, "left")
         .withColumn("drawn", F.explode(drawn))
         .select(*CHAPTER, n_local.alias("n_local"), (F.col("drawn") + F.coalesce(skipped, F.lit(0))).alias("position"))
     )
     lots = lot(rules.seed, "line", "reference")
-    band = F.struct(*origin, lot_band(lots, n_rows, _BAND_BITS_PER_POSTCODE))
-    line = number_rows(pool, ["theme"], band, [lots, "reference"], "position")
+    band = F.struct(*origin, lot_band(lots, pool.n_rows, _BAND_BITS_PER_POSTCODE))
+    line = number_rows(pool.rows, ["theme"], band, [lots, "reference"], "position")
     by_lot = Window.partitionBy(*CHAPTER).orderBy(lot(rules.seed, "order", "target_id", "reference"), "reference")
-    others = wishes.join(line, ["theme", "position"]).withColumn("place", F.col("n_local") + F.row_number().over(by_lot))
+    after_local = F.col("n_local") + F.row_number().over(by_lot)
+    others = wishes.join(line, ["theme", "position"]).withColumn("place", after_local)
 
     def slots(picks: DataFrame, is_local: bool) -> DataFrame:
         slot = F.col("place").cast("int").alias("slot")
@@ -111,15 +113,12 @@ def whole_corpus_plan(contributions: DataFrame, registers: Registers, rules: Dra
     """One reader for every drawable contribution: its postcode's recipients in turn, or else all of them in turn."""
     origin = ["is_linked", "postcode"]
     pool = measure(_with_origin(drawable(contributions, "postcode", word_count(), rules=rules), registers))
+    nearby = registers.links("target_id").rows.withColumn("is_linked", F.lit(True))
     everyone = recipient_keys(registers.recipients).select("target_id", F.lit(""), F.lit(False))
     circle = Window.partitionBy(*origin)
     # The turns start with another reader in each postcode, so that remainders do not pile up with the same few.
     turn = F.row_number().over(circle.orderBy(lot(rules.seed, "turn", "postcode", "target_id"), "target_id")) - 1
-    readers = lookup(
-        registers.recipient_links.withColumn("is_linked", F.lit(True))
-        .union(everyone)
-        .withColumns({"turn": turn, "n_readers": F.count("*").over(circle)})
-    )
+    readers = lookup(nearby.union(everyone).withColumns({"turn": turn, "n_readers": F.count("*").over(circle)}))
     return (
         shuffled(pool, origin, lot(rules.seed, "plan", "reference"))
         .join(readers.where(F.col("turn") == 0).select(*origin, "n_readers"), origin, "left")
@@ -155,7 +154,7 @@ def disjoint_local(contributions: DataFrame, registers: Registers, rules: DrawRu
     pool, clusters = together(
         contributions.sparkSession,
         lambda: measure(drawable(contributions, "postcode", rules=rules).join(links, "postcode", "left_semi")),
-        lambda: postcode_groups(links, "target_id"),
+        lambda: postcode_groups(registers.links("target_id").rows, "target_id"),
     )
     networks = (
         pool.rows.groupBy("theme", "postcode")

@@ -101,7 +101,7 @@ def neighbour_reach(contributions: DataFrame, registers: Registers, rules: DrawR
     outwards = Window.partitionBy(*DISTRICT).orderBy("hops")
     supplies = F.array(*(F.coalesce(F.sum(name).over(outwards), F.lit(0)) for name in in_stock))
 
-    reach, radius = links.withColumn("hops", F.lit(0)), 0
+    reach, radius = registers.links(*DISTRICT).rows.withColumn("hops", F.lit(0)), 0
     while True:
         is_open_rim = (F.col("hops") == radius) & (F.array_min("supplies") < rules.quota)
         reach, seen = checkpoint_observed(

@@ -141,7 +141,8 @@ def merge_meeting_docs(spark: SparkSession, data_dir: Folders, output_dir: str |
     catalog = Catalog(spark, data_dir)
     scraped = checkpoint(listing.read_report_links(catalog.spread("listing_pages")))
     stored = Database(spark, output_dir).table("meeting_docs").create_if_missing(lambda: catalog["meeting_docs"])
-    return _merge(stored, scraped, "url").select("url", "postcode", "town", "meeting_date", "organiser", "doc", "outcome")
+    merged = _merge(stored, scraped, "url")
+    return merged.select("url", "postcode", "town", "meeting_date", "organiser", "doc", "outcome")
 
 
 def strip_value_fields(spark: SparkSession, data_dir: Folders) -> DataFrame:

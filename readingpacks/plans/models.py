@@ -13,7 +13,7 @@ from readingpacks.operators import corpus, sharing
 from readingpacks.operators.annotations import ANSWER, consensus
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.joins import measure
-from readingpacks.scale.lineage import checkpoint
+from readingpacks.scale.lineage import checkpoint, staged
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.store import Versions
 
@@ -40,7 +40,8 @@ def predict_answer_tags(spark: SparkSession, data_dir: Folders, output_dir: str
     predictions = checkpoint(
         tagging.predict(model, corpus.given_answers(corpus.current(contributions, "responses")))
         .join(labels.withColumnRenamed("tag", "label"), ANSWER, "left")
-        .select("reference", "response_no", "question_id", held_out.alias("held_out"), "label", "predicted_tag", "confidence")
+        .withColumn("held_out", held_out)
+        .select("reference", "response_no", "question_id", "held_out", "label", "predicted_tag", "confidence")
     )
     _report(database, "tag_accuracy", accuracy_report(predictions, "label", "predicted_tag", per=["question_id"]))
     return predictions
@@ -52,7 +53,7 @@ def predict_theme(spark: SparkSession, data_dir: Folders, output_dir: str | None
     The model is stored as ``theme_model``, and its accuracy on held-out contributions as ``theme_accuracy``.
     """
     database, reference = Database(spark, output_dir), F.col("reference")
-    texts = checkpoint(
+    texts = staged(
         corpus.current(Catalog(spark, data_dir).spread("contributions"), theming.own_words()).select(
             reference, theme_of(reference).alias("theme"), is_held_out(reference).alias("held_out"), "words"
         )
@@ -82,7 +83,7 @@ def answer_topics(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEF
 def varied_pack_selection(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Choose each representative's local contributions so that they cover the topics raised in the district evenly.
 
-    ``topics`` lists what a pick speaks of, numbered as by ``answer_topics``. Rare topics are overrepresented on purpose.
+    ``topics`` lists what a pick speaks of, numbered as by ``answer_topics``. Rare topics get more than their share.
     """
     catalog = Catalog(spark, data_dir)
     contributions = catalog["contributions"]

@@ -18,7 +18,7 @@ from readingpacks.operators.draw import Allocation, Draw, recipient_queue
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import Measured, Salting, lookup, measure
-from readingpacks.scale.lineage import checkpoint
+from readingpacks.scale.lineage import checkpoint, staged
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.shelf import Shelf
 from readingpacks.templates import DEFAULT_TEMPLATE, PackTemplate
@@ -102,7 +102,7 @@ class PackRun:
             return
         n_packs = entries.n_rows // self._rules.pack_size
         needed = self.contributions.join(entries.for_join(entries.rows.select("load_no").distinct()), "load_no")
-        rendered = checkpoint(
+        rendered = staged(
             rendering.render_blocks(needed.hint("rebalance"), self._template.block).select(
                 "load_no", reading_minutes(F.col("weighted_words")).alias("minutes"), "block"
             )

@@ -17,7 +17,7 @@ def crosswalk_gaps(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def export_map_layer(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Store and export ``map_layer``: one point per representative, at their district's centre, with their pack's key."""
+    """Store and export ``map_layer``: the centre of each representative's district, with their pack's key."""
     return Database(spark, output_dir).store_and_export("map_layer", Catalog(spark, data_dir).registers().map_layer())
 
 

@@ -1,5 +1,5 @@
 -- uses: drawable_contributions
-WITH judged AS (
+WITH checked AS (
     SELECT entry_no, target_id, reference, theme,
            CASE WHEN reference IS NULL THEN 'no_reference'
                 WHEN entry_no > min(entry_no) OVER (PARTITION BY target_id, reference) THEN 'repeat'
@@ -11,5 +11,5 @@ WITH judged AS (
     FROM ledger LEFT JOIN drawable_contributions USING (reference)
 )
 SELECT entry_no, target_id, reference, coalesce(fault, 'over_quota') AS problem
-FROM judged
+FROM checked
 QUALIFY fault IS NOT NULL OR row_number() OVER (PARTITION BY target_id, theme, fault ORDER BY entry_no) > 25

@@ -3,5 +3,6 @@ SELECT reference, contribution_id, title, published_at, author_id, postcode, n_r
        if(reference IN (SELECT reference FROM current_contributions), 'updated', 'inserted') AS outcome
 FROM newest_exports
 UNION ALL
-SELECT reference, contribution_id, title, published_at, author_id, postcode, coalesce(len(responses), 0)::INTEGER, 'kept'
+SELECT reference, contribution_id, title, published_at, author_id, postcode,
+       coalesce(len(responses), 0)::INTEGER, 'kept'
 FROM current_contributions ANTI JOIN newest_exports USING (reference)

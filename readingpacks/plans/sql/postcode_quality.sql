@@ -1,5 +1,5 @@
 -- uses: build_crosswalk
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            CASE WHEN coalesce(postcode, '') = '' THEN 'missing'
                 WHEN postcode IN (SELECT postcode FROM build_crosswalk) THEN 'linked'
@@ -14,4 +14,4 @@ SELECT postcode, status,
        CASE WHEN status = 'malformed' AND repaired IN (SELECT postcode FROM postal_communes) THEN repaired END
            AS suggestion,
        n_rows, n_authors
-FROM judged
+FROM checked

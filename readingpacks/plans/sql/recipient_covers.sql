@@ -1,6 +1,8 @@
 -- uses: recipient_mailing_list, recipient_links, district_ranks
 WITH authors AS (
-    SELECT target_id, count(DISTINCT author_id) AS n FROM contributions JOIN recipient_links USING (postcode) GROUP BY ALL
+    SELECT target_id, count(DISTINCT author_id) AS n
+    FROM contributions JOIN recipient_links USING (postcode)
+    GROUP BY ALL
 ), joined AS (
     SELECT target_id, count(*) AS n FROM contributions JOIN build_crosswalk USING (postcode) GROUP BY ALL
 ), meetings AS (

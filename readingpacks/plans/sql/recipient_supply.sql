@@ -1,7 +1,7 @@
 -- uses: recipient_mailing_list, recipient_links, drawable_contributions
 WITH local AS (
     SELECT target_id, theme, reference, n_readers,
-           EXISTS (FROM ledger WHERE ledger.target_id = links.target_id AND ledger.reference = pool.reference) AS is_held
+           EXISTS (FROM ledger AS l WHERE l.target_id = links.target_id AND l.reference = pool.reference) AS is_held
     FROM drawable_contributions AS pool
     JOIN (SELECT *, count(*) OVER (PARTITION BY postcode) AS n_readers FROM recipient_links) AS links USING (postcode)
 )

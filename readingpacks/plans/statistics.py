@@ -62,7 +62,9 @@ def daily_participation(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def postcode_activity_map(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Store and export ``postcode_activity``: online participation beside local meetings, one point per postcode."""
     catalog = Catalog(spark, data_dir)
-    layer = participation.postcode_activity(catalog["postal_communes"], catalog["contributions"], catalog["meeting_docs"])
+    layer = participation.postcode_activity(
+        catalog["postal_communes"], catalog["contributions"], catalog["meeting_docs"]
+    )
     return Database(spark, output_dir).store_and_export("postcode_activity", layer)
 
 

@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readingpacks.scale.lineage import checkpoint, checkpoint_counted, checkpoint_observed
+from readingpacks.scale.lineage import checkpoint, checkpoint_observed, staged
 from readingpacks.scale.tasks import per_partition
 
 EDGES_PER_TASK = 500_000
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if seen["first"] == seen["last"]:
             return labels
         between = _renamed(_renamed(merged.drop("task"), "node", names), "leader", names)
-        edges, n_edges = checkpoint_counted(between.where(F.col("node") != F.col("leader")).distinct())
-        if not n_edges:
+        edges = staged(between.where(F.col("node") != F.col("leader")).distinct())
+        if not (n_edges := edges.count()):
             return labels
         edges = edges.repartition(ceil(n_edges / EDGES_PER_TASK), "node", "leader")

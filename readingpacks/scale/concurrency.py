@@ -1,4 +1,4 @@
-"""Submitting independent steps of a job at the same time, so that a small one does not leave the cluster idle."""
+"""Keeping the cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,8 +8,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to spread a large shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """The results of ``steps``, in order. They keep the caller's job group, and a failure waits for the others."""
+    """Submit independent ``steps`` at the same time, and return their results in order.
+
+    They keep the caller's job group, and a failure is raised once the others have ended.
+    """
     with ThreadPoolExecutor(len(steps)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

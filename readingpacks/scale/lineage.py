@@ -50,14 +50,12 @@ def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
     return stored, observation.get
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and tell how many there are, as in :func:`checkpoint_observed`."""
-    stored, measures = checkpoint_observed(rows, n_rows=F.count("*"))
-    return stored, measures["n_rows"]
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder.
 
-
-def stage_by(rows: DataFrame, column: str) -> DataFrame:
-    """Write ``rows`` to the shared folder so that a filter on ``column`` reads only the matching files."""
+    This takes longer to start than a checkpoint. But text takes a fraction of the space, readers skip the columns
+    and partitions that they do not need, and the optimizer sees a true size instead of an inherited estimate.
+    """
     folder = fresh_folder(rows.sparkSession)
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -103,11 +103,11 @@ def _compact(value: object, unwanted: str, dropped: list[str]) -> str:
     if isinstance(value, str):
         return value if isinstance(value, _Number) else encode_basestring(value)
     if isinstance(value, list):
-        return f"[{','.join(_compact(item, unwanted, dropped) for item in value)}]"
+        return "[" + ",".join(_compact(item, unwanted, dropped) for item in value) + "]"
     if isinstance(value, tuple):
         dropped.extend(key for key, _ in value if key == unwanted)
-        kept = (f"{encode_basestring(key)}:{_compact(item, unwanted, dropped)}" for key, item in value if key != unwanted)
-        return f"{{{','.join(kept)}}}"
+        kept = ((key, _compact(item, unwanted, dropped)) for key, item in value if key != unwanted)
+        return "{" + ",".join(f"{encode_basestring(key)}:{text}" for key, text in kept) + "}"
     return {None: "null", True: "true", False: "false"}[value]
 
 

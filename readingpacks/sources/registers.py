@@ -31,7 +31,8 @@ def read_district_communes(registry_files: DataFrame) -> DataFrame:
     checked = records.select(
         F.when(F.size("fields") == len(DISTRICT_FIELDS), F.col("fields")).otherwise(failure).alias("fields")
     )
-    return pad_codes(checked.select(*(F.get("fields", place).alias(name) for place, name in enumerate(DISTRICT_FIELDS))))
+    columns = (F.get("fields", place).alias(name) for place, name in enumerate(DISTRICT_FIELDS))
+    return pad_codes(checked.select(*columns))
 
 
 def read_postal_communes(registry_files: DataFrame) -> DataFrame:
@@ -59,5 +60,5 @@ def read_recipients(registry_files: DataFrame) -> DataFrame:
     entries = lines.where((F.col("line_no") >= RECIPIENT_HEAD_LINES) & (F.col("line") != ""))
     fields = F.split("line", "\t")
     return entries.select(
-        *(F.nullif(F.get(fields, position - 1), F.lit("")).alias(name) for name, position in RECIPIENT_POSITIONS.items())
+        *(F.nullif(F.get(fields, place - 1), F.lit("")).alias(name) for name, place in RECIPIENT_POSITIONS.items())
     )

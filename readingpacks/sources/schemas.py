@@ -12,7 +12,8 @@ RECIPIENT_FIELDS = ("dept", "district", "last_name", "first_name", "sex")
 REPORT_FIELDS = ("postcode", "town", "meeting_date", "organiser", "url", "doc")
 
 _FORM = f"{_text(*FORM_FIELDS)}, responses array<struct<{_text('question_id', 'question', 'answer')}>>"
-_RANKS = f"{_text('dept', 'district')}, n_authors bigint, n_contributions bigint, rank_national bigint, rank_dept bigint"
+_COUNTS = "n_authors bigint, n_contributions bigint"
+_RANKS = f"dept string, district string, {_COUNTS}, rank_national bigint, rank_dept bigint"
 _ACCURACY = "n_held_out bigint, accuracy double, baseline_accuracy double"
 _EXPORT_ORIGIN = "exported_at timestamp, record_no bigint, document_no int"
 
@@ -46,8 +47,7 @@ STORED = {
     "map_layer": f"{_text('dept', 'district', 'first_name', 'last_name', 'url')}, longitude double, latitude double",
     "incoming_contributions": f"{_EXPORT_ORIGIN}, {_FORM}",
     "postcode_activity": (
-        "postcode string, longitude double, latitude double, "
-        "n_authors bigint, n_contributions bigint, n_reports bigint, n_meetings bigint"
+        f"postcode string, longitude double, latitude double, {_COUNTS}, n_reports bigint, n_meetings bigint"
     ),
     "finished_packs": "target_id string, folder string, reading_hours bigint",
     "author_sketches": "department string, day date, authors binary",

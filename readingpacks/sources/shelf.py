@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readingpacks.functions.names import folder_name
 from readingpacks.scale.joins import Measured
-from readingpacks.scale.lineage import stage_by
+from readingpacks.scale.lineage import staged
 from readingpacks.sources.catalog import Database
 from readingpacks.sources.store import Versions
 
@@ -27,7 +27,7 @@ class Shelf:
 
     def finished(self) -> DataFrame:
         """``target_id``, ``folder`` and ``reading_hours`` of every finished pack."""
-        return self._finished.read()
+        return self._finished.read().withColumn("folder", F.concat(F.lit(self.instalments.location.path), "folder"))
 
     def pending(self, targets: DataFrame) -> DataFrame:
         """The rows of ``targets`` that have no finished pack."""
@@ -45,9 +45,9 @@ class Shelf:
             self._put_instalment(sections, hours.rows)
             return
         instalment = F.pmod(F.xxhash64("target_id"), F.lit(n_instalments))
-        staged = stage_by(sections.withColumn("instalment", instalment), "instalment")
+        in_turn = staged(sections.withColumn("instalment", instalment).hint("rebalance", "instalment"), "instalment")
         for number in range(n_instalments):
-            self._put_instalment(staged.where(F.col("instalment") == number), hours.rows.where(instalment == number))
+            self._put_instalment(in_turn.where(F.col("instalment") == number), hours.rows.where(instalment == number))
 
     def _put_instalment(self, sections: DataFrame, hours: DataFrame) -> None:
         with self.instalments.writing(full=False) as folder:
@@ -55,5 +55,7 @@ class Shelf:
             in_order.select("text", "pack").write.option("maxRecordsPerFile", 0).partitionBy("pack").text(
                 folder, compression="gzip"
             )
-        folders = F.concat(F.lit(f"{folder}/pack="), folder_name(F.col("target_id")))
+        # Paths are stored relative to the shelf, so that the output folder can be moved.
+        relative = folder.removeprefix(self.instalments.location.path)
+        folders = F.concat(F.lit(f"{relative}/pack="), folder_name(F.col("target_id")))
         self._finished.append(hours.withColumn("folder", folders))

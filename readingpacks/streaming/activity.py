@@ -37,6 +37,7 @@ def stream_district_ranks(spark: SparkSession, data_dir: Folders, output_dir: st
 
 
 def _add_up_hours(changes: DataFrame) -> DataFrame:
+    """``n_rows`` comes as a running total, so the largest counts; ``n_references`` comes as what a batch added."""
     return changes.groupBy(*_HOUR).agg(F.max("n_rows").alias("n_rows"), F.sum("n_references").alias("n_references"))
 
 
@@ -57,7 +58,8 @@ def stream_hourly_submissions(spark: SparkSession, data_dir: Folders, output_dir
     )
 
     def store(counts: DataFrame, batch_id: int) -> None:
-        hours.upsert(counts.withColumn("n_references", (F.col("is_new") & reference.isNotNull()).cast("long")), batch_id)
+        is_new_reference = F.col("is_new") & reference.isNotNull()
+        hours.upsert(counts.withColumn("n_references", is_new_reference.cast("long")), batch_id)
 
     catch_up(
         database,

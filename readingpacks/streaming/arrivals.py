@@ -55,8 +55,10 @@ def stream_annotated_answers(spark: SparkSession, data_dir: Folders, output_dir:
     """
     catalog, database = Catalog(spark, data_dir), Database(spark, output_dir)
     table = database.table("annotated_answers")
-    answers = given_answers(catalog.stream("contributions")).select(
-        "load_no", "response_no", *ANSWER, "postcode", "answer", F.pmod(F.hash("load_no"), F.lit(ANSWER_SALTS)).alias("salt")
+    answers = (
+        given_answers(catalog.stream("contributions"))
+        .select("load_no", "response_no", *ANSWER, "postcode", "answer")
+        .withColumn("salt", F.pmod(F.hash("load_no"), F.lit(ANSWER_SALTS)))
     )
     tags = (
         catalog.stream("annotations")

@@ -9,7 +9,8 @@ from tests.support import LONG_QUESTION
 POSTCODES = ["01100", "01200", "01300", "01400", "02100", "13001", "1301", "20100", "69009", "75015", "97139", "98800"]
 ODD_POSTCODES = [None, "", "00000", "75", "750150", "97", "971", "1100", "01 100", "01100\n", "99999", "AB123", "０１１００"]
 ANSWERS = [
-    *(None, "", " ", "\u00a0\u2028\x1c\x85", "\u200b", "Oui", "OUI", "non", "Non", "oui ", "non\n", "a", "ß", "ßa", "ÿa"),
+    *(None, "", " ", "\u00a0\u2028\x1c\x85", "\u200b"),
+    *("Oui", "OUI", "non", "Non", "oui ", "non\n", "a", "ß", "ßa", "ÿa"),
     "l’état , c’est 5% .  Et “x^2” &amp;gt; «y» \\ {z}_~#$",
     "cœur à 5€\r\nsuite 😀😀 e\u0301 2019. Fin\x7f\x01",
     "transports impôts services écoles " * 50,
@@ -76,8 +77,9 @@ def awkward_tables(seed: int, n_rows: int = 900) -> dict[str, list]:
         return pick([*[text] * 8, text[:-2], text + "}", None, ""])
 
     stock = [contribution() for _ in range(n_rows)]
-    depts, districts, communes = ["1", "01", "2", "13", "75", "2A", "ZA", "ZN", "971", None], ["1", "2", "003", None], ["55", "56", "101", "1001", "", None]
-    postal = [f"{dept}{commune}" for dept in ("01", "02", "13", "2A", "97", "98", "71") for commune in ("055", "101", "001")]
+    depts = ["1", "01", "2", "13", "75", "2A", "ZA", "ZN", "971", None]
+    districts, communes = ["1", "2", "003", None], ["55", "56", "101", "1001", "", None]
+    postal = [dept + town for dept in ("01", "02", "13", "2A", "97", "98", "71") for town in ("055", "101", "001")]
     return {
         "contributions": [pick(stock) | {"load_no": number} for number in numbers()],
         "export_records": [
@@ -130,5 +132,7 @@ def awkward_tables(seed: int, n_rows: int = 900) -> dict[str, list]:
             )
             for _ in range(30)
         ],
-        "departments": [(pick(["01", "2A", "20", "75", "971", None]), pick([None, "Val", "Côte_d'Or"])) for _ in range(12)],
+        "departments": [
+            (pick(["01", "2A", "20", "75", "971", None]), pick([None, "Val", "Côte_d'Or"])) for _ in range(12)
+        ],
     }

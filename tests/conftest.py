@@ -7,11 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from readingpacks.operators import annotations, ledger
-from readingpacks.scale import components, joins, sampling
 from readingpacks.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import lowered_thresholds, write_tables
 
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -52,15 +50,6 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Lowers every threshold, so that small tables take the paths meant for large ones."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(sampling, "ROWS_PER_BAND", 5)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
-    monkeypatch.setattr(ledger, "READERS_PER_TILE", 3)
-    monkeypatch.setattr(annotations, "MAX_VOTES_PER_WINDOW", 10)
-    with settings(
-        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    ):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with lowered_thresholds(spark):
         yield

@@ -1,7 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
 import gzip
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from readingpacks.operators import annotations, ledger
+from readingpacks.scale import components, joins, sampling
 from readingpacks.sources.catalog import Database
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.schemas import INPUTS
@@ -31,7 +32,8 @@ LONG_QUESTION = "Que faudrait-il changer en premier lieu ?"
 def arrow_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows of an input table, as tuples or as mappings whose missing columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(INPUTS[name]))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    mappings = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(mappings, schema)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
@@ -96,20 +98,23 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for one, other in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         for name, value in one.items():
-            both_float = isinstance(value, float) and isinstance(other[name], float)
-            is_same = math.isclose(value, other[name], rel_tol=1e-9, abs_tol=1e-9) if both_float else value == other[name]
-            assert is_same, f"{name}: {one} instead of {other}"
+            found = pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+            assert found == other[name], f"{name}: {one} instead of {other}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    """A result has the columns, types and rows that the SQL gives on the same folder."""
-    actual, expected = frame.toArrow(), run_sql(folder, sql)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows."""
     assert actual.column_names == expected.column_names
     for one, other in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(one.type) or one.type == other.type, f"{one} instead of {other}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+    """A result is what the SQL gives on the same folder."""
+    assert_same_table(frame.toArrow(), run_sql(folder, sql))
+
+
 def documents(spark: SparkSession, output_dir: str | Path) -> dict[str, str]:
     """The text of every finished pack, by target."""
     texts = {}
@@ -138,6 +143,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def lowered_thresholds(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths that are meant for large ones."""
+    with (
+        mock.patch.multiple(joins, MAX_BROADCAST_BYTES=0, ROWS_PER_SALT=5),
+        mock.patch.object(sampling, "ROWS_PER_BAND", 5),
+        mock.patch.object(components, "EDGES_PER_TASK", 20),
+        mock.patch.object(ledger, "READERS_PER_TILE", 3),
+        mock.patch.multiple(annotations, MAX_VOTES_PER_WINDOW=10, VOTES_PER_TASK=100),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+    ):
+        yield
+
+
 def stated(folder: str, name: str) -> list[dict]:
     """The rows of one of the library's SQL statements."""
     return run_sql(folder, statement(name)).to_pylist()

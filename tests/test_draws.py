@@ -17,7 +17,8 @@ class Facts:
         listed = sorted(stated(folder, "recipient_mailing_list"), key=lambda row: row["list_no"])
         self.recipients = [row["target_id"] for row in listed]
         self.areas = {row["target_id"]: row["department"] for row in stated(folder, "areas")}
-        self.with_authors = {row["postcode"] for row in read_table(folder, "contributions") if row["author_id"] is not None}
+        versions = read_table(folder, "contributions")
+        self.with_authors = {row["postcode"] for row in versions if row["author_id"] is not None}
         self.links, self.held, self.by_prefix = defaultdict(set), defaultdict(set), defaultdict(set)
         for row in stated(folder, "recipient_links"):
             self.links[row["target_id"]].add(row["postcode"])
@@ -188,7 +189,8 @@ def test_the_chain_of_neighbours_may_be_long(spark, tmp_path):
     chain = seats(**{f"Seat{number}": [f"{number:05d}", f"{number + 1:05d}"] for number in range(1, 41)})
     contributions = loaded([form("1-1", "00001"), form("1-2", "00001"), form("2-1", "00041")])
     data = write_tables(tmp_path, contributions=contributions, **chain)
-    reach = tuples(draws.neighbour_fallback_reach(spark, data, DrawRules(quota=2)), "theme", "district", "hops", "n_available")
+    result = draws.neighbour_fallback_reach(spark, data, DrawRules(quota=2))
+    reach = tuples(result, "theme", "district", "hops", "n_available")
     assert reach[:40] == [("1", f"{hops + 1:02d}", hops, 2) for hops in range(40)]
     assert {(theme, hops, n) for theme, _, hops, n in reach[40:]} == {("2", None, 1), ("3", None, 0), ("4", None, 0)}
 

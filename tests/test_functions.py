@@ -41,7 +41,8 @@ def test_cleaning_may_keep_unicode(spark):
 
 
 def test_blank_is_what_python_calls_white_space(spark):
-    check(spark, text.has_content, {None: False, "": False} | {chr(code): not chr(code).isspace() for code in range(0x3100)})
+    characters = {chr(code): not chr(code).isspace() for code in range(0x3100)}
+    check(spark, text.has_content, {None: False, "": False} | characters)
 
 
 def test_a_template_may_only_name_known_fields(spark):
@@ -101,7 +102,8 @@ def test_names(spark):
 def test_times_ignore_every_zone(spark):
     in_daylight_saving_gap = "2023-03-26T02:40:59.9+11:00"
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
-        check(spark, dates.published_day, {in_daylight_saving_gap: date(2023, 3, 26), "2023-02-30": None, "2023-2-3": None})
+        days = {in_daylight_saving_gap: date(2023, 3, 26), "2023-02-30": None, "2023-2-3": None}
+        check(spark, dates.published_day, days)
         check(
             spark,
             lambda value: dates.start_of_period(dates.published_time(value), 30),

@@ -58,11 +58,13 @@ def test_forms_are_read_strictly_and_the_rest_is_quarantined(spark, tmp_path):
 
 
 def test_stripping_drops_only_the_named_member(spark, tmp_path):
-    payload = (
-        '{ "z": [{"value": {"value": 1}, "formattedValue": "the \\"value\\": \\u00e9\\/\\u001F\\n"}, [{"val\\u0075e": 2}]],'
-        ' "Value": 1.50, "big": 1E400, "z": [null, true, {}], "value": null }'
+    payload = r"""{
+        "z": [{"value": {"value": 1}, "formattedValue": "the \"value\": \u00e9\/\u001F\n"}, [{"val\u0075e": 2}]],
+        "Value": 1.50, "big": 1E400, "z": [null, true, {}], "value": null
+    }"""
+    expected = (
+        r'{"z":[{"formattedValue":"the \"value\": é/\u001f\n"},[{}]],"Value":1.50,"big":1E400,"z":[null,true,{}]}'
     )
-    expected = '{"z":[{"formattedValue":"the \\"value\\": é/\\u001f\\n"},[{}]],"Value":1.50,"big":1E400,"z":[null,true,{}]}'
     data = write_tables(tmp_path, export_records=exports(payload, expected, '{"a": "\\ud83d\\ude00\\ud83d"}'))
     assert tuples(ingest.strip_value_fields(spark, data)) == [
         (1, 1, expected, 3, len(expected)),
@@ -158,7 +160,8 @@ def test_rejections_are_counted_per_file_and_reason(spark, tmp_path):
 
 def test_district_codes_are_padded(spark, tmp_path):
     content = 'a,b,c,d,e,f,g\n1, Val ,4,"Île, ""bas""\nbis",2,,""\n971,,1234,,003,,\n,,4,,,,\n'.encode()
-    assert tuples(ingest.load_district_table(spark, write_tables(tmp_path, registry_files=[("districts.csv", content)]))) == [
+    data = write_tables(tmp_path, registry_files=[("districts.csv", content)])
+    assert tuples(ingest.load_district_table(spark, data)) == [
         (None,) * 7,
         ("01", " Val ", "01004", 'Île, "bas"\nbis', "02", None, ""),
         ("71", None, "71234", None, "03", None, None),
@@ -233,7 +236,7 @@ def test_the_latest_page_wins_a_report(spark, tmp_path):
 
     data = write_tables(
         tmp_path / "data",
-        meeting_docs=[{"url": "/a"}, {"url": "/k", "doc": "a"}, {"url": "/k", "town": "Z", "doc": "z"}, {"doc": "no url"}],
+        meeting_docs=[{"url": "/a"}, {"url": "/k", "doc": "a"}, {"url": "/k", "town": "Z", "doc": "z"}, {"doc": "x"}],
         listing_pages=[page(9, 1, ("/a", "old"), ("/n", "new")), page(1, 2, ("/a", "first"), ("/a", "last"))],
     )
     merged = tuples(ingest.merge_meeting_docs(spark, data, tmp_path / "out"), "url", "doc", "outcome")

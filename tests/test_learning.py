@@ -1,9 +1,8 @@
-"""What is learned from the text and the annotations, judged on held-out data or against brute force."""
+"""What is learned from the text and the annotations, checked on held-out data or against brute force."""
 
 from collections import Counter, defaultdict
 from statistics import fmean
 
-import pytest
 from pyspark.sql import functions as F
 
 from readingpacks.learning import tagging, theming
@@ -26,7 +25,7 @@ def reliability_by_hand(folder):
                 for_tag = sum(reliability[other["annotator"]] for other in votes if other["tag"] == vote["tag"])
                 supports[vote["annotator"]].append(for_tag / in_all)
         reliability = {annotator: fmean(values) for annotator, values in supports.items()}
-    return [{"annotator": key, "n_votes": len(values), "reliability": reliability[key]} for key, values in supports.items()]
+    return [{"annotator": key, "n_votes": len(supports[key]), "reliability": reliability[key]} for key in supports]
 
 
 def test_annotator_reliability(spark, sample):
@@ -91,7 +90,8 @@ def test_held_out_labels_never_reach_the_stored_tag_model(spark, tmp_path):
         annotations=[("1", reference, "q1", tag, 1, 1.0) for reference, _, tag in examples],
     )
     models.predict_answer_tags(spark, data, tmp_path / "out")
-    later = write_tables(tmp_path / "later", contributions=loaded([form("a", None, "Un AUTOBUS"), form("b", None, "lycée")]))
+    new_forms = [form("a", None, "Un AUTOBUS"), form("b", None, "lycée")]
+    later = write_tables(tmp_path / "later", contributions=loaded(new_forms))
     model = Database(spark, tmp_path / "out").table("tag_model").read()
     suggested = tagging.predict(model, corpus.given_answers(Catalog(spark, later)["contributions"]))
     assert tuples(suggested, "reference", "predicted_tag") == [("a", "transport"), ("b", "school")]
@@ -109,7 +109,8 @@ def test_themes_are_told_from_the_text(spark, sample, tmp_path):
 
 def test_the_stored_theme_model_knows_only_the_training_themes(spark, tmp_path):
     forms = [form("2-1", None, "climat"), form("4-1", None, "guichet"), form("1-5", None, "scrutin"), form("x")]
-    predictions = models.predict_theme(spark, write_tables(tmp_path / "data", contributions=loaded(forms)), tmp_path / "out")
+    data = write_tables(tmp_path / "data", contributions=loaded(forms))
+    predictions = models.predict_theme(spark, data, tmp_path / "out")
     assert {theme for (theme,) in tuples(predictions, "predicted_theme")} == {"2", "4"}
     later = spark.range(1).withColumn("words", F.lit(["guichet"]))
     model = models.stored_theme_model(Database(spark, tmp_path / "out"))
@@ -122,7 +123,8 @@ def checked_topics(spark, folder):
         for row in stated(folder, "classify_answers")
         if row["kind"] == "free_text" and row["reference"][:1] in THEMES
     }
-    rows = [row | answers.pop((row["reference"], row["response_no"])) for row in records(models.answer_topics(spark, folder))]
+    assigned = records(models.answer_topics(spark, folder))
+    rows = [row | answers.pop((row["reference"], row["response_no"])) for row in assigned]
     assert not answers
     assert all(len({row["topic"] for row in same}) == 1 for same in grouped(rows, "theme", "answer").values())
     for (_, topic), members in grouped(rows, "theme", "topic").items():
@@ -138,7 +140,8 @@ def test_topics_line_up_with_the_volunteers_tags(spark, sample):
 
     def purity(*keys):
         groups = grouped(tagged, *keys).values()
-        return sum(commonest(labels[row["reference"], row["question_id"]] for row in rows)[1] for rows in groups) / len(tagged)
+        n_alike = sum(commonest(labels[row["reference"], row["question_id"]] for row in rows)[1] for rows in groups)
+        return n_alike / len(tagged)
 
     assert len(tagged) >= 500 and purity("theme", "topic") >= purity("theme") + 0.25
 
@@ -165,8 +168,8 @@ def test_varied_packs_span_more_tags_than_blind_ones(spark, large_sample):
     tag_of = {reference: tag for (reference, _), tag in sorted(majority_tags(large_sample).items(), reverse=True)}
 
     def share_of_like_pairs(picks):
-        tagged = [row for row in records(picks) if row["reference"] in tag_of]
-        chapters = [Counter(tag_of[row["reference"]] for row in rows) for rows in grouped(tagged, "target_id", "theme").values()]
+        tagged = grouped((row for row in records(picks) if row["reference"] in tag_of), "target_id", "theme")
+        chapters = [Counter(tag_of[row["reference"]] for row in rows) for rows in tagged.values()]
         alike = sum(n * (n - 1) for chapter in chapters for n in chapter.values())
         return alike / sum(chapter.total() * (chapter.total() - 1) for chapter in chapters)
 

@@ -87,7 +87,8 @@ def test_a_block_follows_its_template(spark, tmp_path):
         follow_up="|U <<answer>>",
     )
     rendered = texts.render_contributions(spark, write_tables(tmp_path, contributions=loaded([row])), template)
-    assert rendered.first().block == f"Titre 5\\%|Ab\\_1|2023-02-03|F Un.\\newline\r\ndeux|Y {LONG_QUESTION} OUI|U Suite"
+    answers = f"|F Un.\\newline\r\ndeux|Y {LONG_QUESTION} OUI|U Suite"
+    assert rendered.first().block == r"Titre 5\%|Ab\_1|2023-02-03" + answers
 
 
 def test_recipient_packs_agree_with_the_ledger_and_are_written_once(spark, village, tmp_path):
@@ -102,7 +103,7 @@ def test_recipient_packs_agree_with_the_ledger_and_are_written_once(spark, villa
     assert sorted(written) == ["Bourg,A", "Hameau,A", "Loin,A"]
     for target, text in written.items():
         held = dict.fromkeys(reference for _, reader, reference in ledger if reader == target and reference != "1-gone")
-        chapters = [[label, *(f"{{{ref}}}" for ref in held if ref[0] == theme)] for theme, label in THEME_LABELS.items()]
+        chapters = [[THEME_LABELS[theme], *(f"{{{ref}}}" for ref in held if ref[0] == theme)] for theme in THEMES]
         assert_in_order(text, [r"\begin{document}", *sum(chapters, []), "minimum : 1.", r"\end{document}"])
         assert text.count(r"\section") == 8
     cover = ["Madame la députée A Bourg", "circonscription : 8.", "1ère", "2 documents concernant 1 réunion"]
@@ -168,7 +169,8 @@ def test_a_resumed_run_writes_only_the_missing_packs(spark, tmp_path, monkeypatc
         unfinished.write_bytes(unfinished.read_bytes()[:12])
 
     outcomes = [(reader, "skipped" if reader in finished else "written", 8) for reader in readers]
-    assert tuples(packs.resume_packs(spark, data, out, PAIRS, template)) == sorted([*outcomes, ("short", "off_quota", 1)])
+    resumed = packs.resume_packs(spark, data, out, PAIRS, template)
+    assert tuples(resumed) == sorted([*outcomes, ("short", "off_quota", 1)])
     body = "".join(f"#\n{theme}-7\n{theme}-0\n" for theme in THEMES)
     assert documents(spark, out) == {reader: reader.replace("_", r"\_") + f"\n{body}1 h\n" for reader in readers}
     assert files_under(out / "packs/00000001-part") == untouched

@@ -1,31 +1,43 @@
-"""Every job whose result SQL can state returns what that statement does."""
+"""Every job whose result SQL can state returns what that statement does, and the others accept empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from readingpacks.cli import jobs
 from readingpacks.statements import has_statement, statement
-from tests.support import assert_matches_sql, records
+from tests.support import assert_same_table, lowered_thresholds, run_sql
 
-STATED = {name: job for name, job in jobs().items() if has_statement(name)}
-UNSTATED = {name: job for name, job in jobs().items() if name not in STATED and name != "import_deliveries"}
+JOBS = {name: job for name, job in jobs().items() if name != "import_deliveries"}
+ROWS_WITHOUT_INPUT = {"prepare_database": 10, "area_packs": 99, "top_up_ledger": 99 * 100}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    assert_matches_sql(STATED[name](spark, sample), sample, statement(name))
+@pytest.fixture(scope="class")
+def folder(request):
+    """The awkward tables are treated as if they were too large to broadcast."""
+    with lowered_thresholds(request.getfixturevalue("spark")) if request.param == "awkward" else nullcontext():
+        yield request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts(spark, awkward, as_if_large, name):
-    assert_matches_sql(STATED[name](spark, awkward), awkward, statement(name))
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The results of the selected jobs. Several run at a time, because one small job cannot keep the cores busy."""
+    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.cls is request.cls)
+    with ThreadPoolExecutor(5) as threads:
+        yield {name: threads.submit(lambda job=JOBS[name]: job(spark, folder).toArrow()) for name in selected}
+        threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(STATED[name](spark, empty), empty, statement(name))
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"], indirect=True)
+class TestStatedJobs:
+    @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
+    def test_result_equals_the_statement(self, folder, results, name):
+        assert_same_table(results[name].result(), run_sql(folder, statement(name)))
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_other_jobs_accept_empty_tables(spark, empty, name):
-    rows_without_input = {"prepare_database": 10, "area_packs": 99, "top_up_ledger": 99 * 100}
-    assert len(records(UNSTATED[name](spark, empty))) == rows_without_input.get(name, 0)
+@pytest.mark.parametrize("folder", ["empty"], indirect=True)
+class TestOtherJobs:
+    @pytest.mark.parametrize("name", [name for name in JOBS if not has_statement(name)])
+    def test_empty_tables_are_accepted(self, results, name):
+        assert len(results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

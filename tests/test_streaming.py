@@ -121,7 +121,8 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
 
 def test_a_backlog_is_cut_into_batches_and_undated_rows_are_set_aside(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(catalog, "MAX_BYTES_PER_BATCH", 1)
-    for row in loaded(form("1-1", published_at=time) for time in ("2023-02-03 10:59:59", "soon", "2023-02-03T10:00:00")):
+    times = ("2023-02-03 10:59:59", "soon", "2023-02-03T10:00:00")
+    for row in loaded(form("1-1", published_at=time) for time in times):
         deliver(tmp_path / "data", "contributions", [row])
     hours = activity.stream_hourly_submissions(spark, tmp_path / "data", tmp_path / "out")
     undated = Database(spark, tmp_path / "out").table("undated_submissions")
