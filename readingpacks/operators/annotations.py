@@ -47,9 +47,11 @@ def top_tags(annotations: DataFrame, contributions: DataFrame, registers: Regist
     per_district = (
         Salting(carried.rows, ["reference"], at_most=carried.n_rows)
         .join(carried.rows, current_with_theme(contributions, "postcode"), spread_by="tag")
+        .groupBy("postcode", "theme", "tag")
+        .count()
         .join(registers.district_links, "postcode")
         .groupBy(*DISTRICT, "theme", "tag")
-        .agg(F.count("*").alias("n_contributions"))
+        .agg(F.sum("count").alias("n_contributions"))
     )
     best = top_rows(per_district, [*DISTRICT, "theme"], [F.desc("n_contributions"), "tag"], n, "place")
     return best.select(*DISTRICT, "theme", "place", "tag", "n_contributions")

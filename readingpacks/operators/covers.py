@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.functions.names import counted, honorific, ordinal
+from readingpacks.operators.counting import cohorts, distinct_members, mentions
 from readingpacks.operators.geography import DISTRICT, Registers, mailing_list
-from readingpacks.operators.participation import authors, cohorts, distinct_members, with_ranks
+from readingpacks.operators.participation import with_ranks
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import lookup
 from readingpacks.scale.lineage import checkpoint
@@ -18,21 +19,22 @@ def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, register
         lambda: lookup(registers.paths().groupBy("target_id", "postcode").agg(F.sum("n_paths").alias("n_paths"))),
         lambda: registers.district_links,
     )
-    local_authors = checkpoint(cohorts(authors(contributions), links))
-    ranks = with_ranks(distinct_members(local_authors, district_links, DISTRICT))
-    paths = contributions.join(links, "postcode").groupBy("target_id").agg(F.sum("n_paths").alias("n_joined_rows"))
     meeting = F.concat("meeting_date", "postcode", "town")
-    meetings = (
-        meeting_docs.join(links, "postcode")
+    mentioned = mentions(contributions, {"authors": "author_id"}).union(mentions(meeting_docs, {"meetings": meeting}))
+    local = checkpoint(cohorts(mentioned, links))
+    ranks = with_ranks(distinct_members(local.where(F.col("kind") == "authors"), district_links, DISTRICT, ["authors"]))
+    row_counts = (
+        mentioned.groupBy("postcode")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("authors", "meetings")))
+        .join(links, "postcode")
         .groupBy("target_id")
-        .agg(F.count("*").alias("n_reports"), F.count_distinct(meeting).alias("n_meetings"))
+        .agg(F.sum(F.col("authors") * F.col("n_paths")).alias("n_joined_rows"), F.sum("meetings").alias("n_reports"))
     )
     figures = (
         mailing_list(registers.recipients)
-        .join(ranks.select(*DISTRICT, "rank_national", "rank_dept"), DISTRICT, "left")
-        .join(distinct_members(local_authors, links, ["target_id"]), "target_id", "left")
-        .join(paths, "target_id", "left")
-        .join(meetings, "target_id", "left")
+        .join(ranks.drop("n_authors"), DISTRICT, "left")
+        .join(distinct_members(local, links, ["target_id"], ["authors", "meetings"]), "target_id", "left")
+        .join(row_counts, "target_id", "left")
         .fillna(0, ["n_authors", "n_joined_rows", "n_reports", "n_meetings"])
     )
     took_part = F.col("n_authors") > 0

@@ -21,7 +21,7 @@ from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.joins import Measured, measure
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import top_rows
-from readingpacks.scale.sampling import distinct_positions, lot, queue_positions, shuffled
+from readingpacks.scale.sampling import independent_samples, lot, queue_positions, shuffled
 
 CHAPTER = ["target_id", "theme"]
 
@@ -84,21 +84,12 @@ class _Tier:
         return self.is_for & (F.col("n_wanted") > 0)
 
 
-def lowest_lots(candidates: DataFrame, n: int, seed: int) -> DataFrame:
-    """Up to ``n`` random candidates per chapter, numbered by ``place``.
-
-    A lot depends on the target, so districts that share a city read different contributions.
-    """
-    order = [lot(seed, "local", "target_id", "reference"), "reference"]
-    return top_rows(candidates.select(*CHAPTER, "reference"), CHAPTER, order, n, "place")
-
-
 def recipient_queue(contributions: DataFrame, registers: Registers) -> DataFrame:
     """Each recipient's ``list_no``, and whether their postcodes have no author at all (``is_silent``)."""
-    active = contributions.dropna(subset=["author_id"]).join(registers.recipient_links, "postcode")
-    heard = active.select("target_id", F.lit(True).alias("is_heard")).distinct()
+    active = contributions.dropna(subset=["author_id"]).select("postcode").distinct()
+    heard = active.join(registers.recipient_links, "postcode").groupBy("target_id").count()
     listed = mailing_list(registers.recipients).join(heard, "target_id", "left")
-    return listed.select("target_id", "list_no", F.isnull("is_heard").alias("is_silent"))
+    return listed.select("target_id", "list_no", F.isnull("count").alias("is_silent"))
 
 
 def _as_lists(rows: DataFrame, name: str) -> DataFrame:
@@ -139,12 +130,11 @@ class Draw:
         Tier 1 is their own postcodes, whoever else reads them. Tier 2, for the silent ones, is contributions from
         outside the mainland, and tier 3 is any contribution. These two hand out only what nobody holds, in list order.
         """
-        local = self._pool.join(registers.recipient_links, "postcode")
         free = self._pool
         if ledger is not None:
             free = free.join(ledger.select("reference").distinct(), "reference", "left_anti")
         tiers = [
-            _Tier(F.lit(True), partial(self._among, local)),
+            _Tier(F.lit(True), partial(self._from_postcodes, registers.recipient_links)),
             _Tier(F.col("is_silent"), partial(self._dealt, free.where(is_out_of_area(F.col("postcode"))), "abroad")),
             _Tier(F.lit(True), partial(self._dealt, free, "anywhere")),
         ]
@@ -157,9 +147,8 @@ class Draw:
         independently of each other, and there is no national fallback.
         """
         code, eligible = F.col("target_id"), F.lit(True) if eligible is None else eligible
-        by_area = self._pool.withColumn("target_id", F.explode(enclosing_areas(F.col("postcode"))))
         tiers = [
-            _Tier(eligible, partial(self._among, by_area)),
+            _Tier(eligible, self._from_own_area),
             _Tier(eligible & (department_of(code) != code), self._from_department),
         ]
         return self._fill(self._chapters(areas, ledger), tiers)
@@ -193,10 +182,10 @@ class Draw:
                 chapters = measure(_take(chapters.rows, shortlists, number), **figures)
         return Allocation(chapters.rows, tiers[0].is_for, bool(chapters.figures["has_picks"]))
 
-    def _among(self, candidates: DataFrame, waiting: DataFrame, chapters: Measured) -> DataFrame:
-        """Each chapter draws among its own candidates, regardless of the others."""
-        wanted = candidates.join(chapters.for_join(waiting.select(*CHAPTER)), CHAPTER)
-        return lowest_lots(wanted, self._quota, self._seed)
+    def _from_postcodes(self, links: DataFrame, waiting: DataFrame, _: Measured) -> DataFrame:
+        """Recipients draw independently, so districts that share a city read different contributions."""
+        access = waiting.select(*CHAPTER).join(links, "target_id")
+        return independent_samples(self._pool, ["postcode", "theme"], access, CHAPTER, self._quota, self._seed)
 
     def _dealt(self, pool: DataFrame, purpose: str, waiting: DataFrame, chapters: Measured) -> DataFrame:
         """What no earlier tier picked is shuffled and dealt in list order, so no contribution goes to two chapters."""
@@ -206,16 +195,14 @@ class Draw:
         turns = queue_positions(waiting.select(*CHAPTER, "list_no", "n_wanted"), ["theme"], ["list_no"])
         return turns.join(deck, ["theme", "position"]).withColumnRenamed("position", "place")
 
-    def _from_department(self, waiting: DataFrame, chapters: Measured) -> DataFrame:
-        """Each area names random positions in its department's list, so the two are never joined in full."""
-        group = ["department", "theme"]
-        short = waiting.select(*CHAPTER, department_of(F.col("target_id")).alias("department"))
-        by_department = self._pool.select("reference", "theme", department_of(F.col("postcode")).alias("department"))
-        supply = measure(by_department.join(chapters.for_join(short), group, "left_semi"))
-        positions = distinct_positions(F.col("count"), F.lit(self._quota), lot(self._seed, "positions", *CHAPTER))
-        return (
-            short.join(supply.rows.groupBy(*group).count(), group)
-            .withColumn("position", F.explode(positions))
-            .join(shuffled(supply, group, lot(self._seed, "department", "reference")), [*group, "position"])
-            .withColumn("place", lot(self._seed, "order", "target_id", "reference"))
-        )
+    def _from_own_area(self, waiting: DataFrame, chapters: Measured) -> DataFrame:
+        """A contribution lies in two areas at most, so each area can simply keep its lowest lots."""
+        by_area = self._pool.withColumn("target_id", F.explode(enclosing_areas(F.col("postcode"))))
+        candidates = by_area.join(chapters.for_join(waiting), CHAPTER, "left_semi")
+        by_lot = [lot(self._seed, "own area", "target_id", "reference"), "reference"]
+        return top_rows(candidates, CHAPTER, by_lot, self._quota, "place")
+
+    def _from_department(self, waiting: DataFrame, _: Measured) -> DataFrame:
+        access = waiting.select(*CHAPTER, department_of(F.col("target_id")).alias("department"))
+        pool = self._pool.select("reference", "theme", department_of(F.col("postcode")).alias("department"))
+        return independent_samples(pool, ["department", "theme"], access, CHAPTER, self._quota, self._seed)

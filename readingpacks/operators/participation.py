@@ -4,8 +4,6 @@ A postcode may touch several districts. Its contributions then count in full for
 districts do not add up to the national ones.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,56 +11,14 @@ from readingpacks.functions.codes import reported_department, theme_of
 from readingpacks.functions.dates import published_day
 from readingpacks.functions.forms import says_yes
 from readingpacks.operators.corpus import current, current_with_theme, word_count
+from readingpacks.operators.counting import cohorts, distinct_members, mentions, new_members
 from readingpacks.operators.geography import DISTRICT, Registers, postal_zones, postcode_locations
 from readingpacks.rules import THEMES
 from readingpacks.scale.joins import lookup
 from readingpacks.scale.lineage import checkpoint
 
-_MEMBER_COLUMNS = ["author_id", "contribution_id"]
-_COHORT = ["is_author", "cohort", "n_members"]
-
-
-def members(contributions: DataFrame) -> DataFrame:
-    """Two rows per contribution: its author (``is_author``) and its id, each as a ``member`` that may be null."""
-    others = [name for name in contributions.columns if name not in _MEMBER_COLUMNS]
-    both = contributions.unpivot(others, _MEMBER_COLUMNS, "is_author", "member")
-    return both.withColumn("is_author", F.col("is_author") == "author_id")
-
-
-def authors(contributions: DataFrame) -> DataFrame:
-    """Just the authors among :func:`members`."""
-    return contributions.select("postcode", F.lit(True).alias("is_author"), F.col("author_id").alias("member"))
-
-
-def cohorts(mentions: DataFrame, links: DataFrame, *details: str) -> DataFrame:
-    """Merge the members that occur under the same set of linked postcodes into a ``cohort`` of ``n_members``.
-
-    A cohort is in a district wholly or not at all, so distinct counts per district stay exact. But it is cohorts
-    that are repeated for each of a city's districts, and not its millions of rows. There is one row per cohort,
-    ``postcode`` and value of ``details``, and the postal register bounds the size of a set.
-    """
-    return (
-        mentions.join(links, "postcode", "left_semi")
-        .groupBy("is_author", "member")
-        .agg(F.sort_array(F.collect_set(F.struct("postcode", *details))).alias("places"))
-        .groupBy("is_author", "places")
-        .agg(F.count("member").alias("n_members"), F.sha2(F.to_json("places"), 256).alias("cohort"))
-        .select(*_COHORT, F.inline("places"))
-    )
-
-
-def member_counts(suffix: str = "", among: Column | None = None) -> list[Column]:
-    """The aggregates ``n_authors`` and ``n_contributions``, over rows that stand for ``n_members`` distinct members."""
-    counts = F.lit(True) if among is None else among
-    return [
-        F.sum(F.when(counts & is_kind, F.col("n_members")).otherwise(0)).alias(f"{name}{suffix}")
-        for name, is_kind in (("n_authors", F.col("is_author")), ("n_contributions", ~F.col("is_author")))
-    ]
-
-
-def distinct_members(cohort_rows: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """:func:`member_counts` of :func:`cohorts`, for each group that ``links`` ties to one of their postcodes."""
-    return cohort_rows.join(links, "postcode").select(*by, *_COHORT).distinct().groupBy(*by).agg(*member_counts())
+# What the ranks count, and the column that identifies each.
+RANKED_MEMBERS = {"authors": "author_id", "contributions": "contribution_id"}
 
 
 def with_ranks(districts: DataFrame) -> DataFrame:
@@ -79,24 +35,18 @@ def with_ranks(districts: DataFrame) -> DataFrame:
 def district_ranks(contributions: DataFrame, registers: Registers) -> DataFrame:
     """Distinct authors and contributions of each district that has any, and its ranks."""
     links = registers.district_links
-    return with_ranks(distinct_members(cohorts(members(contributions), links), links, DISTRICT))
+    participants = cohorts(mentions(contributions, RANKED_MEMBERS), links)
+    return with_ranks(distinct_members(participants, links, DISTRICT, RANKED_MEMBERS))
 
 
 def ranks_before_and_after(stored: DataFrame, added: DataFrame, registers: Registers) -> tuple[DataFrame, DataFrame]:
     """:func:`district_ranks` without and with the ``added`` contributions, from a single pass over both."""
-    columns, links = ["postcode", *_MEMBER_COLUMNS], registers.district_links
-    both = stored.select(*columns, F.lit(True).alias("is_stored")).union(added.select(*columns, F.lit(False)))
-    counts = checkpoint(
-        cohorts(members(both), links, "is_stored")
-        .join(links, "postcode")
-        .groupBy(*DISTRICT, *_COHORT)
-        .agg(F.bool_or("is_stored").alias("is_stored"))
-        .groupBy(*DISTRICT)
-        .agg(*member_counts(), *member_counts("_before", F.col("is_stored")), F.bool_or("is_stored").alias("had_rank"))
-    )
-    after = counts.select(*DISTRICT, "n_authors", "n_contributions")
-    before = counts.where("had_rank").select(*DISTRICT, "n_authors_before", "n_contributions_before")
-    return with_ranks(before.toDF(*after.columns)), with_ranks(after)
+    old = mentions(stored, RANKED_MEMBERS).withColumn("is_new", F.lit(False))
+    new = mentions(added, RANKED_MEMBERS).withColumn("is_new", F.lit(True))
+    counts = checkpoint(new_members(old.union(new), registers.district_links, DISTRICT, RANKED_MEMBERS))
+    earlier = ((F.col(f"n_{kind}") - F.col(f"new_{kind}")).alias(f"n_{kind}") for kind in RANKED_MEMBERS)
+    before = counts.where(~F.col("is_new")).select(*DISTRICT, *earlier)
+    return with_ranks(before), with_ranks(counts.select(*before.columns))
 
 
 def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -136,7 +86,8 @@ def rollup(contributions: DataFrame) -> DataFrame:
 def spread(contributions: DataFrame, registers: Registers) -> DataFrame:
     """How unevenly districts took part, per department and, where ``dept`` is null, nationally."""
     links = registers.district_links
-    active = distinct_members(cohorts(authors(contributions), links), links, DISTRICT)
+    authors = cohorts(mentions(contributions, {"authors": "author_id"}), links)
+    active = distinct_members(authors, links, DISTRICT, ["authors"])
     counted = registers.crosswalk().select(*DISTRICT).distinct().join(active, DISTRICT, "left").fillna(0)
     n_authors = F.col("n_authors")
     return counted.rollup("dept").agg(
@@ -258,31 +209,25 @@ def representativeness_weights(contributions: DataFrame, registers: Registers, i
     A cell's weight is always a factor of its district times a factor of its theme, and the former follows from
     the latter. So an iteration is one aggregation over the districts, and all it hands on is one number per theme.
     """
+    if iterations < 1:
+        raise ValueError(f"iterations must be at least 1, got {iterations}")
     per_postcode = current_with_theme(contributions, "postcode").groupBy("postcode", "theme").count()
-    districts = checkpoint(
-        per_postcode.join(registers.district_links, "postcode")
-        .groupBy(*DISTRICT)
-        .agg(F.array(*(F.sum(F.when(F.col("theme") == name, F.col("count"))) for name in THEMES)).alias("cells"))
-    )
-    cells = [F.coalesce(F.col("cells")[place], F.lit(0)) for place in range(len(THEMES))]
+    attributed = per_postcode.join(registers.district_links, "postcode")
+    districts = checkpoint(attributed.groupBy(*DISTRICT).pivot("theme", list(THEMES)).sum("count").fillna(0))
+    cells = [F.col(theme) for theme in THEMES]
     n_districts, *totals = districts.agg(F.count("*"), *(F.coalesce(F.sum(cell), F.lit(0)) for cell in cells)).first()
-    district_mass = sum(totals) / max(n_districts, 1)
-
-    district_factor, theme_factors = F.lit(1.0), F.lit([1.0] * len(THEMES))
-    for _ in range(iterations if n_districts else 0):
-        weighted = F.zip_with(F.array(*cells), theme_factors, lambda cell, factor: cell * factor)
-        district_factor = district_mass / F.aggregate(weighted, F.lit(0.0), lambda total, mass: total + mass)
-        masses = districts.agg(*(F.sum(district_factor * cell) for cell in cells)).first()
-        theme_factors = F.lit([total / mass if total else 1.0 for total, mass in zip(totals, masses)])
 
-    factored = districts.withColumn("factor", district_factor)
-    return (
-        factored.select(*DISTRICT, "factor", F.posexplode("cells").alias("place", "n_contributions"))
-        .dropna(subset=["n_contributions"])
-        .select(
-            *DISTRICT,
-            F.get(F.lit(list(THEMES)), "place").alias("theme"),
-            "n_contributions",
-            (F.col("factor") * F.get(theme_factors, "place")).alias("weight"),
-        )
-    )
+    district_mass = sum(totals) / max(n_districts, 1)
+    district_factor = district_mass / sum(cell * F.col("theme_factors")[place] for place, cell in enumerate(cells))
+    theme_masses = [F.sum(district_factor * cell) for cell in cells]
+    theme_factors = [1.0] * len(THEMES)
+    for _ in range(iterations):
+        rescaled = districts.withColumn("theme_factors", F.lit(theme_factors))
+        masses = rescaled.agg(*theme_masses).first()
+        theme_factors = [total / mass if total else 1.0 for total, mass in zip(totals, masses)]
+
+    weighted = (
+        F.struct(F.lit(theme).alias("theme"), cell.alias("n_contributions"), (district_factor * factor).alias("weight"))
+        for theme, cell, factor in zip(THEMES, cells, theme_factors)
+    )
+    return rescaled.select(*DISTRICT, F.inline(F.array(*weighted))).where(F.col("n_contributions") > 0)

@@ -4,13 +4,13 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import each_theme
 from readingpacks.functions.forms import reading_minutes
 from readingpacks.operators.corpus import drawable, word_count
-from readingpacks.operators.draw import CHAPTER, lowest_lots
+from readingpacks.operators.draw import CHAPTER
 from readingpacks.operators.geography import Registers, mailing_list, postcode_groups, recipient_keys
 from readingpacks.operators.ledger import unassigned
 from readingpacks.rules import DEFAULT_RULES, LOCAL_SHARE_GOAL, DrawRules
@@ -18,11 +18,19 @@ from readingpacks.scale.concurrency import together
 from readingpacks.scale.flow import largest_transport
 from readingpacks.scale.joins import lookup, measure
 from readingpacks.scale.lineage import checkpoint
-from readingpacks.scale.ranking import number_rows, top_rows, total_before
-from readingpacks.scale.sampling import distinct_positions, lot, lot_band, queue_positions, shuffled
+from readingpacks.scale.ranking import number_rows, total_before
+from readingpacks.scale.sampling import (
+    distinct_positions,
+    independent_samples,
+    lot,
+    lot_band,
+    queue_positions,
+    shuffled,
+)
 from readingpacks.scale.tasks import per_group
 
 _BAND_BITS_PER_POSTCODE = 8
+_ORIGIN = ["is_linked", "postcode"]
 
 
 def _with_origin(pool: DataFrame, registers: Registers) -> DataFrame:
@@ -34,6 +42,33 @@ def _with_origin(pool: DataFrame, registers: Registers) -> DataFrame:
     )
 
 
+def _own_stretches(pool: DataFrame, registers: Registers) -> DataFrame:
+    """Per recipient and theme: ``n_own``, ``n_others``, and the ``stretches`` of the line that are their own."""
+    sizes = pool.groupBy("theme", *_ORIGIN).count()
+    own_before = F.col("own_before")
+    stretch = F.struct(
+        own_before,
+        (own_before + F.col("count")).alias("own_after"),
+        (F.col("start") - own_before).alias("others_before"),
+    )
+    owned = (
+        sizes.withColumn("start", total_before("count", ["theme"], _ORIGIN))
+        .where("is_linked")
+        .join(registers.recipient_links, "postcode")
+        .withColumn("own_before", total_before("count", CHAPTER, _ORIGIN))
+        .groupBy(*CHAPTER)
+        .agg(F.sum("count").alias("n_own"), F.collect_list(stretch).alias("stretches"))
+    )
+    return (
+        recipient_keys(registers.recipients)
+        .select("target_id", each_theme())
+        .join(sizes.groupBy("theme").agg(F.sum("count").alias("n_all")), "theme")
+        .join(owned, CHAPTER, "left")
+        .fillna(0, ["n_own"])
+        .withColumn("n_others", F.col("n_all") - F.col("n_own"))
+    )
+
+
 def mostly_local(
     contributions: DataFrame,
     registers: Registers,
@@ -43,52 +78,37 @@ def mostly_local(
     """Packs of which at most ``local_share`` is local, the rest being drawn from everywhere else.
 
     "Everywhere else" is nearly the whole corpus for each recipient, so it is never listed. Instead a theme's
-    contributions are lined up by postcode; a recipient draws positions as if their own postcodes were cut out of
-    the line, and each position is then moved past the cuts before it.
+    contributions are lined up by postcode, which makes a recipient's own ones a few stretches of the line. Picks are
+    drawn as numbers inside or outside those stretches, and turned into positions by passing over the other kind.
     """
-    max_local = int(rules.quota * local_share + 0.5)
-    links = registers.recipient_links
     pool = measure(_with_origin(drawable(contributions, "postcode", rules=rules), registers))
-    local = lowest_lots(pool.rows.where("is_linked").join(links, "postcode"), max_local, rules.seed)
-
-    origin = ["is_linked", "postcode"]
-    sizes = pool.rows.groupBy("theme", *origin).count()
-    stretches = sizes.withColumn("start", total_before("count", ["theme"], origin))
-    cuts = (
-        stretches.where("is_linked")
-        .join(links, "postcode")
-        .withColumn("after", F.col("start") - total_before("count", CHAPTER, origin))
-        .groupBy(*CHAPTER)
-        .agg(F.sum("count").alias("n_own"), F.collect_list(F.struct("after", "count")).alias("cuts"))
-    )
-    n_own = F.coalesce("n_own", F.lit(0))
-    n_local = F.least(n_own, F.lit(max_local))
-    drawn = distinct_positions(F.col("n_all") - n_own, rules.quota - n_local, lot(rules.seed, "positions", *CHAPTER))
-    skipped = F.aggregate(
-        F.filter("cuts", lambda cut: cut["after"] < F.col("drawn")),
-        F.lit(0).cast("long"),
-        lambda total, cut: total + cut["count"],
-    )
-    wishes = (
-        recipient_keys(registers.recipients)
-        .select("target_id", each_theme())
-        .join(sizes.groupBy("theme").agg(F.sum("count").alias("n_all")), "theme")
-        .join(cuts, CHAPTER, "left")
-        .withColumn("drawn", F.explode(drawn))
-        .select(*CHAPTER, n_local.alias("n_local"), (F.col("drawn") + F.coalesce(skipped, F.lit(0))).alias("position"))
-    )
     lots = lot(rules.seed, "line", "reference")
-    band = F.struct(*origin, lot_band(lots, pool.n_rows, _BAND_BITS_PER_POSTCODE))
+    band = F.struct(*_ORIGIN, lot_band(lots, pool.n_rows, _BAND_BITS_PER_POSTCODE))
     line = number_rows(pool.rows, ["theme"], band, [lots, "reference"], "position")
-    by_lot = Window.partitionBy(*CHAPTER).orderBy(lot(rules.seed, "order", "target_id", "reference"), "reference")
-    after_local = F.col("n_local") + F.row_number().over(by_lot)
-    others = wishes.join(line, ["theme", "position"]).withColumn("place", after_local)
 
-    def slots(picks: DataFrame, is_local: bool) -> DataFrame:
-        slot = F.col("place").cast("int").alias("slot")
-        return picks.select(*CHAPTER, slot, F.lit(is_local).alias("is_local"), "reference")
+    stretches = F.col("stretches")
 
-    return slots(local, True).union(slots(others, False))
+    def own(number: Column) -> Column:
+        passed = F.filter(stretches, lambda stretch: stretch["own_before"] < number)["others_before"]
+        return F.struct(F.lit(True).alias("is_local"), (number + F.array_max(passed)).alias("position"))
+
+    def other(number: Column) -> Column:
+        passed = F.filter(stretches, lambda stretch: stretch["others_before"] < number)["own_after"]
+        position = number + F.coalesce(F.array_max(passed), F.lit(0))
+        return F.struct(F.lit(False).alias("is_local"), position.alias("position"))
+
+    n_local = F.least("n_own", F.lit(int(rules.quota * local_share + 0.5)))
+    inside = distinct_positions(F.col("n_own"), n_local, lot(rules.seed, "inside", *CHAPTER))
+    outside = distinct_positions(F.col("n_others"), rules.quota - n_local, lot(rules.seed, "outside", *CHAPTER))
+    local_first = Window.partitionBy(*CHAPTER).orderBy(
+        F.desc("is_local"), lot(rules.seed, "order", "target_id", "reference"), "reference"
+    )
+    return (
+        _own_stretches(pool.rows, registers)
+        .select(*CHAPTER, F.inline(F.concat(F.transform(inside, own), F.transform(outside, other))))
+        .join(line, ["theme", "position"])
+        .select(*CHAPTER, F.row_number().over(local_first).alias("slot"), "is_local", "reference")
+    )
 
 
 def exclusive_packs(
@@ -111,19 +131,18 @@ def exclusive_packs(
 
 def whole_corpus_plan(contributions: DataFrame, registers: Registers, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """One reader for every drawable contribution: its postcode's recipients in turn, or else all of them in turn."""
-    origin = ["is_linked", "postcode"]
     pool = measure(_with_origin(drawable(contributions, "postcode", word_count(), rules=rules), registers))
     nearby = registers.links("target_id").rows.withColumn("is_linked", F.lit(True))
     everyone = recipient_keys(registers.recipients).select("target_id", F.lit(""), F.lit(False))
-    circle = Window.partitionBy(*origin)
+    circle = Window.partitionBy(*_ORIGIN)
     # The turns start with another reader in each postcode, so that remainders do not pile up with the same few.
     turn = F.row_number().over(circle.orderBy(lot(rules.seed, "turn", "postcode", "target_id"), "target_id")) - 1
     readers = lookup(nearby.union(everyone).withColumns({"turn": turn, "n_readers": F.count("*").over(circle)}))
     return (
-        shuffled(pool, origin, lot(rules.seed, "plan", "reference"))
-        .join(readers.where(F.col("turn") == 0).select(*origin, "n_readers"), origin, "left")
+        shuffled(pool, _ORIGIN, lot(rules.seed, "plan", "reference"))
+        .join(readers.where(F.col("turn") == 0).select(*_ORIGIN, "n_readers"), _ORIGIN, "left")
         .withColumn("turn", (F.col("position") - 1) % F.col("n_readers"))
-        .join(readers.drop("n_readers"), [*origin, "turn"], "left")
+        .join(readers.drop("n_readers"), [*_ORIGIN, "turn"], "left")
         .select(
             "reference",
             "theme",
@@ -184,7 +203,7 @@ def disjoint_local(contributions: DataFrame, registers: Registers, rules: DrawRu
 
 def _most_varied(shortlist: Iterator[tuple], quota: int) -> Iterator[tuple]:
     """Fill one chapter greedily: most new topics first, then whatever leaves the topics most evenly represented."""
-    candidates = sorted({row[2:4]: row for row in shortlist}.values())
+    candidates = list({row[3]: row for row in sorted(shortlist)}.values())
     n_topics = max(max(topics, default=0) for *_, topics in candidates) + 1
     mentions = np.array([np.bincount(np.array(topics, int), minlength=n_topics) for *_, topics in candidates])
     in_pack, is_taken = np.zeros(n_topics), np.zeros(len(candidates), bool)
@@ -206,16 +225,13 @@ def varied_packs(concerns: DataFrame, registers: Registers, rules: DrawRules = D
     """
     topics = F.coalesce("topics", F.array())
     listed_under = F.when(F.size(topics) > 0, F.array_distinct(topics)).otherwise(F.array(F.lit(0)))
-    candidates = concerns.join(registers.recipient_links, "postcode").select(
-        *CHAPTER,
-        lot(rules.seed, "varied", "target_id", "reference").alias("lot"),
-        "reference",
-        topics.alias("topics"),
-        F.explode(listed_under).alias("topic"),
-    )
+    pool = checkpoint(concerns.withColumns({"topics": topics, "topic": F.explode(listed_under)}))
     quota = rules.quota
+    shortlists = independent_samples(
+        pool, ["postcode", "theme", "topic"], registers.recipient_links, [*CHAPTER, "topic"], quota, rules.seed
+    )
     return per_group(
-        top_rows(candidates, [*CHAPTER, "topic"], ["lot", "reference"], quota, "place").drop("topic", "place"),
+        shortlists.select(*CHAPTER, "place", "reference", "topics"),
         CHAPTER,
         lambda shortlist: _most_varied(shortlist, quota),
         "target_id string, theme string, slot int, reference string, topics array<int>",

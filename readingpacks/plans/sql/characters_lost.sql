@@ -1,8 +1,7 @@
--- uses: current_contributions, all_responses
+-- uses: current_contributions
 WITH texts AS (
-    SELECT reference, title AS text FROM current_contributions
-    UNION ALL
-    SELECT reference, answer FROM current_contributions JOIN all_responses USING (load_no)
+    SELECT reference, unnest(list_concat([title], [item.answer FOR item IN responses])) AS text
+    FROM current_contributions
 )
 SELECT code_point, count(*) AS n_occurrences, count(DISTINCT reference) AS n_contributions
 FROM (SELECT reference, unicode(unnest(regexp_extract_all(text, '[^ -~]'))) AS code_point FROM texts)

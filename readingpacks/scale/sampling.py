@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readingpacks.scale.joins import Measured
-from readingpacks.scale.ranking import Order, number_rows, total_before
+from readingpacks.scale.joins import Measured, measure
+from readingpacks.scale.ranking import Order, number_rows, top_rows, total_before
 
 ROWS_PER_BAND = 50_000
 MAX_BAND_BITS = 14
@@ -47,6 +47,38 @@ def distinct_positions(size: Column, n: Column, lots: Column) -> Column:
     return F.when(n > 0, F.aggregate(F.sequence(size - n + 1, size), nothing, add_one)).otherwise(nothing)
 
 
+def independent_samples(
+    items: DataFrame, group: Sequence[str], access: DataFrame, taker: Sequence[str], n: int, seed: int
+) -> DataFrame:
+    """Let each ``taker`` draw ``n`` items, in the order of ``place``, from all the groups that it has ``access`` to.
+
+    ``access`` is joined to the groups on their common columns. Takers are never paired with their candidates, of
+    which a group that many share may have billions. Each names random positions in its groups, knowing only their
+    sizes. The k different positions named in a group are then given its k items with the lowest lots, which is as
+    good as looking them up in a shuffled list of the whole group.
+    """
+    sizes = access.join(items.groupBy(*group).count(), [name for name in group if name in access.columns])
+    ranges = (
+        sizes.withColumn("start", total_before("count", taker, group))
+        .groupBy(*taker)
+        .agg(F.sum("count").alias("size"), F.sort_array(F.collect_list(F.struct("start", *group))).alias("ranges"))
+    )
+    position = F.col("position")
+    named = measure(
+        ranges.withColumn("position", F.explode(distinct_positions(F.col("size"), F.lit(n), lot(seed, "take", *taker))))
+        .withColumn("range", F.element_at(F.filter("ranges", lambda found: found["start"] < position), -1))
+        .select(*taker, *(f"range.{name}" for name in group if name not in taker), "position", "range.start")
+        .withColumn("rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(position - F.col("start"))))
+        .drop("start"),
+        most=F.max("rank"),
+    )
+    asked_for = items.join(named.for_join(named.rows.where(F.col("rank") == 1)), list(group), "left_semi")
+    order = [lot(seed, "item", *items.columns), *items.columns]
+    lowest = top_rows(asked_for, group, order, named.figures["most"] or 0, "rank")
+    drawn = named.rows.join(lowest, [*group, "rank"])
+    return drawn.withColumn("place", lot(seed, "place", *taker, position)).drop("position", "rank")
+
+
 def queue_positions(demands: DataFrame, by: Sequence[str], queue: Order) -> DataFrame:
     """One row per ``position`` in its group's deck that a taker gets, if each takes a positive ``n_wanted`` in turn.
 

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import has_theme, theme_of
 from readingpacks.functions.dates import published_time, start_of_period
+from readingpacks.operators.counting import mentions, new_members
 from readingpacks.operators.geography import DISTRICT
-from readingpacks.operators.participation import member_counts, members, theme_bit, with_ranks
+from readingpacks.operators.participation import RANKED_MEMBERS, theme_bit, with_ranks
 from readingpacks.scale.joins import Measured, Salting, lookup, measure
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.streaming.runner import catch_up, in_batches, sightings
 
 SESSION_GAP_MINUTES = 30
 
+_MEMBER = ["kind", "member"]
 _HOUR = ["hour_start", "theme"]
 _PERIOD = ["author_id", "period"]
 
@@ -20,19 +22,31 @@ _PERIOD = ["author_id", "period"]
 def stream_district_ranks(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Keep the districts' exact counts and ranks in ``live_ranks``.
 
-    The stream's state remembers which authors and ids each district has seen, and a batch adds only the new ones.
+    The stream's state remembers the postcodes of each author and id, so it does not grow with the number of districts
+    that share a city. A batch adds a member to the districts that only its new postcodes reach.
     """
     catalog, database = Catalog(spark, data_dir), Database(spark, output_dir)
-    ranks = database.table("live_ranks")
+    ranks, links = database.table("live_ranks"), catalog.registers().district_links
+    # Each mention is filed under its postcode, to tell whether that is new, and under none, to list them all.
+    filed = (
+        mentions(catalog.stream("contributions"), RANKED_MEMBERS)
+        .join(links, "postcode", "left_semi")
+        .withColumn("filed_under", F.explode(F.array("postcode", F.lit(None))))
+    )
 
     def store(seen: DataFrame, batch_id: int) -> None:
-        counts = member_counts(among=F.col("is_new") & F.isnotnull("member"))
-        gained = seen.withColumn("n_members", F.lit(1)).groupBy(*DISTRICT).agg(*counts)
+        histories = (
+            seen.withColumn("postcode", F.explode("postcodes"))
+            .groupBy(*_MEMBER, "postcode")
+            .agg(F.bool_or("is_new").alias("is_new"))
+        )
+        gains = (F.col(f"new_{kind}").alias(f"n_{kind}") for kind in RANKED_MEMBERS)
+        gained = new_members(histories, links, DISTRICT, RANKED_MEMBERS).select(*DISTRICT, *gains)
         totals = gained.union(ranks.read().select(*gained.columns)).groupBy(*DISTRICT).sum().toDF(*gained.columns)
         ranks.replace(with_ranks(totals), batch_id)
 
-    arriving = members(catalog.stream("contributions")).join(catalog.registers().district_links, "postcode")
-    catch_up(database, live_ranks=in_batches(sightings(arriving, [*DISTRICT, "is_author", "member"]), store))
+    changes = sightings(filed, [*_MEMBER, "filed_under"], F.collect_set("postcode").alias("postcodes"))
+    catch_up(database, live_ranks=in_batches(changes, store))
     return ranks.read()
 
 

@@ -181,8 +181,9 @@ def test_the_disjoint_allocation_is_as_large_as_can_be(spark, case):
         assert sorted(row["reference"] for row in rows) == sorted(readers_of)
         assert all(row["target_id"] in [None, *readers_of[row["reference"]]] for row in rows)
         given = Counter(row["target_id"] for row in rows if row["target_id"] is not None)
-        assert max(given.values()) <= rules.quota
-        assert {row["theme_total"] for row in rows} == {given.total()} == {largest_matching(readers_of, rules.quota)}
+        assert max(given.values(), default=0) <= rules.quota
+        assert given.total() == largest_matching(readers_of, rules.quota)
+        assert all(row["theme_total"] == given.total() for row in rows)
 
 
 def test_the_chain_of_neighbours_may_be_long(spark, tmp_path):

@@ -80,7 +80,7 @@ def test_frequent_words(spark, folder):
         if row["kind"] == "free_text" and row["reference"][:1] in THEMES:
             exact[row["reference"][0]].update(re.findall(r"[^\W\d_]{4,}", row["answer"].lower()))
     found = grouped(records(estimates.approx_frequent_words(spark, folder)), "theme")
-    assert found.keys() == exact.keys()
+    assert found.keys() == {theme for theme, counts in exact.items() if counts}
     for theme, rows in found.items():
         counts, total = exact[theme], exact[theme].total()
         assert {row["word"] for row in rows} >= {word for word, n in counts.items() if n >= 0.002 * total}

@@ -1,7 +1,7 @@
 """The general building blocks, against brute force."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 from random import Random
 from types import SimpleNamespace
 
@@ -17,7 +17,7 @@ from readingpacks.scale.flow import largest_transport
 from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import shared_folder
 from readingpacks.scale.ranking import number_rows, top_rows
-from readingpacks.scale.sampling import distinct_positions, lot, queue_positions, shuffled
+from readingpacks.scale.sampling import distinct_positions, independent_samples, lot, queue_positions, shuffled
 from tests.support import grouped, records, settings, tuples
 
 
@@ -97,6 +97,23 @@ def test_positions_when_there_is_no_choice(spark, size, n, expected):
     assert sorted(spark.range(1).select(distinct_positions(F.lit(size), F.lit(n), F.lit(1))).first()[0]) == expected
 
 
+def test_samples_are_uniform_across_groups_of_unequal_size_and_independent(spark):
+    group = F.when(F.col("id") < 1, 0).when(F.col("id") < 4, 1).when(F.col("id") < 10, 2).otherwise(3)
+    access = spark.range(3000).select(F.col("id").alias("taker"), F.explode(F.lit([0, 1, 2, 9])).alias("group"))
+    drawn = independent_samples(spark.range(15).withColumn("group", group), ["group"], access, ["taker"], 2, seed=1)
+    hands = grouped(sorted(records(drawn), key=lambda row: row["place"]), "taker").values()
+    frequencies = Counter(tuple(row["id"] for row in hand) for hand in hands)
+    assert set(frequencies) == set(permutations(range(10), 2)) and frequencies.total() == 3000
+    assert sum((n - 3000 / 90) ** 2 / (3000 / 90) for n in frequencies.values()) < 136, "chi-squared at 0.1%"
+
+
+def test_takers_of_a_large_group_rarely_share_an_item(spark):
+    items = spark.range(100_000).withColumn("group", F.lit(0))
+    access = spark.range(20).toDF("who").withColumn("group", F.lit(0))
+    drawn = tuples(independent_samples(items, ["group"], access, ["who"], 25, seed=1), "id")
+    assert len(drawn) == 500 and len(set(drawn)) > 490
+
+
 def test_a_shuffle_is_the_same_with_and_without_bands(spark, monkeypatch):
     items, lots = measure(skewed_rows(spark, 600)), lot(1, "test", "id")
     whole = tuples(shuffled(items, ["key"], lots), "position", "key", "id")
