@@ -116,49 +116,56 @@ class Draw:
     Attributes:
         index: ``reference``, ``load_no``, ``theme``, ``postcode`` and ``fits`` of the current contributions that
             have a theme. Building it is the draw's only pass over the text.
+        last_entry: the ledger's highest entry number, 0 without any.
     """
 
-    def __init__(self, contributions: DataFrame, rules: DrawRules = DEFAULT_RULES) -> None:
-        self._quota, self._seed = rules.quota, rules.seed
+    def __init__(
+        self, contributions: DataFrame, rules: DrawRules = DEFAULT_RULES, ledger: DataFrame | None = None
+    ) -> None:
+        self._ledger, self._quota = ledger, rules.quota
+        self.last_entry = 0 if ledger is None else ledger.agg(F.max("entry_no")).first()[0] or 0
+        # Earlier runs used up the lowest lots. Without new ones, a top-up would favour what has arrived since.
+        self._seed = f"{rules.seed}/{self.last_entry}" if self.last_entry else rules.seed
         fits = is_shorter_than(rules.max_chars).alias("fits")
         self.index = checkpoint(current_with_theme(contributions, "postcode", fits))
         self._pool = self.index.where("fits").select("reference", "theme", "postcode")
 
-    def for_recipients(self, queue: Measured, registers: Registers, ledger: DataFrame | None = None) -> Allocation:
+    def for_recipients(self, queue: Measured, registers: Registers) -> Allocation:
         """Draw for some or all rows of :func:`recipient_queue`.
 
         Tier 1 is their own postcodes, whoever else reads them. Tier 2, for the silent ones, is contributions from
         outside the mainland, and tier 3 is any contribution. These two hand out only what nobody holds, in list order.
         """
         free = self._pool
-        if ledger is not None:
-            free = free.join(ledger.select("reference").distinct(), "reference", "left_anti")
+        if self._ledger is not None:
+            free = free.join(self._ledger.select("reference").distinct(), "reference", "left_anti")
         tiers = [
             _Tier(F.lit(True), partial(self._from_postcodes, registers.recipient_links)),
             _Tier(F.col("is_silent"), partial(self._dealt, free.where(is_out_of_area(F.col("postcode"))), "abroad")),
             _Tier(F.lit(True), partial(self._dealt, free, "anywhere")),
         ]
-        return self._fill(self._chapters(queue, ledger), tiers)
+        return self._fill(self._chapters(queue), tiers)
 
-    def for_areas(self, areas: Measured, ledger: DataFrame | None = None, eligible: Column | None = None) -> Allocation:
+    def for_areas(self, areas: Measured, eligible: Column | None = None) -> Allocation:
         """Draw for the departments and postcodes in ``areas``, or for the ``eligible`` ones among them.
 
         Tier 1 is the postcodes that start with the code, and tier 2 the rest of its department. Areas draw
         independently of each other, and there is no national fallback.
         """
-        code, eligible = F.col("target_id"), F.lit(True) if eligible is None else eligible
+        code = F.col("target_id")
+        eligible = F.lit(True) if eligible is None else eligible
         tiers = [
             _Tier(eligible, self._from_own_area),
             _Tier(eligible & (department_of(code) != code), self._from_department),
         ]
-        return self._fill(self._chapters(areas, ledger), tiers)
+        return self._fill(self._chapters(areas), tiers)
 
-    def _chapters(self, targets: Measured, ledger: DataFrame | None) -> DataFrame:
+    def _chapters(self, targets: Measured) -> DataFrame:
         """The state before the first tier."""
         chapters = targets.rows.select("*", each_theme())
         n_held, held = F.lit(0).cast("long"), F.array().cast("array<string>")
-        if ledger is not None:
-            earlier = checkpoint(holdings_of(targets, ledger, self.index.select("reference", "theme")))
+        if self._ledger is not None:
+            earlier = checkpoint(holdings_of(targets, self._ledger, self.index.select("reference", "theme")))
             firsts = _as_lists(top_rows(earlier, CHAPTER, ["entry_no"], self._quota, "place"), "held")
             chapters = chapters.join(earlier.groupBy(*CHAPTER).count(), CHAPTER, "left").join(firsts, CHAPTER, "left")
             n_held, held = F.coalesce("count", n_held), F.coalesce("held", held)
@@ -203,6 +210,7 @@ class Draw:
         return top_rows(candidates, CHAPTER, by_lot, self._quota, "place")
 
     def _from_department(self, waiting: DataFrame, _: Measured) -> DataFrame:
+        """The area's own contributions may come up too, but by now it has them all and passes over them."""
         access = waiting.select(*CHAPTER, department_of(F.col("target_id")).alias("department"))
         pool = self._pool.select("reference", "theme", department_of(F.col("postcode")).alias("department"))
         return independent_samples(pool, ["department", "theme"], access, CHAPTER, self._quota, self._seed)

@@ -67,9 +67,8 @@ def deficits(targets: DataFrame, held: DataFrame, quota: int) -> DataFrame:
     return themes.select("target_id", "theme", "n_held", deficit.alias("deficit"), "pack_ready")
 
 
-def new_entries(ledger: DataFrame, picks: DataFrame) -> DataFrame:
-    """``picks`` as ledger rows that continue its numbering, each pack in the order in which it was drawn."""
-    last_entry = ledger.agg(F.max("entry_no")).first()[0] or 0
+def new_entries(picks: DataFrame, last_entry: int) -> DataFrame:
+    """``picks`` as the ledger rows after ``last_entry``, each pack in the order in which it was drawn."""
     numbered = number_rows(picks, [], F.col("target_id"), ["theme", "slot"], "number")
     return numbered.select((F.col("number") + last_entry).alias("entry_no"), "target_id", "reference")
 

@@ -52,21 +52,21 @@ class PackRun:
 
     def start_draw(
         self, targets: Callable[[], DataFrame], only: Collection[str] | None = None
-    ) -> tuple[Draw, Measured, DataFrame]:
-        """Index the corpus, list the targets and read the output's ledger, which starts as a copy of the input's."""
+    ) -> tuple[Draw, Measured]:
+        """List the targets, and set up a draw on the output's ledger, which starts as a copy of the input's."""
+
+        def continued() -> Draw:
+            earlier = self._ledger.create_if_missing(lambda: self.catalog["ledger"]).read()
+            return Draw(self.contributions, self._rules, earlier)
+
         is_chosen = F.lit(True) if only is None else F.col("target_id").isin(list(only))
-        draw, chosen, earlier = together(
-            self._spark,
-            lambda: Draw(self.contributions, self._rules),
-            lambda: measure(targets().where(is_chosen)),
-            lambda: self._ledger.create_if_missing(lambda: self.catalog["ledger"]).read(),
-        )
-        return draw, chosen, earlier
+        draw, chosen = together(self._spark, continued, lambda: measure(targets().where(is_chosen)))
+        return draw, chosen
 
-    def record(self, *allocations: Allocation) -> None:
+    def record(self, draw: Draw, *allocations: Allocation) -> None:
         """Append all picks to the ledger in one write, or nothing if there are none."""
         if picks := [allocation.picks() for allocation in allocations if allocation.has_picks]:
-            self._ledger.append(ledger.new_entries(self._ledger.read(), reduce(DataFrame.union, picks)))
+            self._ledger.append(ledger.new_entries(reduce(DataFrame.union, picks), draw.last_entry))
 
     def recorded(self, *measures: Column) -> tuple[DataFrame, DataFrame]:
         """What every target of the input's ledger holds, with ``measures`` of it, and the sizes of their packs."""
@@ -114,7 +114,7 @@ class PackRun:
 
     def finish_draw(self, draw: Draw, allocation: Allocation, cover_text: DataFrame) -> DataFrame:
         """Record a draw, write its complete packs, and report each target's counts, ``status`` and hours."""
-        self.record(allocation)
+        self.record(draw, allocation)
         totals = allocation.totals(self._rules.quota)
         contents = allocation.contents().join(draw.index.select("reference", "load_no"), "reference")
         self.write(totals.where("pack_ready"), contents, cover_text)
@@ -133,13 +133,13 @@ def top_up_ledger(
     """
     run = PackRun(spark, data_dir, output_dir, rules)
     registers = run.catalog.registers()
-    draw, queue, earlier = run.start_draw(lambda: recipient_queue(run.contributions, registers))
+    draw, queue = run.start_draw(lambda: recipient_queue(run.contributions, registers))
     for_recipients, for_areas = together(
         spark,
-        lambda: draw.for_recipients(queue, registers, earlier),
-        lambda: draw.for_areas(measure(geography.areas(registers.postal_communes)), earlier),
+        lambda: draw.for_recipients(queue, registers),
+        lambda: draw.for_areas(measure(geography.areas(registers.postal_communes))),
     )
-    run.record(for_recipients, for_areas)
+    run.record(draw, for_recipients, for_areas)
     return for_recipients.places().union(for_areas.places())
 
 
@@ -159,8 +159,8 @@ def recipient_packs(
     registers = run.catalog.registers()
 
     def drawn() -> tuple[Draw, Allocation]:
-        draw, queue, earlier = run.start_draw(lambda: recipient_queue(run.contributions, registers), only)
-        return draw, draw.for_recipients(queue, registers, earlier)
+        draw, queue = run.start_draw(lambda: recipient_queue(run.contributions, registers), only)
+        return draw, draw.for_recipients(queue, registers)
 
     (draw, allocation), cover_text = together(spark, drawn, lambda: lookup(run.recipient_cover_text(registers)))
     return run.finish_draw(draw, allocation, cover_text)
@@ -179,8 +179,8 @@ def area_packs(
     An area that the registers have no name for is ``unknown``, and gets neither draws nor a pack.
     """
     run = PackRun(spark, data_dir, output_dir, rules, template)
-    draw, areas, earlier = run.start_draw(run.labelled_areas, only)
-    allocation = draw.for_areas(areas, earlier, eligible=F.isnotnull("label"))
+    draw, areas = run.start_draw(run.labelled_areas, only)
+    allocation = draw.for_areas(areas, eligible=F.isnotnull("label"))
     report = run.finish_draw(draw, allocation, areas.for_join(rendering.area_cover_text(areas.rows, template)))
     return report.fillna({"status": "unknown"}).withColumnRenamed("n_fallback", "n_department")
 

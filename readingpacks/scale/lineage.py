@@ -43,7 +43,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and take aggregates of them in the same pass.
 
-    A retried task may be measured twice, so the figures may steer a job but must not end up in its result.
+    A retried task may be measured twice, so sums and counts may steer a job but must not end up in its result.
     """
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from readingpacks.scale.joins import Measured, measure
 from readingpacks.scale.ranking import Order, number_rows, top_rows, total_before
 
+Seed = int | str
+
 ROWS_PER_BAND = 50_000
 MAX_BAND_BITS = 14
 
 
-def lot(seed: int, purpose: str, *keys: Column | str) -> Column:
+def lot(seed: Seed, purpose: str, *keys: Column | str) -> Column:
     """A pseudo-random 64-bit number for ``keys``. Lots drawn for different purposes are independent."""
     return F.xxhash64(F.lit(f"{purpose}/{seed}"), *keys)
 
@@ -48,7 +50,7 @@ def distinct_positions(size: Column, n: Column, lots: Column) -> Column:
 
 
 def independent_samples(
-    items: DataFrame, group: Sequence[str], access: DataFrame, taker: Sequence[str], n: int, seed: int
+    items: DataFrame, group: Sequence[str], access: DataFrame, taker: Sequence[str], n: int, seed: Seed
 ) -> DataFrame:
     """Let each ``taker`` draw ``n`` items, in the order of ``place``, from all the groups that it has ``access`` to.
 
@@ -69,14 +71,16 @@ def independent_samples(
         .withColumn("range", F.element_at(F.filter("ranges", lambda found: found["start"] < position), -1))
         .select(*taker, *(f"range.{name}" for name in group if name not in taker), "position", "range.start")
         .withColumn("rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(position - F.col("start"))))
-        .drop("start"),
+        .withColumn("place", lot(seed, "place", *taker, position))
+        .drop("start", "position"),
         most=F.max("rank"),
+        fingerprint=F.max("place"),
     )
     asked_for = items.join(named.for_join(named.rows.where(F.col("rank") == 1)), list(group), "left_semi")
-    order = [lot(seed, "item", *items.columns), *items.columns]
+    # Lots depend on who is drawing, or takers who draw in separate calls would all get the same items.
+    order = [lot(seed, f"item/{named.figures['fingerprint']}", *items.columns), *items.columns]
     lowest = top_rows(asked_for, group, order, named.figures["most"] or 0, "rank")
-    drawn = named.rows.join(lowest, [*group, "rank"])
-    return drawn.withColumn("place", lot(seed, "place", *taker, position)).drop("position", "rank")
+    return named.rows.join(lowest, [*group, "rank"]).drop("rank")
 
 
 def queue_positions(demands: DataFrame, by: Sequence[str], queue: Order) -> DataFrame:

@@ -196,6 +196,17 @@ def test_the_chain_of_neighbours_may_be_long(spark, tmp_path):
     assert {(theme, hops, n) for theme, _, hops, n in reach[40:]} == {("2", None, 1), ("3", None, 0), ("4", None, 0)}
 
 
+def test_a_top_up_does_not_favour_what_arrived_since_the_last_one(spark, tmp_path):
+    def top_up(n_forms, quota):
+        forms = loaded(form(f"1-{number}") for number in range(n_forms))
+        data = write_tables(tmp_path / str(n_forms), contributions=forms, **seats(Loin=[]))
+        picks = packs.top_up_ledger(spark, data, tmp_path / "out", DrawRules(quota=quota)).dropna()
+        return [int(reference[2:]) for (reference,) in tuples(picks, "reference")]
+
+    assert len(top_up(500, quota=100)) == 100
+    assert 35 <= sum(number >= 500 for number in top_up(900, quota=200)) <= 65
+
+
 @pytest.fixture(scope="module")
 def city(spark, tmp_path_factory):
     """Ninety districts share a postcode with 20 contributions, one of them loaded 50 times; 20 more lie elsewhere."""

@@ -1,6 +1,7 @@
 """What is learned from the text and the annotations, checked on held-out data or against brute force."""
 
 from collections import Counter, defaultdict
+from operator import itemgetter
 from statistics import fmean
 
 from pyspark.sql import functions as F
@@ -168,12 +169,19 @@ def test_varied_packs_span_more_tags_than_blind_ones(spark, large_sample):
     tag_of = {reference: tag for (reference, _), tag in sorted(majority_tags(large_sample).items(), reverse=True)}
 
     def share_of_like_pairs(picks):
-        tagged = grouped((row for row in records(picks) if row["reference"] in tag_of), "target_id", "theme")
+        tagged = grouped((row for row in picks if row["reference"] in tag_of), "target_id", "theme")
         chapters = [Counter(tag_of[row["reference"]] for row in rows) for rows in tagged.values()]
         alike = sum(n * (n - 1) for chapter in chapters for n in chapter.values())
         return alike / sum(chapter.total() * (chapter.total() - 1) for chapter in chapters)
 
-    varied = models.varied_pack_selection(spark, large_sample)
-    blind = draws.allocate_by_district(spark, large_sample).where("is_local")
-    assert tuples(varied, "target_id", "theme", "slot") == tuples(blind, "target_id", "theme", "slot")
-    assert share_of_like_pairs(varied) < 0.92 * share_of_like_pairs(blind)
+    # Few picks are tagged, so the shares of a single draw vary by several percent from seed to seed.
+    varied_shares, blind_shares = [], []
+    for rules in (DrawRules(seed=seed) for seed in (42, 1, 2, 3, 4)):
+        varied = records(models.varied_pack_selection(spark, large_sample, rules))
+        blind = records(draws.allocate_by_district(spark, large_sample, rules).where("is_local"))
+        place = itemgetter("target_id", "theme", "slot")
+        assert sorted(map(place, varied)) == sorted(map(place, blind))
+        varied_shares.append(share_of_like_pairs(varied))
+        blind_shares.append(share_of_like_pairs(blind))
+    assert max(varied_shares) < min(blind_shares)
+    assert fmean(varied_shares) < 0.92 * fmean(blind_shares)

@@ -107,11 +107,14 @@ def test_samples_are_uniform_across_groups_of_unequal_size_and_independent(spark
     assert sum((n - 3000 / 90) ** 2 / (3000 / 90) for n in frequencies.values()) < 136, "chi-squared at 0.1%"
 
 
-def test_takers_of_a_large_group_rarely_share_an_item(spark):
+def test_takers_of_a_large_group_rarely_share_an_item_within_or_across_calls(spark):
     items = spark.range(100_000).withColumn("group", F.lit(0))
     access = spark.range(20).toDF("who").withColumn("group", F.lit(0))
-    drawn = tuples(independent_samples(items, ["group"], access, ["who"], 25, seed=1), "id")
-    assert len(drawn) == 500 and len(set(drawn)) > 490
+    first, second = (
+        tuples(independent_samples(items, ["group"], access.where(half), ["who"], 25, seed=1), "id")
+        for half in ("who < 10", "who >= 10")
+    )
+    assert len(first + second) == 500 and len(set(first + second)) > 490
 
 
 def test_a_shuffle_is_the_same_with_and_without_bands(spark, monkeypatch):
