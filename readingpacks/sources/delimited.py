@@ -7,6 +7,7 @@ whole. So a small helper splits each file into records, and Spark validates, typ
 import csv
 import gzip
 import io
+import re
 import sys
 import zlib
 from collections.abc import Iterator
@@ -24,10 +25,13 @@ _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _DECIMAL = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 _CHUNK_CHARS = 1 << 20
 
+# Only LF and CRLF end a line. A lone CR is hidden from the csv module behind a code point that UTF-8 cannot contain.
+_LONE_CR, _HIDDEN_CR = re.compile(r"\r(?!\n)"), "\ud800"
+
 
 def _open(content: bytes, gzipped: bool) -> io.TextIOWrapper:
     raw = io.BytesIO(content)
-    return io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if gzipped else raw, encoding="utf-8-sig", newline="")
+    return io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if gzipped else raw, encoding="utf-8-sig", newline="\n")
 
 
 def _damage(content: bytes, gzipped: bool) -> str | None:
@@ -46,7 +50,9 @@ def _damage(content: bytes, gzipped: bool) -> str | None:
 def _records(content: bytes, gzipped: bool) -> Iterator[list[str | None]]:
     """The records of a file, header included and empty lines left out. An unquoted empty field is None."""
     csv.field_size_limit(sys.maxsize)
-    return filter(None, csv.reader(_open(content, gzipped), quoting=csv.QUOTE_NOTNULL))
+    lines = (_LONE_CR.sub(_HIDDEN_CR, line) for line in _open(content, gzipped))
+    for fields in filter(None, csv.reader(lines, quoting=csv.QUOTE_NOTNULL)):
+        yield [field and field.replace(_HIDDEN_CR, "\r") for field in fields]
 
 
 def _numbered_records(file_name: str, content: bytes) -> Iterator[tuple]:

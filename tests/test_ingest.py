@@ -108,6 +108,12 @@ def test_authors_come_only_from_sound_files(spark, tmp_path):
     ]
 
 
+def test_a_lone_carriage_return_does_not_end_a_record(spark, tmp_path):
+    content = gzip.compress(b'title,authorId,authorType,authorZipCode\r\nx\ry,a\rb,"c\rd\r\ne",01100\r\n')
+    data = write_tables(tmp_path, csv_files=csv_files("authors", content))
+    assert tuples(ingest.extract_authors(spark, data)) == [("a\rb", "c\rd\r\ne", "01100")]
+
+
 def test_authors_are_reconciled_with_the_contributions(spark, tmp_path):
     exported = b"authorId,authorType,authorZipCode\nsame,x,2\nsame,y,1\nmoved,,1\ncsv,,\n,,1\nbare,,\n"
     stored = [("same", "1"), ("same", "2"), ("same", ""), ("moved", "2"), ("stored", "1"), (None, "1"), ("bare", None)]
