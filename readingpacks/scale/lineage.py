@@ -1,12 +1,15 @@
 """Intermediate results that survive the loss of executors."""
 
 import tempfile
-import uuid
+from itertools import count
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from readingpacks.sources.filesystem import Location, OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,9 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _own_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(Location(spark, shared_folder(spark)))
+
+
 def fresh_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/readingpacks-{uuid.uuid4().hex}"
+    return _own_folder(spark).path
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -50,12 +57,40 @@ def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def _written(rows: DataFrame, folder: str, partition_by: tuple[str, ...]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table in the shared folder.
+    """Compute ``rows`` once, into a Parquet table in the shared folder that lasts until the application ends.
 
     This takes longer to start than a checkpoint. But text takes a fraction of the space, readers skip the columns
     and partitions that they do not need, and the optimizer sees a true size instead of an inherited estimate.
     """
-    folder = fresh_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = _own_folder(rows.sparkSession)
+    table = _written(rows, folder.path, partition_by)
+    folder.remove_at_exit()
+    return table
+
+
+class Scratch:
+    """Room in the shared folder for the length of a ``with`` block. What must outlast it has to be :func:`staged`."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._root = _own_folder(spark)
+        self._numbers = count(1)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._root.remove()
+
+    def folder(self) -> str:
+        """A path that nothing has used yet."""
+        return (self._root / str(next(self._numbers))).path
+
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute ``rows`` once, into a Parquet table."""
+        return _written(rows, self.folder(), partition_by)

@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames do not offer, on whichever file system Spark is set up for."""
 
+import uuid
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -40,3 +41,18 @@ class Location:
     def touch(self) -> None:
         """Create an empty file here; it is an error if there is one already."""
         self._files.create(self._path, False).close()
+
+
+class OwnFolder(Location):
+    """A folder under a name that nothing has used yet. It is the only kind of path that the library removes."""
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, f"{parent.path}/readingpacks-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._files.deleteOnExit(self._path)
