@@ -38,6 +38,11 @@ class Location:
         """The size of this file, or of everything below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def made(self) -> str:
+        """Create a folder here unless there is one, and return its full name, with the file system's."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toString()
+
     def touch(self) -> None:
         """Create an empty file here; it is an error if there is one already."""
         self._files.create(self._path, False).close()
