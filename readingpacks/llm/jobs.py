@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 
 from readingpacks.llm import bpe, pii, secrets
 from readingpacks.llm.columns import count_of_kind, span_list
+from readingpacks.llm.embeddings import near_duplicate_vectors
+from readingpacks.llm.exact import exact_duplicates
+from readingpacks.llm.jaccard import near_duplicate_groups
+from readingpacks.llm.licenses import find_licenses
+from readingpacks.llm.lines import drop_repeated_lines
+from readingpacks.llm.mixing import mix_sources, tempered_weights
 from readingpacks.llm.quality import QualityModel, fit_quality_model, score_quality
 from readingpacks.llm.seed_findings import seed_findings
 
@@ -78,3 +84,42 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the ``licenses`` that its text announces, sorted and joined by commas, and the best containment."""
+    docs = table(spark, data_dir, "documents")
+    # A row without a license for every id keeps the documents that have none.
+    found = find_licenses(docs).unionByName(docs.select("doc_id"), allowMissingColumns=True)
+    return found.groupBy("doc_id").agg(
+        F.count("license").alias("n_licenses"),
+        F.array_join(F.array_sort(F.collect_list("license")), ",").alias("licenses"),
+        F.max("containment").alias("containment"),
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the one of its equal texts that stays."""
+    return exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates: those linked by three quarters of their five-word shingles."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its number of links at a cosine of 0.9 or more, and its group."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many lines it has, how many it loses to earlier documents, and a digest of what is left."""
+    cleaned = drop_repeated_lines(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a mixture in which the weights of large sources are tempered."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, tempered_weights(docs)).select("document.*", "*").drop("document")

@@ -86,7 +86,8 @@ def candidates(text: str, rules: Iterable[Rule] = RULES) -> list[Candidate]:
     found: list[Candidate] = []
     for rule in rules:
         starts, reach = [other.start for other in found], [0, *accumulate((other.end for other in found), max)]
-        found += [one for one in _matches(rule, text) if rule.is_base or reach[bisect_left(starts, one.end)] <= one.start]
+        matches = _matches(rule, text)
+        found += [one for one in matches if rule.is_base or reach[bisect_left(starts, one.end)] <= one.start]
         found.sort(key=lambda one: one.start)
     return found
 
@@ -177,5 +178,5 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     A null or empty text has no spans. Each row stands alone, so null and repeated ids pass through.
     """
-    spans = over_texts(model.spans, "array<struct<kind string, start long, end long, value string, probability double>>")
-    return docs.select("doc_id", spans.alias("spans"))
+    fields = "kind string, start long, end long, value string, probability double"
+    return docs.select("doc_id", over_texts(model.spans, f"array<struct<{fields}>>").alias("spans"))

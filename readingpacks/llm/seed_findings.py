@@ -34,7 +34,7 @@ NAME_PREFIXES = ("", "", "", "db_", "app_", "my_", "user_", "service_", "prod_",
 # Published prefixes of the access tokens of widely used services.
 TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "sk-", "AIza", "hf_", "npm_", "pypi-")
 
-ASSIGNMENTS = ("{name}={}", "{name} = {}", '{name} = "{}"', "{name}='{}'", "{name}: {}", '"{name}": "{}",', "--{name}={}")
+ASSIGNMENTS = ("NAME={}", "NAME = {}", 'NAME = "{}"', "NAME='{}'", "NAME: {}", '"NAME": "{}",', "--NAME={}")
 PLACEHOLDERS = ("${{{}}}", "YOUR_{}_HERE", "os.environ.get({})", "process.env.{}", "settings.{}", "{{{{{}}}}}")
 
 _WORDS = "summer river window garden little report change number people system market letter simple travel".split()
@@ -61,7 +61,7 @@ class _Inventor:
         return self._pick(name, name, name.upper(), name.title().replace("_", ""), name.replace("_", "-"))
 
     def _assigned(self, names: Sequence[str]) -> str:
-        return self._pick(*ASSIGNMENTS).replace("{name}", self._name(names))
+        return self._pick(*ASSIGNMENTS).replace("NAME", self._name(names))
 
     def _digest(self) -> str:
         return self._random.randbytes(self._random.choice((16, 20, 32))).hex()
