@@ -2,44 +2,22 @@
 
 A shingle is two adjacent words. Overlapping windows slide over a text's shingles, and each band of a window's MinHash
 signature is looked up among the bands of all short stretches of all templates. A retrieved template is verified on
-the spot, against the shingles around the window. Everything happens in the scan's own stage: only matches are shuffled.
-
-Any ``STRETCH`` consecutive shingles lie wholly in one window. That gives a lower bound on the similarity of some
-window to a template that is present, and the number of bands follows from the bound.
+the spot, against the shingles around the window. All this happens in the scan: only matches are shuffled.
 """
 
 from collections.abc import Sequence
-from math import ceil, floor, log
-from random import Random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readingpacks.llm.columns import text_or_empty
+from readingpacks.llm.license_bands import HASH_MASK, SHINGLE_MASK, STRETCH, STRIDE, WINDOW, Band, choose_bands
 from readingpacks.llm.license_templates import TEMPLATES, Template
 from readingpacks.llm.rows import each_of, table_of
 from readingpacks.scale.joins import measure
 
-WINDOW, STRIDE = 6, 3
-STRETCH = WINDOW - STRIDE + 1
-HASHES_PER_BAND = 2
 MIN_CONTAINMENT = 0.8
-MISS_PROBABILITY = 1e-3
-
-
-def assured_similarity(n_shingles: int, min_containment: float) -> float:
-    """The least Jaccard similarity of the best window and stretch, where a template of this length is present.
-
-    The shingles that may be lacking are shared among the template's disjoint stretches, so one of those lacks few.
-    """
-    length = min(n_shingles, STRETCH)
-    lacking = floor(round((1 - min_containment) * n_shingles, 9)) // (n_shingles // length)
-    return (length - lacking) / (WINDOW + lacking)
-
-
-def bands_needed(similarity: float, miss_probability: float) -> int:
-    """How many bands it takes for sets of this similarity to collide in one, but for ``miss_probability``."""
-    return ceil(log(miss_probability) / log(1 - similarity**HASHES_PER_BAND))
+MISS_PROBABILITY = 1e-4
 
 
 def _with_shingles(rows: DataFrame, text: Column, name: str) -> DataFrame:
@@ -50,21 +28,21 @@ def _with_shingles(rows: DataFrame, text: Column, name: str) -> DataFrame:
     return split.withColumn(name, F.zip_with(firsts, seconds, lambda one, two: F.xxhash64(one, two))).drop("words")
 
 
-def _with_band_keys(rows: DataFrame, last_start: Column, width: int, stride: int, n_bands: int) -> DataFrame:
+def _with_band_keys(rows: DataFrame, last_start: Column, width: int, stride: int, bands: list[Band]) -> DataFrame:
     """A row for each window of ``shingles`` and each band, with the window's ``start`` and the band's ``key``.
 
     Plain expressions over exploded rows keep this in generated code, where a row's shingles are never copied.
     """
     starts = F.sequence(F.lit(0), F.greatest(last_start, F.lit(0)), F.lit(stride))
     windows = rows.withColumn("start", F.explode(F.when(F.size("shingles") > 0, starts)))
-    # At the end of a text its last shingle repeats, which changes no minimum. 31 bits leave room to multiply.
+    # At the end of a text its last shingle repeats, which changes no minimum.
     places = (F.least(F.col("start") + no, F.size("shingles") - 1) for no in range(width))
-    members = {f"member{no}": F.col("shingles")[place].bitwiseAND(2**31 - 1) for no, place in enumerate(places)}
+    members = {f"member{no}": F.col("shingles")[place].bitwiseAND(SHINGLE_MASK) for no, place in enumerate(places)}
 
-    random, names = Random(0), [f"multiplier{no}" for no in range(HASHES_PER_BAND)]
-    bands = [{name: random.getrandbits(32) | 1 for name in names} for _ in range(n_bands)]
-    minima = [F.least(*(F.expr(f"({member} * {name}) & {2**32 - 1}") for member in members)) for name in names]
-    banded = windows.withColumns(members).select("*", each_of(bands, ", ".join(f"{name} long" for name in names)))
+    names = [f"multiplier{no}" for no in range(len(bands[0]))]
+    each_band = each_of([dict(zip(names, band)) for band in bands], ", ".join(f"{name} long" for name in names))
+    minima = [F.least(*(F.expr(f"({member} * {name}) & {HASH_MASK}") for member in members)) for name in names]
+    banded = windows.withColumns(members).select("*", each_band)
     return banded.withColumn("key", F.xxhash64(*minima)).drop(*members, *names)
 
 
@@ -83,28 +61,29 @@ def find_licenses(
     """A row for each ``doc_id`` and ``license`` found in its whole text, with the best ``containment``.
 
     A template matches where the text within its own length of a window holds its whole key phrase and at least
-    ``min_containment`` of its distinct shingles, ties included. Case, punctuation and line breaks do not matter. The
-    hardest template to retrieve is missed with ``miss_probability`` at most, and the others much more rarely.
+    ``min_containment`` of its distinct shingles, ties included. Case, punctuation and line breaks do not matter. A
+    notice that is whole, or has lost words to others in their place, is missed with ``miss_probability`` at most.
     ``near_word`` is the number, from 0, of a word at the first match.
 
     A null or empty text has no rows. Rows that share an id, or have none, are reported together.
     """
     if not (0.5 <= min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment must lie between 0.5 and 1, and the miss probability between 0 and 1")
-    known = measure(_template_shingles(docs.sparkSession, templates), lengths=F.collect_set(F.size("shingles")))
-    if min(lengths := known.figures["lengths"], default=0) < 1:
+    known = _template_shingles(docs.sparkSession, templates)
+    hashed = [row.shingles for row in known.collect()]
+    if not hashed or not all(hashed):
         raise ValueError("there must be a template, and each needs at least two words")
-    n_bands = bands_needed(min(assured_similarity(length, min_containment) for length in lengths), miss_probability)
+    bands = choose_bands(hashed, min_containment, miss_probability)
 
     n_shingles = F.size("shingles")
-    stretches = _with_band_keys(known.rows, n_shingles - STRETCH, STRETCH, 1, n_bands)
+    stretches = _with_band_keys(known, n_shingles - STRETCH, STRETCH, 1, bands)
     wanted = F.array_distinct("shingles").alias("wanted")
     index = measure(stretches.select("key", "license", "key_phrase", wanted, n_shingles.alias("reach")).distinct())
     if not index.is_small:
         raise ValueError("these templates are too many to broadcast; scan for them in several calls")
 
     texts = _with_shingles(docs.select("doc_id", "text"), text_or_empty(), "shingles").drop("text")
-    retrieved = _with_band_keys(texts, n_shingles - 1, WINDOW, STRIDE, n_bands).join(index.for_join(), "key")
+    retrieved = _with_band_keys(texts, n_shingles - 1, WINDOW, STRIDE, bands).join(index.for_join(), "key")
     first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
     around = F.slice("shingles", first + 1, F.col("start") + WINDOW + F.col("reach") - first)
     containment = F.size(F.array_intersect("wanted", around)) / F.size("wanted")

@@ -4,9 +4,11 @@ import re
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 
 from readingpacks.llm import jobs, licenses
+from readingpacks.llm.license_bands import HASH_MASK, SHINGLE_MASK, WINDOW, choose_bands, sightings
 from readingpacks.llm.license_templates import TEMPLATES, Template
 from tests.llm.corpus import ODD_TEXTS, assert_no_python, documents, edited, prose
 from tests.support import read_table, tuples
@@ -57,10 +59,18 @@ def test_an_empty_table(spark):
     assert tuples(licenses.find_licenses(documents(spark, []))) == []
 
 
-def test_the_bands_cover_the_hardest_template():
-    assert [licenses.assured_similarity(length, 0.8) for length in (2, 4, 5, 40)] == [2 / 6, 4 / 6, 3 / 7, 4 / 6]
-    n_bands = licenses.bands_needed(1 / 3, 0.001)
-    assert (8 / 9) ** n_bands <= 0.001 < (8 / 9) ** (n_bands - 1)
+@pytest.mark.parametrize(("length", "n_sightings"), [(1, 1), (2, 1), (5, 4), (40, 10)])
+def test_the_chosen_bands_keep_their_promise(length, n_sightings):
+    random = np.random.default_rng(length)
+    template = random.integers(SHINGLE_MASK, size=length).tolist()
+    multipliers = np.array(choose_bands([template], 0.8, 0.01))[:, :, None]
+    cases = list(sightings(template, 0.8))
+    assert len(cases) == n_sightings
+    for stretch, present in cases:
+        windows = random.integers(SHINGLE_MASK, size=(10_000, 1, 1, WINDOW))
+        windows[..., : len(present)] = list(present)
+        ours, theirs = ((multipliers * shingles & HASH_MASK).min(axis=-1) for shingles in (list(stretch), windows))
+        assert (ours == theirs).all(axis=2).any(axis=1).mean() > 0.985
 
 
 def test_a_template_needs_two_words(spark):
