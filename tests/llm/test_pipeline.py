@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from readingpacks.llm import jobs
+from readingpacks.llm.mixing import DOCS_PER_BLOCK
 from readingpacks.scale.lineage import staged
 from tests.llm.corpus import document_table, documents, edited, prose
 from tests.support import records, tuples
@@ -41,7 +42,8 @@ def test_stage_by_stage(spark, tmp_path):
     assert unique == sorted(set(good) - {1})
     assert distinct == sorted(set(unique) - {301})
     before, after = (Counter(source for (source,) in tuples(table, "source")) for table in tables[3:5])
-    assert before - after == {"hot": before["hot"] - 96} and set(mixed) < set(distinct)
+    # The weights are 12, 5 and 5 blocks, and the hot source has two more turns before a small one is found empty.
+    assert after == {**before, "hot": 14 * DOCS_PER_BLOCK} and set(mixed) < set(distinct)
     assert encoded == mixed
     tokens = tables[-1].toArrow()
     decoded = jobs.tokenizer().decode(tokens["token_ids"].combine_chunks()).to_pylist()
