@@ -1,7 +1,12 @@
 """Stored HTML pages that list the reports of local meetings."""
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import islice
+from math import inf
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -16,32 +21,27 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 
 
 class _Element:
-    def __init__(self, tag: str, attributes: dict[str, str | None]) -> None:
+    """Elements are numbered in document order, so those inside one are the numbers after its own and before ``end``."""
+
+    def __init__(self, number: int, tag: str, attributes: dict[str, str | None]) -> None:
+        self.number, self.end = number, inf
         self.tag = tag
         self.attributes = attributes
         self.classes = (attributes.get("class") or "").split()
         self.children: list[_Element | str] = []
+        self.text: str | None = None
 
-    def descendants(self) -> Iterator["_Element"]:
-        """In document order. Unclosed tags can nest without limit, hence no recursion."""
-        pending = self.children[::-1]
-        while pending:
-            node = pending.pop()
-            if not isinstance(node, str):
-                yield node
-                pending.extend(reversed(node.children))
-
-    def of_class(self, name: str) -> list["_Element"]:
-        return [element for element in self.descendants() if name in element.classes]
+    def settle_text(self) -> None:
+        """Its text lies at the end of a chain of only children. Empty and mixed content have none."""
+        if self.children and all(isinstance(child, str) for child in self.children):
+            self.text = "".join(self.children)
+        elif len(self.children) == 1:
+            self.text = self.children[0].text
 
-    def text(self) -> str | None:
-        """The text at the end of a chain of only children. Empty and mixed content have none."""
-        node = self
-        while not isinstance(node, str):
-            if len(node.children) != 1:
-                return None
-            node = node.children[0]
-        return node
+    def inside(self, elements: list["_Element"]) -> Iterator["_Element"]:
+        """Its descendants among ``elements``. Unclosed tags can nest without limit, so the tree is never walked."""
+        start, stop = (bisect_left(elements, edge, key=attrgetter("number")) for edge in (self.number + 1, self.end))
+        return map(elements.__getitem__, range(start, stop))
 
 
 class _Page(HTMLParser):
@@ -49,48 +49,57 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        self.root = _Element("#document", {})
-        self._open = [self.root]
+        self.elements = [_Element(0, "#document", {})]
+        self._open = self.elements.copy()
+        self._n_open: Counter[str] = Counter()
         self.feed(html)
         self.close()
+        for element in reversed(self.elements):
+            element.settle_text()
+
+    def of_class(self, name: str) -> list[_Element]:
+        return [element for element in self.elements if name in element.classes]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        element = _Element(tag, dict(attrs))
+        element = _Element(len(self.elements), tag, dict(attrs))
+        self.elements.append(element)
         self._open[-1].children.append(element)
-        if tag not in VOID_TAGS:
-            self._open.append(element)
+        self._open.append(element)
+        self._n_open[tag] += 1
+        if tag in VOID_TAGS:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth].tag == tag:
-                del self._open[depth:]
-                break
+        n_before = self._n_open[tag]
+        while 0 < n_before == self._n_open[tag]:
+            closed = self._open.pop()
+            closed.end = len(self.elements)
+            self._n_open[closed.tag] -= 1
 
     def handle_data(self, data: str) -> None:
-        siblings = self._open[-1].children
-        if siblings and isinstance(siblings[-1], str):
-            siblings[-1] += data
-        else:
-            siblings.append(data)
+        self._open[-1].children.append(data)
 
     def handle_comment(self, data: str) -> None:
-        self._open[-1].children.append(_Element("#comment", {}))
+        self.handle_startendtag("#comment", [])
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do; the base class fails on kinds that it does not know."""
         return self.parse_bogus_comment(i, report)
 
 
-def _reports(html: str) -> Iterator[tuple]:
-    for row in _Page(html).root.of_class(ROW_CLASS):
-        cells, towns = row.of_class(CELL_CLASS), row.of_class(TOWN_CLASS)
-        if len(cells) < 4 or not towns:
+def reports_on(html: str) -> Iterator[tuple]:
+    """Postcode, town, date, organiser, address and text of each link on a page, in time linear in page and result."""
+    page = _Page(html)
+    all_cells, towns = page.of_class(CELL_CLASS), page.of_class(TOWN_CLASS)
+    all_links = [element for element in page.elements if element.tag == "a" and "href" in element.attributes]
+    for row in page.of_class(ROW_CLASS):
+        cells, town = list(islice(row.inside(all_cells), 4)), next(row.inside(towns), None)
+        if len(cells) < 4 or town is None:
             continue
-        postcode, date, links, organiser, *_ = cells
-        meeting = (postcode.text(), towns[0].text(), date.text(), organiser.text())
-        for link in links.descendants():
-            if link.tag == "a" and "href" in link.attributes:
-                yield *meeting, (link.attributes["href"] or "").strip(), link.text()
+        postcode, date, links, organiser = cells
+        for link in links.inside(all_links):
+            url = (link.attributes["href"] or "").strip()
+            yield postcode.text, town.text, date.text, organiser.text, url, link.text
 
 
 def read_report_links(listing_pages: DataFrame) -> DataFrame:
@@ -98,7 +107,7 @@ def read_report_links(listing_pages: DataFrame) -> DataFrame:
     return per_row(
         listing_pages.select("fetched_at", "page_id", "html").dropna(subset=["html"]),
         lambda fetched_at, page_id, html: (
-            (fetched_at, page_id, link_no, *report) for link_no, report in enumerate(_reports(html), 1)
+            (fetched_at, page_id, link_no, *report) for link_no, report in enumerate(reports_on(html), 1)
         ),
         STORED["meeting_docs"],
     )
