@@ -1,14 +1,20 @@
-"""The platform's JSON exports of submitted forms."""
+"""The platform's JSON exports of submitted forms.
+
+A payload is valid if :mod:`readingpacks.sources.json_values` says so. Spark's own parser reads those that are plainly
+sound, which is nearly all, and only the rest goes to Python for a verdict.
+"""
 
 import json
 import re
-from collections.abc import Iterator
-from json.encoder import encode_basestring
+import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.scale.tasks import per_row
+from readingpacks.sources.json_values import after_space, compact, parse, value_at
 from readingpacks.sources.quarantine import rejection
 
 # The platform's JSON keys and the columns that they fill, for a form and for one of its responses.
@@ -25,22 +31,67 @@ RESPONSE_KEYS = {"questionId": "question_id", "questionTitle": "question", "form
 
 _RESPONSE = f"struct<{', '.join(f'{key}: string' for key in RESPONSE_KEYS)}>"
 _FORM = f"struct<{', '.join(f'{key}: string' for key in FORM_KEYS)}, responses: array<{_RESPONSE}>>"
-_LISTS = f"array<array<{_FORM}>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "mistyped"}
-_END = "end of payload"
-_NUMBER_MEMBER = r'("(?<=[a-z]")\s*+:\s*+)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-_WHITE_SPACE = re.compile(r"[ \t\r\n]*")
+# No payload can imitate a fence that is made up after it was delivered.
+_FENCE = f"fence_{uuid.uuid4().hex}"
+_NUMBER_MEMBER = r'("(?<=[0-9A-Za-z]")\s*+:\s*+)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
 
 def _fenced(payload: Column, is_list: Column) -> Column:
     """The payload as a list of forms, followed by an end mark, in one JSON object.
 
-    Spark's parsers stop after the first value, so it takes the end mark to show that nothing else follows it.
+    Spark's parser stops after the first value, so it takes the end mark to show that nothing else follows it.
     Numbers are put in quotes, as they would otherwise come back rewritten.
     """
     quoted = F.regexp_replace(payload, _NUMBER_MEMBER, '$1"$2"')
     opening, closing = (F.when(is_list, "").otherwise(bracket) for bracket in "[]")
-    return F.concat(F.lit('{"lists":['), opening, quoted, closing, F.lit(f',[{{"id":"{_END}"}}]]}}'))
+    return F.concat(F.lit(f'{{"{_FENCE}":['), opening, quoted, closing, F.lit(f',[{{"id":"{_FENCE}"}}]]}}'))
+
+
+def _elements(payload: str) -> list | None:
+    """The values in a payload that may be forms, or None if it is not one JSON value."""
+    try:
+        value = parse(payload)
+    except ValueError:
+        return None
+    return value if isinstance(value, list) else [value]
+
+
+def _declared(value: object, keys: Iterable[str]) -> dict | None:
+    """The last member of an object for each of these keys, as text. Other values have no members."""
+    if not isinstance(value, tuple):
+        return None
+    members = ((key, item) for key, item in dict(value).items() if key in keys and item is not None)
+    return {key: item if isinstance(item, str) else compact(item)[0] for key, item in members}
+
+
+def _plainly_written(payload: str | None) -> str | None:
+    """A doubtful payload as a list that Spark's parser cannot misread, or None if it is malformed."""
+    if payload is None or (elements := _elements(payload)) is None:
+        return None
+    forms = [_declared(element, FORM_KEYS) for element in elements]
+    for form, element in zip(forms, elements):
+        if form is not None and isinstance(responses := dict(element).get("responses"), list):
+            form["responses"] = [_declared(response, RESPONSE_KEYS) for response in responses]
+    return json.dumps(forms)
+
+
+def _with_forms(records: DataFrame) -> DataFrame:
+    """Add the list of a payload's ``forms``, with null for what is no object. A malformed payload has no list."""
+
+    @F.arrow_udf("string")
+    def second_opinion(payloads: pa.Array) -> pa.Array:
+        return pa.array(map(_plainly_written, payloads.to_pylist()), pa.string())
+
+    listed = records.withColumn("is_list", F.col("payload").rlike(r"\A\s*\["))
+    fenced = _fenced(F.col("payload"), F.col("is_list"))
+    typed = listed.withColumn("typed", F.from_json(fenced, f"{_FENCE} array<array<{_FORM}>>, mistyped string", _STRICT))
+    forms, mark = (F.get(f"typed.{_FENCE}", place) for place in range(2))
+    is_whole = F.get(mark["id"], 0).eqNullSafe(_FENCE) & (F.col("is_list") | (F.size(forms) == 1))
+    is_sound = F.isnull("typed.mistyped") & is_whole
+    doubtful = F.when(~is_sound, F.make_valid_utf8("payload"))
+    reread = F.from_json(second_opinion(doubtful), f"array<{_FORM}>")
+    return typed.withColumn("forms", F.when(is_sound, forms).otherwise(reread))
 
 
 def _renamed(value: Column, keys: dict[str, str]) -> list[Column]:
@@ -51,25 +102,16 @@ def read_forms(records: DataFrame, need_reference: bool = False) -> DataFrame:
     """One row per form in ``export_records``, with its ``exported_at``, ``record_no`` and ``document_no``.
 
     A payload is an object or an array of objects. Anything else is marked as a rejection, and so is a form
-    without a public number if ``need_reference`` is set. A member of the wrong type reads as null.
+    without a public number if ``need_reference`` is set. Of repeated members the last counts.
     """
-    fenced = records.withColumn("is_list", F.col("payload").rlike(r"\A\s*\[")).withColumn(
-        "fenced", _fenced(F.col("payload"), F.col("is_list"))
-    )
-    typed = fenced.withColumn("typed", F.from_json("fenced", f"lists {_LISTS}, mistyped string", _STRICT))
-    # The typed parser gives up on a whole list at one wrong element. Only then is the slower variant parser used.
-    lenient = F.try_variant_get(F.try_parse_json("fenced"), "$.lists", _LISTS)
-    parsed = typed.withColumn("lists", F.when(F.isnull("typed.mistyped"), F.col("typed.lists")).otherwise(lenient))
-
-    forms, mark = F.get("lists", 0), F.get(F.get("lists", 1), 0)
-    is_one_value = mark["id"].eqNullSafe(_END) & (F.col("is_list") | (F.size(forms) == 1))
-    documents = parsed.select(
+    forms, is_one_value = F.col("forms"), F.isnotnull("forms")
+    documents = _with_forms(records).select(
         "exported_at",
         "record_no",
         "file_name",
         F.when(~is_one_value | F.exists(forms, F.isnull), F.col("payload")).alias("payload"),
         is_one_value.alias("is_one_value"),
-        F.posexplode_outer(F.when(is_one_value, forms)).alias("place", "form"),
+        F.posexplode_outer(forms).alias("place", "form"),
     ).where(F.isnotnull("place") | ~F.col("is_one_value"))
 
     form = F.col("form")
@@ -90,41 +132,11 @@ def read_forms(records: DataFrame, need_reference: bool = False) -> DataFrame:
     )
 
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _compact(value: object, unwanted: str, dropped: list[str]) -> str:
-    """Compact JSON of a parsed value, whose objects are tuples of members; ``dropped`` collects the omitted keys."""
-    if isinstance(value, str):
-        return value if isinstance(value, _Number) else encode_basestring(value)
-    if isinstance(value, list):
-        return "[" + ",".join(_compact(item, unwanted, dropped) for item in value) + "]"
-    if isinstance(value, tuple):
-        dropped.extend(key for key, _ in value if key == unwanted)
-        kept = ((key, _compact(item, unwanted, dropped)) for key, item in value if key != unwanted)
-        return "{" + ",".join(f"{encode_basestring(key)}:{text}" for key, text in kept) + "}"
-    return {None: "null", True: "true", False: "false"}[value]
-
-
-def _stripped(record_no: int, payload: str, unwanted: str) -> list[tuple]:
-    try:
-        value = json.loads(
-            payload, object_pairs_hook=tuple, parse_int=_Number, parse_float=_Number, parse_constant=_refuse
-        )
-        rows = []
-        for document_no, form in enumerate(value if isinstance(value, list) else [value], 1):
-            if isinstance(form, tuple):
-                dropped: list[str] = []
-                text = _compact(form, unwanted, dropped).encode(errors="replace")
-                rows.append((record_no, document_no, text, len(dropped)))
-        return rows
-    except (ValueError, RecursionError):
-        return []
+def _stripped(record_no: int, payload: str, unwanted: str) -> Iterator[tuple]:
+    for document_no, form in enumerate(_elements(payload) or (), 1):
+        if isinstance(form, tuple):
+            text, n_removed = compact(form, unwanted)
+            yield record_no, document_no, text.encode(errors="replace"), n_removed
 
 
 def strip_member(records: DataFrame, name: str = "value") -> DataFrame:
@@ -133,7 +145,7 @@ def strip_member(records: DataFrame, name: str = "value") -> DataFrame:
     No schema can describe the unknown members that have to survive, so this step walks the values in Python.
     """
     stripped = per_row(
-        records.select("record_no", "payload").dropna(),
+        records.dropna(subset="payload").select("record_no", F.make_valid_utf8("payload")),
         lambda record_no, payload: _stripped(record_no, payload, name),
         "record_no bigint, document_no int, document string, n_removed int",
     )
@@ -146,12 +158,12 @@ def top_level_values(text: str) -> Iterator[str]:
     Text that does not parse is passed on as a value too, up to the next line that opens one, and is then
     quarantined like any other bad payload.
     """
-    decoder, next_opening = json.JSONDecoder(), re.compile(r"\n(?=[{\[])|\Z")
-    start = _WHITE_SPACE.match(text).end()
+    next_opening = re.compile(r"\n(?=[{\[])|\Z")
+    start = after_space(text, 0)
     while start < len(text):
         try:
-            end = decoder.raw_decode(text, start)[1]
-        except (ValueError, RecursionError):
+            end = value_at(text, start)[1]
+        except ValueError:
             end = next_opening.search(text, start).start()
         yield text[start:end]
-        start = _WHITE_SPACE.match(text, end).end()
+        start = after_space(text, end)

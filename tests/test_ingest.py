@@ -3,11 +3,14 @@
 import gzip
 import json
 import os
+import time
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
 
 from readingpacks.plans import assignments, checks, ingest, places, statistics
+from readingpacks.sources import json_values, listing
 from readingpacks.sources.catalog import Catalog, Database
 from readingpacks.sources.exports import top_level_values
 from readingpacks.sources.schemas import INPUTS, REPORT_FIELDS
@@ -57,6 +60,72 @@ def test_forms_are_read_strictly_and_the_rest_is_quarantined(spark, tmp_path):
     assert tuples(ingest.strip_value_fields(spark, data), "record_no", "document_no") == places_of_forms
 
 
+def test_rare_payloads_are_judged_by_one_rule(spark, tmp_path):
+    def deep(member):
+        return '{"id":"deep","x":' + '[{"a":' * 20_000 + f"{{{member}}}" + "}]" * 20_000 + "}"
+
+    data = write_tables(
+        tmp_path,
+        export_records=exports(
+            '[{"id":"ok"},{"id":"b","x":1,"x":2},7]',
+            '{"id":"first","id":"a","x":1,"x":2,"responses":"none"}',
+            r'{"i\u0064":1.50}',
+            deep('"value":1'),
+            '{"id":"forged"}],[{"id":"end of payload"}]]} junk',
+            '[1]],"lists":[[{"id":"forged"}]',
+            deep('"value":1,'),
+        ),
+    )
+    forms = ingest.ingest_contributions(spark, data)
+    assert tuples(forms, "record_no", "document_no", "contribution_id", "responses") == [
+        (1, 1, "ok", None),
+        (1, 2, "b", None),
+        (2, 1, "a", None),
+        (3, 1, "1.50", None),
+        (4, 1, "deep", None),
+    ]
+    assert tuples(ingest.strip_value_fields(spark, data), "record_no", "document_no", "document", "n_removed") == [
+        (1, 1, '{"id":"ok"}', 0),
+        (1, 2, '{"id":"b","x":1,"x":2}', 0),
+        (2, 1, '{"id":"first","id":"a","x":1,"x":2,"responses":"none"}', 0),
+        (3, 1, '{"id":1.50}', 0),
+        (4, 1, deep(""), 1),
+    ]
+
+
+def damaged_payloads(n_payloads):
+    """Sound payloads with up to three pieces put in, taken out or replaced."""
+    random = Random(0)
+    sound = [*PAYLOADS[:3], '[{"id": "a", "x": {"y": [1, {}]}}, {"responses": [{"value": -0.5e1}]}]']
+    pieces = [*'{}[]",:\\ \n\f01.e-', "", "", "", "null", "true", '""', r"\u0041", '"id":', '"responses":', "],["]
+    for _ in range(n_payloads):
+        text = random.choice(sound)
+        for _ in range(random.randrange(1, 4)):
+            at = random.randrange(len(text) + 1)
+            text = text[:at] + random.choice(pieces) + text[at + random.randrange(3) :]
+        yield text
+
+
+def test_loading_and_stripping_accept_the_same_documents(spark, tmp_path):
+    data = write_tables(tmp_path, export_records=exports(*damaged_payloads(6000)))
+    accepted = tuples(ingest.strip_value_fields(spark, data), "record_no", "document_no")
+    assert len(accepted) > 500
+    assert tuples(ingest.ingest_contributions(spark, data), "record_no", "document_no") == accepted
+
+
+def test_depth_does_not_change_what_is_valid():
+    def rewritten(text):
+        try:
+            return json_values.compact(json_values.parse(text))[0]
+        except ValueError:
+            return None
+
+    deep = "[" * 15_000 + "]" * 15_000
+    for payload in damaged_payloads(40):
+        shallow = rewritten(f"[0,{payload}]")
+        assert rewritten(f"[{deep},{payload}]") == (shallow and shallow.replace("0", deep, 1))
+
+
 def test_stripping_drops_only_the_named_member(spark, tmp_path):
     payload = r"""{
         "z": [{"value": {"value": 1}, "formattedValue": "the \"value\": \u00e9\/\u001F\n"}, [{"val\u0075e": 2}]],
@@ -236,6 +305,15 @@ def test_report_links_are_scraped_from_untidy_pages(spark, tmp_path):
     assert tuples(exported) == tuples(links, *REPORT_FIELDS)
 
 
+def test_thousands_of_unclosed_rows_are_scraped_in_seconds():
+    cells = '<p class="cellule">01100</p><p class="cellule">1 mars</p><p class="cellule-uppercase">BOURG</p></stray>'
+    row = '<div class="ligne">' + cells + '<p class="cellule"><a href="{}">CR</a></p><p class="cellule">Mairie</p>'
+    start = time.process_time()
+    reports = list(listing.reports_on("".join(map(row.format, range(5000)))))
+    assert reports == [("01100", "BOURG", "1 mars", "Mairie", str(number), "CR") for number in range(5000)]
+    assert time.process_time() - start < 5
+
+
 def test_the_latest_page_wins_a_report(spark, tmp_path):
     def page(page_id, fetched, *docs):
         return page_id, "u", day(fetched), listing_row("".join(f'<a href="{url}">{doc}</a>' for url, doc in docs))
