@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from readingpacks.functions import forms, text
 from readingpacks.functions.codes import has_theme, theme_label, theme_of
 from readingpacks.rules import DEFAULT_RULES, DrawRules
+from readingpacks.scale.joins import measure
 from readingpacks.scale.ranking import first_row
 
 READING_HOURS_PER_YEAR = 8 * 365
@@ -20,6 +21,24 @@ def current(contributions: DataFrame, *columns: Column | str) -> DataFrame:
     return first_row(versions, ["reference"], [F.desc("load_no")])
 
 
+def current_forms(contributions: DataFrame, *columns: Column | str) -> DataFrame:
+    """:func:`current` for jobs that need the text itself, which stays where it is read.
+
+    The few references that were loaded again are found from two narrow columns. If they are too many to broadcast,
+    only the rows that may be among them are shuffled.
+    """
+    versions = contributions.where(F.col("reference").isNotNull())
+    loads = versions.groupBy("reference").agg(F.count("*").alias("n_loads"), F.max("load_no").alias("last_load"))
+    repeated = measure(loads.where(F.col("n_loads") > 1).drop("n_loads"))
+    if repeated.is_small:
+        is_superseded = (F.col("reference") == F.col("repeated")) & (F.col("load_no") < F.col("last_load"))
+        latest = versions.join(repeated.for_join().toDF("repeated", "last_load"), is_superseded, "left_anti")
+    else:
+        doubtful, single = repeated.sift(versions, "reference")
+        latest = first_row(doubtful, ["reference"], [F.desc("load_no")]).union(single)
+    return latest.select("reference", "load_no", *columns)
+
+
 def current_with_theme(contributions: DataFrame, *columns: Column | str) -> DataFrame:
     """:func:`current` for the contributions that have a ``theme``."""
     reference = F.col("reference")
@@ -33,15 +52,27 @@ def themed_references(contributions: DataFrame) -> DataFrame:
     return known.withColumn("theme", theme_of(reference))
 
 
+def with_size(contributions: DataFrame) -> DataFrame:
+    """The rows with their ``payload_chars``. A stored table has them already, so that its text need not be read."""
+    has_size = "payload_chars" in contributions.columns
+    return contributions if has_size else contributions.withColumn("payload_chars", forms.payload_chars())
+
+
+def fits(contributions: DataFrame, max_chars: int) -> Column:
+    """Whether a row of these contributions is short enough for a pack, by its stored size if it has one."""
+    has_size = "payload_chars" in contributions.columns
+    return (F.col("payload_chars") < max_chars if has_size else forms.is_shorter_than(max_chars)).alias("fits")
+
+
 def drawable(contributions: DataFrame, *columns: Column | str, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """``reference``, ``theme`` and ``columns`` of the current contributions that may go into a pack."""
-    sized = current_with_theme(contributions, forms.is_shorter_than(rules.max_chars).alias("fits"), *columns)
+    sized = current_with_theme(contributions, fits(contributions, rules.max_chars), *columns)
     return sized.where("fits").drop("fits", "load_no")
 
 
 def drawable_listing(contributions: DataFrame, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """The same contributions as :func:`drawable`, with their chapter title and their exact size."""
-    sized = current_with_theme(contributions, "postcode", forms.payload_chars().alias("payload_chars"))
+    sized = current_with_theme(with_size(contributions), "postcode", "payload_chars")
     return sized.where(F.col("payload_chars") < rules.max_chars).select(
         "reference", "theme", theme_label(F.col("theme")).alias("theme_label"), "postcode", "payload_chars"
     )
@@ -121,14 +152,16 @@ def given_answers(rows: DataFrame) -> DataFrame:
 
 def free_text_answers(contributions: DataFrame) -> DataFrame:
     """The answers in citizens' own words, from the current contributions that have a theme."""
-    answers = given_answers(current_with_theme(contributions, "responses"))
+    reference = F.col("reference")
+    themed = current_forms(contributions.where(has_theme(reference)), theme_of(reference).alias("theme"), "responses")
+    answers = given_answers(themed)
     return answers.where(F.col("kind") == "free_text").select("reference", "response_no", "theme", "answer")
 
 
 def classified_answers(contributions: DataFrame) -> DataFrame:
     """The given answers of the current contributions by kind. A form without any keeps one ``unanswered`` row."""
     numbered = F.transform("responses", lambda response, place: response.withField("response_no", place + 1))
-    given = current(contributions, forms.given_responses(numbered).alias("given"))
+    given = current_forms(contributions, forms.given_responses(numbered).alias("given"))
     answers = given.select("reference", forms.response_count(F.col("given")).alias("n_answers"), "given").select(
         "reference", "n_answers", F.inline_outer("given")
     )
@@ -146,11 +179,11 @@ def classified_answers(contributions: DataFrame) -> DataFrame:
 def response_rates(contributions: DataFrame) -> DataFrame:
     """Per theme and question, how often it was asked and answered, and how long the answers are."""
 
-    def measure(response: Column) -> Column:
+    def sized(response: Column) -> Column:
         n_chars = F.when(text.has_content(response["answer"]), F.length(response["answer"]).cast("long"))
         return F.struct(response["question_id"].alias("question_id"), n_chars.alias("n_chars"))
 
-    measured = current_with_theme(contributions, F.transform("responses", measure).alias("measures"))
+    measured = current_with_theme(contributions, F.transform("responses", sized).alias("measures"))
     return (
         measured.select("theme", F.inline("measures"))
         .groupBy("theme", "question_id")

@@ -41,7 +41,8 @@ def render_contributions(
     spark: SparkSession, data_dir: Folders, template: BlockTemplate = DEFAULT_TEMPLATE.block
 ) -> DataFrame:
     """Render each current contribution as one block of a pack: heading, details, questions and answers."""
-    latest = corpus.current(Catalog(spark, data_dir)["contributions"], "title", "postcode", "published_at", "responses")
+    contributions = Catalog(spark, data_dir).spread("contributions")
+    latest = corpus.current_forms(contributions, "title", "postcode", "published_at", "responses")
     return rendering.render_blocks(latest, template).select(
         "reference", "title", "postcode", "published_day", "reading_label", "passages", "block"
     )

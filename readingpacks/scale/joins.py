@@ -1,7 +1,8 @@
-"""Joins that hold up under skew: measured broadcasts and salting of hot keys."""
+"""Joins that hold up under skew: measured broadcasts, Bloom filters and salting of hot keys."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,13 @@ from readingpacks.scale.lineage import checkpoint_observed
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4096
+MAX_PUSHED_KEYS = 5_000
+MAX_ROWS_AT_ONCE = 50_000
+# A Bloom filter has at most this many blocks of 64 bytes, which suit 50 million keys. More only let more rows pass.
+MAX_BLOOM_BLOCKS = 1 << 20
 
 _BYTES_PER_FIELD = 16
+_WORDS_PER_BLOCK, _KEYS_PER_BLOCK, _BITS_PER_KEY = 8, 32, 4
 
 
 @dataclass(frozen=True)
@@ -34,14 +40,41 @@ class Measured:
         """The rows, or a ``part`` derived from them that is no larger, marked for a broadcast only if they are small.
 
         Above ``MAX_BROADCAST_BYTES`` both sides are shuffled, and adaptive execution splits oversized partitions.
-        This is the only place where the library asks for a broadcast.
         """
         side = self.rows if part is None else part
         return F.broadcast(side) if self.is_small else side.hint("merge")
 
+    def at_once(self) -> DataFrame:
+        """The rows, in one partition if they are so few that grouping them there is quicker than a shuffle."""
+        return self.rows.coalesce(1) if self.is_small and self.n_rows <= MAX_ROWS_AT_ONCE else self.rows
+
     def prefilter(self, large: DataFrame, key: str) -> DataFrame:
-        """Spare later steps the rows of ``large`` whose ``key`` is not here, unless that would take a shuffle."""
-        return large.join(self.for_join(), key, "left_semi") if self.is_small else large
+        """The rows of ``large`` whose ``key`` is here, and perhaps a few more. ``large`` is never shuffled for it."""
+        if self.is_small:
+            return large.join(self.for_join(), key, "left_semi")
+        return self.sift(large, key)[0]
+
+    def sift(self, large: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Split ``large`` by a Bloom filter into the rows whose ``key`` may be here, and those whose key is not."""
+        n_blocks = min(self.n_rows // _KEYS_PER_BLOCK + 1, MAX_BLOOM_BLOCKS)
+        block, spots = F.pmod(F.xxhash64(key), F.lit(n_blocks)), F.hash(key)
+        word = F.pmod(F.shiftright(spots, 6 * _BITS_PER_KEY), F.lit(_WORDS_PER_BLOCK))
+        bits = (F.call_function("shiftleft", F.expr("1L"), F.shiftright(spots, 6 * no)) for no in range(_BITS_PER_KEY))
+        mask = reduce(Column.bitwiseOR, bits)
+        words = F.array(*(F.bit_or(F.when(word == no, mask).otherwise(0)) for no in range(_WORDS_PER_BLOCK)))
+        blocks = F.broadcast(self.rows.groupBy(block.alias("_block")).agg(words.alias("_words")))
+        is_set = (block == F.col("_block")) & (F.col("_words")[word].bitwiseAND(mask) == mask)
+        return large.join(blocks, is_set, "left_semi"), large.join(blocks, is_set, "left_anti")
+
+    def fetch(self, large: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows of ``large`` whose whole-number ``key`` is here. Hardly any others are shuffled.
+
+        A few keys go to the scan as a filter, so that it skips the files and pages that hold none of them.
+        """
+        if self.is_small and 0 < self.n_rows <= MAX_PUSHED_KEYS:
+            return large.where(f"{key} IN ({', '.join(f'{value}L' for (value,) in self.rows.select(key).collect())})")
+        candidates = self.prefilter(large, key)
+        return candidates if self.is_small else candidates.join(self.for_join(), key, "left_semi")
 
 
 def measure(rows: DataFrame, **aggregates: Column) -> Measured:

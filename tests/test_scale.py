@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations, permutations
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -11,11 +12,12 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from readingpacks.operators.corpus import current_forms
 from readingpacks.scale import joins, sampling
 from readingpacks.scale.components import connected_components
 from readingpacks.scale.flow import largest_transport
 from readingpacks.scale.joins import Salting, lookup, measure
-from readingpacks.scale.lineage import shared_folder
+from readingpacks.scale.lineage import Scratch, checkpoint, shared_folder
 from readingpacks.scale.ranking import number_rows, top_rows
 from readingpacks.scale.sampling import distinct_positions, independent_samples, lot, queue_positions, shuffled
 from tests.support import grouped, records, settings, tuples
@@ -41,6 +43,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_on("yarn", None))
 
 
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        (file,) = (Path(name.removeprefix("file:")) for name in scratch.stage(spark.range(1).coalesce(1)).inputFiles())
+        assert file.exists()
+    assert not file.exists() and Path(shared_folder(spark).removeprefix("file:")).exists()
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, capsys):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     narrow = spark.range(100).withColumn("text", F.lit("x"))
@@ -168,3 +177,29 @@ def test_the_transport_is_feasible_and_as_large_as_the_smallest_cut(stock, suppl
         for size in range(len(suppliers_of) + 1)
         for takers in combinations(suppliers_of, size)
     )
+
+
+def rows_shuffled_with(frame, column):
+    """Run a plan, and count the rows that carried this column through a shuffle."""
+    frame.collect()
+
+    def count(node):
+        children = node.children()
+        below = sum(count(children.apply(number)) for number in range(children.size()))
+        is_counted = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        return below + (node.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0)
+
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
+def test_without_a_broadcast_only_the_text_that_is_needed_is_shuffled(spark, as_if_large):
+    columns = ("id AS load_no", "if(id < 7000, 'hot', string(id)) AS reference", "string(-id) AS text")
+    texts = checkpoint(spark.range(20_000).selectExpr(*columns))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        fetched = measure(spark.range(0, 20_000, 100).toDF("load_no")).fetch(texts, "load_no")
+        assert 200 <= rows_shuffled_with(fetched, "text") < 400
+        assert tuples(fetched, "load_no") == [(load_no,) for load_no in range(0, 20_000, 100)]
+
+        latest = current_forms(texts, "text")
+        assert 0 < rows_shuffled_with(latest, "text") < 50
+        assert tuples(latest, "load_no") == [(load_no,) for load_no in range(6999, 20_000)]
