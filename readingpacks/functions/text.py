@@ -20,7 +20,7 @@ _NOT_PRINTABLE_LATIN1 = r"[^\x20-\xFF]"
 _NOT_WHITE_SPACE = r"[^\p{Z}\x09-\x0D\x1C-\x1F\x85]"
 # A match can only start at the first space of a run, which keeps the search linear in long runs.
 _SPACES_BEFORE_PUNCTUATION = r" (?<!  ) *+(?=[.,])"
-_WORD = r"\p{L}{4,}"
+_WORD, _LONG_WORD = r"[\p{L}\p{M}\p{N}]+", r"\p{L}{4,}"
 _PLACEHOLDER = re.compile(r"<<(\w+)>>")
 
 
@@ -41,14 +41,14 @@ def has_content(text: Column) -> Column:
     return text.isNotNull() & text.rlike(_NOT_WHITE_SPACE)
 
 
-def words(text: Column) -> Column:
+def long_words(text: Column) -> Column:
     """The lower-cased runs of four letters or more, which leaves out most function words."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_LONG_WORD), 0)
 
 
 def distinct_words(text: Column) -> Column:
-    """:func:`words` without repeats."""
-    return F.array_distinct(words(text))
+    """The different lower-cased runs of letters and digits, however short."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
 
 def clean(text: Column, latin1_only: bool = True) -> Column:
@@ -98,9 +98,14 @@ def break_list(text: Column) -> Column:
     return replace_each(text, {", ": f"{LINE_BREAK} "})
 
 
+def template_pieces(template: str) -> list[str]:
+    """The fixed texts of a template, with the name of a field between each two."""
+    return _PLACEHOLDER.split(template)
+
+
 def fill(template: str, **fields: Column) -> Column:
     """Replace each ``<<name>>`` in a template by that field. A null field leaves nothing."""
-    pieces = _PLACEHOLDER.split(template)
+    pieces = template_pieces(template)
     if unknown := set(pieces[1::2]) - set(fields):
         raise ValueError(f"template uses {sorted(unknown)}, but only {sorted(fields)} are available")
     return F.concat_ws(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readingpacks.functions.text import distinct_words
-from readingpacks.scale.joins import lookup
+from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import checkpoint
 
 # A log-likelihood ratio of 3 is reached by chance about once in 140 times.
@@ -19,8 +19,8 @@ MIN_RATE_RATIO = 1.5
 SMOOTHING = 3.0
 
 _UNITS_PER_NAT = 1_000_000
-# Every answer contains this word; its weight is the tag's prior.
-_ALWAYS = ""
+# The model files each tag's prior under this word, which no answer contains.
+_PRIOR = ""
 
 
 def _weight(log_odds: Column) -> Column:
@@ -50,22 +50,33 @@ def train(examples: DataFrame) -> DataFrame:
     rate_ratio = (inside / share + SMOOTHING) / (F.try_divide(outside, 1 - share) + SMOOTHING)
     cues = compared.where((rate_ratio >= MIN_RATE_RATIO) & (significance >= MIN_LOG_LIKELIHOOD_RATIO))
     return cues.select("question_id", "word", "tag", _weight(F.log(rate_ratio))).union(
-        choices.select("question_id", F.lit(_ALWAYS), "tag", _weight(F.log("n_answers")))
+        choices.select("question_id", F.lit(_PRIOR), "tag", _weight(F.log("n_answers")))
     )
 
 
 def predict(model: DataFrame, answers: DataFrame) -> DataFrame:
     """The ``predicted_tag`` and its ``confidence`` for each answer to a question that the model knows."""
     answer = ["reference", "response_no", "question_id"]
-    words = F.array_append(distinct_words(F.col("answer")), _ALWAYS)
-    ranked = (
-        answers.select(*answer, F.explode(words).alias("word"))
-        .join(lookup(model), ["question_id", "word"])
-        .groupBy(*answer, "tag")
-        .agg((-F.sum("weight")).alias("cost"))
-        .groupBy(*answer)
-        .agg(F.sort_array(F.collect_list(F.struct("cost", "tag"))).alias("ranking"))
-    )
+    is_prior, cue = F.col("word") == _PRIOR, ["question_id", "word"]
+    choices = F.collect_list(F.struct("tag", "weight")).alias("priors")
+    priors, cues = lookup(model.where(is_prior).groupBy("question_id").agg(choices)), measure(model.where(~is_prior))
+
+    asked = answers.join(priors, "question_id", "left_semi")
+    mentions = asked.select(*answer, F.explode_outer(distinct_words(F.col("answer"))).alias("word"))
+    if cues.is_small:
+        hits = mentions.join(cues.for_join(), cue, "left")
+    else:
+        mentions = mentions.fillna({"word": _PRIOR})
+        hits = Salting(mentions, cue).join(mentions, cues.rows, spread_by="reference", how="left")
+    totals = hits.groupBy(*answer, "tag").agg(F.sum("weight").alias("weight"))
+    evidence = F.map_from_entries(F.collect_list(F.when(F.isnotnull("tag"), F.struct("tag", "weight"))))
+
+    def costed(prior: Column) -> Column:
+        weight = prior["weight"] + F.coalesce(F.try_element_at("evidence", prior["tag"]), F.lit(0))
+        return F.struct((-weight).alias("cost"), prior["tag"].alias("tag"))
+
+    weighed = totals.groupBy(*answer).agg(evidence.alias("evidence")).join(priors, "question_id")
+    ranked = weighed.withColumn("ranking", F.sort_array(F.transform("priors", costed)))
     best = F.col("ranking")[0]
     odds = F.aggregate(
         "ranking", F.lit(0.0), lambda total, choice: total + F.exp((best["cost"] - choice["cost"]) / _UNITS_PER_NAT)

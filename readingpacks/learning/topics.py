@@ -1,11 +1,14 @@
 """Topics as groups of words that occur together more often than chance would have it.
 
-Iterative topic models read the corpus dozens of times. This one reads it three times: to choose each theme's
-commonest words, to add up a matrix of fixed size that counts how often they meet, and to assign the answers.
+The matrix of how often any two words meet is never formed. Its leading eigenvectors are found in a Krylov space,
+and each multiplication by it is one pass over the answers, added up by Spark. Words that point the same way in that
+space seed a topic, and a few passes of expectation-maximisation refine the topics as a mixture of word distributions.
+
+Every word takes part, hashed into a feature, so the model has a bounded size and no vocabulary.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,128 +17,187 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readingpacks.functions.text import distinct_words
-from readingpacks.scale.joins import Measured, lookup, measure
+from readingpacks.scale.joins import lookup
 from readingpacks.scale.lineage import checkpoint, staged
 from readingpacks.scale.ranking import top_rows
-from readingpacks.scale.tasks import per_group, per_row
 
 N_TOPICS = 8
 N_TOPIC_WORDS = 10
-VOCABULARY_SIZE = 512
-
-_FACTORISATION_STEPS = 200
-_MIN_SHARE_OF_TOP_LOADING = 0.2
-_MATRICES_PER_TASK = 256
-_MATRIX = "theme string, counts binary"
-
-
-def _count_meetings(batches: Iterator[pa.RecordBatch], vocabularies: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
-    """Per theme, how many of one partition's answers contain each two words of the vocabulary."""
-    totals = defaultdict(float)
-    for batch in batches:
-        for theme, vocabulary in vocabularies.items():
-            bags = batch["words"].filter(pc.equal(batch["theme"], theme))
-            columns = pc.index_in(bags.flatten(), pa.array(vocabulary))
-            rows = pc.list_parent_indices(bags).filter(columns.is_valid())
-            present = np.zeros((len(bags), len(vocabulary)), np.float32)
-            present[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
-            totals[theme] += (present.T @ present).astype(float)
-    if totals:
-        yield pa.record_batch({"theme": list(totals), "counts": [matrix.tobytes() for matrix in totals.values()]})
-
-
-def _add_matrices(matrices: Iterator[tuple]) -> Iterator[tuple]:
-    total, theme = 0.0, None
-    for theme, counts, *_ in matrices:
-        total = total + np.frombuffer(counts)
-    yield theme, total.tobytes()
-
-
-def _factorise(theme: str, counts: bytes, seed: int) -> Iterator[tuple]:
-    """Symmetric non-negative factorisation of the excess meetings. Each word goes to the topic it loads on most."""
-    flat = np.frombuffer(counts)
-    size = int(np.sqrt(flat.size))
-    observed = flat.reshape(size, size) * (1 - np.eye(size))
-    if not observed.any():
-        return
-    expected = np.outer(observed.sum(0), observed.sum(0)) / observed.sum()
-    excess = np.maximum(observed - expected, 0) / np.sqrt(expected + expected.mean())
-    loadings = np.random.default_rng(abs(seed)).random((size, N_TOPICS)) * 2 * np.sqrt(excess.mean() / N_TOPICS)
-    for _ in range(_FACTORISATION_STEPS):
-        loadings *= 0.5 + 0.5 * (excess @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
-    strongest_first = loadings[:, np.argsort(-np.linalg.norm(loadings, axis=0))]
-    telling = strongest_first * (strongest_first >= strongest_first.max(0) * _MIN_SHARE_OF_TOP_LOADING)
-    for word_no, word in enumerate(telling, 1):
-        if weight := int(word.max() * 1000):
-            yield theme, word_no, int(word.argmax()) + 1, weight
+FEATURES_PER_THEME = 1 << 16
+MIN_CONFIDENCE = 0.4
 
+_N_DIRECTIONS, _N_SUBSPACE_PASSES, _N_MIXTURE_PASSES = 20, 4, 2
+_N_STARTS, _N_CLUSTERING_STEPS = 8, 10
+# The words of an answer share one vote each among the others, but never among fewer than these.
+_MIN_PARTNERS = 10
+# A word is taken to have occurred this often, evenly in all topics, before it is counted.
+_SMOOTHING = 20
 
-def word_bags(answers: DataFrame) -> DataFrame:
-    """The ``words`` of each answer, stored for the three passes."""
-    words = distinct_words(F.col("answer")).alias("words")
-    return staged(answers.select("reference", "response_no", "theme", words))
-
-
-def learn(bags: DataFrame, seed: int) -> Measured:
-    """The ``topic``, ``weight`` and ``rank`` within the topic of each telling ``word`` of each ``theme``."""
-    usage = bags.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
-    commonest = checkpoint(top_rows(usage, ["theme"], [F.desc("count"), "word"], VOCABULARY_SIZE, "word_no"))
-    # At most VOCABULARY_SIZE rows per theme, whatever the size of the corpus.
-    vocabularies = defaultdict(list)
-    for row in sorted(commonest.collect(), key=lambda row: row.word_no):
-        vocabularies[row.theme].append(row.word)
-
-    matrices = bags.select("theme", "words").mapInArrow(lambda batches: _count_meetings(batches, vocabularies), _MATRIX)
-    bundled = matrices.withColumn("bundle", F.floor(F.spark_partition_id() / _MATRICES_PER_TASK))
-    subtotals = per_group(bundled, ["theme", "bundle"], _add_matrices, _MATRIX)
-    loadings = per_row(
-        per_group(subtotals, ["theme"], _add_matrices, _MATRIX),
-        lambda theme, counts: _factorise(theme, counts, seed),
-        "theme string, word_no int, topic int, weight int",
-    )
-    rank = F.row_number().over(Window.partitionBy("theme", "topic").orderBy(F.desc("weight"), "word")).alias("rank")
-    return measure(loadings.join(commonest, ["theme", "word_no"]).select("theme", "word", "topic", "weight", rank))
-
-
-def assign(model: Measured, bags: DataFrame) -> DataFrame:
-    """Each answer's ``topic``, its ``evidence`` for it, and as bits of ``keywords`` which leading words it has.
-
-    An answer without a telling word has no evidence and goes to the first topic.
-    """
-    mentions = bags.withColumn("word", F.explode_outer("words")).join(model.for_join(), ["theme", "word"], "left")
-    bit = F.when(F.col("rank") <= N_TOPIC_WORDS, F.expr("shiftleft(1, rank)"))
-    candidates = (
-        F.struct(
-            F.coalesce(F.sum(F.when(F.col("topic") == topic, F.col("weight"))), F.lit(0)).alias("evidence"),
-            F.lit(-topic).alias("precedence"),
-            F.bit_or(F.when(F.col("topic") == topic, bit)).alias("keywords"),
-        )
-        for topic in range(1, N_TOPICS + 1)
-    )
-    answer = ["reference", "response_no", "theme"]
-    chosen = mentions.groupBy(*answer).agg(F.array_max(F.array(*candidates)).alias("best"))
-    return chosen.select(*answer, (-F.col("best.precedence")).alias("topic"), "best.evidence", "best.keywords")
+
+class TopicModel(NamedTuple):
+    """The ascending ``features`` that were seen, and a row of ``weights``, one per topic, for each of them."""
+
+    features: np.ndarray
+    weights: np.ndarray
+
+
+def _spread(sources: np.ndarray, targets: np.ndarray, rows: np.ndarray, n_targets: int) -> np.ndarray:
+    """Add the row of each source to its target, a column at a time so that memory follows the number of pairs."""
+    return np.stack([np.bincount(targets, column.copy().take(sources), n_targets) for column in rows.T], axis=1)
+
+
+def _mentions(bags: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each known feature in the bags, the number of its bag and its place in ``features``."""
+    found = pc.index_in(bags.flatten(), pa.array(features))
+    return pc.list_parent_indices(bags).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+
+
+def _one_pass(
+    examples: DataFrame, features: np.ndarray, vectors: np.ndarray, vote: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """For each feature, the summed votes of its answers. One follows from an answer's summed ``vectors`` and weight."""
+    shared = examples.sparkSession.sparkContext.broadcast((features, vectors.astype(np.float32)))
+    names = [f"sum{number}" for number in range(vectors.shape[1])]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, of_features = shared.value
+        totals = np.zeros(of_features.shape)
+        for batch in batches:
+            answers, places = _mentions(batch["features"], known)
+            votes = vote(_spread(places, answers, of_features, len(batch)), batch["weight"].to_numpy()[:, None])
+            totals += _spread(answers, places, votes, len(known))
+        is_met = totals.any(axis=1)
+        yield pa.record_batch([known[is_met], *totals[is_met].T], ["feature", *names])
+
+    sums = examples.mapInArrow(partial_sums, ", ".join(["feature int", *(f"{name} double" for name in names)]))
+    table = sums.groupBy("feature").sum(*names).toArrow()
+    shared.destroy()
+    totals = np.zeros(vectors.shape)
+    totals[np.searchsorted(features, table["feature"])] = np.stack(table.columns[1:], axis=1)
+    return totals
 
 
-def describe(model: Measured, assigned: DataFrame) -> DataFrame:
-    """Add ``topic_words``: those of a topic's leading words that do occur in its answers, the weightiest first."""
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    return rows / (np.linalg.norm(rows, axis=1, keepdims=True) + 1e-30)
+
+
+def _winners(scores: np.ndarray) -> np.ndarray:
+    return np.eye(N_TOPICS)[scores.argmax(axis=1)]
+
+
+def _posteriors(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _leading_eigenvectors(
+    times_matrix: Callable[[np.ndarray], np.ndarray], start: np.ndarray, themes: list[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """One eigenvector per topic for each theme's rows of a block-diagonal matrix. All themes share the passes."""
+    basis = images = np.empty((len(start), 0))
+    image = start
+    for _ in range(_N_SUBSPACE_PASSES):
+        block = np.zeros_like(start)
+        for own in themes:
+            fresh = np.linalg.qr(np.hstack([basis[own], image[own]]))[0][:, basis.shape[1] :]
+            block[own, : fresh.shape[1]] = fresh
+        image = times_matrix(block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+    for own in themes:
+        leading = np.linalg.eigh(basis[own].T @ images[own])[1][:, -N_TOPICS:]
+        yield _unit_rows((images[own] @ leading).T).T
+
+
+def _main_directions(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Spherical k-means, in which a point counts by its squared length. The best of several starts wins."""
+    masses, units = (points**2).sum(axis=1), _unit_rows(points)
+
+    def attempt() -> np.ndarray:
+        centres = np.zeros((N_TOPICS, points.shape[1]))
+        for topic in range(N_TOPICS):
+            chances = (masses * (1 - (units @ centres.T).max(axis=1))) ** 2 + 1e-30
+            centres[topic] = units[random.choice(len(units), p=chances / chances.sum())]
+        for _ in range(_N_CLUSTERING_STEPS):
+            centres = _unit_rows(_winners(units @ centres.T).T @ (units * masses[:, None]))
+        return centres
+
+    return max((attempt() for _ in range(_N_STARTS)), key=lambda centres: masses @ (units @ centres.T).max(axis=1))
+
+
+def word_bags(answers: DataFrame) -> DataFrame:
+    """The ``words`` of each answer and their ``features``, which also tell the theme, stored for the passes."""
+    first = F.col("theme").cast("int") * FEATURES_PER_THEME
+    features = F.transform("words", lambda word: first + F.pmod(F.hash(word), F.lit(FEATURES_PER_THEME)))
+    bags = answers.select("reference", "response_no", "theme", distinct_words(F.col("answer")).alias("words"))
+    return staged(bags.withColumn("features", F.sort_array(F.array_distinct(features))))
+
+
+def learn(bags: DataFrame, seed: int) -> TopicModel:
+    """Find each theme's topics. Answers with the same words, such as ticked boxes and campaigns, count once."""
+    n_partners = F.size("features") - 1
+    distinct = bags.where(n_partners > 0).select("features").distinct()
+    examples = checkpoint(distinct.withColumn("weight", 1 / F.greatest(n_partners, F.lit(_MIN_PARTNERS))))
+    usage = examples.withColumn("feature", F.explode("features")).groupBy("feature")
+    table = usage.agg(F.sum(F.col("weight") * n_partners), F.sum("weight")).toArrow().sort_by("feature")
+    features, degrees, with_itself = (column.to_numpy() for column in table.columns)
+    themes = [features // FEATURES_PER_THEME == theme for theme in np.unique(features // FEATURES_PER_THEME)]
+    weights = np.zeros((len(features), N_TOPICS))
+    if not themes:
+        return TopicModel(features, weights)
+
+    random, scales = np.random.default_rng(abs(seed)), 1 / np.sqrt(degrees + degrees.mean())[:, None]
+
+    def excess_meetings(block: np.ndarray) -> np.ndarray:
+        vectors = block * scales
+        image = _one_pass(examples, features, vectors, np.multiply) - with_itself[:, None] * vectors
+        for own in themes:
+            image[own] -= np.outer(degrees[own], degrees[own] @ vectors[own]) / degrees[own].sum()
+        return image * scales
+
+    start = random.normal(size=(len(features), _N_DIRECTIONS)) * degrees[:, None] * scales
+    for own, points in zip(themes, _leading_eigenvectors(excess_meetings, start, themes)):
+        weights[own] = points @ _main_directions(points, random).T * scales[own]
+    for shares_of in [_winners] + [_posteriors] * (_N_MIXTURE_PASSES - 1):
+        counts = _one_pass(examples, features, weights, lambda scores, _, shares_of=shares_of: shares_of(scores))
+        for own in themes:
+            sizes = (counts[own].sum(axis=0) + 1) / (counts[own].sum() + N_TOPICS)
+            weights[own] = np.log((counts[own] / sizes + _SMOOTHING) / (counts[own].sum(axis=1)[:, None] + _SMOOTHING))
+    return TopicModel(features, weights)
+
+
+def assign(model: TopicModel, bags: DataFrame) -> DataFrame:
+    """Add each answer's likeliest ``topic`` and its ``confidence``. An answer without a word goes to topic 1."""
+    shared = bags.sparkSession.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("struct<topic int, confidence double>")
+    def likeliest(features: pa.Array) -> pa.Array:
+        known, weights = shared.value
+        answers, places = _mentions(features, known)
+        chances = _posteriors(_spread(places, answers, weights, len(features)))
+        topics = chances.argmax(axis=1).astype(np.int32) + 1
+        return pa.StructArray.from_arrays([topics, chances.max(axis=1)], ["topic", "confidence"])
+
+    return bags.withColumn("verdict", likeliest("features")).select(*bags.columns, "verdict.*").drop("features")
+
+
+def describe(assigned: DataFrame) -> DataFrame:
+    """Add ``topic_words``: the words by which a topic's answers differ most from its theme's, the clearest first."""
     topic = ["theme", "topic"]
-    assigned = checkpoint(assigned)
-    leading = model.rows.where(F.col("rank") <= N_TOPIC_WORDS)
-    lists = lookup(
-        assigned.groupBy(*topic)
-        .agg(F.bit_or("keywords").alias("keywords"))
-        .join(leading, topic)
-        .where(F.bit_get("keywords", "rank") == 1)
-        .groupBy(*topic)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_words"))
-    )
-    return assigned.join(lists, topic, "left").select(
+    usage = checkpoint(assigned.select(*topic, F.explode("words").alias("word")).groupBy(*topic, "word").count())
+    volumes = usage.groupBy(*topic).agg(F.sum("count").alias("volume"))
+    shares = volumes.withColumn("share", F.col("volume") / F.sum("volume").over(Window.partitionBy("theme")))
+    expected = F.col("share") * F.sum("count").over(Window.partitionBy("theme", "word"))
+    rated = usage.join(lookup(shares), topic).withColumn("surplus", F.col("count") * F.log(F.col("count") / expected))
+    leading = top_rows(rated, topic, [F.desc("surplus"), F.desc("count"), "word"], N_TOPIC_WORDS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return assigned.join(lookup(leading.groupBy(*topic).agg(in_order.alias("topic_words"))), topic, "left").select(
         "reference", "response_no", *topic, F.coalesce("topic_words", F.array()).alias("topic_words")
     )
 
 
-def topics_raised(assigned: DataFrame) -> DataFrame:
-    """Per ``reference``, the ``topics`` of those of its answers that have a telling word."""
-    telling = assigned.where(F.col("evidence") > 0)
-    return telling.groupBy("reference").agg(F.sort_array(F.collect_list("topic")).alias("topics"))
+def topics_raised(assigned: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Per ``reference``, the ``topics`` of its answers with ``min_confidence``, or else that of its clearest answer."""
+    clear = F.sort_array(F.collect_list(F.when(F.col("confidence") >= min_confidence, F.col("topic"))))
+    clearest = F.array(F.max_by("topic", F.struct("confidence", "topic")))
+    leaning = assigned.where(F.col("confidence") > 1 / N_TOPICS)
+    return leaning.groupBy("reference").agg(F.when(F.size(clear) > 0, clear).otherwise(clearest).alias("topics"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import has_theme, reported_department, theme_of
 from readingpacks.functions.dates import published_day
-from readingpacks.functions.text import words
+from readingpacks.functions.text import long_words
 from readingpacks.operators.corpus import current_with_theme, free_text_answers, word_count
 from readingpacks.operators.geography import DISTRICT, Registers
 
@@ -79,7 +79,7 @@ def frequent_words(contributions: DataFrame) -> DataFrame:
     candidates = F.call_function("approx_top_k", F.col("word"), F.lit(ceil(2 / FREQUENT_SHARE)), F.lit(TRACKED_WORDS))
     return (
         free_text_answers(contributions)
-        .select("theme", F.explode(words(F.col("answer"))).alias("word"))
+        .select("theme", F.explode(long_words(F.col("answer"))).alias("word"))
         .groupBy("theme")
         .agg(candidates.alias("candidates"), F.count("*").alias("theme_words"))
         .select("theme", F.inline("candidates").alias("word", "approx_count"), "theme_words")

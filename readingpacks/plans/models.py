@@ -30,15 +30,16 @@ def predict_answer_tags(spark: SparkSession, data_dir: Folders, output_dir: str
     The model is stored as ``tag_model``, and its accuracy on held-out answers as ``tag_accuracy``.
     """
     catalog, database = Catalog(spark, data_dir), Database(spark, output_dir)
-    contributions, held_out = catalog["contributions"], is_held_out(F.col("reference"))
+    forms = corpus.current_forms(catalog.spread("contributions"), "responses")
+    held_out = is_held_out(F.col("reference"))
     labels = checkpoint(consensus(catalog["annotations"]).select(*ANSWER, "tag"))
     lessons = labels.where(~held_out)
-    annotated = measure(lessons.select("reference").distinct()).prefilter(contributions, "reference")
-    examples = corpus.given_answers(corpus.current(annotated, "responses")).join(lessons, ANSWER)
+    annotated = measure(lessons.select("reference").distinct()).prefilter(forms, "reference")
+    examples = corpus.given_answers(annotated).join(lessons, ANSWER)
     model = database.table("tag_model").replace(tagging.train(examples)).read()
 
     predictions = checkpoint(
-        tagging.predict(model, corpus.given_answers(corpus.current(contributions, "responses")))
+        tagging.predict(model, corpus.given_answers(forms))
         .join(labels.withColumnRenamed("tag", "label"), ANSWER, "left")
         .withColumn("held_out", held_out)
         .select("reference", "response_no", "question_id", "held_out", "label", "predicted_tag", "confidence")
@@ -54,7 +55,7 @@ def predict_theme(spark: SparkSession, data_dir: Folders, output_dir: str | None
     """
     database, reference = Database(spark, output_dir), F.col("reference")
     texts = staged(
-        corpus.current(Catalog(spark, data_dir).spread("contributions"), theming.own_words()).select(
+        corpus.current_forms(Catalog(spark, data_dir).spread("contributions"), theming.own_words()).select(
             reference, theme_of(reference).alias("theme"), is_held_out(reference).alias("held_out"), "words"
         )
     )
@@ -75,9 +76,8 @@ def stored_theme_model(database: Database) -> PipelineModel | None:
 
 def answer_topics(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Sort each theme's free-text answers into topics found in the text alone, each with the words that mark it."""
-    bags = topics.word_bags(corpus.free_text_answers(Catalog(spark, data_dir)["contributions"]))
-    model = topics.learn(bags, rules.seed)
-    return topics.describe(model, topics.assign(model, bags))
+    bags = topics.word_bags(corpus.free_text_answers(Catalog(spark, data_dir).spread("contributions")))
+    return topics.describe(topics.assign(topics.learn(bags, rules.seed), bags))
 
 
 def varied_pack_selection(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
@@ -86,9 +86,8 @@ def varied_pack_selection(spark: SparkSession, data_dir: Folders, rules: DrawRul
     ``topics`` lists what a pick speaks of, numbered as by ``answer_topics``. Rare topics get more than their share.
     """
     catalog = Catalog(spark, data_dir)
-    contributions = catalog["contributions"]
-    bags = topics.word_bags(corpus.free_text_answers(contributions))
-    concerns = corpus.drawable(contributions, "postcode", rules=rules).join(
+    bags = topics.word_bags(corpus.free_text_answers(catalog.spread("contributions")))
+    concerns = corpus.drawable(catalog["contributions"], "postcode", rules=rules).join(
         topics.topics_raised(topics.assign(topics.learn(bags, rules.seed), bags)), "reference", "left"
     )
     return sharing.varied_packs(concerns, catalog.registers(), rules)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from operator import itemgetter
+from random import Random
 from statistics import fmean
 
 from pyspark.sql import functions as F
@@ -99,6 +100,17 @@ def test_held_out_labels_never_reach_the_stored_tag_model(spark, tmp_path):
     assert model.where("tag = 'leak'").isEmpty()
 
 
+def test_a_three_letter_word_can_decide_a_tag_and_a_theme(spark, tmp_path):
+    examples = [(f"{theme}-{number}", word) for number in range(20) for theme, word in (("2", "eau"), ("3", "ISF"))]
+    data = write_tables(
+        tmp_path,
+        contributions=loaded(form(reference, None, f"Parlons de l'{word}") for reference, word in examples),
+        annotations=[(reference[0], reference, "q1", word, 1, 1.0) for reference, word in examples],
+    )
+    assert tuples(models.predict_answer_tags(spark, data), "reference", "predicted_tag") == sorted(examples)
+    assert set(tuples(models.predict_theme(spark, data), "theme", "predicted_theme")) == {("2", "2"), ("3", "3")}
+
+
 def test_themes_are_told_from_the_text(spark, sample, tmp_path):
     predictions = records(models.predict_theme(spark, sample, tmp_path))
     assert len(predictions) == len(stated(sample, "current_contributions"))
@@ -147,6 +159,20 @@ def test_topics_line_up_with_the_volunteers_tags(spark, sample):
     assert len(tagged) >= 500 and purity("theme", "topic") >= purity("theme") + 0.25
 
 
+def test_topics_are_found_among_rare_words(spark, tmp_path):
+    # Made-up answers: sixty of 600 common words, and six of the 50 rare words of one of eight subjects.
+    random = Random(0)
+    common = [f"c{number}" for number in range(600)]
+    subjects = [[f"s{subject}w{number}" for number in range(50)] for subject in range(8)]
+    answers = [random.sample(common, 60) + random.sample(subjects[number % 8], 6) for number in range(4000)]
+    assert {word for word, _ in Counter(word for words in answers for word in words).most_common(600)} == set(common)
+
+    forms = loaded(form(f"1-{number}", None, " ".join(words)) for number, words in enumerate(answers))
+    found = grouped(records(models.answer_topics(spark, write_tables(tmp_path, contributions=forms))), "topic")
+    assert sum(commonest(int(row["reference"][2:]) % 8 for row in rows)[1] for rows in found.values()) >= 0.95 * 4000
+    assert all(word.startswith("s") for rows in found.values() for word in rows[0]["topic_words"])
+
+
 def test_topics_cope_with_few_and_odd_words(spark, awkward, as_if_large):
     assert checked_topics(spark, awkward)
 
