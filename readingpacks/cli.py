@@ -44,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if "output_dir" in parameters:
             command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job stores")
+        if "packs_dir" in parameters:
+            command.add_argument("--packs", dest="packs_dir", help="output folder of the pack jobs")
         if "only" in parameters:
             command.add_argument("--only", nargs="+", metavar="KEY", help="produce just these packs")
         for rule in fields(DrawRules) if "rules" in parameters else ():

@@ -69,6 +69,11 @@ def reading_minutes(n_words: Column) -> Column:
     return F.floor(n_words / WORDS_PER_MINUTE)
 
 
+def whole_hours(minutes: Column) -> Column:
+    """The ``reading_hours`` that a pack announces."""
+    return F.floor(minutes / 60).alias("reading_hours")
+
+
 def reading_label(n_words: Column) -> Column:
     """The minutes as printed under a contribution's title."""
     return F.when(n_words > WORDS_PER_MINUTE, reading_minutes(n_words).cast("string")).otherwise(UNDER_A_MINUTE)

@@ -1,6 +1,6 @@
 """What a new delivery would mean for the draws that are already recorded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.functions.dates import day_text
@@ -76,3 +76,10 @@ def outdated_selections(contributions: DataFrame, exported: DataFrame, ledger: D
         .groupBy("target_id")
         .agg(F.count("*").alias("n_edited"), F.count_if(has_moved).alias("n_moved"))
     )
+
+
+def version_digest() -> Column:
+    """128 bits that differ between two versions of a form whose title, time, postcode or responses do."""
+    lists = (F.coalesce(f"responses.{name}", F.array()).alias(name) for name in ("question_id", "question", "answer"))
+    version = F.to_json(F.struct("title", "published_at", "postcode", *lists))
+    return F.unhex(F.substring(F.sha2(version, 256), 1, 32)).alias("digest")

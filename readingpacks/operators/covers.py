@@ -7,32 +7,33 @@ from readingpacks.functions.names import counted, honorific, ordinal
 from readingpacks.operators.counting import cohorts, distinct_members, mentions
 from readingpacks.operators.geography import DISTRICT, Registers, mailing_list
 from readingpacks.operators.participation import with_ranks
-from readingpacks.scale.concurrency import together
-from readingpacks.scale.joins import lookup
 from readingpacks.scale.lineage import checkpoint
 
 
-def recipient_covers(contributions: DataFrame, meeting_docs: DataFrame, registers: Registers) -> DataFrame:
-    """Per recipient: name and form of address, local authors, the district's ranks and the local meetings."""
-    links, district_links = together(
-        contributions.sparkSession,
-        lambda: lookup(registers.paths().groupBy("target_id", "postcode").agg(F.sum("n_paths").alias("n_paths"))),
-        lambda: registers.district_links,
-    )
+def recipient_covers(
+    contributions: DataFrame, meeting_docs: DataFrame, registers: Registers, ranks: DataFrame | None = None
+) -> DataFrame:
+    """Per recipient: name and form of address, local authors, the district's ranks and the local meetings.
+
+    ``ranks`` are the stored ranks of these contributions, if there are any.
+    """
+    links = registers.seat_links().for_join()
     meeting = F.concat("meeting_date", "postcode", "town")
     mentioned = mentions(contributions, {"authors": "author_id"}).union(mentions(meeting_docs, {"meetings": meeting}))
     local = checkpoint(cohorts(mentioned, links))
-    ranks = with_ranks(distinct_members(local.where(F.col("kind") == "authors"), district_links, DISTRICT, ["authors"]))
+    if ranks is None:
+        ranks = with_ranks(distinct_members(local.where(F.col("kind") == "authors"), links, DISTRICT, ["authors"]))
+    ways = registers.seat_links().at_once().groupBy("target_id", "postcode").agg(F.sum("n_paths").alias("n_paths"))
     row_counts = (
         mentioned.groupBy("postcode")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("authors", "meetings")))
-        .join(links, "postcode")
+        .join(registers.seat_links().for_join(ways), "postcode")
         .groupBy("target_id")
         .agg(F.sum(F.col("authors") * F.col("n_paths")).alias("n_joined_rows"), F.sum("meetings").alias("n_reports"))
     )
     figures = (
         mailing_list(registers.recipients)
-        .join(ranks.drop("n_authors"), DISTRICT, "left")
+        .join(ranks.select(*DISTRICT, "rank_national", "rank_dept"), DISTRICT, "left")
         .join(distinct_members(local, links, ["target_id"], ["authors", "meetings"]), "target_id", "left")
         .join(row_counts, "target_id", "left")
         .fillna(0, ["n_authors", "n_joined_rows", "n_reports", "n_meetings"])

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import department_of, each_theme, enclosing_areas, is_out_of_area
-from readingpacks.functions.forms import is_shorter_than
-from readingpacks.operators.corpus import current_with_theme
+from readingpacks.operators.corpus import current_with_theme, fits
 from readingpacks.operators.geography import Registers, mailing_list
 from readingpacks.operators.ledger import holdings_of
 from readingpacks.rules import DEFAULT_RULES, DrawRules
@@ -111,23 +110,29 @@ def _take(chapters: DataFrame, shortlists: DataFrame, tier: int) -> DataFrame:
 
 
 class Draw:
-    """Draws from one corpus, continuing from a ``ledger`` where one is given.
+    """Draws from one corpus, continuing from a ``ledger`` whose highest number is ``last_entry``, if one is given.
+
+    A reference among the ``withdrawn`` is never drawn. Targets may have a map ``n_due`` from theme to the most places
+    that this draw may fill.
 
     Attributes:
         index: ``reference``, ``load_no``, ``theme``, ``postcode`` and ``fits`` of the current contributions that
-            have a theme. Building it is the draw's only pass over the text.
-        last_entry: the ledger's highest entry number, 0 without any.
+            have a theme. Building it is the draw's only pass over the text, and stored sizes spare it even that.
     """
 
     def __init__(
-        self, contributions: DataFrame, rules: DrawRules = DEFAULT_RULES, ledger: DataFrame | None = None
+        self,
+        contributions: DataFrame,
+        rules: DrawRules = DEFAULT_RULES,
+        ledger: DataFrame | None = None,
+        last_entry: int = 0,
+        withdrawn: DataFrame | None = None,
     ) -> None:
-        self._ledger, self._quota = ledger, rules.quota
-        self.last_entry = 0 if ledger is None else ledger.agg(F.max("entry_no")).first()[0] or 0
+        self._ledger, self._quota, self.last_entry = ledger, rules.quota, last_entry
         # Earlier runs used up the lowest lots. Without new ones, a top-up would favour what has arrived since.
-        self._seed = f"{rules.seed}/{self.last_entry}" if self.last_entry else rules.seed
-        fits = is_shorter_than(rules.max_chars).alias("fits")
-        self.index = checkpoint(current_with_theme(contributions, "postcode", fits))
+        self._seed = f"{rules.seed}/{last_entry}" if last_entry else rules.seed
+        index = current_with_theme(contributions, "postcode", fits(contributions, rules.max_chars))
+        self.index = checkpoint(index if withdrawn is None else index.join(withdrawn, "reference", "left_anti"))
         self._pool = self.index.where("fits").select("reference", "theme", "postcode")
 
     def for_recipients(self, queue: Measured, registers: Registers) -> Allocation:
@@ -169,13 +174,16 @@ class Draw:
             firsts = _as_lists(top_rows(earlier, CHAPTER, ["entry_no"], self._quota, "place"), "held")
             chapters = chapters.join(earlier.groupBy(*CHAPTER).count(), CHAPTER, "left").join(firsts, CHAPTER, "left")
             n_held, held = F.coalesce("count", n_held), F.coalesce("held", held)
+        n_wanted = F.greatest(self._quota - n_held, F.lit(0))
+        if "n_due" in targets.rows.columns:
+            n_wanted = F.least(n_wanted, F.coalesce(F.try_element_at("n_due", "theme"), F.lit(0)))
         return chapters.select(
             *targets.rows.columns,
             "theme",
             n_held.alias("n_held"),
             held.alias("held"),
             F.array().cast("array<struct<reference: string, tier: int>>").alias("picks"),
-            F.greatest(self._quota - n_held, F.lit(0)).cast("int").alias("n_wanted"),
+            n_wanted.cast("int").alias("n_wanted"),
         )
 
     def _fill(self, start: DataFrame, tiers: Sequence[_Tier]) -> Allocation:

@@ -1,6 +1,7 @@
 """From postcodes through communes and electoral districts to representatives, and the areas that get a pack."""
 
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +58,8 @@ class Registers:
         self.district_communes = pad_codes(district_communes)
         self.postal_communes = fold_boroughs(postal_communes)
         self._links: dict[tuple[str, ...], Measured] = {}
+        self._seat_links: Measured | None = None
+        self._computing = Lock()
 
     def crosswalk(self, email_domain: str = EMAIL_DOMAIN) -> DataFrame:
         """One row per way from a representative through a commune to a postcode, repeats included."""
@@ -70,10 +73,18 @@ class Registers:
         joined = self.recipients.join(communes, DISTRICT).join(postcodes, "postal_commune")
         return joined.withColumn("n_paths", F.col("n_cantons") * F.col("n_points"))
 
+    def seat_links(self) -> Measured:
+        """``n_paths`` per ``target_id``, district and ``postcode``. The registers are joined once, whoever asks."""
+        with self._computing:
+            if self._seat_links is None:
+                ways = self.paths().groupBy("target_id", *DISTRICT, "postcode")
+                self._seat_links = measure(ways.agg(F.sum("n_paths").alias("n_paths")))
+            return self._seat_links
+
     def links(self, *keys: str) -> Measured:
         """The distinct ``keys`` and ``postcode`` of the crosswalk. They are computed once."""
         if keys not in self._links:
-            self._links[keys] = measure(self.paths().select(*keys, "postcode").distinct())
+            self._links[keys] = measure(self.seat_links().at_once().select(*keys, "postcode").distinct())
         return self._links[keys]
 
     @property

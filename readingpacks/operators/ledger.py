@@ -7,13 +7,12 @@ very many readers.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import department_of, has_theme, is_out_of_area, reported_department, theme_of
-from readingpacks.functions.forms import is_shorter_than
 from readingpacks.functions.names import is_person
-from readingpacks.operators.corpus import current, current_with_theme, drawable, themed_references
+from readingpacks.operators.corpus import current, current_with_theme, drawable, fits, themed_references
 from readingpacks.operators.geography import Registers, recipient_keys
 from readingpacks.rules import DEFAULT_RULES, LOCAL_SHARE_GOAL, THEMES, DrawRules
 from readingpacks.scale.concurrency import shuffle_partitions
@@ -58,6 +57,13 @@ def pack_sizes(targets: DataFrame, held: DataFrame, quota: int) -> DataFrame:
     )
 
 
+def listed_contents(targets: DataFrame, held: DataFrame, *aggregates: Column) -> DataFrame:
+    """``targets`` with their ``contents`` in reading order, perhaps none, and with ``aggregates`` of what they hold."""
+    in_order = F.sort_array(F.collect_list(F.struct("theme", "place", "reference")))["reference"]
+    listed = targets.join(held.groupBy("target_id").agg(in_order.alias("contents"), *aggregates), "target_id", "left")
+    return listed.withColumn("contents", F.coalesce("contents", F.array()))
+
+
 def deficits(targets: DataFrame, held: DataFrame, quota: int) -> DataFrame:
     """Per target and theme, what is held and what is missing."""
     themes = pack_sizes(targets, held, quota).select(
@@ -104,7 +110,7 @@ def unassigned(ledger: DataFrame, contributions: DataFrame, rules: DrawRules = D
 def audit(ledger: DataFrame, contributions: DataFrame, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """The ledger rows that break a rule of the draw, each with the first ``problem`` that applies."""
     reference, target = F.col("reference"), F.col("target_id")
-    is_drawable = has_theme(reference) & is_shorter_than(rules.max_chars)
+    is_drawable = has_theme(reference) & fits(contributions, rules.max_chars)
     known = current(contributions, "postcode", is_drawable.alias("is_drawable"))
     in_area = F.coalesce(F.col("postcode").startswith(department_of(target)), F.lit(False))
     fault = (

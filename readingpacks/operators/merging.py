@@ -3,14 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readingpacks.scale.ranking import first_row
+from readingpacks.scale.joins import measure
+from readingpacks.scale.ranking import first_row, number_rows
 
 EXPORT_ORDER = ("exported_at", "record_no", "document_no")
 
+_RECORD_BITS, _MAX_DOCUMENT_BITS, _LOAD_BITS = 12, 24, 56
+
+
+def in_load_order(forms: DataFrame, records: DataFrame, last_load: int = 0) -> DataFrame:
+    """Give the ``forms`` of these ``records`` a ``load_no`` above ``last_load`` that rises in the order of the exports.
+
+    Only runs of neighbouring record numbers within an export are numbered. A form's number is made of its run's, its
+    record's place in that and its own place in the record, so it leaves gaps, and no form has to be moved.
+    """
+    run = ["exported_at", "run"]
+    in_run = F.shiftright("record_no", _RECORD_BITS)
+    runs = records.select("exported_at", in_run.alias("run")).distinct()
+    numbered = measure(number_rows(runs, [], F.col("exported_at"), ["run"], "run_no"))
+    n_places = 1 << min(_LOAD_BITS - _RECORD_BITS - numbered.n_rows.bit_length(), _MAX_DOCUMENT_BITS)
+    record = F.shiftleft("run_no", _RECORD_BITS) + F.pmod("record_no", F.lit(1 << _RECORD_BITS))
+    too_many = F.raise_error(f"a record has {n_places} forms or more; load fewer exports at a time")
+    place = F.when(F.col("document_no") >= n_places, too_many).otherwise(F.col("document_no"))
+    located = forms.withColumn("run", in_run).join(numbered.for_join(), run)
+    return located.withColumn("load_no", record * n_places + place + last_load).drop("run", "run_no")
+
 
 def newest_contributions(versions: DataFrame) -> DataFrame:
-    """One row per reference: that of the latest export, or else the one loaded last."""
-    order = [F.desc_nulls_last(name) for name in (*EXPORT_ORDER, "load_no")]
+    """One row per reference: that of the latest export as it was first loaded, or else the one loaded last."""
+    by_load = F.when(F.isnull("exported_at"), F.col("load_no")).otherwise(-F.col("load_no"))
+    order = [*(F.desc_nulls_last(name) for name in EXPORT_ORDER), by_load.desc()]
     return first_row(versions.where(F.col("reference").isNotNull()), ["reference"], order)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from readingpacks.functions.forms import FORM_FIELDS, response_count
 from readingpacks.operators import participation
+from readingpacks.operators.corpus import with_size
 from readingpacks.operators.geography import Registers
-from readingpacks.operators.merging import with_outcome
+from readingpacks.operators.merging import in_load_order, with_outcome
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.sources import delimited, deliveries, exports, listing, registers
@@ -36,10 +37,12 @@ def import_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_contributions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Load the JSON exports as the table ``contributions``, one row per form; bad payloads go to its quarantine.
 
+    Each form is stored with its size and a ``load_no`` in the order of the exports, so a late record never prevails.
     Export files that hold many top-level values are cut into ``export_records`` by ``import_deliveries``.
     """
-    forms = exports.read_forms(Catalog(spark, data_dir).spread("export_records"))
-    stored = Database(spark, output_dir).table("contributions").replace(forms)
+    catalog = Catalog(spark, data_dir)
+    forms = in_load_order(exports.read_forms(catalog.spread("export_records")), catalog["export_records"])
+    stored = Database(spark, output_dir).table("contributions").replace(with_size(forms))
     return stored.read().select("record_no", "document_no", *FORM_FIELDS, "responses")
 
 
@@ -99,6 +102,7 @@ def prepare_database(spark: SparkSession, data_dir: Folders, output_dir: str | N
         lambda: database.store_and_export("map_layer", loaded.map_layer()),
         lambda: database.table("ledger").create_if_missing().read(),
     )
+    Catalog(spark, database.location.path).vouch_for(database.table("ranks"))
     return _row_counts(tables)
 
 
@@ -123,8 +127,9 @@ def merge_contribution_exports(spark: SparkSession, data_dir: Folders, output_di
     catalog, database = Catalog(spark, data_dir), Database(spark, output_dir)
     forms = exports.read_forms(catalog.spread("export_records"), need_reference=True)
     incoming = database.table("incoming_contributions").replace(forms).read()
-    stored = database.table("contributions").create_if_missing(lambda: catalog["contributions"])
-    return _merge(stored, incoming, "reference").select(
+    stored = database.table("contributions").create_if_missing(lambda: with_size(catalog["contributions"]))
+    last_load = stored.read().agg(F.max("load_no")).first()[0] or 0
+    return _merge(stored, with_size(in_load_order(incoming, incoming, last_load)), "reference").select(
         "reference",
         "contribution_id",
         "title",

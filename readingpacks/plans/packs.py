@@ -4,140 +4,45 @@ Draws are recorded before any document is written, and a pack counts as finished
 wherever a run stops, starting it again with the same ``output_dir`` keeps the selection and does only what is left.
 """
 
-from collections.abc import Callable, Collection
-from functools import reduce
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readingpacks.functions.forms import reading_minutes
+from readingpacks.functions.codes import enclosing_areas
+from readingpacks.functions.forms import reading_minutes, whole_hours
+from readingpacks.functions.names import target_kind
 from readingpacks.operators import geography, ledger, rendering
 from readingpacks.operators.corpus import current_with_theme, word_count
-from readingpacks.operators.covers import recipient_covers
 from readingpacks.operators.draw import Allocation, Draw, recipient_queue
+from readingpacks.plans import ingest, statistics
+from readingpacks.plans.pack_run import PackRun, pack_status
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.concurrency import together
-from readingpacks.scale.joins import Measured, Salting, lookup, measure
-from readingpacks.scale.lineage import checkpoint, staged
+from readingpacks.scale.joins import lookup
+from readingpacks.scale.lineage import checkpoint
 from readingpacks.sources.catalog import Catalog, Database, Folders
-from readingpacks.sources.shelf import Shelf
 from readingpacks.templates import DEFAULT_TEMPLATE, PackTemplate
 
 
-def _whole_hours(minutes: Column) -> Column:
-    return F.floor(minutes / 60).alias("reading_hours")
-
-
-def _status() -> Column:
-    return F.when(F.col("pack_ready"), "complete").when(~F.col("pack_ready"), "off_quota").alias("status")
-
-
-class PackRun:
-    """The steps that the pack jobs share, on one set of inputs and one output folder."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: Folders,
-        output_dir: str | None,
-        rules: DrawRules = DEFAULT_RULES,
-        template: PackTemplate = DEFAULT_TEMPLATE,
-    ) -> None:
-        database = Database(spark, output_dir)
-        self.catalog = Catalog(spark, data_dir)
-        self.contributions = self.catalog["contributions"]
-        self.shelf = Shelf(database)
-        self._ledger = database.table("ledger")
-        self._spark, self._rules, self._template = spark, rules, template
-
-    def start_draw(
-        self, targets: Callable[[], DataFrame], only: Collection[str] | None = None
-    ) -> tuple[Draw, Measured]:
-        """List the targets, and set up a draw on the output's ledger, which starts as a copy of the input's."""
-
-        def continued() -> Draw:
-            earlier = self._ledger.create_if_missing(lambda: self.catalog["ledger"]).read()
-            return Draw(self.contributions, self._rules, earlier)
-
-        is_chosen = F.lit(True) if only is None else F.col("target_id").isin(list(only))
-        draw, chosen = together(self._spark, continued, lambda: measure(targets().where(is_chosen)))
-        return draw, chosen
-
-    def record(self, draw: Draw, *allocations: Allocation) -> None:
-        """Append all picks to the ledger in one write, or nothing if there are none."""
-        if picks := [allocation.picks() for allocation in allocations if allocation.has_picks]:
-            self._ledger.append(ledger.new_entries(reduce(DataFrame.union, picks), draw.last_entry))
-
-    def recorded(self, *measures: Column) -> tuple[DataFrame, DataFrame]:
-        """What every target of the input's ledger holds, with ``measures`` of it, and the sizes of their packs."""
-        entries = self.catalog["ledger"]
-        held = ledger.holdings(entries, current_with_theme(self.contributions, *measures))
-        contents = checkpoint(held.withColumnRenamed("entry_no", "place"))
-        return contents, checkpoint(ledger.pack_sizes(entries, contents, self._rules.quota))
-
-    def recipient_cover_text(self, registers: geography.Registers) -> DataFrame:
-        """The cover of each representative."""
-        covers = recipient_covers(self.contributions, self.catalog["meeting_docs"], registers)
-        return rendering.recipient_cover_text(covers, self._template)
-
-    def labelled_areas(self) -> DataFrame:
-        """Every area with its ``label``, which is null if the registers have no name for it."""
-        postal_communes = self.catalog["postal_communes"]
-        return geography.label_areas(geography.areas(postal_communes), postal_communes, self.catalog["departments"])
-
-    def all_cover_text(self) -> DataFrame:
-        """The covers of representatives and areas."""
-        of_areas = rendering.area_cover_text(self.labelled_areas(), self._template)
-        return lookup(self.recipient_cover_text(self.catalog.registers()).union(of_areas))
-
-    def write(self, ready: DataFrame, contents: DataFrame, cover_text: DataFrame) -> None:
-        """Write the packs of the ``ready`` targets that are not finished yet.
-
-        ``contents`` gives the ``load_no`` at each ``place`` of each chapter. Text is fetched last and only for these
-        packs, and a contribution is rendered once however many of them hold it.
-        """
-        pending = self.shelf.pending(ready.select("target_id"))
-        entries = measure(contents.join(pending, "target_id").select("target_id", "theme", "place", "load_no"))
-        if not entries.n_rows:
-            return
-        n_packs = entries.n_rows // self._rules.pack_size
-        needed = self.contributions.join(entries.for_join(entries.rows.select("load_no").distinct()), "load_no")
-        rendered = staged(
-            rendering.render_blocks(needed.hint("rebalance"), self._template.block).select(
-                "load_no", reading_minutes(F.col("weighted_words")).alias("minutes"), "block"
-            )
-        )
-        by_load = Salting(entries.rows, ["load_no"], at_most=n_packs)
-        blocks = by_load.join(entries.rows, rendered, spread_by="target_id")
-        hours = measure(blocks.groupBy("target_id").agg(_whole_hours(F.sum("minutes"))))
-        self.shelf.put(rendering.pack_sections(blocks, hours.rows, cover_text, self._template), hours)
-
-    def finish_draw(self, draw: Draw, allocation: Allocation, cover_text: DataFrame) -> DataFrame:
-        """Record a draw, write its complete packs, and report each target's counts, ``status`` and hours."""
-        self.record(draw, allocation)
-        totals = allocation.totals(self._rules.quota)
-        contents = allocation.contents().join(draw.index.select("reference", "load_no"), "reference")
-        self.write(totals.where("pack_ready"), contents, cover_text)
-        hours = F.when(F.col("pack_ready"), F.col("reading_hours")).alias("reading_hours")
-        return totals.join(self.shelf.finished(), "target_id", "left").select(
-            "target_id", "n_kept", "n_local", "n_fallback", _status(), hours
-        )
-
-
 def top_up_ledger(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None, rules: DrawRules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep all recorded draws, fill what recipients and areas still lack, and append that to the stored ``ledger``.
 
-    Recipients have the first pick: their fallback tiers do not see what areas draw in the same run.
+    Recipients have the first pick: their fallback tiers do not see what areas draw in the same run. Nothing is drawn
+    for a target whose pack is finished.
     """
     run = PackRun(spark, data_dir, output_dir, rules)
     registers = run.catalog.registers()
-    draw, queue = run.start_draw(lambda: recipient_queue(run.contributions, registers))
-    for_recipients, for_areas = together(
+    queue, areas = together(
         spark,
-        lambda: draw.for_recipients(queue, registers),
-        lambda: draw.for_areas(measure(geography.areas(registers.postal_communes))),
+        lambda: run.pending(recipient_queue(run.contributions, registers)),
+        lambda: run.pending(geography.areas(registers.postal_communes)),
+    )
+    draw = run.start_draw()
+    for_recipients, for_areas = together(
+        spark, lambda: draw.for_recipients(queue, registers), lambda: draw.for_areas(areas)
     )
     run.record(draw, for_recipients, for_areas)
     return for_recipients.places().union(for_areas.places())
@@ -154,16 +59,22 @@ def recipient_packs(
     """Draw, record and write the pack of every representative, or ``only`` of those with the given keys.
 
     A pack is written if each theme has exactly the quota. Otherwise its draws stay recorded and it is ``off_quota``.
+    A key that names nobody is ``unknown``. Finished packs are left alone, and refuse a run with another quota.
     """
-    run = PackRun(spark, data_dir, output_dir, rules, template)
+    run = PackRun(spark, data_dir, output_dir, rules, template, only)
     registers = run.catalog.registers()
+    everyone = geography.recipient_keys(registers.recipients)
+    if not run.has_work(everyone):
+        return run.report(everyone)
 
     def drawn() -> tuple[Draw, Allocation]:
-        draw, queue = run.start_draw(lambda: recipient_queue(run.contributions, registers), only)
+        draw, queue = together(
+            spark, run.start_draw, lambda: run.pending(recipient_queue(run.contributions, registers))
+        )
         return draw, draw.for_recipients(queue, registers)
 
     (draw, allocation), cover_text = together(spark, drawn, lambda: lookup(run.recipient_cover_text(registers)))
-    return run.finish_draw(draw, allocation, cover_text)
+    return run.report(everyone, run.finish_draw(draw, allocation, cover_text))
 
 
 def area_packs(
@@ -176,13 +87,16 @@ def area_packs(
 ) -> DataFrame:
     """Draw, record and write the pack of every department and postcode, or ``only`` of those with the given codes.
 
-    An area that the registers have no name for is ``unknown``, and gets neither draws nor a pack.
+    An area that the registers have no name for is ``unknown``, and gets neither draws nor a pack; so is any other
+    code. Finished packs are left alone, and refuse a run with another quota.
     """
-    run = PackRun(spark, data_dir, output_dir, rules, template)
-    draw, areas = run.start_draw(run.labelled_areas, only)
-    allocation = draw.for_areas(areas, eligible=F.isnotnull("label"))
-    report = run.finish_draw(draw, allocation, areas.for_join(rendering.area_cover_text(areas.rows, template)))
-    return report.fillna({"status": "unknown"}).withColumnRenamed("n_fallback", "n_department")
+    run = PackRun(spark, data_dir, output_dir, rules, template, only)
+    everywhere, has_label, drawn = run.labelled_areas(), F.isnotnull("label"), None
+    if run.has_work(everywhere):
+        draw, areas = together(spark, run.start_draw, lambda: run.pending(everywhere))
+        cover_text = areas.for_join(rendering.area_cover_text(areas.rows, template))
+        drawn = run.finish_draw(draw, draw.for_areas(areas, eligible=has_label), cover_text)
+    return run.report(everywhere, drawn).withColumnRenamed("n_fallback", "n_department")
 
 
 def assemble_packs(
@@ -195,20 +109,10 @@ def assemble_packs(
     """Write the pack of every complete target from the draws in the ledger, and list all targets' contents."""
     run = PackRun(spark, data_dir, output_dir, rules, template)
     (contents, sizes), cover_text = together(spark, lambda: run.recorded(word_count()), run.all_cover_text)
-    run.write(sizes.where("pack_ready"), contents, cover_text)
-
-    in_order = F.sort_array(F.collect_list(F.struct("theme", "place", "reference")))["reference"]
-    listed = contents.groupBy("target_id").agg(
-        in_order.alias("contents"), F.sum(reading_minutes(F.col("weighted_words"))).alias("minutes")
-    )
+    run.write(run.pending(sizes.where("pack_ready")).rows, contents, cover_text)
     minutes = F.coalesce("minutes", F.lit(0))
-    return sizes.join(listed, "target_id", "left").select(
-        "target_id",
-        _status(),
-        F.coalesce("contents", F.array()).alias("contents"),
-        minutes.alias("reading_minutes"),
-        _whole_hours(minutes),
-    )
+    listed = ledger.listed_contents(sizes, contents, F.sum(reading_minutes(F.col("weighted_words"))).alias("minutes"))
+    return listed.select("target_id", pack_status(), "contents", minutes.alias("reading_minutes"), whole_hours(minutes))
 
 
 def resume_packs(
@@ -220,10 +124,61 @@ def resume_packs(
 ) -> DataFrame:
     """Finish a stopped run of ``assemble_packs``, and tell which packs were ``skipped`` and which ``written``."""
     run = PackRun(spark, data_dir, output_dir, rules, template)
-    finished_before = run.shelf.finished()
     (contents, sizes), cover_text = together(spark, run.recorded, run.all_cover_text)
-    run.write(sizes.where("pack_ready"), contents, cover_text)
+    run.write(run.pending(sizes.where("pack_ready")).rows, contents, cover_text)
     outcome = F.when(F.isnotnull("folder"), "skipped").when(F.col("pack_ready"), "written").otherwise("off_quota")
-    return sizes.join(finished_before, "target_id", "left").select(
+    return sizes.join(run.finished_before, "target_id", "left").select(
         "target_id", outcome.alias("outcome"), F.col("n_held").alias("n_contributions")
     )
+
+
+def _local_figures(catalog: Catalog, rules: DrawRules) -> DataFrame:
+    """Per target, its candidates of the first tier, and how many of its recorded picks are and are not among them."""
+    index = checkpoint(current_with_theme(catalog["contributions"], "postcode", "payload_chars"))
+    supply = index.where(F.col("payload_chars") < rules.max_chars).groupBy("postcode")
+    supply = checkpoint(supply.agg(F.count("*").alias("n_candidates"), F.sum("payload_chars").alias("candidate_chars")))
+    areas = supply.select(F.explode(enclosing_areas(F.col("postcode"))).alias("target_id"), "postcode")
+    links = lookup(areas.unionByName(catalog.registers().links("target_id").rows))
+    held = ledger.holdings(catalog["ledger"], index)
+    picks = held.join(links.withColumn("n_local", F.lit(1)), ["target_id", "postcode"], "left")
+    picks = picks.select("target_id", "n_local", F.isnull("n_local").cast("int").alias("n_fallback"))
+    both = supply.join(links, "postcode").unionByName(picks, allowMissingColumns=True)
+    figures = ("n_candidates", "candidate_chars", "n_local", "n_fallback")
+    return both.groupBy("target_id").agg(*(F.sum(name).alias(name) for name in figures))
+
+
+def packs_from_raw_sources(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    rules: DrawRules = DEFAULT_RULES,
+    template: PackTemplate = DEFAULT_TEMPLATE,
+    only: Collection[str] | None = None,
+) -> DataFrame:
+    """Prepare a database from the delivered files, and produce the packs of all representatives and areas in it.
+
+    With ``only``, just those keys are served, and a database that is prepared already is not loaded again. The draw
+    then goes by stored sizes, the covers by stored ranks, and text is read only for the contributions that are drawn.
+    """
+    database = Database(spark, output_dir)
+    root, folders = database.location.path, Catalog(spark, data_dir).after(database)
+    prepared = Catalog(spark, folders)
+    if only is None or not database.table("map_layer").exists():
+        ingest.prepare_database(spark, data_dir, root)
+    people = places = None
+    if only is not None:
+        people, places = [key for key in only if "," in key], [key for key in only if "," not in key]
+    outcomes = recipient_packs(spark, folders, root, rules, template, people).union(
+        area_packs(spark, folders, root, rules, template, places)
+    )
+    if (ranks := prepared.ranks()) is None:
+        ranks = statistics.district_ranks(spark, folders, root)
+    figures = _local_figures(prepared, rules)
+    seats = geography.mailing_list(prepared["recipients"]).join(ranks, geography.DISTRICT)
+    return (
+        outcomes.select("target_id", target_kind(F.col("target_id")).alias("kind"), "status", "reading_hours")
+        .join(figures, "target_id", "left")
+        .fillna(0, figures.columns[1:])
+        .join(seats, "target_id", "left")
+        .select("target_id", "kind", *figures.columns[1:], "rank_national", "rank_dept", "status", "reading_hours")
+    )

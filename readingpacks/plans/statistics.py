@@ -11,7 +11,9 @@ def district_ranks(spark: SparkSession, data_dir: Folders, output_dir: str | Non
     """Rank districts by their number of authors, nationally and within the department, and store the ``ranks``."""
     catalog = Catalog(spark, data_dir)
     ranks = participation.district_ranks(catalog["contributions"], catalog.registers())
-    return Database(spark, output_dir).table("ranks").replace(ranks).read()
+    stored = Database(spark, output_dir).table("ranks").replace(ranks)
+    catalog.vouch_for(stored)
+    return stored.read()
 
 
 def refresh_district_ranks(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +35,8 @@ def attribute_contributions(spark: SparkSession, data_dir: Folders) -> DataFrame
 def recipient_covers(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compute each representative's cover page: form of address, local participation, ranks and meetings."""
     catalog = Catalog(spark, data_dir)
-    figures = covers.recipient_covers(catalog["contributions"], catalog["meeting_docs"], catalog.registers())
+    contributions, meeting_docs = catalog["contributions"], catalog["meeting_docs"]
+    figures = covers.recipient_covers(contributions, meeting_docs, catalog.registers(), catalog.ranks())
     return figures.drop("first_name", "last_name")
 
 

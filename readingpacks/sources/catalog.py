@@ -1,18 +1,18 @@
 """Where a job finds its input tables, and where it keeps what it produces."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from hashlib import sha256
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from readingpacks.functions.forms import FORM_FIELDS
 from readingpacks.operators.geography import Registers
-from readingpacks.operators.merging import newest_contributions, newest_reports
+from readingpacks.operators.merging import EXPORT_ORDER, newest_contributions, newest_reports
 from readingpacks.scale.lineage import fresh_folder, no_rows
 from readingpacks.sources.filesystem import Location
+from readingpacks.sources.ledger import Ledger
 from readingpacks.sources.schemas import INPUTS, STORED
-from readingpacks.sources.store import CsvExport, Table
+from readingpacks.sources.store import CsvExport, Merge, Table
 
 Folders = str | PathLike | Sequence[str | PathLike]
 
@@ -22,6 +22,8 @@ MAX_BYTES_PER_BATCH = 256 << 30
 
 _EMPTY_AT_FIRST = ("meeting_docs",)
 _MERGE_RULES = {"contributions": newest_contributions, "meeting_docs": newest_reports}
+_SORT_COLUMNS = {"contributions": "load_no", "arrived_answers": "load_no", "author_visits": "day"}
+_RANKED_TABLES = ("contributions", "recipients", "district_communes", "postal_communes")
 
 
 class Database:
@@ -29,10 +31,13 @@ class Database:
 
     def __init__(self, spark: SparkSession, root: str | PathLike | None = None) -> None:
         self.location = Location(spark, root or fresh_folder(spark))
+        self.ledger = Ledger(self.location / "ledger")
 
-    def table(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> Table:
+    def table(self, name: str, merge: Merge | None = None) -> Table:
         """One of the tables in :data:`readingpacks.sources.schemas.STORED`."""
-        return Table(self.location / name, STORED[name], merge or _MERGE_RULES.get(name))
+        if name == "ledger":
+            return self.ledger
+        return Table(self.location / name, STORED[name], merge or _MERGE_RULES.get(name), _SORT_COLUMNS.get(name))
 
     def export(self, name: str) -> CsvExport:
         """A CSV export, kept under ``csv/<name>``."""
@@ -56,14 +61,24 @@ class Catalog:
         self._folders = [folders] if isinstance(folders, (str, PathLike)) else list(folders)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name)[0]
+        match self._source(name):
+            case Table() as stored:
+                return stored.read().drop(*EXPORT_ORDER) if name == "contributions" else stored.read()
+            case Location() as plain:
+                return self.spark.read.schema(INPUTS[name]).parquet(plain.path)
+        if name in _EMPTY_AT_FIRST:
+            return no_rows(self.spark, INPUTS[name])
+        raise self._missing(name)
+
+    def after(self, database: Database) -> list[str | PathLike]:
+        """The folders in which an output's own tables come before these inputs."""
+        return [database.location.path, *self._folders]
 
     def spread(self, name: str) -> DataFrame:
         """A table for heavy work on every row. If it is too small for its scan to use all cores, it is dealt out."""
-        rows, locations = self._open(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = sum(location.n_bytes() for location in locations) < cores * MIN_BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        n_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        return rows.repartition(cores, rows.columns[0]) if n_bytes < cores * MIN_BYTES_PER_CORE else rows
 
     def stream(self, name: str) -> DataFrame:
         """A plain table as a stream of its Parquet files, in batches of at most ``MAX_BYTES_PER_BATCH``."""
@@ -73,30 +88,48 @@ class Catalog:
                 reader = self.spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
                 # A file is never too old to count, and a pattern lets the table be a single file as well as a folder.
                 return reader.option("maxFileAge", "36500d").parquet(f"{location.path}/{{{name}.parquet}}")
+        if self._source(name) is not None:
+            raise ValueError(
+                f"{name!r} is a stored table, which cannot be streamed: replacing or compacting it would deliver its "
+                f"rows again. Let new files arrive in {name}.parquet/ instead."
+            )
         raise self._missing(name)
 
     def registers(self) -> Registers:
         """The three registers that lead from a postcode to a representative."""
         return Registers(self["recipients"], self["district_communes"], self["postal_communes"])
 
-    def _open(self, name: str) -> tuple[DataFrame, list[Location]]:
+    def withdrawn(self) -> DataFrame | None:
+        """The references that were withdrawn from the ledger, or None if there are none."""
+        source = self._source("ledger")
+        return source.withdrawn() if isinstance(source, Ledger) else None
+
+    def vouch_for(self, ranks: Table) -> None:
+        """Note beside the newly stored ``ranks`` that they were computed from these tables as they are now."""
+        if (receipt := self._receipt(ranks)) is not None:
+            receipt.touch()
+
+    def ranks(self) -> DataFrame | None:
+        """The stored ranks, if they were computed from these tables as they are now."""
+        stored = self._source("ranks")
+        receipt = self._receipt(stored) if isinstance(stored, Table) else None
+        return stored.read() if receipt is not None and receipt.exists() else None
+
+    def _receipt(self, ranks: Table) -> Location | None:
+        """Only stored tables have versions to name. A plain one may have changed in place."""
+        sources = [self._source(name) for name in _RANKED_TABLES]
+        if not all(isinstance(source, Table) for source in sources):
+            return None
+        versions = "\n".join(version.path for source in sources for version in source.versions.current())
+        return ranks.versions.current()[-1] / f"from-{sha256(versions.encode()).hexdigest()}"
+
+    def _source(self, name: str) -> Table | Location | None:
         for folder in self._folders:
             database = Database(self.spark, folder)
-            stored = database.table(name)
-            if locations := stored.versions.current():
-                return (_in_load_order(stored.read()) if name == "contributions" else stored.read()), locations
-            plain = database.location / f"{name}.parquet"
-            if plain.exists():
-                return self.spark.read.schema(INPUTS[name]).parquet(plain.path), [plain]
-        if name in _EMPTY_AT_FIRST:
-            return no_rows(self.spark, INPUTS[name]), []
-        raise self._missing(name)
+            for source in (database.table(name), database.location / f"{name}.parquet"):
+                if source.exists():
+                    return source
+        return None
 
     def _missing(self, name: str) -> FileNotFoundError:
         return FileNotFoundError(f"no table {name!r} in {', '.join(map(str, self._folders))}")
-
-
-def _in_load_order(contributions: DataFrame) -> DataFrame:
-    """Give exported forms a ``load_no``: the number of their record, with their place in it as the fraction."""
-    exported = F.expr("record_no + document_no * 0.0000000001BD")
-    return contributions.select(F.coalesce("load_no", exported).alias("load_no"), *FORM_FIELDS, "responses")

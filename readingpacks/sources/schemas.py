@@ -31,6 +31,8 @@ INPUTS = {
     "postal_communes": f"{_text('commune', 'commune_name', 'postcode')}, lon double, lat double",
     "recipients": _text(*RECIPIENT_FIELDS),
     "departments": _text("dept", "dept_name"),
+    "withdrawals": "request_no bigint, reference string, withdrawn_at timestamp",
+    "pack_files": "file_no bigint, target_id string, content binary",
 }
 
 # Stored contributions and meeting reports record where each version came from, in those of these columns that apply.
@@ -39,7 +41,7 @@ ORIGIN_COLUMNS = frozenset({"load_no", "exported_at", "record_no", "document_no"
 # Tables that the jobs store.
 STORED = {
     **INPUTS,
-    "contributions": f"load_no bigint, {_EXPORT_ORIGIN}, {_FORM}",
+    "contributions": f"load_no bigint, {_EXPORT_ORIGIN}, {_FORM}, payload_chars bigint",
     "meeting_docs": f"fetched_at timestamp, page_id bigint, link_no int, {_text(*REPORT_FIELDS)}",
     "authors": _text("author_id", "author_type", "postcode"),
     "crosswalk": _text("target_id", *RECIPIENT_FIELDS, "commune", "postcode", "email"),
@@ -49,23 +51,34 @@ STORED = {
     "postcode_activity": (
         f"postcode string, longitude double, latitude double, {_COUNTS}, n_reports bigint, n_meetings bigint"
     ),
-    "finished_packs": "target_id string, folder string, reading_hours bigint",
+    "finished_packs": (
+        "target_id string, folder string, quota int, reading_minutes bigint, reading_hours bigint, "
+        "contents array<struct<reference string, digest binary>>"
+    ),
+    "pack_index": "url string, n_points bigint, status string, reading_hours bigint, location string",
+    "removals": (
+        f"{_text('target_id', 'reference', 'theme')}, withdrawn_at timestamp, n_left bigint, "
+        "replacement string, tier int, is_local boolean"
+    ),
     "author_sketches": "department string, day date, authors binary",
     "live_contributions": f"{_EXPORT_ORIGIN}, {_FORM}, n_versions bigint",
     "live_ranks": _RANKS,
     "annotated_answers": (
         f"load_no bigint, response_no int, {_text('tag', 'reference', 'question_id', 'postcode', 'answer')}"
     ),
+    "arrived_answers": (
+        f"load_no bigint, response_no int, {_text('reference', 'question_id', 'postcode', 'answer')}, batch_id bigint"
+    ),
+    "arrived_tags": f"{_text('reference', 'question_id', 'tag')}, batch_id bigint",
     "undated_submissions": "load_no bigint, reference string, published_at string",
     "rejected_records": "file_name string, record_no bigint, reason string, content string",
     "hourly_submissions": "hour_start timestamp_ntz, theme string, n_rows bigint, n_references bigint",
     "author_visits": (
-        "author_id string, period timestamp_ntz, reference string, "
-        "first_time timestamp_ntz, last_time timestamp_ntz, batch_id bigint"
+        "day date, author_id string, period timestamp_ntz, reference string, "
+        "first_time timestamp_ntz, last_time timestamp_ntz"
     ),
     "author_sessions": (
-        "author_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "n_references bigint, n_themes int, batch_id bigint"
+        "author_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_references bigint, n_themes int"
     ),
     "area_samples": "department string, theme string, slot int, reference string",
     "quota_status": (

@@ -7,49 +7,75 @@ from pyspark.sql import functions as F
 
 from readingpacks.functions.names import folder_name
 from readingpacks.scale.joins import Measured
-from readingpacks.scale.lineage import staged
+from readingpacks.scale.lineage import no_rows, staged
+from readingpacks.scale.ranking import first_row
 from readingpacks.sources.catalog import Database
 from readingpacks.sources.store import Versions
 
 PACKS_PER_INSTALMENT = 50_000
 
 
+def _latest_records(records: DataFrame) -> DataFrame:
+    """A folder's name starts with the number of its instalment."""
+    return first_row(records, ["target_id"], [F.desc("folder")])
+
+
 class Shelf:
     """Documents lie in ``packs/<instalment>/pack=<name>/``, and ``finished_packs`` says which folder is whose.
 
     That table is written last and is the only way to a document. Whatever a stopped run left half-written is
-    therefore never served, and the next run replaces it by a new document.
+    therefore never served, and the next run replaces it by a new document. A target's latest record supersedes its
+    earlier ones, and a pack that shows one of the ``withdrawn`` references does not count. Unless they are given,
+    those are the ones in the database's own ledger.
     """
 
-    def __init__(self, database: Database) -> None:
+    def __init__(self, database: Database, withdrawn: DataFrame | None = None) -> None:
         self.instalments = Versions(database.location / "packs")
-        self._finished = database.table("finished_packs")
+        self._finished = database.table("finished_packs", _latest_records)
+        self._withdrawn = database.ledger.withdrawn() if withdrawn is None else withdrawn
+
+    def is_empty(self) -> bool:
+        """Whether no pack was ever finished."""
+        return not self._finished.exists()
 
     def finished(self) -> DataFrame:
-        """``target_id``, ``folder`` and ``reading_hours`` of every finished pack."""
-        return self._finished.read().withColumn("folder", F.concat(F.lit(self.instalments.location.path), "folder"))
+        """``target_id``, ``folder``, ``quota``, reading time and ``contents`` of every finished pack."""
+        packs = self._finished.read()
+        if self._withdrawn is not None:
+            shown = packs.select("target_id", F.explode("contents.reference").alias("reference"))
+            packs = packs.join(shown.join(self._withdrawn, "reference", "left_semi"), "target_id", "left_anti")
+        return packs.withColumn("folder", F.concat(F.lit(self.instalments.location.path), "folder"))
+
+    def files(self) -> DataFrame:
+        """The ``location`` within the database and the ``content`` of every document, superseded ones too."""
+        spark, folders = self.instalments.location.spark, [folder.path for folder in self.instalments.current()]
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(folders) if folders else no_rows(spark, "path string, content binary")
+        return files.select(F.substring_index("path", "/", -4).alias("location"), "content")
 
-    def pending(self, targets: DataFrame) -> DataFrame:
-        """The rows of ``targets`` that have no finished pack."""
-        return targets.join(self.finished(), "target_id", "left_anti")
+    def served(self, files: DataFrame) -> DataFrame:
+        """The rows of ``files`` whose ``location`` is a finished pack's, with its ``target_id`` and ``instalment``."""
+        packs = self.finished().select("target_id", F.substring_index("folder", "/", -2).alias("folder"))
+        found = files.withColumn("folder", F.regexp_extract("location", "/(.*)/", 1)).join(packs, "folder")
+        return found.withColumn("instalment", F.substring_index("folder", "-", 1).cast("long")).drop("folder")
 
-    def put(self, sections: DataFrame, hours: Measured) -> None:
-        """Write the documents made of ``sections`` and record them with their ``reading_hours``.
+    def put(self, sections: DataFrame, records: Measured) -> None:
+        """Write the documents made of ``sections``, and then their ``records`` for ``finished_packs``.
 
         Many packs are written in instalments, so that a stop costs only the one under way.
         """
-        names = hours.rows.select("target_id", folder_name(F.col("target_id")).alias("pack"))
-        sections = sections.join(hours.for_join(names), "target_id")
-        n_instalments = ceil(hours.n_rows / PACKS_PER_INSTALMENT)
+        names = records.rows.select("target_id", folder_name(F.col("target_id")).alias("pack"))
+        sections = sections.join(records.for_join(names), "target_id")
+        n_instalments = ceil(records.n_rows / PACKS_PER_INSTALMENT)
         if n_instalments <= 1:
-            self._put_instalment(sections, hours.rows)
+            self._put_instalment(sections, records.rows)
             return
         instalment = F.pmod(F.xxhash64("target_id"), F.lit(n_instalments))
         in_turn = staged(sections.withColumn("instalment", instalment).hint("rebalance", "instalment"), "instalment")
         for number in range(n_instalments):
-            self._put_instalment(in_turn.where(F.col("instalment") == number), hours.rows.where(instalment == number))
+            self._put_instalment(in_turn.where(F.col("instalment") == number), records.rows.where(instalment == number))
 
-    def _put_instalment(self, sections: DataFrame, hours: DataFrame) -> None:
+    def _put_instalment(self, sections: DataFrame, records: DataFrame) -> None:
         with self.instalments.writing(full=False) as folder:
             in_order = sections.repartition("target_id").sortWithinPartitions("pack", "chapter", "place")
             in_order.select("text", "pack").write.option("maxRecordsPerFile", 0).partitionBy("pack").text(
@@ -58,4 +84,4 @@ class Shelf:
         # Paths are stored relative to the shelf, so that the output folder can be moved.
         relative = folder.removeprefix(self.instalments.location.path)
         folders = F.concat(F.lit(f"{relative}/pack="), folder_name(F.col("target_id")))
-        self._finished.append(hours.withColumn("folder", folders))
+        self._finished.append(records.withColumn("folder", folders))

@@ -21,7 +21,9 @@ MIN_PARTS_TO_COMPACT = 8
 MAX_PARTS = 256
 
 _FULL, _PART, _MARKER = "full", "part", ".done"
-_ROWS, _QUARANTINE = "quarantined=false", "quarantined=true"
+ROWS, _QUARANTINE = "quarantined=false", "quarantined=true"
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 class Versions:
@@ -62,14 +64,16 @@ class Table:
     """A stored Parquet table with a declared schema.
 
     ``merge`` makes it a keyed table: it reduces any set of rows to one per key, and must give the same result
-    whether it sees the rows at once or in instalments.
+    whether it sees the rows at once or in instalments. ``sort_by`` names a column by which each file is sorted, so
+    that a filter on it skips most pages.
     """
 
-    def __init__(self, location: Location, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def __init__(self, location: Location, schema: str, merge: Merge | None = None, sort_by: str | None = None) -> None:
         self.versions = Versions(location)
         self._spark = location.spark
         self._schema = schema
         self._merge = merge
+        self._order = [sort_by] if sort_by else []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -78,7 +82,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now, none if the table is missing. Later writes do not change the returned frame."""
         folders = self.versions.current()
-        rows = self._scan(folders, _ROWS, self._schema)
+        rows = self._scan(folders, ROWS, self._schema)
         return self._merge(rows) if self._merge and len(folders) > 1 else rows
 
     def quarantine(self) -> DataFrame:
@@ -101,7 +105,7 @@ class Table:
         return self._write(rows, False, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
-        """Merge ``rows`` into a keyed table, at a cost that follows their size rather than the table's.
+        """Add or merge ``rows`` into the table, at a cost that follows their size rather than the table's.
 
         Changes are stored beside the table and merged when it is read. Once they outweigh it, it is rewritten.
         """
@@ -137,9 +141,11 @@ class Table:
         with self.versions.writing(full, batch_id) as folder:
             if REJECTION in rows.columns:
                 screened = self._conform(rows, REJECTION).withColumn("quarantined", F.col(REJECTION).isNotNull())
-                screened.write.partitionBy("quarantined").parquet(folder)
+                in_order = screened.sortWithinPartitions("quarantined", *self._order)
+                in_order.write.partitionBy("quarantined").parquet(folder)
             else:
-                self._conform(rows).write.parquet(f"{folder}/{_ROWS}")
+                stored = self._conform(rows)
+                (stored.sortWithinPartitions(*self._order) if self._order else stored).write.parquet(f"{folder}/{ROWS}")
         return self
 
 

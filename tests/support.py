@@ -158,6 +158,22 @@ def lowered_thresholds(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def scans_of(spark: SparkSession, column: str) -> Iterator[list[str]]:
+    """Once the block has ended, the list holds the description of each file scan in it that read this column."""
+
+    def executions() -> dict:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return {execution.executionId(): execution for execution in map(recent.apply, range(recent.size()))}
+
+    last, scans = max(executions(), default=-1), []
+    yield scans
+    plans = (execution.physicalPlanDescription() for number, execution in executions().items() if number > last)
+    scans += [node for plan in plans for node in plan.split("\n\n") if column in node.partition("ReadSchema")[2]]
+
+
 def stated(folder: str, name: str) -> list[dict]:
     """The rows of one of the library's SQL statements."""
     return run_sql(folder, statement(name)).to_pylist()

@@ -19,6 +19,7 @@ from tests.support import (
     grouped,
     loaded,
     records,
+    scans_of,
     seats,
     stated,
     stopping_at,
@@ -131,16 +132,28 @@ def test_a_restart_keeps_the_recorded_draws_whatever_the_seed(spark, village, tm
 
 
 def test_the_command_line_produces_chosen_packs(spark, village, tmp_path):
-    options = f"--data {village} --output {tmp_path}/out --result {tmp_path}/result --quota 2 --only 01200 02 03"
+    options = f"--data {village} --output {tmp_path}/out --result {tmp_path}/result --quota 2 --only 01200 02 03 99999"
     cli.main(["area_packs", *options.split()])
     assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [
         ("01200", 0, 4, 4, "complete", 1),
         ("02", 0, 0, 0, "unknown", None),
         ("03", 0, 0, 0, "off_quota", None),
+        ("99999", 0, 0, 0, "unknown", None),
     ]
     assert list(documents(spark, tmp_path / "out")) == ["01200"]
 
 
+def test_a_finished_target_is_never_drawn_for_and_costs_no_text(spark, village, tmp_path):
+    packs.area_packs(spark, village, tmp_path, PAIRS, only=["01"])
+    before = files_under(tmp_path)
+    for job in (packs.area_packs, packs.top_up_ledger):
+        with pytest.raises(ValueError, match="finished packs with a quota of 2"):
+            job(spark, village, tmp_path, DrawRules(quota=3))
+    with scans_of(spark, "responses") as text_scans:
+        assert tuples(packs.area_packs(spark, village, tmp_path, PAIRS, only=["01"])) == [("01", 8, 0, 0, "complete", 1)]
+    assert text_scans == [] and files_under(tmp_path) == before
+
+
 def test_a_stopped_top_up_leaves_the_ledger_as_it_was(spark, village, tmp_path):
     with stopping_at("/ledger/00000002"):
         packs.top_up_ledger(spark, village, tmp_path, PAIRS)
@@ -151,6 +164,10 @@ def test_a_stopped_top_up_leaves_the_ledger_as_it_was(spark, village, tmp_path):
     assert packs.top_up_ledger(spark, village, tmp_path, PAIRS).dropna().isEmpty()
     assert files_under(tmp_path) == before
 
+    assembled = dict(tuples(packs.assemble_packs(spark, village, tmp_path, PAIRS), "target_id", "contents"))
+    assert sorted(assembled["Loin,A"]) == [reference for reader, reference in filled if reader == "Loin,A"]
+    assert_in_order(documents(spark, tmp_path)["Loin,A"], [f"{{{reference}}}" for reference in assembled["Loin,A"]])
+
 
 def test_a_resumed_run_writes_only_the_missing_packs(spark, tmp_path, monkeypatch, as_if_large):
     readers = ["", "a/../b", "a_b", "a b", "É,é", "x" * 400, "01100"]
