@@ -1,6 +1,6 @@
 """Live figures on participation."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import has_theme, theme_of
@@ -8,7 +8,8 @@ from readingpacks.functions.dates import published_time, start_of_period
 from readingpacks.operators.counting import mentions, new_members
 from readingpacks.operators.geography import DISTRICT
 from readingpacks.operators.participation import RANKED_MEMBERS, theme_bit, with_ranks
-from readingpacks.scale.joins import Measured, Salting, lookup, measure
+from readingpacks.scale.joins import Measured, Salting, measure
+from readingpacks.scale.lineage import checkpoint
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.streaming.runner import catch_up, in_batches, sightings
 
@@ -85,23 +86,26 @@ def stream_hourly_submissions(spark: SparkSession, data_dir: Folders, output_dir
     return hours.read()
 
 
-def _visits(rows: DataFrame) -> DataFrame:
+def _gap() -> Column:
+    return F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
+
+
+def _merged_visits(visits: DataFrame) -> DataFrame:
     """The first and last time of each author and contribution within each clock period."""
-    period = start_of_period(F.col("time"), SESSION_GAP_MINUTES).alias("period")
-    return rows.groupBy("author_id", period, "reference").agg(
-        F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    return visits.groupBy("day", *_PERIOD, "reference").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
     )
 
 
 def sessions(visits: Measured) -> DataFrame:
-    """Join each author's visits into sessions.
+    """Join each author's visits into sessions, and keep those with a visit that ``is_new``.
 
     A clock period is no longer than the gap that ends a session, so no session ends inside one. Only the periods
     need to be put in order, and the calendar bounds their number however many rows an author has.
     """
     in_order = Window.partitionBy("author_id").orderBy("period")
     pause = F.col("opening") - F.lag("closing").over(in_order)
-    starts_session = pause > F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
+    starts_session = pause > _gap()
     periods = (
         visits.rows.groupBy(*_PERIOD)
         .agg(F.min("first_time").alias("opening"), F.max("last_time").alias("closing"))
@@ -117,36 +121,60 @@ def sessions(visits: Measured) -> DataFrame:
             F.max("last_time").alias("session_end"),
             F.count_distinct("reference").alias("n_references"),
             F.bit_count(F.bit_or(theme_bit(F.col("reference")))).alias("n_themes"),
+            F.bool_or("is_new").alias("is_new"),
         )
-        .drop("session_no")
+        .where("is_new")
+        .drop("session_no", "is_new")
     )
 
 
-def _latest_sessions(versions: DataFrame) -> DataFrame:
-    latest = versions.withColumn("latest", F.max("batch_id").over(Window.partitionBy("author_id")))
-    return latest.where(F.col("batch_id") == F.col("latest")).drop("latest")
+def _widest_sessions(versions: DataFrame) -> DataFrame:
+    """A session only ever grows, so a version is outdated exactly if another one covers it."""
+    in_order = Window.partitionBy("author_id").orderBy("session_start", F.desc("session_end"), F.desc("n_references"))
+    covered_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = versions.withColumn("is_outdated", F.coalesce(covered_until >= F.col("session_end"), F.lit(False)))
+    return marked.where(~F.col("is_outdated")).drop("is_outdated")
+
+
+def _days_within_reach(spans: DataFrame, start: str, end: str) -> set[int]:
+    """The days, counted from 1970, on which a visit could continue a span. The calendar bounds their number."""
+    first, last = (F.unix_date(edge.cast("date")) for edge in (F.col(start) - _gap(), F.col(end) + _gap()))
+    return {day for (day,) in spans.select(F.explode(F.sequence(first, last))).distinct().collect()}
+
+
+def _changed_sessions(new: Measured, history: DataFrame) -> DataFrame:
+    """The sessions that hold ``new`` visits. Further days are read only while a session reaches into them."""
+    authors = measure(new.rows.select("author_id").distinct())
+    days = _days_within_reach(new.rows, "first_time", "last_time")
+    while True:
+        on_these_days = history.where(f"day IN ({', '.join(f'date_from_unix_date({day})' for day in days)})")
+        earlier = authors.prefilter(on_these_days, "author_id").withColumn("is_new", F.lit(False))
+        changed = checkpoint(sessions(measure(earlier.unionByName(new.rows.withColumn("is_new", F.lit(True))))))
+        if (reached := _days_within_reach(changed, "session_start", "session_end")) <= days:
+            return changed
+        days |= reached
 
 
 def stream_author_sessions(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Group each author's submissions into sittings, in ``author_sessions``.
 
     A late row may join two sessions of long ago, which session windows cannot do without keeping and re-emitting
-    everything. So a compact history is stored in ``author_visits``, and a batch redoes just the authors it touches.
+    everything. So a compact history is stored in ``author_visits``, sorted by day and compacted now and then. A batch
+    reads just the days that it touches, and rewrites just the sessions that it changes.
     """
     database = Database(spark, output_dir)
-    history, table = database.table("author_visits"), database.table("author_sessions", _latest_sessions)
-
-    def store(rows: DataFrame, batch_id: int) -> None:
-        earlier = history.read().where(F.col("batch_id") < batch_id)
-        visits = measure(_visits(rows).withColumn("batch_id", F.lit(batch_id)))
-        history.append(visits.rows, batch_id)
-        if batch_id > 0:
-            theirs = earlier.join(lookup(visits.rows.select("author_id").distinct()), "author_id", "left_semi")
-            visits = measure(theirs.unionByName(visits.rows))
-        table.upsert(sessions(visits).withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-    timed = Catalog(spark, data_dir).stream("contributions").select(
-        "author_id", "reference", published_time(F.col("published_at")).alias("time")
-    )
-    catch_up(database, author_sessions=in_batches(timed.dropna(subset=["author_id", "time"]), store))
-    return table.read().drop("batch_id")
+    history, table = database.table("author_visits"), database.table("author_sessions", _widest_sessions)
+
+    def store(visits: DataFrame, batch_id: int) -> None:
+        new, earlier = measure(_merged_visits(visits)), history.read()
+        if new.n_rows:
+            database.table("author_visits", _merged_visits).upsert(new.rows, batch_id)
+            table.upsert(_changed_sessions(new, earlier), batch_id)
+
+    timed = Catalog(spark, data_dir).stream("contributions").withColumn("time", published_time(F.col("published_at")))
+    time = F.col("time")
+    placing = {"day": time.cast("date"), "period": start_of_period(time, SESSION_GAP_MINUTES)}
+    visits = timed.dropna(subset=["author_id", "time"]).select("author_id", "reference", "time")
+    visits = visits.withColumns(placing | {"first_time": time, "last_time": time})
+    catch_up(database, author_sessions=in_batches(visits, store))
+    return table.read()

@@ -7,13 +7,12 @@ from readingpacks.functions.forms import response_count
 from readingpacks.operators.annotations import ANSWER
 from readingpacks.operators.corpus import given_answers
 from readingpacks.operators.merging import EXPORT_ORDER
+from readingpacks.scale.joins import Salting, measure
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.exports import read_forms
 from readingpacks.sources.quarantine import accepted, rejected
 from readingpacks.streaming.runner import catch_up, in_batches
 
-ANSWER_SALTS = 8
-
 
 def _newest_with_count(versions: DataFrame) -> DataFrame:
     fields = [name for name in versions.columns if name != "n_versions"]
@@ -47,25 +46,38 @@ def stream_ingest_exports(spark: SparkSession, data_dir: Folders, output_dir: st
     )
 
 
+def _matches(answers: DataFrame, tags: DataFrame) -> DataFrame:
+    """The keys of each answer with each of its tags. A form that is loaded over and over is spread by salting."""
+    keys = answers.select("load_no", "response_no", *ANSWER)
+    return Salting(keys, ANSWER).join(keys, tags.select(*ANSWER, "tag"), spread_by="load_no").drop(*ANSWER)
+
+
 def stream_annotated_answers(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Append each tag to ``annotated_answers`` with the answer that it describes, whichever of the two comes first.
 
-    The versions of a contribution are spread over several salts and each distinct tag is offered to all of them,
-    so a contribution that is loaded over and over does not pile up in one partition of the join's state.
+    Either side may wait for ever, so both are kept as Parquet, in ``arrived_answers`` and ``arrived_tags``, and the
+    stream has no state. A batch matches its new keys against the other side's keys, and fetches text for the matches.
     """
     catalog, database = Catalog(spark, data_dir), Database(spark, output_dir)
-    table = database.table("annotated_answers")
-    answers = (
-        given_answers(catalog.stream("contributions"))
-        .select("load_no", "response_no", *ANSWER, "postcode", "answer")
-        .withColumn("salt", F.pmod(F.hash("load_no"), F.lit(ANSWER_SALTS)))
-    )
-    tags = (
-        catalog.stream("annotations")
-        .select(*ANSWER, "tag")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("salt", F.explode(F.lit(list(range(ANSWER_SALTS)))))
-    )
-    catch_up(database, annotated_answers=in_batches(answers.join(tags, [*ANSWER, "salt"]), table.append, "append"))
+    table, answers, tags = map(database.table, ("annotated_answers", "arrived_answers", "arrived_tags"))
+    tagging = [*ANSWER, "tag"]
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        rows, is_new = rows.withColumn("batch_id", F.lit(batch_id)), F.col("batch_id") == batch_id
+        answers.upsert(rows.where(F.isnull("tag")), batch_id)
+        offered = measure(rows.where(F.isnotnull("tag")).select(*tagging, "batch_id").distinct())
+        tags.upsert(offered.rows.join(offered.prefilter(tags.read(), "reference"), tagging, "left_anti"), batch_id)
+
+        all_answers, all_tags = answers.read(), tags.read()
+        answered = measure(all_answers.where(is_new).select("reference").distinct())
+        for_new_tags = _matches(offered.prefilter(all_answers, "reference"), all_tags.where(is_new))
+        for_old_tags = _matches(all_answers.where(is_new), answered.prefilter(all_tags.where(~is_new), "reference"))
+        matched = measure(for_new_tags.unionByName(for_old_tags))
+        texts = measure(matched.rows.select("load_no").distinct()).fetch(all_answers, "load_no")
+        table.upsert(texts.join(matched.for_join(), ["load_no", "response_no"]), batch_id)
+
+    arriving = given_answers(catalog.stream("contributions").select("load_no", "reference", "postcode", "responses"))
+    annotations = catalog.stream("annotations").select(*tagging).dropna()
+    both = arriving.drop("question", "kind").unionByName(annotations, allowMissingColumns=True)
+    catch_up(database, annotated_answers=in_batches(both, store, "append"))
     return table.read()

@@ -1,5 +1,6 @@
 """Streams reach the same result however their input is cut, ordered and interrupted."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -21,6 +22,7 @@ from tests.support import (
     loaded,
     read_table,
     records,
+    scans_of,
     stated,
     stopping_at,
     tuples,
@@ -69,6 +71,7 @@ def replay(job, spark, source, tmp_path, table, **options):
 def test_an_interrupted_stream_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, job, table):
     monkeypatch.setattr(store, "MIN_PARTS_TO_COMPACT", 1)
     assert_matches_sql(replay(job, spark, awkward, tmp_path, table), awkward, statement(job.__name__))
+    assert not (tmp_path / "out/streams/annotated_answers/state").exists()
 
 
 @pytest.mark.parametrize(
@@ -119,6 +122,23 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert sessions_after(rows[3:]) == [("10:00:00", "11:00:00", 3), ("11:30:01", "11:30:01", 1)]
 
 
+def test_a_session_is_followed_back_over_days_that_the_batch_does_not_touch(spark, tmp_path):
+    times = [datetime(2023, 2, 1, 23) + timedelta(minutes=30 * number) for number in range(120)]
+    rows = loaded(form(f"1-{number % 100}", author_id="a", published_at=str(time)) for number, time in enumerate(times))
+    for arriving in (rows[:-1], rows[-1:]):
+        deliver(tmp_path / "data", "contributions", arriving)
+        with scans_of(spark, "first_time") as history_scans:
+            sessions = activity.stream_author_sessions(spark, tmp_path / "data", tmp_path / "out")
+    assert tuples(sessions) == [("a", times[0], times[-1], 100, 1)]
+    assert history_scans and all("(day," in scan.partition("PushedFilters")[2] for scan in history_scans)
+
+
+def test_a_stored_table_is_refused_as_a_stream_with_the_reason(spark, tmp_path):
+    Database(spark, tmp_path).table("contributions").create_if_missing()
+    with pytest.raises(ValueError, match="stored table, which cannot be streamed"):
+        activity.stream_author_sessions(spark, tmp_path)
+
+
 def test_a_backlog_is_cut_into_batches_and_undated_rows_are_set_aside(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(catalog, "MAX_BYTES_PER_BATCH", 1)
     times = ("2023-02-03 10:59:59", "soon", "2023-02-03T10:00:00")
