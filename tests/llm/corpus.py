@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,13 @@ def column(frame: DataFrame, name: str) -> list:
     return frame.toArrow().sort_by("doc_id")[name].to_pylist()
 
 
+def by_sql(folder: str, sql: str) -> pa.Table:
+    """Run DuckDB over a data folder's documents."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        return connection.sql(sql).to_arrow_table()
+
+
 def prose(random: Random, n_words: int, vocabulary: int = 5000) -> str:
     """Words of letters only, drawn evenly from a vocabulary of this size."""
     spelling = str.maketrans("0123456789", "aeioubkrst")

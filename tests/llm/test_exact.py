@@ -6,9 +6,11 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from readingpacks.llm import exact, jobs
-from tests.llm.corpus import ODD_TEXTS, assert_no_python, documents, lowered, prose
-from tests.support import read_table, stopping_at, tuples
+from readingpacks.llm import exact
+from readingpacks.llm.__main__ import main
+from readingpacks.llm.statements import EXACT_COPIES_SQL
+from tests.llm.corpus import ODD_TEXTS, assert_no_python, by_sql, documents, lowered, prose
+from tests.support import assert_same_table, stopping_at, tuples
 
 
 def grouped_plainly(texts: list) -> list[tuple]:
@@ -25,7 +27,8 @@ def grouped_plainly(texts: list) -> list[tuple]:
 def test_colliding_hashes_and_a_crowd_of_copies(spark, tmp_path, as_if_large, monkeypatch):
     monkeypatch.setattr(exact, "text_hash", lambda text: F.shiftleft(F.length(text).cast("long") % 4, 60))
     random = Random(0)
-    texts = [*ODD_TEXTS * 2, "É", "é", "ONE", "one ", *["Crowd", "crowD"] * 50, *(prose(random, 1, 90) for _ in range(200))]
+    texts = [*ODD_TEXTS * 2, "É", "é", "ONE", "one ", *["Crowd", "crowD"] * 50]
+    texts += [prose(random, 1, 90) for _ in range(200)]
     random.shuffle(texts)
     found = exact.TextIndex(spark, str(tmp_path), bucket_bytes=16_000).insert(documents(spark, texts))
     assert tuples(found) == grouped_plainly(texts)
@@ -66,6 +69,6 @@ def test_an_empty_table(spark):
     assert tuples(exact.exact_duplicates(documents(spark, []))) == []
 
 
-def test_the_sample_corpus(spark, sample):
-    docs = sorted(read_table(sample, "documents"), key=lambda doc: doc["doc_id"])
-    assert tuples(jobs.exact_copies(spark, sample)) == grouped_plainly([doc["text"] for doc in docs])
+def test_the_sample_corpus_from_the_command_line(spark, sample, tmp_path):
+    main(["exact_copies", "--data", sample, "--result", f"{tmp_path}/result"])
+    assert_same_table(spark.read.parquet(f"{tmp_path}/result").toArrow(), by_sql(sample, EXACT_COPIES_SQL))

@@ -10,8 +10,9 @@ import pytest
 
 from readingpacks.llm import jaccard, jobs, shingles
 from readingpacks.llm.prefix_filter import PrefixIndex, links_in_tile
-from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose, shingle_set
-from tests.support import read_table, tuples
+from readingpacks.llm.statements import NEAR_COPIES_SQL
+from tests.llm.corpus import ODD_TEXTS, by_sql, components, documents, edited, prose, shingle_set
+from tests.support import assert_same_table, tuples
 
 
 def similar_pairs(sets: dict[int, frozenset], threshold: Fraction = Fraction(3, 4)) -> list[tuple[int, int]]:
@@ -111,5 +112,4 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus(spark, sample):
-    docs = sorted(read_table(sample, "documents"), key=lambda doc: doc["doc_id"])
-    assert tuples(jobs.near_copies(spark, sample)) == expected_groups([doc["text"] for doc in docs])
+    assert_same_table(jobs.near_copies(spark, sample).toArrow(), by_sql(sample, NEAR_COPIES_SQL))

@@ -50,7 +50,8 @@ def test_no_notice_is_taken_for_a_relative():
 
 def test_odd_rows_and_scattered_words(spark):
     filler = prose(Random(1), 200)
-    texts = [f"all rights {filler} rights reserved", f"{ODD_TEXTS[-1]}ALL\nrights, reserved", *["All rights reserved"] * 3]
+    texts = [f"all rights {filler} rights reserved", f"{ODD_TEXTS[-1]}ALL\nrights, reserved"]
+    texts += ["All rights reserved"] * 3
     found = licenses.find_licenses(documents(spark, [*ODD_TEXTS, *texts], [*range(8), 9, 9, None]))
     assert tuples(found, "doc_id", "license") == [(doc_id, "All-Rights-Reserved") for doc_id in (None, 7, 9)]
 

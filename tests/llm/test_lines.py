@@ -1,13 +1,13 @@
 """Lines stay only in the first document that holds them, however the corpus is cut into batches."""
 
-from hashlib import sha256
 from random import Random
 
 import pytest
 
 from readingpacks.llm import jobs, lines
-from tests.llm.corpus import ODD_TEXTS, assert_no_python, documents, lowered
-from tests.support import read_table, stopping_at, tuples
+from readingpacks.llm.statements import REPEATED_LINE_REPORT_SQL
+from tests.llm.corpus import ODD_TEXTS, assert_no_python, by_sql, documents, lowered
+from tests.support import assert_same_table, stopping_at, tuples
 
 
 def cleaned_plainly(texts: list) -> list[tuple]:
@@ -22,8 +22,10 @@ def cleaned_plainly(texts: list) -> list[tuple]:
 @pytest.fixture(scope="module")
 def texts():
     random = Random(0)
-    stock = ["", "nine char", "ten  chars", "\tTEN  chars \r", "ten  chars\xa0", "😀" * 9, "😀" * 10, "É" * 10, "é" * 10]
-    some = (random.choices(stock + [f"line number {random.randrange(40)}"] * 4, k=random.randrange(6)) for _ in range(90))
+    stock = ["", "nine char", "ten  chars", "\tTEN  chars \r", "ten  chars\xa0"]
+    stock += ["😀" * 9, "😀" * 10, "É" * 10, "é" * 10]
+    numbered = (f"line number {random.randrange(40)}" for _ in range(90))
+    some = (random.choices(stock + [line] * 4, k=random.randrange(6)) for line in numbered)
     return [*map("\n".join, some), *ODD_TEXTS * 2, "the same long line\n" * 20_000, "The same long line\n" * 20_000]
 
 
@@ -67,7 +69,4 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus(spark, sample):
-    docs = sorted(read_table(sample, "documents"), key=lambda doc: doc["doc_id"])
-    cleaned = cleaned_plainly([doc["text"] for doc in docs])
-    expected = [(doc_id, *counts, sha256(text.encode()).hexdigest()) for doc_id, text, *counts in cleaned]
-    assert tuples(jobs.repeated_line_report(spark, sample)) == expected
+    assert_same_table(jobs.repeated_line_report(spark, sample).toArrow(), by_sql(sample, REPEATED_LINE_REPORT_SQL))

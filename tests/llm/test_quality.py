@@ -15,7 +15,8 @@ from tests.support import read_table, records, tuples
 RANDOM = Random(0)
 GOOD = [prose(RANDOM, 60) for _ in range(30)]
 # Made-up junk: shouting, and one word over and over.
-BAD = [prose(RANDOM, 60).upper().replace(" ", "!! ") for _ in range(15)] + [f"{word} " * 60 for word in GOOD[0].split()[:15]]
+BAD = [prose(RANDOM, 60).upper().replace(" ", "!! ") for _ in range(15)]
+BAD += [f"{word} " * 60 for word in GOOD[0].split()[:15]]
 
 
 def labels_of(spark, pairs):
