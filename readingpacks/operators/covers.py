@@ -7,7 +7,7 @@ from readingpacks.functions.names import counted, honorific, ordinal
 from readingpacks.operators.counting import cohorts, distinct_members, mentions
 from readingpacks.operators.geography import DISTRICT, Registers, mailing_list
 from readingpacks.operators.participation import with_ranks
-from readingpacks.scale.lineage import checkpoint
+from readingpacks.scale.joins import measure
 
 
 def recipient_covers(
@@ -17,25 +17,27 @@ def recipient_covers(
 
     ``ranks`` are the stored ranks of these contributions, if there are any.
     """
-    links = registers.seat_links().for_join()
+    seats = registers.seat_links()
+    links = seats.for_join()
     meeting = F.concat("meeting_date", "postcode", "town")
     mentioned = mentions(contributions, {"authors": "author_id"}).union(mentions(meeting_docs, {"meetings": meeting}))
-    local = checkpoint(cohorts(mentioned, links))
+    local = measure(cohorts(mentioned, links)).at_once()
     if ranks is None:
         ranks = with_ranks(distinct_members(local.where(F.col("kind") == "authors"), links, DISTRICT, ["authors"]))
-    ways = registers.seat_links().at_once().groupBy("target_id", "postcode").agg(F.sum("n_paths").alias("n_paths"))
+    ways = seats.at_once().groupBy("target_id", "postcode").agg(F.sum("n_paths").alias("n_paths"))
     row_counts = (
         mentioned.groupBy("postcode")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("authors", "meetings")))
-        .join(registers.seat_links().for_join(ways), "postcode")
+        .join(seats.for_join(ways), "postcode")
         .groupBy("target_id")
         .agg(F.sum(F.col("authors") * F.col("n_paths")).alias("n_joined_rows"), F.sum("meetings").alias("n_reports"))
     )
+    members = distinct_members(local, links, ["target_id"], ["authors", "meetings"])
     figures = (
         mailing_list(registers.recipients)
-        .join(ranks.select(*DISTRICT, "rank_national", "rank_dept"), DISTRICT, "left")
-        .join(distinct_members(local, links, ["target_id"], ["authors", "meetings"]), "target_id", "left")
-        .join(row_counts, "target_id", "left")
+        .join(seats.for_join(ranks.select(*DISTRICT, "rank_national", "rank_dept")), DISTRICT, "left")
+        .join(seats.for_join(members), "target_id", "left")
+        .join(seats.for_join(row_counts), "target_id", "left")
         .fillna(0, ["n_authors", "n_joined_rows", "n_reports", "n_meetings"])
     )
     took_part = F.col("n_authors") > 0

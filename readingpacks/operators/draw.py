@@ -73,11 +73,12 @@ class Allocation:
 class _Tier:
     """Which chapters may use a tier, and how it makes their shortlists.
 
-    ``shortlists`` gets the waiting chapters and all chapters, and returns rows with a ``place`` and a ``reference``.
+    ``shortlists`` gets the waiting chapters and all chapters, and returns rows with a ``place`` and a ``reference``,
+    or None if it knows that there are none.
     """
 
     is_for: Column
-    shortlists: Callable[[DataFrame, Measured], DataFrame]
+    shortlists: Callable[[DataFrame, Measured], DataFrame | None]
 
     def is_open(self) -> Column:
         return self.is_for & (F.col("n_wanted") > 0)
@@ -91,10 +92,12 @@ def recipient_queue(contributions: DataFrame, registers: Registers) -> DataFrame
     return listed.select("target_id", "list_no", F.isnull("count").alias("is_silent"))
 
 
-def _as_lists(rows: DataFrame, name: str) -> DataFrame:
-    """Shortlists as one array per chapter. None of them is longer than the quota."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "reference")))
-    return rows.groupBy(*CHAPTER).agg(in_order["reference"].alias(name))
+def _with_lists(chapters: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Give each chapter the references of its ``rows``, which are never more than the quota, in order of ``place``."""
+    listed = rows.select(*CHAPTER, F.struct("place", "reference").alias("entry"))
+    own = (F.first(column, ignorenulls=True).alias(column) for column in chapters.columns if column not in CHAPTER)
+    in_order = F.sort_array(F.collect_list("entry"))["reference"].alias(name)
+    return chapters.unionByName(listed, allowMissingColumns=True).groupBy(*CHAPTER).agg(*own, in_order)
 
 
 def _take(chapters: DataFrame, shortlists: DataFrame, tier: int) -> DataFrame:
@@ -102,7 +105,7 @@ def _take(chapters: DataFrame, shortlists: DataFrame, tier: int) -> DataFrame:
     fresh = F.array_except(F.coalesce("shortlist", F.array()), F.concat("held", "picks.reference"))
     new_picks = F.transform("taken", lambda taken: F.struct(taken.alias("reference"), F.lit(tier).alias("tier")))
     return (
-        chapters.join(_as_lists(shortlists, "shortlist"), CHAPTER, "left")
+        _with_lists(chapters, shortlists, "shortlist")
         .withColumn("taken", F.slice(fresh, 1, "n_wanted"))
         .withColumns({"picks": F.concat("picks", new_picks), "n_wanted": F.col("n_wanted") - F.size("taken")})
         .drop("shortlist", "taken")
@@ -167,13 +170,14 @@ class Draw:
 
     def _chapters(self, targets: Measured) -> DataFrame:
         """The state before the first tier."""
-        chapters = targets.rows.select("*", each_theme())
+        chapters = targets.at_once().select("*", each_theme())
         n_held, held = F.lit(0).cast("long"), F.array().cast("array<string>")
         if self._ledger is not None:
-            earlier = checkpoint(holdings_of(targets, self._ledger, self.index.select("reference", "theme")))
-            firsts = _as_lists(top_rows(earlier, CHAPTER, ["entry_no"], self._quota, "place"), "held")
-            chapters = chapters.join(earlier.groupBy(*CHAPTER).count(), CHAPTER, "left").join(firsts, CHAPTER, "left")
-            n_held, held = F.coalesce("count", n_held), F.coalesce("held", held)
+            earlier = measure(holdings_of(targets, self._ledger, self.index.select("reference", "theme")))
+            counts = earlier.for_join(earlier.at_once().groupBy(*CHAPTER).count())
+            firsts = top_rows(earlier.at_once(), CHAPTER, ["entry_no"], self._quota, "place")
+            chapters = _with_lists(chapters.join(counts, CHAPTER, "left"), firsts, "held")
+            n_held, held = F.coalesce("count", n_held), F.col("held")
         n_wanted = F.greatest(self._quota - n_held, F.lit(0))
         if "n_due" in targets.rows.columns:
             n_wanted = F.least(n_wanted, F.coalesce(F.try_element_at("n_due", "theme"), F.lit(0)))
@@ -192,9 +196,10 @@ class Draw:
         figures["has_picks"] = F.bool_or(F.size("picks") > 0)
         chapters = measure(start, **figures)
         for number, tier in enumerate(tiers, 1):
-            if chapters.figures[f"needs_{number}"]:
-                shortlists = tier.shortlists(chapters.rows.where(tier.is_open()), chapters)
-                chapters = measure(_take(chapters.rows, shortlists, number), **figures)
+            if not chapters.figures[f"needs_{number}"]:
+                continue
+            if (shortlists := tier.shortlists(chapters.at_once().where(tier.is_open()), chapters)) is not None:
+                chapters = measure(_take(chapters.at_once(), shortlists, number), **figures)
         return Allocation(chapters.rows, tiers[0].is_for, bool(chapters.figures["has_picks"]))
 
     def _from_postcodes(self, links: DataFrame, waiting: DataFrame, _: Measured) -> DataFrame:
@@ -202,13 +207,15 @@ class Draw:
         access = waiting.select(*CHAPTER).join(links, "target_id")
         return independent_samples(self._pool, ["postcode", "theme"], access, CHAPTER, self._quota, self._seed)
 
-    def _dealt(self, pool: DataFrame, purpose: str, waiting: DataFrame, chapters: Measured) -> DataFrame:
+    def _dealt(self, pool: DataFrame, purpose: str, waiting: DataFrame, chapters: Measured) -> DataFrame | None:
         """What no earlier tier picked is shuffled and dealt in list order, so no contribution goes to two chapters."""
         picked = chapters.for_join(chapters.rows.select(F.explode("picks.reference").alias("reference")))
         left = measure(pool.select("reference", "theme").join(picked, "reference", "left_anti"))
+        if not left.n_rows:
+            return None
         deck = shuffled(left, ["theme"], lot(self._seed, purpose, "reference"), chapters.n_rows * self._quota)
         turns = queue_positions(waiting.select(*CHAPTER, "list_no", "n_wanted"), ["theme"], ["list_no"])
-        return turns.join(deck, ["theme", "position"]).withColumnRenamed("position", "place")
+        return turns.join(left.for_join(deck), ["theme", "position"]).withColumnRenamed("position", "place")
 
     def _from_own_area(self, waiting: DataFrame, chapters: Measured) -> DataFrame:
         """A contribution lies in two areas at most, so each area can simply keep its lowest lots."""

@@ -101,7 +101,7 @@ def reissue_outdated_packs(
     is_outdated = F.size("edited") > 0
     report = measure(compared, any_outdated=F.bool_or(is_outdated))
     if report.figures["any_outdated"]:
-        run.write(report.rows.where(is_outdated), contents, run.all_cover_text())
+        run.write(report.rows.where(is_outdated), contents, run.all_cover_text)
     before = run.finished_before.select("target_id", F.col("reading_minutes").alias("minutes_before"))
     outcome = F.when(is_outdated, "reissued").otherwise("kept").alias("outcome")
     return report.rows.join(before, "target_id").select(

@@ -1,6 +1,6 @@
 """The steps that the pack jobs share: finding who is pending, drawing, recording, writing and reporting."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +13,15 @@ from readingpacks.operators.corpus import current_with_theme
 from readingpacks.operators.covers import recipient_covers
 from readingpacks.operators.draw import Allocation, Draw
 from readingpacks.rules import DEFAULT_RULES, DrawRules
+from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import Measured, Salting, lookup, measure
 from readingpacks.scale.lineage import Scratch, checkpoint
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.shelf import Shelf
 from readingpacks.templates import DEFAULT_TEMPLATE, PackTemplate
 
+CoverText = Callable[[], DataFrame]
+
 
 def pack_status() -> Column:
     """The ``status`` that goes with ``pack_ready``."""
@@ -111,11 +114,11 @@ class PackRun:
         of_areas = rendering.area_cover_text(self.labelled_areas(), self._template)
         return lookup(self.recipient_cover_text(self.catalog.registers()).union(of_areas))
 
-    def write(self, targets: DataFrame, contents: DataFrame, cover_text: DataFrame) -> None:
+    def write(self, targets: DataFrame, contents: DataFrame, cover_text: CoverText) -> None:
         """Write the packs of these complete ``targets``, superseding any that they have.
 
         ``contents`` gives the ``load_no`` at each ``place`` of each chapter. Text is fetched last and only for these
-        packs, and a contribution is rendered once however many of them hold it.
+        packs, a contribution is rendered once however many of them hold it, and covers are made only if there are any.
         """
         theirs = contents.join(targets, "target_id", "left_semi")
         entries = measure(theirs.select("target_id", "theme", "place", "load_no"))
@@ -126,7 +129,8 @@ class PackRun:
         minutes = reading_minutes(F.col("weighted_words")).alias("minutes")
         rendered = rendering.render_blocks(versions, self._template.block)
         with Scratch(self._spark) as scratch:
-            rendered = scratch.stage(rendered.select("load_no", "reference", "digest", minutes, "block"))
+            kept = rendered.select("load_no", "reference", "digest", minutes, "block")
+            rendered, covers = together(self._spark, lambda: scratch.stage(kept), cover_text)
             by_load = Salting(entries.rows, ["load_no"], at_most=entries.n_rows // self._rules.pack_size)
             blocks = by_load.join(entries.rows, rendered, spread_by="target_id")
             shown = F.struct("theme", "place", F.struct("reference", "digest").alias("version"))
@@ -137,9 +141,9 @@ class PackRun:
                 F.sort_array(F.collect_list(shown))["version"].alias("contents"),
             )
             records = measure(summaries)
-            self.shelf.put(rendering.pack_sections(blocks, records.rows, cover_text, self._template), records)
+            self.shelf.put(rendering.pack_sections(blocks, records.rows, covers, self._template), records)
 
-    def finish_draw(self, draw: Draw, allocation: Allocation, cover_text: DataFrame) -> DataFrame:
+    def finish_draw(self, draw: Draw, allocation: Allocation, cover_text: CoverText) -> DataFrame:
         """Record a draw, write its complete packs, and return each target's counts, ``status`` and hours."""
         self.record(draw, allocation)
         totals = allocation.totals(self._rules.quota)

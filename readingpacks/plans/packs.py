@@ -14,7 +14,7 @@ from readingpacks.functions.forms import reading_minutes, whole_hours
 from readingpacks.functions.names import target_kind
 from readingpacks.operators import geography, ledger, rendering
 from readingpacks.operators.corpus import current_with_theme, word_count
-from readingpacks.operators.draw import Allocation, Draw, recipient_queue
+from readingpacks.operators.draw import recipient_queue
 from readingpacks.plans import ingest, statistics
 from readingpacks.plans.pack_run import PackRun, pack_status
 from readingpacks.rules import DEFAULT_RULES, DrawRules
@@ -66,15 +66,9 @@ def recipient_packs(
     everyone = geography.recipient_keys(registers.recipients)
     if not run.has_work(everyone):
         return run.report(everyone)
-
-    def drawn() -> tuple[Draw, Allocation]:
-        draw, queue = together(
-            spark, run.start_draw, lambda: run.pending(recipient_queue(run.contributions, registers))
-        )
-        return draw, draw.for_recipients(queue, registers)
-
-    (draw, allocation), cover_text = together(spark, drawn, lambda: lookup(run.recipient_cover_text(registers)))
-    return run.report(everyone, run.finish_draw(draw, allocation, cover_text))
+    draw, queue = together(spark, run.start_draw, lambda: run.pending(recipient_queue(run.contributions, registers)))
+    allocation = draw.for_recipients(queue, registers)
+    return run.report(everyone, run.finish_draw(draw, allocation, lambda: lookup(run.recipient_cover_text(registers))))
 
 
 def area_packs(
@@ -95,7 +89,7 @@ def area_packs(
     if run.has_work(everywhere):
         draw, areas = together(spark, run.start_draw, lambda: run.pending(everywhere))
         cover_text = areas.for_join(rendering.area_cover_text(areas.rows, template))
-        drawn = run.finish_draw(draw, draw.for_areas(areas, eligible=has_label), cover_text)
+        drawn = run.finish_draw(draw, draw.for_areas(areas, eligible=has_label), lambda: cover_text)
     return run.report(everywhere, drawn).withColumnRenamed("n_fallback", "n_department")
 
 
@@ -108,8 +102,8 @@ def assemble_packs(
 ) -> DataFrame:
     """Write the pack of every complete target from the draws in the ledger, and list all targets' contents."""
     run = PackRun(spark, data_dir, output_dir, rules, template)
-    (contents, sizes), cover_text = together(spark, lambda: run.recorded(word_count()), run.all_cover_text)
-    run.write(run.pending(sizes.where("pack_ready")).rows, contents, cover_text)
+    contents, sizes = run.recorded(word_count())
+    run.write(run.pending(sizes.where("pack_ready")).rows, contents, run.all_cover_text)
     minutes = F.coalesce("minutes", F.lit(0))
     listed = ledger.listed_contents(sizes, contents, F.sum(reading_minutes(F.col("weighted_words"))).alias("minutes"))
     return listed.select("target_id", pack_status(), "contents", minutes.alias("reading_minutes"), whole_hours(minutes))
@@ -124,8 +118,8 @@ def resume_packs(
 ) -> DataFrame:
     """Finish a stopped run of ``assemble_packs``, and tell which packs were ``skipped`` and which ``written``."""
     run = PackRun(spark, data_dir, output_dir, rules, template)
-    (contents, sizes), cover_text = together(spark, run.recorded, run.all_cover_text)
-    run.write(run.pending(sizes.where("pack_ready")).rows, contents, cover_text)
+    contents, sizes = run.recorded()
+    run.write(run.pending(sizes.where("pack_ready")).rows, contents, run.all_cover_text)
     outcome = F.when(F.isnotnull("folder"), "skipped").when(F.col("pack_ready"), "written").otherwise("off_quota")
     return sizes.join(run.finished_before, "target_id", "left").select(
         "target_id", outcome.alias("outcome"), F.col("n_held").alias("n_contributions")

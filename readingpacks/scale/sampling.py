@@ -29,7 +29,7 @@ def shuffled(items: Measured, by: Sequence[str], lots: Column, n_needed: int | N
     """Give each group's items a ``position`` from 1 in the order of their lots; see :func:`number_rows`."""
     order = [lots, *items.rows.columns]
     if items.n_rows <= ROWS_PER_BAND:
-        return items.rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return items.at_once().withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return number_rows(items.rows, by, lot_band(lots, items.n_rows), order, "position", n_needed)
 
 

@@ -36,7 +36,8 @@ def pack_of(target_id, number):
 
 def town(folder, **tables):
     """Per theme, forms 0 and 1 in 01100 and form 2 in 02100. Three readers have a whole pack, and one a part."""
-    forms = [form(f"{theme}-{no}", code, "mot") for theme in THEMES for no, code in enumerate(["01100", "01100", "02100"])]
+    postcodes = ["01100", "01100", "02100"]
+    forms = [form(f"{theme}-{number}", code, "mot") for theme in THEMES for number, code in enumerate(postcodes)]
     ledger = entries([*pack_of("Bourg,A", 0), *pack_of("01100", 1), *pack_of("guest", 0), ("Hameau,A", "1-1")])
     registers = seats(Bourg=["01100"], Hameau=["01200"], Loin=["01300"])
     return write_tables(folder, **{"contributions": loaded(forms), "ledger": ledger} | registers | tables)
@@ -122,7 +123,8 @@ def test_only_packs_with_an_edited_contribution_are_reissued(spark, tmp_path):
 
 
 def test_a_withdrawal_is_applied_whole_and_once_and_keeps_its_contributions_out(spark, tmp_path):
-    requests = [("1-0", None), ("1-0", day(3)), ("1-0", day(2)), ("2-1", None), ("2-0", None), (None, day(1)), ("1-2", None)]
+    requests = [("1-0", None), ("1-0", day(3)), ("1-0", day(2))]
+    requests += [("2-1", None), ("2-0", None), (None, day(1)), ("1-2", None)]
     data = town(tmp_path / "data", withdrawals=[(number, *request) for number, request in enumerate(requests)])
     out = tmp_path / "out"
     packs.assemble_packs(spark, data, out, SINGLES)
@@ -208,7 +210,8 @@ def test_a_prepared_database_serves_a_key_from_stored_sizes_and_ranks(spark, raw
 
     with scans_of(spark, "responses") as text_scans:
         report = packs.packs_from_raw_sources(spark, raw, tmp_path, SINGLES, only=["Bourg,A", "Nul,B", "99999"])
-    assert tuples(report, "target_id", "status") == [("99999", "unknown"), ("Bourg,A", "complete"), ("Nul,B", "unknown")]
+    statuses = dict(tuples(report, "target_id", "status"))
+    assert statuses == {"99999": "unknown", "Bourg,A": "complete", "Nul,B": "unknown"}
     assert text_scans and all("In(load_no" in scan for scan in text_scans)
     assert "77e du pays" in documents(spark, tmp_path)["Bourg,A"]
 

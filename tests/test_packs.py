@@ -150,7 +150,8 @@ def test_a_finished_target_is_never_drawn_for_and_costs_no_text(spark, village,
         with pytest.raises(ValueError, match="finished packs with a quota of 2"):
             job(spark, village, tmp_path, DrawRules(quota=3))
     with scans_of(spark, "responses") as text_scans:
-        assert tuples(packs.area_packs(spark, village, tmp_path, PAIRS, only=["01"])) == [("01", 8, 0, 0, "complete", 1)]
+        again = tuples(packs.area_packs(spark, village, tmp_path, PAIRS, only=["01"]))
+    assert again == [("01", 8, 0, 0, "complete", 1)]
     assert text_scans == [] and files_under(tmp_path) == before
 
 

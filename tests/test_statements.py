@@ -10,7 +10,7 @@ from readingpacks.statements import has_statement, statement
 from tests.support import assert_same_table, lowered_thresholds, run_sql
 
 JOBS = {name: job for name, job in jobs().items() if name != "import_deliveries"}
-ROWS_WITHOUT_INPUT = {"prepare_database": 10, "area_packs": 99, "top_up_ledger": 99 * 100}
+ROWS_WITHOUT_INPUT = {"prepare_database": 10, "area_packs": 99, "packs_from_raw_sources": 99, "top_up_ledger": 99 * 100}
 
 
 @pytest.fixture(scope="class")

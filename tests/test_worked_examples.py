@@ -40,7 +40,8 @@ def test_a_pack_is_ready_only_at_exactly_the_quota(spark, tmp_path):
 
 
 def test_the_audit_names_the_first_broken_rule(spark, tmp_path):
-    forms = [form("1-1", "01100"), form("1-2", "01200"), form("1-3", "02100"), form("9-1"), form("2-1", "01", "x" * 600)]
+    forms = [form("1-1", "01100"), form("1-2", "01200"), form("1-3", "02100"), form("9-1")]
+    forms.append(form("2-1", "01100", "x" * 600))
     given = ["1-3", "1-1", "1-1", None, "1-gone", "9-1", "2-1", "1-2"]
     ledger = entries([*(("01100", reference) for reference in given), ("Bourg,A", "1-3")])
     data = write_tables(tmp_path, contributions=loaded(forms), ledger=ledger)
