@@ -17,16 +17,16 @@ def in_load_order(forms: DataFrame, records: DataFrame, last_load: int = 0) -> D
     Only runs of neighbouring record numbers within an export are numbered. A form's number is made of its run's, its
     record's place in that and its own place in the record, so it leaves gaps, and no form has to be moved.
     """
-    run = ["exported_at", "run"]
-    in_run = F.shiftright("record_no", _RECORD_BITS)
-    runs = records.select("exported_at", in_run.alias("run")).distinct()
-    numbered = measure(number_rows(runs, [], F.col("exported_at"), ["run"], "run_no"))
+    export = F.coalesce(F.unix_micros("exported_at"), F.lit(-(2**63)))
+    run = {"export": export, "run": F.shiftright("record_no", _RECORD_BITS)}
+    runs = records.withColumns(run).select(*run).distinct()
+    numbered = measure(number_rows(runs, [], F.col("export"), ["run"], "run_no"))
     n_places = 1 << min(_LOAD_BITS - _RECORD_BITS - numbered.n_rows.bit_length(), _MAX_DOCUMENT_BITS)
     record = F.shiftleft("run_no", _RECORD_BITS) + F.pmod("record_no", F.lit(1 << _RECORD_BITS))
     too_many = F.raise_error(f"a record has {n_places} forms or more; load fewer exports at a time")
     place = F.when(F.col("document_no") >= n_places, too_many).otherwise(F.col("document_no"))
-    located = forms.withColumn("run", in_run).join(numbered.for_join(), run)
-    return located.withColumn("load_no", record * n_places + place + last_load).drop("run", "run_no")
+    located = forms.withColumns(run).join(numbered.for_join(), list(run))
+    return located.withColumn("load_no", record * n_places + place + last_load).drop(*run, "run_no")
 
 
 def newest_contributions(versions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import gzip
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 from operator import itemgetter
@@ -160,18 +160,20 @@ def lowered_thresholds(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def scans_of(spark: SparkSession, column: str) -> Iterator[list[str]]:
-    """Once the block has ended, the list holds the description of each file scan in it that read this column."""
-
-    def executions() -> dict:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        store = spark._jsparkSession.sharedState().statusStore()
-        recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
-        return {execution.executionId(): execution for execution in map(recent.apply, range(recent.size()))}
-
-    last, scans = max(executions(), default=-1), []
-    yield scans
-    plans = (execution.physicalPlanDescription() for number, execution in executions().items() if number > last)
-    scans += [node for plan in plans for node in plan.split("\n\n") if column in node.partition("ReadSchema")[2]]
+    """Gather the explanation of every file scan that reads this column in a plan that the block runs."""
+
+    def recording(action: Callable) -> Callable:
+        def explain_and_run(frame: DataFrame, *args: object, **options: object) -> object:
+            plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+            scans.extend(node for node in plan.split("\n\n") if column in node.partition("ReadSchema")[2])
+            return action(frame, *args, **options)
+
+        return explain_and_run
+
+    scans, frames = [], type(spark.range(0))
+    actions = {name: recording(getattr(frames, name)) for name in ("checkpoint", "collect", "toArrow")}
+    with mock.patch.multiple(frames, write=property(recording(frames.write.fget)), **actions):
+        yield scans
 
 
 def stated(folder: str, name: str) -> list[dict]:
