@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from readingpacks.llm.rows import table_of
 from readingpacks.scale.concurrency import shuffle_partitions
 from readingpacks.scale.joins import lookup
+from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import number_rows
 
 DOCS_PER_BLOCK = 8
@@ -47,7 +48,7 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, docs_per_block: int
     A source up to the mean size weighs what it holds. Above that, weight grows only with the power ``exponent`` of the
     size. Sources too small for a part of the period, or beyond the ``MAX_NAMED_SOURCES`` largest, are pooled.
     """
-    counts = lookup(docs.select(F.col("source").cast("string")).groupBy("source").count())
+    counts = checkpoint(docs.select(F.col("source").cast("string")).groupBy("source").count())
     n_docs, mean = counts.agg(F.sum("count"), F.avg("count")).first()
     if not n_docs:
         return {}
