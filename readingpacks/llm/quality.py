@@ -80,6 +80,10 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(vectors.dtype).tiny)
 
 
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(DOCUMENTS_PER_BLOCK, len(rows), DOCUMENTS_PER_BLOCK))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The ``projection`` from terms to latent dimensions, and the labelled ``examples`` in those, as unit vectors."""
@@ -92,8 +96,7 @@ class QualityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """The weighted share of good neighbours of each text; 0 if it has no words, 0.5 if nothing resembles it."""
         weights = term_weights(texts)
-        vectors = _unit_rows(weights @ self.projection)
-        blocks = np.split(vectors, range(DOCUMENTS_PER_BLOCK, len(vectors), DOCUMENTS_PER_BLOCK))
+        blocks = _blocks(_unit_rows(weights @ self.projection))
         return pa.array(np.concatenate([self._vote(block) for block in blocks]) * weights.any(axis=1))
 
     def _vote(self, vectors: np.ndarray) -> np.ndarray:
@@ -109,7 +112,7 @@ class QualityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
-    """Term weights and mean labels of the distinct texts in a sample of the labelled documents."""
+    """Term weights, in half precision, and mean labels of the distinct texts in a sample of the labelled documents."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -117,11 +120,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np
     texts = labelled.groupBy("text").agg(F.avg("label").alias("label"))
 
     def packed_weights(some: pa.Array) -> pa.Array:
-        return to_binary(term_weights(some), np.arange(len(some) + 1) * _N_TERMS)
+        return to_binary(term_weights(some).astype(np.float16), np.arange(len(some) + 1) * _N_TERMS)
 
     described = texts.select(F.sha2("text", 256).alias("lot"), over_texts(packed_weights, "binary"), "label")
     table = described.orderBy("lot").limit(max_examples).toArrow()
-    weights = from_binary(table.column(1), np.float32)[0].reshape(-1, _N_TERMS)
+    weights = from_binary(table.column(1), np.float16)[0].reshape(-1, _N_TERMS)
     has_words = weights.any(axis=1)
     return weights[has_words], table["label"].to_numpy()[has_words]
 
@@ -135,16 +138,18 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit a model to the documents that ``labels`` gives a ``quality`` of 0 or 1.
 
-    At most ``max_examples`` of them are used, chosen by a hash of their ids. That bounds the fit at 4 KB an example,
+    At most ``max_examples`` of them are used, chosen by a hash of their ids. That bounds the fit at 2 KB an example,
     and the broadcast at 8 bytes per example and dimension. Other labels, and those of absent or wordless documents,
     are ignored. Repeated labels are averaged, and copies of a text vote once, with their mean label.
     """
     weights, mean_labels = _examples(docs, labels, max_examples)
     rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
+    blocks = _blocks(weights)
     # The leading eigenvectors of the terms' Gram matrix are the right singular vectors of the weighted examples.
-    _, directions = np.linalg.eigh((weights.T @ weights) * np.outer(rarity, rarity))
+    _, directions = np.linalg.eigh(sum((weighted := block * rarity).T @ weighted for block in blocks))
     projection = rarity[:, None] * directions[:, ::-1][:, : min(n_dimensions, len(weights))]
-    return QualityModel(projection, _unit_rows(weights @ projection), mean_labels, n_neighbours)
+    examples = np.vstack([_unit_rows(block @ projection) for block in blocks])
+    return QualityModel(projection, examples, mean_labels, n_neighbours)
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column | str = "text") -> Column:
