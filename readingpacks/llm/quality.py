@@ -18,6 +18,8 @@ from readingpacks.llm.arrays import Words, from_binary, over_texts, row_numbers,
 MAX_EXAMPLES = 8192
 N_DIMENSIONS = 64
 N_NEIGHBOURS = 15
+# A vote weighs its cosine to this power. All texts are somewhat alike, and a rare kind must not be outvoted by them.
+SHARPNESS = 50
 DOCUMENTS_PER_BLOCK = 256
 
 # Classes of ASCII characters. All other ASCII characters form one more class, and all other bytes the last.
@@ -105,7 +107,7 @@ class QualityModel:
             return undecided
         cosines = vectors @ self.examples.T
         voters = np.argpartition(cosines, -n_voters, axis=1)[:, -n_voters:]
-        votes = np.take_along_axis(cosines, voters, axis=1).clip(0)
+        votes = np.take_along_axis(cosines, voters, axis=1).clip(0) ** SHARPNESS
         total = votes.sum(axis=1)
         # Rounding hides the last bits, which depend on how the rows fell into blocks.
         return np.divide((votes * self.labels[voters]).sum(axis=1), total, out=undecided, where=total > 0).round(9)

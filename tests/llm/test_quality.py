@@ -40,8 +40,13 @@ def test_scores_are_the_weighted_votes_of_the_nearest_examples(model, monkeypatc
     for text, score in zip(texts, model.scores(pa.array(texts)).to_pylist()):
         vector = quality.term_weights(pa.array([text]))[0] @ model.projection
         cosines = [max(example @ vector, 0) / np.linalg.norm(vector) for example in model.examples]
-        nearest = sorted(zip(cosines, model.labels))[-40:]
-        assert score == pytest.approx(sum(vote * label for vote, label in nearest) / sum(vote for vote, _ in nearest))
+        nearest = sorted(zip(np.power(cosines, quality.SHARPNESS), model.labels))[-40:]
+        expected = sum(vote * label for vote, label in nearest) / sum(vote for vote, _ in nearest)
+        assert score == pytest.approx(expected, abs=1e-8)
+
+
+def test_a_rare_kind_of_junk_is_not_outvoted(model):
+    assert model.scores(pa.array(["again " * 80]))[0].as_py() < 0.05
 
 
 def test_the_end_of_a_long_text_counts(model):
