@@ -4,128 +4,36 @@ Equal vectors are collapsed and the rest encoded. Bands of random sign bits brin
 crowded bucket is cut into tiles. In a tile, the confidence bound of each pair's estimate decides whether the pair can
 reach the threshold. Only vectors with such a pair are fetched, and only those pairs are recomputed, each in the first
 band that holds it. A tile reports counts and a spanning forest, so no pair is ever a row.
+
+A huge group of near copies would still cost the square of its size. So such groups are spotted in a sample, and their
+members, who are known to link, meet only the other vectors of their buckets. That changes no result.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
-from math import acos, ceil, log, log2, pi
-from typing import Self
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readingpacks.llm.binary_codes import CODE_FIELDS, Codes, random_rotation
-from readingpacks.llm.linking import Forest, smallest_reachable
-from readingpacks.llm.rows import Crowds, every_part, one_row_per_id, own_part
+from readingpacks.llm.binary_codes import CODE_FIELDS, Codes
+from readingpacks.llm.linking import smallest_reachable
+from readingpacks.llm.rows import every_part, one_row_per_id, own_part
+from readingpacks.llm.vector_search import NO_BALL, TILE, Search
+from readingpacks.scale.joins import lookup
 from readingpacks.scale.lineage import Scratch, staged
 
 THRESHOLD = 0.9
 MISS_PROBABILITY = 1e-3
 VECTORS_PER_BUCKET = 1024
 BANDS_PER_PASS = 16
+SAMPLE_SIZE = 2048
 
-_ROWS_PER_PRODUCT = 128
-_TILE = ["band", "bucket", "low_part", "high_part"]
+_MIN_SAMPLED_MEMBERS = 3
+_BUCKET = ["band", "bucket"]
 _SEATS = "band int, bucket long, low_part int, high_part int, part int, vec_id long"
 _FINDINGS = "vec_id long, n_links long, partners array<long>"
 
 
-@dataclass(frozen=True)
-class _Search:
-    """What the tasks need to know. The bands and the bounds may each miss a link with ``miss_probability``."""
-
-    threshold: float
-    miss_probability: float
-    bits_per_band: int
-    n_bands: int
-    seed: int
-
-    @classmethod
-    def sized_for(cls, n_vectors: int, threshold: float, miss_probability: float, seed: int) -> Self:
-        """Enough bits to keep buckets small, and then enough bands to keep the chance of a miss the same."""
-        bits_per_band = ceil(log2(max(n_vectors / VECTORS_PER_BUCKET, 4)))
-        differs = 1 - (1 - acos(threshold) / pi) ** bits_per_band
-        n_bands = ceil(log(miss_probability) / log(differs)) if differs else 1
-        return cls(threshold, miss_probability, bits_per_band, n_bands, seed)
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's code and its ``buckets``. Vectors of different lengths never share a bucket."""
-        transforms = {}
-        for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            for length in np.unique(lengths).tolist():
-                if length not in transforms:
-                    random = np.random.default_rng([self.seed, length])
-                    planes = random.standard_normal((length, self.n_bands * self.bits_per_band))
-                    transforms[length] = planes, random_rotation(length, random)
-                planes, rotation = transforms[length]
-                rows = batch.filter(lengths == length)
-                vectors = _scaled(rows["embedding"])
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                sides = (vectors @ planes > 0).reshape(-1, self.bits_per_band)
-                buckets = sides @ (1 << np.arange(self.bits_per_band)) + (length << self.bits_per_band)
-                offsets = np.arange(len(rows) + 1, dtype=np.int32) * self.n_bands
-                codes = Codes.of(vectors @ rotation, rows["vec_id"].to_numpy()).pack()
-                columns = dict(zip(rows.schema.names, rows.columns))
-                yield pa.record_batch({**columns, **codes, "buckets": pa.ListArray.from_arrays(offsets, buckets)})
-
-    def screen(self, tile: pa.Table) -> pa.Table:
-        """The seats of a tile that take part in a doubtful pair."""
-        tile = _in_seat_order(tile)
-        is_suspect = np.zeros(len(tile), bool)
-        for row, others in self._doubtful_pairs(tile):
-            is_suspect[row] = is_suspect[others] = True
-        return tile.select([*_TILE, "part", "vec_id"]).filter(is_suspect)
-
-    def confirm(self, tile: pa.Table) -> pa.Table:
-        """Recompute the doubtful pairs that no earlier band holds, and count each link for all copies of its ends."""
-        tile = _in_seat_order(tile)
-        ids, n_copies = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
-        earlier_buckets = _matrix(tile["buckets"].combine_chunks())[:, : tile["band"][0].as_py()]
-        vectors = _scaled(tile["embedding"].combine_chunks())
-        squares = np.einsum("ij,ij->i", vectors, vectors)
-        forest, n_links, partners = Forest(len(tile)), np.zeros(len(tile), np.int64), [None] * len(tile)
-        for row, others in self._doubtful_pairs(tile):
-            others = others[(earlier_buckets[others] != earlier_buckets[row]).all(axis=1)]
-            cosines = np.einsum("ij,j->i", vectors[others], vectors[row]) / np.sqrt(squares[others] * squares[row])
-            if len(linked := others[cosines >= self.threshold]):
-                n_links[row] += n_copies[linked].sum()
-                n_links[linked] += n_copies[row]
-                partners[row] = ids[forest.connect(row, linked)]
-        findings = pa.table({"vec_id": ids, "n_links": n_links, "partners": pa.array(partners, pa.list_(pa.int64()))})
-        return findings.filter(n_links > 0)
-
-    def _doubtful_pairs(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        """Rows of the low part, with the later rows of the high part for which the bound allows a link."""
-        codes, parts = Codes.unpack(tile), tile["part"].to_numpy()
-        low_end = np.searchsorted(parts, tile["low_part"][0].as_py(), "right")
-        high_start = np.searchsorted(parts, tile["high_part"][0].as_py(), "left")
-        for start in range(0, low_end, _ROWS_PER_PRODUCT):
-            first = max(start, high_start)
-            these, those = codes.take(slice(start, min(start + _ROWS_PER_PRODUCT, low_end))), codes.take(np.s_[first:])
-            upper_bounds = these.estimates(those) + these.margins(those, self.threshold, self.miss_probability)
-            is_doubtful = np.triu(upper_bounds >= self.threshold, start - first + 1)
-            for row in np.flatnonzero(is_doubtful.any(axis=1)):
-                yield start + row, first + np.flatnonzero(is_doubtful[row])
-
-
-def _in_seat_order(tile: pa.Table) -> pa.Table:
-    return tile.sort_by([("part", "ascending"), ("vec_id", "ascending")])
-
-
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _scaled(embeddings: pa.ListArray) -> np.ndarray:
-    """Double-precision rows, each divided by a power of two: squares cannot overflow, and cosines do not change."""
-    vectors = _matrix(embeddings.cast(pa.list_(pa.float64()), safe=False))
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
 def _with_fingerprint(vectors: DataFrame) -> DataFrame:
     """Give the rows that can link 128 bits that their exact copies share."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -134,16 +42,54 @@ def _with_fingerprint(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("fingerprint", F.when(can_link, fingerprint))
 
 
-def _findings(coded: DataFrame, search: _Search, first_band: int) -> DataFrame:
+def _planned(rows: DataFrame, threshold: float, miss_probability: float, seed: int) -> Search:
+    """Size the bands, and put balls around the groups that would fill half a bucket or more."""
+    n_buckets = rows.count() / VECTORS_PER_BUCKET
+    sample = rows.dropna(subset="fingerprint").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_SIZE).toArrow()
+    min_members = max(len(sample) / max(2 * n_buckets, 1), _MIN_SAMPLED_MEMBERS)
+    search = Search.with_buckets(n_buckets, threshold, miss_probability / 2, seed)
+    return search.with_balls(pa.record_batch({"embedding": sample["embedding"].combine_chunks()}), min_members)
+
+
+def _in_tiles(seats: DataFrame) -> DataFrame:
+    """Cut crowded buckets into parts, and repeat each seat for the parts that it faces.
+
+    The members of a bucket's largest ball come last, in parts of their own, and those do not face one another.
+    """
+    limit, size = 2 * VECTORS_PER_BUCKET, F.col("count")
+    in_ball = F.when(F.col("ball") != NO_BALL, size)
+    n_members = F.coalesce(F.max(in_ball), F.lit(0))
+    sizes = seats.groupBy(*_BUCKET, "ball").count()
+    layouts = sizes.groupBy(*_BUCKET).agg(
+        (F.sum(size) > limit).alias("is_crowded"),
+        F.max_by("ball", in_ball).alias("largest_ball"),
+        F.ceil(n_members / limit).cast("int").alias("n_closed"),
+        F.ceil((F.sum(size) - n_members) / limit).cast("int").alias("n_open"),
+    )
+    seats = seats.join(lookup(layouts.where("is_crowded")), _BUCKET, "left").fillna({"n_closed": 0, "n_open": 1})
+    is_member, n_open = F.col("ball") == F.col("largest_ball"), F.col("n_open")
+    part = F.when(is_member, n_open + own_part("vec_id", "n_closed")).otherwise(own_part("vec_id", "n_open"))
+    n_faced = F.when(is_member, n_open).otherwise(n_open + F.col("n_closed"))
+    facing = seats.where(n_open > 0).withColumns({"part": part, "n_faced": n_faced})
+    facing = facing.withColumn("faced", every_part("n_faced"))
+    return facing.withColumns({"low_part": F.least("part", "faced"), "high_part": F.greatest("part", "faced")})
+
+
+def _in_bands(coded: DataFrame, search: Search, first_band: int) -> DataFrame:
     """The counts and the connecting links that one pass over some of the bands finds."""
-    seats = coded.select("vec_id", *Codes._fields, F.posexplode("buckets").alias("band", "bucket"))
-    seats = seats.where(F.col("band").between(first_band, first_band + BANDS_PER_PASS - 1))
-    seats = Crowds(seats, ["band", "bucket"], F.lit(1), 2 * VECTORS_PER_BUCKET).with_n_parts(seats, "n_parts")
-    seats = seats.withColumn("part", own_part("vec_id", "n_parts")).withColumn("facing", every_part("n_parts"))
-    seats = seats.withColumns({"low_part": F.least("part", "facing"), "high_part": F.greatest("part", "facing")})
-    suspects = seats.drop("n_parts", "facing").groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), _SEATS)
-    fetched = suspects.join(coded.drop("fingerprint"), "vec_id")
-    return fetched.groupBy(*_TILE).applyInArrow(lambda tile: search.confirm(tile), _FINDINGS)
+    carried = ["vec_id", "ball", *Codes._fields]
+    seats = coded.select(*carried, F.posexplode("buckets").alias(*_BUCKET))
+    seats = _in_tiles(seats.where(F.col("band").between(first_band, first_band + BANDS_PER_PASS - 1)))
+    tiles = seats.select(*TILE, "part", *carried).groupBy(*TILE)
+    fetched = tiles.applyInArrow(lambda tile: search.screen(tile), _SEATS).join(coded.drop("fingerprint"), "vec_id")
+    return fetched.groupBy(*TILE).applyInArrow(lambda tile: search.confirm(tile), _FINDINGS)
+
+
+def _in_balls(coded: DataFrame) -> DataFrame:
+    """The same for the pairs within each ball."""
+    members = coded.where(F.col("ball") != NO_BALL)
+    balls = members.groupBy("ball").agg(F.sum("n_copies").alias("size"), F.array(F.min("vec_id")).alias("partners"))
+    return members.join(lookup(balls), "ball").selectExpr("vec_id", "size - n_copies AS n_links", "partners")
 
 
 def near_duplicate_vectors(
@@ -162,17 +108,17 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < miss_probability < 1):
         raise ValueError("the threshold and the miss probability must lie between 0 and 1")
     rows = _with_fingerprint(one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vec_id"))
-    search = _Search.sized_for(rows.count(), threshold, miss_probability / 2, seed)
+    search = _planned(rows, threshold, miss_probability, seed)
     copies = rows.dropna(subset="fingerprint").groupBy("fingerprint")
     distinct = copies.agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"), F.first("embedding").alias("embedding")
     )
-    fields = ", ".join([*map(" ".join, distinct.dtypes), CODE_FIELDS, "buckets array<long>"])
+    fields = ", ".join([*map(" ".join, distinct.dtypes), CODE_FIELDS, "buckets array<long>, ball int"])
 
     with Scratch(vectors.sparkSession) as scratch:
         coded = scratch.stage(distinct.mapInArrow(search.encode, fields))
-        passes = range(0, search.n_bands, BANDS_PER_PASS)
-        findings = reduce(DataFrame.unionByName, [scratch.stage(_findings(coded, search, band)) for band in passes])
+        passes = (scratch.stage(_in_bands(coded, search, band)) for band in range(0, search.n_bands, BANDS_PER_PASS))
+        findings = reduce(DataFrame.unionByName, passes, _in_balls(coded))
         reached = smallest_reachable(findings.select("vec_id", F.explode("partners")), scratch)
         counts = findings.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         labels = coded.join(counts, "vec_id", "left").join(reached.withColumnRenamed("id", "vec_id"), "vec_id", "left")

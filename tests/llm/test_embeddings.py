@@ -58,14 +58,22 @@ def test_crowded_buckets_are_tiled_without_losing_or_repeating_links(spark, as_i
     random = np.random.default_rng(2)
     others = unit(random.normal(size=(100, 64)))
     crowd = at_cosine(random, others[[0] * 120], random.uniform(0.88, 1, (120, 1)))
+    tight = at_cosine(random, np.vstack([crowd[[0] * 150], others[[2] * 80]]), random.uniform(0.97, 1, (230, 1)))
     chain = [others[1]]
     for _ in range(20):
         chain.append(at_cosine(random, chain[-1], 0.92))
-    vectors = random.permutation(np.vstack([others, crowd, chain, crowd[[5] * 30], 3 * others[:5]]))
+    copies = [tight[:9], crowd[[5] * 30], 3 * others[:5]]
+    vectors = random.permutation(np.vstack([others, crowd, tight, chain, *copies]))
     found = embeddings.near_duplicate_vectors(frame(spark, vectors), miss_probability=1e-7)
     assert tuples(found) == compared(vectors)
 
 
+def test_the_members_of_a_ball_never_share_a_tile_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_BUCKET", 25)
+    seats = spark.range(5000).selectExpr("id AS vec_id", "0 AS band", "0 AS bucket", "if(id < 40, -1, 0) AS ball")
+    assert embeddings._in_tiles(seats).count() == 4960 + 40 * (1 + 100)
+
+
 def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     random = np.random.default_rng(3)
     firsts = unit(random.normal(size=(3000, 64)))
