@@ -1,6 +1,7 @@
 """What is learned from the text and the annotations, checked on held-out data or against brute force."""
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 from random import Random
 from statistics import fmean
@@ -200,14 +201,15 @@ def test_varied_packs_span_more_tags_than_blind_ones(spark, large_sample):
         alike = sum(n * (n - 1) for chapter in chapters for n in chapter.values())
         return alike / sum(chapter.total() * (chapter.total() - 1) for chapter in chapters)
 
-    # Few picks are tagged, so the shares of a single draw vary by several percent from seed to seed.
-    varied_shares, blind_shares = [], []
-    for rules in (DrawRules(seed=seed) for seed in (42, 1, 2, 3, 4)):
-        varied = records(models.varied_pack_selection(spark, large_sample, rules))
-        blind = records(draws.allocate_by_district(spark, large_sample, rules).where("is_local"))
+    def shares_with(seed):
+        varied = records(models.varied_pack_selection(spark, large_sample, DrawRules(seed=seed)))
+        blind = records(draws.allocate_by_district(spark, large_sample, DrawRules(seed=seed)).where("is_local"))
         place = itemgetter("target_id", "theme", "slot")
         assert sorted(map(place, varied)) == sorted(map(place, blind))
-        varied_shares.append(share_of_like_pairs(varied))
-        blind_shares.append(share_of_like_pairs(blind))
+        return share_of_like_pairs(varied), share_of_like_pairs(blind)
+
+    # Few picks are tagged, so the shares of a single draw vary by several percent from seed to seed.
+    with ThreadPoolExecutor(5) as threads:
+        varied_shares, blind_shares = zip(*threads.map(shares_with, (42, 1, 2, 3, 4)))
     assert max(varied_shares) < min(blind_shares)
     assert fmean(varied_shares) < 0.92 * fmean(blind_shares)
