@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from readingpacks.llm.columns import text_or_empty
 
-BYTES_PER_SLICE = 2 << 20
+BYTES_PER_SLICE = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -101,5 +101,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text:
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, slices(texts, pc.binary_length(texts)))
+            # A worker outlives its task, and would otherwise keep this memory through all later stages.
+            pa.default_memory_pool().release_unused()
 
     return by_slice(F.make_valid_utf8(text_or_empty(text)))
