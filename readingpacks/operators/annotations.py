@@ -7,7 +7,7 @@ from readingpacks.functions.forms import given_responses
 from readingpacks.operators.corpus import current, current_with_theme
 from readingpacks.operators.geography import DISTRICT, Registers
 from readingpacks.scale.concurrency import shuffle_partitions
-from readingpacks.scale.joins import Salting, lookup, measure
+from readingpacks.scale.joins import Measured, Salting, lookup, measure
 from readingpacks.scale.lineage import checkpoint, staged
 from readingpacks.scale.ranking import top_rows
 
@@ -105,7 +105,7 @@ def _support_in_place(weighted: DataFrame) -> DataFrame:
     return weighted.select("annotator", (for_tag / in_all).alias("support"))
 
 
-def _support_across_tasks(weighted: DataFrame) -> DataFrame:
+def _support_across_tasks(weighted: DataFrame, by_tag: Salting) -> DataFrame:
     """The same by aggregates that are joined back, for answers whose votes are spread over many tasks."""
     tags = staged(
         weighted.groupBy(*ANSWER, "tag").agg(
@@ -114,8 +114,8 @@ def _support_across_tasks(weighted: DataFrame) -> DataFrame:
         )
     )
     answers = tags.groupBy(*ANSWER).agg(F.sum("firsts").alias("in_all"))
-    support = lookup(tags.join(answers, ANSWER).withColumn("support", F.col("for_tag") / F.col("in_all")))
-    return weighted.join(support, [*ANSWER, "tag"]).select("annotator", "support")
+    support = measure(tags.join(answers, ANSWER).selectExpr(*ANSWER, "tag", "for_tag / in_all AS support"))
+    return by_tag.look_up(weighted, support, spread_by="annotator").select("annotator", "support")
 
 
 def _contested_votes(annotations: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -148,17 +148,22 @@ def _contested_votes(annotations: DataFrame) -> tuple[DataFrame, DataFrame | Non
 def annotator_reliability(annotations: DataFrame, iterations: int = 10) -> DataFrame:
     """Each annotator's mean agreement with the others, who in turn count by their own reliability.
 
-    Votes are shuffled by answer once. An iteration then moves only one number per annotator.
+    Votes are shuffled by answer once. An iteration then moves only one number per annotator. If those are too many to
+    broadcast, the votes go to them instead, and those of a prolific annotator are spread by salting.
     """
     ordinary, crowded = _contested_votes(annotations)
+    by_annotator = Salting(annotations, ["annotator"])
+    by_tag = None if crowded is None else Salting(crowded, [*ANSWER, "tag"])
 
-    def improved(scores: DataFrame | None) -> DataFrame:
+    def improved(scores: Measured | None) -> DataFrame:
         def weighted(votes: DataFrame) -> DataFrame:
-            return votes.withColumn("reliability", F.lit(1.0)) if scores is None else votes.join(scores, "annotator")
+            if scores is None:
+                return votes.withColumn("reliability", F.lit(1.0))
+            return by_annotator.look_up(votes, scores, spread_by="reference")
 
         support = _support_in_place(weighted(ordinary))
         if crowded is not None:
-            support = support.union(_support_across_tasks(weighted(crowded)))
+            support = support.union(_support_across_tasks(weighted(crowded), by_tag))
         return support.groupBy("annotator").agg(
             F.count("*").alias("n_votes"), F.least(F.avg("support"), F.lit(1.0)).alias("reliability")
         )
@@ -167,7 +172,7 @@ def annotator_reliability(annotations: DataFrame, iterations: int = 10) -> DataF
     try:
         scores = improved(None)
         for _ in range(iterations - 1):
-            scores = improved(lookup(scores))
+            scores = improved(measure(scores))
         return checkpoint(scores)
     finally:
         ordinary.unpersist()

@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readingpacks.scale.joins import Salting
 from readingpacks.scale.lineage import checkpoint, checkpoint_observed, staged
 from readingpacks.scale.tasks import per_partition
 
@@ -30,8 +31,10 @@ def _leaders(edges: Iterator[tuple[str, str]], step: int) -> Iterator[tuple[str,
     return ((node, leader(node)) for node in parent)
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = rows.join(names.toDF(column, "_name"), column, "left")
+def _renamed(rows: DataFrame, column: str, names: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Give one of two columns its new names. The rows of a giant component are spread by salting."""
+    (other,) = set(rows.columns) - {column}
+    joined = Salting(rows, [column], at_most).join(rows, names.toDF(column, "_name"), spread_by=other, how="left")
     return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
 
 
@@ -51,7 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = names if labels is None else checkpoint(_renamed(labels, "component", names))
         if seen["first"] == seen["last"]:
             return labels
-        between = _renamed(_renamed(merged.drop("task"), "node", names), "leader", names)
+        # A node occurs once per task at most, whereas a leader may have won in all of them.
+        between = _renamed(_renamed(merged.drop("task"), "leader", names), "node", names, at_most=seen["last"] + 1)
         edges = staged(between.where(F.col("node") != F.col("leader")).distinct())
         if not (n_edges := edges.count()):
             return labels

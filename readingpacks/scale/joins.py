@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 
 class Salting:
-    """The hot keys of a table, counted once, for joins of two large sides on those keys.
+    """The hot keys of a table, counted once when first needed, for joins of two large sides on those keys.
 
     The rows of a hot key are spread over as many salts as its count calls for, and its few partners on the
     other side are repeated once per salt. Other keys are left alone, and without hot keys the join is plain.
@@ -101,13 +101,22 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> None:
-        self._keys = list(keys)
-        self._hot = None
-        if at_most is None or at_most > ROWS_PER_SALT:
-            counts = rows.select(*keys).dropna().groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT)
-            n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-            hot = measure(counts.select(*keys, n_salts.alias("_n_salts")))
-            self._hot = hot.for_join() if hot.n_rows else None
+        self._rows, self._keys, self._at_most = rows.select(*keys), list(keys), at_most
+
+    @cached_property
+    def _hot(self) -> DataFrame | None:
+        if self._at_most is not None and self._at_most <= ROWS_PER_SALT:
+            return None
+        counts = self._rows.dropna().groupBy(*self._keys).count().where(F.col("count") > ROWS_PER_SALT)
+        n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+        hot = measure(counts.select(*self._keys, n_salts.alias("_n_salts")))
+        return hot.for_join() if hot.n_rows else None
+
+    def look_up(self, many: DataFrame, few: Measured, spread_by: str, how: str = "inner") -> DataFrame:
+        """Like :meth:`join`, but if ``few`` is small it is broadcast, and no key is counted or salted."""
+        if few.is_small:
+            return many.join(few.for_join(), self._keys, how)
+        return self.join(many, few.rows, spread_by, how)
 
     def join(self, many: DataFrame, few: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner or left join on the keys. ``spread_by`` is a column of ``many`` that varies within a key."""

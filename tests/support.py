@@ -1,7 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import gzip
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
@@ -158,6 +158,12 @@ def lowered_thresholds(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def largest_task_share(frame: DataFrame, condition: str) -> float:
+    """The largest share of the rows that meet a condition which comes out of one task."""
+    per_task = Counter(tuples(frame.selectExpr("*", "spark_partition_id() AS task").where(condition), "task"))
+    return max(per_task.values()) / per_task.total()
+
+
 @contextmanager
 def scans_of(spark: SparkSession, column: str) -> Iterator[list[str]]:
     """Gather the explanation of every file scan that reads this column in a plan that the block runs."""

@@ -20,7 +20,7 @@ from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import Scratch, checkpoint, shared_folder
 from readingpacks.scale.ranking import number_rows, top_rows
 from readingpacks.scale.sampling import distinct_positions, independent_samples, lot, queue_positions, shuffled
-from tests.support import grouped, records, settings, tuples
+from tests.support import grouped, largest_task_share, lowered_thresholds, records, settings, tuples
 
 
 def plan_of(frame, capsys):
@@ -64,8 +64,19 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, as_if_large, how):
     few = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (99, "d"), (None, "e")], "key long, name string")
     salted = Salting(many, ["key"]).join(many, few, "id", how)
     assert tuples(salted) == tuples(many.join(few, "key", how))
-    per_task = Counter(tuples(salted.withColumn("task", F.spark_partition_id()).where("key = 0"), "task"))
-    assert max(per_task.values()) < per_task.total() / 4
+    assert largest_task_share(salted, "key = 0") < 1 / 4
+
+
+def test_a_look_up_is_salted_only_when_its_side_is_too_large_to_broadcast(spark, capsys):
+    many = skewed_rows(spark, 3000)
+    few = measure(spark.createDataFrame([(0, "a"), (99, "b")], "key long, name string"))
+    expected, by_key = tuples(many.join(few.rows, "key", "left")), Salting(many, ["key"])
+    plain = by_key.look_up(many, few, "id", "left")
+    assert tuples(plain) == expected and "_salt" not in plan_of(plain, capsys)
+    with lowered_thresholds(spark):
+        salted = by_key.look_up(many, few, "id", "left")
+        assert tuples(salted) == expected
+        assert largest_task_share(salted, "key = 0") < 1 / 4
 
 
 @pytest.mark.parametrize("threshold", ["1000", "2"])
