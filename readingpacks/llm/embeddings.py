@@ -19,7 +19,7 @@ from readingpacks.llm.binary_codes import CODE_FIELDS, Codes
 from readingpacks.llm.linking import smallest_reachable
 from readingpacks.llm.rows import every_part, one_row_per_id, own_part
 from readingpacks.llm.vector_search import NO_BALL, TILE, Search
-from readingpacks.scale.joins import lookup
+from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import Scratch, staged
 
 THRESHOLD = 0.9
@@ -66,7 +66,8 @@ def _in_tiles(seats: DataFrame) -> DataFrame:
         F.ceil(n_members / limit).cast("int").alias("n_closed"),
         F.ceil((F.sum(size) - n_members) / limit).cast("int").alias("n_open"),
     )
-    seats = seats.join(lookup(layouts.where("is_crowded")), _BUCKET, "left").fillna({"n_closed": 0, "n_open": 1})
+    crowded = measure(layouts.where("is_crowded"))
+    seats = Salting(seats, _BUCKET).look_up(seats, crowded, "vec_id", "left").fillna({"n_closed": 0, "n_open": 1})
     is_member, n_open = F.col("ball") == F.col("largest_ball"), F.col("n_open")
     part = F.when(is_member, n_open + own_part("vec_id", "n_closed")).otherwise(own_part("vec_id", "n_open"))
     n_faced = F.when(is_member, n_open).otherwise(n_open + F.col("n_closed"))
@@ -129,5 +130,6 @@ def near_duplicate_vectors(
         )
         members = scratch.stage(rows.select("vec_id", "fingerprint"))
         alone = members.where(F.col("fingerprint").isNull()).selectExpr("*", "0L AS n_links", "vec_id AS component_id")
-        result = alone.unionByName(members.join(labels, "fingerprint")).drop("fingerprint")
+        labelled = Salting(members, ["fingerprint"]).join(members, labels, spread_by="vec_id")
+        result = alone.unionByName(labelled).drop("fingerprint")
         return staged(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

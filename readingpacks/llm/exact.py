@@ -104,7 +104,7 @@ class TextIndex:
 
             directory = directory.grown_for(loads, self._bucket_bytes)
             crowds = Crowds(loads.where("of_copies > 0"), ["hash"], F.col("of_copies"), self._page_bytes)
-            records = _filed(crowds.with_n_parts(directory.locate(new.unionByName(old)), "n_pages"))
+            records = _filed(crowds.with_n_parts(directory.locate(new.unionByName(old)), "doc_id", "n_pages"))
             records.write.parquet(f"{folder}/records")
             touched = directory.locate(loads).select("bucket", F.lit(generation).alias("rewritten")).distinct()
             slots = directory.slots.rows.join(touched, "bucket", "left")

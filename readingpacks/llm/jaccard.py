@@ -4,6 +4,8 @@ Equal sets are collapsed, and the rest are packed by their anchors into *familie
 then joined, not set against set but set against family, under the length and positional filters. A set travels once
 to each family that it matched, where :mod:`readingpacks.llm.prefix_filter` filters and verifies the pairs. So each
 pair meets in one task only, and no pair is ever a row. Anchors decide where sets meet, never whether they do.
+
+The copies of one text share their digest, anchor, prefix tokens and component, so every join on those is salted.
 """
 
 from fractions import Fraction
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from readingpacks.llm.linking import smallest_reachable
 from readingpacks.llm.prefix_filter import LINKS, links_in_tile
 from readingpacks.llm.rows import Crowds, every_part, one_row_per_id, own_part
-from readingpacks.llm.shingles import rare_first_sets
-from readingpacks.scale.joins import measure
+from readingpacks.llm.shingles import may_be_in, rare_first_sets
+from readingpacks.scale import joins
+from readingpacks.scale.joins import Salting, measure
 from readingpacks.scale.lineage import Scratch, no_rows, staged
 
 N_WORDS = 5
@@ -57,10 +60,10 @@ class _Join:
         visits = self._scratch.stage(self._visits(placed))
         slices = Crowds(visits, ["family"], F.col("weight"), BYTES_PER_FAMILY)
 
-        hosts = slices.with_n_parts(placed, "n_slices").withColumn("slice", every_part("n_slices"))
+        hosts = slices.with_n_parts(placed, "set_id", "n_slices").withColumn("slice", every_part("n_slices"))
         hosts = hosts.withColumn("probe", (F.col("slice") == 0) & (F.col("family.role") < _FOLLOWERS))
         guests = visits.join(self.distinct.select("set_id", "size", "tokens"), "set_id")
-        guests = slices.with_n_parts(guests, "n_slices").withColumn("slice", own_part("set_id", "n_slices"))
+        guests = slices.with_n_parts(guests, "set_id", "n_slices").withColumn("slice", own_part("set_id", "n_slices"))
         guests = guests.withColumn("part", every_part("n_parts"))
         return self._meet(hosts, guests, ["family", "part", "slice"]).unionByName(to_leaders)
 
@@ -68,8 +71,9 @@ class _Join:
         """Give each document the label of its set's ``digest``, or else its own id."""
         docs = self.sets.select("doc_id", F.col("size").alias("n_shingles"), "digest")
         is_alone = F.col("digest").isNull() | F.col("doc_id").isNull()
-        alone = docs.where(is_alone).withColumn(name, F.col("doc_id"))
-        return alone.unionByName(docs.where(~is_alone).join(labels.select("digest", name), "digest")).drop("digest")
+        alone, members = docs.where(is_alone).withColumn(name, F.col("doc_id")), docs.where(~is_alone)
+        labelled = Salting(members, ["digest"]).join(members, labels.select("digest", name), spread_by="doc_id")
+        return alone.unionByName(labelled).drop("digest")
 
     def _families(self) -> tuple[DataFrame, DataFrame]:
         """The sets with their ``family`` and their ``part`` of its ``n_parts``, and the links found on the way.
@@ -83,7 +87,8 @@ class _Join:
         )
         is_notable = (F.col("n_sets") >= _SETS_TO_BE_WEIGHED) | (F.col("anchor_weight") > BYTES_PER_FAMILY)
         notable = measure(anchors.where(is_notable), heaviest=F.max("anchor_weight"))
-        sets = self.distinct.join(notable.for_join(), "anchor", "left").fillna({"anchor_weight": 1})
+        by_anchor = Salting(self.distinct, ["anchor"])
+        sets = by_anchor.look_up(self.distinct, notable, spread_by="set_id", how="left").fillna({"anchor_weight": 1})
         sets = sets.withColumn("n_parts", F.ceil(F.col("anchor_weight") / BYTES_PER_FAMILY).cast("int"))
         sets = sets.withColumn("part", own_part("set_id", "n_parts")).withColumn("role", F.col("part"))
 
@@ -126,7 +131,9 @@ class _Join:
             & self._reaches(room, size + F.col("min_size") - room)
         )
         has_met = (F.col("family.role") == _LEADER) & (F.col("family.anchor") == F.col("home.anchor"))
-        matches = guests.join(offers, "token").where((F.col("home") < F.col("family")) & can_match & ~has_met)
+        common = self.distinct.select(F.explode("prefix").alias("token")).where(may_be_in("token", joins.ROWS_PER_SALT))
+        offered = Salting(common, ["token"]).join(guests, offers, spread_by="set_id")
+        matches = offered.where((F.col("home") < F.col("family")) & can_match & ~has_met)
         return matches.select("set_id", "weight", "family", "n_parts").distinct()
 
     def _reaches(self, part: Column, whole: Column) -> Column:

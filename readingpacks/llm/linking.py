@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.scale import components
-from readingpacks.scale.joins import lookup
+from readingpacks.scale.joins import Salting, measure
 from readingpacks.scale.lineage import Scratch
 
 
@@ -37,5 +37,5 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = links.select(*(F.col(name).cast("string") for name in links.columns)).repartition(n_tasks)
     labelled = components.connected_components(edges).select(F.col("node").cast("long").alias("id"), "component")
     labels = scratch.stage(labelled.coalesce(n_tasks))
-    smallest = labels.groupBy("component").agg(F.min("id").alias("component_id"))
-    return labels.join(lookup(smallest), "component").drop("component")
+    smallest = measure(labels.groupBy("component").agg(F.min("id").alias("component_id")))
+    return Salting(labels, ["component"]).look_up(labels, smallest, spread_by="id").drop("component")

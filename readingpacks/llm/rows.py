@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readingpacks.llm.columns import text_or_empty
-from readingpacks.scale.joins import lookup, measure
+from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.ranking import first_row
 
 _BYTES_PER_ROW = 64
@@ -64,11 +64,11 @@ class Crowds:
     def __bool__(self) -> bool:
         return self._crowded.n_rows > 0
 
-    def with_n_parts(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows`` with their key's number of parts in the column ``name``; it is 1 for most keys."""
+    def with_n_parts(self, rows: DataFrame, identity: str, name: str) -> DataFrame:
+        """``rows``, told apart by ``identity``, with their key's number of parts as ``name``; it is 1 for most keys."""
         if not self:
             return rows.withColumn(name, F.lit(1))
-        joined = rows.join(self._crowded.for_join(), self._keys, "left")
+        joined = Salting(rows, self._keys).look_up(rows, self._crowded, identity, "left")
         return joined.withColumn(name, F.coalesce("_n_parts", F.lit(1))).drop("_n_parts")
 
 

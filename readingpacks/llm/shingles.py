@@ -10,11 +10,11 @@ Shingles that occur in one document only would come before all others and can ma
 
 from fractions import Fraction
 from itertools import pairwise
-from math import ceil
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -27,6 +27,7 @@ MIN_BYTES_PER_CHUNK, MAX_BYTES_PER_CHUNK = 128 << 10, 4 << 20
 CHUNKS_PER_SHARD = 2
 
 _HASH_BITS = 56
+_RARITY_PER_DOUBLING = 4
 _LOW_HALF = 0xFFFFFFFF
 _SETS = "doc_id long, size long, digest binary, anchor long, commonness double, prefix array<long>, tokens binary"
 _DETAILS = pa.struct(
@@ -90,10 +91,16 @@ def _rarities(shard: pa.Table) -> pa.Table:
     places, runs = by_name & _LOW_HALF, run_offsets(by_name >> 32)
     totals = np.diff(offsets_of(from_binary(shard["counts"], np.uint32)[0][places])[runs])
     rarities = np.empty(len(names), np.uint8)
-    rarities[places] = np.repeat((4 * np.log2(totals, dtype=np.float32)).clip(max=127).astype(np.uint8), np.diff(runs))
+    of_names = (_RARITY_PER_DOUBLING * np.log2(totals, dtype=np.float32)).clip(max=127).astype(np.uint8)
+    rarities[places] = np.repeat(of_names, np.diff(runs))
     return shard.select(["chunk", "shard"]).append_column("rarities", to_binary(rarities, offsets))
 
 
+def may_be_in(token: str, n_documents: int) -> Column:
+    """Whether the rarity of a token allows that it occurs in so many documents or more."""
+    return F.shiftright(token, _HASH_BITS) >= int(_RARITY_PER_DOUBLING * log2(n_documents))
+
+
 def _ordered_sets(chunk: pa.Table, answers: pa.Table, n_words: int, n_shards: int, threshold: Fraction) -> pa.Table:
     hashes, offsets = shingle_hashes(chunk["text"].combine_chunks(), n_words)
     asked_as = np.unique(_counters(hashes, n_shards), return_inverse=True)[1]

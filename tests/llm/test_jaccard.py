@@ -9,10 +9,12 @@ import pyarrow as pa
 import pytest
 
 from readingpacks.llm import jaccard, jobs, shingles
+from readingpacks.llm.linking import smallest_reachable
 from readingpacks.llm.prefix_filter import PrefixIndex, links_in_tile
 from readingpacks.llm.statements import NEAR_COPIES_SQL
+from readingpacks.scale.lineage import Scratch
 from tests.llm.corpus import ODD_TEXTS, by_sql, components, documents, edited, prose, shingle_set
-from tests.support import assert_same_table, tuples
+from tests.support import assert_same_table, largest_task_share, tuples
 
 
 def similar_pairs(sets: dict[int, frozenset], threshold: Fraction = Fraction(3, 4)) -> list[tuple[int, int]]:
@@ -93,6 +95,30 @@ def test_groups_with_crowds_cut_into_parts(spark, texts, as_if_large, monkeypatc
     assert tuples(jaccard.near_duplicate_groups(documents(spark, texts))) == expected_groups(texts)
 
 
+def test_a_token_tells_whether_it_can_be_hot(spark):
+    texts = ["hot warm cold"] * 2 + ["hot warm"] * 18 + ["hot"] * 20
+    sets = shingles.rare_first_sets(documents(spark, texts), 1, Fraction(1, 100))
+    counts = sets.selectExpr("explode(prefix) AS token").groupBy("token").count()
+    for n_documents, expected in [(2, [2, 20, 40]), (20, [20, 40]), (40, [40]), (60, [])]:
+        assert tuples(counts.where(shingles.may_be_in("token", n_documents)), "count") == list(zip(expected))
+
+
+def test_no_task_labels_all_the_copies_of_a_text(spark, as_if_large):
+    with Scratch(spark) as scratch:
+        join = jaccard._Join(documents(spark, ["a b c d e f"] * 400), 5, 0.75, False, scratch)
+        members = join.per_document(join.distinct, "set_id")
+        assert tuples(members) == [(doc_id, 2, 0) for doc_id in range(400)]
+        assert largest_task_share(members, "set_id = 0") < 1 / 3
+
+
+def test_no_task_labels_a_whole_giant_component(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("readingpacks.scale.components.EDGES_PER_TASK", 200)
+    with Scratch(spark) as scratch:
+        reached = smallest_reachable(spark.range(400).selectExpr("id", "400L AS hub"), scratch)
+        assert tuples(reached) == [(node, 0) for node in range(401)]
+        assert largest_task_share(reached, "component_id = 0") < 1 / 3
+
+
 def test_every_link_between_distinct_sets_is_listed_once(spark, texts, monkeypatch):
     monkeypatch.setattr(jaccard, "BYTES_PER_FAMILY", 20_000)
     members, links = jaccard.similar_sets(documents(spark, texts), n_words=3, threshold=0.6)
