@@ -87,6 +87,12 @@ class TextIndex:
         slots = self._spark.read.parquet((generations[-1] / "directory").path)
         return Directory.of(slots, slots.count().bit_length() - 1)
 
+    def obsolete(self) -> list[str]:
+        """Folders that no slot points to. They can go once their results have been read, but their markers stay."""
+        live, superseded = _generations(self.directory().slots.rows), self._versions.current()[:-1]
+        replaced = [location.path for generation, location in enumerate(superseded) if generation not in live]
+        return sorted([*replaced, *self._versions.obsolete()])
+
     def insert(self, docs: DataFrame) -> DataFrame:
         """Add ``docs``, and return their rows of :func:`exact_duplicates` as of all documents inserted so far."""
         texts = docs.select(F.col("doc_id").cast("long"), row_bytes().alias("n_bytes"), text_or_empty().alias("text"))
@@ -113,19 +119,30 @@ class TextIndex:
         return _decisions(self._spark.read.schema(records.schema).parquet(f"{folder}/records"))
 
     def _entries(self, buckets: DataFrame) -> DataFrame:
-        """The entries of these buckets, each as one arrival that stands for all its documents."""
+        """The entries of these buckets, each as one arrival that stands for all its documents.
+
+        Only the generations that hold one of the buckets are opened.
+        """
+        if not (locations := self._versions.current()):
+            return no_rows(self._spark, _ARRIVALS)
+        wanted = measure(buckets)
         records = [
-            self._spark.read.parquet((location / "records").path).withColumn("generation", F.lit(generation))
-            for generation, location in enumerate(self._versions.current())
+            self._spark.read.parquet((locations[number] / "records").path).withColumn("generation", F.lit(number))
+            for number in _generations(wanted.rows)
         ]
         if not records:
             return no_rows(self._spark, _ARRIVALS)
         entries = reduce(DataFrame.unionByName, records).where("is_entry")
-        return entries.join(lookup(buckets), ["bucket", "generation"], "left_semi").selectExpr(
+        return entries.join(wanted.for_join(), ["bucket", "generation"], "left_semi").selectExpr(
             "hash", "text", "n_bytes", "keep_id AS doc_id", "group_size AS n_rows", "false AS is_document"
         )
 
 
+def _generations(pointers: DataFrame) -> list[int]:
+    """The generations that some slots or buckets point to: at most one per insertion."""
+    return sorted(generation for (generation,) in pointers.select("generation").dropna().distinct().collect())
+
+
 def _filed(arrivals: DataFrame) -> DataFrame:
     """The owners' work: a record per document, where the first of equal texts is the entry and keeps the bytes."""
     is_crowded = F.col("n_pages") > 1

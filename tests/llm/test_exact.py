@@ -10,7 +10,7 @@ from readingpacks.llm import exact
 from readingpacks.llm.__main__ import main
 from readingpacks.llm.statements import EXACT_COPIES_SQL
 from tests.llm.corpus import ODD_TEXTS, assert_no_python, by_sql, documents, lowered, prose
-from tests.support import assert_same_table, stopping_at, tuples
+from tests.support import assert_same_table, scans_of, stopping_at, tuples
 
 
 def grouped_plainly(texts: list) -> list[tuple]:
@@ -59,6 +59,18 @@ def test_the_index_grows_over_deliveries_and_survives_a_stop(spark, tmp_path):
     assert 1 <= len({bucket for _, bucket, _, generation in slots if generation == 2}) <= 4
 
 
+def test_a_generation_whose_buckets_were_all_rewritten_is_never_read_again(spark, tmp_path):
+    index = exact.TextIndex(spark, str(tmp_path))
+    index.insert(documents(spark, ["a", "b"]))
+    assert index.obsolete() == []
+    index.insert(documents(spark, ["A"], [2]))
+    assert index.obsolete() == [f"{tmp_path}/00000001-part"]
+    with scans_of(spark, "text") as scans:
+        found = index.insert(documents(spark, ["a", "B"], [3, 4]))
+    assert tuples(found, "doc_id", "group_size") == [(3, 3), (4, 2)]
+    assert "00000002-part" in "".join(scans) and "00000001-part" not in "".join(scans)
+
+
 def test_null_and_repeated_ids(spark):
     found = exact.exact_duplicates(documents(spark, ["a", "A", "a", "b"], [None, 3, 3, None]))
     expected = [(None, None, 1, True), (None, 3, 3, False), (3, 3, 3, False), (3, 3, 3, True)]
