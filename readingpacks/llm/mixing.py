@@ -6,7 +6,8 @@ the earliest deadline. No deadline is then missed, so after any number of slots
 away from its share.
 
 Weights are whole numbers, so the schedule repeats after as many slots as they add up to. One period is worked out,
-and every block finds its slot in it by a join, whatever the size of the corpus.
+and every block finds its slot in it by a join. A period may be as long as the corpus, so it is cut into stretches that
+are scheduled side by side, each from the very state in which the one before it ends.
 """
 
 import json
@@ -25,6 +26,7 @@ from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import number_rows
 
 DOCS_PER_BLOCK = 8
+# The longest period that is scheduled in one piece. A longer one is cut into stretches of this length.
 MAX_PERIOD = 10_000
 MAX_NAMED_SOURCES = 1_000
 DOCS_PER_BAND = 20_000
@@ -33,20 +35,24 @@ DOCS_PER_BAND = 20_000
 Weights = Mapping[str | None | EllipsisType, float]
 
 
-def whole_parts(weights: list[float]) -> list[int]:
-    """Positive weights as whole numbers: exactly if they then add up to ``MAX_PERIOD`` at most, or else rounded."""
+def whole_parts(weights: list[float], n_blocks: int = 0) -> list[int]:
+    """Positive weights as whole numbers, for a corpus of ``n_blocks``.
+
+    They are exact if they then add up to no more than ``n_blocks`` or ``MAX_PERIOD``, as counts of the corpus's blocks
+    always do. Finer weights are rounded to the larger of the two.
+    """
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(lcm(*(share.denominator for share in shares)), MAX_PERIOD)
+    period = min(lcm(*(share.denominator for share in shares)), max(n_blocks, MAX_PERIOD))
     return [max(round(share * period), 1) for share in shares]
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, docs_per_block: int = DOCS_PER_BLOCK) -> Weights:
     """Weights that keep a large source from dominating, and under which no small one runs out early.
 
-    A source up to the mean size weighs what it holds. Above that, weight grows only with the power ``exponent`` of the
-    size. Sources too small for a part of the period, or beyond the ``MAX_NAMED_SOURCES`` largest, are pooled.
+    A source up to the mean size weighs as many blocks as it holds. Above that, weight grows only with the power
+    ``exponent`` of the size. Sources beyond the ``MAX_NAMED_SOURCES`` largest are pooled.
     """
     counts = checkpoint(docs.select(F.col("source").cast("string")).groupBy("source").count())
     n_docs, mean = counts.agg(F.sum("count"), F.avg("count")).first()
@@ -57,11 +63,8 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, docs_per_block: int
         return ceil(min(size, mean * (size / mean) ** exponent) / docs_per_block)
 
     sizes = dict(counts.orderBy(F.desc("count"), "source").limit(MAX_NAMED_SOURCES).collect())
-    n_blocks = sum(map(blocks_wanted, sizes.values())) + ceil((n_docs - sum(sizes.values())) / docs_per_block)
-    n_periods = ceil(n_blocks / MAX_PERIOD)
-    weights = {source: parts for source, size in sizes.items() if (parts := blocks_wanted(size) // n_periods)}
-    n_pooled = n_docs - sum(sizes[source] for source in weights)
-    return {**weights, ...: ceil(n_pooled / docs_per_block) // n_periods}
+    weights = {source: blocks_wanted(size) for source, size in sizes.items()}
+    return {**weights, ...: ceil((n_docs - sum(sizes.values())) / docs_per_block)}
 
 
 def _release(block: Column, parts: Column, period: int) -> Column:
@@ -72,6 +75,50 @@ def _deadline(block: Column, parts: Column, period: int) -> Column:
     return F.call_function("div", (block + 1) * period + parts - 1, parts)
 
 
+def _n_released(before: Column, parts: Column, period: int) -> Column:
+    return F.call_function("div", before * parts + period - 1, F.lit(period))
+
+
+def _stretches(spark: SparkSession, all_parts: Column, period: int) -> DataFrame:
+    """The ``start`` of each stretch of the period, and how many blocks of each stream are ``served`` before it.
+
+    The backlog, which is the number of blocks released but not served before a beat, does not depend on the order of
+    service. Earliest deadline first leaves the latest deadlines waiting, as many as the backlog has room for. And at
+    any beat only a stream's newest block can be waiting. So those blocks, and the lowest backlog since the release of
+    each, tell the state without a replay of the beats before.
+    """
+    n_stretches = max(ceil(period / MAX_PERIOD), 1)
+    n_tasks = min(n_stretches, shuffle_partitions(spark))
+    beat, start = F.col("id"), F.col("stretch") * MAX_PERIOD
+
+    backlog = F.aggregate(all_parts, -beat, lambda total, parts: total + _n_released(beat, parts, period))
+    beats = spark.range((n_stretches - 1) * MAX_PERIOD + 1, numPartitions=n_tasks)
+    next_stretch = F.call_function("div", beat + MAX_PERIOD - 1, F.lit(MAX_PERIOD))
+    levels = beats.groupBy(next_stretch.alias("since"), backlog.alias("backlog")).agg(F.max(beat).alias("last_seen"))
+    until = F.lead("since", 1, n_stretches).over(Window.partitionBy("backlog").orderBy("since")) - 1
+    levels = levels.withColumn("until", until).withColumn("stretch", F.explode(F.sequence("since", "until")))
+    by_stretch = levels.repartition(n_tasks, "stretch").groupBy("stretch")
+    stretches = by_stretch.agg(F.collect_list(F.struct("backlog", "last_seen")).alias("levels"))
+
+    def newest_block(parts: Column, stream: Column) -> Column:
+        block = _n_released(start, parts, period) - 1
+        bid = F.struct(_deadline(block, parts, period).alias("deadline"), stream.alias("stream"))
+        return F.struct(_release(block, parts, period).alias("release"), bid.alias("bid"))
+
+    def keep_latest_deadlines(waiting: Column, block: Column) -> Column:
+        room = F.array_min(F.transform("levels", lambda level: F.when(level.last_seen > block.release, level.backlog)))
+        return F.slice(F.sort_array(F.concat(waiting, F.array(block.bid)), asc=False), 1, room.cast("int"))
+
+    def n_served(parts: Column, stream: Column) -> Column:
+        return _n_released(F.col("start"), parts, period) - F.array_contains("waiting", stream).cast("long")
+
+    nobody = F.array().cast("array<struct<deadline long, stream int>>")
+    waiting = F.aggregate(F.sort_array(F.transform(all_parts, newest_block)), nobody, keep_latest_deadlines).stream
+    # Behind a generator, ``waiting`` is worked out once a stretch instead of being inlined for every stream.
+    states = stretches.select(start.alias("start"), F.explode(F.array(waiting)).alias("waiting"))
+    return states.select("start", F.transform(all_parts, n_served).alias("served"))
+
+
 def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
     """The ``beat`` within the period at which each ``stream`` has its ``turn``. Ties go to the lower stream."""
     period, all_parts = sum(parts), F.from_json(F.lit(json.dumps(parts)), "array<long>")
@@ -87,11 +134,14 @@ def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
 
         return F.transform(F.array(F.array_min(F.transform(state.served, bid)).stream), serve)[0]
 
-    at_first = json.dumps({"served": [0] * len(parts), "order": []})
-    start = F.from_json(F.lit(at_first), "struct<served array<long>, order array<int>>")
-    order = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, serve_earliest_deadline).order
-    beats = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("beat", "stream"))
-    return beats.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("beat")) - 1)
+    start = F.col("start")
+    stretch = F.filter(F.sequence(start, start + MAX_PERIOD - 1), lambda beat: beat < period)
+    at_first = F.struct("served", F.array().cast("array<int>").alias("order"))
+    order = F.aggregate(stretch, at_first, serve_earliest_deadline).order
+    beats = _stretches(spark, all_parts, period).select("*", F.posexplode(order).alias("step", "stream"))
+    beats = beats.select("start", "step", "stream", F.col("served")[F.col("stream")].alias("n_before"))
+    turn = F.col("n_before") + F.row_number().over(Window.partitionBy("start", "stream").orderBy("step")) - 1
+    return beats.select((start + F.col("step")).alias("beat"), "stream", turn.alias("turn"))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, docs_per_block: int = DOCS_PER_BLOCK, seed: int = 0) -> DataFrame:
@@ -116,9 +166,10 @@ def mix_sources(docs: DataFrame, weights: Weights, docs_per_block: int = DOCS_PE
 
     sizes = dict(rows.groupBy("pool").count().collect())
     active = {pool: weights[key] for pool, key in enumerate([*named, ...]) if pool in sizes and weights.get(key)}
-    parts = whole_parts(list(active.values()))
+    n_blocks = {pool: ceil(sizes[pool] / docs_per_block) for pool in active}
+    parts = whole_parts(list(active.values()), sum(n_blocks.values()))
     described = [
-        {"pool": pool, "stream": stream, "parts": parts[stream], "n_blocks": ceil(sizes[pool] / docs_per_block)}
+        {"pool": pool, "stream": stream, "parts": parts[stream], "n_blocks": n_blocks[pool]}
         for stream, pool in enumerate(active)
     ]
     streams = table_of(spark, described, "pool int, stream int, parts long, n_blocks long")

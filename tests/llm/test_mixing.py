@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import count
 from math import ceil, floor
+from random import Random
 
 import pytest
 
@@ -74,11 +75,44 @@ def test_weights_become_whole_parts():
     assert mixing.whole_parts([1, 2**0.5, 1e-9]) == [4142, 5858, 1]
 
 
-def test_tempering_cuts_only_large_sources_and_pools_tiny_ones(spark, monkeypatch):
+def test_tempering_cuts_only_large_sources_however_long_the_period(spark, monkeypatch):
     docs = corpus(spark, {"hot": 400, "a": 60, "b": 36, "tiny": 2, None: 2})
     assert mixing.tempered_weights(docs, docs_per_block=1) == {"hot": 200, "a": 60, "b": 36, "tiny": 2, None: 2, ...: 0}
     monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
-    assert mixing.tempered_weights(docs, docs_per_block=1) == {"hot": 66, "a": 20, "b": 12, ...: 1}
+    assert mixing.tempered_weights(docs, docs_per_block=1) == {"hot": 200, "a": 60, "b": 36, "tiny": 2, None: 2, ...: 0}
+
+
+def test_sources_below_the_mean_stay_whole_in_a_long_period(spark, monkeypatch):
+    sizes = {"hot": 900, "a": 59, "b": 37, "c": 23, None: 19}
+    docs = corpus(spark, sizes)
+
+    def mixture() -> list:
+        mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs, docs_per_block=2), docs_per_block=2)
+        return tuples(mixed, "document.source", "selected", "document.doc_id", "position", "release", "deadline")
+
+    in_one_piece = mixture()
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 50)
+    rows = mixture()
+    kept = Counter(source for source, selected, *_ in rows if selected)
+    assert kept == {**sizes, "hot": kept["hot"]} and kept["hot"] < sizes["hot"] / 2
+    assert rows == in_one_piece
+
+
+@pytest.mark.parametrize(
+    ("parts", "length"),
+    [
+        ([7], 3),
+        ([40, 30, 20, 6, 2, 1, 1], 10),
+        ([300 // rank**2 + 1 for rank in range(1, 30)], 1),
+        (Random(0).choices([1, 2, 3, 5, 17, 60], k=40), 7),
+    ],
+)
+def test_stretches_join_up_to_the_earliest_deadline_schedule(spark, monkeypatch, parts, length):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", length)
+    n_blocks = dict(enumerate(parts))
+    order = simulated({stream: Fraction(part, sum(parts)) for stream, part in n_blocks.items()}, n_blocks)
+    expected = [(beat, stream, order[:beat].count(stream)) for beat, stream in enumerate(order)]
+    assert sorted(tuples(mixing.one_period(spark, parts), "beat", "stream", "turn")) == expected
 
 
 def test_bad_settings_are_refused(spark):
