@@ -52,7 +52,8 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, docs_per_block: int
     """Weights that keep a large source from dominating, and under which no small one runs out early.
 
     A source up to the mean size weighs as many blocks as it holds. Above that, weight grows only with the power
-    ``exponent`` of the size. Sources beyond the ``MAX_NAMED_SOURCES`` largest are pooled.
+    ``exponent`` of the size. Sources beyond the ``MAX_NAMED_SOURCES`` largest are pooled. The pool too weighs as many
+    blocks as it holds, however few, so all its rows are selected and it lasts until every source has had its share.
     """
     counts = checkpoint(docs.select(F.col("source").cast("string")).groupBy("source").count())
     n_docs, mean = counts.agg(F.sum("count"), F.avg("count")).first()

@@ -98,6 +98,19 @@ def test_sources_below_the_mean_stay_whole_in_a_long_period(spark, monkeypatch):
     assert rows == in_one_piece
 
 
+@pytest.mark.parametrize("n_named", [3, 5], ids=["pooled", "named"])
+def test_rare_sources_stay_whole_and_do_not_end_the_mixture(spark, monkeypatch, n_named):
+    # Together the rare sources fill one block, and the mixture takes eight stretches.
+    sizes = {"a": 400, "b": 400, "c": 400, "rare": 5, None: 2}
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+    monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", n_named)
+    docs = corpus(spark, sizes)
+    rows = records(mixing.mix_sources(docs, mixing.tempered_weights(docs, exponent=1)))
+    assert Counter(row["document"]["source"] for row in rows if row["selected"]) == sizes
+    assert len({row["position"] for row in rows}) == len(rows)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
 @pytest.mark.parametrize(
     ("parts", "length"),
     [
