@@ -7,7 +7,8 @@ share of the true secrets. The corpus is read once and never shuffled.
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, compress
 from math import floor
@@ -82,16 +83,33 @@ def _matches(rule: Rule, text: str) -> Iterable[Candidate]:
 
 
 def candidates(text: str, rules: Iterable[Rule] = RULES) -> list[Candidate]:
-    """The candidates in a text, by start and then by rule. Only those of base rules may overlap an earlier rule's."""
-    found: list[Candidate] = []
-    for rule in rules:
-        starts, reach = [other.start for other in found], [0, *accumulate((other.end for other in found), max)]
-        matches = _matches(rule, text)
-        found += [one for one in matches if rule.is_base or reach[bisect_left(starts, one.end)] <= one.start]
-        found.sort(key=lambda one: one.start)
+    """All candidates in a text, by start and then by rule. Those of different rules may overlap.
+
+    Only its header tells a private key block from a public one, so a candidate inside a block has the block's context.
+    Those of base rules always have their own.
+    """
+    found = sorted((one for rule in rules for one in _matches(rule, text)), key=lambda one: one.start)
+    block = None
+    for place, one in enumerate(found):
+        if one.kind == "key_block":
+            block = one
+        elif block and one.end <= block.end and one.kind not in BASE_KINDS:
+            before, _, after = block.in_context
+            found[place] = one._replace(in_context=(before, text[one.start : one.end], after))
     return found
 
 
+def without_overlaps(found: Collection[Candidate]) -> list[Candidate]:
+    """The candidates that overlap none kept for an earlier rule, and all of base rules, by start and then by rule."""
+    kept: list[Candidate] = []
+    for rule in RULES:
+        starts, reach = [other.start for other in kept], [0, *accumulate((other.end for other in kept), max)]
+        of_rule = (one for one in found if one.kind == rule.kind)
+        kept += [one for one in of_rule if rule.is_base or reach[bisect_left(starts, one.end)] <= one.start]
+        kept.sort(key=lambda one: one.start)
+    return kept
+
+
 @dataclass(frozen=True)
 class SecretModel:
     """A trained network, the ``calibration`` line from its logits to log-odds, and a threshold for each kind."""
@@ -105,7 +123,7 @@ class SecretModel:
         return convnet.sigmoid(np.polyval(self.calibration, convnet.logits(self.weights, values)))
 
     def spans(self, texts: pa.Array) -> pa.Array:
-        """The reported candidates of each text."""
+        """The reported candidates of each text. All are scored first, so a rejected one hides none that it overlaps."""
         # Arrow tells much faster than Python whether a text holds a pattern at all.
         holds = np.stack([pc.match_substring_regex(texts, rule.pattern) for rule in RULES], axis=1)
         found = [
@@ -114,10 +132,15 @@ class SecretModel:
             for candidate in candidates(texts[row].as_py(), compress(RULES, holds[row]))
         ]
         probabilities = self.probabilities([candidate.in_context for _, candidate in found])
+        accepted = defaultdict(dict)
+        for (row, candidate), probability in zip(found, probabilities):
+            if candidate.kind in BASE_KINDS or probability >= self.thresholds[candidate.kind]:
+                accepted[row][candidate] = probability
         spans = [[] for _ in range(len(texts))]
-        for (row, (kind, start, end, (_, value, _))), probability in zip(found, probabilities):
-            if kind in BASE_KINDS or probability >= self.thresholds[kind]:
-                spans[row].append((kind, start, end, value, probability))
+        for row, scores in accepted.items():
+            for candidate in without_overlaps(scores):
+                kind, start, end, (_, value, _) = candidate
+                spans[row].append((kind, start, end, value, scores[candidate]))
         return pa.array(spans, _SPANS)
 
 
@@ -174,7 +197,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     Positions count code points from 0, and ``end`` is exclusive. Spans are ordered by start, then by kind as in
     ``RULES``. Those of ``BASE_KINDS`` are reported whatever their probability, and an ``assign`` span starts at the
-    name that the value is assigned to.
+    name that the value is assigned to. Another span is left out where it overlaps a reported one of an earlier kind.
 
     A null or empty text has no spans. Each row stands alone, so null and repeated ids pass through.
     """

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readingpacks.llm.secrets import candidates
+from readingpacks.llm.secrets import candidates, without_overlaps
 
 N_SEED_FINDINGS = 12_000
 N_PASSAGES, CHARS_PER_PASSAGE = 500, 200
@@ -151,7 +151,8 @@ def invented_findings(passages: Sequence[str], n_values: int, seed: int) -> Iter
         opening, closing = setting.split("{}")
         lead, tail = (random.choice(passages)[: random.randrange(60)] for _ in range(2))
         before, after = lead + random.choice(" \n") * bool(lead) + opening, closing + random.choice(" \n") + tail
-        for found in candidates(before + value + after.rstrip()):
+        # Rules that merely find a value again would give it several times the weight in training and calibration.
+        for found in without_overlaps(candidates(before + value + after.rstrip())):
             is_value = found.start < len(before) + len(value) and found.end > len(before)
             fields = dict(zip(("before", "value", "after"), found.in_context))
             yield {"kind": found.kind, **fields, "is_secret": is_secret and is_value}
