@@ -18,6 +18,9 @@ JOBS = (
     jobs.license_report,
     jobs.source_mixture,
     jobs.token_report,
+    jobs.word_token_report,
+    jobs.conversation_report,
+    jobs.benchmark_matches,
 )
 
 

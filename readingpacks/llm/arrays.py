@@ -3,7 +3,7 @@
 A *ragged* array is a pair of flat ``values`` and ``offsets``, where row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -91,6 +91,31 @@ def slices(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
     return (rows[start:end] for start, end in pairwise(run_offsets(starts // BYTES_PER_SLICE)))
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], place: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup batches into tables that cut no run, each with the offsets of its runs.
+
+    The column ``place`` counts from 0 through each run. Rows that are out of order are an error.
+    """
+
+    def with_offsets(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(parts)
+        places = table[place].to_numpy()
+        if places[0] or (places[1:] * (np.diff(places) != 1)).any():
+            raise RuntimeError(f"rows did not arrive in the order of {place!r}")
+        return table, np.append(np.flatnonzero(places == 0), len(table))
+
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        starts = np.flatnonzero(batch[place].to_numpy() == 0)
+        if len(starts) and (unfinished or starts[-1]):
+            yield with_offsets([*unfinished, batch[: starts[-1]]])
+            unfinished = [batch[starts[-1] :]]
+        else:
+            unfinished.append(batch)
+    if unfinished:
+        yield with_offsets(unfinished)
+
+
 def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
     """A column that ``compute`` derives from slices of whole texts, so that its memory does not follow the batch.
 

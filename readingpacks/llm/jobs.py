@@ -1,8 +1,9 @@
 """The operators applied to the tables of a data folder, with production settings.
 
 Each job takes a session and a folder that holds ``documents.parquet`` (``doc_id``, ``text``, ``source``) and, where
-needed, ``labels.parquet`` (``doc_id``, ``quality``) or ``embeddings.parquet`` (``vec_id``, ``embedding``). Results
-are compact reports: long outputs appear as SHA-256 digests in lower-case hex, so that runs are cheap to compare.
+needed, ``labels.parquet`` (``doc_id``, ``quality``), ``embeddings.parquet`` (``vec_id``, ``embedding``),
+``benchmark.parquet`` (``item_id``, ``text``) or ``conversations.parquet`` (``conv_id``, ``turn``, ``role``, ``text``).
+Results are compact reports: long outputs appear as SHA-256 digests in lower-case hex, so runs are cheap to compare.
 """
 
 import os
@@ -11,8 +12,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readingpacks.llm import bpe, pii, secrets
+from readingpacks.llm import bpe, pii, secrets, word_bpe
 from readingpacks.llm.columns import count_of_kind, span_list
+from readingpacks.llm.conversations import repair_conversations, repair_report
 from readingpacks.llm.embeddings import near_duplicate_vectors
 from readingpacks.llm.exact import exact_duplicates
 from readingpacks.llm.jaccard import near_duplicate_groups
@@ -20,11 +22,13 @@ from readingpacks.llm.licenses import find_licenses
 from readingpacks.llm.lines import drop_repeated_lines
 from readingpacks.llm.mixing import mix_sources, tempered_weights
 from readingpacks.llm.quality import QualityModel, fit_quality_model, score_quality
+from readingpacks.llm.search import ranked_search
 from readingpacks.llm.seed_findings import seed_findings
 
 MIN_QUALITY = 0.3
 N_FOLDS = 5
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +50,11 @@ def tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def word_vocabulary(tokenizer_dir: str | None = None) -> word_bpe.WordVocabulary:
+    """The production vocabulary with word ends, from the same folder as :func:`tokenizer`."""
+    return word_bpe.WordVocabulary.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY_FILE))
+
+
 def _span_report(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
     spans = F.col("spans")
     base = F.filter(spans, lambda span: span.kind.isin(*base_kinds))
@@ -86,6 +95,28 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def word_token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of word pieces, and digests of their decimal ids and of the text that those spell."""
+    vocabulary = word_vocabulary(tokenizer_dir)
+    encoded = word_bpe.encode(table(spark, data_dir, "documents"), vocabulary).select(
+        "*",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+    )
+    decoded = word_bpe.decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, its faults, the cheapest edits that make it well formed, and a digest of the outcome."""
+    return repair_report(repair_conversations(table(spark, data_dir, "conversations")))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see which items the corpus may give away."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the ``licenses`` that its text announces, sorted and joined by commas, and the best containment."""
     docs = table(spark, data_dir, "documents")

@@ -51,3 +51,26 @@ SELECT doc_id, len(shingles) AS n_shingles, min(other_id) AS component_id
 FROM sets JOIN reached USING (doc_id)
 GROUP BY ALL
 """
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts
+), postings AS (
+    SELECT doc_id, term, tf,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+           25 + 75 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // n_terms AS norm
+    FROM counts, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark) JOIN postings USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

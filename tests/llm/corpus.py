@@ -14,7 +14,8 @@ ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "\N{NO-BREAK SPACE}É\x00\x1c😀",
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "hash bucket slot chunk size digest tokens spans score kept keep_id component_id position selected document "
-    "pool name stream block number row id count lines dropped words shingles start key license quality label"
+    "pool name stream block number row id count lines dropped words shingles start key license quality label "
+    "packed shard token_id piece item terms counts norm rank found conversation place kind fault edits band step"
 ).split()
 
 
@@ -46,9 +47,10 @@ def column(frame: DataFrame, name: str) -> list:
 
 
 def by_sql(folder: str, sql: str) -> pa.Table:
-    """Run DuckDB over a data folder's documents."""
+    """Run DuckDB over a data folder's documents and benchmark."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
