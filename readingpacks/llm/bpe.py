@@ -175,12 +175,13 @@ class Tokenizer:
         return ids, starts, lengths
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per row, ``doc_id`` and the ``token_ids`` of its whole text.
+def encode(docs: DataFrame, tokenizer: Tokenizer, *carried: str) -> DataFrame:
+    """Per row, ``doc_id``, the ``carried`` columns and the ``token_ids`` of its whole text.
 
-    A null or empty text has no tokens. Each row stands alone, so null and repeated ids pass through.
+    A null or empty text has no tokens. Each row stands alone, so null and repeated ids pass through, and an empty table
+    gives an empty one. A very long text is encoded whole by one task, in memory proportional to its length.
     """
-    return docs.select("doc_id", over_texts(tokenizer.encode, "array<int>").alias("token_ids"))
+    return docs.select("doc_id", *carried, over_texts(tokenizer.encode, "array<int>").alias("token_ids"))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -2,199 +2,154 @@
 
 Each source's documents are shuffled and cut into blocks. With a share ``w`` of the weight, its block ``j`` (from 0) is
 released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with
-the earliest deadline. No deadline is then missed, so after any number of slots every source is less than one block
-away from its share.
+the earliest deadline (:mod:`readingpacks.llm.deadlines`). No deadline is then missed, so after any number of slots
+every source is less than one block away from its share.
 
-Weights are whole numbers, so the schedule repeats after as many slots as they add up to. One period is worked out,
-and every block finds its slot in it by a join. A period may be as long as the corpus, so it is cut into stretches that
-are scheduled side by side, each from the very state in which the one before it ends.
+Weights, blocks and the schedule are all tables, so there may be any number of sources. The schedule is made from
+counts alone. The documents are shuffled once, in bands, so that no task gets all of a large source.
 """
 
-import json
 from collections.abc import Mapping
-from fractions import Fraction
-from math import ceil, lcm
+from math import ceil, log10
 from types import EllipsisType
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readingpacks.llm.deadlines import earliest_deadline_first
 from readingpacks.llm.rows import table_of
 from readingpacks.scale.concurrency import shuffle_partitions
-from readingpacks.scale.joins import lookup
-from readingpacks.scale.lineage import checkpoint
-from readingpacks.scale.ranking import number_rows
+from readingpacks.scale.joins import Measured, lookup, measure
+from readingpacks.scale.lineage import Scratch, checkpoint
+from readingpacks.scale.ranking import total_before
 
 DOCS_PER_BLOCK = 8
-# The longest period that is scheduled in one piece. A longer one is cut into stretches of this length.
-MAX_PERIOD = 10_000
-MAX_NAMED_SOURCES = 1_000
 DOCS_PER_BAND = 20_000
+# Weights are exact to this many digits of their sum. Decimals then have room for 10^11 blocks of one source.
+WEIGHT_DIGITS = 26
 
-# The key ``...`` stands for all sources that are not named, pooled as one.
-Weights = Mapping[str | None | EllipsisType, float]
+# A table has the columns ``source`` and ``weight``. In a mapping, ``...`` stands for all other sources, pooled as one.
+Weights = DataFrame | Mapping[str | None | EllipsisType, float]
 
+_POOL = "pool"
+_BAND = ["stream", "band"]
 
-def whole_parts(weights: list[float], n_blocks: int = 0) -> list[int]:
-    """Positive weights as whole numbers, for a corpus of ``n_blocks``.
 
-    They are exact if they then add up to no more than ``n_blocks`` or ``MAX_PERIOD``, as counts of the corpus's blocks
-    always do. Finer weights are rounded to the larger of the two.
-    """
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    shares = [weight / total for weight in exact]
-    period = min(lcm(*(share.denominator for share in shares)), max(n_blocks, MAX_PERIOD))
-    return [max(round(share * period), 1) for share in shares]
-
-
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, docs_per_block: int = DOCS_PER_BLOCK) -> Weights:
-    """Weights that keep a large source from dominating, and under which no small one runs out early.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+    """Each ``source`` with a ``weight`` that keeps large ones from dominating, and lets no small one run out early.
 
-    A source up to the mean size weighs as many blocks as it holds. Above that, weight grows only with the power
-    ``exponent`` of the size. Sources beyond the ``MAX_NAMED_SOURCES`` largest are pooled. The pool too weighs as many
-    blocks as it holds, however few, so all its rows are selected and it lasts until every source has had its share.
+    A source up to the mean size weighs as many blocks as it holds, so all its rows are selected. Above that, weight
+    grows only with the power ``exponent`` of the size. A null source is a source, and an empty table has no weights.
     """
     counts = checkpoint(docs.select(F.col("source").cast("string")).groupBy("source").count())
-    n_docs, mean = counts.agg(F.sum("count"), F.avg("count")).first()
-    if not n_docs:
-        return {}
-
-    def blocks_wanted(size: int) -> int:
-        return ceil(min(size, mean * (size / mean) ** exponent) / docs_per_block)
-
-    sizes = dict(counts.orderBy(F.desc("count"), "source").limit(MAX_NAMED_SOURCES).collect())
-    weights = {source: blocks_wanted(size) for source, size in sizes.items()}
-    return {**weights, ...: ceil((n_docs - sum(sizes.values())) / docs_per_block)}
-
-
-def _release(block: Column, parts: Column, period: int) -> Column:
-    return F.call_function("div", block * period, parts)
-
-
-def _deadline(block: Column, parts: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + parts - 1, parts)
-
-
-def _n_released(before: Column, parts: Column, period: int) -> Column:
-    return F.call_function("div", before * parts + period - 1, F.lit(period))
-
-
-def _stretches(spark: SparkSession, all_parts: Column, period: int) -> DataFrame:
-    """The ``start`` of each stretch of the period, and how many blocks of each stream are ``served`` before it.
-
-    The backlog, which is the number of blocks released but not served before a beat, does not depend on the order of
-    service. Earliest deadline first leaves the latest deadlines waiting, as many as the backlog has room for. And at
-    any beat only a stream's newest block can be waiting. So those blocks, and the lowest backlog since the release of
-    each, tell the state without a replay of the beats before.
-    """
-    n_stretches = max(ceil(period / MAX_PERIOD), 1)
-    n_tasks = min(n_stretches, shuffle_partitions(spark))
-    beat, start = F.col("id"), F.col("stretch") * MAX_PERIOD
-
-    backlog = F.aggregate(all_parts, -beat, lambda total, parts: total + _n_released(beat, parts, period))
-    beats = spark.range((n_stretches - 1) * MAX_PERIOD + 1, numPartitions=n_tasks)
-    next_stretch = F.call_function("div", beat + MAX_PERIOD - 1, F.lit(MAX_PERIOD))
-    levels = beats.groupBy(next_stretch.alias("since"), backlog.alias("backlog")).agg(F.max(beat).alias("last_seen"))
-    until = F.lead("since", 1, n_stretches).over(Window.partitionBy("backlog").orderBy("since")) - 1
-    levels = levels.withColumn("until", until).withColumn("stretch", F.explode(F.sequence("since", "until")))
-    by_stretch = levels.repartition(n_tasks, "stretch").groupBy("stretch")
-    stretches = by_stretch.agg(F.collect_list(F.struct("backlog", "last_seen")).alias("levels"))
-
-    def newest_block(parts: Column, stream: Column) -> Column:
-        block = _n_released(start, parts, period) - 1
-        bid = F.struct(_deadline(block, parts, period).alias("deadline"), stream.alias("stream"))
-        return F.struct(_release(block, parts, period).alias("release"), bid.alias("bid"))
-
-    def keep_latest_deadlines(waiting: Column, block: Column) -> Column:
-        room = F.array_min(F.transform("levels", lambda level: F.when(level.last_seen > block.release, level.backlog)))
-        return F.slice(F.sort_array(F.concat(waiting, F.array(block.bid)), asc=False), 1, room.cast("int"))
-
-    def n_served(parts: Column, stream: Column) -> Column:
-        return _n_released(F.col("start"), parts, period) - F.array_contains("waiting", stream).cast("long")
-
-    nobody = F.array().cast("array<struct<deadline long, stream int>>")
-    waiting = F.aggregate(F.sort_array(F.transform(all_parts, newest_block)), nobody, keep_latest_deadlines).stream
-    # Behind a generator, ``waiting`` is worked out once a stretch instead of being inlined for every stream.
-    states = stretches.select(start.alias("start"), F.explode(F.array(waiting)).alias("waiting"))
-    return states.select("start", F.transform(all_parts, n_served).alias("served"))
-
-
-def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """The ``beat`` within the period at which each ``stream`` has its ``turn``. Ties go to the lower stream."""
-    period, all_parts = sum(parts), F.from_json(F.lit(json.dumps(parts)), "array<long>")
-
-    def serve_earliest_deadline(state: Column, beat: Column) -> Column:
-        def bid(block: Column, stream: Column) -> Column:
-            is_released = _release(block, all_parts[stream], period) <= beat
-            return F.when(is_released, F.struct(_deadline(block, all_parts[stream], period), stream.alias("stream")))
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state.served, lambda count, stream: count + (stream == winner).cast("long"))
-            return F.struct(served.alias("served"), F.concat(state.order, F.array(winner)).alias("order"))
-
-        return F.transform(F.array(F.array_min(F.transform(state.served, bid)).stream), serve)[0]
-
-    start = F.col("start")
-    stretch = F.filter(F.sequence(start, start + MAX_PERIOD - 1), lambda beat: beat < period)
-    at_first = F.struct("served", F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(stretch, at_first, serve_earliest_deadline).order
-    beats = _stretches(spark, all_parts, period).select("*", F.posexplode(order).alias("step", "stream"))
-    beats = beats.select("start", "step", "stream", F.col("served")[F.col("stream")].alias("n_before"))
-    turn = F.col("n_before") + F.row_number().over(Window.partitionBy("start", "stream").orderBy("step")) - 1
-    return beats.select((start + F.col("step")).alias("beat"), "stream", turn.alias("turn"))
+    size, mean = F.col("count"), counts.agg(F.avg("count")).first()[0] or 1
+    wanted = F.when(size <= mean, size).otherwise(F.least(size, mean * (size / mean) ** exponent))
+    return counts.select("source", F.ceil(wanted / docs_per_block).alias("weight"))
+
+
+def _stream(source: Column) -> Column:
+    """A key that is never null, and sorts the null source first, then the others by name, and then the pool."""
+    return F.concat_ws("=", F.lit("named"), source.cast("string"))
+
+
+def _as_table(docs: DataFrame, weights: Weights) -> tuple[DataFrame, Column]:
+    """Each ``stream`` with its ``weight`` as decimal text, and the stream of a row of documents."""
+    stream = _stream(F.col("document.source"))
+    if isinstance(weights, DataFrame):
+        return weights.select(_stream(F.col("source")).alias("stream"), F.col("weight").cast("string")), stream
+    keys = [_POOL if source is ... else "named" if source is None else f"named={source}" for source in weights]
+    rows = [{"stream": key, "weight": str(weight)} for key, weight in zip(keys, weights.values())]
+    table = table_of(docs.sparkSession, rows, "stream string, weight string")
+    return table, F.when(stream.isin(keys), stream).otherwise(_POOL)
+
+
+def _whole_parts(sizes: DataFrame, weights: DataFrame) -> Measured:
+    """The streams that have rows and weight, with their ``count`` and with their weights scaled to whole ``parts``."""
+    weight = F.col("weight").cast("double")
+    is_valid = weight.isNull() | (weight >= 0) & (weight < float("inf"))
+    given = weights.join(sizes, "stream", "left")
+    is_used = (weight > 0) & F.isnotnull("count")
+    figures = F.bool_and(is_valid), F.max(F.when(is_used, weight)), F.count_if(is_used)
+    all_valid, heaviest, n_used = given.agg(*figures).first()
+    if all_valid is False:
+        raise ValueError("every weight must be a finite number of 0 or more")
+    # Shifting the exponent of the text is exact, which multiplying a double would not be.
+    shift = WEIGHT_DIGITS - ceil(log10(heaviest) + log10(n_used)) if n_used else 0
+    digits, exponent = (F.get(F.split(F.upper("weight"), "E"), place) for place in range(2))
+    scaled = F.concat(digits, F.lit("E"), F.coalesce(exponent.cast("int"), F.lit(0)) + shift)
+    whole = f"decimal({WEIGHT_DIGITS + 1})"
+    parts = F.greatest(F.sum(scaled.cast(whole)), F.lit(1)).cast(whole)
+    return measure(given.where(is_used).groupBy("stream", "count").agg(parts.alias("parts")))
+
+
+def _timed_blocks(bands: DataFrame, streams: Measured, docs_per_block: int, scratch: Scratch) -> DataFrame:
+    """The ``release``, ``deadline`` and ``slot`` of each ``block`` of each stream, and of the first that it lacks."""
+    first, end, n_blocks = (
+        F.expr(f"({n_rows} + {docs_per_block - 1}) DIV {docs_per_block}")
+        for n_rows in ("offset", "offset + size", "count")
+    )
+    total, longest = streams.rows.agg(F.sum("parts"), F.max((n_blocks + 1) / F.col("parts").cast("double"))).first()
+    total = int(total or 1)
+    n_slots = ceil(total * (longest or 0) * (1 + 1e-9))
+    if n_slots * docs_per_block >= 2**62:
+        raise ValueError("a weight is so small that the positions of its source's rows would not fit into 64 bits")
+
+    begun = bands.where(first < end).select("stream", "parts", F.explode(F.sequence(first, end - 1)).alias("block"))
+    lacking = streams.rows.select("stream", "parts", n_blocks, F.lit(True))
+    blocks = begun.withColumn("is_lacking", F.lit(False)).union(lacking)
+    times = {
+        "release": F.expr(f"block * {total}BD DIV parts"),
+        "deadline": F.expr(f"((block + 1) * {total}BD + parts - 1) DIV parts"),
+        "parts": F.col("parts").cast("double"),
+    }
+    ties = [F.desc("parts"), "stream"]
+    return scratch.stage(earliest_deadline_first(blocks.withColumns(times), ties, n_slots, streams.n_rows, scratch))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, docs_per_block: int = DOCS_PER_BLOCK, seed: int = 0) -> DataFrame:
     """Schedule every row of ``docs``, which needs a ``doc_id`` and a ``source``, to the target ``weights``.
 
     The result has the whole row as ``document``, its ``block`` within the source, that block's ``release``,
-    ``deadline`` and ``slot``, and the row's ``position`` in the mixture. The mixture ends where the first source runs
-    out, since the weights cannot be kept beyond; rows up to there are ``selected``. A source's last block may be short.
+    ``deadline`` and ``slot``, and the row's ``position`` in the mixture. Equal deadlines go to the heavier source, and
+    then by name. The mixture ends where the first source runs out, since the weights cannot be kept beyond; rows up to
+    there are ``selected``. A source's last block may be short.
+
+    Weights count as they are written in decimal, to ``WEIGHT_DIGITS`` digits, whatever the size of the corpus. Repeated
+    weights of a source add up. A null source is a source. Rows of a source without weight are not selected and have
+    null in the other columns. Sources without rows are left out, and the others share their weight.
 
-    A null source is a source, with the key ``None``. Rows of a source without weight are not selected and have null in
-    the other columns. Sources without rows are left out, and the others share their weight. Texts play no part, and
-    rows with null or repeated ids are scheduled like any other. See :func:`whole_parts` for the weights' precision.
+    Rows with null or repeated ids are scheduled like any other, in the order of a hash of all their columns. That is
+    the only part that texts play, however long or empty they are. An empty table gives an empty one.
     """
-    if docs_per_block < 1 or any(weight < 0 for weight in weights.values()) or len(weights) > MAX_NAMED_SOURCES + 1:
-        raise ValueError(f"blocks need a document, and up to {MAX_NAMED_SOURCES} sources a weight of 0 or more")
-    spark = docs.sparkSession
-    named = [source for source in weights if source is not ...]
-    pools = table_of(spark, [{"name": name, "pool": pool} for pool, name in enumerate(named)], "name string, pool int")
-    rows = docs.select(F.struct("*").alias("document"))
-    rows = rows.join(F.broadcast(pools), F.col("document.source").cast("string").eqNullSafe(F.col("name")), "left")
-    rows = rows.select("document", F.coalesce("pool", F.lit(len(named))).alias("pool"))
-
-    sizes = dict(rows.groupBy("pool").count().collect())
-    active = {pool: weights[key] for pool, key in enumerate([*named, ...]) if pool in sizes and weights.get(key)}
-    n_blocks = {pool: ceil(sizes[pool] / docs_per_block) for pool in active}
-    parts = whole_parts(list(active.values()), sum(n_blocks.values()))
-    described = [
-        {"pool": pool, "stream": stream, "parts": parts[stream], "n_blocks": n_blocks[pool]}
-        for stream, pool in enumerate(active)
-    ]
-    streams = table_of(spark, described, "pool int, stream int, parts long, n_blocks long")
-    beats, period = lookup(one_period(spark, parts)), sum(parts)
-
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        timed = blocks.withColumn("turn", F.expr("block % parts")).join(beats, ["stream", "turn"], "left")
-        return timed.withColumn("slot", F.expr(f"block DIV parts * {period} + beat"))
-
-    (end,) = with_slots(streams.withColumnRenamed("n_blocks", "block")).agg(F.min("slot")).first()
-    n_bands = max(4 * shuffle_partitions(spark), max(sizes.values(), default=0) // DOCS_PER_BAND)
-    content = F.xxhash64(F.col("document").cast("string"))
-    lot = F.xxhash64(F.lit(seed), "document.doc_id", F.when(F.col("document.doc_id").isNull(), content))
-    band = F.shiftright(F.shiftrightunsigned(lot, 33) * n_bands, 31)
-    numbered = number_rows(rows, ["pool"], band, [F.shiftrightunsigned(lot, 1), content], "number")
-
-    blocks = numbered.join(F.broadcast(streams), "pool", "left")
-    blocks = blocks.withColumn("block", F.expr(f"if(parts > 0, (number - 1) DIV {docs_per_block}, NULL)"))
-    return with_slots(blocks).select(
+    if docs_per_block < 1:
+        raise ValueError("a block needs at least one document")
+    table, stream = _as_table(docs, weights)
+    rows = docs.select(F.struct("*").alias("document")).withColumn("stream", stream)
+    sizes = measure(rows.groupBy("stream").count(), largest=F.max("count"))
+    streams = _whole_parts(sizes.for_join(), table)
+
+    n_bands = max(4 * shuffle_partitions(docs.sparkSession), (sizes.figures["largest"] or 0) // DOCS_PER_BAND)
+    content, doc_id = F.xxhash64(F.col("document").cast("string")), F.col("document.doc_id")
+    lot = F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), content))
+    rows = rows.withColumn("band", F.shiftright(F.shiftrightunsigned(lot, 33) * n_bands, 31))
+    counted = rows.groupBy(*_BAND).agg(F.count("*").alias("size")).join(streams.for_join(), "stream")
+    bands = checkpoint(counted.withColumn("offset", total_before("size", ["stream"], ["band"])))
+
+    with Scratch(docs.sparkSession) as scratch:
+        blocks = _timed_blocks(bands, streams, docs_per_block, scratch)
+        (end,) = blocks.where("is_lacking").agg(F.min("slot")).first()
+        touched = F.expr(f"sequence(offset DIV {docs_per_block}, (offset + size - 1) DIV {docs_per_block})")
+        timed = bands.select(*_BAND, "offset", F.explode(touched).alias("block")).join(blocks, ["stream", "block"])
+        in_order = F.sort_array(F.collect_list(F.struct("block", "release", "deadline", "slot")))
+        timetables = lookup(timed.groupBy(*_BAND, "offset").agg(in_order.alias("timetable")))
+
+    # The window and the join share their keys, so even a timetable too large to broadcast moves no document again.
+    in_band = F.row_number().over(Window.partitionBy(*_BAND).orderBy(F.shiftrightunsigned(lot, 1), content))
+    numbered = rows.withColumn("in_band", in_band - 1).join(timetables, _BAND, "left")
+    times = F.expr(f"timetable[int((offset % {docs_per_block} + in_band) DIV {docs_per_block})]")
+    return numbered.withColumn("times", times).select(
         "document",
-        "block",
-        _release(F.col("block"), F.col("parts"), period).alias("release"),
-        _deadline(F.col("block"), F.col("parts"), period).alias("deadline"),
-        "slot",
-        F.expr(f"slot * {docs_per_block} + (number - 1) % {docs_per_block}").alias("position"),
-        F.coalesce(F.col("slot") < (end or 0), F.lit(False)).alias("selected"),
+        "times.*",
+        F.expr(f"times.slot * {docs_per_block} + (offset + in_band) % {docs_per_block}").alias("position"),
+        F.coalesce(F.col("times.slot") < (end or 0), F.lit(False)).alias("selected"),
     )

@@ -1,5 +1,6 @@
 """The mixture is the earliest-deadline-first schedule, and stays within one block of its weights."""
 
+import heapq
 from collections import Counter
 from fractions import Fraction
 from itertools import count
@@ -8,9 +9,10 @@ from random import Random
 
 import pytest
 
-from readingpacks.llm import jobs, mixing
+from readingpacks.llm import deadlines, jobs, mixing
+from readingpacks.scale.lineage import Scratch
 from tests.llm.corpus import ODD_TEXTS, assert_no_python, documents
-from tests.support import records, tuples
+from tests.support import grouped, records, tuples
 
 
 def simulated(shares: dict, n_blocks: dict) -> list:
@@ -25,6 +27,25 @@ def simulated(shares: dict, n_blocks: dict) -> list:
         order.append(source)
 
 
+def queued(weights: dict, n_blocks: dict) -> list:
+    """The same through two heaps, for many sources. Ties go to the heavier source, and then by name."""
+    total, order, ready = sum(weights.values()), [], []
+    waiting = sorted((0, source, 0) for source in weights)
+    for slot in count():
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // weights[source]), -weights[source], source, block))
+        *_, source, block = heapq.heappop(ready)
+        if block == n_blocks[source]:
+            return order
+        order.append(source)
+        heapq.heappush(waiting, ((block + 1) * total // weights[source], source, block + 1))
+
+
+def selected_order(mixed) -> list:
+    return [source for _, source in tuples(mixed.where("selected").select("slot", "document.source").distinct())]
+
+
 def corpus(spark, sizes: dict):
     sources = list(Counter(sizes).elements())
     return documents(spark, [""] * len(sources), sources=sources)
@@ -70,19 +91,35 @@ def test_an_empty_table(spark):
     assert records(mixing.mix_sources(docs, mixing.tempered_weights(docs))) == []
 
 
-def test_weights_become_whole_parts():
-    assert mixing.whole_parts([0.5, 0.3, 0.2]) == mixing.whole_parts([50, 30, 20]) == [5, 3, 2]
-    assert mixing.whole_parts([1, 2**0.5, 1e-9]) == [4142, 5858, 1]
+@pytest.mark.parametrize("weights", [{"a": 1, "b": 1e-6}, {"a": 2**0.5, "b": 1e-9 / 3}])
+def test_weights_are_exact_however_small_the_corpus(spark, weights):
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    for row in records(mixing.mix_sources(corpus(spark, {"a": 5, "b": 5}), weights, 1)):
+        share = exact[row["document"]["source"]] / sum(exact.values())
+        assert (row["release"], row["deadline"]) == (floor(row["block"] / share), ceil((row["block"] + 1) / share))
+        assert row["release"] <= row["slot"] < row["deadline"]
 
 
-def test_tempering_cuts_only_large_sources_however_long_the_period(spark, monkeypatch):
+def test_times_hold_for_the_last_blocks_of_fifty_billion_documents(spark):
+    n_docs, weights = 5 * 10**10, {"a": 6_249_999_999, "b": 1_250_000_003}
+    sizes = spark.createDataFrame([("a", n_docs), ("b", 10**10)], "stream string, count long")
+    streams = mixing._whole_parts(sizes, spark.createDataFrame(weights.items(), "stream string, weight string"))
+    last_band = streams.rows.where("stream = 'a'").selectExpr("*", "count - 16 AS offset", "16 AS size")
+    with Scratch(spark) as scratch:
+        blocks = records(mixing._timed_blocks(last_band, streams, 8, scratch).where("stream = 'a'"))
+    share = Fraction(weights["a"], sum(weights.values()))
+    assert sorted((row["block"], row["slot"], row["deadline"]) for row in blocks) == [
+        (block, floor(block / share), ceil((block + 1) / share)) for block in range(n_docs // 8 - 2, n_docs // 8 + 1)
+    ]
+
+
+def test_tempering_cuts_only_large_sources(spark):
     docs = corpus(spark, {"hot": 400, "a": 60, "b": 36, "tiny": 2, None: 2})
-    assert mixing.tempered_weights(docs, docs_per_block=1) == {"hot": 200, "a": 60, "b": 36, "tiny": 2, None: 2, ...: 0}
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
-    assert mixing.tempered_weights(docs, docs_per_block=1) == {"hot": 200, "a": 60, "b": 36, "tiny": 2, None: 2, ...: 0}
+    weights = dict(tuples(mixing.tempered_weights(docs, docs_per_block=1)))
+    assert weights == {"hot": 200, "a": 60, "b": 36, "tiny": 2, None: 2}
 
 
-def test_sources_below_the_mean_stay_whole_in_a_long_period(spark, monkeypatch):
+def test_sources_below_the_mean_stay_whole_however_the_tree_is_cut(spark, monkeypatch):
     sizes = {"hot": 900, "a": 59, "b": 37, "c": 23, None: 19}
     docs = corpus(spark, sizes)
 
@@ -91,19 +128,15 @@ def test_sources_below_the_mean_stay_whole_in_a_long_period(spark, monkeypatch):
         return tuples(mixed, "document.source", "selected", "document.doc_id", "position", "release", "deadline")
 
     in_one_piece = mixture()
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 50)
+    monkeypatch.setattr(deadlines, "LEVELS_AT_THE_BASE", 3)
     rows = mixture()
     kept = Counter(source for source, selected, *_ in rows if selected)
     assert kept == {**sizes, "hot": kept["hot"]} and kept["hot"] < sizes["hot"] / 2
     assert rows == in_one_piece
 
 
-@pytest.mark.parametrize("n_named", [3, 5], ids=["pooled", "named"])
-def test_rare_sources_stay_whole_and_do_not_end_the_mixture(spark, monkeypatch, n_named):
-    # Together the rare sources fill one block, and the mixture takes eight stretches.
+def test_rare_sources_stay_whole_and_do_not_end_the_mixture(spark):
     sizes = {"a": 400, "b": 400, "c": 400, "rare": 5, None: 2}
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
-    monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", n_named)
     docs = corpus(spark, sizes)
     rows = records(mixing.mix_sources(docs, mixing.tempered_weights(docs, exponent=1)))
     assert Counter(row["document"]["source"] for row in rows if row["selected"]) == sizes
@@ -111,21 +144,49 @@ def test_rare_sources_stay_whole_and_do_not_end_the_mixture(spark, monkeypatch,
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
 
 
+def test_five_thousand_sources_each_stay_within_one_block_at_every_slot(spark):
+    random = Random(0)
+    sizes = {f"s{number}": random.choice([1, 1, 1, 2, 3, 7, 40]) for number in range(4999)} | {"hot": 20_000}
+    docs = corpus(spark, sizes).select("doc_id", "source")
+    table = mixing.tempered_weights(docs, docs_per_block=2)
+    order, weights = selected_order(mixing.mix_sources(docs, table, docs_per_block=2)), dict(tuples(table))
+    assert order == queued(weights, {source: ceil(size / 2) for source, size in sizes.items()})
+
+    # A source is furthest behind just before one of its turns or at the end, and furthest ahead just after a turn.
+    served, total = Counter(), sum(weights.values())
+    for slot, source in enumerate(order):
+        assert slot * weights[source] < (served[source] + 1) * total < (slot + 1) * weights[source] + total
+        served[source] += 1
+    assert all(abs(served[source] * total - len(order) * weights[source]) < total for source in sizes)
+    by_size = grouped(({"size": size, "served": served[source]} for source, size in sizes.items()), "size")
+    assert all(len({row["served"] for row in alike}) == 1 for alike in by_size.values())
+
+
 @pytest.mark.parametrize(
-    ("parts", "length"),
+    ("parts", "levels", "jobs_per_band"),
     [
-        ([7], 3),
-        ([40, 30, 20, 6, 2, 1, 1], 10),
-        ([300 // rank**2 + 1 for rank in range(1, 30)], 1),
-        (Random(0).choices([1, 2, 3, 5, 17, 60], k=40), 7),
+        ([7], 1, 1000),
+        ([40, 30, 20, 6, 2, 1, 1], 3, 1000),
+        ([300 // rank**2 + 1 for rank in range(1, 30)], 1, 1000),
+        (Random(0).choices([1, 2, 3, 5, 17, 60], k=40), 4, 1000),
+        ([3, 2, 2, 1, 1, 1, 1, 1], 2, 5),
     ],
 )
-def test_stretches_join_up_to_the_earliest_deadline_schedule(spark, monkeypatch, parts, length):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", length)
-    n_blocks = dict(enumerate(parts))
-    order = simulated({stream: Fraction(part, sum(parts)) for stream, part in n_blocks.items()}, n_blocks)
-    expected = [(beat, stream, order[:beat].count(stream)) for beat, stream in enumerate(order)]
-    assert sorted(tuples(mixing.one_period(spark, parts), "beat", "stream", "turn")) == expected
+def test_tiers_and_bands_join_up_to_the_earliest_deadline_schedule(spark, monkeypatch, parts, levels, jobs_per_band):
+    monkeypatch.setattr(deadlines, "LEVELS_AT_THE_BASE", levels)
+    monkeypatch.setattr(deadlines, "JOBS_PER_BAND", jobs_per_band)
+    sizes = {f"{number:02d}": part for number, part in enumerate(sorted(parts, reverse=True))}
+    expected = simulated({source: Fraction(part, sum(parts)) for source, part in sizes.items()}, sizes)
+    assert selected_order(mixing.mix_sources(corpus(spark, sizes), sizes, 1)) == expected == queued(sizes, sizes)
+
+
+def test_a_table_of_weights_too_large_to_broadcast_moves_the_documents_once(spark, as_if_large):
+    given = [("a", 1.0), ("a", 1.0), (None, 1.0), ("b", None), ("absent", 5.0)]
+    weights = spark.createDataFrame(given, "source string, weight double")
+    mixed = mixing.mix_sources(corpus(spark, {"a": 4, None: 4, "b": 1}), weights, 1)
+    assert selected_order(mixed) == ["a", "a", None] * 2
+    plan = spark._jvm.PythonSQLUtils.explainString(mixed._jdf.queryExecution(), "formatted").split("\n\n")
+    assert sum(") Exchange" in node and "document" in node for node in plan) == 1
 
 
 def test_bad_settings_are_refused(spark):

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from corpus_pipeline import POSITION
 from readingpacks.llm import jobs
 from readingpacks.llm.mixing import DOCS_PER_BLOCK
 from readingpacks.scale.lineage import staged
@@ -36,7 +37,9 @@ def test_stage_by_stage(spark, tmp_path):
     tables = [jobs.table(spark, folder, "documents")]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(staged(stage(spark, tables[-1], folder)))
-    assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
+    assert all(table.dtypes == tables[0].dtypes for table in tables[:-2])
+    assert tables[-2].dtypes == [*tables[0].dtypes, (POSITION, "bigint")]
+    assert tuples(tables[-1], POSITION, "doc_id") == tuples(tables[-2], POSITION, "doc_id")
     _, good, unique, distinct, mixed, encoded = ([doc_id for (doc_id,) in tuples(table, "doc_id")] for table in tables)
     assert good == sorted([*range(200), 5, 300, 301, 302])
     assert unique == sorted(set(good) - {1})
@@ -56,6 +59,24 @@ def test_the_copy_stages_on_null_texts_and_ids(spark):
     assert tuples(corpus_pipeline.drop_near_copies(spark, docs, ""), "doc_id") == [(None,), (1,), (2,), (3,)]
 
 
+def test_the_quality_stage_on_null_and_repeated_ids(spark, tmp_path):
+    good = prose(Random(1), 50)
+    folder = folder_of(tmp_path, document_table([]), {1: 1})
+    docs = documents(spark, [good, good, good, None, ""], [1, 1, None, None, 2])
+    assert tuples(corpus_pipeline.keep_good_quality(spark, docs, folder), "doc_id") == [(None,), (1,), (1,)]
+
+
+def test_the_order_of_the_mixture_outlives_its_files(spark, as_if_large):
+    ids, sources = [None, None, 7, 7, *range(92)], ["a", "b", None] * 32
+    docs = documents(spark, [f"from {source}" for source in sources], ids, sources).selectExpr("*", f"0 AS {POSITION}")
+    mixed = staged(corpus_pipeline.mix_to_target_weights(spark, docs, ""))
+    assert len(mixed.inputFiles()) > 1 and tuples(mixed, "doc_id") == tuples(docs, "doc_id")
+    tokens = corpus_pipeline.encode_tokens(spark, mixed, "").toArrow().sort_by(POSITION)
+    assert tokens[POSITION].to_pylist() == list(range(96))
+    in_turn = [text for text in (b"from None", b"from a", b"from b") for _ in range(DOCS_PER_BLOCK)]
+    assert jobs.tokenizer().decode(tokens["token_ids"].combine_chunks()).to_pylist() == in_turn * 4
+
+
 def test_an_empty_corpus(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, folder_of(tmp_path, document_table([]), {}))
-    assert tokens.columns == ["doc_id", "token_ids", "n_tokens"] and records(tokens) == []
+    assert tokens.columns == ["doc_id", POSITION, "token_ids", "n_tokens"] and records(tokens) == []
