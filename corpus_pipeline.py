@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter by quality, remove exact and near copies, mix the sources, and encode.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their columns unchanged,
-whatever other columns there are, and an empty table gives an empty one.
+whatever other columns there are, and an empty table gives an empty one. Texts of any length are processed whole.
+
+Files have no order once they are read again, so the mixture's order travels as the column ``mixture_position``, from
+the mixing stage to the result. Sort or shard the result by it to train in that order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +18,14 @@ from readingpacks.llm.quality import quality_score
 from readingpacks.llm.rows import one_row_per_id, without
 from readingpacks.scale.lineage import Scratch, staged
 
+POSITION = "mixture_position"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, which includes null and wordless texts. It learns from the folder's labels."""
+    """Drop what the classifier rejects, which includes null and wordless texts. It learns from the folder's labels.
+
+    Each row is judged by its text alone, so rows with null or repeated ids stay or go like any other.
+    """
     return docs.where(quality_score(spark, jobs.quality_model(spark, docs, sf_dir)) >= jobs.MIN_QUALITY)
 
 
@@ -34,13 +42,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the mixture in which large sources are tempered, in its order, so that every file of it is balanced."""
-    return mix_sources(docs, tempered_weights(docs)).where("selected").orderBy("position").select("document.*")
+    """Keep the mixture in which large sources are tempered, with each row's position; an earlier one is replaced.
+
+    Every row has a position of its own, be its id null or repeated, and a null source is a source.
+    """
+    mixture = mix_sources(docs.drop(POSITION), tempered_weights(docs)).where("selected")
+    return mixture.select("document.*", F.col("position").alias(POSITION))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, ``doc_id``, ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
-    return bpe.encode(docs, jobs.tokenizer()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Per row, ``doc_id``, any position, ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
+    encoded = bpe.encode(docs, jobs.tokenizer(), *{POSITION}.intersection(docs.columns))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
