@@ -20,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from readingpacks.llm.arrays import offsets_of, over_texts, ranges, run_offsets, whole_runs
+from readingpacks.llm.arrays import offsets_of, over_texts, ranges, run_offsets, slices
 from readingpacks.llm.rows import corpus_bytes
 from readingpacks.scale.concurrency import shuffle_partitions
 
@@ -38,7 +38,11 @@ UNKNOWN_PIECE = "\N{REPLACEMENT CHARACTER}"
 
 
 class WordVocabulary:
-    """A byte-pair vocabulary in the JSON format of the tokenizers library, for which white space only parts words."""
+    """A byte-pair vocabulary in the JSON format of the tokenizers library, for which white space only parts words.
+
+    Attributes:
+        pieces: each ``token_id`` with its ``piece``, special tokens included.
+    """
 
     def __init__(self, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
@@ -47,12 +51,13 @@ class WordVocabulary:
         spaced, one, two = (tokenizer.encode(text, add_special_tokens=False).ids for text in (" a \t\nb ", "a", "b"))
         if spaced != one + two or tokenizer.decoder is not None:
             raise ValueError("the vocabulary must drop white space, and have no decoder of its own")
-        self._ids = tokenizer.get_vocab()
-        if len(self._ids) > MAX_PIECES:
+        ids = tokenizer.get_vocab()
+        if len(ids) > MAX_PIECES:
             raise ValueError(f"a vocabulary may have up to {MAX_PIECES} pieces")
         self.definition = tokenizer.to_str()
+        self.pieces = pa.record_batch({"token_id": list(ids.values()), "piece": list(ids)})
         # In a packed answer, the first number that is no id ends each word.
-        end = max(self._ids.values()) + 1
+        end = max(ids.values()) + 1
         self.word_end = np.min_scalar_type(end).type(end)
 
     @classmethod
@@ -60,11 +65,6 @@ class WordVocabulary:
         """Read a vocabulary file. Executors need no copy of it."""
         return cls(Path(path).read_text(encoding="utf-8"))
 
-    def pieces(self, spark: SparkSession) -> DataFrame:
-        """Each ``token_id`` with its ``piece``, special tokens included."""
-        ids = pa.array(self._ids.values(), pa.int64())
-        return spark.createDataFrame(pa.table({"token_id": ids, "piece": list(self._ids)}))
-
 
 class _ChunkWords:
     """The words of a chunk's texts, as ragged ``codes`` into its ``distinct`` words, which are sorted by ``shards``."""
@@ -75,8 +75,8 @@ class _ChunkWords:
         coded = words.values.dictionary_encode()
         hashes = map(xxh3_64_intdigest, coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False))
         shards = (np.fromiter(hashes, np.uint64, len(coded.dictionary)) % n_shards).astype(np.int64)
-        listed = pa.record_batch({"shard": shards, "word": coded.dictionary})
-        order = pc.sort_indices(listed, [("shard", "ascending"), ("word", "ascending")]).to_numpy()
+        by_word = pc.sort_indices(coded.dictionary).to_numpy()
+        order = by_word[np.argsort(shards[by_word].astype(np.min_scalar_type(n_shards)), kind="stable")]
         places = np.empty(len(order), np.int32)
         places[order] = np.arange(len(order))
         self.codes, self.offsets = places.take(coded.indices.to_numpy()), words.offsets.to_numpy()
@@ -152,11 +152,12 @@ def encode(docs: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
     )
 
 
-def _spelled_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens, offsets in whole_runs(batches, "position"):
-        pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens["piece"].combine_chunks())
-        texts = pc.binary_join(pieces, pa.scalar(" ", pieces.type.value_type))
-        yield pa.record_batch({"row": tokens["row"].take(offsets[:-1]).combine_chunks(), "decoded": texts})
+def _spelled_out(token_ids: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
+    """A left hash join of all ids with the pieces. It keeps their order, so each list's pieces stay together."""
+    matches = pc.index_in(token_ids.flatten().cast(pa.int64()), pieces["token_id"])
+    joined = pieces["piece"].take(matches).fill_null(UNKNOWN_PIECE)
+    offsets = pa.array(offsets_of(token_ids.value_lengths().fill_null(0).to_numpy()), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, joined), " ")
 
 
 def decode(encoded: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
@@ -166,17 +167,13 @@ def decode(encoded: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
     an empty text, and a null or unknown id gives ``UNKNOWN_PIECE``. Other columns pass through, but for an earlier
     ``decoded``; an empty table gives an empty one.
 
-    The pieces are broadcast, so a row's ids pass the join in order, however many they are, and nothing is shuffled.
+    The table of pieces is broadcast and joined to whole columns of ids, so no token becomes a row and none is shuffled.
     """
-    rows = encoded.select(F.struct("*").dropFields("token_ids", "decoded").alias("row"), "token_ids")
-    # A generator of its own has the other columns computed once per row, and not again for each of its ids.
-    rows = rows.select(F.explode(F.array("row")).alias("row"), "token_ids")
-    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
-    position = F.coalesce("position", F.lit(0))
-    pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "token_id", "left").select(
-        F.when(position == 0, F.col("row")).alias("row"),
-        position.alias("position"),
-        F.coalesce("piece", F.when(F.isnull("position"), "").otherwise(UNKNOWN_PIECE)).alias("piece"),
-    )
-    schema = pieces.select("row", F.lit(None).cast("string").alias("decoded")).schema
-    return pieces.mapInArrow(_spelled_out, schema).select("row.*", "decoded")
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces)
+
+    @F.arrow_udf("string")
+    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for token_ids in batches:
+            yield from (_spelled_out(some, pieces.value) for some in slices(token_ids, token_ids.value_lengths()))
+
+    return encoded.withColumn("decoded", spelled("token_ids")).drop("token_ids")

@@ -67,13 +67,12 @@ def test_null_and_repeated_ids_pass_through(spark, vocabulary):
     assert tuples(word_bpe.decode(encoded, vocabulary)) == expected
 
 
-def test_decoding_odd_ids_is_a_broadcast_join_that_keeps_other_columns(spark, vocabulary):
+def test_decoding_odd_ids_shuffles_nothing_and_keeps_other_columns(spark, vocabulary):
     rows = [(1, None, "p", "old"), (2, [], "q", "old"), (3, [320, None, -1, 2**40, 49407], "r", "old")]
     encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<long>, piece string, decoded string")
     decoded = word_bpe.decode(encoded, vocabulary)
     assert tuples(decoded) == [(1, "p", ""), (2, "q", ""), (3, "r", "a</w> \ufffd \ufffd \ufffd <|endoftext|>")]
-    plan = decoded._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
 
 
 def test_an_empty_table(spark, vocabulary):
