@@ -5,6 +5,9 @@ then joined, not set against set but set against family, under the length and po
 to each family that it matched, where :mod:`readingpacks.llm.prefix_filter` filters and verifies the pairs. So each
 pair meets in one task only, and no pair is ever a row. Anchors decide where sets meet, never whether they do.
 
+The smaller set of a pair has its first shared token in a shorter *index prefix*. So a token is joined only where it
+lies in that of one side or the other, and boilerplate that makes no two texts similar matches nothing.
+
 The copies of one text share their digest, anchor, prefix tokens and component, so every join on those is salted.
 """
 
@@ -116,14 +119,31 @@ class _Join:
         role = F.when(is_crowded & is_leader, _LEADER).when(F.col("linked"), _FOLLOWERS).otherwise(F.col("part"))
         return sets.join(measure(linked.distinct()).for_join(), "set_id", "left").withColumn("role", role), links
 
-    def _visits(self, placed: DataFrame) -> DataFrame:
-        """For each set, the later families in which some prefix token may be the first that it shares with a set."""
-        postings = placed.select("*", F.posexplode("prefix").alias("place", "token"))
-        postings = postings.withColumn("room", F.expr(f"octet_length(tokens) DIV {_BYTES_PER_TOKEN} - place"))
-        offers = postings.groupBy("token", "family", "n_parts").agg(
+    def _postings(self, sets: DataFrame) -> DataFrame:
+        """Each prefix ``token``, the ``room`` from there on, and as ``key`` the token if indexed, else its inverse."""
+        postings = sets.select("*", F.posexplode("prefix").alias("place", "token"))
+        room, token = F.expr(f"octet_length(tokens) DIV {_BYTES_PER_TOKEN} - place"), F.col("token")
+        is_indexed = self._reaches(room, 2 * F.col("size") - room)
+        return postings.withColumns({"room": room, "key": F.when(is_indexed, token).otherwise(F.bitwise_not(token))})
+
+    def _probes(self, sets: DataFrame) -> DataFrame:
+        """The postings under the keys that they look for: all seek index prefixes, and those in one seek the rest."""
+        token = F.col("token")
+        sought = F.when(F.col("key") == token, F.array(token, F.bitwise_not(token))).otherwise(F.array(token))
+        return self._postings(sets).withColumn("key", F.explode(sought))
+
+    def _token_matches(self, placed: DataFrame) -> DataFrame:
+        """A row for each set, family and prefix token that may be the first which the set shares with a member."""
+        by_family = self._postings(placed).groupBy("key", "family", "n_parts")
+        offers = by_family.agg(
             F.min("size").alias("min_size"), F.max("size").alias("max_size"), F.max("room").alias("max_room")
         )
-        guests = postings.select("token", "set_id", "size", "room", "weight", F.col("family").alias("home"))
+        guests = self._probes(placed).select("key", "set_id", "size", "room", "weight", F.col("family").alias("home"))
+        common = self._probes(self.distinct).where(may_be_in("token", joins.ROWS_PER_SALT))
+        return Salting(common, ["key"]).join(guests, offers, spread_by="set_id")
+
+    def _visits(self, placed: DataFrame) -> DataFrame:
+        """For each set, the later families in which one of its token matches passes the filters."""
         size, room = F.col("size"), F.least("room", "max_room")
         can_match = (
             self._reaches(F.col("max_size"), size)
@@ -131,9 +151,7 @@ class _Join:
             & self._reaches(room, size + F.col("min_size") - room)
         )
         has_met = (F.col("family.role") == _LEADER) & (F.col("family.anchor") == F.col("home.anchor"))
-        common = self.distinct.select(F.explode("prefix").alias("token")).where(may_be_in("token", joins.ROWS_PER_SALT))
-        offered = Salting(common, ["token"]).join(guests, offers, spread_by="set_id")
-        matches = offered.where((F.col("home") < F.col("family")) & can_match & ~has_met)
+        matches = self._token_matches(placed).where((F.col("home") < F.col("family")) & can_match & ~has_met)
         return matches.select("set_id", "weight", "family", "n_parts").distinct()
 
     def _reaches(self, part: Column, whole: Column) -> Column:
@@ -157,6 +175,7 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = N_WORDS, threshold: fl
 
     A null or wordless text has no shingles and links with nothing. A row without an id links with nothing either,
     and its component is null. Rows that share an id count as one; see :func:`readingpacks.llm.rows.one_row_per_id`.
+    An empty table gives an empty one. A very long text is shingled whole, by one task, at 8 bytes a word.
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _Join(docs, n_words, threshold, False, scratch)

@@ -95,6 +95,30 @@ def test_groups_with_crowds_cut_into_parts(spark, texts, as_if_large, monkeypatc
     assert tuples(jaccard.near_duplicate_groups(documents(spark, texts))) == expected_groups(texts)
 
 
+def test_token_matches_grow_linearly_with_shared_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BYTES_PER_FAMILY", 20_000)
+    random = Random(2)
+    boilerplate = prose(random, 84)
+
+    def n_matches(n_docs: int) -> int:
+        texts = [f"{boilerplate} {prose(random, 20)}" for _ in range(n_docs)]
+        texts += [edited(random, text, 1) for text in texts[::10]]
+        with Scratch(spark) as scratch:
+            join = jaccard._Join(documents(spark, texts), 5, 0.75, False, scratch)
+            return join._token_matches(join._families()[0]).count()
+
+    assert n_matches(1200) < 2.2 * n_matches(600)
+
+
+def test_a_long_prefix_finds_the_index_prefix_of_a_smaller_set(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BYTES_PER_FAMILY", 5_000)
+    random = Random(3)
+    boilerplate = prose(random, 84)
+    texts = [f"{boilerplate} {prose(random, n_words)}" for n_words in range(1, 40)]
+    links = jaccard.similar_sets(documents(spark, texts)).links
+    assert tuples(links) == similar_pairs(dict(enumerate(map(shingle_set, texts))))
+
+
 def test_a_token_tells_whether_it_can_be_hot(spark):
     texts = ["hot warm cold"] * 2 + ["hot warm"] * 18 + ["hot"] * 20
     sets = shingles.rare_first_sets(documents(spark, texts), 1, Fraction(1, 100))
