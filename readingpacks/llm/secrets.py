@@ -32,12 +32,14 @@ class Rule(NamedTuple):
     """A kind of candidate. Its value is the last group of ``pattern`` and must pass ``admits``.
 
     A base rule's whole match is always reported. Of another rule, just the value is, if the network accepts it.
+    A rule that ``is_part`` picks pieces out of a longer run, such as a path, whose harmless rest would hide a key.
     """
 
     kind: str
     pattern: str
     admits: Callable[[str], bool] = bool
     is_base: bool = False
+    is_part: bool = False
 
 
 def _is_no_word(value: str) -> bool:
@@ -58,8 +60,11 @@ RULES = (
     Rule("url_password", r"://[^\s/:@]+:([^\s/@]{4,})@"),
     Rule("value", r"""[A-Za-z"']\x20?[:=]\x20?["']?([^\s"',;<>/=][^\s"',;<>]{7,})"""),
     Rule("token", r"([A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})", _is_no_word),
+    Rule("segment", r"([A-Za-z0-9_-]{20,})", _is_no_word, is_part=True),
+    Rule("stretch", r"((?:[a-z]{2,5}[_-]){0,2}[A-Za-z0-9]{20,})", _is_no_word, is_part=True),
 )
 BASE_KINDS = tuple(rule.kind for rule in RULES if rule.is_base)
+PART_KINDS = tuple(rule.kind for rule in RULES if rule.is_part)
 
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string()}
 _SPANS = pa.list_(pa.struct(_SPAN_FIELDS | {"probability": pa.float64()}))
@@ -86,16 +91,21 @@ def candidates(text: str, rules: Iterable[Rule] = RULES) -> list[Candidate]:
     """All candidates in a text, by start and then by rule. Those of different rules may overlap.
 
     Only its header tells a private key block from a public one, so a candidate inside a block has the block's context.
-    Those of base rules always have their own.
+    Those of base rules always have their own. A part is left out if it lies in a block, or is all of its run.
     """
-    found = sorted((one for rule in rules for one in _matches(rule, text)), key=lambda one: one.start)
-    block = None
-    for place, one in enumerate(found):
+    found, block, runs = [], None, set()
+    for one in sorted((one for rule in rules for one in _matches(rule, text)), key=lambda one: one.start):
+        is_in_block = block is not None and one.end <= block.end
+        if one.kind in PART_KINDS and (is_in_block or (one.start, one.end) in runs):
+            continue
+        if one.kind in ("token", *PART_KINDS):
+            runs.add((one.start, one.end))
         if one.kind == "key_block":
             block = one
-        elif block and one.end <= block.end and one.kind not in BASE_KINDS:
+        elif is_in_block and one.kind not in BASE_KINDS:
             before, _, after = block.in_context
-            found[place] = one._replace(in_context=(before, text[one.start : one.end], after))
+            one = one._replace(in_context=(before, text[one.start : one.end], after))
+        found.append(one)
     return found
 
 
@@ -166,7 +176,7 @@ def recall_threshold(of_secrets: np.ndarray, min_recall: float) -> float:
 
 
 def fit_secret_model(
-    findings: DataFrame, min_recall: float = MIN_RECALL, max_findings: int = MAX_FINDINGS, n_steps: int = 700
+    findings: DataFrame, min_recall: float = MIN_RECALL, max_findings: int = MAX_FINDINGS, n_steps: int = 1500
 ) -> SecretModel:
     """Train on labelled findings: a ``kind``, a ``value`` with the text ``before`` and ``after`` it, and ``is_secret``.
 
@@ -199,7 +209,8 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     ``RULES``. Those of ``BASE_KINDS`` are reported whatever their probability, and an ``assign`` span starts at the
     name that the value is assigned to. Another span is left out where it overlaps a reported one of an earlier kind.
 
-    A null or empty text has no spans. Each row stands alone, so null and repeated ids pass through.
+    A null or empty text has no spans. Each row stands alone, so null and repeated ids pass through, and an empty table
+    gives an empty one. A very long text is scanned whole by one task, at a cost in proportion to its length.
     """
     fields = "kind string, start long, end long, value string, probability double"
     return docs.select("doc_id", over_texts(model.spans, f"array<struct<{fields}>>").alias("spans"))

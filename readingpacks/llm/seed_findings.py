@@ -2,11 +2,13 @@
 
 Every value here is made up at random: credentials in the shapes and settings in which they leak, and the harmless
 strings that look like them. They are set into passages of the corpus, so that the model gets used to its prose.
+Real source code supplies further harmless findings: that of the public libraries on which this one runs.
 """
 
 import re
 from base64 import b64encode, urlsafe_b64encode
 from collections.abc import Iterator, Sequence
+from importlib.resources import files
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 from uuid import UUID
@@ -15,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readingpacks.llm.secrets import candidates, without_overlaps
+from readingpacks.llm.secrets import PART_KINDS, Candidate, candidates, without_overlaps
 
 N_SEED_FINDINGS = 12_000
+N_CODE_FINDINGS = 5_000
 N_PASSAGES, CHARS_PER_PASSAGE = 500, 200
 
+# Folders of installed packages whose source holds no credentials.
+CODE_FOLDERS = ("pyspark", "pyspark/core", "pyspark/sql", "pyarrow", "numpy/lib", "numpy/f2py", "pandas/io")
+
 # Names under which configuration files hold credentials, and names under which they hold other things.
 SECRET_NAMES = (
     "password passwd pwd pass passphrase secret secret_key client_secret token auth auth_key access_key access_token "
@@ -97,6 +103,10 @@ class _Inventor:
         spellings = (word, word.title(), word.upper(), word + self._signs(".!?#$%&*", 1, 3), f"{word}@example.org")
         return self._pick(*spellings, number, self._identifier())
 
+    def _path(self) -> str:
+        separator = self._pick("/", "/", "/", "-", "_")
+        return separator.join([*self._some_words(2, 8), "{}", *self._some_words(0, 1)])
+
     def _uuid(self) -> str:
         return str(UUID(int=self._random.getrandbits(128), version=4))
 
@@ -116,7 +126,8 @@ class _Inventor:
             case 2 | 3:
                 return self._assigned(SECRET_NAMES), self._pick(self._key(), self._key(), self._digest())
             case 4 | 5 | 6:
-                return self._pick("{}", "{}", '"{}"', self._assigned(SECRET_NAMES + PLAIN_NAMES)), self._issued_token()
+                settings = "{}", "{}", '"{}"', self._assigned(SECRET_NAMES + PLAIN_NAMES), self._path(), self._path()
+                return self._pick(*settings), self._issued_token()
             case 7:
                 return self._pick("Bearer {}", "Basic {}", "the key is {}", "secret {}", "token {}"), self._key()
             case 8:
@@ -134,13 +145,27 @@ class _Inventor:
             case 4:
                 return self._pick(self._assigned(PLAIN_NAMES), "commit {}"), self._pick(self._digest(), self._uuid())
             case 5 | 6 | 7:
-                return self._pick("{}", "{}", "https://example.org/{}"), self._pick(self._identifier(), self._uuid())
+                setting = self._pick("{}", "{}", "{}", "https://example.org/{}", self._path())
+                return setting, self._pick(self._identifier(), self._uuid())
             case 8:
                 return self._pick("data:image/png;base64,{}", 'integrity="sha384-{}"'), self._base64(24, 72)
             case _:
                 return self._block("CERTIFICATE", "PUBLIC KEY", "RSA PUBLIC KEY", "PGP SIGNATURE")
 
 
+def _finding(found: Candidate, is_secret: bool) -> dict:
+    return {"kind": found.kind, **dict(zip(("before", "value", "after"), found.in_context)), "is_secret": is_secret}
+
+
+def code_findings(n_findings: int, seed: int) -> list[dict]:
+    """Up to so many of the candidates in ``CODE_FOLDERS``, which are all harmless, each with another value."""
+    folders = (files(package) / folder for package, _, folder in (name.partition("/") for name in CODE_FOLDERS))
+    modules = (file for folder in folders for file in folder.iterdir() if file.name.endswith(".py"))
+    sources = sorted(module.read_text(encoding="utf-8") for module in modules)
+    found = list({one.in_context[1]: one for source in sources for one in candidates(source)}.values())
+    return [_finding(one, False) for one in Random(seed).sample(found, min(n_findings, len(found)))]
+
+
 def invented_findings(passages: Sequence[str], n_values: int, seed: int) -> Iterator[dict]:
     """The labelled candidates around ``n_values`` made-up values, of which every other one is a credential."""
     random, passages = Random(seed), [*passages, " ".join(_WORDS)]
@@ -151,11 +176,16 @@ def invented_findings(passages: Sequence[str], n_values: int, seed: int) -> Iter
         opening, closing = setting.split("{}")
         lead, tail = (random.choice(passages)[: random.randrange(60)] for _ in range(2))
         before, after = lead + random.choice(" \n") * bool(lead) + opening, closing + random.choice(" \n") + tail
+        start, end = len(before), len(before) + len(value)
+        all_found = candidates(before + value + after.rstrip())
+        if is_secret and opening.endswith(tuple("/-_")):
+            # Of a path, only the closest fit stands for the key. A longer run is neither that nor harmless.
+            covering = [one for one in all_found if min(one.end, end) - max(one.start, start) > len(value) * 0.7]
+            all_found = sorted(covering, key=lambda one: one.end - one.start)[:1]
         # Rules that merely find a value again would give it several times the weight in training and calibration.
-        for found in without_overlaps(candidates(before + value + after.rstrip())):
-            is_value = found.start < len(before) + len(value) and found.end > len(before)
-            fields = dict(zip(("before", "value", "after"), found.in_context))
-            yield {"kind": found.kind, **fields, "is_secret": is_secret and is_value}
+        parts = [] if is_secret else [one for one in all_found if one.kind in PART_KINDS]
+        for found in dict.fromkeys([*without_overlaps(all_found), *parts]):
+            yield _finding(found, is_secret and found.start < end and found.end > start)
 
 
 def seed_findings(docs: DataFrame, n_values: int = N_SEED_FINDINGS, seed: int = 0) -> DataFrame:
@@ -165,4 +195,5 @@ def seed_findings(docs: DataFrame, n_values: int = N_SEED_FINDINGS, seed: int =
     passage = F.make_valid_utf8(F.substring("text", start.cast("int"), CHARS_PER_PASSAGE))
     sample = docs.where(F.col("text") != "").select(lot.alias("lot"), passage.alias("passage")).orderBy("lot")
     passages = sample.limit(N_PASSAGES).toArrow()["passage"].to_pylist()
-    return docs.sparkSession.createDataFrame(pa.Table.from_pylist(list(invented_findings(passages, n_values, seed))))
+    findings = [*invented_findings(passages, n_values, seed), *code_findings(N_CODE_FINDINGS, seed)]
+    return docs.sparkSession.createDataFrame(pa.Table.from_pylist(findings))
