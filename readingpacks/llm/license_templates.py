@@ -1,16 +1,24 @@
-"""The wordings by which licenses are commonly announced, and the opening sentences of the licenses themselves."""
+"""The wordings by which licenses are commonly announced, and the public texts of the licenses themselves.
 
+The texts lie in ``license_texts``, each under its SPDX identifier. Adding a file there adds a license.
+"""
+
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A ``text`` that signals a ``license``. Its key phrase, in square brackets, tells it from its relatives."""
+    """A ``text`` that signals a ``license``: all of it if ``is_whole``, and else a notice.
+
+    A notice has a key phrase, in square brackets, that tells it from its relatives.
+    """
 
     license: str
     text: str
+    is_whole: bool = False
 
 
-# Variants of the Creative Commons 4.0 licenses: their codes and their full names.
+# Variants of the Creative Commons licenses: their codes and their full names.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -20,6 +28,15 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# Their versions, with the word that follows each in a license's name.
+_CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# Common SPDX identifiers. The endings "-only" and "-or-later" count as the version that they follow.
+_SPDX_IDENTIFIERS = (
+    "0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 "
+    "GFDL-1.3 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-2.0 Unlicense Zlib"
+).split()
+
 # The GNU licenses: their SPDX identifiers, names and versions.
 _GNU = (
     ("GPL-2.0", "GNU General Public License", "2"),
@@ -29,10 +46,9 @@ _GNU = (
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
 )
 
-TEMPLATES = (
+NOTICES = (
     Template("All-Rights-Reserved", "[All rights reserved]."),
     Template("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
-    Template("Apache-2.0", "SPDX-License-[Identifier: Apache-2.0]"),
     Template(
         "BSD",
         "Redistribution and use in [source and binary forms], with or without modification, are permitted provided "
@@ -45,7 +61,6 @@ TEMPLATES = (
         "hereby granted",
     ),
     Template("MIT", "under the [MIT License]."),
-    Template("MIT", "SPDX-License-[Identifier: MIT]"),
     Template(
         "MIT",
         "Permission is hereby granted, [free of charge, to any person obtaining] a copy of this software and "
@@ -53,10 +68,12 @@ TEMPLATES = (
     ),
     Template("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."),
     Template("Unlicense", "This is [free and unencumbered software] released into the public domain."),
-    *(Template(f"CC-{code}-4.0", f"under [CC {code} 4.0].") for code in _CREATIVE_COMMONS),
+    *(Template(code, f"SPDX-License-[Identifier: {code}]") for code in _SPDX_IDENTIFIERS),
     *(
-        Template(f"CC-{code}-4.0", f"licensed under a Creative [Commons {name} 4.0] International License.")
+        Template(f"CC-{code}-{version}", text)
         for code, name in _CREATIVE_COMMONS.items()
+        for version, scope in _CREATIVE_COMMONS_VERSIONS.items()
+        for text in (f"[CC {code} {version}]", f"licensed under a Creative [Commons {name} {version}] {scope} License.")
     ),
     *(Template(code, f"licensed under the [{name}, version {version}].") for code, name, version in _GNU),
     *(
@@ -64,3 +81,12 @@ TEMPLATES = (
         for code, name, version in _GNU
     ),
 )
+
+WHOLE_TEXTS = tuple(
+    sorted(
+        Template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"), is_whole=True)
+        for file in (files(__package__) / "license_texts").iterdir()
+    )
+)
+
+TEMPLATES = NOTICES + WHOLE_TEXTS

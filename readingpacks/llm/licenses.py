@@ -1,13 +1,17 @@
-"""Finding license notices by MinHash retrieval and exact containment, in DataFrame operations only.
+"""Finding license notices and whole license texts by MinHash retrieval and exact containment, in DataFrame operations.
 
 A shingle is two adjacent words. Overlapping windows slide over a text's shingles, and each band of a window's MinHash
-signature is looked up among the bands of all short stretches of all templates. A retrieved template is verified on
-the spot, against the shingles around the window. All this happens in the scan: only matches are shuffled.
+signature is looked up among the bands of short stretches of all templates. A retrieved notice is verified on the
+spot, against the shingles around the window. A whole text would be retrieved thousands of times, so its hits are
+counted, and it is verified once, in the few documents that have enough. All others are never shuffled.
+
+Licenses resemble and quote one another. A match that a better one accounts for is therefore left out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from readingpacks.llm.columns import text_or_empty
@@ -28,12 +32,12 @@ def _with_shingles(rows: DataFrame, text: Column, name: str) -> DataFrame:
     return split.withColumn(name, F.zip_with(firsts, seconds, lambda one, two: F.xxhash64(one, two))).drop("words")
 
 
-def _with_band_keys(rows: DataFrame, last_start: Column, width: int, stride: int, bands: list[Band]) -> DataFrame:
+def _with_band_keys(rows: DataFrame, last_start: Column, width: int, stride: Column, bands: list[Band]) -> DataFrame:
     """A row for each window of ``shingles`` and each band, with the window's ``start`` and the band's ``key``.
 
     Plain expressions over exploded rows keep this in generated code, where a row's shingles are never copied.
     """
-    starts = F.sequence(F.lit(0), F.greatest(last_start, F.lit(0)), F.lit(stride))
+    starts = F.sequence(F.lit(0), F.greatest(last_start, F.lit(0)), stride)
     windows = rows.withColumn("start", F.explode(F.when(F.size("shingles") > 0, starts)))
     # At the end of a text its last shingle repeats, which changes no minimum.
     places = (F.least(F.col("start") + no, F.size("shingles") - 1) for no in range(width))
@@ -46,10 +50,99 @@ def _with_band_keys(rows: DataFrame, last_start: Column, width: int, stride: int
     return banded.withColumn("key", F.xxhash64(*minima)).drop(*members, *names)
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    if not (measured := measure(rows)).is_small:
+        raise ValueError("these templates are too many to broadcast; scan for them in several calls")
+    return measured.for_join()
+
+
 def _template_shingles(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    rows = table_of(spark, [template._asdict() for template in templates], "license string, text string")
-    rows = _with_shingles(rows, F.regexp_extract("text", r"\[(.*)\]", 1), "key_phrase")
-    return _with_shingles(rows, F.col("text"), "shingles").drop("text")
+    numbered = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
+    rows = table_of(spark, numbered, "template int, license string, text string, is_whole boolean")
+    key_phrase = F.when(F.col("is_whole"), "").otherwise(F.regexp_extract("text", r"\[(.*)\]", 1))
+    rows = _with_shingles(_with_shingles(rows, key_phrase, "key_phrase"), F.col("text"), "shingles")
+    return _small(rows.drop("text").withColumn("wanted", F.array_distinct("shingles")))
+
+
+def _index(known: DataFrame, bands: list[Band]) -> DataFrame:
+    """The band keys of every stretch of a notice, with all that verifies it, and of a whole text's disjoint ones."""
+    is_whole, n_shingles = F.col("is_whole"), F.size("shingles")
+    stretches = _with_band_keys(known, n_shingles - STRETCH, STRETCH, F.when(is_whole, STRETCH).otherwise(1), bands)
+    wanted, reach = F.when(~is_whole, F.col("wanted")).alias("wanted"), F.when(~is_whole, n_shingles).alias("reach")
+    return _small(stretches.select("key", "template", "is_whole", "key_phrase", wanted, reach).distinct())
+
+
+def _hits(docs: DataFrame, known: DataFrame, bands: list[Band], min_containment: float) -> DataFrame:
+    """Per ``doc_id`` and ``template``: ``n_hits``, the first one's ``near_word``, and a notice's ``containment``."""
+    texts = _with_shingles(docs.select("doc_id", "text"), text_or_empty(), "shingles").drop("text")
+    windows = _with_band_keys(texts, F.size("shingles") - 1, WINDOW, F.lit(STRIDE), bands)
+    first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
+    around = F.slice("shingles", first + 1, F.col("start") + WINDOW + F.col("reach") - first)
+    containment = F.when(~F.col("is_whole"), F.size(F.array_intersect("wanted", around)) / F.size("wanted"))
+    is_verified = (containment >= min_containment) & (F.size(F.array_except("key_phrase", around)) == 0)
+    retrieved = windows.join(_index(known, bands), "key").where(F.col("is_whole") | is_verified)
+    figures = {"containment": F.max(containment), "near_word": F.min("start").cast("long"), "n_hits": F.count("*")}
+    return retrieved.groupBy("doc_id", "template").agg(*(value.alias(name) for name, value in figures.items()))
+
+
+def _quotes(template: Row, others: list[Row], min_containment: float) -> Iterator[dict]:
+    """The shorter notices of other licenses that this template matches all by itself, and how well."""
+    own = set(template.wanted)
+    for other in others:
+        if not other.is_whole and other.license != template.license and len(other.wanted) < len(own):
+            share = len(own.intersection(other.wanted)) / len(other.wanted)
+            if share >= min_containment and own.issuperset(other.key_phrase):
+                yield {"template": other.template, "containment": share}
+
+
+def _described(spark: SparkSession, hashed: list[Row], min_containment: float) -> DataFrame:
+    """Each ``template`` with its ``license``, its ``quotes`` and the ``min_hits`` that make it worth verifying."""
+    # Each lacking shingle spoils one stretch. Each of the others is expected to hit in several bands, and needs one.
+    intact_share = 1 / STRETCH - (1 - min_containment)
+    facts = [
+        {
+            "template": template.template,
+            "license": template.license,
+            "min_hits": ceil(len(template.shingles) * intact_share) if template.is_whole else 1,
+            "quotes": list(_quotes(template, hashed, min_containment)),
+        }
+        for template in hashed
+    ]
+    fields = "template int, license string, min_hits int, quotes array<struct<template int, containment double>>"
+    return _small(table_of(spark, facts, fields))
+
+
+def _whole_texts(docs: DataFrame, hits: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
+    """The ``hits`` of whole texts that their documents bear out, with the shingles ``present`` and ``absent``."""
+    by_document = hits.groupBy(F.xxhash64("doc_id").alias("lot"), F.col("doc_id").alias("candidate"))
+    candidates = measure(by_document.agg(F.collect_list(F.struct("template", "near_word")).alias("retrieved")))
+    keyed = docs.select(F.xxhash64("doc_id").alias("lot"), "doc_id", "text")
+    chosen = candidates.prefilter(keyed, "lot").drop("lot")
+    chosen = chosen.join(candidates.for_join(), F.col("doc_id").eqNullSafe(F.col("candidate")))
+    pairs = _with_shingles(chosen, text_or_empty(), "own").select("doc_id", "own", F.inline("retrieved"))
+    compared = pairs.join(known, "template").withColumn("absent", F.array_except("wanted", "own"))
+    containment = (F.size("wanted") - F.size("absent")) / F.size("wanted")
+    present = F.array_except("wanted", "absent").alias("present")
+    verified = compared.where(containment >= min_containment)
+    return verified.select("doc_id", "template", "near_word", containment.alias("containment"), present, "absent")
+
+
+def _accounts_for(other: Column, match: Column) -> Column:
+    """Whether ``other`` quotes a notice, or is a relative that fits better while most of what differs is lacking."""
+    quotes = F.filter(other.quotes, lambda quote: quote.template == match.template)
+    is_quoted = F.exists(quotes, lambda quote: quote.containment >= match.containment)
+    fit, other_fit = (F.array_size(one.present) - F.array_size(one.absent) for one in (match, other))
+    n_present, n_absent = (F.array_size(F.array_except(match[name], other[name])) for name in ("present", "absent"))
+    return is_quoted | F.coalesce((other_fit > fit) & (n_present <= n_absent), F.lit(False))
+
+
+def _own_matches(matches: DataFrame) -> DataFrame:
+    """The licenses of the matches that no other in the same document accounts for. It has one per template at most."""
+    best = matches.groupBy("doc_id", "template").agg(F.max_by(F.struct("*"), "containment").alias("match"))
+    together = best.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
+    own = F.filter("matches", lambda match: ~F.exists("matches", lambda other: _accounts_for(other, match)))
+    by_license = together.select(F.inline(own)).groupBy("doc_id", "license")
+    return by_license.agg(F.max("containment").alias("containment"), F.min("near_word").alias("near_word"))
 
 
 def find_licenses(
@@ -60,33 +153,29 @@ def find_licenses(
 ) -> DataFrame:
     """A row for each ``doc_id`` and ``license`` found in its whole text, with the best ``containment``.
 
-    A template matches where the text within its own length of a window holds its whole key phrase and at least
-    ``min_containment`` of its distinct shingles, ties included. Case, punctuation and line breaks do not matter. A
-    notice that is whole, or has lost words to others in their place, is missed with ``miss_probability`` at most.
-    ``near_word`` is the number, from 0, of a word at the first match.
+    A notice matches where the text within its own length of a window holds its whole key phrase and at least
+    ``min_containment`` of its distinct shingles, ties included. A whole license matches if the document holds that
+    share of its shingles. Case, punctuation and line breaks do not matter. A notice that is whole, or has lost words to
+    others in their place, is missed with ``miss_probability`` at most. A whole license is retrieved by the stretches of
+    it that are intact. ``near_word`` is the number, from 0, of a word at the first match.
 
-    A null or empty text has no rows. Rows that share an id, or have none, are reported together.
+    A null or empty text has no rows, nor has an empty table. Rows that share an id, or have none, are reported
+    together. A very long text is scanned whole, at a cost in proportion to its length.
     """
     if not (0.5 <= min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment must lie between 0.5 and 1, and the miss probability between 0 and 1")
     known = _template_shingles(docs.sparkSession, templates)
-    hashed = [row.shingles for row in known.collect()]
-    if not hashed or not all(hashed):
+    hashed = known.collect()
+    if not hashed or not all(template.shingles for template in hashed):
         raise ValueError("there must be a template, and each needs at least two words")
-    bands = choose_bands(hashed, min_containment, miss_probability)
-
-    n_shingles = F.size("shingles")
-    stretches = _with_band_keys(known, n_shingles - STRETCH, STRETCH, 1, bands)
-    wanted = F.array_distinct("shingles").alias("wanted")
-    index = measure(stretches.select("key", "license", "key_phrase", wanted, n_shingles.alias("reach")).distinct())
-    if not index.is_small:
-        raise ValueError("these templates are too many to broadcast; scan for them in several calls")
-
-    texts = _with_shingles(docs.select("doc_id", "text"), text_or_empty(), "shingles").drop("text")
-    retrieved = _with_band_keys(texts, n_shingles - 1, WINDOW, STRIDE, bands).join(index.for_join(), "key")
-    first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
-    around = F.slice("shingles", first + 1, F.col("start") + WINDOW + F.col("reach") - first)
-    containment = F.size(F.array_intersect("wanted", around)) / F.size("wanted")
-    verified = retrieved.where((containment >= min_containment) & (F.size(F.array_except("key_phrase", around)) == 0))
-    matches = verified.groupBy("doc_id", "license")
-    return matches.agg(F.max(containment).alias("containment"), F.min("start").cast("long").alias("near_word"))
+    notices = [template for template in hashed if not template.is_whole]
+    bands = choose_bands([template.shingles for template in notices or hashed[:1]], min_containment, miss_probability)
+
+    described = _described(docs.sparkSession, hashed, min_containment)
+    enough = _hits(docs, known, bands, min_containment).join(described, "template").where("n_hits >= min_hits")
+    is_whole, unmeasured = F.isnull("containment"), F.lit(None).cast("array<long>")
+    hits = measure(enough.select("doc_id", "template", "near_word", "containment"), any_whole=F.bool_or(is_whole))
+    matches = hits.rows.where(~is_whole).withColumns({"present": unmeasured, "absent": unmeasured})
+    if hits.figures["any_whole"]:
+        matches = matches.unionByName(_whole_texts(docs, hits.rows.where(is_whole), known, min_containment))
+    return _own_matches(matches.join(described, "template"))

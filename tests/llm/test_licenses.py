@@ -9,7 +9,7 @@ import pytest
 
 from readingpacks.llm import jobs, licenses
 from readingpacks.llm.license_bands import HASH_MASK, SHINGLE_MASK, WINDOW, choose_bands, sightings
-from readingpacks.llm.license_templates import TEMPLATES, Template
+from readingpacks.llm.license_templates import NOTICES, WHOLE_TEXTS, Template
 from tests.llm.corpus import ODD_TEXTS, assert_no_python, documents, edited, prose
 from tests.support import read_table, tuples
 
@@ -18,7 +18,7 @@ def word_pairs(text: str) -> set[tuple[str, str]]:
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
-WANTED = [(name, word_pairs(text), word_pairs(re.search(r"\[(.*)]", text)[1])) for name, text in TEMPLATES]
+WANTED = [(name, word_pairs(text), word_pairs(re.search(r"\[(.*)]", text)[1])) for name, text, _ in NOTICES]
 
 
 def contained(text: str) -> dict[str, float]:
@@ -26,14 +26,15 @@ def contained(text: str) -> dict[str, float]:
     for name, wanted, key_phrase in WANTED:
         if (share := len(wanted & present) / len(wanted)) >= 0.8 and key_phrase <= present:
             best[name] = max(share, best.get(name, 0))
-    return best
+    # One identifier starts with another.
+    return {name: share for name, share in best.items() if name != "MIT" or "MIT-0" not in best}
 
 
 def test_whole_and_damaged_notices_at_every_alignment(spark):
     random = Random(0)
     texts = [
         f"{prose(random, before)} {edited(random, template.text, before % 3)} {prose(random, random.randrange(9))}"
-        for template in TEMPLATES
+        for template in NOTICES
         for before in range(10)
     ]
     expected = sorted((doc_id, *match) for doc_id, text in enumerate(texts) for match in contained(text).items())
@@ -44,10 +45,44 @@ def test_whole_and_damaged_notices_at_every_alignment(spark):
 
 
 def test_no_notice_is_taken_for_a_relative():
-    for template in TEMPLATES:
+    for template in NOTICES:
         assert contained(template.text) == {template.license: 1}
 
 
+def test_whole_and_reworded_texts_are_told_from_their_relatives_and_from_what_they_quote(spark):
+    random, cases = Random(2), []
+    for name, text, _ in WHOLE_TEXTS:
+        reworded = edited(random, " ".join(text.split()), len(text.split()) // 25)
+        cases += [(name, text, text), (name, text, f"{prose(random, 50)}\n{reworded}\n{prose(random, 50)}")]
+    found = tuples(licenses.find_licenses(documents(spark, [case[2] for case in cases])), "doc_id", "license")
+    assert found == [(doc_id, case[0]) for doc_id, case in enumerate(cases)]
+
+
+def test_containment_of_whole_texts_is_exact_and_several_can_share_a_document(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(licenses, "_small", lambda rows: rows)
+    whole = {name: " ".join(text.split()) for name, text, _ in WHOLE_TEXTS}
+    templates = [Template("CC0", whole["CC0-1.0"], True), *(one for one in WHOLE_TEXTS if one.license[:3] in "MIT ISC")]
+    wanted, random = word_pairs(whole["CC0-1.0"]), Random(3)
+    texts = [edited(random, whole["CC0-1.0"], n_edits) for n_edits in range(0, 400, 20)]
+    shares = [len(wanted & word_pairs(text)) / len(wanted) for text in texts]
+    docs = documents(spark, [f"{whole['MIT']} {whole['ISC']}", *texts], [None, *range(len(texts))])
+    found = tuples(licenses.find_licenses(docs, [NOTICES[0], *templates]), "doc_id", "license", "containment")
+    expected = [(doc_id, "CC0", share) for doc_id, share in enumerate(shares) if share >= 0.8]
+    assert min(shares) < 0.8 and found == [(None, "ISC", 1), (None, "MIT", 1), *expected]
+
+
+def test_identifiers_and_older_versions(spark):
+    cases = {
+        "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "SPDX-License-Identifier: MIT-0": "MIT-0",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "Photo: A. Nobody, CC BY-SA 3.0": "CC-BY-SA-3.0",
+    }
+    found = licenses.find_licenses(documents(spark, list(cases)))
+    assert tuples(found, "doc_id", "license") == list(enumerate(cases.values()))
+
+
 def test_odd_rows_and_scattered_words(spark):
     filler = prose(Random(1), 200)
     texts = [f"all rights {filler} rights reserved", f"{ODD_TEXTS[-1]}ALL\nrights, reserved"]
