@@ -93,14 +93,20 @@ class TextIndex:
         replaced = [location.path for generation, location in enumerate(superseded) if generation not in live]
         return sorted([*replaced, *self._versions.obsolete()])
 
-    def insert(self, docs: DataFrame) -> DataFrame:
-        """Add ``docs``, and return their rows of :func:`exact_duplicates` as of all documents inserted so far."""
+    def insert(self, docs: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add ``docs``, and return their rows of :func:`exact_duplicates` as of all documents inserted so far.
+
+        A ``batch_id`` that was inserted before adds nothing and gets its first answer, so a job can safely be retried.
+        """
+        if self._versions.has_batch(batch_id):
+            (done,) = (one for one in self._versions.current() if one.path.endswith(f"-batch{batch_id}"))
+            return _decisions(self._spark.read.parquet((done / "records").path))
         texts = docs.select(F.col("doc_id").cast("long"), row_bytes().alias("n_bytes"), text_or_empty().alias("text"))
         texts = texts.withColumn("text", ascii_lower(F.col("text")))
         new = texts.withColumns({"hash": text_hash(F.col("text")), "n_rows": F.lit(1), "is_document": F.lit(True)})
         directory, generation = self.directory(), len(self._versions.current())
 
-        with Scratch(self._spark) as scratch, self._versions.writing(full=False) as folder:
+        with Scratch(self._spark) as scratch, self._versions.writing(full=False, batch_id=batch_id) as folder:
             keys = scratch.stage(new.select("hash", "n_bytes"))
             old = self._entries(directory.locate(keys).select("bucket", "generation").distinct())
             n_bytes = F.sum("n_bytes")
@@ -189,6 +195,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts are equal if their bytes are, once A to Z are in lower case; null equals empty. Of equal texts exactly one
     row is kept, one with the largest id. Repeated rows each count and each get a row. A null id is below all others.
+    An empty table gives an empty one, and a very long text is shuffled and compared whole, like any other.
 
     The index is built in the shared folder, with buckets sized for the session's tasks, and removed afterwards. Use a
     :class:`TextIndex` to keep one between deliveries.

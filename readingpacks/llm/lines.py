@@ -167,7 +167,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, n_batch
     limits the size of a shuffle and does not change the result.
 
     A null or empty text is one empty line, and comes back empty. A row without an id neither owns nor loses lines.
-    Rows that share an id count as one; see :func:`readingpacks.llm.rows.one_row_per_id`.
+    Rows that share an id count as one; see :func:`readingpacks.llm.rows.one_row_per_id`. An empty table gives an
+    empty one, and a very long text is split whole, at a cost in proportion to its lines.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
     with Scratch(docs.sparkSession) as scratch:

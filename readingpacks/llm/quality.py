@@ -20,6 +20,8 @@ N_DIMENSIONS = 64
 N_NEIGHBOURS = 15
 # A vote weighs its cosine to this power. All texts are somewhat alike, and a rare kind must not be outvoted by them.
 SHARPNESS = 50
+# Cosines that differ by no more than rounding does are tied.
+TIE_MARGIN = 1e-12
 DOCUMENTS_PER_BLOCK = 256
 
 # Classes of ASCII characters. All other ASCII characters form one more class, and all other bytes the last.
@@ -96,7 +98,10 @@ class QualityModel:
     n_neighbours: int
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """The weighted share of good neighbours of each text; 0 if it has no words, 0.5 if nothing resembles it."""
+        """The weighted share of good neighbours of each text; 0 if it has no words, 0.5 if nothing resembles it.
+
+        All examples that tie with the last of the ``n_neighbours`` nearest vote too, so their order plays no part.
+        """
         weights = term_weights(texts)
         blocks = _blocks(_unit_rows(weights @ self.projection))
         return pa.array(np.concatenate([self._vote(block) for block in blocks]) * weights.any(axis=1))
@@ -106,11 +111,12 @@ class QualityModel:
         if not (n_voters := min(self.n_neighbours, len(self.labels))):
             return undecided
         cosines = vectors @ self.examples.T
-        voters = np.argpartition(cosines, -n_voters, axis=1)[:, -n_voters:]
-        votes = np.take_along_axis(cosines, voters, axis=1).clip(0) ** SHARPNESS
-        total = votes.sum(axis=1)
+        least = np.partition(cosines, -n_voters, axis=1)[:, -n_voters] - TIE_MARGIN
+        rows, voters = np.nonzero(cosines >= np.maximum(least, TIE_MARGIN)[:, None])
+        votes = cosines[rows, voters] ** SHARPNESS
+        total, good = (np.bincount(rows, weights, len(vectors)) for weights in (votes, votes * self.labels[voters]))
         # Rounding hides the last bits, which depend on how the rows fell into blocks.
-        return np.divide((votes * self.labels[voters]).sum(axis=1), total, out=undecided, where=total > 0).round(9)
+        return np.divide(good, total, out=undecided, where=total > 0).round(9)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,5 +167,9 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column | str =
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Per row, ``doc_id`` and the ``score`` of its text. Each row stands alone: null and repeated ids pass through."""
+    """Per row, ``doc_id`` and the ``score`` of its text.
+
+    Each row stands alone: null and repeated ids pass through, and an empty table gives an empty one. A very long text
+    is read whole by one task, in memory proportional to its length.
+    """
     return docs.select("doc_id", quality_score(docs.sparkSession, model).alias("score"))

@@ -71,6 +71,11 @@ def test_a_generation_whose_buckets_were_all_rewritten_is_never_read_again(spark
     assert "00000002-part" in "".join(scans) and "00000001-part" not in "".join(scans)
 
 
+def test_a_repeated_batch_gets_its_first_answer(spark, tmp_path):
+    index, docs = exact.TextIndex(spark, str(tmp_path)), documents(spark, ["a", "b"])
+    assert tuples(index.insert(docs, batch_id=1)) == tuples(index.insert(docs, batch_id=1)) == grouped_plainly("ab")
+
+
 def test_null_and_repeated_ids(spark):
     found = exact.exact_duplicates(documents(spark, ["a", "A", "a", "b"], [None, 3, 3, None]))
     expected = [(None, None, 1, True), (None, 3, 3, False), (3, 3, 3, False), (3, 3, 3, True)]

@@ -45,6 +45,14 @@ def test_scores_are_the_weighted_votes_of_the_nearest_examples(model, monkeypatc
         assert score == pytest.approx(expected, abs=1e-8)
 
 
+def test_all_tied_neighbours_vote_whatever_their_order(model):
+    for labels in ([1] * 10 + [0] * 30, [0] * 30 + [1] * 10):
+        vector = quality.term_weights(pa.array(GOOD[:1])) @ model.projection
+        examples = np.repeat(vector / np.linalg.norm(vector), len(labels), axis=0)
+        tied = quality.QualityModel(model.projection, examples, np.array(labels), n_neighbours=15)
+        assert tied.scores(pa.array(GOOD[:2])).to_pylist() == [0.25, 0.25]
+
+
 def test_a_rare_kind_of_junk_is_not_outvoted(model):
     assert model.scores(pa.array(["again " * 80]))[0].as_py() < 0.05
 
