@@ -5,6 +5,8 @@ crowded bucket is cut into tiles. In a tile, the confidence bound of each pair's
 reach the threshold. Only vectors with such a pair are fetched, and only those pairs are recomputed, each in the first
 band that holds it. A tile reports counts and a spanning forest, so no pair is ever a row.
 
+Embeddings often share a direction. The bands' planes then go through a point near their mean, fitted on a sample.
+
 A huge group of near copies would still cost the square of its size. So such groups are spotted in a sample, and their
 members, who are known to link, meet only the other vectors of their buckets. That changes no result.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from readingpacks.llm.binary_codes import CODE_FIELDS, Codes
 from readingpacks.llm.linking import smallest_reachable
 from readingpacks.llm.rows import every_part, one_row_per_id, own_part
-from readingpacks.llm.vector_search import NO_BALL, TILE, Search
+from readingpacks.llm.vector_search import NO_BALL, NO_BUCKET, TILE, Search
 from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import Scratch, staged
 
@@ -43,12 +45,14 @@ def _with_fingerprint(vectors: DataFrame) -> DataFrame:
 
 
 def _planned(rows: DataFrame, threshold: float, miss_probability: float, seed: int) -> Search:
-    """Size the bands, and put balls around the groups that would fill half a bucket or more."""
-    n_buckets = rows.count() / VECTORS_PER_BUCKET
+    """Size and centre the bands, and put balls around the groups that would fill half a bucket or more."""
+    n_vectors = rows.count()
+    n_buckets = n_vectors / VECTORS_PER_BUCKET
     sample = rows.dropna(subset="fingerprint").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_SIZE).toArrow()
     min_members = max(len(sample) / max(2 * n_buckets, 1), _MIN_SAMPLED_MEMBERS)
     search = Search.with_buckets(n_buckets, threshold, miss_probability / 2, seed)
-    return search.with_balls(pa.record_batch({"embedding": sample["embedding"].combine_chunks()}), min_members)
+    vectors = pa.record_batch({"embedding": sample["embedding"].combine_chunks()})
+    return search.with_balls(vectors, min_members).with_origin(vectors, n_vectors)
 
 
 def _in_tiles(seats: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def _in_tiles(seats: DataFrame) -> DataFrame:
 def _in_bands(coded: DataFrame, search: Search, first_band: int) -> DataFrame:
     """The counts and the connecting links that one pass over some of the bands finds."""
     carried = ["vec_id", "ball", *Codes._fields]
-    seats = coded.select(*carried, F.posexplode("buckets").alias(*_BUCKET))
+    seats = coded.select(*carried, F.posexplode("buckets").alias(*_BUCKET)).where(F.col("bucket") != NO_BUCKET)
     seats = _in_tiles(seats.where(F.col("band").between(first_band, first_band + BANDS_PER_PASS - 1)))
     tiles = seats.select(*TILE, "part", *carried).groupBy(*TILE)
     fetched = tiles.applyInArrow(lambda tile: search.screen(tile), _SEATS).join(coded.drop("fingerprint"), "vec_id")
@@ -98,13 +102,13 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``, if that is it.
 
-    Two rows link if the cosine of their ``embedding``, in double precision, is at least ``threshold``. No other pair
+    Two rows link if the cosine of their ``embedding``, in double precision, is ``threshold`` or more. No other pair
     ever links. A link right at the threshold is missed with at most ``miss_probability`` whatever the size of the
     table, and a closer one much more rarely.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths link. A row without an id links with nothing, has a null component and is kept. Rows that share
-    an id count as one; see :func:`readingpacks.llm.rows.one_row_per_id`.
+    an id count as one; see :func:`readingpacks.llm.rows.one_row_per_id`. An empty table gives an empty one.
     """
     if not (0 < threshold <= 1 and 0 < miss_probability < 1):
         raise ValueError("the threshold and the miss probability must lie between 0 and 1")

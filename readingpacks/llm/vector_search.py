@@ -12,9 +12,14 @@ from readingpacks.llm.binary_codes import Codes, random_rotation
 from readingpacks.llm.linking import Forest
 
 TILE = ["band", "bucket", "low_part", "high_part"]
-NO_BALL = -1
+NO_BALL = NO_BUCKET = -1
 
-_ROWS_PER_PRODUCT = 128
+_ROWS_PER_PRODUCT, _SIDES_PER_PRODUCT = 128, 1 << 22
+# What is tried on a sample: how far to move the origin towards its mean, and which share of it to leave in the core.
+_ORIGIN_SHARES, _CORE_SHARES = (0.5, 0.75, 1), (0.05, 0.1, 0.2)
+_ROWS_TO_TRY = 256
+# Moving a vector to one more bucket costs about as much as screening this many pairs.
+_PAIRS_PER_SEAT = 1024
 
 
 @dataclass(frozen=True)
@@ -23,22 +28,46 @@ class Search:
 
     A *ball* holds the vectors within half the threshold's angle of one of the ``centres``. By the triangle inequality
     they all link with one another, so their pairs are counted without being looked at.
+
+    Vectors that share a direction lie on the same side of most planes through zero. If they do, they first sit in up
+    to ``n_centred_bands``, whose planes go through an ``origin`` among them. Seen from there, a link spans an angle
+    that its further end bounds, so each vector sits in as many of those bands as its distance calls for. Vectors
+    within ``core_radius`` would need more. They sit in all, and meet one another again in the ``n_plain_bands``.
     """
 
     threshold: float
     miss_probability: float
     bits_per_band: int
-    n_bands: int
+    n_plain_bands: int
     seed: int
     centres: tuple[np.ndarray, ...] = ()
+    n_centred_bands: int = 0
+    origin: tuple[float, ...] = ()
+    core_radius: float = np.inf
 
     @classmethod
     def with_buckets(cls, n_buckets: float, threshold: float, miss_probability: float, seed: int) -> Self:
         """Enough bits for so many buckets, and then enough bands to keep the chance of a miss the same."""
-        bits_per_band = ceil(log2(max(n_buckets, 4)))
-        differs = 1 - (1 - acos(threshold) / pi) ** bits_per_band
-        n_bands = ceil(log(miss_probability) / log(differs)) if differs else 1
-        return cls(threshold, miss_probability, bits_per_band, n_bands, seed)
+        search = cls(threshold, miss_probability, ceil(log2(max(n_buckets, 4))), 0, seed)
+        return replace(search, n_plain_bands=int(search._bands_for(acos(threshold))))
+
+    @property
+    def n_bands(self) -> int:
+        """The number of bands of both kinds."""
+        return self.n_centred_bands + self.n_plain_bands
+
+    def with_origin(self, sample: pa.RecordBatch, n_vectors: int) -> Self:
+        """Choose the origin and core, if any, that make a search of ``n_vectors`` like the ``sample`` cheapest."""
+        vectors = max((vectors for _, vectors in _by_length(sample)), key=len, default=np.empty((0, 0)))
+        if len(vectors := vectors[self._first_balls(vectors) == NO_BALL][:_ROWS_TO_TRY]) < 2:
+            return self
+        options = [self]
+        for origin in np.outer(_ORIGIN_SHARES, vectors.mean(axis=0)):
+            for radius in np.quantile(np.linalg.norm(vectors - origin, axis=1), _CORE_SHARES):
+                if radius > self._chord:
+                    n_bands = int(self._bands_for(np.arcsin(self._chord / radius)))
+                    options.append(replace(self, n_centred_bands=n_bands, origin=tuple(origin), core_radius=radius))
+        return min(options, key=lambda option: option._cost(vectors, n_vectors))
 
     def with_balls(self, sample: pa.RecordBatch, min_members: float) -> Self:
         """Put a ball around each group of near copies that has at least so many members in the ``sample``."""
@@ -53,14 +82,15 @@ class Search:
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each vector's code, ``buckets`` and ``ball``. Vectors of different lengths never share a bucket."""
         transforms = {}
-        for rows, vectors in (group for batch in batches for group in _by_length(batch)):
+        step = max(_SIDES_PER_PRODUCT // (self.n_bands * self.bits_per_band), 1)
+        parts = (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
+        for rows, vectors in (group for part in parts for group in _by_length(part)):
             if (length := vectors.shape[1]) not in transforms:
                 random = np.random.default_rng([self.seed, length])
                 planes = random.standard_normal((length, self.n_bands * self.bits_per_band))
                 transforms[length] = planes, random_rotation(length, random)
             planes, rotation = transforms[length]
-            sides = (vectors @ planes > 0).reshape(-1, self.bits_per_band)
-            buckets = sides @ (1 << np.arange(self.bits_per_band)) + (length << self.bits_per_band)
+            buckets = self._buckets(vectors, planes).ravel()
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * self.n_bands
             placing = {"buckets": pa.ListArray.from_arrays(offsets, buckets), "ball": self._first_balls(vectors)}
             codes = Codes.of(vectors @ rotation, rows["vec_id"].to_numpy()).pack()
@@ -92,6 +122,44 @@ class Search:
         findings = pa.table({"vec_id": ids, "n_links": n_links, "partners": pa.array(partners, pa.list_(pa.int64()))})
         return findings.filter(n_links > 0)
 
+    @property
+    def _chord(self) -> float:
+        return sqrt(2 - 2 * self.threshold)
+
+    def _bands_for(self, angles: float | np.ndarray) -> np.ndarray:
+        agrees = np.minimum((1 - angles / pi) ** self.bits_per_band, 1 - 1e-12)
+        return np.ceil(log(self.miss_probability) / np.log1p(-agrees))
+
+    def _centred(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors as seen from the origin, and in how many centred and plain bands each sits.
+
+        For vectors of another length than the origin, it is zero.
+        """
+        centred = vectors - self.origin if len(self.origin) == vectors.shape[1] else vectors
+        distances = np.linalg.norm(centred, axis=1)
+        n_centred = self._bands_for(np.arcsin(self._chord / distances.clip(self.core_radius)))
+        return centred, n_centred.clip(max=self.n_centred_bands), (distances < self.core_radius) * self.n_plain_bands
+
+    def _buckets(self, vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+        centred, n_centred, n_plain = self._centred(vectors)
+        centred_planes, plain_planes = np.hsplit(planes, [self.n_centred_bands * self.bits_per_band])
+        sides = np.hstack([centred @ centred_planes > 0, vectors @ plain_planes > 0])
+        buckets = sides.reshape(len(vectors), self.n_bands, -1) @ (1 << np.arange(self.bits_per_band))
+        is_seated = np.arange(self.n_bands) < (n_centred + n_plain)[:, None]
+        return np.where(is_seated, buckets + (vectors.shape[1] << self.bits_per_band), NO_BUCKET)
+
+    def _cost(self, sample: np.ndarray, n_vectors: int) -> float:
+        """In proportion to the pairs that a search would screen, with the seats counted as pairs too."""
+
+        def of_bands(vectors: np.ndarray, n_seats: np.ndarray) -> float:
+            directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(np.finfo(float).tiny)
+            agrees = (1 - np.arccos((directions @ directions.T).clip(-1, 1)) / pi) ** self.bits_per_band
+            n_meetings = np.triu(agrees * np.minimum.outer(n_seats, n_seats), 1).sum() * n_vectors / len(sample)
+            return n_meetings + _PAIRS_PER_SEAT * n_seats.sum()
+
+        centred, n_centred, n_plain = self._centred(sample)
+        return of_bands(centred, n_centred) + of_bands(sample, n_plain)
+
     def _doubtful_pairs(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         """Rows of the low part, with the later rows of the high part for which the bound allows a link."""
         codes, parts, balls = Codes.unpack(tile), tile["part"].to_numpy(), tile["ball"].to_numpy()

@@ -6,6 +6,7 @@ import pytest
 
 from readingpacks.llm import embeddings, jobs
 from readingpacks.llm.binary_codes import Codes, random_rotation
+from readingpacks.llm.vector_search import NO_BUCKET, Search
 from tests.llm.corpus import components, with_clashing_columns
 from tests.support import read_table, tuples
 
@@ -83,6 +84,44 @@ def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     assert sum(n_links for _, n_links in found[1500:3000]) == 0
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    found = embeddings.near_duplicate_vectors(frame(spark, [[3.0, 1.0, 0.0], [3.0, 0.0, 1.0]]), miss_probability=1e-7)
+    assert tuples(found, "n_links") == [(1,), (1,)]
+
+
+def leaning(random: np.random.Generator, n_vectors: int) -> np.ndarray:
+    """Unit vectors with a mean cosine of 0.7, of which the first few lie right by their common direction."""
+    vectors = unit(np.sqrt(0.7) * np.eye(64)[0] + random.normal(0, np.sqrt(0.3 / 64), (n_vectors, 64)))
+    vectors[:10] = at_cosine(random, np.eye(64)[[0] * 10], 0.95)
+    return vectors
+
+
+def test_centred_bands_screen_far_fewer_pairs_of_a_million_leaning_vectors_and_keep_the_recall():
+    random = np.random.default_rng(4)
+    firsts = leaning(random, 2000)
+    vectors = np.vstack([firsts, at_cosine(random, firsts, 0.9)])
+    batch = pa.record_batch({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+
+    def screened_share_and_recall(search: Search) -> tuple[float, float]:
+        coded = pa.Table.from_batches(search.encode([batch]))
+        ours, theirs = np.split(np.stack(coded["buckets"].to_numpy()), 2)
+        sizes = np.concatenate([np.unique(band[band != NO_BUCKET], return_counts=True)[1] for band in ours.T])
+        return (sizes * (sizes - 1)).sum() / len(ours) ** 2, ((ours == theirs) & (ours != NO_BUCKET)).any(axis=1).mean()
+
+    plain = Search.with_buckets(10**6 / embeddings.VECTORS_PER_BUCKET, 0.9, embeddings.MISS_PROBABILITY / 2, 0)
+    before, _ = screened_share_and_recall(plain)
+    after, recall = screened_share_and_recall(plain.with_origin(batch[:2000], 10**6))
+    assert after < before / 3 and recall >= 0.999
+
+
+def test_centred_and_plain_bands_together_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(Search, "_cost", lambda search, *_: -search.core_radius if search.origin else 0)
+    random = np.random.default_rng(5)
+    vectors = leaning(random, 300)
+    vectors = np.vstack([vectors, at_cosine(random, vectors[:150], random.uniform(0.88, 1, (150, 1)))])
+    assert tuples(embeddings.near_duplicate_vectors(frame(spark, vectors), miss_probability=1e-6)) == compared(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [1.0], [1.0, 1.0]]
