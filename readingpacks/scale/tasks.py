@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 ROWS_PER_BATCH = 2048
 
 RowsToRows = Callable[[Iterator[tuple]], Iterable[tuple]]
+BatchesToRows = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -22,19 +23,24 @@ def _batch(tuples: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*tuples), schema)], schema=schema)
 
 
-def _over_batches(helper: RowsToRows, schema: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _as_batches(helper: BatchesToRows, schema: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tuples in batched(helper(_tuples(batches)), ROWS_PER_BATCH):
+        for tuples in batched(helper(batches), ROWS_PER_BATCH):
             yield _batch(tuples, arrow_schema)
 
     return run
 
 
+def per_batches(rows: DataFrame, helper: BatchesToRows, schema: str) -> DataFrame:
+    """Call ``helper`` with the Arrow batches of each partition; it yields tuples of ``schema``."""
+    return rows.mapInArrow(_as_batches(helper, schema), schema)
+
+
 def per_partition(rows: DataFrame, helper: RowsToRows, schema: str) -> DataFrame:
     """Call ``helper`` with the tuples of each partition; it yields tuples of ``schema``."""
-    return rows.mapInArrow(_over_batches(helper, schema), schema)
+    return per_batches(rows, lambda batches: helper(_tuples(batches)), schema)
 
 
 def per_row(rows: DataFrame, helper: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -44,4 +50,4 @@ def per_row(rows: DataFrame, helper: Callable[..., Iterable[tuple]], schema: str
 
 def per_group(rows: DataFrame, by: Sequence[str], helper: RowsToRows, schema: str) -> DataFrame:
     """Call ``helper`` with the tuples of each group. Only for groups whose size has a known bound."""
-    return rows.groupBy(*by).applyInArrow(_over_batches(helper, schema), schema)
+    return rows.groupBy(*by).applyInArrow(_as_batches(lambda batches: helper(_tuples(batches)), schema), schema)

@@ -1,7 +1,9 @@
-"""CSV files that arrive as bytes in a table.
+"""CSV files, given as bytes in a table or by their ``uri``.
 
 Spark's CSV source reads paths rather than columns, takes one header for all files and cannot reject a file as a
-whole. So a small helper splits each file into records, and Spark validates, types and deduplicates them.
+whole. So bytes in a table are split into records by a small helper. A file that is given by its address is never held
+whole: a task streams through it for its header and for damage, and the sound files are then read by Spark's own scan,
+once per layout of the header. Either way, Spark validates, types and deduplicates the records.
 """
 
 import csv
@@ -10,12 +12,19 @@ import io
 import re
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from typing import BinaryIO
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readingpacks.scale.concurrency import shuffle_partitions
+from readingpacks.scale.joins import measure
 from readingpacks.scale.tasks import per_row
+from readingpacks.sources.filesystem import Location
 from readingpacks.sources.quarantine import rejection
 
 # The headers of the author columns in the platform's CSV exports, and the columns that they fill.
@@ -28,38 +37,52 @@ _CHUNK_CHARS = 1 << 20
 # Only LF and CRLF end a line. A lone CR is hidden from the csv module behind a code point that UTF-8 cannot contain.
 _LONE_CR, _HIDDEN_CR = re.compile(r"\r(?!\n)"), "\ud800"
 
+# Left to itself, Spark's scan would take a lone CR for the line end, and a quoted empty field for null.
+_SCAN_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "nullValue": "\uffff"}
+_AUTHOR_ROWS = ", ".join(f"{name} string" for name in (*AUTHOR_HEADERS.values(), "file_name", "damage"))
+_ANNOTATION_FIELDS = ("theme", "reference", "question_id", "tag", "annotator", "weight")
 
-def _open(content: bytes, gzipped: bool) -> io.TextIOWrapper:
-    raw = io.BytesIO(content)
+Opener = Callable[[], BinaryIO]
+
+
+def _stream(uri: str) -> BinaryIO:
+    """Open a file from inside a task. Arrow knows S3 under another scheme than Hadoop does."""
+    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return files.open_input_stream(path, compression=None, buffer_size=_CHUNK_CHARS)
+
+
+def _as_text(raw: BinaryIO, gzipped: bool) -> io.TextIOWrapper:
     return io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if gzipped else raw, encoding="utf-8-sig", newline="\n")
 
 
-def _damage(content: bytes, gzipped: bool) -> str | None:
+def _damage(opener: Opener, gzipped: bool) -> str | None:
     """Why a file cannot be read to its end, if so. Checking first lets its records be streamed afterwards."""
-    text = _open(content, gzipped)
-    try:
-        while text.read(_CHUNK_CHARS):
-            pass
-    except UnicodeDecodeError:
-        return "not UTF-8"
-    except (OSError, EOFError, zlib.error):
-        return "damaged archive"
+    with opener() as raw, _as_text(raw, gzipped) as text:
+        try:
+            while text.read(_CHUNK_CHARS):
+                pass
+        except UnicodeDecodeError:
+            return "not UTF-8"
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return "damaged archive"
     return None
 
 
-def _records(content: bytes, gzipped: bool) -> Iterator[list[str | None]]:
+def _records(opener: Opener, gzipped: bool) -> Iterator[list[str | None]]:
     """The records of a file, header included and empty lines left out. An unquoted empty field is None."""
     csv.field_size_limit(sys.maxsize)
-    lines = (_LONE_CR.sub(_HIDDEN_CR, line) for line in _open(content, gzipped))
-    for fields in filter(None, csv.reader(lines, quoting=csv.QUOTE_NOTNULL)):
-        yield [field and field.replace(_HIDDEN_CR, "\r") for field in fields]
+    with opener() as raw, _as_text(raw, gzipped) as text:
+        lines = (_LONE_CR.sub(_HIDDEN_CR, line) for line in text)
+        for fields in filter(None, csv.reader(lines, quoting=csv.QUOTE_NOTNULL)):
+            yield [field and field.replace(_HIDDEN_CR, "\r") for field in fields]
 
 
 def _numbered_records(file_name: str, content: bytes) -> Iterator[tuple]:
-    if damage := _damage(content, gzipped=False):
+    opener = partial(io.BytesIO, content)
+    if damage := _damage(opener, gzipped=False):
         yield file_name, None, None, damage
         return
-    records = _records(content, gzipped=False)
+    records = _records(opener, gzipped=False)
     next(records, None)
     for record_no, fields in enumerate(records, 1):
         yield file_name, record_no, fields, None
@@ -71,30 +94,101 @@ def read_records(files: DataFrame) -> DataFrame:
     return per_row(files.select("file_name", "content"), _numbered_records, schema)
 
 
-def _authors(file_name: str, content: bytes) -> Iterator[tuple]:
-    nobody = (None,) * len(AUTHOR_HEADERS)
-    if damage := _damage(content, gzipped=True):
-        yield *nobody, file_name, damage
-        return
-    records = _records(content, gzipped=True)
-    header = next(records, [])
+def _by_form(csv_files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame | None]:
+    """The files of a kind that come with their ``content``, and those that have only a ``uri``, if any can."""
+    files = csv_files.where(F.col("kind") == kind)
+    if "uri" not in files.columns:
+        return files, None
+    addressed = files.where(F.isnull("content")).select("file_name", "uri")
+    return files.dropna(subset="content"), addressed.repartition(shuffle_partitions(files.sparkSession), "uri")
+
+
+def _scan(spark: SparkSession, uris: Sequence[str], names: Sequence[str], **options: object) -> DataFrame:
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_SCAN_OPTIONS, **options)
+    records = reader.csv([Location(spark, unquote(uri)).as_pattern() for uri in uris])
+    is_empty_line = F.col(names[0]).eqNullSafe("\r") & F.isnull(names[1])
+    return records.where(~is_empty_line)
+
+
+def _without_line_end(field: str) -> Column:
+    """The scan ends lines at LF, so the last field of a record may still have the CR of a CRLF."""
+    return F.when(F.col(field) != "\r", F.regexp_replace(field, r"\r\z", ""))
+
+
+def _author_places(opener: Opener) -> tuple[list[int] | None, str | None]:
+    """Where a gzipped file has the author columns, or else why it cannot be used."""
+    if damage := _damage(opener, gzipped=True):
+        return None, damage
+    header = next(_records(opener, gzipped=True), [])
     if missing := [name for name in AUTHOR_HEADERS if name not in header]:
-        yield *nobody, file_name, f"no column {', '.join(missing)}"
+        return None, f"no column {', '.join(missing)}"
+    return [header.index(name) for name in AUTHOR_HEADERS], None
+
+
+def _authors(file_name: str, content: bytes) -> Iterator[tuple]:
+    opener = partial(io.BytesIO, content)
+    places, damage = _author_places(opener)
+    if damage:
+        yield *[None] * len(AUTHOR_HEADERS), file_name, damage
         return
-    places = [header.index(name) for name in AUTHOR_HEADERS]
+    records = _records(opener, gzipped=True)
+    next(records)
     for fields in records:
         yield *((fields[place] or None) if place < len(fields) else None for place in places), None, None
 
 
+def _layout(file_name: str, uri: str) -> Iterator[tuple]:
+    """Spark's scan knows an archive only by its name."""
+    yield file_name, uri, *(_author_places(partial(_stream, uri)) if uri.endswith(".gz") else (None, "not named *.gz"))
+
+
+def _scanned_authors(files: DataFrame) -> Iterator[DataFrame]:
+    """The rejected files, and a scan per layout that parses just the author columns. Only addresses are collected."""
+    inspected = measure(per_row(files, _layout, "file_name string, uri string, places array<int>, damage string")).rows
+    yield inspected.dropna(subset="damage").select("file_name", "damage")
+    for places, uris in inspected.dropna(subset="places").groupBy("places").agg(F.collect_list("uri")).collect():
+        names = [f"field{place}" for place in range(max(places) + 2)]
+        fields = (
+            F.when(F.isnull(names[place + 1]), _without_line_end(names[place])).otherwise(F.col(names[place]))
+            for place in places
+        )
+        records = _scan(files.sparkSession, uris, names)
+        yield records.select(*(F.nullif(field, F.lit("")) for field in fields)).toDF(*AUTHOR_HEADERS.values())
+
+
 def read_authors(csv_files: DataFrame) -> DataFrame:
     """The distinct authors in the gzipped files of kind ``authors``, whose columns are found by name.
 
     A file that is damaged or lacks a column gives one rejection and no authors.
     """
-    columns = AUTHOR_HEADERS.values()
-    files = csv_files.where(F.col("kind") == "authors").select("file_name", "content")
-    rows = per_row(files, _authors, ", ".join(f"{name} string" for name in (*columns, "file_name", "damage")))
-    return rows.distinct().select(*columns, rejection(F.col("damage"), F.lit(None), F.lit(None)))
+    given, addressed = _by_form(csv_files, "authors")
+    rows = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        () if addressed is None else _scanned_authors(addressed),
+        per_row(given.select("file_name", "content"), _authors, _AUTHOR_ROWS),
+    )
+    return rows.distinct().select(*AUTHOR_HEADERS.values(), rejection(F.col("damage"), F.lit(None), F.lit(None)))
+
+
+def _scanned_annotations(files: DataFrame) -> DataFrame:
+    """Rows like those of :func:`read_records`, but unnumbered. A record of another length is one field, as written."""
+    inspected = measure(
+        per_row(
+            files,
+            lambda file_name, uri: [(file_name, uri, _damage(partial(_stream, uri), gzipped=False))],
+            "file_name string, uri string, damage string",
+        )
+    )
+    rows = inspected.rows.dropna(subset="damage")
+    if uris := [uri for (uri,) in inspected.rows.where(F.isnull("damage")).select("uri").collect()]:
+        checks = {"columnNameOfCorruptRecord": "as_written", "columnPruning": False}
+        records = _scan(files.sparkSession, uris, [*_ANNOTATION_FIELDS, "as_written"], **checks)
+        *leading, last = _ANNOTATION_FIELDS
+        fields = F.when(F.isnull("as_written"), F.array(*leading, _without_line_end(last)))
+        fields = fields.otherwise(F.array("as_written"))
+        scanned = records.select(F.col("_metadata.file_path").alias("uri"), fields.alias("fields"))
+        rows = rows.unionByName(scanned.join(inspected.for_join(), "uri", "left"), allowMissingColumns=True)
+    return rows.drop("uri")
 
 
 def _number(text: Column, pattern: str, data_type: str) -> Column:
@@ -104,18 +198,21 @@ def _number(text: Column, pattern: str, data_type: str) -> Column:
 
 def read_annotations(csv_files: DataFrame) -> DataFrame:
     """The typed records in the files of kind ``annotations``. A bad record is rejected without its neighbours."""
-    names = ("theme", "reference", "question_id", "tag", "annotator", "weight")
-    text = {name: F.get("fields", place) for place, name in enumerate(names)}
+    given, addressed = _by_form(csv_files, "annotations")
+    records = read_records(given)
+    if addressed is not None:
+        records = records.unionByName(_scanned_annotations(addressed), allowMissingColumns=True)
+    text = {name: F.get("fields", place) for place, name in enumerate(_ANNOTATION_FIELDS)}
     numbers = {
         "annotator": _number(text["annotator"], _INTEGER, "bigint"),
         "weight": _number(text["weight"], _DECIMAL, "double"),
     }
     reason = F.coalesce(
         "damage",
-        F.when(F.size("fields") != len(names), f"not {len(names)} fields"),
+        F.when(F.size("fields") != len(text), f"not {len(text)} fields"),
         *(F.when(text[name].isNotNull() & number.isNull(), f"bad {name}") for name, number in numbers.items()),
     )
-    return read_records(csv_files.where(F.col("kind") == "annotations")).select(
+    return records.select(
         *(value.alias(name) for name, value in (text | numbers).items()),
         rejection(reason, F.col("record_no"), F.to_json("fields")),
     )

@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames do not offer, on whichever file system Spark is set up for."""
 
+import re
 import uuid
 from functools import cached_property
 
@@ -25,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def as_pattern(self) -> str:
+        """The path for Spark's readers, which would take some of its characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
