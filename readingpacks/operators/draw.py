@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import department_of, each_theme, enclosing_areas, is_out_of_area
-from readingpacks.operators.corpus import current_with_theme, fits
 from readingpacks.operators.geography import Registers, mailing_list
 from readingpacks.operators.ledger import holdings_of
+from readingpacks.operators.stock import Stock
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.joins import Measured, measure
-from readingpacks.scale.lineage import checkpoint
 from readingpacks.scale.ranking import top_rows
 from readingpacks.scale.sampling import independent_samples, lot, queue_positions, shuffled
 
@@ -84,10 +83,9 @@ class _Tier:
         return self.is_for & (F.col("n_wanted") > 0)
 
 
-def recipient_queue(contributions: DataFrame, registers: Registers) -> DataFrame:
-    """Each recipient's ``list_no``, and whether their postcodes have no author at all (``is_silent``)."""
-    active = contributions.dropna(subset=["author_id"]).select("postcode").distinct()
-    heard = active.join(registers.recipient_links, "postcode").groupBy("target_id").count()
+def recipient_queue(heard_postcodes: DataFrame, registers: Registers) -> DataFrame:
+    """Each recipient's ``list_no``, and whether none of their postcodes has any author (``is_silent``)."""
+    heard = heard_postcodes.join(registers.recipient_links, "postcode").groupBy("target_id").count()
     listed = mailing_list(registers.recipients).join(heard, "target_id", "left")
     return listed.select("target_id", "list_no", F.isnull("count").alias("is_silent"))
 
@@ -113,30 +111,17 @@ def _take(chapters: DataFrame, shortlists: DataFrame, tier: int) -> DataFrame:
 
 
 class Draw:
-    """Draws from one corpus, continuing from a ``ledger`` whose highest number is ``last_entry``, if one is given.
+    """Draws from one ``stock``, continuing from a ``ledger`` whose highest number is ``last_entry``, if one is given.
 
-    A reference among the ``withdrawn`` is never drawn. Targets may have a map ``n_due`` from theme to the most places
-    that this draw may fill.
-
-    Attributes:
-        index: ``reference``, ``load_no``, ``theme``, ``postcode`` and ``fits`` of the current contributions that
-            have a theme. Building it is the draw's only pass over the text, and stored sizes spare it even that.
+    Targets may have a map ``n_due`` from theme to the most places that this draw may fill.
     """
 
     def __init__(
-        self,
-        contributions: DataFrame,
-        rules: DrawRules = DEFAULT_RULES,
-        ledger: DataFrame | None = None,
-        last_entry: int = 0,
-        withdrawn: DataFrame | None = None,
+        self, stock: Stock, rules: DrawRules = DEFAULT_RULES, ledger: DataFrame | None = None, last_entry: int = 0
     ) -> None:
-        self._ledger, self._quota, self.last_entry = ledger, rules.quota, last_entry
+        self.stock, self._ledger, self._quota, self.last_entry = stock, ledger, rules.quota, last_entry
         # Earlier runs used up the lowest lots. Without new ones, a top-up would favour what has arrived since.
         self._seed = f"{rules.seed}/{last_entry}" if last_entry else rules.seed
-        index = current_with_theme(contributions, "postcode", fits(contributions, rules.max_chars))
-        self.index = checkpoint(index if withdrawn is None else index.join(withdrawn, "reference", "left_anti"))
-        self._pool = self.index.where("fits").select("reference", "theme", "postcode")
 
     def for_recipients(self, queue: Measured, registers: Registers) -> Allocation:
         """Draw for some or all rows of :func:`recipient_queue`.
@@ -144,13 +129,12 @@ class Draw:
         Tier 1 is their own postcodes, whoever else reads them. Tier 2, for the silent ones, is contributions from
         outside the mainland, and tier 3 is any contribution. These two hand out only what nobody holds, in list order.
         """
-        free = self._pool
-        if self._ledger is not None:
-            free = free.join(self._ledger.select("reference").distinct(), "reference", "left_anti")
+        links = registers.recipient_links
+        local = self.stock.candidates(queue.rows.join(links, "target_id").select("postcode"))
         tiers = [
-            _Tier(F.lit(True), partial(self._from_postcodes, registers.recipient_links)),
-            _Tier(F.col("is_silent"), partial(self._dealt, free.where(is_out_of_area(F.col("postcode"))), "abroad")),
-            _Tier(F.lit(True), partial(self._dealt, free, "anywhere")),
+            _Tier(F.lit(True), partial(self._from_postcodes, local, links)),
+            _Tier(F.col("is_silent"), partial(self._dealt, is_out_of_area(F.col("postcode")), "abroad")),
+            _Tier(F.lit(True), partial(self._dealt, F.lit(True), "anywhere")),
         ]
         return self._fill(self._chapters(queue), tiers)
 
@@ -163,7 +147,7 @@ class Draw:
         code = F.col("target_id")
         eligible = F.lit(True) if eligible is None else eligible
         tiers = [
-            _Tier(eligible, self._from_own_area),
+            _Tier(eligible, partial(self._from_own_area, self.stock.candidates(areas.rows.select(code)))),
             _Tier(eligible & (department_of(code) != code), self._from_department),
         ]
         return self._fill(self._chapters(areas), tiers)
@@ -173,7 +157,8 @@ class Draw:
         chapters = targets.at_once().select("*", each_theme())
         n_held, held = F.lit(0).cast("long"), F.array().cast("array<string>")
         if self._ledger is not None:
-            earlier = measure(holdings_of(targets, self._ledger, self.index.select("reference", "theme")))
+            known = self.stock.versions(self._ledger.join(targets.for_join(), "target_id", "left_semi"))
+            earlier = measure(holdings_of(targets, self._ledger, known.drop("load_no")))
             counts = earlier.for_join(earlier.at_once().groupBy(*CHAPTER).count())
             firsts = top_rows(earlier.at_once(), CHAPTER, ["entry_no"], self._quota, "place")
             chapters = _with_lists(chapters.join(counts, CHAPTER, "left"), firsts, "held")
@@ -202,13 +187,16 @@ class Draw:
                 chapters = measure(_take(chapters.at_once(), shortlists, number), **figures)
         return Allocation(chapters.rows, tiers[0].is_for, bool(chapters.figures["has_picks"]))
 
-    def _from_postcodes(self, links: DataFrame, waiting: DataFrame, _: Measured) -> DataFrame:
+    def _from_postcodes(self, pool: DataFrame, links: DataFrame, waiting: DataFrame, _: Measured) -> DataFrame:
         """Recipients draw independently, so districts that share a city read different contributions."""
         access = waiting.select(*CHAPTER).join(links, "target_id")
-        return independent_samples(self._pool, ["postcode", "theme"], access, CHAPTER, self._quota, self._seed)
+        return independent_samples(pool, ["postcode", "theme"], access, CHAPTER, self._quota, self._seed)
 
-    def _dealt(self, pool: DataFrame, purpose: str, waiting: DataFrame, chapters: Measured) -> DataFrame | None:
+    def _dealt(self, is_in_pool: Column, purpose: str, waiting: DataFrame, chapters: Measured) -> DataFrame | None:
         """What no earlier tier picked is shuffled and dealt in list order, so no contribution goes to two chapters."""
+        pool = self.stock.candidates().where(is_in_pool)
+        if self._ledger is not None:
+            pool = pool.join(self._ledger.select("reference").distinct(), "reference", "left_anti")
         picked = chapters.for_join(chapters.rows.select(F.explode("picks.reference").alias("reference")))
         left = measure(pool.select("reference", "theme").join(picked, "reference", "left_anti"))
         if not left.n_rows:
@@ -217,9 +205,9 @@ class Draw:
         turns = queue_positions(waiting.select(*CHAPTER, "list_no", "n_wanted"), ["theme"], ["list_no"])
         return turns.join(left.for_join(deck), ["theme", "position"]).withColumnRenamed("position", "place")
 
-    def _from_own_area(self, waiting: DataFrame, chapters: Measured) -> DataFrame:
+    def _from_own_area(self, pool: DataFrame, waiting: DataFrame, chapters: Measured) -> DataFrame:
         """A contribution lies in two areas at most, so each area can simply keep its lowest lots."""
-        by_area = self._pool.withColumn("target_id", F.explode(enclosing_areas(F.col("postcode"))))
+        by_area = pool.withColumn("target_id", F.explode(enclosing_areas(F.col("postcode"))))
         candidates = by_area.join(chapters.for_join(waiting), CHAPTER, "left_semi")
         by_lot = [lot(self._seed, "own area", "target_id", "reference"), "reference"]
         return top_rows(candidates, CHAPTER, by_lot, self._quota, "place")
@@ -227,5 +215,6 @@ class Draw:
     def _from_department(self, waiting: DataFrame, _: Measured) -> DataFrame:
         """The area's own contributions may come up too, but by now it has them all and passes over them."""
         access = waiting.select(*CHAPTER, department_of(F.col("target_id")).alias("department"))
-        pool = self._pool.select("reference", "theme", department_of(F.col("postcode")).alias("department"))
+        nearby = self.stock.candidates(access.select("department"))
+        pool = nearby.select("reference", "theme", department_of(F.col("postcode")).alias("department"))
         return independent_samples(pool, ["department", "theme"], access, CHAPTER, self._quota, self._seed)

@@ -36,6 +36,14 @@ def newest_contributions(versions: DataFrame) -> DataFrame:
     return first_row(versions.where(F.col("reference").isNotNull()), ["reference"], order)
 
 
+def brings_news(incoming: DataFrame, stored: DataFrame) -> bool:
+    """Whether any exported form would prevail over the ``stored`` versions. Only keys are compared."""
+    sides = ((incoming, False), (stored, True))
+    new, old = (rows.select("reference", *EXPORT_ORDER, F.lit(flag).alias("is_stored")) for rows, flag in sides)
+    latest = new.union(old).groupBy("reference").agg(F.max(F.struct(*EXPORT_ORDER, "is_stored")).alias("latest"))
+    return not latest.where(~F.col("latest.is_stored")).isEmpty()
+
+
 def newest_reports(versions: DataFrame) -> DataFrame:
     """One row per url: that of the latest page, or else the one whose fields sort first."""
     order = [

@@ -32,7 +32,7 @@ def assigned_contributions(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def unassigned_pool(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """List the drawable contributions that have no reader yet, marking those from outside the mainland."""
     catalog = Catalog(spark, data_dir)
-    return ledger.unassigned(catalog["ledger"], catalog["contributions"], rules)
+    return ledger.unassigned(catalog["ledger"], catalog.on_offer(), rules)
 
 
 def ledger_audit(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:

@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readingpacks.functions.forms import reading_minutes, whole_hours
-from readingpacks.operators import geography, ledger
+from readingpacks.operators import ledger, standing
 from readingpacks.operators.changes import version_digest
-from readingpacks.operators.corpus import current_with_theme, themed_references, word_count
-from readingpacks.operators.draw import CHAPTER, recipient_queue
+from readingpacks.operators.corpus import current_with_theme, word_count
 from readingpacks.operators.verification import ARCHIVE_LAYOUT, Layout, read_back, verify
-from readingpacks.plans import ingest, packs
-from readingpacks.plans.pack_run import PackRun
+from readingpacks.plans import ingest, packs, withdrawals
+from readingpacks.plans.pack_run import PackRun, pack_status
 from readingpacks.rules import DEFAULT_RULES, DrawRules
-from readingpacks.scale.concurrency import together
-from readingpacks.scale.joins import Salting, measure
+from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import checkpoint
-from readingpacks.scale.ranking import top_rows
 from readingpacks.sources.catalog import Catalog, Database, Folders
+from readingpacks.sources.shelf import Shelf
 from readingpacks.templates import DEFAULT_TEMPLATE, PackTemplate
 
 
@@ -80,11 +78,10 @@ def reissue_outdated_packs(
     version that it shows, so no text is compared. A pack keeps its contents, and its old document until the new one
     is whole.
     """
-    database = Database(spark, output_dir)
-    root = database.location.path
+    root = Database(spark, output_dir).location.path
     packs.resume_packs(spark, data_dir, root, rules, template)
     ingest.merge_contribution_exports(spark, data_dir, root)
-    run = PackRun(spark, Catalog(spark, data_dir).after(database), root, rules, template)
+    run = PackRun(spark, data_dir, root, rules, template)
 
     listed = run.finished_before.select("target_id", F.posexplode("contents").alias("place", "version"))
     shown = measure(listed.select("target_id", "place", "version.reference", F.col("version.digest").alias("printed")))
@@ -109,48 +106,93 @@ def reissue_outdated_packs(
     )
 
 
-def withdraw_contributions(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, rules: DrawRules = DEFAULT_RULES
+def _rewrite_changed_packs(run: PackRun, contents: DataFrame, sizes: DataFrame) -> None:
+    """Leave exactly the complete targets with a finished pack, and write those whose pack shows anything else."""
+    complete = sizes.where("pack_ready").select("target_id")
+    run.shelf.retire(run.finished_before.join(complete, "target_id", "left_anti"))
+    shown = F.struct("theme", "place", F.struct("reference", "digest").alias("version"))
+    due = contents.join(complete, "target_id").groupBy("target_id")
+    due = due.agg(F.sort_array(F.collect_list(shown))["version"].alias("contents"))
+    run.write(due.join(run.finished_before, ["target_id", "contents"], "left_anti"), contents, run.all_cover_text)
+
+
+def update_published_packs(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    rules: DrawRules = DEFAULT_RULES,
+    template: PackTemplate = DEFAULT_TEMPLATE,
 ) -> DataFrame:
-    """Take the contributions named in ``withdrawals`` from all their readers, and draw replacements for them.
+    """Bring all written packs up to date with new exports, withdrawals and reinstatements, in one run.
 
-    One write to the stored ``ledger`` does both. From then on they are never drawn, and a pack that shows one counts
-    as unfinished, so the next pack run rewrites it. A chapter gets back what it lost, up to the quota, if its target is
-    a recipient or an area. The result lists all removals that this ledger has recorded.
+    The exports are merged into the stored corpus, the ledger is settled, with replacements drawn from that corpus, and
+    each changed or newly complete pack is written once. A target that is no longer complete loses its finished pack.
+    Every step goes by what is stored, so a stopped run is simply started again, and a second one changes nothing.
+
+    Per target, the result counts all removals and replacements that the ledger has recorded. Of the contributions
+    that it kept, it gives the minutes, and how many were edited since their version in ``data_dir``.
     """
-    run = PackRun(spark, data_dir, output_dir, rules)
-    book, registers, entries = run.database.ledger, run.catalog.registers(), run.own_ledger()
-    requests = run.catalog["withdrawals"].dropna(subset="reference")
-    requests = requests.groupBy("reference").agg(F.min("withdrawn_at").alias("withdrawn_at"))
-    if (earlier := book.withdrawn()) is not None:
-        requests = requests.join(earlier, "reference", "left_anti")
-    new = measure(requests)
-    if not new.n_rows:
-        return book.removals()
-
-    marked = new.for_join().withColumn("is_lost", F.lit(True))
-    known = themed_references(run.contributions).join(marked, "reference", "left").fillna({"is_lost": False})
-    held, draw = together(
-        spark,
-        lambda: checkpoint(ledger.holdings(entries, known)),
-        lambda: run.start_draw(withdrawing=new.rows.select("reference")),
+    earlier, root = Catalog(spark, data_dir)["contributions"], Database(spark, output_dir).location.path
+    run = PackRun(spark, data_dir, root, rules, template)
+    run.pending(run.finished_before.select("target_id"))
+    ingest.merge_contribution_exports(spark, data_dir, root)
+    run = PackRun(spark, data_dir, root, rules, template)
+    withdrawals.settle(run, run.catalog.or_empty("withdrawals"), run.catalog.or_empty("reinstatements"))
+    run = PackRun(spark, data_dir, root, rules, template)
+    contents, sizes = run.recorded(version_digest(), word_count())
+    _rewrite_changed_packs(run, contents, sizes)
+
+    exported = measure(run.database.table("incoming_contributions").read().select("reference").distinct())
+    old = current_with_theme(exported.prefilter(earlier, "reference"), version_digest().alias("old_digest"))
+    compared = Salting(contents, ["reference"]).join(contents, old.select("reference", "old_digest"), "place", "left")
+    removals = run.database.ledger.removals()
+    drawn = removals.select("target_id", F.col("replacement").alias("reference"), F.lit(True).alias("is_drawn"))
+    is_kept, minutes = F.isnull("is_drawn"), reading_minutes(F.col("weighted_words"))
+    held = (
+        compared.join(drawn.dropna().distinct(), ["target_id", "reference"], "left")
+        .groupBy("target_id")
+        .agg(
+            F.count_if(is_kept & (F.col("digest") != F.col("old_digest"))).alias("n_edited"),
+            F.sum(F.when(is_kept, minutes)).alias("kept_minutes"),
+            F.sum(minutes).alias("reading_minutes"),
+        )
     )
-    is_lost = F.col("is_lost")
-    counts = held.groupBy(*CHAPTER).agg(F.count_if(is_lost).alias("n_lost"), F.count_if(~is_lost).alias("n_left"))
-    chapters = checkpoint(counts.where(F.col("n_lost") > 0))
-    per_theme = F.map_from_entries(F.collect_list(F.struct("theme", "n_lost")))
-    due = chapters.groupBy("target_id").agg(per_theme.alias("n_due"))
-    queue = recipient_queue(run.contributions, registers)
-    for_recipients, for_areas = together(
-        spark,
-        lambda: draw.for_recipients(measure(queue.join(due, "target_id")), registers),
-        lambda: draw.for_areas(measure(geography.areas(registers.postal_communes).join(due, "target_id"))),
+    lost = removals.groupBy("target_id").agg(
+        F.count("*").alias("n_withdrawn"),
+        F.count_if(F.col("tier") == 1).alias("n_local"),
+        F.count_if(F.col("tier") > 1).alias("n_fallback"),
     )
+    targets = run.database.ledger.targets().join(sizes, "target_id", "left").fillna({"pack_ready": False})
+    figures = targets.join(held, "target_id", "left").join(lost, "target_id", "left").fillna(0)
+    counts = ("n_withdrawn", "n_edited", "kept_minutes", "n_local", "n_fallback")
+    return figures.select("target_id", *counts, pack_status(), "reading_minutes")
+
+
+def superseded_documents(spark: SparkSession, data_dir: Folders, packs_dir: str | None = None) -> DataFrame:
+    """List the pack files that lie in ``packs_dir`` but are no longer served, so that they can be erased.
 
-    lost = held.where(is_lost).select(*CHAPTER, "reference", "entry_no", "withdrawn_at")
-    picks = for_recipients.picks().union(for_areas.picks()).withColumnRenamed("reference", "replacement")
-    refilled = top_rows(lost, CHAPTER, ["entry_no"], rules.quota, "slot").join(picks, [*CHAPTER, "slot"])
-    removals = lost.join(chapters, CHAPTER).join(refilled.select("entry_no", "replacement", "tier"), "entry_no", "left")
-    removals = removals.withColumn("is_local", F.col("tier").eqNullSafe(1)).drop("entry_no", "n_lost")
-    book.withdraw(new.rows.select("reference"), removals, run.new_entries(draw, for_recipients, for_areas))
-    return book.removals()
+    The ``reason`` is ``reissued`` if the next edition has the same contents, else ``withdrawn`` if one of them was,
+    else ``off_quota``. Whatever the reason, ``withdrawn`` lists the withdrawn references that the document shows. A
+    file that a stopped run left is ``abandoned``, and only its ``location`` and size are known.
+
+    Files that are gone already are not listed, and nothing is changed. ``packs_dir`` defaults to the first data folder.
+    """
+    inputs = Catalog(spark, data_dir)
+    database = Database(spark, packs_dir or inputs.folders[0])
+    catalog = Catalog(spark, inputs.after(database))
+    shelf = Shelf(database, catalog.stored_ledger())
+    documents = checkpoint(shelf.unserved().join(shelf.editions(), "folder", "left"))
+
+    known = standing.merged(catalog.standing(), standing.of_requests(catalog.or_empty("withdrawals")))
+    shown = documents.select("location", F.posexplode("references").alias("place", "reference"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "reference")))["reference"].alias("found")
+    lists = shown.join(lookup(standing.withdrawn(known)), "reference").groupBy("location").agg(in_order)
+    reason = F.when(F.isnull("edition"), "abandoned").when(F.col("is_reissued"), "reissued")
+    return documents.join(lists, "location", "left").select(
+        "target_id",
+        "edition",
+        reason.when(F.col("is_spoiled"), "withdrawn").otherwise("off_quota").alias("reason"),
+        F.coalesce("found", F.slice("references", 1, 0)).alias("withdrawn"),
+        "location",
+        "n_bytes",
+    )

@@ -1,4 +1,7 @@
-"""Choosing who reads what, without recording it, and looking at what there is to choose from."""
+"""Choosing who reads what, without recording it, and looking at what there is to choose from.
+
+If the data folders hold a stored ledger, none of these jobs offers or counts what was withdrawn from it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,65 +16,64 @@ from readingpacks.sources.catalog import Catalog, Folders
 
 def drawable_contributions(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """List the contributions that may go into a pack: in their latest version, with a theme, and not too long."""
-    return corpus.drawable_listing(Catalog(spark, data_dir).spread("contributions"), rules)
+    catalog = Catalog(spark, data_dir)
+    return corpus.drawable_listing(catalog.on_offer(catalog.spread("contributions")), rules)
 
 
 def allocate_by_district(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Draw every representative's pack from scratch: own district first, then from abroad, then from anywhere."""
     catalog = Catalog(spark, data_dir)
-    contributions, registers = catalog["contributions"], catalog.registers()
-    draw, queue = together(
-        spark, lambda: Draw(contributions, rules), lambda: measure(recipient_queue(contributions, registers))
+    registers = catalog.registers()
+    stock, queue = together(
+        spark, lambda: catalog.stock(rules), lambda: measure(recipient_queue(catalog.heard_postcodes(rules), registers))
     )
-    return draw.for_recipients(queue, registers).places()
+    return Draw(stock, rules).for_recipients(queue, registers).places()
 
 
 def allocate_by_area(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Draw every department's and postcode's pack from scratch, falling back on the surrounding department."""
     catalog = Catalog(spark, data_dir)
-    draw, targets = together(
-        spark, lambda: Draw(catalog["contributions"], rules), lambda: measure(areas(catalog["postal_communes"]))
-    )
-    return draw.for_areas(targets).picks().select("target_id", "theme", "slot", "tier", "reference")
+    stock, targets = together(spark, lambda: catalog.stock(rules), lambda: measure(areas(catalog["postal_communes"])))
+    return Draw(stock, rules).for_areas(targets).picks().select("target_id", "theme", "slot", "tier", "reference")
 
 
 def allocate_mostly_local(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Draw packs that are three quarters local, so that each representative also reads voices from elsewhere."""
     catalog = Catalog(spark, data_dir)
-    return sharing.mostly_local(catalog["contributions"], catalog.registers(), rules)
+    return sharing.mostly_local(catalog.on_offer(), catalog.registers(), rules)
 
 
 def exclusive_draw(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Deal each representative a further pack from what nobody has been given, each contribution to one reader."""
     catalog = Catalog(spark, data_dir)
-    return sharing.exclusive_packs(catalog["contributions"], catalog["ledger"], catalog["recipients"], rules)
+    return sharing.exclusive_packs(catalog.on_offer(), catalog["ledger"], catalog["recipients"], rules)
 
 
 def whole_corpus_reading_plan(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Give every contribution exactly one representative as its reader, a local one where there is any."""
     catalog = Catalog(spark, data_dir)
-    return sharing.whole_corpus_plan(catalog.spread("contributions"), catalog.registers(), rules)
+    return sharing.whole_corpus_plan(catalog.on_offer(catalog.spread("contributions")), catalog.registers(), rules)
 
 
 def disjoint_local_allocation(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Have as many different contributions read locally as the quota allows, each by a single representative."""
     catalog = Catalog(spark, data_dir)
-    return sharing.disjoint_local(catalog["contributions"], catalog.registers(), rules)
+    return sharing.disjoint_local(catalog.on_offer(), catalog.registers(), rules)
 
 
 def recipient_supply(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Show how many local contributions each representative can still get in each theme."""
     catalog = Catalog(spark, data_dir)
-    return supply.recipient_supply(catalog["contributions"], catalog["ledger"], catalog.registers(), rules)
+    return supply.recipient_supply(catalog.on_offer(), catalog["ledger"], catalog.registers(), rules)
 
 
 def area_supply(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Show which areas can fill a chapter by themselves, which need their department, and which fall short."""
     catalog = Catalog(spark, data_dir)
-    return supply.area_supply(catalog["contributions"], catalog["postal_communes"], rules)
+    return supply.area_supply(catalog.on_offer(), catalog["postal_communes"], rules)
 
 
 def neighbour_fallback_reach(spark: SparkSession, data_dir: Folders, rules: DrawRules = DEFAULT_RULES) -> DataFrame:
     """Find how many rings of neighbouring districts would fill each chapter without a national fallback."""
     catalog = Catalog(spark, data_dir)
-    return supply.neighbour_reach(catalog["contributions"], catalog.registers(), rules)
+    return supply.neighbour_reach(catalog.on_offer(), catalog.registers(), rules)

@@ -1,5 +1,6 @@
 """Loading delivered files into stored tables, and merging later deliveries into them."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,19 @@ from readingpacks.functions.forms import FORM_FIELDS, response_count
 from readingpacks.operators import participation
 from readingpacks.operators.corpus import with_size
 from readingpacks.operators.geography import Registers
-from readingpacks.operators.merging import in_load_order, with_outcome
+from readingpacks.operators.merging import brings_news, in_load_order, with_outcome
 from readingpacks.scale.concurrency import together
+from readingpacks.scale.joins import measure
 from readingpacks.scale.lineage import checkpoint
-from readingpacks.sources import delimited, deliveries, exports, listing, registers
+from readingpacks.sources import delimited, deliveries, exports, json_ranges, listing, registers
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.quarantine import rejected
 from readingpacks.sources.schemas import REPORT_FIELDS
 from readingpacks.sources.store import Table
 
+_log = logging.getLogger(__name__)
+
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     sizes = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items())
@@ -46,15 +50,46 @@ def ingest_contributions(spark: SparkSession, data_dir: Folders, output_dir: str
     return stored.read().select("record_no", "document_no", *FORM_FIELDS, "responses")
 
 
+def load_large_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load one JSON export file of any size as the table ``contributions``, in the order of the file.
+
+    ``data_dir`` is that file, or a folder that holds nothing else. It is one array of forms, or forms that follow one
+    another, and many tasks share the reading of it. A value that is no object goes to the table's quarantine. If the
+    file is malformed or cut off, none of it is loaded: it is entered in ``rejected_records``, the previous load stays,
+    and the result is empty.
+    """
+    database, export = Database(spark, output_dir), Location(spark, data_dir)
+    table, file_name = database.table("contributions"), F.lit(export.path).alias("file_name")
+    values, sound, damage = json_ranges.split_exports(export)
+    if len(sound) + len(damage) > 1:
+        raise ValueError(f"{export.path} holds several files; import_deliveries loads those")
+    if sound:
+        records = values.selectExpr("place AS record_no", "NULL AS exported_at", "payload").select("*", file_name)
+        loaded = table.replace(with_size(exports.read_forms(records).withColumn("load_no", F.col("record_no")))).read()
+    else:
+        reason = next(iter(damage.values()), "no JSON value")
+        _log.warning("%s was not loaded: %s", export.path, reason)
+        rejection = spark.range(1).select(file_name, F.lit(None), F.lit(reason), F.lit(None))
+        database.table("rejected_records").append(rejection.toDF("file_name", "record_no", "reason", "content"))
+        loaded = table.read().limit(0)
+    return loaded.select(F.col("load_no").alias("place"), *FORM_FIELDS, "responses")
+
+
 def extract_authors(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Store and export the distinct ``authors`` of the gzipped CSV exports; unusable files go to the quarantine."""
-    authors = delimited.read_authors(Catalog(spark, data_dir).spread("csv_files"))
+    """Store and export the distinct ``authors`` of the gzipped CSV exports; unusable files go to the quarantine.
+
+    Without a table ``csv_files``, the files in the data folder's ``authors/`` are read where they lie.
+    """
+    authors = delimited.read_authors(Catalog(spark, data_dir).csv_files())
     return Database(spark, output_dir).store_and_export("authors", authors)
 
 
 def load_annotations(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Replace the table ``annotations`` by the volunteers' CSV files; bad records go to its quarantine."""
-    annotations = delimited.read_annotations(Catalog(spark, data_dir).spread("csv_files"))
+    """Replace the table ``annotations`` by the volunteers' CSV files; bad records go to its quarantine.
+
+    Without a table ``csv_files``, the files in the data folder's ``annotations/`` are read where they lie.
+    """
+    annotations = delimited.read_annotations(Catalog(spark, data_dir).csv_files())
     return Database(spark, output_dir).table("annotations").replace(annotations).read()
 
 
@@ -113,23 +148,29 @@ def scrape_meeting_listing(spark: SparkSession, data_dir: Folders, output_dir: s
     return links
 
 
-def _merge(table: Table, incoming: DataFrame, key: str) -> DataFrame:
-    before = table.read()
-    return with_outcome(table.upsert(incoming).read(), before, incoming, key)
+def own_corpus(catalog: Catalog, database: Database) -> Table:
+    """The database's ``contributions``, which start as the current versions of the catalog's."""
+    return database.table("contributions").create_if_missing(lambda: with_size(catalog.with_origins("contributions")))
 
 
 def merge_contribution_exports(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Upsert the exported forms into the stored ``contributions``, leaving the newest version of each.
 
     The first run starts that table from the input's contributions. The exports pass through the table
-    ``incoming_contributions``, whose quarantine keeps bad payloads and forms without a public number.
+    ``incoming_contributions``, whose quarantine keeps bad payloads and forms without a public number. Forms that were
+    erased from this output are left out.
     """
     catalog, database = Catalog(spark, data_dir), Database(spark, output_dir)
     forms = exports.read_forms(catalog.spread("export_records"), need_reference=True)
-    incoming = database.table("incoming_contributions").replace(forms).read()
-    stored = database.table("contributions").create_if_missing(lambda: with_size(catalog["contributions"]))
-    last_load = stored.read().agg(F.max("load_no")).first()[0] or 0
-    return _merge(stored, with_size(in_load_order(incoming, incoming, last_load)), "reference").select(
+    if (erasures := database.table("erasures")).exists():
+        forms = measure(erasures.read().select("reference").distinct()).exclude(forms, "reference")
+    arrivals = database.table("incoming_contributions")
+    incoming, stored = together(spark, lambda: arrivals.replace(forms).read(), lambda: own_corpus(catalog, database))
+    before, versions = stored.read(), stored.unmerged()
+    if len(stored.versions.current()) == 1 or brings_news(incoming, versions):
+        last_load = versions.agg(F.max("load_no")).first()[0] or 0
+        stored.upsert(with_size(in_load_order(incoming, incoming, last_load)))
+    return with_outcome(stored.read(), before, incoming, "reference").select(
         "reference",
         "contribution_id",
         "title",
@@ -146,7 +187,8 @@ def merge_meeting_docs(spark: SparkSession, data_dir: Folders, output_dir: str |
     catalog = Catalog(spark, data_dir)
     scraped = checkpoint(listing.read_report_links(catalog.spread("listing_pages")))
     stored = Database(spark, output_dir).table("meeting_docs").create_if_missing(lambda: catalog["meeting_docs"])
-    merged = _merge(stored, scraped, "url")
+    before = stored.read()
+    merged = with_outcome(stored.upsert(scraped).read(), before, scraped, "url")
     return merged.select("url", "postcode", "town", "meeting_date", "organiser", "doc", "outcome")
 
 
@@ -158,7 +200,7 @@ def strip_value_fields(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def rejected_inputs(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count, per delivered file and reason, what a load would set aside, so that it can be asked for again."""
     catalog = Catalog(spark, data_dir)
-    csv_files = catalog.spread("csv_files")
+    csv_files = catalog.csv_files()
     screened = {
         "contributions": exports.read_forms(catalog.spread("export_records"), need_reference=True),
         "authors": delimited.read_authors(csv_files),

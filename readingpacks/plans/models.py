@@ -87,7 +87,7 @@ def varied_pack_selection(spark: SparkSession, data_dir: Folders, rules: DrawRul
     """
     catalog = Catalog(spark, data_dir)
     bags = topics.word_bags(corpus.free_text_answers(catalog.spread("contributions")))
-    concerns = corpus.drawable(catalog["contributions"], "postcode", rules=rules).join(
+    concerns = corpus.drawable(catalog.on_offer(), "postcode", rules=rules).join(
         topics.topics_raised(topics.assign(topics.learn(bags, rules.seed), bags)), "reference", "left"
     )
     return sharing.varied_packs(concerns, catalog.registers(), rules)

@@ -11,7 +11,7 @@ from readingpacks.operators import geography, ledger, rendering
 from readingpacks.operators.changes import version_digest
 from readingpacks.operators.corpus import current_with_theme
 from readingpacks.operators.covers import recipient_covers
-from readingpacks.operators.draw import Allocation, Draw
+from readingpacks.operators.draw import Allocation, Draw, recipient_queue
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import Measured, Salting, lookup, measure
@@ -30,7 +30,7 @@ def pack_status() -> Column:
 
 
 class PackRun:
-    """One set of inputs and one output folder. The output's ledger is used if it has one, and else the input's.
+    """One set of inputs and one output folder. The output's own ledger, corpus and other tables come first.
 
     Attributes:
         finished_before: the packs that were finished when the run began.
@@ -45,23 +45,23 @@ class PackRun:
         template: PackTemplate = DEFAULT_TEMPLATE,
         only: Collection[str] | None = None,
     ) -> None:
-        self.database, self.catalog = Database(spark, output_dir), Catalog(spark, data_dir)
+        self.database = Database(spark, output_dir)
+        self.catalog = Catalog(spark, Catalog(spark, data_dir).after(self.database))
         self.contributions = self.catalog["contributions"]
-        self._books = Catalog(spark, self.catalog.after(self.database))
-        self.shelf = Shelf(self.database, self._books.withdrawn())
+        self.shelf = Shelf(self.database, self.catalog.stored_ledger())
         self.finished_before = self.shelf.finished()
-        self._spark, self._rules, self._template = spark, rules, template
+        self._spark, self.rules, self._template = spark, rules, template
         self._only = None if only is None else sorted(set(only))
 
     def pending(self, targets: DataFrame) -> Measured:
         """The requested ``targets`` that have no finished pack. One finished under another quota is an error."""
         quotas = self.finished_before.select("target_id", "quota")
         chosen = self._chosen(targets).join(quotas, "target_id", "left")
-        not_done = measure(chosen.where(~F.col("quota").eqNullSafe(self._rules.quota)), other=F.max("quota"))
+        not_done = measure(chosen.where(~F.col("quota").eqNullSafe(self.rules.quota)), other=F.max("quota"))
         if (other := not_done.figures["other"]) is not None:
             raise ValueError(
                 f"{self.database.location.path} has finished packs with a quota of {other}; "
-                f"write packs with a quota of {self._rules.quota} to another folder"
+                f"write packs with a quota of {self.rules.quota} to another folder"
             )
         return not_done
 
@@ -72,15 +72,18 @@ class PackRun:
     def own_ledger(self) -> DataFrame:
         """The entries of the output's ledger, which starts as a copy of the input's."""
         if not self.database.ledger.exists():
-            self.database.ledger.start(self._books["ledger"], self._books.withdrawn())
+            original = self.catalog.stored_ledger()
+            self.database.ledger.start(self.catalog["ledger"], original and original.standing())
         return self.database.ledger.read()
 
-    def start_draw(self, withdrawing: DataFrame | None = None) -> Draw:
-        """A draw that continues the output's ledger, as it will be after ``withdrawing`` any further references."""
-        entries, withdrawn = self.own_ledger(), self.database.ledger.withdrawn()
-        if withdrawing is not None:
-            withdrawn = withdrawing if withdrawn is None else withdrawn.union(withdrawing)
-        return Draw(self.contributions, self._rules, entries, self.database.ledger.last_entry(), withdrawn)
+    def start_draw(self, news: DataFrame | None = None) -> Draw:
+        """A draw that continues the output's ledger, as it will be once any ``news`` of standings are recorded."""
+        entries = self.own_ledger()
+        return Draw(self.catalog.stock(self.rules, news), self.rules, entries, self.database.ledger.last_entry())
+
+    def recipient_queue(self, registers: geography.Registers) -> DataFrame:
+        """The representatives as a draw needs them."""
+        return recipient_queue(self.catalog.heard_postcodes(self.rules), registers)
 
     def new_entries(self, draw: Draw, *allocations: Allocation) -> DataFrame | None:
         """All picks as rows of the ledger, or None if there are none."""
@@ -94,10 +97,10 @@ class PackRun:
 
     def recorded(self, *measures: Column) -> tuple[DataFrame, DataFrame]:
         """What every target of the ledger holds, with ``measures`` of it, and the sizes of their packs."""
-        entries = self._books["ledger"]
+        entries = self.catalog["ledger"]
         held = ledger.holdings(entries, current_with_theme(self.contributions, *measures))
         contents = checkpoint(held.withColumnRenamed("entry_no", "place"))
-        return contents, checkpoint(ledger.pack_sizes(entries, contents, self._rules.quota))
+        return contents, checkpoint(ledger.pack_sizes(entries, contents, self.rules.quota))
 
     def recipient_cover_text(self, registers: geography.Registers) -> DataFrame:
         """The cover of each representative."""
@@ -124,21 +127,22 @@ class PackRun:
         entries = measure(theirs.select("target_id", "theme", "place", "load_no"))
         if not entries.n_rows:
             return
-        needed = measure(entries.at_once().select("load_no").distinct()).fetch(self.contributions, "load_no")
+        needed = measure(entries.at_once().select("load_no").distinct()).fetch(self.catalog.all_versions(), "load_no")
         versions = needed.hint("rebalance").select("*", version_digest())
         minutes = reading_minutes(F.col("weighted_words")).alias("minutes")
         rendered = rendering.render_blocks(versions, self._template.block)
         with Scratch(self._spark) as scratch:
             kept = rendered.select("load_no", "reference", "digest", minutes, "block")
-            rendered, covers = together(self._spark, lambda: scratch.stage(kept), cover_text)
-            by_load = Salting(entries.rows, ["load_no"], at_most=entries.n_rows // self._rules.pack_size)
+            rendered, covers, last = together(self._spark, lambda: scratch.stage(kept), cover_text, self._last_entry)
+            by_load = Salting(entries.rows, ["load_no"], at_most=entries.n_rows // self.rules.pack_size)
             blocks = by_load.join(entries.rows, rendered, spread_by="target_id")
             shown = F.struct("theme", "place", F.struct("reference", "digest").alias("version"))
             summaries = blocks.groupBy("target_id").agg(
-                F.lit(self._rules.quota).alias("quota"),
+                F.lit(self.rules.quota).alias("quota"),
                 F.sum("minutes").alias("reading_minutes"),
                 whole_hours(F.sum("minutes")),
                 F.sort_array(F.collect_list(shown))["version"].alias("contents"),
+                F.lit(last).cast("long").alias("last_entry"),
             )
             records = measure(summaries)
             self.shelf.put(rendering.pack_sections(blocks, records.rows, covers, self._template), records)
@@ -146,8 +150,9 @@ class PackRun:
     def finish_draw(self, draw: Draw, allocation: Allocation, cover_text: CoverText) -> DataFrame:
         """Record a draw, write its complete packs, and return each target's counts, ``status`` and hours."""
         self.record(draw, allocation)
-        totals = allocation.totals(self._rules.quota)
-        contents = allocation.contents().join(draw.index.select("reference", "load_no"), "reference")
+        totals = allocation.totals(self.rules.quota)
+        places = allocation.contents()
+        contents = places.join(draw.stock.versions(places).drop("theme"), "reference")
         self.write(totals.where("pack_ready"), contents, cover_text)
         return totals.join(self.shelf.finished(), "target_id", "left").select(
             "target_id", "n_kept", "n_local", "n_fallback", pack_status(), "reading_hours"
@@ -165,5 +170,9 @@ class PackRun:
         unknown = self._spark.tvf.explode(F.lit(self._only)).toDF("target_id").join(targets, "target_id", "left_anti")
         return rows.union(unknown.selectExpr("target_id", "0L", *counts, "'unknown'", "NULL"))
 
+    def _last_entry(self) -> int | None:
+        book = self.catalog.stored_ledger()
+        return book and book.last_entry()
+
     def _chosen(self, targets: DataFrame) -> DataFrame:
         return targets if self._only is None else targets.where(F.col("target_id").isin(self._only))

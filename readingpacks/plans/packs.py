@@ -14,8 +14,7 @@ from readingpacks.functions.forms import reading_minutes, whole_hours
 from readingpacks.functions.names import target_kind
 from readingpacks.operators import geography, ledger, rendering
 from readingpacks.operators.corpus import current_with_theme, word_count
-from readingpacks.operators.draw import recipient_queue
-from readingpacks.plans import ingest, statistics
+from readingpacks.plans import indexing, ingest, statistics
 from readingpacks.plans.pack_run import PackRun, pack_status
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.concurrency import together
@@ -37,7 +36,7 @@ def top_up_ledger(
     registers = run.catalog.registers()
     queue, areas = together(
         spark,
-        lambda: run.pending(recipient_queue(run.contributions, registers)),
+        lambda: run.pending(run.recipient_queue(registers)),
         lambda: run.pending(geography.areas(registers.postal_communes)),
     )
     draw = run.start_draw()
@@ -66,7 +65,7 @@ def recipient_packs(
     everyone = geography.recipient_keys(registers.recipients)
     if not run.has_work(everyone):
         return run.report(everyone)
-    draw, queue = together(spark, run.start_draw, lambda: run.pending(recipient_queue(run.contributions, registers)))
+    draw, queue = together(spark, run.start_draw, lambda: run.pending(run.recipient_queue(registers)))
     allocation = draw.for_recipients(queue, registers)
     return run.report(everyone, run.finish_draw(draw, allocation, lambda: lookup(run.recipient_cover_text(registers))))
 
@@ -128,7 +127,7 @@ def resume_packs(
 
 def _local_figures(catalog: Catalog, rules: DrawRules) -> DataFrame:
     """Per target, its candidates of the first tier, and how many of its recorded picks are and are not among them."""
-    index = checkpoint(current_with_theme(catalog["contributions"], "postcode", "payload_chars"))
+    index = checkpoint(current_with_theme(catalog.on_offer(), "postcode", "payload_chars"))
     supply = index.where(F.col("payload_chars") < rules.max_chars).groupBy("postcode")
     supply = checkpoint(supply.agg(F.count("*").alias("n_candidates"), F.sum("payload_chars").alias("candidate_chars")))
     areas = supply.select(F.explode(enclosing_areas(F.col("postcode"))).alias("target_id"), "postcode")
@@ -152,7 +151,7 @@ def packs_from_raw_sources(
     """Prepare a database from the delivered files, and produce the packs of all representatives and areas in it.
 
     With ``only``, just those keys are served, and a database that is prepared already is not loaded again. The draw
-    then goes by stored sizes, the covers by stored ranks, and text is read only for the contributions that are drawn.
+    then goes by the postcode index, the covers by stored ranks, and text is read only for what is drawn.
     """
     database = Database(spark, output_dir)
     root, folders = database.location.path, Catalog(spark, data_dir).after(database)
@@ -161,6 +160,8 @@ def packs_from_raw_sources(
         ingest.prepare_database(spark, data_dir, root)
     people = places = None
     if only is not None:
+        if prepared.postcode_index(rules) is None:
+            indexing.build_postcode_index(spark, folders, root, rules)
         people, places = [key for key in only if "," in key], [key for key in only if "," not in key]
     outcomes = recipient_packs(spark, folders, root, rules, template, people).union(
         area_packs(spark, folders, root, rules, template, places)

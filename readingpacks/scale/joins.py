@@ -54,6 +54,13 @@ class Measured:
             return large.join(self.for_join(), key, "left_semi")
         return self.sift(large, key)[0]
 
+    def exclude(self, large: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows of ``large`` whose ``key`` is not here. Hardly any of them are shuffled."""
+        if self.is_small:
+            return large.join(self.for_join(), key, "left_anti").select(*large.columns)
+        doubtful, clear = self.sift(large, key)
+        return clear.unionByName(doubtful.join(self.for_join(), key, "left_anti"))
+
     def sift(self, large: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Split ``large`` by a Bloom filter into the rows whose ``key`` may be here, and those whose key is not."""
         n_blocks = min(self.n_rows // _KEYS_PER_BLOCK + 1, MAX_BLOOM_BLOCKS)

@@ -6,13 +6,19 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readingpacks.operators import standing
 from readingpacks.operators.geography import Registers
 from readingpacks.operators.merging import EXPORT_ORDER, newest_contributions, newest_reports
+from readingpacks.operators.stock import IndexedStock, ScannedStock, Stock
+from readingpacks.rules import DrawRules
+from readingpacks.scale.joins import measure
 from readingpacks.scale.lineage import fresh_folder, no_rows
+from readingpacks.sources import deliveries
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.ledger import Ledger
+from readingpacks.sources.postcode_index import PostcodeIndex
 from readingpacks.sources.schemas import INPUTS, STORED
-from readingpacks.sources.store import CsvExport, Merge, Table
+from readingpacks.sources.store import CsvExport, Merge, Table, Versions
 
 Folders = str | PathLike | Sequence[str | PathLike]
 
@@ -32,6 +38,7 @@ class Database:
     def __init__(self, spark: SparkSession, root: str | PathLike | None = None) -> None:
         self.location = Location(spark, root or fresh_folder(spark))
         self.ledger = Ledger(self.location / "ledger")
+        self.postcode_index = PostcodeIndex(self.location / "postcode_index")
 
     def table(self, name: str, merge: Merge | None = None) -> Table:
         """One of the tables in :data:`readingpacks.sources.schemas.STORED`."""
@@ -58,21 +65,43 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, folders: Folders) -> None:
         self.spark = spark
-        self._folders = [folders] if isinstance(folders, (str, PathLike)) else list(folders)
+        self.folders = [folders] if isinstance(folders, (str, PathLike)) else list(folders)
 
     def __getitem__(self, name: str) -> DataFrame:
+        rows = self.with_origins(name)
+        return rows.drop(*EXPORT_ORDER) if name == "contributions" else rows
+
+    def with_origins(self, name: str) -> DataFrame:
+        """A table with all its columns. If a job stored it, they tell which export or page each row came from."""
         match self._source(name):
             case Table() as stored:
-                return stored.read().drop(*EXPORT_ORDER) if name == "contributions" else stored.read()
+                return stored.read()
             case Location() as plain:
                 return self.spark.read.schema(INPUTS[name]).parquet(plain.path)
         if name in _EMPTY_AT_FIRST:
             return no_rows(self.spark, INPUTS[name])
         raise self._missing(name)
 
+    def or_empty(self, name: str) -> DataFrame:
+        """An input table that a job can do without."""
+        return no_rows(self.spark, INPUTS[name]) if self._source(name) is None else self[name]
+
+    def all_versions(self) -> DataFrame:
+        """Every stored version of the contributions. Filters reach the files even where merges are pending."""
+        source = self._source("contributions")
+        return source.unmerged() if isinstance(source, Table) else self["contributions"]
+
+    def csv_files(self) -> DataFrame:
+        """The table ``csv_files``, or else a listing of the files in a folder of deliveries, to be read in place."""
+        if self._source("csv_files") is None:
+            for folder in self.folders:
+                if (listed := deliveries.csv_files(Location(self.spark, folder), in_place=True)) is not None:
+                    return listed
+        return self.spread("csv_files")
+
     def after(self, database: Database) -> list[str | PathLike]:
         """The folders in which an output's own tables come before these inputs."""
-        return [database.location.path, *self._folders]
+        return [database.location.path, *self.folders]
 
     def spread(self, name: str) -> DataFrame:
         """A table for heavy work on every row. If it is too small for its scan to use all cores, it is dealt out."""
@@ -82,7 +111,7 @@ class Catalog:
 
     def stream(self, name: str) -> DataFrame:
         """A plain table as a stream of its Parquet files, in batches of at most ``MAX_BYTES_PER_BATCH``."""
-        for folder in self._folders:
+        for folder in self.folders:
             location = Location(self.spark, folder)
             if (location / f"{name}.parquet").exists():
                 reader = self.spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
@@ -99,32 +128,79 @@ class Catalog:
         """The three registers that lead from a postcode to a representative."""
         return Registers(self["recipients"], self["district_communes"], self["postal_communes"])
 
-    def withdrawn(self) -> DataFrame | None:
-        """The references that were withdrawn from the ledger, or None if there are none."""
+    def stored_ledger(self) -> Ledger | None:
+        """The ledger, unless it is a plain table, which knows of no withdrawals."""
         source = self._source("ledger")
-        return source.withdrawn() if isinstance(source, Ledger) else None
+        return source if isinstance(source, Ledger) else None
+
+    def standing(self) -> DataFrame | None:
+        """All requests and notices that were applied to the ledger or to the postcode index, or None without any."""
+        book, of_index = self.stored_ledger(), self._source("standing")
+        return standing.merged(book and book.standing(), of_index.read() if isinstance(of_index, Table) else None)
+
+    def withdrawn(self) -> DataFrame | None:
+        """The references that are withdrawn by that standing."""
+        return standing.withdrawn(self.standing())
+
+    def on_offer(self, contributions: DataFrame | None = None) -> DataFrame:
+        """The contributions, or these rows of them, without the withdrawn ones. Every pool starts from here."""
+        rows, withdrawn = self["contributions"] if contributions is None else contributions, self.withdrawn()
+        return rows if withdrawn is None else measure(withdrawn).exclude(rows, "reference")
+
+    def stock(self, rules: DrawRules, news: DataFrame | None = None) -> Stock:
+        """What a draw chooses from, once any ``news`` of standings are recorded too."""
+        withdrawn = standing.withdrawn(standing.merged(self.standing(), news))
+        index = self.postcode_index(rules)
+        if index is None or (news is not None and not news.where(~standing.is_withdrawn()).isEmpty()):
+            return ScannedStock(self["contributions"], rules.max_chars, withdrawn)
+        return IndexedStock(index, self["contributions"], withdrawn)
+
+    def heard_postcodes(self, rules: DrawRules) -> DataFrame:
+        """Each ``postcode`` that has an author. A postcode index comes with a table of them."""
+        if self.postcode_index(rules) is not None:
+            return self["heard_postcodes"]
+        return self["contributions"].dropna(subset="author_id").select("postcode").distinct()
 
     def vouch_for(self, ranks: Table) -> None:
         """Note beside the newly stored ``ranks`` that they were computed from these tables as they are now."""
-        if (receipt := self._receipt(ranks)) is not None:
+        if (receipt := self._receipt(ranks.versions, _RANKED_TABLES)) is not None:
             receipt.touch()
 
     def ranks(self) -> DataFrame | None:
         """The stored ranks, if they were computed from these tables as they are now."""
         stored = self._source("ranks")
-        receipt = self._receipt(stored) if isinstance(stored, Table) else None
+        receipt = self._receipt(stored.versions, _RANKED_TABLES) if isinstance(stored, Table) else None
         return stored.read() if receipt is not None and receipt.exists() else None
 
-    def _receipt(self, ranks: Table) -> Location | None:
+    def vouch_for_index(self, index: PostcodeIndex, rules: DrawRules) -> None:
+        """Note beside the ``index`` that it agrees with this corpus as it is now."""
+        if (receipt := self._index_receipt(index, rules)) is not None and not receipt.exists():
+            receipt.touch()
+
+    def postcode_index(self, rules: DrawRules) -> PostcodeIndex | None:
+        """The first folder's index, if it agrees with this corpus as it is now and with the size limit."""
+        indexes = (Database(self.spark, folder).postcode_index for folder in self.folders)
+        index = next(filter(PostcodeIndex.exists, indexes), None)
+        receipt = index and self._index_receipt(index, rules)
+        return index if receipt is not None and receipt.exists() else None
+
+    def _index_receipt(self, index: PostcodeIndex, rules: DrawRules) -> Location | None:
+        """A draw can leave out what was withdrawn after the index was made, but cannot add what was reinstated."""
+        book = self.stored_ledger()
+        reinstatements = [part.path for part in book.reinstating_parts()] if book else []
+        return self._receipt(index.versions, ["contributions"], str(rules.max_chars), *reinstatements)
+
+    def _receipt(self, derived: Versions, tables: Sequence[str], *conditions: str) -> Location | None:
         """Only stored tables have versions to name. A plain one may have changed in place."""
-        sources = [self._source(name) for name in _RANKED_TABLES]
+        sources = [self._source(name) for name in tables]
         if not all(isinstance(source, Table) for source in sources):
             return None
-        versions = "\n".join(version.path for source in sources for version in source.versions.current())
-        return ranks.versions.current()[-1] / f"from-{sha256(versions.encode()).hexdigest()}"
+        versions = [version.path for source in sources for version in source.versions.current()]
+        digest = sha256("\n".join([*versions, *conditions]).encode()).hexdigest()
+        return derived.current()[-1] / f"from-{digest}"
 
     def _source(self, name: str) -> Table | Location | None:
-        for folder in self._folders:
+        for folder in self.folders:
             database = Database(self.spark, folder)
             for source in (database.table(name), database.location / f"{name}.parquet"):
                 if source.exists():
@@ -132,4 +208,4 @@ class Catalog:
         return None
 
     def _missing(self, name: str) -> FileNotFoundError:
-        return FileNotFoundError(f"no table {name!r} in {', '.join(map(str, self._folders))}")
+        return FileNotFoundError(f"no table {name!r} in {', '.join(map(str, self.folders))}")

@@ -1,8 +1,9 @@
 """Turning a folder of delivered files into the raw tables that the loading jobs read.
 
 The folder may hold ``registers/``, ``authors/``, ``annotations/``, ``listings/`` and ``exports/``. A file's time of
-last change stands for the time at which it was exported or fetched. Each file is read by one task and may have up
-to 2 GB, except for exports named ``*.jsonl``: they have one value per line, and are split among tasks.
+last change stands for the time at which it was exported or fetched. Small files are read whole, each
+by one task. Exports named ``*.jsonl`` and large JSON files are split among tasks, and large CSV files stay where they
+are, to be streamed when they are loaded. Spark lists no file of zero bytes, so such a file goes unreported.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readingpacks.scale.joins import lookup
@@ -19,8 +20,11 @@ from readingpacks.scale.ranking import total_before
 from readingpacks.scale.tasks import per_partition, per_row
 from readingpacks.sources.exports import top_level_values
 from readingpacks.sources.filesystem import Location
+from readingpacks.sources.json_ranges import MAX_VALUE_BYTES, file_key, split_exports
 from readingpacks.sources.schemas import INPUTS
 
+MAX_BYTES_READ_WHOLE = 32 << 20
+
 _LINES_SUFFIX = ".jsonl"
 
 
@@ -37,7 +41,7 @@ def _files(folder: Location) -> DataFrame:
         F.row_number().over(Window.orderBy(*by_age)).cast("long").alias("file_no"),
         total_before("length", [], by_age).alias("bytes_before"),
     )
-    return files.withColumn("uri", F.col("_metadata.file_path")).join(lookup(listing), "path")
+    return files.select("*", F.col("_metadata.file_path").alias("uri"), file_key()).join(lookup(listing), "path")
 
 
 def _values_of_file(bytes_before: int, file_name: str, exported_at: datetime, content: bytes) -> Iterator[tuple]:
@@ -52,10 +56,30 @@ def _numbered_lines(lines: Iterator[tuple]) -> Iterator[tuple]:
             yield uri, number, line
 
 
+def _is_large_json(path: str, n_bytes: str) -> Column:
+    return ~F.col(path).endswith(_LINES_SUFFIX) & (F.col(n_bytes) > MAX_BYTES_READ_WHOLE)
+
+
+def _large_export_records(folder: Location, files: DataFrame) -> DataFrame:
+    """A damaged file is read whole after all, to save the values that can be saved. One too large for that is lost."""
+    values, _, damage = split_exports(folder, _is_large_json("_metadata.file_path", "_metadata.file_size"))
+    origin = ["file_name", "modificationTime"]
+    listing = lookup(files.select("file", "path", "length", "bytes_before", *origin))
+    records = values.join(listing, "file").select(F.col("bytes_before") + F.col("place"), *origin, "payload")
+    damaged, is_beyond_repair = listing.where(F.col("file").isin(list(damage))), F.col("length") > MAX_VALUE_BYTES
+    records = records.union(damaged.where(is_beyond_repair).select(F.col("bytes_before") + 1, *origin, F.lit(None)))
+    if paths := [Location(folder.spark, file.path).as_pattern() for file in damaged.where(~is_beyond_repair).collect()]:
+        contents = folder.spark.read.format("binaryFile").load(paths).select("path", "content")
+        whole = contents.join(listing, "path").select("bytes_before", *origin, "content")
+        records = records.union(per_row(whole, _values_of_file, INPUTS["export_records"]))
+    return records
+
+
 def _export_records(folder: Location) -> DataFrame:
     """Each file or block numbers its values on from the bytes before it: unique and in order, without a shuffle."""
     files, origin = _files(folder), ["file_name", "modificationTime"]
-    whole = files.where(~F.col("path").endswith(_LINES_SUFFIX)).select("bytes_before", *origin, "content")
+    small = files.where(~F.col("path").endswith(_LINES_SUFFIX) & (F.col("length") <= MAX_BYTES_READ_WHOLE))
+    whole, large = small.select("bytes_before", *origin, "content"), files.where(_is_large_json("path", "length"))
     lines = (
         folder.spark.read.text(folder.path, pathGlobFilter=f"*{_LINES_SUFFIX}", recursiveFileLookup=True)
         .where(F.col("value") != "")
@@ -66,20 +90,30 @@ def _export_records(folder: Location) -> DataFrame:
         .join(lookup(files.select("uri", "bytes_before", *origin)), "uri")
         .select(F.col("bytes_before") + F.col("number"), *origin, "payload")
     )
-    return per_row(whole, _values_of_file, INPUTS["export_records"]).union(of_lines)
+    records = per_row(whole, _values_of_file, INPUTS["export_records"]).union(of_lines)
+    return records if large.isEmpty() else records.union(_large_export_records(folder, large))
+
+
+def csv_files(deliveries: Location, in_place: bool = False) -> DataFrame | None:
+    """The delivered CSV files, if any, with their ``uri``. Unless read ``in_place``, small ones have content."""
+    if not (kinds := [kind for kind in ("authors", "annotations") if (deliveries / kind).exists()]):
+        return None
+    first_id = F.col("file_no") * len(kinds)
+    of_kinds = (
+        _files(deliveries / kind).withColumns({"kind": F.lit(kind), "file_id": first_id + place})
+        for place, kind in enumerate(kinds)
+    )
+    files = reduce(DataFrame.union, of_kinds)
+    is_copied = F.lit(not in_place) & (F.col("length") <= MAX_BYTES_READ_WHOLE)
+    return files.where(is_copied).union(files.where(~is_copied).withColumn("content", F.lit(None)))
 
 
 def raw_tables(deliveries: Location) -> Iterator[tuple[str, DataFrame]]:
     """The name and rows of each raw table for which ``deliveries`` has files."""
     if (registers := deliveries / "registers").exists():
         yield "registry_files", _files(registers)
-    if kinds := [kind for kind in ("authors", "annotations") if (deliveries / kind).exists()]:
-        first_id = F.col("file_no") * len(kinds)
-        of_kinds = (
-            _files(deliveries / kind).withColumns({"kind": F.lit(kind), "file_id": first_id + place})
-            for place, kind in enumerate(kinds)
-        )
-        yield "csv_files", reduce(DataFrame.union, of_kinds)
+    if (delimited := csv_files(deliveries)) is not None:
+        yield "csv_files", delimited
     if (listings := deliveries / "listings").exists():
         html = F.make_valid_utf8(F.col("content").cast("string"))
         pages = _files(listings).select("file_no", "uri", "modificationTime", html)

@@ -1,51 +1,80 @@
-"""The stored ledger, with the contributions that were withdrawn from it."""
+"""The stored ledger, with the withdrawals and reinstatements that were applied to it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readingpacks.operators import standing
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.schemas import STORED
 from readingpacks.sources.store import ROWS, Table
 
-_WITHDRAWN, _REMOVALS = "withdrawn", "removals"
+_STANDING, _REINSTATED, _REMOVALS = "withdrawn", "reinstated", "removals"
+_ALL_ENTRIES = 2**63 - 1
 
 
 class Ledger(Table):
-    """Entries are only ever appended. A withdrawal is a part that also names references, whose entries it hides.
+    """Entries are only ever appended. A part may also change the standing of references, and so hide their entries.
 
-    The part holds the replacements as well, so that one marker makes all of it count.
+    That part holds the replacements as well, so that one marker makes all of it count. A reinstatement notes the
+    ledger's last entry as ``last_removed``: entries up to there stay hidden, and later draws count again.
     """
 
     def __init__(self, location: Location) -> None:
         super().__init__(location, STORED["ledger"])
 
     def read(self) -> DataFrame:
-        """The entries that have not been withdrawn."""
-        entries, withdrawn = super().read(), self.withdrawn()
-        if withdrawn is None:
+        """The entries that no withdrawal has removed."""
+        entries, removed = super().read(), self.removed()
+        if removed is None:
             return entries
-        return entries.join(withdrawn, "reference", "left_anti").select(*entries.columns)
+        is_removed = (F.col("reference") == F.col("removed")) & (F.col("entry_no") <= F.col("last_removed"))
+        return entries.join(removed, is_removed, "left_anti")
+
+    def targets(self) -> DataFrame:
+        """Each ``target_id`` that ever had an entry."""
+        return super().read().select("target_id").distinct()
 
     def last_entry(self) -> int:
-        """The highest number that was ever given to an entry, 0 without any."""
-        return super().read().agg(F.max("entry_no")).first()[0] or 0
+        """The highest number that was ever given to an entry, here or in the ledger that this is a copy of; else 0."""
+        numbers = super().read().select("entry_no")
+        if (known := self.standing()) is not None:
+            numbers = numbers.union(known.select("last_removed"))
+        return numbers.agg(F.max("entry_no")).first()[0] or 0
+
+    def standing(self) -> DataFrame | None:
+        """The standing of each reference that a request or notice named, or None if none ever did."""
+        if not (parts := self._parts_with(_STANDING)):
+            return None
+        # Ledgers from before reinstatements existed hold nothing but the withdrawn references.
+        return standing.merged(self._scan(parts, _STANDING, STORED["standing"]).fillna({"is_requested": True}))
 
-    def withdrawn(self) -> DataFrame | None:
-        """Each withdrawn ``reference`` once, or None if there never was a withdrawal."""
-        parts = [part for part in self.versions.current() if (part / _WITHDRAWN).exists()]
-        return self._scan(parts, _WITHDRAWN, "reference string") if parts else None
+    def removed(self) -> DataFrame | None:
+        """Each reference that was ever ``removed``, with the ``last_removed`` of the entries that it may have."""
+        if (known := self.standing()) is None:
+            return None
+        last_removed = F.when(standing.is_withdrawn(), _ALL_ENTRIES).otherwise(F.col("last_removed"))
+        return known.select("reference", last_removed).toDF("removed", "last_removed").dropna()
 
     def removals(self) -> DataFrame:
         """What each target has lost to withdrawals, and what it got instead."""
         return self._scan(self.versions.current(), _REMOVALS, STORED["removals"])
 
-    def start(self, entries: DataFrame, withdrawn: DataFrame | None) -> None:
-        """Begin as a copy of another ledger."""
-        self._commit(True, {ROWS: self._conform(entries), _WITHDRAWN: withdrawn})
+    def reinstating_parts(self) -> list[Location]:
+        """The parts that made a withdrawn reference drawable again."""
+        return self._parts_with(_REINSTATED)
+
+    def start(self, entries: DataFrame, known: DataFrame | None) -> None:
+        """Begin as a copy of another ledger, with the standing that is ``known`` there."""
+        self._commit(True, {ROWS: self._conform(entries), _STANDING: known})
+
+    def amend(
+        self, news: DataFrame, reinstated: DataFrame | None, removals: DataFrame | None, replacements: DataFrame | None
+    ) -> None:
+        """Record new standings, the references ``reinstated`` by them, their ``removals``, and replacements."""
+        self._commit(False, {_STANDING: news, _REINSTATED: reinstated, _REMOVALS: removals, ROWS: replacements})
 
-    def withdraw(self, references: DataFrame, removals: DataFrame, replacements: DataFrame | None) -> None:
-        """Record newly withdrawn ``references``, the ``removals`` that they cause, and new entries in their places."""
-        self._commit(False, {_WITHDRAWN: references, _REMOVALS: removals, ROWS: replacements})
+    def _parts_with(self, section: str) -> list[Location]:
+        return [part for part in self.versions.current() if (part / section).exists()]
 
     def _commit(self, full: bool, sections: dict[str, DataFrame | None]) -> None:
         with self.versions.writing(full) as folder:

@@ -32,6 +32,7 @@ INPUTS = {
     "recipients": _text(*RECIPIENT_FIELDS),
     "departments": _text("dept", "dept_name"),
     "withdrawals": "request_no bigint, reference string, withdrawn_at timestamp",
+    "reinstatements": "notice_no bigint, reference string, reinstated_at timestamp",
     "pack_files": "file_no bigint, target_id string, content binary",
 }
 
@@ -42,6 +43,7 @@ ORIGIN_COLUMNS = frozenset({"load_no", "exported_at", "record_no", "document_no"
 STORED = {
     **INPUTS,
     "contributions": f"load_no bigint, {_EXPORT_ORIGIN}, {_FORM}, payload_chars bigint",
+    "csv_files": f"{INPUTS['csv_files']}, uri string",
     "meeting_docs": f"fetched_at timestamp, page_id bigint, link_no int, {_text(*REPORT_FIELDS)}",
     "authors": _text("author_id", "author_type", "postcode"),
     "crosswalk": _text("target_id", *RECIPIENT_FIELDS, "commune", "postcode", "email"),
@@ -53,13 +55,20 @@ STORED = {
     ),
     "finished_packs": (
         "target_id string, folder string, quota int, reading_minutes bigint, reading_hours bigint, "
-        "contents array<struct<reference string, digest binary>>"
+        "contents array<struct<reference string, digest binary>>, last_entry bigint"
     ),
     "pack_index": "url string, n_points bigint, status string, reading_hours bigint, location string",
     "removals": (
         f"{_text('target_id', 'reference', 'theme')}, withdrawn_at timestamp, n_left bigint, "
         "replacement string, tier int, is_local boolean"
     ),
+    "standing": (
+        "reference string, is_requested boolean, withdrawn_at timestamp, reinstated_at timestamp, last_removed bigint"
+    ),
+    "erasures": f"{_text('reference', 'table_name', 'version')}, n_rows bigint",
+    "erasure_leftovers": _text("folder"),
+    "unchecked_files": "file_no bigint, target_id string",
+    "heard_postcodes": _text("postcode"),
     "author_sketches": "department string, day date, authors binary",
     "live_contributions": f"{_EXPORT_ORIGIN}, {_FORM}, n_versions bigint",
     "live_ranks": _RANKS,

@@ -2,22 +2,27 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readingpacks.functions.names import folder_name
-from readingpacks.scale.joins import Measured
+from readingpacks.scale.joins import Measured, measure
 from readingpacks.scale.lineage import no_rows, staged
 from readingpacks.scale.ranking import first_row
 from readingpacks.sources.catalog import Database
+from readingpacks.sources.ledger import Ledger
 from readingpacks.sources.store import Versions
 
 PACKS_PER_INSTALMENT = 50_000
 
 
 def _latest_records(records: DataFrame) -> DataFrame:
-    """A folder's name starts with the number of its instalment."""
-    return first_row(records, ["target_id"], [F.desc("folder")])
+    """A folder's name starts with the number of its instalment. A record without a quota retires that folder."""
+    return first_row(records, ["target_id"], [F.desc("folder"), F.asc_nulls_first("quota")])
+
+
+def _folder_of_file() -> Column:
+    return F.regexp_extract("location", "/(.*)/", 1).alias("folder")
 
 
 class Shelf:
@@ -25,14 +30,14 @@ class Shelf:
 
     That table is written last and is the only way to a document. Whatever a stopped run left half-written is
     therefore never served, and the next run replaces it by a new document. A target's latest record supersedes its
-    earlier ones, and a pack that shows one of the ``withdrawn`` references does not count. Unless they are given,
-    those are the ones in the database's own ledger.
+    earlier ones, which are kept as its history. A pack does not count if it shows a holding that was removed from the
+    ``ledger``, by default the database's own, even if that contribution has been reinstated since.
     """
 
-    def __init__(self, database: Database, withdrawn: DataFrame | None = None) -> None:
+    def __init__(self, database: Database, ledger: Ledger | None = None) -> None:
         self.instalments = Versions(database.location / "packs")
         self._finished = database.table("finished_packs", _latest_records)
-        self._withdrawn = database.ledger.withdrawn() if withdrawn is None else withdrawn
+        self._removed = (ledger or database.ledger).removed()
 
     def is_empty(self) -> bool:
         """Whether no pack was ever finished."""
@@ -40,23 +45,48 @@ class Shelf:
 
     def finished(self) -> DataFrame:
         """``target_id``, ``folder``, ``quota``, reading time and ``contents`` of every finished pack."""
-        packs = self._finished.read()
-        if self._withdrawn is not None:
-            shown = packs.select("target_id", F.explode("contents.reference").alias("reference"))
-            packs = packs.join(shown.join(self._withdrawn, "reference", "left_semi"), "target_id", "left_anti")
+        packs = self._finished.read().dropna(subset="quota")
+        if (spoiled := self._spoiled(packs)) is not None:
+            packs = packs.join(spoiled, "folder", "left_anti").select(*packs.columns)
         return packs.withColumn("folder", F.concat(F.lit(self.instalments.location.path), "folder"))
 
+    def retire(self, targets: DataFrame) -> None:
+        """Let the packs of these targets no longer count as finished."""
+        packs = self._finished.read().dropna(subset="quota").join(targets, "target_id", "left_semi")
+        if (retired := measure(packs.withColumn("quota", F.lit(None).cast("int")))).n_rows:
+            self._finished.append(retired.rows)
+
+    def editions(self) -> DataFrame:
+        """Every document that was ever finished: ``target_id``, ``edition`` from 1, ``folder`` and ``references``.
+
+        ``is_reissued`` tells that the next one has the same references, ``is_spoiled`` that one of them was removed.
+        """
+        packs = self._finished.unmerged().dropna(subset="quota")
+        if (spoiled := self._spoiled(packs)) is None:
+            spoiled = no_rows(packs.sparkSession, "folder string")
+        history, references = Window.partitionBy("target_id").orderBy("folder"), F.col("contents.reference")
+        return packs.join(spoiled.withColumn("is_spoiled", F.lit(True)), "folder", "left").select(
+            "target_id",
+            F.row_number().over(history).alias("edition"),
+            F.substring_index("folder", "/", -2).alias("folder"),
+            references.alias("references"),
+            F.lead(references).over(history).eqNullSafe(references).alias("is_reissued"),
+            F.isnotnull("is_spoiled").alias("is_spoiled"),
+        )
+
     def files(self) -> DataFrame:
         """The ``location`` within the database and the ``content`` of every document, superseded ones too."""
-        spark, folders = self.instalments.location.spark, [folder.path for folder in self.instalments.current()]
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(folders) if folders else no_rows(spark, "path string, content binary")
-        return files.select(F.substring_index("path", "/", -4).alias("location"), "content")
+        return self._listing().select("location", "content")
+
+    def unserved(self) -> DataFrame:
+        """``location``, ``folder`` and ``n_bytes`` of every file on disk that is no finished pack. None is opened."""
+        files = self._listing(*self.instalments.obsolete())
+        files = files.select("location", _folder_of_file(), F.col("length").alias("n_bytes"))
+        return files.join(self._folders_served(), "folder", "left_anti")
 
     def served(self, files: DataFrame) -> DataFrame:
         """The rows of ``files`` whose ``location`` is a finished pack's, with its ``target_id`` and ``instalment``."""
-        packs = self.finished().select("target_id", F.substring_index("folder", "/", -2).alias("folder"))
-        found = files.withColumn("folder", F.regexp_extract("location", "/(.*)/", 1)).join(packs, "folder")
+        found = files.select("*", _folder_of_file()).join(self._folders_served(), "folder")
         return found.withColumn("instalment", F.substring_index("folder", "-", 1).cast("long")).drop("folder")
 
     def put(self, sections: DataFrame, records: Measured) -> None:
@@ -75,6 +105,25 @@ class Shelf:
         for number in range(n_instalments):
             self._put_instalment(in_turn.where(F.col("instalment") == number), records.rows.where(instalment == number))
 
+    def _spoiled(self, packs: DataFrame) -> DataFrame | None:
+        """The ``folder`` of each pack that was written before one of its references was last removed."""
+        if self._removed is None:
+            return None
+        shown = packs.select("folder", "last_entry", F.explode("contents.reference").alias("reference"))
+        is_older = F.coalesce(F.col("last_entry") <= F.col("last_removed"), F.lit(True))
+        is_removed = (F.col("reference") == F.col("removed")) & is_older
+        return shown.join(self._removed, is_removed, "left_semi").select("folder").distinct()
+
+    def _folders_served(self) -> DataFrame:
+        return self.finished().select("target_id", F.substring_index("folder", "/", -2).alias("folder"))
+
+    def _listing(self, *unfinished: str) -> DataFrame:
+        folders = [*(folder.path for folder in self.instalments.current() if folder.exists()), *unfinished]
+        spark = self.instalments.location.spark
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(folders) if folders else no_rows(spark, "path string, length long, content binary")
+        return files.withColumn("location", F.substring_index("path", "/", -4))
+
     def _put_instalment(self, sections: DataFrame, records: DataFrame) -> None:
         with self.instalments.writing(full=False) as folder:
             in_order = sections.repartition("target_id").sortWithinPartitions("pack", "chapter", "place")

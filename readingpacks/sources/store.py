@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from readingpacks.scale.lineage import no_rows
+from readingpacks.scale.lineage import checkpoint, no_rows
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.quarantine import REJECTION, rejected
 from readingpacks.sources.schemas import ORIGIN_COLUMNS, STORED
@@ -85,6 +85,10 @@ class Table:
         rows = self._scan(folders, ROWS, self._schema)
         return self._merge(rows) if self._merge and len(folders) > 1 else rows
 
+    def unmerged(self) -> DataFrame:
+        """All rows on disk, also those that a later one supersedes. Unlike :meth:`read`, this never needs a shuffle."""
+        return self._scan(self.versions.current(), ROWS, self._schema)
+
     def quarantine(self) -> DataFrame:
         """The input that was set aside when the current rows were loaded."""
         schema = f"{REJECTION} struct<{STORED['rejected_records']}>"
@@ -100,6 +104,11 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._write(rows, True, batch_id)
 
+    def replace_if_different(self, rows: DataFrame) -> "Table":
+        """Make ``rows`` the whole table, unless they are that already."""
+        new, old = checkpoint(self._conform(rows)), self.read()
+        return self if self.exists() and new.exceptAll(old).union(old.exceptAll(new)).isEmpty() else self.replace(new)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Add ``rows`` to the table."""
         return self._write(rows, False, batch_id)

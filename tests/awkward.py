@@ -76,6 +76,7 @@ def awkward_tables(seed: int, n_rows: int = 900) -> dict[str, list]:
         text = json.dumps(value, indent=pick([None, 1]), ensure_ascii=pick([True, False]))
         return pick([*[text] * 8, text[:-2], text + "}", None, ""])
 
+    times = [None, *(datetime(2023, 2, day, tzinfo=UTC) for day in (1, 2, 3))]
     stock = [contribution() for _ in range(n_rows)]
     depts = ["1", "01", "2", "13", "75", "2A", "ZA", "ZN", "971", None]
     districts, communes = ["1", "2", "003", None], ["55", "56", "101", "1001", "", None]
@@ -135,4 +136,6 @@ def awkward_tables(seed: int, n_rows: int = 900) -> dict[str, list]:
         "departments": [
             (pick(["01", "2A", "20", "75", "971", None]), pick([None, "Val", "Côte_d'Or"])) for _ in range(12)
         ],
+        "withdrawals": [(number, skewed(references[::5] + [None, "1-none"]), pick(times)) for number in range(120)],
+        "reinstatements": [(number, skewed(references[::10] + [None, "1-1"]), pick(times)) for number in range(60)],
     }

@@ -83,6 +83,7 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB over a data folder."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for name in INPUTS:
             path = Path(folder, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
@@ -140,7 +141,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from readingpacks.plans import delivery, packs
+from readingpacks.plans import delivery, packs, withdrawals
 from readingpacks.rules import THEMES, DrawRules
 from readingpacks.sources.catalog import Catalog, Database
 from readingpacks.sources.schemas import INPUTS
@@ -129,11 +129,11 @@ def test_a_withdrawal_is_applied_whole_and_once_and_keeps_its_contributions_out(
     out = tmp_path / "out"
     packs.assemble_packs(spark, data, out, SINGLES)
     with stopping_at("/ledger/00000002"):
-        delivery.withdraw_contributions(spark, data, out, SINGLES)
+        withdrawals.withdraw_contributions(spark, data, out, SINGLES)
     assert tuples(Catalog(spark, out)["ledger"]) == tuples(Catalog(spark, data)["ledger"])
     assert len(documents(spark, out)) == 3
 
-    removals = tuples(delivery.withdraw_contributions(spark, data, out, SINGLES))
+    removals = tuples(withdrawals.withdraw_contributions(spark, data, out, SINGLES))
     assert removals == [
         ("01100", "2-1", "2", None, 0, None, None, False),
         ("Bourg,A", "1-0", "1", day(2), 0, "1-1", 1, True),
@@ -142,7 +142,7 @@ def test_a_withdrawal_is_applied_whole_and_once_and_keeps_its_contributions_out(
         ("guest", "2-0", "2", None, 0, None, None, False),
     ]
     before = files_under(out)
-    assert tuples(delivery.withdraw_contributions(spark, data, out, DrawRules(quota=1, seed=5))) == removals
+    assert tuples(withdrawals.withdraw_contributions(spark, data, out, DrawRules(quota=1, seed=5))) == removals
     assert files_under(out) == before and documents(spark, out) == {}
 
     packs.recipient_packs(spark, data, out, SINGLES)
@@ -159,7 +159,7 @@ def test_replacements_fill_only_the_places_lost_and_never_exceed_the_quota(spark
         ledger=entries(held),
         withdrawals=[(1, "1-0", None), (2, "1-2", None), (3, "2-0", None)],
     )
-    removals = delivery.withdraw_contributions(spark, data, rules=DrawRules(quota=3))
+    removals = withdrawals.withdraw_contributions(spark, data, rules=DrawRules(quota=3))
     assert tuples(removals, "reference", "n_left", "tier") == [("1-0", 2, None), ("1-2", 2, 1), ("2-0", 0, 1)]
 
 
