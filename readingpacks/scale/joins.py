@@ -22,6 +22,13 @@ _BYTES_PER_FIELD = 16
 _WORDS_PER_BLOCK, _KEYS_PER_BLOCK, _BITS_PER_KEY = 8, 32, 4
 
 
+def _literal(key: int | str | None) -> str:
+    """A key in SQL. Text is given by its bytes, which need no escaping."""
+    if isinstance(key, str):
+        return f"string(X'{key.encode().hex()}')"
+    return "NULL" if key is None else f"{key}L"
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed ``rows`` whose size is known, with any further ``figures`` that were taken on the way."""
@@ -74,12 +81,12 @@ class Measured:
         return large.join(blocks, is_set, "left_semi"), large.join(blocks, is_set, "left_anti")
 
     def fetch(self, large: DataFrame, key: str) -> DataFrame:
-        """Exactly the rows of ``large`` whose whole-number ``key`` is here. Hardly any others are shuffled.
+        """Exactly the rows of ``large`` whose ``key``, a whole number or text, is here. Hardly any others move.
 
         A few keys go to the scan as a filter, so that it skips the files and pages that hold none of them.
         """
         if self.is_small and 0 < self.n_rows <= MAX_PUSHED_KEYS:
-            return large.where(f"{key} IN ({', '.join(f'{value}L' for (value,) in self.rows.select(key).collect())})")
+            return large.where(f"{key} IN ({', '.join(_literal(row[0]) for row in self.rows.select(key).collect())})")
         candidates = self.prefilter(large, key)
         return candidates if self.is_small else candidates.join(self.for_join(), key, "left_semi")
 

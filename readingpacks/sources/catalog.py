@@ -28,7 +28,12 @@ MAX_BYTES_PER_BATCH = 256 << 30
 
 _EMPTY_AT_FIRST = ("meeting_docs",)
 _MERGE_RULES = {"contributions": newest_contributions, "meeting_docs": newest_reports}
-_SORT_COLUMNS = {"contributions": "load_no", "arrived_answers": "load_no", "author_visits": "day"}
+_SORT_COLUMNS = {
+    "contributions": "load_no",
+    "arrived_answers": "reference",
+    "arrived_tags": "reference",
+    "author_visits": "day",
+}
 _RANKED_TABLES = ("contributions", "recipients", "district_communes", "postal_communes")
 
 

@@ -116,13 +116,15 @@ class Table:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Add or merge ``rows`` into the table, at a cost that follows their size rather than the table's.
 
-        Changes are stored beside the table and merged when it is read. Once they outweigh it, it is rewritten.
+        Changes are stored beside the table and merged when it is read. Once they outweigh it, it is rewritten, and
+        if it is sorted and has no key, each of its files then gets one range of the sorted column.
         """
         self.append(self._merged(rows), batch_id)
         base, *parts = self.versions.current()
         is_outweighed = len(parts) >= MIN_PARTS_TO_COMPACT and sum(part.n_bytes() for part in parts) >= base.n_bytes()
         if is_outweighed or len(parts) > MAX_PARTS:
-            self.replace(self.read())
+            whole = self.read()
+            self.replace(whole.repartitionByRange(*self._order) if self._order and not self._merge else whole)
         return self
 
     def _scan(self, folders: list[Location], section: str, schema: str) -> DataFrame:

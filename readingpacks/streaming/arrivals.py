@@ -7,7 +7,7 @@ from readingpacks.functions.forms import response_count
 from readingpacks.operators.annotations import ANSWER
 from readingpacks.operators.corpus import given_answers
 from readingpacks.operators.merging import EXPORT_ORDER
-from readingpacks.scale.joins import Salting, measure
+from readingpacks.scale.joins import Measured, Salting, measure
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.exports import read_forms
 from readingpacks.sources.quarantine import accepted, rejected
@@ -49,7 +49,11 @@ def stream_ingest_exports(spark: SparkSession, data_dir: Folders, output_dir: st
 def _matches(answers: DataFrame, tags: DataFrame) -> DataFrame:
     """The keys of each answer with each of its tags. A form that is loaded over and over is spread by salting."""
     keys = answers.select("load_no", "response_no", *ANSWER)
-    return Salting(keys, ANSWER).join(keys, tags.select(*ANSWER, "tag"), spread_by="load_no").drop(*ANSWER)
+    return Salting(keys, ANSWER).join(keys, tags.select(*ANSWER, "tag"), spread_by="load_no")
+
+
+def _references(rows: DataFrame) -> Measured:
+    return measure(rows.select("reference").distinct())
 
 
 def stream_annotated_answers(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
@@ -57,6 +61,7 @@ def stream_annotated_answers(spark: SparkSession, data_dir: Folders, output_dir:
 
     Either side may wait for ever, so both are kept as Parquet, in ``arrived_answers`` and ``arrived_tags``, and the
     stream has no state. A batch matches its new keys against the other side's keys, and fetches text for the matches.
+    Both tables are sorted by reference, so a small batch reads only the files and pages that hold its references.
     """
     catalog, database = Catalog(spark, data_dir), Database(spark, output_dir)
     table, answers, tags = map(database.table, ("annotated_answers", "arrived_answers", "arrived_tags"))
@@ -66,15 +71,16 @@ def stream_annotated_answers(spark: SparkSession, data_dir: Folders, output_dir:
         rows, is_new = rows.withColumn("batch_id", F.lit(batch_id)), F.col("batch_id") == batch_id
         answers.upsert(rows.where(F.isnull("tag")), batch_id)
         offered = measure(rows.where(F.isnotnull("tag")).select(*tagging, "batch_id").distinct())
-        tags.upsert(offered.rows.join(offered.prefilter(tags.read(), "reference"), tagging, "left_anti"), batch_id)
+        tagged = _references(offered.rows)
+        tags.upsert(offered.rows.join(tagged.fetch(tags.read(), "reference"), tagging, "left_anti"), batch_id)
 
         all_answers, all_tags = answers.read(), tags.read()
-        answered = measure(all_answers.where(is_new).select("reference").distinct())
-        for_new_tags = _matches(offered.prefilter(all_answers, "reference"), all_tags.where(is_new))
-        for_old_tags = _matches(all_answers.where(is_new), answered.prefilter(all_tags.where(~is_new), "reference"))
+        answered = _references(all_answers.where(is_new))
+        for_new_tags = _matches(tagged.fetch(all_answers, "reference"), all_tags.where(is_new))
+        for_old_tags = _matches(all_answers.where(is_new), answered.fetch(all_tags.where(~is_new), "reference"))
         matched = measure(for_new_tags.unionByName(for_old_tags))
-        texts = measure(matched.rows.select("load_no").distinct()).fetch(all_answers, "load_no")
-        table.upsert(texts.join(matched.for_join(), ["load_no", "response_no"]), batch_id)
+        texts = _references(matched.rows).fetch(all_answers, "reference")
+        table.upsert(texts.join(matched.for_join(), ["load_no", "response_no", *ANSWER]), batch_id)
 
     arriving = given_answers(catalog.stream("contributions").select("load_no", "reference", "postcode", "responses"))
     annotations = catalog.stream("annotations").select(*tagging).dropna()

@@ -1,5 +1,6 @@
 """Streams reach the same result however their input is cut, ordered and interrupted."""
 
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -89,6 +90,19 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_replayed_harmlessly(spa
     assert_matches_sql(job(spark, data, out), awkward, statement(job.__name__))
 
 
+def test_a_small_batch_looks_up_only_its_own_references_in_the_history(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    forms = loaded(form(reference, None, "mot") for reference in ("1-'é\\", None, "1-2", "1-3"))
+    for contributions, tagged in ((forms[:3], "1-3"), (forms[3:], forms[0]["reference"])):
+        deliver(data, "contributions", contributions)
+        deliver(data, "annotations", [{"reference": tagged, "question_id": "q1", "tag": "bus"}])
+        with scans_of(spark, "reference") as scans:
+            matches = arrivals.stream_annotated_answers(spark, data, out)
+    of_history = [scan.partition("PushedFilters")[2] for scan in scans if "/arrived_" in scan]
+    assert of_history and all(re.search(r"EqualTo\((batch_id|reference)|In\(reference", scan) for scan in of_history)
+    assert tuples(matches, "load_no") == [(1,), (4,)]
+
+
 def test_the_running_sample_is_that_of_the_whole_stream(spark, awkward, tmp_path):
     rules = DrawRules(quota=5)
     sample = replay(selection.stream_area_samples, spark, awkward, tmp_path, "area_samples", rules=rules)
