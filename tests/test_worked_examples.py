@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from readingpacks.plans import assignments, checks, places, statistics
+from readingpacks.plans import assignments, checks, draws, places, statistics
 from readingpacks.rules import THEMES, DrawRules
 from tests.support import entries, form, loaded, seats, tuples, write_tables
 
@@ -111,3 +111,99 @@ def test_requested_keys_are_classified_by_their_shape(spark, tmp_path):
         ("Le_Bourg,A", "recipient", "Le Bourg", "A", True),
         ("le_Bourg,A,x", "recipient", "le Bourg", "A", False),
     ]
+
+
+@pytest.fixture(scope="module")
+def valley(spark, tmp_path_factory):
+    """Amont has two postcodes, one of them linked twice and shared with Aval. Nobody writes from Loin's."""
+    forms = [
+        form("1-1", "01900", author_id="moved"),
+        form("1-1", "01100", author_id="a"),
+        form("1-2", "01200", author_id="a"),
+        form("1-3", "01200", "x" * 50_000, author_id="b"),
+        form("2-1", "01100", author_id="c"),
+        form("9-1", "01100", author_id=None),
+        *(form(f"3-{number}", code) for number, code in enumerate(["97100", "", "97", None])),
+    ]
+    meetings = [
+        *[("01200", "Gué", "01/03/2023", None, url, None) for url in ("/b", "/a", "/a", None)],
+        ("01100", None, "02/03/2023", None, "/c", None),
+    ]
+    newcomers = [{"id": author, "authorId": author, "authorZipCode": "01300"} for author in "wxyzz"]
+    return write_tables(
+        tmp_path_factory.mktemp("valley"),
+        contributions=loaded(forms),
+        ledger=entries([("Amont,A", "1-2"), ("Amont,A", "1-2"), ("01", "2-1"), ("Aval,A", None)]),
+        meeting_docs=meetings,
+        export_records=[(1, "export.json", datetime(2023, 2, 1, tzinfo=UTC), json.dumps(newcomers))],
+        departments=[("01", "Val"), ("01", "Mont"), ("2A", "Île"), ("02", None)],
+        **seats(Amont=["01100", "01200", "01200"], Aval=["01200"], Loin=["01300"]),
+    )
+
+
+def test_a_cover_counts_authors_once_and_joined_rows_with_repeats(spark, valley):
+    assert tuples(statistics.recipient_covers(spark, valley)) == [
+        ("Amont,A", "Madame la députée", 3, 7, 1, 1, "1ère", "1ère", 5, 1, "5 documents concernant 1 réunion"),
+        ("Aval,A", "Madame la députée", 2, 2, 2, 2, "2e", "2e", 4, 1, "4 documents concernant 1 réunion"),
+        ("Loin,A", "Madame la députée", 0, 0, None, None, None, None, 0, 0, None),
+    ]
+
+
+def test_areas_are_labelled_by_their_least_name_or_by_all_their_communes(spark, valley):
+    covers = places.area_covers(spark, valley).where("target_id IN ('01', '02', '20', '01200')")
+    assert tuples(covers) == [
+        ("01", "department", 1, "Mont (01)", "Mont (01)"),
+        ("01200", "postcode", 101, "AMONT, AVAL", r"AMONT\newline AVAL"),
+        ("02", "department", 2, None, None),
+        ("20", "department", 20, "Île (20)", "Île (20)"),
+    ]
+
+
+def test_a_contribution_counts_once_for_each_district_of_its_postcode(spark, valley):
+    assert tuples(statistics.attribute_contributions(spark, valley), "reference", "district", "n_districts") == [
+        ("1-1", "01", 1),
+        *((reference, district, 2) for reference in ("1-2", "1-3") for district in ("01", "02")),
+        ("2-1", "01", 1),
+        ("9-1", "01", 1),
+    ]
+
+
+def test_a_meeting_appears_under_every_recipient_of_its_postcode(spark, valley):
+    meeting = ("01200", "Gué", "01/03/2023", 4, ["/a", "/b"])
+    assert tuples(statistics.recipient_meeting_reports(spark, valley)) == [("Amont,A", *meeting), ("Aval,A", *meeting)]
+
+
+def test_the_pool_is_what_is_drawable_and_in_no_entry(spark, valley):
+    assert tuples(assignments.unassigned_pool(spark, valley), "reference", "postcode", "out_of_area") == [
+        ("1-1", "01100", False),
+        ("3-0", "97100", True),
+        ("3-1", "", True),
+        ("3-2", "97", False),
+        ("3-3", None, False),
+    ]
+
+
+def test_what_others_hold_stays_available_to_a_recipient(spark, valley):
+    supply = draws.recipient_supply(spark, valley)
+    assert supply.count() == 3 * len(THEMES)
+    expected = [("Amont,A", "1", 2, 1, 1), ("Amont,A", "2", 1, 1, 1), ("Aval,A", "1", 1, 0, 1)]
+    assert tuples(supply.where("n_local > 0")) == expected
+
+
+def test_an_area_falls_back_on_its_department(spark, valley):
+    supply = draws.area_supply(spark, valley, DrawRules(quota=2)).where("theme = '1' AND target_id <= '02'")
+    assert tuples(supply, "target_id", "n_own", "n_department", "supply") == [
+        ("01", 2, 2, "own"),
+        ("01100", 1, 2, "department"),
+        ("01200", 1, 2, "department"),
+        ("01300", 0, 2, "department"),
+        ("02", 0, 0, "short"),
+    ]
+
+
+def test_new_exports_move_the_ranks(spark, valley):
+    assert tuples(statistics.refresh_district_ranks(spark, valley)) == [
+        ("01", "01", 3, 5, 2, 2, 0, 1),
+        ("01", "02", 2, 2, 3, 3, 0, 2),
+        ("01", "03", 4, 4, 1, 1, 4, None),
+    ]
