@@ -158,7 +158,7 @@ class Draw:
         n_held, held = F.lit(0).cast("long"), F.array().cast("array<string>")
         if self._ledger is not None:
             known = self.stock.versions(self._ledger.join(targets.for_join(), "target_id", "left_semi"))
-            earlier = measure(holdings_of(targets, self._ledger, known.drop("load_no")))
+            earlier = measure(holdings_of(targets, self._ledger, known.select("reference", "theme")))
             counts = earlier.for_join(earlier.at_once().groupBy(*CHAPTER).count())
             firsts = top_rows(earlier.at_once(), CHAPTER, ["entry_no"], self._quota, "place")
             chapters = _with_lists(chapters.join(counts, CHAPTER, "left"), firsts, "held")

@@ -8,7 +8,7 @@ from readingpacks.scale.lineage import checkpoint
 from readingpacks.sources.postcode_index import PostcodeIndex
 
 _CANDIDATE = ("reference", "theme", "postcode")
-_VERSION = ("reference", "theme", "load_no")
+_VERSION = (*_CANDIDATE, "load_no")
 
 
 def _without(rows: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
@@ -30,7 +30,7 @@ class ScannedStock:
         return self._keys.where("fits").select(*_CANDIDATE)
 
     def versions(self, wanted: DataFrame) -> DataFrame:
-        """``reference``, ``theme`` and ``load_no``, whatever their size: at least of the references in ``wanted``."""
+        """The same and ``load_no``, whatever their size: at least of the references in ``wanted``."""
         return self._keys.select(*_VERSION)
 
 
@@ -43,6 +43,10 @@ class IndexedStock:
         self._was_read_whole = False
 
     def candidates(self, codes: DataFrame | None = None) -> DataFrame:
+        """Those columns of :meth:`entries` that a draw goes by."""
+        return self.entries(codes).select(*_CANDIDATE)
+
+    def entries(self, codes: DataFrame | None = None) -> DataFrame:
         """``codes`` has one column, of postcodes or departments. They come from the registers, which bound them."""
         if codes is None:
             entries, self._was_read_whole = self._index.read(), True
@@ -50,7 +54,7 @@ class IndexedStock:
             named = {code for (code,) in codes.distinct().collect()}
             self._codes_asked_for.update(named)
             entries = self._index.starting_with(named)
-        return _without(entries, self._withdrawn).select(*_CANDIDATE)
+        return _without(entries, self._withdrawn)
 
     def versions(self, wanted: DataFrame) -> DataFrame:
         """Look in the zones that the draw has opened. Only what is not there costs a scan of the corpus's keys."""
@@ -61,8 +65,9 @@ class IndexedStock:
         elsewhere = measure(references.rows.join(found.for_join(), "reference", "left_anti"))
         if not elsewhere.n_rows:
             return found.rows
-        loads = self._contributions.select("reference", "load_no").join(elsewhere.for_join(), "reference", "left_semi")
-        return found.rows.union(checkpoint(current_with_theme(loads).select(*_VERSION)))
+        loads = elsewhere.prefilter(self._contributions, "reference")
+        keys = current_with_theme(loads, "postcode").join(elsewhere.for_join(), "reference", "left_semi")
+        return found.rows.union(checkpoint(keys.select(*_VERSION)))
 
 
 Stock = ScannedStock | IndexedStock

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readingpacks.operators import standing
-from readingpacks.operators.corpus import current_with_theme, fits
+from readingpacks.operators.corpus import current_with_theme, with_size
 from readingpacks.plans import ingest
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.concurrency import together
@@ -15,7 +15,8 @@ from readingpacks.sources.catalog import Catalog, Database, Folders
 def _index(database: Database, catalog: Catalog, rules: DrawRules) -> DataFrame:
     """Bring the database's index into line with the catalog's corpus, and return its entries."""
     index, contributions, withdrawn = database.postcode_index, catalog["contributions"], catalog.withdrawn()
-    entries = current_with_theme(contributions, "postcode", fits(contributions, rules.max_chars)).where("fits")
+    entries = current_with_theme(with_size(contributions), "postcode", "payload_chars")
+    entries = entries.where(F.col("payload_chars") < rules.max_chars)
     entries = entries if withdrawn is None else entries.join(withdrawn, "reference", "left_anti")
     heard = contributions.dropna(subset="author_id").select("postcode").distinct()
     together(

@@ -152,7 +152,7 @@ class PackRun:
         self.record(draw, allocation)
         totals = allocation.totals(self.rules.quota)
         places = allocation.contents()
-        contents = places.join(draw.stock.versions(places).drop("theme"), "reference")
+        contents = places.join(draw.stock.versions(places).select("reference", "load_no"), "reference")
         self.write(totals.where("pack_ready"), contents, cover_text)
         return totals.join(self.shelf.finished(), "target_id", "left").select(
             "target_id", "n_kept", "n_local", "n_fallback", pack_status(), "reading_hours"

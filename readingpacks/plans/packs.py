@@ -125,14 +125,28 @@ def resume_packs(
     )
 
 
-def _local_figures(catalog: Catalog, rules: DrawRules) -> DataFrame:
+def _candidates_and_holdings(
+    catalog: Catalog, links: DataFrame, rules: DrawRules, only: Collection[str] | None
+) -> tuple[DataFrame, DataFrame]:
+    """The drawable contributions and the ledger's holdings. For named targets, the index has all that matters."""
+    entries = catalog["ledger"]
+    if only is None:
+        known = checkpoint(current_with_theme(catalog.on_offer(), "postcode", "payload_chars"))
+        return known.where(F.col("payload_chars") < rules.max_chars), ledger.holdings(entries, known)
+    is_named, stock = F.col("target_id").isin(list(only)), catalog.stock(rules)
+    named_areas = geography.areas(catalog["postal_communes"]).where(is_named).select("target_id")
+    candidates = stock.entries(links.where(is_named).select("postcode").union(named_areas))
+    return candidates, ledger.holdings(entries.where(is_named), stock.versions(entries.where(is_named)))
+
+
+def _local_figures(catalog: Catalog, rules: DrawRules, only: Collection[str] | None) -> DataFrame:
     """Per target, its candidates of the first tier, and how many of its recorded picks are and are not among them."""
-    index = checkpoint(current_with_theme(catalog.on_offer(), "postcode", "payload_chars"))
-    supply = index.where(F.col("payload_chars") < rules.max_chars).groupBy("postcode")
+    recipient_links = catalog.registers().links("target_id").rows
+    candidates, held = _candidates_and_holdings(catalog, recipient_links, rules, only)
+    supply = candidates.groupBy("postcode")
     supply = checkpoint(supply.agg(F.count("*").alias("n_candidates"), F.sum("payload_chars").alias("candidate_chars")))
     areas = supply.select(F.explode(enclosing_areas(F.col("postcode"))).alias("target_id"), "postcode")
-    links = lookup(areas.unionByName(catalog.registers().links("target_id").rows))
-    held = ledger.holdings(catalog["ledger"], index)
+    links = lookup(areas.unionByName(recipient_links))
     picks = held.join(links.withColumn("n_local", F.lit(1)), ["target_id", "postcode"], "left")
     picks = picks.select("target_id", "n_local", F.isnull("n_local").cast("int").alias("n_fallback"))
     both = supply.join(links, "postcode").unionByName(picks, allowMissingColumns=True)
@@ -168,7 +182,7 @@ def packs_from_raw_sources(
     )
     if (ranks := prepared.ranks()) is None:
         ranks = statistics.district_ranks(spark, folders, root)
-    figures = _local_figures(prepared, rules)
+    figures = _local_figures(prepared, rules, only)
     seats = geography.mailing_list(prepared["recipients"]).join(ranks, geography.DISTRICT)
     return (
         outcomes.select("target_id", target_kind(F.col("target_id")).alias("kind"), "status", "reading_hours")

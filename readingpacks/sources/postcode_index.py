@@ -12,7 +12,7 @@ from readingpacks.scale.lineage import no_rows
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.store import Versions
 
-ENTRIES = "reference string, theme string, postcode string, load_no bigint"
+ENTRIES = "reference string, theme string, postcode string, load_no bigint, payload_chars bigint"
 MAX_PUSHED_CODES = 64
 MAX_PARTS = 16
 
