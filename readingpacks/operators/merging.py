@@ -36,12 +36,12 @@ def newest_contributions(versions: DataFrame) -> DataFrame:
     return first_row(versions.where(F.col("reference").isNotNull()), ["reference"], order)
 
 
-def brings_news(incoming: DataFrame, stored: DataFrame) -> bool:
-    """Whether any exported form would prevail over the ``stored`` versions. Only keys are compared."""
+def prevailing_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """``reference``, ``record_no`` and ``document_no`` of the exported forms that are newer than all other versions."""
     sides = ((incoming, False), (stored, True))
     new, old = (rows.select("reference", *EXPORT_ORDER, F.lit(flag).alias("is_stored")) for rows, flag in sides)
     latest = new.union(old).groupBy("reference").agg(F.max(F.struct(*EXPORT_ORDER, "is_stored")).alias("latest"))
-    return not latest.where(~F.col("latest.is_stored")).isEmpty()
+    return latest.where(~F.col("latest.is_stored")).select("reference", "latest.record_no", "latest.document_no")
 
 
 def newest_reports(versions: DataFrame) -> DataFrame:

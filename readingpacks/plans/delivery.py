@@ -1,5 +1,7 @@
 """Looking after packs once they are drawn: finding them, checking them, and keeping up with edits and withdrawals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def reissue_outdated_packs(
 
     listed = run.finished_before.select("target_id", F.posexplode("contents").alias("place", "version"))
     shown = measure(listed.select("target_id", "place", "version.reference", F.col("version.digest").alias("printed")))
-    relevant = measure(shown.rows.select("reference").distinct()).prefilter(run.contributions, "reference")
+    relevant = measure(shown.rows.select("reference").distinct()).prefilter(run.versions, "reference")
     versions = current_with_theme(relevant, version_digest(), word_count())
     by_reference = Salting(shown.rows, ["reference"], at_most=shown.n_rows // rules.pack_size)
     contents = checkpoint(by_reference.join(shown.rows, versions, spread_by="target_id"))
@@ -132,13 +134,13 @@ def update_published_packs(
     Per target, the result counts all removals and replacements that the ledger has recorded. Of the contributions
     that it kept, it gives the minutes, and how many were edited since their version in ``data_dir``.
     """
-    earlier, root = Catalog(spark, data_dir)["contributions"], Database(spark, output_dir).location.path
-    run = PackRun(spark, data_dir, root, rules, template)
-    run.pending(run.finished_before.select("target_id"))
+    earlier, root = Catalog(spark, data_dir).all_versions(), Database(spark, output_dir).location.path
+    as_stored_now = partial(PackRun, spark, data_dir, root, rules, template)
+    as_stored_now().refuse_other_quotas()
     ingest.merge_contribution_exports(spark, data_dir, root)
-    run = PackRun(spark, data_dir, root, rules, template)
+    run = as_stored_now()
     withdrawals.settle(run, run.catalog.or_empty("withdrawals"), run.catalog.or_empty("reinstatements"))
-    run = PackRun(spark, data_dir, root, rules, template)
+    run = as_stored_now()
     contents, sizes = run.recorded(version_digest(), word_count())
     _rewrite_changed_packs(run, contents, sizes)
 

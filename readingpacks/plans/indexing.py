@@ -14,11 +14,11 @@ from readingpacks.sources.catalog import Catalog, Database, Folders
 
 def _index(database: Database, catalog: Catalog, rules: DrawRules) -> DataFrame:
     """Bring the database's index into line with the catalog's corpus, and return its entries."""
-    index, contributions, withdrawn = database.postcode_index, catalog["contributions"], catalog.withdrawn()
-    entries = current_with_theme(with_size(contributions), "postcode", "payload_chars")
+    index, withdrawn = database.postcode_index, catalog.withdrawn()
+    entries = current_with_theme(with_size(catalog.all_versions()), "postcode", "payload_chars")
     entries = entries.where(F.col("payload_chars") < rules.max_chars)
     entries = entries if withdrawn is None else entries.join(withdrawn, "reference", "left_anti")
-    heard = contributions.dropna(subset="author_id").select("postcode").distinct()
+    heard = catalog["contributions"].dropna(subset="author_id").select("postcode").distinct()
     together(
         catalog.spark,
         lambda: index.update(checkpoint(entries)),

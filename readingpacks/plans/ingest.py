@@ -10,7 +10,7 @@ from readingpacks.functions.forms import FORM_FIELDS, response_count
 from readingpacks.operators import participation
 from readingpacks.operators.corpus import with_size
 from readingpacks.operators.geography import Registers
-from readingpacks.operators.merging import brings_news, in_load_order, with_outcome
+from readingpacks.operators.merging import in_load_order, prevailing_keys, with_outcome
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import measure
 from readingpacks.scale.lineage import checkpoint
@@ -167,9 +167,12 @@ def merge_contribution_exports(spark: SparkSession, data_dir: Folders, output_di
     arrivals = database.table("incoming_contributions")
     incoming, stored = together(spark, lambda: arrivals.replace(forms).read(), lambda: own_corpus(catalog, database))
     before, versions = stored.read(), stored.unmerged()
-    if len(stored.versions.current()) == 1 or brings_news(incoming, versions):
+    # Only forms that prevail are stored. So the highest load number marks the current version, merged or not.
+    newer, is_first_merge = measure(prevailing_keys(incoming, versions)), len(stored.versions.current()) == 1
+    if newer.n_rows or is_first_merge:
         last_load = versions.agg(F.max("load_no")).first()[0] or 0
-        stored.upsert(with_size(in_load_order(incoming, incoming, last_load)))
+        prevailing = incoming.join(newer.for_join(), newer.rows.columns, "left_semi")
+        stored.upsert(with_size(in_load_order(prevailing, incoming, last_load)))
     return with_outcome(stored.read(), before, incoming, "reference").select(
         "reference",
         "contribution_id",

@@ -33,6 +33,7 @@ class PackRun:
     """One set of inputs and one output folder. The output's own ledger, corpus and other tables come first.
 
     Attributes:
+        versions: the contributions with any superseded ones, from which the current ones are cheaper to pick.
         finished_before: the packs that were finished when the run began.
     """
 
@@ -47,7 +48,7 @@ class PackRun:
     ) -> None:
         self.database = Database(spark, output_dir)
         self.catalog = Catalog(spark, Catalog(spark, data_dir).after(self.database))
-        self.contributions = self.catalog["contributions"]
+        self.contributions, self.versions = self.catalog["contributions"], self.catalog.all_versions()
         self.shelf = Shelf(self.database, self.catalog.stored_ledger())
         self.finished_before = self.shelf.finished()
         self._spark, self.rules, self._template = spark, rules, template
@@ -65,6 +66,10 @@ class PackRun:
             )
         return not_done
 
+    def refuse_other_quotas(self) -> None:
+        """Raise the error of :meth:`pending` if any pack at all was finished under another quota."""
+        self.pending(self.finished_before.select("target_id"))
+
     def has_work(self, targets: DataFrame) -> bool:
         """Whether any of the ``targets`` may be pending. This reads nothing of the corpus."""
         return (self._only is None and self.shelf.is_empty()) or self.pending(targets).n_rows > 0
@@ -97,8 +102,10 @@ class PackRun:
 
     def recorded(self, *measures: Column) -> tuple[DataFrame, DataFrame]:
         """What every target of the ledger holds, with ``measures`` of it, and the sizes of their packs."""
-        entries = self.catalog["ledger"]
-        held = ledger.holdings(entries, current_with_theme(self.contributions, *measures))
+        entries, versions = self.catalog["ledger"], self.versions
+        if measures:
+            versions = measure(entries.select("reference").distinct()).prefilter(versions, "reference")
+        held = ledger.holdings(entries, current_with_theme(versions, *measures))
         contents = checkpoint(held.withColumnRenamed("entry_no", "place"))
         return contents, checkpoint(ledger.pack_sizes(entries, contents, self.rules.quota))
 
@@ -127,7 +134,7 @@ class PackRun:
         entries = measure(theirs.select("target_id", "theme", "place", "load_no"))
         if not entries.n_rows:
             return
-        needed = measure(entries.at_once().select("load_no").distinct()).fetch(self.catalog.all_versions(), "load_no")
+        needed = measure(entries.at_once().select("load_no").distinct()).fetch(self.versions, "load_no")
         versions = needed.hint("rebalance").select("*", version_digest())
         minutes = reading_minutes(F.col("weighted_words")).alias("minutes")
         rendered = rendering.render_blocks(versions, self._template.block)

@@ -27,7 +27,7 @@ def _replaced(run: PackRun, news: Measured) -> tuple[DataFrame, DataFrame | None
     """The removals that newly withdrawn references cause, and the entries that replace them."""
     registers, entries = run.catalog.registers(), run.own_ledger()
     marked = news.rows.where("is_lost").select("reference", "is_lost", F.col("first_request").alias("withdrawn_at"))
-    known = themed_references(run.contributions).join(news.for_join(marked), "reference", "left")
+    known = themed_references(run.versions).join(news.for_join(marked), "reference", "left")
     held, draw = together(
         entries.sparkSession,
         lambda: checkpoint(ledger.holdings(entries, known.fillna({"is_lost": False}))),
@@ -104,7 +104,7 @@ def reinstate_contributions(
     settle(run, requests, notices)
 
     named = measure(notices.select("reference").dropna().distinct())
-    fitting = drawable(named.prefilter(run.contributions, "reference"), rules=rules)
+    fitting = drawable(named.prefilter(run.versions, "reference"), rules=rules)
     readers = book.removals().groupBy("reference").agg(F.count_distinct("target_id").alias("n_readers"))
     outcome = F.when(standing.is_withdrawn(), "still_withdrawn").when(F.col("is_requested"), "reinstated")
     known = standing.merged(book.standing(), standing.of_notices(notices))

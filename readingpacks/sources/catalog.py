@@ -92,7 +92,10 @@ class Catalog:
         return no_rows(self.spark, INPUTS[name]) if self._source(name) is None else self[name]
 
     def all_versions(self) -> DataFrame:
-        """Every stored version of the contributions. Filters reach the files even where merges are pending."""
+        """Every stored version of the contributions, for jobs that pick the current ones themselves.
+
+        Unlike the merged table, this shuffles no text, and filters reach its files.
+        """
         source = self._source("contributions")
         return source.unmerged() if isinstance(source, Table) else self["contributions"]
 
@@ -149,7 +152,7 @@ class Catalog:
 
     def on_offer(self, contributions: DataFrame | None = None) -> DataFrame:
         """The contributions, or these rows of them, without the withdrawn ones. Every pool starts from here."""
-        rows, withdrawn = self["contributions"] if contributions is None else contributions, self.withdrawn()
+        rows, withdrawn = self.all_versions() if contributions is None else contributions, self.withdrawn()
         return rows if withdrawn is None else measure(withdrawn).exclude(rows, "reference")
 
     def stock(self, rules: DrawRules, news: DataFrame | None = None) -> Stock:
@@ -157,8 +160,8 @@ class Catalog:
         withdrawn = standing.withdrawn(standing.merged(self.standing(), news))
         index = self.postcode_index(rules)
         if index is None or (news is not None and not news.where(~standing.is_withdrawn()).isEmpty()):
-            return ScannedStock(self["contributions"], rules.max_chars, withdrawn)
-        return IndexedStock(index, self["contributions"], withdrawn)
+            return ScannedStock(self.all_versions(), rules.max_chars, withdrawn)
+        return IndexedStock(index, self.all_versions(), withdrawn)
 
     def heard_postcodes(self, rules: DrawRules) -> DataFrame:
         """Each ``postcode`` that has an author. A postcode index comes with a table of them."""
