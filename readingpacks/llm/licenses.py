@@ -15,13 +15,24 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from readingpacks.llm.columns import text_or_empty
-from readingpacks.llm.license_bands import HASH_MASK, SHINGLE_MASK, STRETCH, STRIDE, WINDOW, Band, choose_bands
+from readingpacks.llm.license_bands import (
+    HASH_MASK,
+    HASHES_PER_BAND,
+    SHINGLE_MASK,
+    STRETCH,
+    STRIDE,
+    WINDOW,
+    Band,
+    choose_bands,
+)
 from readingpacks.llm.license_templates import TEMPLATES, Template
 from readingpacks.llm.rows import each_of, table_of
 from readingpacks.scale.joins import measure
 
 MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-4
+# All stretches of a whole text are indexed, in just enough bands for this many keys. A small index stays in the cache.
+KEYS_PER_TEXT = 300
 
 
 def _with_shingles(rows: DataFrame, text: Column, name: str) -> DataFrame:
@@ -44,7 +55,8 @@ def _with_band_keys(rows: DataFrame, last_start: Column, width: int, stride: Col
     members = {f"member{no}": F.col("shingles")[place].bitwiseAND(SHINGLE_MASK) for no, place in enumerate(places)}
 
     names = [f"multiplier{no}" for no in range(len(bands[0]))]
-    each_band = each_of([dict(zip(names, band)) for band in bands], ", ".join(f"{name} long" for name in names))
+    settings = [dict(zip(names, band), band=number) for number, band in enumerate(bands)]
+    each_band = each_of(settings, ", ".join(f"{name} long" for name in (*names, "band")))
     minima = [F.least(*(F.expr(f"({member} * {name}) & {HASH_MASK}") for member in members)) for name in names]
     banded = windows.withColumns(members).select("*", each_band)
     return banded.withColumn("key", F.xxhash64(*minima)).drop(*members, *names)
@@ -69,7 +81,8 @@ def _index(known: DataFrame, bands: list[Band]) -> DataFrame:
     is_whole, n_shingles = F.col("is_whole"), F.size("shingles")
     stretches = _with_band_keys(known, n_shingles - STRETCH, STRETCH, F.when(is_whole, STRETCH).otherwise(1), bands)
     wanted, reach = F.when(~is_whole, F.col("wanted")).alias("wanted"), F.when(~is_whole, n_shingles).alias("reach")
-    return _small(stretches.select("key", "template", "is_whole", "key_phrase", wanted, reach).distinct())
+    needed = stretches.where(~is_whole | (F.col("band") * n_shingles < KEYS_PER_TEXT * STRETCH))
+    return _small(needed.select("key", "template", "is_whole", "key_phrase", wanted, reach).distinct())
 
 
 def _hits(docs: DataFrame, known: DataFrame, bands: list[Band], min_containment: float) -> DataFrame:
@@ -81,8 +94,11 @@ def _hits(docs: DataFrame, known: DataFrame, bands: list[Band], min_containment:
     containment = F.when(~F.col("is_whole"), F.size(F.array_intersect("wanted", around)) / F.size("wanted"))
     is_verified = (containment >= min_containment) & (F.size(F.array_except("key_phrase", around)) == 0)
     retrieved = windows.join(_index(known, bands), "key").where(F.col("is_whole") | is_verified)
-    figures = {"containment": F.max(containment), "near_word": F.min("start").cast("long"), "n_hits": F.count("*")}
-    return retrieved.groupBy("doc_id", "template").agg(*(value.alias(name) for name, value in figures.items()))
+    return retrieved.groupBy("doc_id", "template").agg(
+        F.max(containment).alias("containment"),
+        F.min("start").cast("long").alias("near_word"),
+        F.count_distinct("key").alias("n_hits"),
+    )
 
 
 def _quotes(template: Row, others: list[Row], min_containment: float) -> Iterator[dict]:
@@ -95,15 +111,20 @@ def _quotes(template: Row, others: list[Row], min_containment: float) -> Iterato
                 yield {"template": other.template, "containment": share}
 
 
-def _described(spark: SparkSession, hashed: list[Row], min_containment: float) -> DataFrame:
+def _min_hits(n_shingles: int, n_bands: int, min_containment: float) -> int:
+    """A third of the hits expected of a whole text at worst, where each lacking shingle spoils a stretch."""
+    n_intact = n_shingles * (1 / STRETCH - (1 - min_containment))
+    n_own_bands = min(n_bands, ceil(KEYS_PER_TEXT * STRETCH / n_shingles))
+    return ceil(n_intact * n_own_bands * (STRETCH / WINDOW) ** HASHES_PER_BAND / 3)
+
+
+def _described(spark: SparkSession, hashed: list[Row], n_bands: int, min_containment: float) -> DataFrame:
     """Each ``template`` with its ``license``, its ``quotes`` and the ``min_hits`` that make it worth verifying."""
-    # Each lacking shingle spoils one stretch. Each of the others is expected to hit in several bands, and needs one.
-    intact_share = 1 / STRETCH - (1 - min_containment)
     facts = [
         {
             "template": template.template,
             "license": template.license,
-            "min_hits": ceil(len(template.shingles) * intact_share) if template.is_whole else 1,
+            "min_hits": _min_hits(len(template.shingles), n_bands, min_containment) if template.is_whole else 1,
             "quotes": list(_quotes(template, hashed, min_containment)),
         }
         for template in hashed
@@ -171,7 +192,7 @@ def find_licenses(
     notices = [template for template in hashed if not template.is_whole]
     bands = choose_bands([template.shingles for template in notices or hashed[:1]], min_containment, miss_probability)
 
-    described = _described(docs.sparkSession, hashed, min_containment)
+    described = _described(docs.sparkSession, hashed, len(bands), min_containment)
     enough = _hits(docs, known, bands, min_containment).join(described, "template").where("n_hits >= min_hits")
     is_whole, unmeasured = F.isnull("containment"), F.lit(None).cast("array<long>")
     hits = measure(enough.select("doc_id", "template", "near_word", "containment"), any_whole=F.bool_or(is_whole))
