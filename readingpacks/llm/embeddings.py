@@ -8,11 +8,13 @@ band that holds it. A tile reports counts and a spanning forest, so no pair is e
 Embeddings often share a direction. The bands' planes then go through a point near their mean, fitted on a sample.
 
 A huge group of near copies would still cost the square of its size. So such groups are spotted in a sample, and their
-members, who are known to link, meet only the other vectors of their buckets. That changes no result.
+members, who are known to link, meet only the other vectors of their buckets. That changes no result. In a large
+table, a group can fill many buckets and still escape the sample, so the crowded buckets of one band are sampled too.
 """
 
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +25,19 @@ from readingpacks.llm.rows import every_part, one_row_per_id, own_part
 from readingpacks.llm.vector_search import NO_BALL, NO_BUCKET, TILE, Search
 from readingpacks.scale.joins import Salting, lookup, measure
 from readingpacks.scale.lineage import Scratch, staged
+from readingpacks.scale.ranking import top_rows
 
 THRESHOLD = 0.9
 MISS_PROBABILITY = 1e-3
 VECTORS_PER_BUCKET = 1024
 BANDS_PER_PASS = 16
 SAMPLE_SIZE = 2048
+SAMPLE_PER_CROWD = 64
+# Every task gets the balls' centres, so only the largest groups get one. The others are compared in tiles.
+MAX_BALLS_OF_CROWDS = 4096
 
 _MIN_SAMPLED_MEMBERS = 3
+_CODED = f"{CODE_FIELDS}, buckets array<long>, ball int"
 _BUCKET = ["band", "bucket"]
 _SEATS = "band int, bucket long, low_part int, high_part int, part int, vec_id long"
 _FINDINGS = "vec_id long, n_links long, partners array<long>"
@@ -44,6 +51,40 @@ def _with_fingerprint(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("fingerprint", F.when(can_link, fingerprint))
 
 
+def _embeddings_of(sample: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch({"embedding": sample["embedding"].combine_chunks()})
+
+
+def _encoded(vectors: DataFrame, search: Search) -> DataFrame:
+    return vectors.mapInArrow(search.encode, ", ".join([*map(" ".join, vectors.dtypes), _CODED]))
+
+
+def _with_balls_of_crowds(rows: DataFrame, search: Search) -> Search:
+    """Also put balls around the groups that crowd a bucket of one band. Only ids and the samples are shuffled."""
+
+    def centres(sample: pa.Table) -> pa.Table:
+        size = sample["count"][0].as_py()
+        min_members = max(len(sample) * VECTORS_PER_BUCKET / (2 * size), _MIN_SAMPLED_MEMBERS)
+        found = list(search.with_balls(_embeddings_of(sample.sort_by("vec_id")), min_members).centres)
+        return sample.select(["count", "bucket"])[: len(found)].append_column(
+            "centre", pa.array(found, pa.list_(pa.float64()))
+        )
+
+    usable = rows.dropna(subset="fingerprint")
+    loose = _encoded(usable, search.with_one_band()).where(F.col("ball") == NO_BALL)
+    distinct = loose.groupBy("fingerprint").agg(F.min("vec_id"), F.min(F.col("buckets")[0])).drop("fingerprint")
+    with Scratch(rows.sparkSession) as scratch:
+        seats = scratch.stage(distinct.toDF("vec_id", "bucket"))
+        crowded = seats.groupBy("bucket").count().where(F.col("count") > 2 * VECTORS_PER_BUCKET)
+        largest_first = [F.desc("count"), "bucket"]
+        in_crowds = seats.join(F.broadcast(crowded.orderBy(largest_first).limit(MAX_BALLS_OF_CROWDS)), "bucket")
+        sampled = lookup(top_rows(in_crowds, ["bucket"], [F.xxhash64("vec_id")], SAMPLE_PER_CROWD, "place"))
+        samples = usable.join(sampled, "vec_id").groupBy("bucket")
+        found = samples.applyInArrow(centres, "count long, bucket long, centre array<double>")
+        chosen = found.orderBy(*largest_first, "centre").limit(MAX_BALLS_OF_CROWDS).collect()
+    return search.with_more_balls(np.array(row.centre) for row in chosen)
+
+
 def _planned(rows: DataFrame, threshold: float, miss_probability: float, seed: int) -> Search:
     """Size and centre the bands, and put balls around the groups that would fill half a bucket or more."""
     n_vectors = rows.count()
@@ -51,8 +92,10 @@ def _planned(rows: DataFrame, threshold: float, miss_probability: float, seed: i
     sample = rows.dropna(subset="fingerprint").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_SIZE).toArrow()
     min_members = max(len(sample) / max(2 * n_buckets, 1), _MIN_SAMPLED_MEMBERS)
     search = Search.with_buckets(n_buckets, threshold, miss_probability / 2, seed)
-    vectors = pa.record_batch({"embedding": sample["embedding"].combine_chunks()})
-    return search.with_balls(vectors, min_members).with_origin(vectors, n_vectors)
+    vectors = _embeddings_of(sample)
+    search = search.with_balls(vectors, min_members).with_origin(vectors, n_vectors)
+    is_sample_thin = SAMPLE_SIZE < 2 * n_buckets * _MIN_SAMPLED_MEMBERS
+    return _with_balls_of_crowds(rows, search) if is_sample_thin else search
 
 
 def _in_tiles(seats: DataFrame) -> DataFrame:
@@ -118,10 +161,9 @@ def near_duplicate_vectors(
     distinct = copies.agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"), F.first("embedding").alias("embedding")
     )
-    fields = ", ".join([*map(" ".join, distinct.dtypes), CODE_FIELDS, "buckets array<long>, ball int"])
 
     with Scratch(vectors.sparkSession) as scratch:
-        coded = scratch.stage(distinct.mapInArrow(search.encode, fields))
+        coded = scratch.stage(_encoded(distinct, search))
         passes = (scratch.stage(_in_bands(coded, search, band)) for band in range(0, search.n_bands, BANDS_PER_PASS))
         findings = reduce(DataFrame.unionByName, passes, _in_balls(coded))
         reached = smallest_reachable(findings.select("vec_id", F.explode("partners")), scratch)

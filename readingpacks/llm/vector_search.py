@@ -1,7 +1,8 @@
 """What the tasks of the embedding search do: encode vectors, screen a tile by its codes, and confirm what is left."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 from math import acos, ceil, log, log2, pi, sqrt
 from typing import Self
 
@@ -75,10 +76,27 @@ class Search:
         for _, vectors in _by_length(sample):
             is_near = self._is_in_ball(vectors @ vectors.T)
             while (sizes := is_near.sum(axis=1)).max() >= min_members:
-                centres.append(vectors[sizes.argmax()])
-                is_near[:, is_near[sizes.argmax()].copy()] = False
+                is_member = is_near[sizes.argmax()].copy()
+                # The members that were not sampled lie nearer to the mean than to any one of them.
+                mean = vectors[is_member].sum(axis=0)
+                mean /= np.linalg.norm(mean)
+                centres.append(mean if self._is_in_ball(vectors[is_member] @ mean).all() else vectors[sizes.argmax()])
+                is_near[:, is_member | self._is_in_ball(vectors @ centres[-1])] = False
         return replace(self, centres=tuple(centres))
 
+    def with_more_balls(self, centres: Iterable[np.ndarray]) -> Self:
+        """Add a ball around each of these unit vectors in turn, unless it lies in one already."""
+        search = self
+        for centre in centres:
+            if search._first_balls(centre[None])[0] == NO_BALL:
+                search = replace(search, centres=(*search.centres, centre))
+        return search
+
+    def with_one_band(self) -> Self:
+        """A search with a single band like this one's first. It finds few links, but shows where vectors crowd."""
+        n_centred = min(self.n_centred_bands, 1)
+        return replace(self, n_centred_bands=n_centred, n_plain_bands=1 - n_centred)
+
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each vector's code, ``buckets`` and ``ball``. Vectors of different lengths never share a bucket."""
         transforms = {}
@@ -179,9 +197,11 @@ class Search:
 
     def _first_balls(self, vectors: np.ndarray) -> np.ndarray:
         balls = np.full(len(vectors), NO_BALL, np.int32)
-        for ball, centre in enumerate(self.centres):
-            if len(centre) == vectors.shape[1]:
-                balls[(balls == NO_BALL) & self._is_in_ball(vectors @ centre)] = ball
+        fitting = (ball for ball, centre in enumerate(self.centres) if len(centre) == vectors.shape[1])
+        for some in batched(fitting, _ROWS_PER_PRODUCT):
+            is_inside = self._is_in_ball(vectors @ np.array([self.centres[ball] for ball in some]).T)
+            is_found = (balls == NO_BALL) & is_inside.any(axis=1)
+            balls[is_found] = np.take(some, is_inside[is_found].argmax(axis=1))
         return balls
 
 

@@ -75,6 +75,20 @@ def test_the_members_of_a_ball_never_share_a_tile_of_their_own(spark, monkeypatc
     assert embeddings._in_tiles(seats).count() == 4960 + 40 * (1 + 100)
 
 
+def test_groups_that_escape_the_sample_get_their_balls_from_crowded_buckets(spark, monkeypatch):
+    def counting_members(coded):
+        sizes.extend(tuples(coded.where("ball >= 0").groupBy("ball").count(), "count"))
+        return in_balls(coded)
+
+    in_balls, sizes, random = embeddings._in_balls, [], np.random.default_rng(6)
+    for name, value in {"VECTORS_PER_BUCKET": 25, "SAMPLE_SIZE": 2, "_in_balls": counting_members}.items():
+        monkeypatch.setattr(embeddings, name, value)
+    others = unit(random.normal(size=(300, 64)))
+    vectors = random.permutation(np.vstack([others, at_cosine(random, np.repeat(others[:6], 149, axis=0), 0.99)]))
+    assert tuples(embeddings.near_duplicate_vectors(frame(spark, vectors))) == compared(vectors)
+    assert sizes == [(150,)] * 6
+
+
 def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     random = np.random.default_rng(3)
     firsts = unit(random.normal(size=(3000, 64)))
