@@ -103,6 +103,16 @@ def test_long_conversations_are_spread_over_tasks_in_blocks_of_blocks(spark, mon
     assert largest_task_share(repairs, "conv_id = 0") < 1 / 3
 
 
+def test_a_tie_across_all_blocks_of_a_huge_conversation_goes_to_the_least_audit(spark):
+    n_pairs = 50_000
+    columns = "0L AS conv_id", "id AS turn", "'user' AS role", "concat(id, '.') AS text"
+    (report,) = records(repair_report(repair_conversations(spark.range(2 * n_pairs + 1).selectExpr(*columns))))
+    # One answer has to be inserted, and that is equally cheap after any user's turn.
+    lines = ["user:0.", "assistant:", *(f"user:{2 * no + 1}.\nassistant:{2 * no + 2}." for no in range(n_pairs))]
+    assert (report["cost"], report["audit"]) == (3 * (n_pairs + 1), "KI" + "KR" * n_pairs)
+    assert report["repaired_sha256"] == sha256("\n".join(lines).encode()).hexdigest()
+
+
 def test_an_empty_table(spark):
     assert tuples(repair_report(repair_conversations(turns_of(spark, [])))) == []
 
