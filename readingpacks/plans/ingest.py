@@ -14,10 +14,10 @@ from readingpacks.operators.merging import in_load_order, prevailing_keys, with_
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import measure
 from readingpacks.scale.lineage import checkpoint
-from readingpacks.sources import delimited, deliveries, exports, json_ranges, listing, registers
+from readingpacks.sources import csv_ranges, delimited, deliveries, exports, json_ranges, listing, registers
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.filesystem import Location
-from readingpacks.sources.quarantine import rejected
+from readingpacks.sources.quarantine import accepted, rejected
 from readingpacks.sources.schemas import REPORT_FIELDS
 from readingpacks.sources.store import Table
 
@@ -50,31 +50,53 @@ def ingest_contributions(spark: SparkSession, data_dir: Folders, output_dir: str
     return stored.read().select("record_no", "document_no", *FORM_FIELDS, "responses")
 
 
+def _split_export(database: Database, export: Location, salvage: bool) -> tuple[DataFrame, bool]:
+    """The values of one file as records, and whether it is sound. If not, it is entered in ``rejected_records``."""
+    values, sound, damage = json_ranges.split_exports(export, salvage=salvage)
+    if len(sound) + len(damage) > 1:
+        raise ValueError(f"{export.path} holds several files; import_deliveries loads those")
+    file_name = F.lit(export.path).alias("file_name")
+    if not sound:
+        reason = next(iter(damage.values()), "no JSON value")
+        _log.warning("%s is damaged: %s", export.path, reason)
+        rejection = export.spark.range(1).select(file_name, F.lit(None), F.lit(reason), F.lit(None))
+        database.table("rejected_records").append(rejection.toDF("file_name", "record_no", "reason", "content"))
+    return values.selectExpr("place AS record_no", "NULL AS exported_at", "payload").select("*", file_name), bool(sound)
+
+
 def load_large_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load one JSON export file of any size as the table ``contributions``, in the order of the file.
 
     ``data_dir`` is that file, or a folder that holds nothing else. It is one array of forms, or forms that follow one
     another, and many tasks share the reading of it. A value that is no object goes to the table's quarantine. If the
     file is malformed or cut off, none of it is loaded: it is entered in ``rejected_records``, the previous load stays,
-    and the result is empty.
+    and the result is empty. ``salvage_export`` can then save what comes before the fault.
     """
-    database, export = Database(spark, output_dir), Location(spark, data_dir)
-    table, file_name = database.table("contributions"), F.lit(export.path).alias("file_name")
-    values, sound, damage = json_ranges.split_exports(export)
-    if len(sound) + len(damage) > 1:
-        raise ValueError(f"{export.path} holds several files; import_deliveries loads those")
-    if sound:
-        records = values.selectExpr("place AS record_no", "NULL AS exported_at", "payload").select("*", file_name)
-        loaded = table.replace(with_size(exports.read_forms(records).withColumn("load_no", F.col("record_no")))).read()
-    else:
-        reason = next(iter(damage.values()), "no JSON value")
-        _log.warning("%s was not loaded: %s", export.path, reason)
-        rejection = spark.range(1).select(file_name, F.lit(None), F.lit(reason), F.lit(None))
-        database.table("rejected_records").append(rejection.toDF("file_name", "record_no", "reason", "content"))
-        loaded = table.read().limit(0)
+    database = Database(spark, output_dir)
+    table = database.table("contributions")
+    records, is_sound = _split_export(database, Location(spark, data_dir), salvage=False)
+    if is_sound:
+        table.replace(with_size(exports.read_forms(records).withColumn("load_no", F.col("record_no"))))
+    loaded = table.read() if is_sound else table.read().limit(0)
     return loaded.select(F.col("load_no").alias("place"), *FORM_FIELDS, "responses")
 
 
+def salvage_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the forms that a cut-off or malformed JSON export of any size has before its first fault.
+
+    ``data_dir`` is as for ``load_large_export``. Part of a corpus must not replace a whole one, so the values become
+    the table ``export_records``, dated by the file, for ``merge_contribution_exports`` to take in. The fault is entered
+    in ``rejected_records``. Nothing after it is saved, since text can then no longer be told from structure.
+    """
+    database, export = Database(spark, output_dir), Location(spark, data_dir)
+    records, _ = _split_export(database, export, salvage=True)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(export.as_pattern())
+    (changed_at,) = files.agg(F.max(F.unix_micros("modificationTime"))).first()
+    dated = records.withColumn("exported_at", F.timestamp_micros(F.lit(changed_at).cast("long")))
+    saved = accepted(exports.read_forms(database.table("export_records").replace(dated).read()))
+    return saved.select(F.col("record_no").alias("place"), *FORM_FIELDS, "responses")
+
+
 def extract_authors(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Store and export the distinct ``authors`` of the gzipped CSV exports; unusable files go to the quarantine.
 
@@ -93,6 +115,16 @@ def load_annotations(spark: SparkSession, data_dir: Folders, output_dir: str | N
     return Database(spark, output_dir).table("annotations").replace(annotations).read()
 
 
+def load_large_annotations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the table ``annotations`` by CSV files of any size, each of which many tasks read together.
+
+    ``data_dir`` is one file, or a folder that holds nothing else. Fields may have line breaks wherever the file is
+    divided. Bad records go to the table's quarantine with their number, and a file that is not UTF-8 goes there whole.
+    """
+    records = csv_ranges.split_records(spark, [Location(spark, data_dir).as_pattern()])
+    return Database(spark, output_dir).table("annotations").replace(delimited.typed_annotations(records)).read()
+
+
 def load_district_table(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Load the register of communes per electoral district as ``district_communes``, with codes of standard width."""
     communes = registers.read_district_communes(Catalog(spark, data_dir)["registry_files"])

@@ -3,14 +3,13 @@
 Spark's CSV source reads paths rather than columns, takes one header for all files and cannot reject a file as a
 whole. So bytes in a table are split into records by a small helper. A file that is given by its address is never held
 whole: a task streams through it for its header and for damage, and the sound files are then read by Spark's own scan,
-once per layout of the header. Either way, Spark validates, types and deduplicates the records.
+once per layout of the header. An uncompressed file that is too large for one task is shared among many
+(:mod:`readingpacks.sources.csv_ranges`). In every case, Spark validates, types and deduplicates the records.
 """
 
-import csv
 import gzip
 import io
 import re
-import sys
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
@@ -24,19 +23,20 @@ from pyspark.sql import functions as F
 from readingpacks.scale.concurrency import shuffle_partitions
 from readingpacks.scale.joins import measure
 from readingpacks.scale.tasks import per_row
+from readingpacks.sources.csv_lines import parse_lines
+from readingpacks.sources.csv_ranges import split_records
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.quarantine import rejection
 
 # The headers of the author columns in the platform's CSV exports, and the columns that they fill.
 AUTHOR_HEADERS = {"authorId": "author_id", "authorType": "author_type", "authorZipCode": "postcode"}
 
+MAX_BYTES_PER_TASK = 128 << 20
+
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _DECIMAL = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 _CHUNK_CHARS = 1 << 20
 
-# Only LF and CRLF end a line. A lone CR is hidden from the csv module behind a code point that UTF-8 cannot contain.
-_LONE_CR, _HIDDEN_CR = re.compile(r"\r(?!\n)"), "\ud800"
-
 # Left to itself, Spark's scan would take a lone CR for the line end, and a quoted empty field for null.
 _SCAN_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "nullValue": "\uffff"}
 _AUTHOR_ROWS = ", ".join(f"{name} string" for name in (*AUTHOR_HEADERS.values(), "file_name", "damage"))
@@ -45,9 +45,13 @@ _ANNOTATION_FIELDS = ("theme", "reference", "question_id", "tag", "annotator", "
 Opener = Callable[[], BinaryIO]
 
 
+def _resolved(uri: str) -> tuple[FileSystem, str]:
+    """Find a file from inside a task. Arrow knows S3 under another scheme than Hadoop does."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _stream(uri: str) -> BinaryIO:
-    """Open a file from inside a task. Arrow knows S3 under another scheme than Hadoop does."""
-    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    files, path = _resolved(uri)
     return files.open_input_stream(path, compression=None, buffer_size=_CHUNK_CHARS)
 
 
@@ -70,11 +74,8 @@ def _damage(opener: Opener, gzipped: bool) -> str | None:
 
 def _records(opener: Opener, gzipped: bool) -> Iterator[list[str | None]]:
     """The records of a file, header included and empty lines left out. An unquoted empty field is None."""
-    csv.field_size_limit(sys.maxsize)
     with opener() as raw, _as_text(raw, gzipped) as text:
-        lines = (_LONE_CR.sub(_HIDDEN_CR, line) for line in text)
-        for fields in filter(None, csv.reader(lines, quoting=csv.QUOTE_NOTNULL)):
-            yield [field and field.replace(_HIDDEN_CR, "\r") for field in fields]
+        yield from parse_lines(text)
 
 
 def _numbered_records(file_name: str, content: bytes) -> Iterator[tuple]:
@@ -103,9 +104,13 @@ def _by_form(csv_files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame | No
     return files.dropna(subset="content"), addressed.repartition(shuffle_partitions(files.sparkSession), "uri")
 
 
+def _pattern(spark: SparkSession, uri: str) -> str:
+    return Location(spark, unquote(uri)).as_pattern()
+
+
 def _scan(spark: SparkSession, uris: Sequence[str], names: Sequence[str], **options: object) -> DataFrame:
     reader = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_SCAN_OPTIONS, **options)
-    records = reader.csv([Location(spark, unquote(uri)).as_pattern() for uri in uris])
+    records = reader.csv([_pattern(spark, uri) for uri in uris])
     is_empty_line = F.col(names[0]).eqNullSafe("\r") & F.isnull(names[1])
     return records.where(~is_empty_line)
 
@@ -170,17 +175,20 @@ def read_authors(csv_files: DataFrame) -> DataFrame:
     return rows.distinct().select(*AUTHOR_HEADERS.values(), rejection(F.col("damage"), F.lit(None), F.lit(None)))
 
 
+def _inspection(file_name: str, uri: str) -> Iterator[tuple]:
+    """A large file is checked later, by the tasks that share it."""
+    files, path = _resolved(uri)
+    is_large = files.get_file_info(path).size > MAX_BYTES_PER_TASK
+    yield file_name, uri, is_large, None if is_large else _damage(partial(_stream, uri), gzipped=False)
+
+
 def _scanned_annotations(files: DataFrame) -> DataFrame:
-    """Rows like those of :func:`read_records`, but unnumbered. A record of another length is one field, as written."""
-    inspected = measure(
-        per_row(
-            files,
-            lambda file_name, uri: [(file_name, uri, _damage(partial(_stream, uri), gzipped=False))],
-            "file_name string, uri string, damage string",
-        )
-    )
-    rows = inspected.rows.dropna(subset="damage")
-    if uris := [uri for (uri,) in inspected.rows.where(F.isnull("damage")).select("uri").collect()]:
+    """Rows like those of :func:`read_records`. The scan numbers none, and gives one of another length as one field."""
+    inspected = measure(per_row(files, _inspection, "file_name string, uri string, is_large boolean, damage string"))
+    rows, usable = inspected.rows.dropna(subset="damage"), inspected.rows.where(F.isnull("damage")).collect()
+    if large := [_pattern(files.sparkSession, file.uri) for file in usable if file.is_large]:
+        rows = rows.unionByName(split_records(files.sparkSession, large), allowMissingColumns=True)
+    if uris := [file.uri for file in usable if not file.is_large]:
         checks = {"columnNameOfCorruptRecord": "as_written", "columnPruning": False}
         records = _scan(files.sparkSession, uris, [*_ANNOTATION_FIELDS, "as_written"], **checks)
         *leading, last = _ANNOTATION_FIELDS
@@ -188,7 +196,7 @@ def _scanned_annotations(files: DataFrame) -> DataFrame:
         fields = fields.otherwise(F.array("as_written"))
         scanned = records.select(F.col("_metadata.file_path").alias("uri"), fields.alias("fields"))
         rows = rows.unionByName(scanned.join(inspected.for_join(), "uri", "left"), allowMissingColumns=True)
-    return rows.drop("uri")
+    return rows.drop("uri", "is_large")
 
 
 def _number(text: Column, pattern: str, data_type: str) -> Column:
@@ -202,6 +210,11 @@ def read_annotations(csv_files: DataFrame) -> DataFrame:
     records = read_records(given)
     if addressed is not None:
         records = records.unionByName(_scanned_annotations(addressed), allowMissingColumns=True)
+    return typed_annotations(records)
+
+
+def typed_annotations(records: DataFrame) -> DataFrame:
+    """Rows like those of :func:`read_records` as annotations, with the bad ones marked as rejections."""
     text = {name: F.get("fields", place) for place, name in enumerate(_ANNOTATION_FIELDS)}
     numbers = {
         "annotator": _number(text["annotator"], _INTEGER, "bigint"),

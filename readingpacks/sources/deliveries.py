@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from readingpacks.scale.joins import lookup
 from readingpacks.scale.ranking import total_before
 from readingpacks.scale.tasks import per_partition, per_row
+from readingpacks.sources.byte_ranges import file_key
 from readingpacks.sources.exports import top_level_values
 from readingpacks.sources.filesystem import Location
-from readingpacks.sources.json_ranges import MAX_VALUE_BYTES, file_key, split_exports
+from readingpacks.sources.json_ranges import MAX_VALUE_BYTES, split_exports
 from readingpacks.sources.schemas import INPUTS
 
 MAX_BYTES_READ_WHOLE = 32 << 20
@@ -61,7 +62,7 @@ def _is_large_json(path: str, n_bytes: str) -> Column:
 
 
 def _large_export_records(folder: Location, files: DataFrame) -> DataFrame:
-    """A damaged file is read whole after all, to save the values that can be saved. One too large for that is lost."""
+    """A damaged file is read whole after all, to save what it can. One too large for that needs ``salvage_export``."""
     values, _, damage = split_exports(folder, _is_large_json("_metadata.file_path", "_metadata.file_size"))
     origin = ["file_name", "modificationTime"]
     listing = lookup(files.select("file", "path", "length", "bytes_before", *origin))

@@ -6,12 +6,10 @@ both assumptions, and adding up those summaries gives the true state at the star
 ranges are read again and cut at the top-level separators. Only the pieces at their two ends are shuffled.
 
 A file is one array, whose elements are its values, or else objects that follow one another. It is *damaged* unless
-all of it is strict JSON.
+all of it is strict JSON. The values before the first fault are cut rightly even then, and can be salvaged.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby, pairwise
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +21,7 @@ from readingpacks.scale.joins import lookup
 from readingpacks.scale.lineage import staged
 from readingpacks.scale.ranking import total_before
 from readingpacks.scale.tasks import per_batches, per_row
+from readingpacks.sources.byte_ranges import RANGE_FIELDS, RangeKey, by_file, ranges, rejoined, scan, state_of
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.json_values import parse
 
@@ -31,16 +30,13 @@ MAX_VALUE_BYTES = 1 << 30
 
 _WHITE_SPACE = b" \t\r\n"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
-_RECORDS_PER_BUFFER = 4096
+_BRACE = b"}"
 _RANGE = ["file", "start"]
 _SUMMARIES = (
-    "file long, start long, length long, file_size long, n_bytes long, first_byte binary, "
-    "flips boolean, deepens_outside long, deepens_inside long"
+    f"{RANGE_FIELDS}, n_bytes long, first_byte binary, flips boolean, deepens_outside long, deepens_inside long"
 )
 _PIECES = "file long, start long, is_array boolean, number long, text binary, ending string, verdict string"
 
-RangeKey = tuple[int, int, int, int]
-
 
 class SplitFiles(NamedTuple):
     """What some files hold, each known by its :func:`file_key`.
@@ -66,25 +62,6 @@ class _State(NamedTuple):
     has_false_end: bool
 
 
-def file_key() -> Column:
-    """A number that stands for the file which a row was read from."""
-    return F.xxhash64("_metadata.file_path").alias("file")
-
-
-def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[RangeKey, Iterator[bytes]]]:
-    """Each range of a partition with its bytes, a buffer at a time. Every buffer ends with a closing brace."""
-
-    def buffers() -> Iterator[tuple[RangeKey, bytes]]:
-        for batch in filter(len, batches):
-            *keys, records = batch.columns
-            keys = np.column_stack(keys)
-            for first, end in pairwise([0, *np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]):
-                for some in batched(records[first:end].to_numpy(zero_copy_only=False), _RECORDS_PER_BUFFER):
-                    yield tuple(keys[first].tolist()), b"}".join([*some, b""])
-
-    return ((key, map(itemgetter(1), group)) for key, group in groupby(buffers(), itemgetter(0)))
-
-
 def _signs(buffer: bytes, in_string: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
     """The positions of brackets and commas, their changes of depth, which are in strings, and whether the end is."""
     data = np.frombuffer(buffer.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
@@ -97,7 +74,7 @@ def _signs(buffer: bytes, in_string: bool) -> tuple[np.ndarray, np.ndarray, np.n
 
 def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Whether each range flips the side of the quotes, and how it changes the depth if it starts on either side."""
-    for key, buffers in _ranges(batches):
+    for key, buffers in ranges(batches, _BRACE):
         n_bytes, first_byte, flips, outside, inside = 0, b"", False, 0, 0
         for buffer in buffers:
             _, steps, is_text, flips = _signs(buffer, flips)
@@ -106,8 +83,8 @@ def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield *key, n_bytes, first_byte, flips, outside, inside
 
 
-def _states(summaries: list) -> dict[RangeKey, _State]:
-    """The state of each range of one file. ``ValueError`` tells if the file cannot be whole."""
+def _states(summaries: list, salvage: bool) -> dict[RangeKey, _State]:
+    """The state of each range of one file. ``ValueError`` tells if a second reading would be of no use."""
     # The reader drops a byte-order mark, and does not tell whether a brace followed the last record. The size does.
     surplus = sum(summary.n_bytes for summary in summaries) - summaries[0].file_size
     if (surplus := surplus + len(_BYTE_ORDER_MARK) * (surplus < 0)) not in (0, 1):
@@ -117,16 +94,24 @@ def _states(summaries: list) -> dict[RangeKey, _State]:
         states[summary[:4]] = _State(is_array, in_string, depth, summary is summaries[-1] and surplus == 1)
         depth += summary.deepens_inside if in_string else summary.deepens_outside
         in_string ^= summary.flips
-    if in_string or depth + surplus:
+    if (in_string or depth + surplus) and not salvage:
         raise ValueError("cut off, or with unbalanced quotes or brackets")
     return states
 
 
+def _without_last_byte(buffers: Iterator[bytes]) -> Iterator[bytes]:
+    held = next(buffers)
+    for buffer in buffers:
+        yield held
+        held = buffer
+    yield held[:-1]
+
+
 def _cut(buffers: Iterator[bytes], state: _State) -> Iterator[tuple[bytes, str]]:
     """The pieces of a range, each with the sign at which it ends. The last one goes on in the next range."""
     is_array, in_string, depth, has_false_end = state
     begun: list[bytes] = []
-    for buffer in buffers:
+    for buffer in _without_last_byte(buffers) if has_false_end else buffers:
         signs, steps, is_text, in_string = _signs(buffer, in_string)
         signs, steps = signs[~is_text], steps[~is_text]
         depths = depth + np.cumsum(steps)
@@ -136,7 +121,7 @@ def _cut(buffers: Iterator[bytes], state: _State) -> Iterator[tuple[bytes, str]]
             yield b"".join([*begun, buffer[start : sign if is_array else sign + 1]]), chr(buffer[sign])
             begun, start = [], sign + 1
         begun.append(buffer[start:])
-    yield b"".join(begun)[: -1 if has_false_end else None], ""
+    yield b"".join(begun), ""
 
 
 def _verdict(text: bytes | None) -> str:
@@ -151,12 +136,11 @@ def _verdict(text: bytes | None) -> str:
     return "value"
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], states: dict[RangeKey, _State | None]) -> Iterator[tuple]:
+def _pieces(batches: Iterable[pa.RecordBatch], states: dict[RangeKey, tuple | None]) -> Iterator[tuple]:
     """The numbered pieces of each range. Its first and last may be incomplete, and have no verdict yet."""
-    for key, buffers in _ranges(batches):
-        if key not in states:
-            raise RuntimeError("a file or its division into ranges changed between two readings; run the job again")
-        if state := states[key]:
+    for key, buffers in ranges(batches, _BRACE):
+        if known := state_of(key, states):
+            state = _State(*known)
             for number, (text, ending) in enumerate(_cut(buffers, state)):
                 yield *key[:2], state.is_array, number, text, ending, _verdict(text) if number and ending else None
 
@@ -168,12 +152,9 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
     numbered = pieces.join(offsets, _RANGE).withColumn("number", F.col("offset") + F.col("number"))
 
     keys = ["file", "is_array", "number"]
-    parts = numbered.where(F.isnull("verdict"))
-    sizes = parts.groupBy(*keys).agg(F.max("ending").alias("ending"), F.sum(F.length("text")).alias("n_bytes"))
-    fitting = parts.join(sizes.where(F.col("n_bytes") <= MAX_VALUE_BYTES), keys, "left_semi")
-    texts = fitting.groupBy(*keys).agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY start)").alias("text"))
+    texts = rejoined(numbered.where(F.isnull("verdict")), keys, MAX_VALUE_BYTES, F.max("ending").alias("ending"))
     joined = per_row(
-        sizes.join(texts, keys, "left").select(*keys, "ending", "text"),
+        texts.select(*keys, "ending", "text"),
         lambda *row: [(*row, _verdict(row[-1]))],
         "file long, is_array boolean, number long, ending string, text binary, verdict string",
     )
@@ -181,7 +162,7 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
 
 
 def _faults(pieces: DataFrame) -> DataFrame:
-    """Each ``file`` with the ``fault`` that its pieces show, if any.
+    """Each ``file`` with the ``fault`` that its pieces show, if any, and the piece at which its values ``end``.
 
     A sound file ends with a blank piece. An array also starts with one, before its bracket, and if it is empty, has
     one between its brackets. All other pieces are values, which in an array end at commas, but for the last.
@@ -198,37 +179,36 @@ def _faults(pieces: DataFrame) -> DataFrame:
         .when(F.bool_or(verdict == "too long"), f"a value has more than {MAX_VALUE_BYTES} bytes")
         .otherwise(F.concat(F.lit("malformed at value "), first_bad))
     )
-    return pieces.groupBy("file", "is_array").agg(fault.alias("fault")).drop("is_array")
+    is_broken, closes_array = (verdict != expected) & (verdict != "value"), F.col("is_array") & ending.isin("]", "}")
+    end = F.coalesce(F.min(F.when(is_broken, number).when(closes_array, number + 1)), F.max(number) + 1)
+    return pieces.groupBy("file", "is_array").agg(fault.alias("fault"), end.alias("end")).drop("is_array")
 
 
-def split_exports(location: Location, chosen: Column | None = None) -> SplitFiles:
+def split_exports(location: Location, chosen: Column | None = None, salvage: bool = False) -> SplitFiles:
     """Cut the uncompressed UTF-8 file at ``location``, or the files below it whose ``_metadata`` is ``chosen``.
 
-    Ranges are as long as ``spark.sql.files.maxPartitionBytes`` allows, and the result does not depend on them. The
-    driver sees a few numbers per range, as it does when it plans the scan.
+    Ranges are as long as ``spark.sql.files.maxPartitionBytes`` allows, and the result does not depend on them. With
+    ``salvage``, the values also include those that a damaged file has before its first fault.
     """
     spark = location.spark
-    scan = spark.read.text(location.as_pattern(), lineSep="}", recursiveFileLookup=True)
-    scan = scan if chosen is None else scan.where(chosen)
-    extent = (f"_metadata.{name}" for name in ("file_block_start", "file_block_length", "file_size"))
-    records = scan.select(file_key(), *extent, F.col("value").cast("binary"))
+    records = scan(spark, [location.as_pattern()], _BRACE, chosen)
 
     states, damage = {}, {}
-    for file, group in groupby(sorted(per_batches(records, _summaries, _SUMMARIES).collect()), itemgetter(0)):
-        summaries = list(group)
+    for file, summaries in by_file(per_batches(records, _summaries, _SUMMARIES)):
         try:
-            states |= _states(summaries)
+            states |= _states(summaries, salvage)
         except ValueError as fault:
             states |= dict.fromkeys(summary[:4] for summary in summaries)
             damage[file] = str(fault)
 
-    known = spark.sparkContext.broadcast(states)
+    # A broadcast names classes instead of carrying them, and executors need not have this package.
+    known = spark.sparkContext.broadcast({key: state and tuple(state) for key, state in states.items()})
     pieces = _joined_up(staged(per_batches(records, lambda batches: _pieces(batches, known.value), _PIECES)))
     faults = lookup(_faults(pieces))
-    judged = dict(faults.collect())
+    judged = dict(faults.select("file", "fault").collect())
     text = F.make_valid_utf8(F.col("text").cast("string"))
-    of_sound_files = pieces.join(faults.where(F.isnull("fault")), "file", "left_semi")
-    values = of_sound_files.where(F.col("verdict") == "value").select(
+    usable = pieces.join(faults.where(F.isnull("fault") | F.lit(salvage)), "file")
+    values = usable.where((F.col("verdict") == "value") & (F.col("number") < F.col("end"))).select(
         "file",
         (F.col("number") + (~F.col("is_array")).cast("int")).alias("place"),
         F.when(F.col("is_array"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text).alias("payload"),

@@ -1,14 +1,18 @@
 """Files that no task holds whole. All of them, the deliberately damaged ones too, are made up for the tests."""
 
 import gzip
+import io
 import json
 from collections import Counter
 from random import Random
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as trials
+from hypothesis import strategies as st
 
 from readingpacks.plans import ingest
-from readingpacks.sources import deliveries, json_ranges
+from readingpacks.sources import byte_ranges, csv_lines, csv_ranges, delimited, deliveries, json_ranges
 from readingpacks.sources.catalog import Catalog, Database
 from readingpacks.sources.filesystem import Location
 from tests.support import grouped, largest_task_share, records, scans_of, settings, tuples, write_tables
@@ -70,7 +74,7 @@ def test_files_are_judged_alike_wherever_they_are_cut(spark, tmp_path, monkeypat
     damaged += ["{}}", "{},{}", '{"a":1', "{}x", "}{", f'[{{"a":"{"}" * 30}"}}]']
     contents = [*sound, *damaged]
     folder = write_files(tmp_path, {f"{number}.json": text.encode() for number, text in enumerate(contents)})
-    keys = dict(tuples(spark.read.format("binaryFile").load(str(folder)), "content", json_ranges.file_key()))
+    keys = dict(tuples(spark.read.format("binaryFile").load(str(folder)), "content", byte_ranges.file_key()))
     with ranges_of(spark, 5):
         split = json_ranges.split_exports(Location(spark, folder))
     assert split.sound == {keys[text.encode()] for text in sound}
@@ -93,6 +97,38 @@ def test_a_damaged_file_loads_nothing_and_a_sound_one_replaces_the_last_load(spa
     assert load("empty") == tuples(database.table("contributions").read()) == []
 
 
+def test_salvage_keeps_exactly_the_whole_values_before_the_fault(spark, tmp_path):
+    values = ['{"a":1}', '{"b":[{"c":"' + "}" * 900 + '\\"},{"}]}', '{"é":{}}']
+    expected = {b'[{"a":1},{a},{"b":2}]': 1, b'[{"a":1}][{"b":2}]': 1, b'[,{"a":1}]': 0, b'{"a":1} x {"b":2}': 1}
+    for text in (f"[{','.join(values)}]".encode(), "\n".join(values).encode()):
+        for length in (*range(1, 24), 500, *range(len(text) - 24, len(text) + 1)):
+            expected[text[:length]] = sum(value.encode() in text[:length] for value in values)
+    folder = write_files(tmp_path, {f"{number}.json": content for number, content in enumerate(expected)})
+    keys = dict(tuples(spark.read.format("binaryFile").load(str(folder)), "content", byte_ranges.file_key()))
+    with ranges_of(spark, 300):
+        split = json_ranges.split_exports(Location(spark, folder), salvage=True)
+    assert [(file, place, payload.lstrip()) for file, place, payload in tuples(split.values)] == sorted(
+        (keys[content], place, f"[{value}]" if content.startswith(b"[") else value)
+        for content, n_values in expected.items()
+        for place, value in enumerate(values[:n_values], 1)
+    )
+    # The whole array, and the objects up to the end of each, with or without the line break that follows it.
+    assert len(split.sound) == 6 and len(split.damage) == len(expected) - 6
+
+
+def test_salvaged_forms_are_merged_and_replace_no_corpus(spark, tmp_path):
+    cut = b'[{"reference":"1-1","title":"new"},7,{"reference":"1-3"},{"reference":"1-2","title":"lost"'
+    folder = write_files(tmp_path, {"cut.json": cut})
+    saved = ingest.salvage_export(spark, folder / "cut.json", tmp_path / "saved")
+    assert tuples(saved, "place", "reference") == [(1, "1-1"), (3, "1-3")]
+    assert tuples(Catalog(spark, tmp_path / "saved")["rejected_records"], "file_name") == [(f"{folder}/cut.json",)]
+
+    stored = [{"load_no": number, "reference": f"1-{number}", "title": "old"} for number in (1, 2)]
+    data = [tmp_path / "saved", write_tables(tmp_path / "data", contributions=stored)]
+    merged = ingest.merge_contribution_exports(spark, data, tmp_path / "out")
+    assert tuples(merged, "reference", "title") == [("1-1", "new"), ("1-2", "old"), ("1-3", None)]
+
+
 def test_large_deliveries_load_like_small_ones(spark, tmp_path, monkeypatch):
     texts = export_texts(2, 30)
     files = {
@@ -140,3 +176,50 @@ def test_csv_files_are_scanned_in_place_with_the_same_rows_and_quarantine(spark,
     with scans_of(spark, "content:binary") as cells:
         scanned = loaded(folder, tmp_path / "scanned")
     assert not cells and scanned == loaded(write_tables(tmp_path / "data", csv_files=rows), tmp_path / "given")
+
+
+CSV_SCRAPS = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "é", "a", " ", "\x00"]
+
+
+@trials(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(CSV_SCRAPS), max_size=30))
+def test_records_end_at_the_lines_where_the_parser_ends_them(scraps):
+    content = "".join([*scraps, "\n"]).encode()
+    pieces = csv_ranges._cut([content], csv_ranges._State(False, 0))
+    found = [(number, fields or csv_ranges._fields(io.BytesIO(text))) for number, fields, text in pieces]
+    assert found == list(enumerate(csv_lines.parse_lines(map(bytes.decode, io.BytesIO(content)))))
+
+
+def test_csv_records_and_their_numbers_do_not_depend_on_where_a_file_is_divided(spark, tmp_path):
+    random = Random(0)
+    contents = ["".join(random.choices(CSV_SCRAPS, k=200)).encode() + b"\n" for _ in range(12)]
+    contents += [b'\xef\xbb\xbf"long\nheader"\n"' + b"looks,like,a,record\n" * 20 + b'",1\nno,line,end', b"header"]
+    contents += [b"a\n" * 50 + b"\xe9\n" + b"b\n" * 50]
+    rows = csv_files("annotations", *contents)
+    folder = write_files(tmp_path / "delivered", {name: content for *_, name, content in rows})
+    expected = delimited.read_records(Catalog(spark, write_tables(tmp_path / "data", csv_files=rows))["csv_files"])
+    with ranges_of(spark, 17):
+        found = csv_ranges.split_records(spark, [str(folder)])
+    assert Counter(map(repr, records(found))) == Counter(map(repr, records(expected)))
+
+
+def test_many_tasks_share_a_csv_file_and_none_gets_the_rest_after_an_open_quote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_ranges, "MAX_RECORD_BYTES", 2000)
+    sound = b"".join(b'1,1-%d,q,"two\nlines",7,1\n' % number for number in range(300))
+    write_files(tmp_path, {"tags [1].csv": b"header\n" + sound + b'1,"never closed\n' + b"1,1-1,q,t,7,1\n" * 300})
+    with ranges_of(spark, 1000):
+        lines = byte_ranges.scan(spark, [str(tmp_path)], b"\n")
+        assert largest_task_share(lines, "true") < 0.2
+        loaded = ingest.load_large_annotations(spark, tmp_path / "tags [1].csv", tmp_path / "out")
+    assert tuples(loaded) == sorted(("1", f"1-{number}", "q", "two\nlines", 7, 1.0) for number in range(300))
+    quarantine = Database(spark, tmp_path / "out").table("annotations").quarantine()
+    assert tuples(quarantine) == [("tags [1].csv", 301, "too long", None)]
+
+
+def test_large_and_small_csv_deliveries_load_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_BYTES_PER_TASK", 100)
+    files = {"annotations/a+b large.csv": ANNOTATION_FILE, "annotations/small.csv": b"header\n2,2-1,q,bus,1,1\n"}
+    loaded = ingest.load_annotations(spark, write_files(tmp_path / "delivered", files), tmp_path / "out")
+    assert tuples(loaded, "tag") == [("",), ("bus",), ("t",), ('two\nlines, "quoted"',)]
+    quarantine = Database(spark, tmp_path / "out").table("annotations").quarantine()
+    assert tuples(quarantine, "file_name", "record_no") == [("a+b large.csv", number) for number in range(4, 11)]
