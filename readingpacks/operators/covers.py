@@ -11,12 +11,19 @@ from readingpacks.scale.joins import measure
 
 
 def recipient_covers(
-    contributions: DataFrame, meeting_docs: DataFrame, registers: Registers, ranks: DataFrame | None = None
+    contributions: DataFrame,
+    meeting_docs: DataFrame,
+    registers: Registers,
+    ranks: DataFrame | None = None,
+    authors: DataFrame | None = None,
 ) -> DataFrame:
     """Per recipient: name and form of address, local authors, the district's ranks and the local meetings.
 
-    ``ranks`` are the stored ranks of these contributions, if there are any.
+    ``ranks`` are the stored ranks of these contributions, if there are any, and ``authors`` each recipient's stored
+    ``n_authors`` and ``n_joined_rows``. Given both, the contributions are not read.
     """
+    if are_counted := ranks is not None and authors is not None:
+        contributions = contributions.limit(0)
     seats = registers.seat_links()
     links = seats.for_join()
     meeting = F.concat("meeting_date", "postcode", "town")
@@ -40,6 +47,8 @@ def recipient_covers(
         .join(seats.for_join(row_counts), "target_id", "left")
         .fillna(0, ["n_authors", "n_joined_rows", "n_reports", "n_meetings"])
     )
+    if are_counted:
+        figures = figures.drop("n_authors", "n_joined_rows").join(authors, "target_id")
     took_part = F.col("n_authors") > 0
     meeting_label = F.concat_ws(
         " concernant ", counted(F.col("n_reports"), "document"), counted(F.col("n_meetings"), "réunion")

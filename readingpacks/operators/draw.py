@@ -22,6 +22,8 @@ from readingpacks.scale.ranking import top_rows
 from readingpacks.scale.sampling import independent_samples, lot, queue_positions, shuffled
 
 CHAPTER = ["target_id", "theme"]
+# The entries of up to so many targets are sought in the ledger's files. For more, the ledger is scanned.
+MAX_SOUGHT_TARGETS = 64
 
 
 @dataclass(frozen=True)
@@ -157,8 +159,9 @@ class Draw:
         chapters = targets.at_once().select("*", each_theme())
         n_held, held = F.lit(0).cast("long"), F.array().cast("array<string>")
         if self._ledger is not None:
-            known = self.stock.versions(self._ledger.join(targets.for_join(), "target_id", "left_semi"))
-            earlier = measure(holdings_of(targets, self._ledger, known.select("reference", "theme")))
+            entries = targets.fetch(self._ledger, "target_id") if targets.n_rows <= MAX_SOUGHT_TARGETS else self._ledger
+            known = self.stock.versions(entries.join(targets.for_join(), "target_id", "left_semi"))
+            earlier = measure(holdings_of(targets, entries, known.select("reference", "theme")))
             counts = earlier.for_join(earlier.at_once().groupBy(*CHAPTER).count())
             firsts = top_rows(earlier.at_once(), CHAPTER, ["entry_no"], self._quota, "place")
             chapters = _with_lists(chapters.join(counts, CHAPTER, "left"), firsts, "held")

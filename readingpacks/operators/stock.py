@@ -37,8 +37,8 @@ class ScannedStock:
 class IndexedStock:
     """The same answers as :class:`ScannedStock`, from just those parts of an ``index`` that a draw asks for."""
 
-    def __init__(self, index: PostcodeIndex, contributions: DataFrame, withdrawn: DataFrame | None) -> None:
-        self._index, self._contributions, self._withdrawn = index, contributions, withdrawn
+    def __init__(self, index: PostcodeIndex, version_keys: DataFrame, withdrawn: DataFrame | None) -> None:
+        self._index, self._version_keys, self._withdrawn = index, version_keys, withdrawn
         self._codes_asked_for: set[str] = set()
         self._was_read_whole = False
 
@@ -57,7 +57,7 @@ class IndexedStock:
         return _without(entries, self._withdrawn)
 
     def versions(self, wanted: DataFrame) -> DataFrame:
-        """Look in the zones that the draw has opened. Only what is not there costs a scan of the corpus's keys."""
+        """Look in the zones that the draw has opened. What is not there is sought among the corpus's keys."""
         references = measure(_without(wanted.select("reference").dropna().distinct(), self._withdrawn))
         zones = {code[:2] for code in self._codes_asked_for.copy()}
         opened = self._index.read() if self._was_read_whole else self._index.starting_with(zones)
@@ -65,8 +65,7 @@ class IndexedStock:
         elsewhere = measure(references.rows.join(found.for_join(), "reference", "left_anti"))
         if not elsewhere.n_rows:
             return found.rows
-        loads = elsewhere.prefilter(self._contributions, "reference")
-        keys = current_with_theme(loads, "postcode").join(elsewhere.for_join(), "reference", "left_semi")
+        keys = current_with_theme(elsewhere.fetch(self._version_keys, "reference"), "postcode")
         return found.rows.union(checkpoint(keys.select(*_VERSION)))
 
 

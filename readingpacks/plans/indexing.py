@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from readingpacks.operators import standing
 from readingpacks.operators.corpus import current_with_theme, with_size
-from readingpacks.plans import ingest
+from readingpacks.plans import ingest, statistics
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.lineage import checkpoint
@@ -28,6 +28,22 @@ def _index(database: Database, catalog: Catalog, rules: DrawRules) -> DataFrame:
     return index.read()
 
 
+def _store_lookups(database: Database, catalog: Catalog) -> None:
+    """Store what else a single pack needs of the corpus: the keys by reference, and the figures of the covers."""
+
+    def keys() -> DataFrame:
+        return current_with_theme(catalog.all_versions(), "postcode").repartitionByRange("reference")
+
+    def covers() -> DataFrame:
+        return statistics.recipient_covers(catalog.spark, catalog.folders)
+
+    together(
+        catalog.spark,
+        lambda: catalog.derive(database, "current_keys", keys),
+        lambda: catalog.derive(database, "recipient_authors", covers),
+    )
+
+
 def build_postcode_index(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None, rules: DrawRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -35,10 +51,13 @@ def build_postcode_index(
 
     Draws use it for as long as the stored corpus stays the same and nothing is reinstated. They pick what they would
     have picked without it, but read only the zones of their targets. A plain table could change in place unnoticed,
-    so an index of one is not used.
+    so an index of one is not used. The tables ``current_keys`` and ``recipient_authors`` go with the index. They spare
+    a single pack the corpus when it holds something from another zone, and when its cover is made.
     """
     database = Database(spark, output_dir)
-    entries = _index(database, Catalog(spark, Catalog(spark, data_dir).after(database)), rules)
+    catalog = Catalog(spark, Catalog(spark, data_dir).after(database))
+    entries = _index(database, catalog, rules)
+    _store_lookups(database, catalog)
     return entries.groupBy("theme", "postcode").agg(F.count("*").alias("n_entries"))
 
 
@@ -59,6 +78,7 @@ def refresh_postcode_index(
     kept, requested = database.table("standing"), standing.of_requests(catalog.or_empty("withdrawals"))
     kept.replace_if_different(standing.merged(kept.read(), requested))
     after = _index(database, catalog, rules)
+    _store_lookups(database, catalog)
 
     sides = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
     was_there, is_there = ~F.bool_and("is_after"), F.bool_or("is_after")

@@ -101,9 +101,12 @@ class PackRun:
             self.database.ledger.append(entries)
 
     def recorded(self, *measures: Column) -> tuple[DataFrame, DataFrame]:
-        """What every target of the ledger holds, with ``measures`` of it, and the sizes of their packs."""
-        entries, versions = self.catalog["ledger"], self.versions
-        if measures:
+        """What each requested target of the ledger holds, with ``measures`` of it, and the sizes of their packs."""
+        entries, versions = self._chosen(self.catalog["ledger"]), self.versions
+        if self._only is not None:
+            keys = measure(entries.select("reference").distinct()).fetch(self.catalog.version_keys(), "reference")
+            versions = measure(current_with_theme(keys).select("load_no")).fetch(versions, "load_no")
+        elif measures:
             versions = measure(entries.select("reference").distinct()).prefilter(versions, "reference")
         held = ledger.holdings(entries, current_with_theme(versions, *measures))
         contents = checkpoint(held.withColumnRenamed("entry_no", "place"))
@@ -111,7 +114,8 @@ class PackRun:
 
     def recipient_cover_text(self, registers: geography.Registers) -> DataFrame:
         """The cover of each representative."""
-        covers = recipient_covers(self.contributions, self.catalog["meeting_docs"], registers, self.catalog.ranks())
+        stored = self.catalog.ranks(), self.catalog.derived("recipient_authors")
+        covers = recipient_covers(self.contributions, self.catalog["meeting_docs"], registers, *stored)
         return rendering.recipient_cover_text(covers, self._template)
 
     def labelled_areas(self) -> DataFrame:

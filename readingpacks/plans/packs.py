@@ -98,9 +98,14 @@ def assemble_packs(
     output_dir: str | None = None,
     rules: DrawRules = DEFAULT_RULES,
     template: PackTemplate = DEFAULT_TEMPLATE,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
-    """Write the pack of every complete target from the draws in the ledger, and list all targets' contents."""
-    run = PackRun(spark, data_dir, output_dir, rules, template)
+    """Write the pack of every complete target from the draws in the ledger, and list all targets' contents.
+
+    With ``only``, just those targets are served, and one that the ledger lacks has no row. Their entries, the keys of
+    these and then the texts are each sought in a sorted table, so a prepared and indexed database is not scanned.
+    """
+    run = PackRun(spark, data_dir, output_dir, rules, template, only)
     contents, sizes = run.recorded(word_count())
     run.write(run.pending(sizes.where("pack_ready")).rows, contents, run.all_cover_text)
     minutes = F.coalesce("minutes", F.lit(0))
@@ -165,7 +170,7 @@ def packs_from_raw_sources(
     """Prepare a database from the delivered files, and produce the packs of all representatives and areas in it.
 
     With ``only``, just those keys are served, and a database that is prepared already is not loaded again. The draw
-    then goes by the postcode index, the covers by stored ranks, and text is read only for what is drawn.
+    then goes by the postcode index, the covers by stored figures, and text is read only for what is drawn.
     """
     database = Database(spark, output_dir)
     root, folders = database.location.path, Catalog(spark, data_dir).after(database)

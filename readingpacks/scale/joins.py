@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4096
 MAX_PUSHED_KEYS = 5_000
+MAX_SOUGHT_KEYS = 500
 MAX_ROWS_AT_ONCE = 50_000
 # A Bloom filter has at most this many blocks of 64 bytes, which suit 50 million keys. More only let more rows pass.
 MAX_BLOOM_BLOCKS = 1 << 20
 
+_IN_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 _BYTES_PER_FIELD = 16
 _WORDS_PER_BLOCK, _KEYS_PER_BLOCK, _BITS_PER_KEY = 8, 32, 4
 
@@ -29,6 +32,21 @@ def _literal(key: int | str | None) -> str:
     return "NULL" if key is None else f"{key}L"
 
 
+def _is_among(key: str, values: Sequence[int | str | None], longest_list: int) -> str:
+    """A condition in SQL by which a Parquet scan seeks these values.
+
+    Of a list beyond ``longest_list``, Parquet compares only the least and the greatest with its statistics, and so
+    reads all that lies between them. The values are therefore repeated in short lists, unless they are too many.
+    """
+
+    def listed(some: Sequence[int | str | None]) -> str:
+        return f"{key} IN ({', '.join(map(_literal, some))})"
+
+    if not 0 < longest_list < len(values) <= MAX_SOUGHT_KEYS:
+        return listed(values)
+    return f"{listed(values)} AND ({' OR '.join(map(listed, batched(values, longest_list)))})"
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed ``rows`` whose size is known, with any further ``figures`` that were taken on the way."""
@@ -83,10 +101,12 @@ class Measured:
     def fetch(self, large: DataFrame, key: str) -> DataFrame:
         """Exactly the rows of ``large`` whose ``key``, a whole number or text, is here. Hardly any others move.
 
-        A few keys go to the scan as a filter, so that it skips the files and pages that hold none of them.
+        A few keys go to the scan as a filter. Up to ``MAX_SOUGHT_KEYS``, it skips every row group and page that holds
+        none of them, and beyond that those outside their range.
         """
         if self.is_small and 0 < self.n_rows <= MAX_PUSHED_KEYS:
-            return large.where(f"{key} IN ({', '.join(_literal(row[0]) for row in self.rows.select(key).collect())})")
+            values = [value for (value,) in self.rows.select(key).collect()]
+            return large.where(_is_among(key, values, int(large.sparkSession.conf.get(_IN_LIST_SETTING))))
         candidates = self.prefilter(large, key)
         return candidates if self.is_small else candidates.join(self.for_join(), key, "left_semi")
 

@@ -1,6 +1,6 @@
 """Where a job finds its input tables, and where it keeps what it produces."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from hashlib import sha256
 from os import PathLike
 
@@ -30,11 +30,14 @@ _EMPTY_AT_FIRST = ("meeting_docs",)
 _MERGE_RULES = {"contributions": newest_contributions, "meeting_docs": newest_reports}
 _SORT_COLUMNS = {
     "contributions": "load_no",
+    "current_keys": "reference",
     "arrived_answers": "reference",
     "arrived_tags": "reference",
     "author_visits": "day",
 }
 _RANKED_TABLES = ("contributions", "recipients", "district_communes", "postal_communes")
+# Tables that only spare work, and those from which each is computed.
+_DERIVED_FROM = {"ranks": _RANKED_TABLES, "recipient_authors": _RANKED_TABLES, "current_keys": ("contributions",)}
 
 
 class Database:
@@ -99,6 +102,11 @@ class Catalog:
         source = self._source("contributions")
         return source.unmerged() if isinstance(source, Table) else self["contributions"]
 
+    def version_keys(self) -> DataFrame:
+        """``reference``, ``postcode`` and ``load_no`` of at least the current versions, to look references up in."""
+        stored = self.derived("current_keys")
+        return self.all_versions().select("reference", "postcode", "load_no") if stored is None else stored
+
     def csv_files(self) -> DataFrame:
         """The table ``csv_files``, or else a listing of the files in a folder of deliveries, to be read in place."""
         if self._source("csv_files") is None:
@@ -161,7 +169,7 @@ class Catalog:
         index = self.postcode_index(rules)
         if index is None or (news is not None and not news.where(~standing.is_withdrawn()).isEmpty()):
             return ScannedStock(self.all_versions(), rules.max_chars, withdrawn)
-        return IndexedStock(index, self.all_versions(), withdrawn)
+        return IndexedStock(index, self.version_keys(), withdrawn)
 
     def heard_postcodes(self, rules: DrawRules) -> DataFrame:
         """Each ``postcode`` that has an author. A postcode index comes with a table of them."""
@@ -176,10 +184,20 @@ class Catalog:
 
     def ranks(self) -> DataFrame | None:
         """The stored ranks, if they were computed from these tables as they are now."""
-        stored = self._source("ranks")
-        receipt = self._receipt(stored.versions, _RANKED_TABLES) if isinstance(stored, Table) else None
+        return self.derived("ranks")
+
+    def derived(self, name: str) -> DataFrame | None:
+        """A table that only spares work, if it was computed from these tables as they are now."""
+        stored = self._source(name)
+        receipt = self._receipt(stored.versions, _DERIVED_FROM[name]) if isinstance(stored, Table) else None
         return stored.read() if receipt is not None and receipt.exists() else None
 
+    def derive(self, database: Database, name: str, rows: Callable[[], DataFrame]) -> None:
+        """Store ``rows()`` as such a table, unless it is up to date or, coming from a plain table, would go unused."""
+        sources = _DERIVED_FROM[name]
+        if self.derived(name) is None and all(isinstance(self._source(source), Table) for source in sources):
+            self._receipt(database.table(name).replace(rows()).versions, sources).touch()
+
     def vouch_for_index(self, index: PostcodeIndex, rules: DrawRules) -> None:
         """Note beside the ``index`` that it agrees with this corpus as it is now."""
         if (receipt := self._index_receipt(index, rules)) is not None and not receipt.exists():

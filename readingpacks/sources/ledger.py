@@ -17,10 +17,12 @@ class Ledger(Table):
 
     That part holds the replacements as well, so that one marker makes all of it count. A reinstatement notes the
     ledger's last entry as ``last_removed``: entries up to there stay hidden, and later draws count again.
+
+    Each file is sorted by target, so that one reader's entries can be read without the others.
     """
 
     def __init__(self, location: Location) -> None:
-        super().__init__(location, STORED["ledger"])
+        super().__init__(location, STORED["ledger"], sort_by="target_id")
 
     def read(self) -> DataFrame:
         """The entries that no withdrawal has removed."""
@@ -80,4 +82,5 @@ class Ledger(Table):
         with self.versions.writing(full) as folder:
             for section, rows in sections.items():
                 if rows is not None:
-                    rows.write.parquet(f"{folder}/{section}")
+                    in_order = rows.sortWithinPartitions(*self._order) if section == ROWS else rows
+                    in_order.write.parquet(f"{folder}/{section}")

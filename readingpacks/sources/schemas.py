@@ -69,6 +69,8 @@ STORED = {
     "erasure_leftovers": _text("folder"),
     "unchecked_files": "file_no bigint, target_id string",
     "heard_postcodes": _text("postcode"),
+    "current_keys": "reference string, postcode string, load_no bigint",
+    "recipient_authors": "target_id string, n_authors bigint, n_joined_rows bigint",
     "author_sketches": "department string, day date, authors binary",
     "live_contributions": f"{_EXPORT_ORIGIN}, {_FORM}, n_versions bigint",
     "live_ranks": _RANKS,

@@ -3,10 +3,13 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from readingpacks.plans import draws, indexing, ingest, packs
+from readingpacks.plans import draws, indexing, ingest, packs, statistics
 from readingpacks.rules import THEMES, DrawRules
+from readingpacks.scale.joins import measure
 from readingpacks.sources.catalog import Catalog, Database
 from tests.support import (
     documents,
@@ -105,3 +108,40 @@ def test_a_local_draw_reads_only_the_files_of_its_own_zone(spark, tmp_path, job,
     of_corpus = [scan for scan in scans if "/contributions/" in scan]
     assert others and of_corpus and all("In(load_no" in scan for scan in of_corpus)
     assert "{1-0}" in documents(spark, out)[key]
+
+
+@pytest.mark.parametrize("key", ["load_no", "reference"])
+def test_the_hundred_keys_of_a_pack_cost_a_hundred_row_groups(spark, tmp_path, key):
+    numbers = range(20_000)
+    corpus = pa.table({"load_no": numbers, "reference": [f"1-{number:05d}" for number in numbers]})
+    pq.write_table(corpus, tmp_path / "corpus.parquet", row_group_size=20)
+    wanted = corpus.take(list(numbers[::200]))
+    found = measure(spark.createDataFrame(wanted)).fetch(spark.read.parquet(str(tmp_path / "corpus.parquet")), key)
+    assert sorted(row.load_no for row in found.collect()) == list(numbers[::200])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100 * 20
+
+
+def test_a_named_pack_is_assembled_from_sought_rows_and_stored_figures(spark, tmp_path):
+    # Each reader has one local contribution per theme, and one from a zone that is not theirs.
+    held = [(key, f"{theme}-{number}") for key in ("Bourg,A", "01100") for theme in THEMES for number in (0, 2)]
+    data = country(tmp_path / "data", ledger=entries([*held, ("Bourg,A", None), ("Bourg,A", "1-none")]))
+    out, database = tmp_path / "out", Database(spark, tmp_path / "out")
+    ingest.own_corpus(Catalog(spark, data), database)
+    for name in ("recipients", "district_communes", "postal_communes", "ledger"):
+        database.table(name).replace(Catalog(spark, data)[name])
+    statistics.district_ranks(spark, out, out)
+    indexing.build_postcode_index(spark, data, out, PAIRS)
+
+    with scans_of(spark, "struct") as scans:
+        named = tuples(packs.assemble_packs(spark, data, out, PAIRS, only=["Bourg,A", "Nul,B"]))
+    for table, sought in (("contributions", "load_no,"), ("current_keys", "reference,"), ("ledger", "target_id,")):
+        filters = [scan.partition("PushedFilters")[2] for scan in scans if f"/{table}/" in scan and ":string" in scan]
+        assert filters and all(f"In({sought}" in pushed for pushed in filters), table
+
+    everyone = tuples(packs.assemble_packs(spark, data, tmp_path / "scanned", PAIRS))
+    assert named == [row for row in everyone if row[0] == "Bourg,A"]
+    assert documents(spark, out) == {"Bourg,A": documents(spark, tmp_path / "scanned")["Bourg,A"]}
+
+    database.table("contributions").append(database.table("contributions").read().limit(0))
+    assert [Catalog(spark, out).derived(name) for name in ("current_keys", "recipient_authors")] == [None, None]
