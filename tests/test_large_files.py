@@ -223,3 +223,8 @@ def test_large_and_small_csv_deliveries_load_together(spark, tmp_path, monkeypat
     assert tuples(loaded, "tag") == [("",), ("bus",), ("t",), ('two\nlines, "quoted"',)]
     quarantine = Database(spark, tmp_path / "out").table("annotations").quarantine()
     assert tuples(quarantine, "file_name", "record_no") == [("a+b large.csv", number) for number in range(4, 11)]
+
+
+@pytest.mark.parametrize("job", [ingest.load_large_annotations, ingest.salvage_export])
+def test_a_file_without_bytes_gives_no_rows(spark, tmp_path, job):
+    assert tuples(job(spark, write_files(tmp_path, {"empty": b""}) / "empty", tmp_path / "out")) == []

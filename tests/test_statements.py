@@ -9,7 +9,8 @@ from readingpacks.cli import jobs
 from readingpacks.statements import has_statement, statement
 from tests.support import assert_same_table, lowered_thresholds, run_sql
 
-JOBS = {name: job for name, job in jobs().items() if name not in ("import_deliveries", "load_large_export")}
+JOBS_ON_FILES = ("import_deliveries", "load_large_export", "load_large_annotations", "salvage_export")
+JOBS = {name: job for name, job in jobs().items() if name not in JOBS_ON_FILES}
 ROWS_WITHOUT_INPUT = {"prepare_database": 10, "area_packs": 99, "packs_from_raw_sources": 99, "top_up_ledger": 99 * 100}
 
 
