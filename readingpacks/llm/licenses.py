@@ -34,10 +34,13 @@ MISS_PROBABILITY = 1e-4
 # All stretches of a whole text are indexed, in just enough bands for this many keys. A small index stays in the cache.
 KEYS_PER_TEXT = 300
 
+# A run of letters and digits. The ending "-0" belongs to a name, because MIT-0 is another license than MIT.
+_WORD = r"[\p{L}\p{N}]+(?:-(?<=\p{L}-)0\b)?"
+
 
 def _with_shingles(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the hashes of the text's shingles, in order. Words are runs of letters and digits, in lower case."""
-    split = rows.withColumn("words", F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+    """Add the hashes of the text's shingles, in order. Words count in lower case."""
+    split = rows.withColumn("words", F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
     n_shingles = F.greatest(F.size("words") - 1, F.lit(0))
     firsts, seconds = F.slice("words", 1, n_shingles), F.slice("words", 2, n_shingles)
     return split.withColumn(name, F.zip_with(firsts, seconds, lambda one, two: F.xxhash64(one, two))).drop("words")

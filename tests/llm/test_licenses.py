@@ -15,7 +15,7 @@ from tests.support import read_table, tuples
 
 
 def word_pairs(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+    return set(pairwise(re.findall(r"[^\W_]*[^\W\d_]-0\b|[^\W_]+", text.lower())))
 
 
 WANTED = [(name, word_pairs(text), word_pairs(re.search(r"\[(.*)]", text)[1])) for name, text, _ in NOTICES]
@@ -26,8 +26,7 @@ def contained(text: str) -> dict[str, float]:
     for name, wanted, key_phrase in WANTED:
         if (share := len(wanted & present) / len(wanted)) >= 0.8 and key_phrase <= present:
             best[name] = max(share, best.get(name, 0))
-    # One identifier starts with another.
-    return {name: share for name, share in best.items() if name != "MIT" or "MIT-0" not in best}
+    return best
 
 
 def test_whole_and_damaged_notices_at_every_alignment(spark):
@@ -83,6 +82,13 @@ def test_identifiers_and_older_versions(spark):
     assert tuples(found, "doc_id", "license") == list(enumerate(cases.values()))
 
 
+def test_an_identifier_is_found_beside_one_that_starts_with_it(spark):
+    short, long = "SPDX-License-Identifier: MIT", "SPDX-License-Identifier: MIT-0"
+    texts = [f"{short}\n{long}", f"{long}\n{short}\n{long}", f"{long}\n{long}", f"{short}\n0 errors", "cc-by-sa-4-0"]
+    expected = [(0, "MIT"), (0, "MIT-0"), (1, "MIT"), (1, "MIT-0"), (2, "MIT-0"), (3, "MIT"), (4, "CC-BY-SA-4.0")]
+    assert tuples(licenses.find_licenses(documents(spark, texts)), "doc_id", "license") == expected
+
+
 def test_odd_rows_and_scattered_words(spark):
     filler = prose(Random(1), 200)
     texts = [f"all rights {filler} rights reserved", f"{ODD_TEXTS[-1]}ALL\nrights, reserved"]
