@@ -16,10 +16,10 @@ from readingpacks.scale.joins import measure
 from readingpacks.scale.lineage import checkpoint
 from readingpacks.sources import csv_ranges, delimited, deliveries, exports, json_ranges, listing, registers
 from readingpacks.sources.catalog import Catalog, Database, Folders
+from readingpacks.sources.corpus import Corpus
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.quarantine import accepted, rejected
 from readingpacks.sources.schemas import REPORT_FIELDS
-from readingpacks.sources.store import Table
 
 _log = logging.getLogger(__name__)
 
@@ -180,9 +180,9 @@ def scrape_meeting_listing(spark: SparkSession, data_dir: Folders, output_dir: s
     return links
 
 
-def own_corpus(catalog: Catalog, database: Database) -> Table:
+def own_corpus(catalog: Catalog, database: Database) -> Corpus:
     """The database's ``contributions``, which start as the current versions of the catalog's."""
-    return database.table("contributions").create_if_missing(lambda: with_size(catalog.with_origins("contributions")))
+    return database.corpus.create_if_missing(lambda: with_size(catalog.with_origins("contributions")))
 
 
 def merge_contribution_exports(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
@@ -200,8 +200,8 @@ def merge_contribution_exports(spark: SparkSession, data_dir: Folders, output_di
     incoming, stored = together(spark, lambda: arrivals.replace(forms).read(), lambda: own_corpus(catalog, database))
     before, versions = stored.read(), stored.unmerged()
     # Only forms that prevail are stored. So the highest load number marks the current version, merged or not.
-    newer, is_first_merge = measure(prevailing_keys(incoming, versions)), len(stored.versions.current()) == 1
-    if newer.n_rows or is_first_merge:
+    newer = measure(prevailing_keys(incoming, versions))
+    if newer.n_rows or not stored.is_merged():
         last_load = versions.agg(F.max("load_no")).first()[0] or 0
         prevailing = incoming.join(newer.for_join(), newer.rows.columns, "left_semi")
         stored.upsert(with_size(in_load_order(prevailing, incoming, last_load)))

@@ -1,6 +1,7 @@
 """Where a job finds its input tables, and where it keeps what it produces."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from hashlib import sha256
 from os import PathLike
 
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readingpacks.operators import standing
 from readingpacks.operators.geography import Registers
-from readingpacks.operators.merging import EXPORT_ORDER, newest_contributions, newest_reports
+from readingpacks.operators.merging import EXPORT_ORDER, newest_reports
 from readingpacks.operators.stock import IndexedStock, ScannedStock, Stock
 from readingpacks.rules import DrawRules
 from readingpacks.scale.joins import measure
 from readingpacks.scale.lineage import fresh_folder, no_rows
 from readingpacks.sources import deliveries
+from readingpacks.sources.corpus import Corpus
 from readingpacks.sources.filesystem import Location
 from readingpacks.sources.ledger import Ledger
 from readingpacks.sources.postcode_index import PostcodeIndex
@@ -27,9 +29,8 @@ MIN_BYTES_PER_CORE = 4 << 20
 MAX_BYTES_PER_BATCH = 256 << 30
 
 _EMPTY_AT_FIRST = ("meeting_docs",)
-_MERGE_RULES = {"contributions": newest_contributions, "meeting_docs": newest_reports}
+_MERGE_RULES = {"meeting_docs": newest_reports}
 _SORT_COLUMNS = {
-    "contributions": "load_no",
     "current_keys": "reference",
     "arrived_answers": "reference",
     "arrived_tags": "reference",
@@ -45,6 +46,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, root: str | PathLike | None = None) -> None:
         self.location = Location(spark, root or fresh_folder(spark))
+        self.corpus = Corpus(self.location / "contributions")
         self.ledger = Ledger(self.location / "ledger")
         self.postcode_index = PostcodeIndex(self.location / "postcode_index")
 
@@ -52,6 +54,8 @@ class Database:
         """One of the tables in :data:`readingpacks.sources.schemas.STORED`."""
         if name == "ledger":
             return self.ledger
+        if name == "contributions":
+            return self.corpus
         return Table(self.location / name, STORED[name], merge or _MERGE_RULES.get(name), _SORT_COLUMNS.get(name))
 
     def export(self, name: str) -> CsvExport:
@@ -210,6 +214,20 @@ class Catalog:
         receipt = index and self._index_receipt(index, rules)
         return index if receipt is not None and receipt.exists() else None
 
+    @contextmanager
+    def keeping_derived(self, database: Database, rules: DrawRules) -> Iterator[None]:
+        """For a block that rewrites tables with the same rows: what the database derived from them stays in use."""
+        up_to_date = [name for name, receipt in self._receipts(database, rules).items() if receipt and receipt.exists()]
+        yield
+        for name, receipt in self._receipts(database, rules).items():
+            if name in up_to_date and not receipt.exists():
+                receipt.touch()
+
+    def _receipts(self, database: Database, rules: DrawRules) -> dict[str, Location | None]:
+        index, stored = database.postcode_index, (name for name in _DERIVED_FROM if database.table(name).exists())
+        receipts = {name: self._receipt(database.table(name).versions, _DERIVED_FROM[name]) for name in stored}
+        return receipts | {"postcode_index": self._index_receipt(index, rules) if index.exists() else None}
+
     def _index_receipt(self, index: PostcodeIndex, rules: DrawRules) -> Location | None:
         """A draw can leave out what was withdrawn after the index was made, but cannot add what was reinstated."""
         book = self.stored_ledger()

@@ -75,6 +75,17 @@ class Ledger(Table):
         """Record new standings, the references ``reinstated`` by them, their ``removals``, and replacements."""
         self._commit(False, {_STANDING: news, _REINSTATED: reinstated, _REMOVALS: removals, ROWS: replacements})
 
+    def _rewrite(self) -> None:
+        """Everything recorded stays, hidden entries too. Each file gets a range of targets, and a large target many."""
+        reinstating = self.reinstating_parts()
+        sections = {
+            ROWS: self.unmerged().repartitionByRange("target_id", "entry_no"),
+            _STANDING: self.standing(),
+            _REINSTATED: self._scan(reinstating, _REINSTATED, "reference string") if reinstating else None,
+            _REMOVALS: self.removals(),
+        }
+        self._commit(True, sections)
+
     def _parts_with(self, section: str) -> list[Location]:
         return [part for part in self.versions.current() if (part / section).exists()]
 

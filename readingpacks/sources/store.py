@@ -22,6 +22,7 @@ MAX_PARTS = 256
 
 _FULL, _PART, _MARKER = "full", "part", ".done"
 ROWS, _QUARANTINE = "quarantined=false", "quarantined=true"
+_REJECTIONS = f"{REJECTION} struct<{STORED['rejected_records']}>"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -91,8 +92,7 @@ class Table:
 
     def quarantine(self) -> DataFrame:
         """The input that was set aside when the current rows were loaded."""
-        schema = f"{REJECTION} struct<{STORED['rejected_records']}>"
-        return rejected(self._scan(self.versions.current(), _QUARANTINE, schema))
+        return rejected(self._scan(self.versions.current(), _QUARANTINE, _REJECTIONS))
 
     def create_if_missing(self, first_rows: Callable[[], DataFrame] | None = None) -> "Table":
         """Start the table with ``first_rows()``, or empty, unless it exists."""
@@ -116,17 +116,35 @@ class Table:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Add or merge ``rows`` into the table, at a cost that follows their size rather than the table's.
 
-        Changes are stored beside the table and merged when it is read. Once they outweigh it, it is rewritten, and
-        if it is sorted and has no key, each of its files then gets one range of the sorted column.
+        Changes are stored beside the table and merged when it is read. Once they outweigh it, it is compacted.
         """
         self.append(self._merged(rows), batch_id)
         base, *parts = self.versions.current()
         is_outweighed = len(parts) >= MIN_PARTS_TO_COMPACT and sum(part.n_bytes() for part in parts) >= base.n_bytes()
-        if is_outweighed or len(parts) > MAX_PARTS:
-            whole = self.read()
-            self.replace(whole.repartitionByRange(*self._order) if self._order and not self._merge else whole)
+        return self.compact() if is_outweighed or len(parts) > MAX_PARTS else self
+
+    def compact(self) -> "Table":
+        """Rewrite the parts, if there are several, as one version that reads the same but needs no merging."""
+        if len(self.versions.current()) > 1:
+            self._rewrite()
         return self
 
+    def _rewrite(self) -> None:
+        """If the table is sorted and has no key, each of its files gets one range of the sorted column."""
+        whole = self.read()
+        self._replace_rows(whole.repartitionByRange(*self._order) if self._order and not self._merge else whole)
+
+    def _replace_rows(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, but the quarantine is carried over."""
+        screened = [folder for folder in self.versions.current() if (folder / _QUARANTINE).exists()]
+        with self.versions.writing(full=True) as folder:
+            self._in_order(self._conform(rows)).write.parquet(f"{folder}/{ROWS}")
+            if screened:
+                self._scan(screened, _QUARANTINE, _REJECTIONS).write.parquet(f"{folder}/{_QUARANTINE}")
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._order) if self._order else rows
+
     def _scan(self, folders: list[Location], section: str, schema: str) -> DataFrame:
         sections = (folder / section for folder in folders)
         paths = [found.path for found in sections if found.exists()]
@@ -155,8 +173,7 @@ class Table:
                 in_order = screened.sortWithinPartitions("quarantined", *self._order)
                 in_order.write.partitionBy("quarantined").parquet(folder)
             else:
-                stored = self._conform(rows)
-                (stored.sortWithinPartitions(*self._order) if self._order else stored).write.parquet(f"{folder}/{ROWS}")
+                self._in_order(self._conform(rows)).write.parquet(f"{folder}/{ROWS}")
         return self
 
 
