@@ -98,10 +98,13 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def word_token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of word pieces, and digests of their decimal ids and of the text that those spell."""
     vocabulary = word_vocabulary(tokenizer_dir)
+    # JSON writes all the numbers into one buffer, where a cast would fill the heap with a string for each.
+    listed = F.substring_index(F.substr(F.to_json("token_ids"), F.lit(2)), "]", 1)
+    decimal_ids = F.replace(listed, F.lit(","), F.lit(" "))
     encoded = word_bpe.encode(table(spark, data_dir, "documents"), vocabulary).select(
         "*",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
     )
     decoded = word_bpe.decode(encoded, vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

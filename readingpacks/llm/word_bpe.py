@@ -33,6 +33,8 @@ MIN_BYTES_PER_CHUNK, MAX_BYTES_PER_CHUNK = 1 << 20, 8 << 20
 CHUNKS_PER_SHARD = 2
 # The pieces are broadcast, so their number needs a bound. Published vocabularies have a quarter as many at most.
 MAX_PIECES = 1 << 20
+# Roughly the memory that an id and its piece take while they are joined.
+_BYTES_PER_TOKEN = 16
 
 UNKNOWN_PIECE = "\N{REPLACEMENT CHARACTER}"
 
@@ -83,13 +85,20 @@ class _ChunkWords:
         self.distinct, self.shards = coded.dictionary.view(pa.binary()).take(order), shards[order]
 
 
+def _words_of(chunk: pa.Table, n_shards: int) -> _ChunkWords:
+    """Split a chunk, and give back the memory that took: several times its size, which the worker would keep."""
+    words = _ChunkWords(chunk, n_shards)
+    pa.default_memory_pool().release_unused()
+    return words
+
+
 def _compressed(rows: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor().compress, rows.cast(pa.large_binary()).to_pylist()), pa.binary())
 
 
 def _requests(chunk: pa.Table, n_shards: int) -> pa.Table:
     """For each shard, the chunk's distinct words that it owns."""
-    words = _ChunkWords(chunk, n_shards)
+    words = _words_of(chunk, n_shards)
     runs = run_offsets(words.shards)
     lists = pc.binary_join(pa.ListArray.from_arrays(pa.array(runs, pa.int32()), words.distinct), b" ")
     chunks = pa.repeat(chunk["chunk"][0], len(lists))
@@ -99,6 +108,9 @@ def _requests(chunk: pa.Table, n_shards: int) -> pa.Table:
 def _answers(requests: Iterator[pa.RecordBatch], definition: str, word_end: np.integer) -> Iterator[pa.RecordBatch]:
     """Answer one shard's requests as they stream by. Only its part of the table of distinct words stays in memory."""
     tokenizer, unpack = Tokenizer.from_str(definition), zstandard.ZstdDecompressor().decompress
+    # The library's own cache of words outlives its tokenizer, so a worker would keep one for every shard it has served.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
 
     @cache
     def ids_of(word: bytes) -> bytes:
@@ -112,15 +124,17 @@ def _answers(requests: Iterator[pa.RecordBatch], definition: str, word_end: np.i
 
 def _joined_back(chunk: pa.Table, answers: pa.Table, n_shards: int, word_end: np.integer) -> pa.Table:
     """Give each position of each text the ids at its word's place in the answers."""
-    words, unpack = _ChunkWords(chunk, n_shards), zstandard.ZstdDecompressor().decompress
+    words, unpack = _words_of(chunk, n_shards), zstandard.ZstdDecompressor().decompress
     ids = np.frombuffer(b"".join(map(unpack, answers.sort_by("shard")["ids"].to_pylist())), word_end.dtype)
     ends = np.flatnonzero(ids == word_end)
     lengths = np.diff(ends, prepend=-1) - 1
     starts = ends - lengths
-    of_texts = (words.codes[start:end] for start, end in pairwise(words.offsets))
-    token_ids = [ids[ranges(starts[codes], lengths[codes])] for codes in of_texts]
-    offsets = pa.array(offsets_of([len(one) for one in token_ids]), pa.int32())
-    lists = pa.ListArray.from_arrays(offsets, np.concatenate(token_ids, dtype=np.int32))
+    of_texts = [words.codes[start:end] for start, end in pairwise(words.offsets)]
+    offsets = offsets_of([lengths[codes].sum() for codes in of_texts])
+    token_ids = np.empty(offsets[-1], np.int32)
+    for codes, (start, end) in zip(of_texts, pairwise(offsets)):
+        token_ids[start:end] = ids[ranges(starts[codes], lengths[codes])]
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), token_ids)
     return pa.table({"doc_id": chunk["doc_id"], "token_ids": lists})
 
 
@@ -160,6 +174,14 @@ def _spelled_out(token_ids: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, joined), " ")
 
 
+def _spelled_in_slices(batches: Iterator[pa.ListArray], pieces: pa.RecordBatch) -> Iterator[pa.Array]:
+    """Spell out a few texts at a time, so that neither the join nor its result follows the size of the batch."""
+    for token_ids in batches:
+        sizes = pc.multiply(token_ids.value_lengths().cast(pa.int64()), _BYTES_PER_TOKEN)
+        yield from (_spelled_out(some, pieces) for some in slices(token_ids, sizes))
+        pa.default_memory_pool().release_unused()
+
+
 def decode(encoded: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
     """Each row with ``decoded`` in the place of its ``token_ids``: their pieces, joined by spaces.
 
@@ -173,7 +195,6 @@ def decode(encoded: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for token_ids in batches:
-            yield from (_spelled_out(some, pieces.value) for some in slices(token_ids, token_ids.value_lengths()))
+        return _spelled_in_slices(batches, pieces.value)
 
     return encoded.withColumn("decoded", spelled("token_ids")).drop("token_ids")

@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 from unittest import mock
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from readingpacks.llm import jobs, word_bpe
+from readingpacks.llm.arrays import BYTES_PER_SLICE
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 from tests.support import read_table, tuples
 
@@ -61,6 +63,27 @@ def test_a_word_is_asked_for_once_per_chunk_and_encoded_once(vocabulary, library
     assert sorted(call.args[0] for call in counting.encode.call_args_list) == sorted(set(" ".join(texts).split()))
 
 
+def test_a_worker_does_not_grow_with_the_shards_that_it_has_served(vocabulary):
+    random = Random(0)
+    words = " ".join("".join(random.choices(ascii_lowercase, k=16)) for _ in range(10_000))
+    request = pa.record_batch({"chunk": [0], "shard": [0], "words": word_bpe._compressed(pa.array([words]))})
+
+    def resident_bytes_after(n_shards: int) -> int:
+        for _ in range(n_shards):
+            list(word_bpe._answers(iter([request]), vocabulary.definition, vocabulary.word_end))
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    warmed_up = resident_bytes_after(3)
+    assert resident_bytes_after(15) - warmed_up < 25 << 20
+
+
+def test_a_large_batch_is_decoded_in_small_slices(vocabulary):
+    batch = pa.array([[49407] * 1000] * 1000, pa.list_(pa.int32()))
+    texts = list(word_bpe._spelled_in_slices(iter([batch]), vocabulary.pieces))
+    assert max(some.nbytes for some in texts) <= BYTES_PER_SLICE
+    assert pa.concat_arrays(texts).to_pylist() == [" ".join(["<|endoftext|>"] * 1000)] * 1000
+
+
 def test_null_and_repeated_ids_pass_through(spark, vocabulary):
     encoded = word_bpe.encode(documents(spark, ["A cat", "A cat", "dog", None], [7, 7, None, None]), vocabulary)
     expected = [(None, ""), (None, "dog</w>"), (7, "a</w> cat</w>"), (7, "a</w> cat</w>")]
