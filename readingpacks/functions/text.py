@@ -20,6 +20,8 @@ _NOT_PRINTABLE_LATIN1 = r"[^\x20-\xFF]"
 _NOT_WHITE_SPACE = r"[^\p{Z}\x09-\x0D\x1C-\x1F\x85]"
 # A match can only start at the first space of a run, which keeps the search linear in long runs.
 _SPACES_BEFORE_PUNCTUATION = r" (?<!  ) *+(?=[.,])"
+_APOSTROPHE = "’"
+_ORDINARY = rf"\A[\x20-\xFF{_APOSTROPHE}&&[^{re.escape(MARKUP_SIGNS)}{''.join(GUILLEMETS)}^]]*+\z"
 _WORD, _LONG_WORD = r"[\p{L}\p{M}\p{N}]+", r"\p{L}{4,}"
 _PLACEHOLDER = re.compile(r"<<(\w+)>>")
 
@@ -73,7 +75,11 @@ def escape_markup(text: Column) -> Column:
 
 def printable(text: Column) -> Column:
     """Raw text cleaned, escaped and without spaces before full stops and commas."""
-    return F.regexp_replace(escape_markup(clean(text)), _SPACES_BEFORE_PUNCTUATION, "")
+    # Most texts need only their apostrophes straightened, which spares them a dozen passes.
+    is_spaced = text.contains(" .") | text.contains(" ,")
+    is_ordinary = text.rlike(_ORDINARY) & ~is_spaced
+    tidied = F.regexp_replace(escape_markup(clean(text)), _SPACES_BEFORE_PUNCTUATION, "")
+    return F.when(is_ordinary, replace_each(text, {_APOSTROPHE: STRAIGHT_QUOTES[_APOSTROPHE]})).otherwise(tidied)
 
 
 def capitalise(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,21 @@ from pyspark.sql import functions as F
 from readingpacks.functions.forms import reading_minutes, whole_hours
 from readingpacks.operators import geography, ledger, rendering
 from readingpacks.operators.changes import version_digest
-from readingpacks.operators.corpus import current_with_theme
+from readingpacks.operators.corpus import current_with_theme, word_count
 from readingpacks.operators.covers import recipient_covers
 from readingpacks.operators.draw import Allocation, Draw, recipient_queue
 from readingpacks.rules import DEFAULT_RULES, DrawRules
 from readingpacks.scale.concurrency import together
 from readingpacks.scale.joins import Measured, Salting, lookup, measure
-from readingpacks.scale.lineage import Scratch, checkpoint
+from readingpacks.scale.lineage import Scratch, checkpoint, no_rows
 from readingpacks.sources.catalog import Catalog, Database, Folders
 from readingpacks.sources.shelf import Shelf
 from readingpacks.templates import DEFAULT_TEMPLATE, PackTemplate
 
+FORMS_PER_TASK = 20_000
+
+_MINUTES = "target_id string, reading_minutes long"
+
 CoverText = Callable[[], DataFrame]
 
 
@@ -112,10 +117,23 @@ class PackRun:
         contents = checkpoint(held.withColumnRenamed("entry_no", "place"))
         return contents, checkpoint(ledger.pack_sizes(entries, contents, self.rules.quota))
 
+    def minutes_of(self, contents: DataFrame) -> DataFrame:
+        """The ``reading_minutes`` of each target of these ``contents``."""
+        if not (loads := measure(contents.select("load_no").distinct())).n_rows:
+            return no_rows(self._spark, _MINUTES)
+        versions = current_with_theme(loads.fetch(self.versions, "load_no"), word_count())
+        words = versions.select("reference", "weighted_words")
+        held = Salting(contents, ["reference"]).join(contents, words, spread_by="place")
+        return held.groupBy("target_id").agg(F.sum(reading_minutes(F.col("weighted_words"))).alias("reading_minutes"))
+
     def recipient_cover_text(self, registers: geography.Registers) -> DataFrame:
         """The cover of each representative."""
         stored = self.catalog.ranks(), self.catalog.derived("recipient_authors")
-        covers = recipient_covers(self.contributions, self.catalog["meeting_docs"], registers, *stored)
+        authors = self.contributions.select("postcode", "author_id")
+        if any(figures is None for figures in stored) and len(self.database.corpus.versions.current()) > 1:
+            # The covers read the authors twice, and each reading would merge the corpus's parts anew.
+            authors = checkpoint(authors)
+        covers = recipient_covers(authors, self.catalog["meeting_docs"], registers, *stored)
         return rendering.recipient_cover_text(covers, self._template)
 
     def labelled_areas(self) -> DataFrame:
@@ -128,8 +146,8 @@ class PackRun:
         of_areas = rendering.area_cover_text(self.labelled_areas(), self._template)
         return lookup(self.recipient_cover_text(self.catalog.registers()).union(of_areas))
 
-    def write(self, targets: DataFrame, contents: DataFrame, cover_text: CoverText) -> None:
-        """Write the packs of these complete ``targets``, superseding any that they have.
+    def write(self, targets: DataFrame, contents: DataFrame, cover_text: CoverText) -> DataFrame:
+        """Write the packs of these complete ``targets``, superseding any that they have, and return their minutes.
 
         ``contents`` gives the ``load_no`` at each ``place`` of each chapter. Text is fetched last and only for these
         packs, a contribution is rendered once however many of them hold it, and covers are made only if there are any.
@@ -137,9 +155,13 @@ class PackRun:
         theirs = contents.join(targets, "target_id", "left_semi")
         entries = measure(theirs.select("target_id", "theme", "place", "load_no"))
         if not entries.n_rows:
-            return
-        needed = measure(entries.at_once().select("load_no").distinct()).fetch(self.versions, "load_no")
-        versions = needed.hint("rebalance").select("*", version_digest())
+            return no_rows(self._spark, _MINUTES)
+        loads = measure(entries.at_once().select("load_no").distinct())
+        needed, cores = loads.fetch(self.versions, "load_no"), self._spark.sparkContext.defaultParallelism
+        # Typesetting is slow for its bytes, so tasks sized by those would be few and long, and leave cores idle.
+        n_tasks = cores * ceil(loads.n_rows / (cores * FORMS_PER_TASK))
+        dealt = needed.repartition(n_tasks, "load_no") if loads.n_rows > FORMS_PER_TASK else needed.hint("rebalance")
+        versions = dealt.select("*", version_digest())
         minutes = reading_minutes(F.col("weighted_words")).alias("minutes")
         rendered = rendering.render_blocks(versions, self._template.block)
         with Scratch(self._spark) as scratch:
@@ -157,6 +179,7 @@ class PackRun:
             )
             records = measure(summaries)
             self.shelf.put(rendering.pack_sections(blocks, records.rows, covers, self._template), records)
+        return records.rows.select("target_id", "reading_minutes")
 
     def finish_draw(self, draw: Draw, allocation: Allocation, cover_text: CoverText) -> DataFrame:
         """Record a draw, write its complete packs, and return each target's counts, ``status`` and hours."""

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readingpacks.functions.codes import enclosing_areas
-from readingpacks.functions.forms import reading_minutes, whole_hours
+from readingpacks.functions.forms import whole_hours
 from readingpacks.functions.names import target_kind
 from readingpacks.operators import geography, ledger, rendering
-from readingpacks.operators.corpus import current_with_theme, word_count
+from readingpacks.operators.corpus import current_with_theme
 from readingpacks.plans import indexing, ingest, statistics
 from readingpacks.plans.pack_run import PackRun, pack_status
 from readingpacks.rules import DEFAULT_RULES, DrawRules
@@ -106,10 +106,12 @@ def assemble_packs(
     these and then the texts are each sought in a sorted table, so a prepared and indexed database is not scanned.
     """
     run = PackRun(spark, data_dir, output_dir, rules, template, only)
-    contents, sizes = run.recorded(word_count())
-    run.write(run.pending(sizes.where("pack_ready")).rows, contents, run.all_cover_text)
+    contents, sizes = run.recorded()
+    written = run.write(run.pending(sizes.where("pack_ready")).rows, contents, run.all_cover_text)
+    # Writing a pack has counted its words already.
+    times = written.union(run.minutes_of(contents.join(written, "target_id", "left_anti")))
     minutes = F.coalesce("minutes", F.lit(0))
-    listed = ledger.listed_contents(sizes, contents, F.sum(reading_minutes(F.col("weighted_words"))).alias("minutes"))
+    listed = ledger.listed_contents(sizes, contents).join(times.toDF("target_id", "minutes"), "target_id", "left")
     return listed.select("target_id", pack_status(), "contents", minutes.alias("reading_minutes"), whole_hours(minutes))
 
 

@@ -14,6 +14,10 @@ from readingpacks.sources.ledger import Ledger
 from readingpacks.sources.store import Versions
 
 PACKS_PER_INSTALMENT = 50_000
+PACKS_PER_TASK = 100
+
+# Gzip has a checksum of its own. On a mounted file system, Hadoop's would be a second file to create for every pack.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def _latest_records(records: DataFrame) -> DataFrame:
@@ -97,13 +101,17 @@ class Shelf:
         names = records.rows.select("target_id", folder_name(F.col("target_id")).alias("pack"))
         sections = sections.join(records.for_join(names), "target_id")
         n_instalments = ceil(records.n_rows / PACKS_PER_INSTALMENT)
+        # A task's time follows the number of its files, which adaptive execution knows nothing of.
+        n_packs, cores = min(records.n_rows, PACKS_PER_INSTALMENT), names.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(ceil(n_packs / PACKS_PER_TASK), min(n_packs, cores), 1)
         if n_instalments <= 1:
-            self._put_instalment(sections, records.rows)
+            self._put_instalment(sections, records.rows, n_tasks)
             return
         instalment = F.pmod(F.xxhash64("target_id"), F.lit(n_instalments))
         in_turn = staged(sections.withColumn("instalment", instalment).hint("rebalance", "instalment"), "instalment")
         for number in range(n_instalments):
-            self._put_instalment(in_turn.where(F.col("instalment") == number), records.rows.where(instalment == number))
+            due = in_turn.where(F.col("instalment") == number)
+            self._put_instalment(due, records.rows.where(instalment == number), n_tasks)
 
     def _spoiled(self, packs: DataFrame) -> DataFrame | None:
         """The ``folder`` of each pack that was written before one of its references was last removed."""
@@ -124,12 +132,11 @@ class Shelf:
         files = reader.load(folders) if folders else no_rows(spark, "path string, length long, content binary")
         return files.withColumn("location", F.substring_index("path", "/", -4))
 
-    def _put_instalment(self, sections: DataFrame, records: DataFrame) -> None:
+    def _put_instalment(self, sections: DataFrame, records: DataFrame, n_tasks: int) -> None:
         with self.instalments.writing(full=False) as folder:
-            in_order = sections.repartition("target_id").sortWithinPartitions("pack", "chapter", "place")
-            in_order.select("text", "pack").write.option("maxRecordsPerFile", 0).partitionBy("pack").text(
-                folder, compression="gzip"
-            )
+            in_order = sections.repartition(n_tasks, "target_id").sortWithinPartitions("pack", "chapter", "place")
+            writer = in_order.select("text", "pack").write.options(maxRecordsPerFile=0, **_NO_CHECKSUM_FILES)
+            writer.partitionBy("pack").text(folder, compression="gzip")
         # Paths are stored relative to the shelf, so that the output folder can be moved.
         relative = folder.removeprefix(self.instalments.location.path)
         folders = F.concat(F.lit(f"{relative}/pack="), folder_name(F.col("target_id")))

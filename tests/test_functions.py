@@ -36,6 +36,13 @@ def test_typesetting(spark):
     check(spark, text.typeset, examples)
 
 
+def test_ordinary_texts_are_printed_as_if_they_had_taken_every_step(spark):
+    raw = [None, "", "a .", "a  ,", "a\n", *(f"l’{chr(code)}." for code in (*range(0x180), *range(0x2010, 0x2030)))]
+    in_full = F.regexp_replace(text.escape_markup(text.clean(F.col("raw"))), " +(?=[.,])", "")
+    frame = spark.createDataFrame(zip(raw), "raw string")
+    assert tuples(frame.where(~text.printable(F.col("raw")).eqNullSafe(in_full))) == []
+
+
 def test_cleaning_may_keep_unicode(spark):
     check(spark, lambda raw: text.clean(raw, latin1_only=False), {"cœur\t“😀”": 'cœur"😀"'})
 

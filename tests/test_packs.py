@@ -155,6 +155,16 @@ def test_a_finished_target_is_never_drawn_for_and_costs_no_text(spark, village,
     assert text_scans == [] and files_under(tmp_path) == before
 
 
+def test_assembling_reads_each_text_once_and_makes_one_file_per_pack(spark, tmp_path):
+    held = [(reader, f"{theme}-{number}") for reader in "ab" for theme in THEMES for number in (0, 1)]
+    data, out = write_tables(tmp_path / "data", contributions=corpus(), ledger=entries(held)), tmp_path / "out"
+    with scans_of(spark, "responses") as text_scans:
+        written = tuples(packs.assemble_packs(spark, data, out, PAIRS), "target_id", "reading_minutes")
+    assert written == [("a", 80), ("b", 80)] and len(text_scans) == 1
+    assert [file.suffix for file in out.glob("packs/*/pack=*/*")] == [".gz", ".gz"]
+    assert tuples(packs.assemble_packs(spark, data, out, PAIRS), "target_id", "reading_minutes") == written
+
+
 def test_a_stopped_top_up_leaves_the_ledger_as_it_was(spark, village, tmp_path):
     with stopping_at("/ledger/00000002"):
         packs.top_up_ledger(spark, village, tmp_path, PAIRS)
